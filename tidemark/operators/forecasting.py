@@ -22,7 +22,7 @@ PRIOR_WEIGHT = 4
 
 def autoregress(staging: DataFrame, min_pairs: int = 24) -> DataFrame:
     """Regress each monthly series' change on the change before, and forecast the month after its last."""
-    paired = "FILTER (WHERE change IS NOT NULL)"
+    paired = "FILTER (WHERE change IS NOT NULL AND earlier IS NOT NULL)"
     return (
         monthly_changes(staging)
         .selectExpr("*", f"{last_month('change')} AS earlier")
@@ -31,7 +31,8 @@ def autoregress(staging: DataFrame, min_pairs: int = 24) -> DataFrame:
             *exprs(
                 "count(change, earlier) AS pair_count",
                 f"min(earlier) {paired} < max(earlier) {paired} AS varies",
-                "regr_intercept(change, earlier) AS intercept",
+                f"double(sum(change) {paired}) AS later_total",
+                f"double(sum(earlier) {paired}) AS earlier_total",
                 "regr_slope(change, earlier) AS slope",
                 "max(struct(month_no, value, change)) AS last",
             )
@@ -40,7 +41,7 @@ def autoregress(staging: DataFrame, min_pairs: int = 24) -> DataFrame:
         .selectExpr(
             *SERIES,
             "pair_count",
-            "intercept",
+            "(later_total - slope * earlier_total) / pair_count AS intercept",
             "slope",
             f"{month_start('last.month_no + 1')} AS forecast_month",
             "double(last.value) + intercept + slope * double(last.change) AS forecast",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs
 from tidemark.functions.vectors import months_of, to_matrix
+from tidemark.operators.ordering import number_rows
 from tidemark.operators.series import MONTH, change_vectors, monthly_changes
 from tidemark.schemas import SERIES
 from tidemark.session import pin
@@ -109,6 +110,18 @@ def seasonal_profiles(staging: DataFrame) -> DataFrame:
     )
 
 
+def _label_by_kmeans(profiles: DataFrame, clusters: int, good_cost: float, restarts: int) -> DataFrame:
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    attempts = []
+    for seed in range(restarts):
+        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-4, predictionCol="cluster").fit(points)
+        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        attempts.append(((unused, model.summary.trainingCost), model))
+        if attempts[-1][0] <= (0, good_cost):
+            break
+    return min(attempts, key=lambda attempt: attempt[0])[1].transform(points)
+
+
 def cluster_profiles(profiles: DataFrame, clusters: int = 6, good_fit: float = 0.7, restarts: int = 8) -> DataFrame:
     """Each profile's k-means `cluster`, and its `distance` from that cluster's mean.
 
@@ -117,20 +130,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, good_fit: float = 0
     """
     profiles = pin(profiles)
     mean = "array(" + ", ".join(f"avg(profile[{month}])" for month in range(12)) + ")"
-    count, centre = profiles.selectExpr("count(*)", mean).first()
-    if count == 0:
-        return profiles.selectExpr(*SERIES, "0 AS cluster", "0D AS distance")
-    unclustered_cost = count * (1 - sum(month * month for month in centre))
-    points = profiles.withColumn("features", array_to_vector("profile"))
-
-    attempts = []
-    for seed in range(restarts):
-        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-4, predictionCol="cluster").fit(points)
-        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-        attempts.append(((unused, model.summary.trainingCost), model))
-        if attempts[-1][0] <= (0, good_fit * unclustered_cost):
-            break
-    labelled = min(attempts, key=lambda attempt: attempt[0])[1].transform(points)
+    count, shapes, centre = profiles.selectExpr("count(*)", "count(DISTINCT profile)", mean).first()
+    if shapes <= clusters:
+        labels = number_rows(profiles.select("profile").distinct(), ["profile"], "label", after=-1)
+        labelled = profiles.join(labels, "profile").selectExpr("*", "int(label) AS cluster")
+    else:
+        unclustered_cost = count * (1 - sum(month * month for month in centre))
+        labelled = _label_by_kmeans(profiles, clusters, good_fit * unclustered_cost, restarts)
     means = labelled.groupBy("cluster").agg(*exprs(f"{mean} AS mean"))
     distance = "sqrt(" + " + ".join(f"pow(profile[{month}] - mean[{month}], 2)" for month in range(12)) + ")"
     # There is one mean per cluster, so this side is always small enough to broadcast.

@@ -155,8 +155,8 @@ FROM trends t JOIN pattern p ON p.series = t.series AND season = month(month)
 
 SERIES_AR_FORECAST = f"""
 WITH changes AS ({MONTHLY_CHANGES}), lines AS (
-    SELECT a.series, count(*) AS pair_count, regr_intercept(a.change, b.change) AS intercept,
-        regr_slope(a.change, b.change) AS slope
+    SELECT a.series, count(*) AS pair_count,
+        avg(a.change) - regr_slope(a.change, b.change) * avg(b.change) AS intercept, regr_slope(a.change, b.change) AS slope
     FROM changes a JOIN changes b ON b.series = a.series AND b.month = a.month - INTERVAL 1 MONTH
     GROUP BY a.series
     HAVING count(*) >= 24 AND count(DISTINCT b.change) > 1

@@ -23,9 +23,9 @@ CSV_SERIES_SCAN = f"SELECT * FROM ({_CSV_FIELDS}) WHERE file_path ILIKE '%.csv'"
 PARSE_CSV_SERIES = rf"""
 SELECT * FROM (
     SELECT id AS registry_id, line_no, CASE lower(trim(frequency))
-        WHEN 'monthly' THEN if(period ~ '\d{{4}}\s+[A-Z]{{3}}', try_strptime(period, '%Y %b'), NULL)
-        WHEN 'quarterly' THEN if(period ~ '\d{{4}}\s+Q[1-4]', try(make_date(period[:4]::INT, period[-1]::INT * 3 - 2, 1)), NULL)
-        WHEN 'annual' THEN if(period ~ '\d{{4}}', try_strptime(period, '%Y'), NULL)
+        WHEN 'monthly' THEN if(period ~ '^\d{{4}}\s+[A-Z]{{3}}$', try_strptime(period, '%Y %b'), NULL)
+        WHEN 'quarterly' THEN if(period ~ '^\d{{4}}\s+Q[1-4]$', try(make_date(period[:4]::INT, period[-1]::INT * 3 - 2, 1)), NULL)
+        WHEN 'annual' THEN if(period ~ '^\d{{4}}$', try_strptime(period, '%Y'), NULL)
         END::DATE AS date, {DECIMAL_OF_TEXT} AS value
     FROM file_registry JOIN ({_CSV_FIELDS}) USING (file_path)
     WHERE lower(trim(file_ext)) = '.csv')
@@ -50,12 +50,12 @@ def _with_sheets(cells: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_idx, col_idx) = 1
     ), labels AS (
         SELECT id, frequency, row_idx, code_col, text AS label,
-            text ~ '\d{{4}}-\d\d-\d\d\s+\d\d:\d\d:\d\d' AS timed,
+            text ~ '^\d{{4}}-\d\d-\d\d\s+\d\d:\d\d:\d\d$' AS timed,
             bool_or(timed) OVER (PARTITION BY id) AS any_timed,
             CASE WHEN any_timed THEN timed
-                WHEN frequency = 'monthly' THEN text ~ '\d{{4}}\s+[a-zA-Z]{{3}}'
-                WHEN frequency = 'quarterly' THEN text ~ '\d{{4}}\s+Q\d'
-                ELSE frequency = 'annual' AND text ~ '\d{{4}}' END AS date_like
+                WHEN frequency = 'monthly' THEN text ~ '^\d{{4}}\s+[a-zA-Z]{{3}}$'
+                WHEN frequency = 'quarterly' THEN text ~ '^\d{{4}}\s+Q\d$'
+                ELSE frequency = 'annual' AND text ~ '^\d{{4}}$' END AS date_like
         FROM grid JOIN codes USING (id)
         WHERE col_idx = 0 AND row_idx > code_row
     ), sections AS (
@@ -89,7 +89,7 @@ SELECT * FROM (
         WHEN timed THEN try_strptime(label, '%Y-%m-%d %H:%M:%S')
         WHEN labels.frequency = 'monthly' THEN try_strptime(label, '%Y %b')
         WHEN labels.frequency = 'annual' THEN try_strptime(label, '%Y')
-        WHEN label ~ '[0-9]{{4}}.*Q[1-4]' THEN try(make_date(label[:4]::INT, label[-1]::INT * 3 - 2, 1))
+        WHEN label ~ '^[0-9]{{4}}.*Q[1-4]$' THEN try(make_date(label[:4]::INT, label[-1]::INT * 3 - 2, 1))
         END::DATE AS date, {DECIMAL_OF_TEXT} AS value
     FROM labels JOIN sections USING (id) JOIN grid USING (id, row_idx)
     WHERE col_idx = code_col AND date_like AND (cut_row IS NULL OR row_idx < cut_row))

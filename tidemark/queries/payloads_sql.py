@@ -63,11 +63,11 @@ WITH bodies AS (
 )
 SELECT raw_id, pos, source, freq, route, period, text, {DECIMAL_OF_TEXT} AS value,
     CASE
-        WHEN route = 'bls/monthly' AND period ~ '\d{{4}}/M\d\d?' THEN try_strptime(period, '%Y/M%m')
-        WHEN route = 'bls/annual' AND period ~ '\d{{4}}/M13' THEN try_strptime(period, '%Y/M13')
-        WHEN source = 'fred' AND period ~ '\d{{4}}-\d\d?-\d\d?' THEN try_strptime(period, '%Y-%m-%d')
-        WHEN route = 'bea/M' AND period ~ '\d{{4}}M\d\d?' THEN try_strptime(period, '%YM%m')
-        WHEN route = 'bea/QSA' AND period ~ '\d{{4}}Q[1-4]' THEN try(make_date(period[:4]::INT, period[6]::INT * 3, 1))
+        WHEN route = 'bls/monthly' AND period ~ '^\d{{4}}/M\d\d?$' THEN try_strptime(period, '%Y/M%m')
+        WHEN route = 'bls/annual' AND period ~ '^\d{{4}}/M13$' THEN try_strptime(period, '%Y/M13')
+        WHEN source = 'fred' AND period ~ '^\d{{4}}-\d\d?-\d\d?$' THEN try_strptime(period, '%Y-%m-%d')
+        WHEN route = 'bea/M' AND period ~ '^\d{{4}}M\d\d?$' THEN try_strptime(period, '%YM%m')
+        WHEN route = 'bea/QSA' AND period ~ '^\d{{4}}Q[1-4]$' THEN try(make_date(period[:4]::INT, period[6]::INT * 3, 1))
     END::DATE AS date,
     [note FOR note IN from_json(item -> 'footnotes', '[{{"code": "VARCHAR", "text": "VARCHAR"}}]')
         IF source = 'bls' AND note.code != '' AND note.text != ''] AS notes,

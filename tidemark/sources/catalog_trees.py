@@ -123,7 +123,8 @@ def flatten_trees(files: DataFrame) -> DataFrame:
         "root", "file_no", f"coalesce(sum(size) {over(['root'], 'file_no', EARLIER_ROWS)}, 0) AS rows_before"
     )
     return (
-        decoded.join(offsets, ["root", "file_no"])
+        decoded.where("entries IS NULL OR size(entries) > 0")
+        .join(offsets, ["root", "file_no"])
         .selectExpr("*", "posexplode_outer(entries) AS (place, entry)")
         .selectExpr(
             "root", "int(rows_before + coalesce(place, 0) + 1) AS position", "country", "category", "entry.indicator",

@@ -18,13 +18,14 @@ from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.functions.sql import exprs, over
 from tidemark.schemas import API_RESPONSES, FILE_RESPONSES
 from tidemark.session import pin
+from tidemark.sources.tables import read_table
 
 MAX_ATTEMPTS = 5
 MAX_IN_FLIGHT = 5
@@ -61,6 +62,12 @@ class RecordedFiles:
         return requests.join(self.replies.selectExpr("*", recency).where("recency = 1").drop("recency"), "url")
 
 
+def recorded_transports(spark: SparkSession, data_dir: str) -> tuple[RecordedApi, RecordedFiles]:
+    """Transports that answer from the replies in a data folder."""
+    api_replies, file_replies = (read_table(spark, data_dir, name) for name in ("api_responses", "file_responses"))
+    return RecordedApi(api_replies), RecordedFiles(file_replies)
+
+
 class Reply(NamedTuple):
     """One HTTP exchange. Everything is None if the connection failed."""
 

@@ -76,7 +76,7 @@ def _observe(warehouse: Warehouse, name: str, source: DataFrame, parse: Callable
         rejects = point_rejects(points, ["vintage_id"]).union(unlabelled)
         together(
             warehouse.spark,
-            lambda: current.add(_newest_observations(parsed.where(all_present(SERIES))), batch_id),
+            lambda: current.add(_newest_observations(parsed.where(all_present(SERIES)))),
             lambda: warehouse.quarantine(rejects, tag=f"{name}-{batch_id}"),
         )
 
@@ -113,7 +113,7 @@ def upsert_loads(warehouse: Warehouse, loads: DataFrame) -> Stream:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         together(
             warehouse.spark,
-            lambda: live.add(merge_versions(as_versions(None, batch, ["seq"])), batch_id),
+            lambda: live.add(merge_versions(as_versions(None, batch, ["seq"]))),
             lambda: warehouse.quarantine(incomplete_rows(batch).distinct(), tag=f"loads-{batch_id}"),
         )
 

@@ -73,7 +73,7 @@ def live_headlines(warehouse: Warehouse, loads: DataFrame) -> Stream:
     log = change_log(warehouse, "headlines", HEADLINES, _HEADLINE_KEY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.add(update_headlines(log.read(), batch).selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        log.add(update_headlines(log.read(), batch).selectExpr("*", f"{batch_id}L AS batch_id"))
 
     return Stream(
         loads.select(*_HEADLINE_KEY, "date", "processed", "seq", "value"),

@@ -27,9 +27,13 @@ class MergingTable:
     merge: Callable[[DataFrame], DataFrame]
     compact_every: int = BATCHES_PER_COMPACTION
 
-    def add(self, merged: DataFrame, batch_id: int) -> None:
-        """Store a batch that has one row per key. A batch that is replayed is skipped."""
-        self.table.append(merged, f"batch-{batch_id}")
+    def add(self, merged: DataFrame) -> None:
+        """Store a batch that has one row per key.
+
+        A replayed batch is stored again rather than skipped. The merge ignores the repeat, and Spark saves a
+        stream's state only for batches that were computed.
+        """
+        self.table.append(merged)
         if len(self.table.current_folders()) > self.compact_every:
             self.table.replace(self.read())
 
@@ -74,7 +78,7 @@ def stream_updates(warehouse: Warehouse, name: str, aggregated: DataFrame, key:
     log = change_log(warehouse, name, ", ".join(f"{column} {kind}" for column, kind in aggregated.dtypes), key)
     return Stream(
         aggregated,
-        lambda batch, batch_id: log.add(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id),
+        lambda batch, batch_id: log.add(batch.selectExpr("*", f"{batch_id}L AS batch_id")),
         lambda: log.read().drop("batch_id"),
         checkpoint_of(warehouse, name),
         "update",
