@@ -54,6 +54,15 @@ def all_present(columns: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
 
+def once(fields: str) -> str:
+    """The fields of a struct as columns, computed once per row.
+
+    The optimizer copies an ordinary column's expression into every filter on it. It can't do so past a
+    generator, which matters when the expression is a JSON parse or a regular expression.
+    """
+    return f"inline(array({fields}))"
+
+
 def over(partition: Iterable[str], order: str = "", frame: str = "") -> str:
     """The OVER clause of a window function."""
     ordering = f"ORDER BY {order}" if order else ""

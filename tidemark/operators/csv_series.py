@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.footnotes import NO_FOOTNOTES
-from tidemark.functions.numbers import to_decimal
 from tidemark.functions.periods import file_period
 from tidemark.functions.sql import case, matches, quoted
-from tidemark.operators.points import POINT, point_status
+from tidemark.operators.points import read_points
 
 PREAMBLE_LINES = 8
 
@@ -51,21 +49,15 @@ def parse_csv(vintages: DataFrame, files: DataFrame, keep_absent: bool = True) -
     """
     frequency = "lower(trim(frequency))"
     wanted = case((f"{frequency} = '{name}'", matches("raw_period", form)) for name, form in PERIOD_PATTERNS.items())
-    status = point_status(
+    set_aside = [
         ("line = ''", "filtered"),
         ("raw_period IS NULL", "broken_line"),
         (f"({wanted}) IS NOT TRUE", "filtered"),
         ("raw_value = ''", "missing"),
+    ]
+    # Compressed text looks small enough to broadcast. Shuffling it instead sizes the tasks by their bytes.
+    contents = files.select("file_path", "content").hint("merge")
+    lines = scan_lines(vintages.join(contents, "file_path", "left" if keep_absent else "inner")).selectExpr(
+        "* EXCEPT (raw_value)", "CAST(NULL AS string) AS failure", "coalesce(raw_value, line) AS raw_value"
     )
-    return (
-        scan_lines(vintages.join(files.select("file_path", "content"), "file_path", "left" if keep_absent else "inner"))
-        .selectExpr(
-            "* EXCEPT (raw_value)",
-            "CAST(NULL AS string) AS failure",
-            "coalesce(raw_value, line) AS raw_value",
-            f"{file_period('raw_period', frequency)} AS date",
-            f"{to_decimal('raw_value')} AS value",
-            f"{NO_FOOTNOTES} AS footnotes",
-        )
-        .selectExpr(*vintages.columns, *POINT[:-1], f"{status} AS status")
-    )
+    return read_points(lines, vintages.columns, file_period("raw_period", frequency), set_aside)

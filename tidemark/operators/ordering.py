@@ -15,12 +15,36 @@ from tidemark.functions.calendar import utc_date
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, over, struct
 from tidemark.session import pin
 
+# One task sorts this many rows in a second or two. A key of that size shows about `SAMPLED_ROWS` in the sample.
+CROWDED_ROWS = 200_000
+SAMPLED_ROWS = 40
+KEY_BUCKETS = 1 << 14
+ID_LANES = 1 << 16
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's first row. Spark applies the limit before the shuffle too, so a hot key sends one row per task."""
     return rows.selectExpr("*", f"row_number() {over(keys, order)} AS _place").where("_place = 1").drop("_place")
 
 
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], limit: int = CROWDED_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys with more than about `limit` rows, if there are any.
+
+    Ordinary keys can then take a plain window, and only crowded ones pay for blocks. A sample decides which
+    way a key goes, never whether a row is kept. At most `KEY_BUCKETS` numbers are collected.
+    """
+    key = f"xxhash64({', '.join(keys)})"
+    share = min(SAMPLED_ROWS / limit, 1.0)
+    counts = rows.sample(share, seed=0).groupBy(*exprs(f"{key} AS key")).count().where(f"count > {limit * share}")
+    buckets = counts.selectExpr(f"collect_set(pmod(key, {KEY_BUCKETS}))").first()[0]
+    if not buckets:
+        return rows, None
+    is_crowded = f"pmod({key}, {KEY_BUCKETS}) IN ({', '.join(map(str, buckets))})"
+    return rows.where(f"NOT {is_crowded}"), rows.where(is_crowded)
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: str, fields: Sequence[str]) -> DataFrame:
     """Add `previous`: the `fields` of the row before with the same keys, null for the first."""
     in_block = over([*keys, "_block"], order)
@@ -83,9 +107,6 @@ def highest_id(table: DataFrame) -> int:
     return table.selectExpr("coalesce(max(id), 0)").first()[0]
 
 
-ID_LANES = 1 << 16
-
-
 def with_fresh_ids(rows: DataFrame, key: Sequence[str], after: int) -> DataFrame:
     """Give rows with distinct keys distinct ids above `after`, the same ones on every attempt.
 

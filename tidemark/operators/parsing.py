@@ -15,6 +15,7 @@ from tidemark.operators.raw_store import FILE_INDICATOR, latest
 from tidemark.operators.worksheets import EXTENSION, cells_of_format, parse_worksheets
 from tidemark.schemas import INDICATOR
 from tidemark.session import pin
+from tidemark.sources.tables import spread
 from tidemark.sources.workbooks import decode_workbooks
 
 WORKBOOK_FORMATS = (".xls", ".xlsx")
@@ -33,7 +34,7 @@ def of_format(registry: DataFrame, *extensions: str) -> DataFrame:
 def parse_workbooks(registry: DataFrame, files: DataFrame, xls_cells: DataFrame) -> DataFrame:
     """The points of the registry's workbooks. Each .xlsx file in use is decoded once; .xls arrives decoded."""
     in_use = files.join(of_format(registry, ".xlsx"), "file_path", "left_semi")
-    xlsx_cells = pin(decode_workbooks(in_use).where("error IS NULL"))
+    xlsx_cells = pin(decode_workbooks(spread(in_use, "file_path")).where("error IS NULL"))
     cells = cells_of_format(xls_cells, ".xls").union(cells_of_format(xlsx_cells, ".xlsx"))
     return parse_worksheets(of_format(registry, *WORKBOOK_FORMATS), cells)
 
@@ -104,7 +105,7 @@ class RawStores:
 
     def parse(self, parsers: Parsers = BUILT_IN) -> DataFrame:
         """The points of all vintages, each marked with its `store`: api or file."""
-        from_payloads = parse_payloads(self.payloads, parsers).withColumnRenamed("freq", "frequency")
+        from_payloads = parse_payloads(spread(self.payloads, "id"), parsers).withColumnRenamed("freq", "frequency")
         from_files = parse_files(self.registry, self.files, self.xls_cells)
         return from_payloads.selectExpr("'api' AS store", *VINTAGE, *POINT).union(
             from_files.selectExpr("'file'", *VINTAGE, *POINT)

@@ -9,18 +9,17 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions import periods
 from tidemark.functions.documents import INTEGER, OPTIONAL_TEXT, TEXT, Shape, faulty_field, shape_type
-from tidemark.functions.footnotes import normalize_footnotes
-from tidemark.functions.numbers import to_decimal
+from tidemark.functions.footnotes import NO_FOOTNOTES, normalize_footnotes
 from tidemark.functions.sql import case, exprs, one_of, quoted
-from tidemark.operators.points import PARSED, POINT, REJECTED, point_status
+from tidemark.operators.points import PARSED, REJECTED, read_points
 from tidemark.session import prepare
 
 
-def point(period: str, value: str, series_code: str = "NULL", notes: str = "NULL") -> str:
-    """One element of `Publisher.points`."""
+def point(period: str, value: str, series_code: str = "NULL", notes: str | None = None) -> str:
+    """One element of `Publisher.points`. `notes` is an array of footnotes with a code and a text."""
     return f"""named_struct(
         'raw_period', {period}, 'raw_value', {value}, 'series_code', CAST({series_code} AS string),
-        'notes', CAST({notes} AS array<struct<code string, text string>>))"""
+        'notes', {normalize_footnotes(notes) if notes else NO_FOOTNOTES})"""
 
 
 @dataclass(frozen=True)
@@ -167,24 +166,18 @@ def parse_payloads(vintages: DataFrame, parsers: Parsers = BUILT_IN) -> DataFram
             ),
         ]
     )
-    status = point_status(
+    set_aside = [
         (f"({case((route, parser.keep) for route, parser in routes)}) IS NOT TRUE", "filtered"),
         (case((route, one_of("raw_value", parser.markers)) for route, parser in routes), "missing"),
-    )
-    labels = [name for name in vintages.columns if name != "payload"]
-    return (
+    ]
+    rows = (
         read_bodies(vintages, parsers)
         .selectExpr("*", f"{failure} AS failure")
         .selectExpr("* EXCEPT (points)", "posexplode_outer(IF(failure IS NULL, points, NULL)) AS (pos, point)")
         .selectExpr("* EXCEPT (point)", "point.*")
-        .selectExpr(
-            "*",
-            f"{case((route, parser.date) for route, parser in routes)} AS date",
-            f"{to_decimal('raw_value')} AS value",
-            f"{normalize_footnotes('notes')} AS footnotes",
-        )
-        .selectExpr(*labels, *POINT[:-1], f"{status} AS status")
     )
+    labels = [name for name in vintages.columns if name != "payload"]
+    return read_points(rows, labels, case((route, parser.date) for route, parser in routes), set_aside, "notes")
 
 
 def summarize_payloads(points: DataFrame) -> DataFrame:

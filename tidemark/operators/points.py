@@ -18,7 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import case, exprs, one_of
+from tidemark.functions.footnotes import NO_FOOTNOTES
+from tidemark.functions.numbers import to_decimal
+from tidemark.functions.sql import case, exprs, once, one_of
 from tidemark.operators.rejects import as_rejects
 
 POINT = ("failure", "pos", "raw_period", "raw_value", "date", "value", "footnotes", "status")
@@ -26,10 +28,23 @@ PARSED = "status = 'parsed'"
 REJECTED = one_of("status", ["broken_line", "bad_period", "bad_value"])
 
 
-def point_status(*set_aside: tuple[str, str]) -> str:
-    """The status of a point with `date` and `value`, after a format's own (condition, status) rules."""
-    rules = [*set_aside, ("date IS NULL", "bad_period"), ("value IS NULL", "bad_value")]
-    return case([("pos IS NULL", "NULL"), *((condition, f"'{status}'") for condition, status in rules)], "'parsed'")
+def read_points(
+    rows: DataFrame, labels: Sequence[str], date: str, set_aside: Sequence[tuple[str, str]], footnotes: str = NO_FOOTNOTES
+) -> DataFrame:
+    """Points from rows with a `failure`, `pos`, `raw_period` and `raw_value`.
+
+    `set_aside` holds the format's own (condition, status) rules, which come before the checks of date and value.
+    """
+    own_status = case((condition, f"'{status}'") for condition, status in set_aside)
+    reading = f"""named_struct(
+        'date', {date}, 'value', {to_decimal("raw_value")}, 'footnotes', {footnotes}, 'set_aside', {own_status})"""
+    status = """CASE
+        WHEN pos IS NULL THEN NULL
+        WHEN set_aside IS NOT NULL THEN set_aside
+        WHEN date IS NULL THEN 'bad_period'
+        WHEN value IS NULL THEN 'bad_value'
+        ELSE 'parsed' END"""
+    return rows.selectExpr("*", once(reading)).selectExpr(*labels, *POINT[:-1], f"{status} AS status")
 
 
 def point_rejects(points: DataFrame, vintage: Sequence[str] = ("id",)) -> DataFrame:

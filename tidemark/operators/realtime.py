@@ -1,12 +1,13 @@
 """Real-time analysis of the log of loads: what was known when, and how it was revised.
 
 Loads arrive late and twice, so rows count by `processed`, the time their value was seen, and only then by
-`seq`. One series may be polled so often that it holds much of the log. Every operator therefore reduces the
-log by aggregation first, and its windows span rows that the calendar bounds.
+`seq`. One series may be polled so often that it holds much of the log. The operators therefore reduce the log
+by aggregation first, or cut crowded keys into days, so that no window spans an unbounded group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.calendar import month_number, month_start, utc_date
 from tidemark.functions.numbers import pct_change
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, all_present, exprs, over
-from tidemark.operators.ordering import greatest_as_of
+from tidemark.operators.ordering import CROWDED_ROWS, greatest_as_of, split_crowded
 from tidemark.schemas import OBSERVATION, SERIES
 
 SEEN = "struct(processed, seq)"
@@ -36,40 +37,32 @@ def per_observation(loads: DataFrame, *aggregates: str) -> DataFrame:
     return coded(loads).groupBy(*OBSERVATION).agg(*exprs(*aggregates))
 
 
-def _runs_per_day(loads: DataFrame) -> DataFrame:
-    """An observation's runs of equal values within each day, numbered from 1 in `piece`."""
-    day = [*OBSERVATION, "day"]
-    in_day = over(day, "processed")
+def _runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The runs of equal values within each group, numbered from 1 in `piece`. One sort serves all three steps."""
+    in_order = over(keys, "processed, seq")
+    whole = over(keys, "processed, seq", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     return (
-        coded(loads)
-        .groupBy(*OBSERVATION, "processed")
-        .agg(*exprs("max_by(value, seq) AS value"))
-        .selectExpr("*", f"{utc_date('processed')} AS day")
-        .selectExpr(
-            "*",
-            f"row_number() {in_day} AS place",
-            f"count(*) {over(day, 'processed', 'ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')} AS polls",
-            f"lag(value) {in_day} AS before",
-        )
+        rows.selectExpr("*", f"lead(processed) {in_order} AS next_time")
+        .where("NOT processed <=> next_time")
+        .selectExpr("*", f"row_number() {in_order} AS place", f"count(*) {whole} AS polls", f"lag(value) {in_order} AS before")
         .where("NOT value <=> before")
         .selectExpr(
-            *day,
+            *keys,
+            f"row_number() {in_order} AS piece",
             "value",
             "processed AS valid_from",
-            f"lead(processed) {in_day} AS valid_to",
-            f"coalesce(lead(place) {in_day}, polls + 1) - place AS sightings",
-            f"row_number() {in_day} AS piece",
+            f"lead(processed) {in_order} AS valid_to",
+            f"coalesce(lead(place) {in_order}, polls + 1) - place AS sightings",
         )
     )
 
 
-def value_history(loads: DataFrame) -> DataFrame:
-    """Each run of equal values of each observation, with the interval in which it was current.
+def _stitch_days(pieces: DataFrame) -> DataFrame:
+    """Whole runs from the runs of single days.
 
-    Runs are found day by day. Only a day's first and last can continue another day's, so only those meet in
-    one window per observation; the runs between them just count on from their day's first.
+    Only a day's first and last run can continue another day's, so only those meet in one window per
+    observation; the runs between them just count on from their day's first.
     """
-    pieces = _runs_per_day(loads)
     at_edge = "piece = 1 OR valid_to IS NULL"
     in_order = over(OBSERVATION, "valid_from")
     edges = (
@@ -95,6 +88,17 @@ def value_history(loads: DataFrame) -> DataFrame:
     return stitched.union(inside)
 
 
+def value_history(loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Each run of equal values of each observation, as a `version` with the interval in which it was current."""
+    sightings = coded(loads).select(*OBSERVATION, "processed", "seq", "value")
+    ordinary, crowded = split_crowded(sightings, OBSERVATION, crowded_rows)
+    history = _runs(ordinary, OBSERVATION).withColumnRenamed("piece", "version")
+    if crowded is None:
+        return history
+    by_day = crowded.distinct().selectExpr("*", f"{utc_date('processed')} AS day")
+    return history.union(_stitch_days(_runs(by_day, [*OBSERVATION, "day"])))
+
+
 def answer_as_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
     """For each request, the figure known at `as_of` for `obs_date`, or the newest, and its final value."""
     subject = ["country", "indicator", "period"]

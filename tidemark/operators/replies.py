@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.checksums import json_checksum
 from tidemark.functions.documents import has_array, json_object
-from tidemark.functions.sql import case, exprs, one_of, over
+from tidemark.functions.sql import case, exprs, once, one_of, over
 from tidemark.operators.ordering import first_per_key, number_rows
 from tidemark.operators.requests import api_entries
 from tidemark.sources.publishers import MAX_ATTEMPTS, QUOTA_MESSAGE
@@ -61,7 +61,7 @@ def classify(replies: DataFrame, catalog: DataFrame) -> DataFrame:
         for source, failures in _BODY_FAILURES.items()
     )
     return (
-        replies.selectExpr("*", f"explode(array(IF({claims_json}, {json_object('body')}, NULL))) AS document")
+        replies.selectExpr("*", once(f"struct(IF({claims_json}, {json_object('body')}, NULL) AS document)"))
         .selectExpr("* EXCEPT (document)", f"map({verdicts}) AS verdicts")
         .join(catalog.select("entry_id", "source"), "entry_id", "left")
         .selectExpr("* EXCEPT (verdicts)", "coalesce(try_element_at(verdicts, source), 'unknown_entry') AS outcome")

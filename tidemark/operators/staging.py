@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import instant
 from tidemark.functions.footnotes import footnote_text
-from tidemark.functions.sql import all_present, exprs, struct
-from tidemark.operators.ordering import highest_id, with_fresh_ids, with_previous
+from tidemark.functions.sql import all_present, exprs, over, struct
+from tidemark.operators.ordering import CROWDED_ROWS, highest_id, split_crowded, with_fresh_ids, with_previous
 from tidemark.operators.points import PARSED
 from tidemark.operators.rejects import as_rejects
 from tidemark.schemas import SERIES, STAGING_REQUIRED
@@ -53,6 +53,11 @@ def as_versions(staging: DataFrame | None, rows: DataFrame, order: Sequence[str]
     return incoming if staging is None else incoming.unionByName(staging.select(*COLUMNS), allowMissingColumns=True)
 
 
+def _code_first(key: Sequence[str]) -> list[str]:
+    """The key in the order that sorts fastest and keeps a series together: by code first and by date last."""
+    return ["code", *(name for name in key if name not in ("code", "date")), "date"]
+
+
 def merge_versions(versions: DataFrame, key: Sequence[str] = STAGING_KEY) -> DataFrame:
     """One version per key: the revisable columns of its last turn, and the others of its first.
 
@@ -61,7 +66,7 @@ def merge_versions(versions: DataFrame, key: Sequence[str] = STAGING_KEY) -> Dat
     """
     fixed = [name for name in COLUMNS if name not in (*key, *REVISABLE)]
     return (
-        versions.groupBy(*key)
+        versions.groupBy(*_code_first(key))
         .agg(
             *exprs(
                 f"min({struct(['first_turn', *fixed])}) AS oldest",
@@ -85,23 +90,24 @@ def with_footnote_text(staging: DataFrame) -> DataFrame:
     return staging.selectExpr(*(as_text if name == "footnotes_note" else name for name in COLUMNS))
 
 
-def log_changes(staging: DataFrame, loads: DataFrame) -> DataFrame:
+def log_changes(staging: DataFrame, loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """What each load does to staging when all are applied in `seq` order."""
-    shared = (*STAGING_KEY, "value", "processed")
-    # Stored rows come first, in a block of their own.
-    writes = (
-        loads.selectExpr(*shared, "seq", "load_id", "CAST(NULL AS bigint) AS id")
-        .distinct()
-        .union(staging.selectExpr(*shared, "NULL", "NULL", "id"))
+    key, written = _code_first(STAGING_KEY), ("value", "processed", "seq")
+    # Stored rows have no seq, which puts them first.
+    writes = loads.selectExpr(*key, *written, "load_id", "CAST(NULL AS bigint) AS id").union(
+        staging.selectExpr(*key, "value", "processed", "NULL", "NULL", "id")
     )
+    ordinary, crowded = split_crowded(writes, key, crowded_rows)
+    paired = ordinary.selectExpr("*", f"lag({struct(written)}) {over(key, 'seq, id')} AS previous")
+    if crowded is not None:
+        paired = paired.union(with_previous(crowded.distinct(), key, "seq, id", f"seq DIV {SEQS_PER_BLOCK}", written))
     effect = """CASE
         WHEN code IS NULL THEN 'rejected'
         WHEN previous IS NULL THEN 'inserted'
         WHEN value = previous.value THEN 'unchanged'
         ELSE 'revised' END"""
     return (
-        with_previous(writes, STAGING_KEY, "seq, id", f"seq DIV {SEQS_PER_BLOCK}", ["value", "processed"])
-        .where("load_id IS NOT NULL")
+        paired.where("seq IS NOT NULL AND NOT seq <=> previous.seq")
         .selectExpr("load_id", f"{effect} AS effect", "code IS NOT NULL AND processed < previous.processed AS stale")
         .groupBy("load_id")
         .agg(

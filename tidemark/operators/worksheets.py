@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.footnotes import NO_FOOTNOTES
-from tidemark.functions.numbers import to_decimal
 from tidemark.functions.periods import file_period, iso_day
 from tidemark.functions.sql import case, exprs, matches, over
-from tidemark.operators.points import POINT, point_status
+from tidemark.operators.points import read_points
 
 EXTENSION = "lower(trim(file_ext))"
 CODE_SEARCH_ROWS = 50
@@ -102,16 +100,12 @@ def parse_worksheets(vintages: DataFrame, cells: DataFrame) -> DataFrame:
     """The points of registered workbooks. Labels outside the first block of periods are `filtered`."""
     real_time = matches("right(label, 8)", r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d")
     date = case([("storage = 'native'", file_period("label", "frequency")), (real_time, iso_day("left(label, 10)"))])
-    status = point_status(("NOT in_section", "filtered"), ("coalesce(raw_value, '') = ''", "missing"))
-    labels = mark_first_section(locate_codes(vintages, cells), cells)
-    return (
-        _join_cells(labels, cells, "cell.row_idx = series.pos AND cell.col_idx = series.code_col", "cell.text AS raw_value")
-        .selectExpr(
-            "*",
-            "label AS raw_period",
-            f"{date} AS date",
-            f"{to_decimal('raw_value')} AS value",
-            f"{NO_FOOTNOTES} AS footnotes",
-        )
-        .selectExpr(*vintages.columns, *POINT[:-1], f"{status} AS status")
+    set_aside = [("NOT in_section", "filtered"), ("coalesce(raw_value, '') = ''", "missing")]
+    paired = _join_cells(
+        mark_first_section(locate_codes(vintages, cells), cells),
+        cells,
+        "cell.row_idx = series.pos AND cell.col_idx = series.code_col",
+        "label AS raw_period",
+        "cell.text AS raw_value",
     )
+    return read_points(paired, vintages.columns, date, set_aside)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.mart import apply_changes, build_extended_mart, build_mart, mart_changes
+from tidemark.operators.mart import PEERS, apply_changes, build_extended_mart, build_mart, mart_changes
 from tidemark.operators.quality import check_mart
 from tidemark.session import pin
+from tidemark.sources.tables import spread
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -17,7 +18,8 @@ def _mart_name(extended: bool) -> str:
 def rebuild_mart(warehouse: Warehouse, extended: bool = False) -> DataFrame:
     """Replace a mart in full and return it as stored. Readers see the old one until the new one is complete."""
     build = build_extended_mart if extended else build_mart
-    return warehouse.table(_mart_name(extended)).replace(build(warehouse.read("staging_indicators"))).read()
+    staging = spread(warehouse.read("staging_indicators"), *PEERS)
+    return warehouse.table(_mart_name(extended)).replace(build(staging)).read()
 
 
 def refresh_mart(warehouse: Warehouse) -> DataFrame:

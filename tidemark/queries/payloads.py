@@ -15,24 +15,25 @@ from tidemark.operators.points import PARSED, POINT, point_rejects
 from tidemark.operators.rejects import as_rejects
 from tidemark.session import pin, together
 from tidemark.sources.envelopes import read_payloads
+from tidemark.sources.tables import spread
 from tidemark.sources.warehouse import Warehouse
 
 
 def payload_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold every payload against its publisher's shape, and quarantine misfits with a field at fault."""
-    vintages = read_payloads(spark, data_dir, spread=True).selectExpr("id AS raw_id", "source", "payload")
+    vintages = spread(read_payloads(spark, data_dir), "id").selectExpr("id AS raw_id", "source", "payload")
     checked = pin(payloads.read_bodies(vintages, with_points=False).drop("points"))
     Warehouse.scratch(spark).quarantine(as_rejects(checked.where("fault IS NOT NULL"), "vintage", "fault", ["raw_id"]))
     return checked.selectExpr("raw_id", "source", "fault IS NULL AS valid")
 
 
 def _all_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.parse_payloads(read_payloads(spark, data_dir, spread=True))
+    return payloads.parse_payloads(spread(read_payloads(spark, data_dir), "id"))
 
 
 def _observations(spark: SparkSession, data_dir: str, parsers: Parsers) -> DataFrame:
     """The parsed points of every vintage that `parsers` route. What they refuse goes to the quarantine."""
-    vintages = read_payloads(spark, data_dir, spread=True).where(payloads.is_routed(parsers))
+    vintages = spread(read_payloads(spark, data_dir), "id").where(payloads.is_routed(parsers))
     points = pin(payloads.parse_payloads(vintages, parsers).selectExpr("id AS raw_id", "source", "freq AS frequency", *POINT))
     Warehouse.scratch(spark).quarantine(point_rejects(points, ["raw_id"]))
     return points.where(PARSED).selectExpr("* EXCEPT (footnotes)", f"{footnote_text('footnotes')} AS footnotes")

@@ -13,7 +13,7 @@ from tidemark.plans.ingest import capture_changes
 from tidemark.queries import DEFAULT_RUN
 from tidemark.schemas import INDICATOR
 from tidemark.sources.envelopes import LABELS, read_payloads, seal_envelopes
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -74,7 +74,7 @@ def raw_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each publisher has sent, to spot drift before a parser fails."""
-    return raw_store.profile_fields(read_payloads(spark, data_dir, spread=True))
+    return raw_store.profile_fields(spread(read_payloads(spark, data_dir), "id"))
 
 
 def file_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

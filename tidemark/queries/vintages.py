@@ -18,9 +18,9 @@ from tidemark.sources.tables import read_table
 DEFAULT_INSTANT = datetime(2025, 6, 30, tzinfo=timezone.utc)
 
 
-def _stores(spark: SparkSession, data_dir: str, spread: bool = False) -> RawStores:
+def _stores(spark: SparkSession, data_dir: str) -> RawStores:
     return RawStores(
-        read_payloads(spark, data_dir, spread),
+        read_payloads(spark, data_dir),
         read_table(spark, data_dir, "file_registry"),
         read_table(spark, data_dir, "stored_files"),
         read_table(spark, data_dir, "sheet_cells"),
@@ -28,7 +28,7 @@ def _stores(spark: SparkSession, data_dir: str, spread: bool = False) -> RawStor
 
 
 def _all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vintages.observations(_stores(spark, data_dir, spread=True))
+    return vintages.observations(_stores(spark, data_dir))
 
 
 def staging_conform(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -39,7 +39,7 @@ def staging_conform(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 def parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each indicator of either store, how many of its vintages could be read and what they gave."""
-    return summarize_indicators(_stores(spark, data_dir, spread=True).parse())
+    return summarize_indicators(_stores(spark, data_dir).parse())
 
 
 def vintage_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_INSTANT) -> DataFrame:

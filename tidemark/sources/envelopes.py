@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sql import struct
+from tidemark.functions.sql import once, struct
 from tidemark.sources.tables import read_table
 
 LABELS = (
@@ -19,13 +19,12 @@ _JSON_OPTIONS = """map(
 
 def open_envelopes(stored: DataFrame) -> DataFrame:
     """Add each payload's labels and checksum as columns."""
-    # As a generator, the parse runs once per row however many filters and columns use its result.
-    return stored.selectExpr("*", f"inline(array(from_json(payload, '{_META}').meta))")
+    return stored.selectExpr("*", once(f"from_json(payload, '{_META}').meta"))
 
 
-def read_payloads(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored API vintages of a data folder, with their labels as columns."""
-    return open_envelopes(read_table(spark, data_dir, "raw_api", spread))
+    return open_envelopes(read_table(spark, data_dir, "raw_api"))
 
 
 def seal_envelopes(replies: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -34,7 +34,6 @@ class Location:
         found = self._storage.globStatus(self._path) or []
         return (found[place].getPath().getName() for place in reversed(range(len(found))))
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files at or under the path, and their bytes."""
-        summary = self._storage.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The bytes of a file."""
+        return self._storage.getFileStatus(self._path).getLen()

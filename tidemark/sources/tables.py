@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.schemas import INPUT_TABLES
@@ -15,20 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one table with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table with its declared schema."""
+    return prepare(spark).read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small stored table out over all cores, ahead of heavy work per row. Large ones aren't moved.
 
-    Parquet can't be split below a row group, so a small table would be decoded on a single core. Pass
-    `spread` ahead of heavy per-row work to deal such a table out over all cores; large ones aren't moved.
+    Parquet can't be split below a row group, so a table of a few small files would keep most cores idle.
     """
-    path = table_path(data_dir, name)
-    rows = prepare(spark).read.schema(INPUT_TABLES[name]).parquet(path)
-    if spread:
-        files, size = Location(spark, path).extent()
-        cores = spark.sparkContext.defaultParallelism
-        if 2 * max(files, size // ROW_GROUP_BYTES) <= cores:
-            return rows.repartition(cores)
-    return rows
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores or 2 * sum(Location(spark, unquote(file)).size() for file in files) > cores * ROW_GROUP_BYTES:
+        return table
+    return table.repartition(cores, *keys)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
