@@ -94,8 +94,9 @@ def after_fetch(data_dir: str, folder: Path, supersede: bool = True) -> duckdb.D
             envelope = json.dumps({"meta": {**catalog[offer["entry_id"]], "checksum": checksum(body)}, "source_data": body})
             raw.append({"id": max(row["id"] for row in raw) + 1, "payload": envelope, "load_at": offer["fetched_at"], "is_new": True})
 
+    fetches = fetching_sql.FILE_FETCH if supersede else fetching_sql.FILE_FETCH_BY_NEWEST_ETAG
     downloads = f"""
-        SELECT entry_id, file_ext, r.* FROM ({fetching_sql.FILE_FETCH})
+        SELECT entry_id, file_ext, r.* FROM ({fetches})
         JOIN ({fetching_sql.PLANNED_DOWNLOADS}) USING (entry_id) JOIN indicator_catalog USING (entry_id)
         JOIN ({fetching_sql.LAST_FILE_REPLIES}) r USING (url)
         WHERE action IN ('downloaded', 'refetched') ORDER BY response_id, entry_id"""

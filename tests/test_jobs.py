@@ -6,17 +6,21 @@ from dataclasses import replace
 import pytest
 
 from tests.compare import as_tuples, assert_same_rows, assert_same_table, run_sql
-from tests.made_up import entry, frame, fred_body, month, monthly_series, payload, reply, staged, write_tables
+from tests.made_up import (
+    csv_file, entry, frame, fred_body, month, monthly_series, payload, registered, reply, staged, utc, write_tables,
+)
 from tests.plain import after_fetch, checksum, records
 from tidemark.cli import main
 from tidemark.operators.mart import build_extended_mart
 from tidemark.operators.selections import Selection
 from tidemark.plans.ingest import ingest
-from tidemark.plans.normalize import merge_loads, normalize
-from tidemark.plans.refresh import nightly
+from tidemark.plans.normalize import UnreadableData, merge_loads, normalize
+from tidemark.plans.refresh import nightly, refresh
+from tidemark.plans.run import Policy, Run
 from tidemark.plans.transform import rebuild_mart, refresh_mart
 from tidemark.queries import DEFAULT_RUN, jobs, jobs_sql, raw_store_sql
 from tidemark.session import together
+from tidemark.sources.folders import read_folder
 from tidemark.sources.publishers import recorded_transports
 from tidemark.sources.store import Table
 from tidemark.sources.tables import read_table
@@ -82,7 +86,8 @@ def test_a_nightly_run_that_is_stopped_at_every_stage_ends_like_any_other(spark,
     assert_same_table(report.toArrow(), run_sql(fetched, jobs_sql.NIGHTLY_REPORT_FROM_CELLS))
     assert_same_rows(warehouse.read("raw_api").select("id", "checksum").collect(), fetched.sql(f"SELECT id, checksum FROM ({PAYLOADS})").fetchall())
     assert_same_rows(warehouse.read("file_registry").select("id", "etag").collect(), fetched.sql("SELECT id, etag FROM file_registry").fetchall())
-    assert [(warehouse.files().count(),)] == fetched.sql("SELECT count(*) FROM stored_files").fetchall()
+    downloaded = read_folder(spark, f"{warehouse.root}/downloads").select("content")
+    assert_same_rows(downloaded.collect(), fetched.sql("SELECT content FROM stored_files WHERE is_new").fetchall())
     quarantine = warehouse.read("quarantine").collect()
     assert len(quarantine) == len(set(quarantine)) and {"fetch", "vintage"} <= {row.stage for row in quarantine}
 
@@ -108,26 +113,59 @@ def test_nothing_is_parsed_if_every_fetch_failed(spark, tmp_path):
     assert jobs.refresh_job(spark, folder).select("value").collect() == [(1,)]
 
 
+@pytest.mark.parametrize(
+    ("policy", "kept", "vintages"),
+    [
+        (Policy(), [("xa", "Tea"), ("xb", "Jam")], (1, 2)),
+        (Policy(per_indicator=True, keep_superseded=True), [("xa", "Jam"), ("xa", "Tea"), ("xa", "Twin"), ("xb", "Jam")], (2, 3)),
+    ],
+)
+def test_policy_decides_whether_indicators_displace_each_other(spark, tmp_path, policy, kept, vintages):
+    jam = {"source": "ons", "indicator": "Jam", "code_name": "JAM", "url": "https://files.example/?format=csv"}
+    folder = write_tables(
+        tmp_path,
+        indicator_catalog=[entry(), entry(indicator="Twin"), entry(**jam), entry(**jam, country="xb")],
+        api_responses=[reply(fred_body(("2024-01-01", "1")), entry_id=number) for number in (1, 2)],
+        file_responses=[reply(None, **jam, etag='"2"', content=csv_file("2024 JAN,5"))],
+        file_registry=[registered("a-first-in-path-order.csv", **jam, etag='"1"')],
+    )
+    warehouse = Warehouse.scratch(spark, folder)
+    refresh(warehouse, *inputs(spark, folder), Run(utc(2026, 1, 15), policy=policy))
+    ingest(warehouse, *inputs(spark, folder), Run(utc(2026, 1, 16), policy=policy))
+    assert sorted(warehouse.read("staging_indicators").select("country", "indicator").collect()) == kept
+    assert (warehouse.read("raw_api").count(), warehouse.read("file_registry").count()) == vintages
+
+
+def test_a_strict_run_stops_before_staging_changes(spark, tmp_path):
+    body = fred_body(("2024-01-01", "1"), ("2024-02-01", "1,204.5"))
+    warehouse = Warehouse.scratch(spark, write_tables(tmp_path, raw_api=[payload(body)]))
+    with pytest.raises(UnreadableData):
+        normalize(warehouse, Run(policy=Policy(strict=True)))
+    assert warehouse.read("staging_indicators").isEmpty()
+    assert warehouse.read("quarantine").select("reason").collect() == [("bad_value",)]
+
+
 def test_loads_and_mart_refreshes_can_be_repeated(spark, tmp_path):
     large = "9000000000000"
     history = monthly_series([100] * 14, method="yoy") + monthly_series([large] * 4, method="3m_avg", code="AVG")
     warehouse = Warehouse.scratch(spark, write_tables(tmp_path, staging_indicators=history))
     rebuild_mart(warehouse, extended=True)
-    loads = [
+    rows = [
         staged(month(0), 50, method="ignored"), staged(month(1), 100), staged(month(14), 110, method="yoy"),
         staged(month(0), large + ".0001", code="AVG"), staged(month(3), 1, code=None),
     ]
-    merged = merge_loads(warehouse, frame(spark, "staging_loads", loads), DEFAULT_RUN).toArrow()
+    loads = frame(spark, "staging_loads", rows)
+    merged = merge_loads(warehouse, loads, DEFAULT_RUN).toArrow()
     assert sorted(merged["id"].to_pylist())[:18] == list(range(1, 19)) and len(set(merged["id"].to_pylist())) == 19
-    assert sorted(refresh_mart(warehouse).select("code", "date", "change").collect()) == [
+    assert sorted(refresh_mart(warehouse, loads).select("code", "date", "change").collect()) == [
         ("AVG", month(0), "update"), ("AVG", month(2), "update"),
         ("TEA", month(0), "update"), ("TEA", month(12), "update"), ("TEA", month(14), "insert"),
     ]
     assert_same_table(warehouse.read("extended_mart").toArrow(), build_extended_mart(warehouse.read("staging_indicators")).toArrow())
 
-    again = merge_loads(warehouse, frame(spark, "staging_loads", loads), DEFAULT_RUN).toArrow()
+    again = merge_loads(warehouse, loads, DEFAULT_RUN).toArrow()
     assert_same_rows(as_tuples(again), as_tuples(merged))
-    assert refresh_mart(warehouse).isEmpty()
+    assert refresh_mart(warehouse, loads).isEmpty()
     assert warehouse.read("quarantine").select("reason").collect() == [("null code",)]
 
 

@@ -65,7 +65,7 @@ def test_an_export_restores_every_character(spark, tmp_path):
 
 
 def test_publishing_inserts_revises_and_keeps_every_detail(spark):
-    database = Database.embedded()
+    database = Database.embedded(spark)
     notes = [{"ref": "P", "text": 'vorläufig "x"'}]
     first = [
         staged(date(1958, 1, 1), "9999999999999999.9999", description="統計" * 30_000, unit="", footnotes_note=notes),
@@ -80,7 +80,7 @@ def test_publishing_inserts_revises_and_keeps_every_detail(spark):
 
 
 def test_a_publish_recovers_when_committed_rows_are_sent_again(spark, monkeypatch):
-    database, insert, calls = Database.embedded(), Database._insert, []
+    database, insert, calls = Database.embedded(spark), Database._insert, []
 
     def lose_an_executor_after_its_commit(self, rows, table):
         calls.append(table)

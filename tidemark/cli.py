@@ -17,7 +17,7 @@ from tidemark.plans.catalog import as_live_catalog, load_catalog
 from tidemark.plans.ingest import ingest
 from tidemark.plans.normalize import normalize
 from tidemark.plans.refresh import nightly, refresh
-from tidemark.plans.run import Run
+from tidemark.plans.run import Policy, Run
 from tidemark.schemas import API_SOURCES, SOURCES
 from tidemark.session import build_session
 from tidemark.sources.database import Database
@@ -57,6 +57,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--recorded", action="store_true", help="answer from the replies recorded in --data")
     parser.add_argument("--dry-run", action="store_true", help="write to a scratch copy of the warehouse")
     parser.add_argument("--extended", action="store_true", help="use the mart with one row per observation")
+    parser.add_argument("--per-indicator", action="store_true", help="never let indicators displace each other")
+    parser.add_argument("--keep-superseded", action="store_true", help="keep older file vintages registered")
+    parser.add_argument("--strict", action="store_true", help="fail a parse that quarantines anything")
     return parser
 
 
@@ -111,9 +114,9 @@ def _run_stage(warehouse: Warehouse, options: argparse.Namespace, run: Run) -> N
         case "test":
             _print(transform.run_mart_tests(warehouse, options.extended))
         case "publish" if options.extended:
-            deliver.publish_mart(warehouse.read("extended_mart"), _database())
+            deliver.publish_mart(warehouse.read("extended_mart"), _database(), key=run.policy.staging_key)
         case "publish":
-            deliver.publish_staging(warehouse.read("staging_indicators"), _database())
+            deliver.publish_staging(warehouse.read("staging_indicators"), _database(), key=run.policy.staging_key)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -126,7 +129,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
 
-    run = Run(options.at or datetime.now(timezone.utc), Selection(options.country, options.indicator, options.sources))
+    run = Run(
+        options.at or datetime.now(timezone.utc),
+        Selection(options.country, options.indicator, options.sources),
+        Policy(options.per_indicator, options.keep_superseded, options.strict),
+    )
     warehouse = Warehouse.open(SparkSession.getActiveSession() or build_session(), options.warehouse, options.data)
     warehouse = warehouse.draft() if options.dry_run else warehouse
     log.info("%s in %s; resume with --at %s", options.stage, warehouse.root, run.at.isoformat())

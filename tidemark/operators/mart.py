@@ -13,7 +13,8 @@ from tidemark.functions.calendar import month_number
 from tidemark.functions.numbers import pct_change
 from tidemark.functions.sql import case, exprs, one_of, struct
 from tidemark.operators.ordering import number_rows
-from tidemark.operators.staging import STAGING_KEY
+from tidemark.schemas import STAGING_KEY
+from tidemark.session import pin
 
 PEERS = ("country", "indicator", "method")
 BASIC_METHODS = ("raw", "mom", "yoy", "net")
@@ -98,22 +99,24 @@ def build_extended_mart(staging: DataFrame, slots: DataFrame | None = None) -> D
     )
 
 
-def mart_changes(mart: DataFrame, staging: DataFrame) -> DataFrame:
-    """The extended mart rows to `insert` or `update` so that `mart` matches `staging`, with their `old_metric`.
+def mart_changes(mart: DataFrame, staging: DataFrame, written: DataFrame) -> DataFrame:
+    """The extended mart rows to `insert` or `update`, with their `old_metric`, after rows were `written` to staging.
 
-    Metrics are recomputed only where a value is new or revised, and in the periods that look back to it.
+    Only the periods written to, and those that look back to them, are recomputed and compared.
     """
-    stored_values = mart.selectExpr(*STAGING_KEY, "struct(value) AS figure")
-    moved = staging.selectExpr("*", "struct(value) AS figure").join(stored_values, [*STAGING_KEY, "figure"], "left_anti")
-    slots = moved.selectExpr(
-        *PEERS, f"explode(transform(concat(array(0), coalesce({_DISTANCES}, array())), lag -> {_PERIOD} + lag)) AS period"
-    ).distinct()
+    reach = f"transform(array(0) || coalesce({_DISTANCES}, array()), distance -> {_PERIOD} + distance)"
+    touched = staging.join(written.select(*STAGING_KEY).distinct(), list(STAGING_KEY), "left_semi")
+    slots = pin(touched.selectExpr(*PEERS, f"explode({reach}) AS period").distinct())
     # The metric follows from these exact operands, so comparing them needs no tolerance.
     operands = struct(["value", "prev_value", "three_month_total"])
-    before = mart.selectExpr(*STAGING_KEY, f"{operands} AS old_operands", "final_metric AS old_metric")
+    before = (
+        mart.selectExpr("*", f"{_PERIOD} AS period")
+        .join(slots, _SLOT, "left_semi")
+        .selectExpr("id", f"{operands} AS old_operands", "final_metric AS old_metric")
+    )
     return (
         build_extended_mart(staging, slots)
-        .join(before, list(STAGING_KEY), "left")
+        .join(before, "id", "left")
         .where(f"NOT {operands} <=> old_operands")
         .selectExpr("* EXCEPT (old_operands)", "IF(old_operands IS NULL, 'insert', 'update') AS change")
     )
@@ -121,7 +124,7 @@ def mart_changes(mart: DataFrame, staging: DataFrame) -> DataFrame:
 
 def apply_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
     """The mart with the rows of `mart_changes` merged in."""
-    return mart.join(changes, list(STAGING_KEY), "left_anti").unionByName(changes.select(*mart.columns))
+    return mart.join(changes, "id", "left_anti").unionByName(changes.select(*mart.columns))
 
 
 def newest_first(mart: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from tidemark.functions.sql import exprs, none_of, one_of
 from tidemark.operators.csv_series import parse_csv
 from tidemark.operators.payloads import BUILT_IN, Parsers, parse_payloads
 from tidemark.operators.points import PARSED, POINT
-from tidemark.operators.raw_store import FILE_INDICATOR, latest
+from tidemark.operators.raw_store import latest
 from tidemark.operators.worksheets import EXTENSION, cells_of_format, parse_worksheets
-from tidemark.schemas import INDICATOR
+from tidemark.schemas import FILE_INDICATOR, INDICATOR
 from tidemark.session import pin
 from tidemark.sources.tables import spread
 from tidemark.sources.workbooks import decode_workbooks
@@ -31,10 +31,13 @@ def of_format(registry: DataFrame, *extensions: str) -> DataFrame:
     return registry.where(one_of(EXTENSION, extensions))
 
 
+def _files_of(registry: DataFrame, extension: str, files: DataFrame) -> DataFrame:
+    return files.join(of_format(registry, extension), "file_path", "left_semi")
+
+
 def parse_workbooks(registry: DataFrame, files: DataFrame, xls_cells: DataFrame) -> DataFrame:
     """The points of the registry's workbooks. Each .xlsx file in use is decoded once; .xls arrives decoded."""
-    in_use = files.join(of_format(registry, ".xlsx"), "file_path", "left_semi")
-    xlsx_cells = pin(decode_workbooks(spread(in_use, "file_path")).where("error IS NULL"))
+    xlsx_cells = pin(decode_workbooks(spread(_files_of(registry, ".xlsx", files))).where("error IS NULL"))
     cells = cells_of_format(xls_cells, ".xls").union(cells_of_format(xlsx_cells, ".xlsx"))
     return parse_worksheets(of_format(registry, *WORKBOOK_FORMATS), cells)
 
@@ -42,9 +45,10 @@ def parse_workbooks(registry: DataFrame, files: DataFrame, xls_cells: DataFrame)
 def parse_files(registry: DataFrame, files: DataFrame, xls_cells: DataFrame) -> DataFrame:
     """The points of registered files, each routed by its extension. One bad file affects no other."""
     unknown = registry.where(none_of(EXTENSION, FILE_FORMATS)).selectExpr("*", "'unknown_format' AS failure")
-    checked = registry.join(files.selectExpr("file_path", "true AS is_stored"), "file_path", "left")
+    stored = files.selectExpr("file_path", "true AS is_stored")
+    checked = pin(registry.join(stored, "file_path", "left"))
     return (
-        parse_csv(of_format(checked, ".csv"), files)
+        parse_csv(of_format(checked, ".csv"), _files_of(checked, ".csv", files))
         .unionByName(parse_workbooks(checked, files, xls_cells))
         .selectExpr("* EXCEPT (is_stored, failure)", "IF(is_stored, failure, 'missing_file') AS failure")
         .unionByName(unknown, allowMissingColumns=True)

@@ -13,13 +13,11 @@ from tidemark.functions.calendar import utc_date
 from tidemark.functions.checksums import json_checksum, load_object
 from tidemark.functions.sql import exprs, struct
 from tidemark.operators.ordering import first_per_key, highest_id, number_rows, with_previous
-from tidemark.schemas import INDICATOR
+from tidemark.schemas import FILE_INDICATOR, INDICATOR
 from tidemark.session import pin
 from tidemark.sources.envelopes import seal_envelopes
 
-# Files are told apart by name and code alone. Pass `INDICATOR` instead to keep countries apart.
-FILE_INDICATOR = ("indicator", "code_name")
-
+_SAME_REPLY = ["response_id", "entry_id", "fetched_at"]
 _JSON_TYPES = {
     dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean",
     type(None): "null",
@@ -46,21 +44,25 @@ def unseen_bodies(offers: DataFrame, store: DataFrame) -> DataFrame:
     return first_per_key(offers, ["checksum"], "response_id").join(store.select("checksum"), "checksum", "left_anti")
 
 
-def _indicator_of_entry(catalog: DataFrame) -> DataFrame:
-    return catalog.selectExpr("entry_id", f"{struct(INDICATOR)} AS indicator_key")
+def _as_replies(store: DataFrame) -> DataFrame:
+    return store.selectExpr("*", "load_at AS fetched_at")
 
 
 def changed_bodies(offers: DataFrame, store: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each offer's `previous_checksum` for its own indicator, and `is_stored` where the two differ.
 
     Unlike `unseen_bodies`, this keeps a body that comes back after another, or that two indicators share.
+    Vintages that came from these very offers are ignored, so a repeated run decides the same.
     """
+    indicator = f"{struct(INDICATOR)} AS indicator_key"
     stored = (
-        store.selectExpr(f"{struct(INDICATOR)} AS indicator_key", "checksum", "load_at", "id")
+        _as_replies(store)
+        .join(offers, _SAME_REPLY, "left_anti")
+        .selectExpr(indicator, "checksum", "load_at", "id")
         .groupBy("indicator_key")
         .agg(*exprs("max_by(checksum, struct(load_at, id)) AS stored_checksum"))
     )
-    baselines = _indicator_of_entry(catalog).join(stored, "indicator_key").drop("indicator_key")
+    baselines = catalog.selectExpr("entry_id", indicator).join(stored, "indicator_key").drop("indicator_key")
     return (
         with_previous(offers, ["entry_id"], "fetched_at, response_id", utc_date("fetched_at"), ["checksum"])
         .join(baselines, "entry_id", "left")
@@ -69,6 +71,11 @@ def changed_bodies(offers: DataFrame, store: DataFrame, catalog: DataFrame) -> D
     )
 
 
+def not_yet_stored(decisions: DataFrame, store: DataFrame) -> DataFrame:
+    """The offers that `changed_bodies` keeps, less those that an earlier attempt has stored."""
+    return decisions.where("is_stored").join(_as_replies(store), _SAME_REPLY, "left_anti")
+
+
 def new_vintages(chosen: DataFrame, replies: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:
     """Raw store rows for the chosen replies, with ids above all stored ones that rise with `response_id`.
 

@@ -76,8 +76,8 @@ def _best_matches(
 
 
 def _about(vectors: DataFrame, wanted: int, total: int) -> DataFrame:
-    """A repeatable sample of about `wanted` series."""
-    return vectors.where(f"pmod(xxhash64(name), {total}) < {wanted}")
+    """A sample of about `wanted` series. Samples only tune the index; every series is searched and searchable."""
+    return vectors.sample(min(wanted / total, 1.0), seed=0)
 
 
 def _build_index(vectors: DataFrame, total: int, axis: np.ndarray) -> Broadcast:
@@ -203,7 +203,7 @@ def nearest_series(
     months = vectors.selectExpr("posexplode(months)").groupBy("col").agg(*exprs("count_if(pos = 0)")).collect()
     total = sum(starting for _, starting in months)
     if total < 2:
-        candidates = vectors.selectExpr("name", "name AS match", "0D AS similarity").limit(0)
+        candidates = vectors.selectExpr("name", "name AS match", "0D AS similarity").where("false")
     else:
         index = _build_index(vectors, total, np.sort([month for month, _ in months]))
         assigned = pin(_assign_cells(vectors, index, _cells_to_probe(vectors, index, tolerance, recall)))

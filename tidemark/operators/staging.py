@@ -13,11 +13,7 @@ from tidemark.functions.sql import all_present, exprs, over, struct
 from tidemark.operators.ordering import CROWDED_ROWS, highest_id, split_crowded, with_fresh_ids, with_previous
 from tidemark.operators.points import PARSED
 from tidemark.operators.rejects import as_rejects
-from tidemark.schemas import SERIES, STAGING_REQUIRED
-
-# Indicators that share a series code overwrite each other under the first key, and not under the second.
-STAGING_KEY = ("date", *SERIES)
-PER_INDICATOR_KEY = (*STAGING_KEY, "indicator")
+from tidemark.schemas import STAGING_KEY, STAGING_REQUIRED
 
 COLUMNS = (
     "id", "date", "year", "source", "code", "indicator", "value", "country", "category", "frequency", "method",

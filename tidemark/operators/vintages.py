@@ -19,12 +19,17 @@ _ORDER = "load_at, vintage_id"
 
 
 def observations(stores: RawStores) -> DataFrame:
-    """One row per vintage and date. Of a date that a vintage repeats, the last value counts."""
+    """One row per vintage and date. Of a date that a vintage repeats, the last value counts.
+
+    The shuffle is the one that finding each date's previous holder starts with, so the two share it.
+    """
     return (
         stores.parse()
         .where(PARSED)
         .withColumnRenamed("id", "vintage_id")
-        .groupBy(*_VINTAGE, "frequency", "date")
+        .selectExpr(*_VINTAGE, "frequency", "date", "value", "pos", f"{utc_date('load_at')} AS load_day")
+        .repartition(*_LINE, "load_day", "date")
+        .groupBy(*_VINTAGE, "load_day", "frequency", "date")
         .agg(*exprs("max_by(value, pos) AS value"))
     )
 
@@ -35,7 +40,7 @@ def known_at(stores: RawStores, moment: datetime) -> DataFrame:
 
 
 def _with_previous_holder(observed: DataFrame) -> DataFrame:
-    return with_previous(observed, [*_LINE, "date"], _ORDER, utc_date("load_at"), ["load_at", "vintage_id", "value"])
+    return with_previous(observed, [*_LINE, "date"], _ORDER, "load_day", ["load_at", "vintage_id", "value"])
 
 
 def revisions(observed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tidemark.operators.rejects import as_rejects
 from tidemark.operators.replies import SUCCEEDED, classify, settle, summarize_fetches, with_checksums
 from tidemark.operators.requests import plan_requests, render_requests
 from tidemark.plans.run import Run
-from tidemark.schemas import FILE_SOURCE
+from tidemark.schemas import FILE_SOURCE, INDICATOR
 from tidemark.session import pin, together
 from tidemark.sources.publishers import ApiTransport, FileTransport
 from tidemark.sources.warehouse import Warehouse
@@ -24,20 +24,35 @@ def ask_publishers(catalog: DataFrame, api: ApiTransport, run: Run) -> DataFrame
 
 def download_files(warehouse: Warehouse, catalog: DataFrame, files: FileTransport, run: Run) -> DataFrame:
     """Store every file that changed or is gone, and return what happened to each valid file entry."""
-    plan = downloads.plan_downloads(catalog, warehouse.read("file_registry"), run.today, run.token)
-    return pin(downloads.store_downloads(downloads.request_downloads(plan, warehouse.files(), files), warehouse.root))
+    registry = warehouse.read("file_registry")
+    plan = pin(downloads.plan_downloads(catalog, registry, run.today, run.token, newest=run.policy.keep_superseded))
+    known = plan.where("known_path IS NOT NULL").selectExpr("known_path AS file_path")
+    replies = downloads.request_downloads(plan, warehouse.files(known, with_content=False), files)
+    return pin(downloads.store_downloads(replies, warehouse.root))
 
 
 def _stamped(rows: DataFrame, run: Run) -> DataFrame:
     return rows.selectExpr("*", f"'{run.id}' AS run_id")
 
 
+def _stored_index(warehouse: Warehouse) -> DataFrame:
+    return pin(warehouse.read("raw_api").select("id", "load_at", "checksum", "response_id", "entry_id", *INDICATOR))
+
+
 def _fetch_payloads(warehouse: Warehouse, catalog: DataFrame, api: ApiTransport, run: Run) -> DataFrame:
     table = warehouse.table("raw_api")
-    replies, stored = ask_publishers(catalog, api, run), table.read()
-    fetches = pin(settle(classify(with_checksums(replies), catalog)))
-    unseen = pin(raw_store.unseen_bodies(fetches.where("outcome = 'ok'"), stored))
-    table.append(_stamped(raw_store.new_vintages(unseen, replies, catalog, stored), run))
+    replies = ask_publishers(catalog, api, run)
+    fetches, stored = together(
+        warehouse.spark,
+        lambda: pin(settle(classify(with_checksums(replies), catalog))),
+        lambda: _stored_index(warehouse),
+    )
+    offers = fetches.where("outcome = 'ok'")
+    if run.policy.per_indicator:
+        chosen = raw_store.not_yet_stored(raw_store.changed_bodies(offers, stored, catalog), stored)
+    else:
+        chosen = raw_store.unseen_bodies(offers, stored)
+    table.append(_stamped(raw_store.new_vintages(chosen, replies, catalog, stored), run))
     return fetches.select("entry_id", "run_date", "source", "outcome", "response_id", "fetched_at")
 
 
@@ -48,32 +63,25 @@ def _fetch_files(warehouse: Warehouse, catalog: DataFrame, files: FileTransport,
     )
 
 
-def _register(warehouse: Warehouse, catalog: DataFrame, log: DataFrame, run: Run, keep_superseded: bool) -> None:
+def _register(warehouse: Warehouse, catalog: DataFrame, log: DataFrame, run: Run) -> None:
     table = warehouse.table("file_registry")
     if table.has(run.id):
         return
     registry = table.read()
     added = _stamped(downloads.new_registrations(registry, log.where("file_path IS NOT NULL"), catalog), run)
-    if keep_superseded:
+    if run.policy.keep_superseded:
         table.append(added, run.id)
     else:
         table.replace(downloads.supersede(registry, added), run.id)
 
 
 def ingest(
-    warehouse: Warehouse,
-    catalog: DataFrame,
-    api: ApiTransport,
-    files: FileTransport,
-    run: Run,
-    persist: bool = True,
-    keep_superseded: bool = False,
+    warehouse: Warehouse, catalog: DataFrame, api: ApiTransport, files: FileTransport, run: Run, persist: bool = True
 ) -> Warehouse:
-    """Fetch the run's selection of the catalog, and keep unseen payloads and changed files.
+    """Fetch the run's selection of the catalog, and keep new payloads and changed files.
 
-    Invalid entries and failed fetches go to the quarantine, and the counts to `run_summary`. A new file
-    replaces its indicator's older registry rows unless `keep_superseded`; the older files always stay. Without
-    `persist` everything goes to a draft. Returns the warehouse that holds the results.
+    Invalid entries and failed fetches go to the quarantine, and the counts to `run_summary`. Older files always
+    stay. Without `persist` everything goes to a draft. Returns the warehouse that holds the results.
 
     The fetch log is written once all bodies and files are stored. A restart before that fetches again and finds
     its checksums and paths in place; a restart after it asks the publishers for nothing.
@@ -93,7 +101,7 @@ def ingest(
     unfetched = as_rejects(log.where(f"NOT {one_of('outcome', SUCCEEDED)}"), "fetch", "coalesce(reason, outcome)", ["*"])
     together(
         warehouse.spark,
-        lambda: _register(warehouse, catalog, log, run, keep_superseded),
+        lambda: _register(warehouse, catalog, log, run),
         lambda: warehouse.quarantine(invalid_entries(catalog).union(unfetched), run.id, f"{run.id}-fetch"),
         lambda: warehouse.table("run_summary").append(_stamped(summarize_fetches(log), run), run.id),
     )
@@ -105,22 +113,15 @@ def fetched_anything(warehouse: Warehouse, run: Run) -> bool:
 
 
 def capture_changes(warehouse: Warehouse, catalog: DataFrame, replies: DataFrame, run: Run) -> DataFrame:
-    """Store each sound reply whose body differs from its own indicator's previous one, and return the decisions.
-
-    Replies are judged against the vintages that didn't come from them, so a repeated run decides the same and,
-    finding those bodies stored, appends nothing.
-    """
+    """Store each sound reply whose body differs from its own indicator's previous one, and return the decisions."""
     table = warehouse.table("raw_api")
-    stored = table.read()
-    offers = pin(
-        classify(with_checksums(replies), catalog)
-        .where("outcome = 'ok'")
-        .select("response_id", "entry_id", "fetched_at", "checksum")
-        .distinct()
+    sound = classify(with_checksums(replies), catalog).where("outcome = 'ok'")
+    offers, stored = together(
+        warehouse.spark,
+        lambda: pin(sound.select("response_id", "entry_id", "fetched_at", "checksum").distinct()),
+        lambda: _stored_index(warehouse),
     )
-    same_reply = ["response_id", "entry_id", "fetched_at"]
-    captured = stored.selectExpr("*", "load_at AS fetched_at")
-    decisions = pin(raw_store.changed_bodies(offers, captured.join(offers, same_reply, "left_anti"), catalog))
-    due = decisions.where("is_stored").join(captured, same_reply, "left_anti")
+    decisions = pin(raw_store.changed_bodies(offers, stored, catalog))
+    due = raw_store.not_yet_stored(decisions, stored)
     table.append(_stamped(raw_store.new_vintages(due, replies, catalog, stored), run))
     return decisions.drop("fetched_at")

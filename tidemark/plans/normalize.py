@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from tidemark.operators.parsing import RawStores
 from tidemark.operators.payloads import BUILT_IN, Parsers
 from tidemark.operators.points import point_rejects
-from tidemark.operators.staging import STAGING_KEY, conform, incomplete_rows, upsert
+from tidemark.operators.raw_store import latest
+from tidemark.operators.staging import conform, incomplete_rows, upsert
 from tidemark.plans.run import Run
+from tidemark.schemas import STAGING_KEY
 from tidemark.session import pin, together
 from tidemark.sources.warehouse import Warehouse
 
@@ -18,34 +20,40 @@ from tidemark.sources.warehouse import Warehouse
 WRITE_ORDER = ("store = 'api' AS is_payload", "indicator", "pos")
 
 
-def raw_stores(warehouse: Warehouse) -> RawStores:
-    return RawStores(
-        warehouse.read("raw_api"), warehouse.read("file_registry"), warehouse.files(), warehouse.read("sheet_cells")
-    )
+class UnreadableData(Exception):
+    """A strict run met vintages or points that it couldn't read. They are in the quarantine."""
+
+
+def latest_vintages(warehouse: Warehouse, run: Run) -> tuple[DataFrame, DataFrame]:
+    """The latest payload, and the latest registered file, of every indicator that the run selects."""
+    payloads, registry = (run.selection.of_store(warehouse.read(name)) for name in ("raw_api", "file_registry"))
+    return latest(payloads), latest(registry, run.policy.file_key)
 
 
-def normalize(
-    warehouse: Warehouse,
-    run: Run,
-    persist: bool = True,
-    parsers: Parsers = BUILT_IN,
-    key: Sequence[str] = STAGING_KEY,
-) -> Warehouse:
+def normalize(warehouse: Warehouse, run: Run, persist: bool = True, parsers: Parsers = BUILT_IN) -> Warehouse:
     """Parse the latest vintage of every selected indicator and upsert its observations.
 
     Vintages and points that can't be read go to the quarantine while the rest continue. Without `persist`
     everything goes to a draft. Returns the warehouse that holds the results.
     """
     warehouse = warehouse if persist else warehouse.draft()
-    staging = warehouse.table("staging_indicators")
-    points = pin(raw_stores(warehouse).narrow(run.selection.of_store).latest().parse(parsers))
+    payloads, registry = latest_vintages(warehouse, run)
+    stores = RawStores(payloads, registry, pin(warehouse.files(registry)), warehouse.read("sheet_cells"))
+    points = pin(stores.parse(parsers))
     rows = conform(points, run.at)
     rejects = point_rejects(points, ["store", "id"]).union(incomplete_rows(rows))
-    together(
-        warehouse.spark,
-        lambda: warehouse.quarantine(rejects, run.id, f"{run.id}-parse"),
-        lambda: staging.replace(upsert(staging.read(), rows, WRITE_ORDER, key)),
-    )
+
+    def set_aside() -> None:
+        warehouse.quarantine(rejects, run.id, f"{run.id}-parse")
+
+    def store() -> None:
+        staging = warehouse.table("staging_indicators")
+        staging.replace(upsert(staging.read(), rows, WRITE_ORDER, run.policy.staging_key))
+
+    if run.policy.strict and not rejects.isEmpty():
+        set_aside()
+        raise UnreadableData(f"see run {run.id} in the quarantine of {warehouse.root}")
+    together(warehouse.spark, set_aside, store)
     return warehouse
 
 

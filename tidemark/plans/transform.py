@@ -22,11 +22,11 @@ def rebuild_mart(warehouse: Warehouse, extended: bool = False) -> DataFrame:
     return warehouse.table(_mart_name(extended)).replace(build(staging)).read()
 
 
-def refresh_mart(warehouse: Warehouse) -> DataFrame:
-    """Merge into the extended mart only what staging has changed since, and return those changes."""
+def refresh_mart(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
+    """Merge into the extended mart only what the `loads`, already in staging, have changed, and return that."""
     table = warehouse.table("extended_mart")
     mart = table.read()
-    changes = pin(mart_changes(mart, warehouse.read("staging_indicators")))
+    changes = pin(mart_changes(mart, warehouse.read("staging_indicators"), loads))
     if not changes.isEmpty():
         table.replace(apply_changes(mart, changes))
     return changes

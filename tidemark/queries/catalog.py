@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import catalog, selections
 from tidemark.plans.catalog import load_catalog
 from tidemark.queries import DEFAULT_RUN
-from tidemark.sources.catalog_trees import flatten_trees
+from tidemark.sources.catalog_trees import read_packed_trees
 from tidemark.sources.folders import unpack
 from tidemark.sources.tables import read_table
 from tidemark.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ def catalog_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries declared in packed catalog trees, each with its file and whether it could be fetched."""
-    entries = flatten_trees(read_table(spark, data_dir, "catalog_files")).where("status = 'loaded'")
+    entries = read_packed_trees(read_table(spark, data_dir, "catalog_files")).where("status = 'loaded'")
     return catalog.validate(entries.drop("status"))
 
 

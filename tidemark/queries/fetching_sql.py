@@ -121,24 +121,33 @@ LAST_FILE_REPLIES = """
 SELECT * FROM file_responses QUALIFY row_number() OVER (PARTITION BY url ORDER BY attempt DESC, response_id DESC) = 1
 """
 
-FILE_FETCH = f"""
-SELECT entry_id, split_part(verdict, ':', 1) AS action, nullif(split_part(verdict, ':', 2), '') AS reason,
-    CASE WHEN action NOT IN ('skipped', 'failed') THEN etag END AS etag,
-    CASE WHEN action IN ('downloaded', 'refetched') THEN octet_length(content) END AS size_bytes,
-    CASE WHEN action IN ('downloaded', 'refetched') THEN sha256(content) END AS content_sha256
-FROM (
-    SELECT entry_id, etag, content, CASE
-        WHEN file_ext IS NULL THEN 'skipped'
-        WHEN coalesce(http_status, 500) >= 400 THEN 'failed:http'
-        WHEN if_none_match = etag AND known_path IN (SELECT file_path FROM stored_files) THEN 'not_modified'
-        WHEN content_type LIKE '%text/html%' THEN 'failed:html'
-        WHEN content IS NULL OR octet_length(content) = 0 THEN 'failed:empty'
-        WHEN if_none_match = etag THEN 'refetched'
-        ELSE 'downloaded' END AS verdict
-    FROM ({PLANNED_DOWNLOADS})
-    JOIN indicator_catalog USING (entry_id)
-    LEFT JOIN ({LAST_FILE_REPLIES}) USING (url))
-"""
+
+def _file_fetches(plan: str) -> str:
+    return f"""
+    SELECT entry_id, split_part(verdict, ':', 1) AS action, nullif(split_part(verdict, ':', 2), '') AS reason,
+        CASE WHEN action NOT IN ('skipped', 'failed') THEN etag END AS etag,
+        CASE WHEN action IN ('downloaded', 'refetched') THEN octet_length(content) END AS size_bytes,
+        CASE WHEN action IN ('downloaded', 'refetched') THEN sha256(content) END AS content_sha256
+    FROM (
+        SELECT entry_id, etag, content, CASE
+            WHEN file_ext IS NULL THEN 'skipped'
+            WHEN coalesce(http_status, 500) >= 400 THEN 'failed:http'
+            WHEN if_none_match = etag AND known_path IN (SELECT file_path FROM stored_files) THEN 'not_modified'
+            WHEN content_type LIKE '%text/html%' THEN 'failed:html'
+            WHEN content IS NULL OR octet_length(content) = 0 THEN 'failed:empty'
+            WHEN if_none_match = etag THEN 'refetched'
+            ELSE 'downloaded' END AS verdict
+        FROM ({plan})
+        JOIN indicator_catalog USING (entry_id)
+        LEFT JOIN ({LAST_FILE_REPLIES}) USING (url))
+    """
+
+
+FILE_FETCH = _file_fetches(PLANNED_DOWNLOADS)
+
+FILE_FETCH_BY_NEWEST_ETAG = _file_fetches(
+    f"SELECT known.*, file_ext FROM ({ETAG_LOOKUP}) known JOIN ({PLANNED_DOWNLOADS}) USING (entry_id)"
+)
 
 FETCH_SUMMARY = f"""
 WITH fetches AS (

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import mart, series
 from tidemark.operators.quality import count_unaccepted
-from tidemark.operators.staging import STAGING_KEY
 from tidemark.plans.normalize import merge_loads
 from tidemark.plans.transform import rebuild_mart, refresh_mart, run_mart_tests
 from tidemark.queries import DEFAULT_RUN
+from tidemark.schemas import STAGING_KEY
 from tidemark.sources.tables import read_table
 from tidemark.sources.warehouse import Warehouse
 
@@ -49,8 +49,10 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extended mart, apply the loads, and merge in only the rows that changed, which are returned."""
     warehouse = Warehouse.scratch(spark, data_dir)
     rebuild_mart(warehouse, extended=True)
-    merge_loads(warehouse, read_table(spark, data_dir, "staging_loads"), DEFAULT_RUN)
-    return refresh_mart(warehouse).select(*STAGING_KEY, "change", "value", "prev_value", "final_metric", "old_metric")
+    loads = read_table(spark, data_dir, "staging_loads")
+    merge_loads(warehouse, loads, DEFAULT_RUN)
+    changes = refresh_mart(warehouse, loads)
+    return changes.select(*STAGING_KEY, "change", "value", "prev_value", "final_metric", "old_metric")
 
 
 def _against_peers(spark: SparkSession, data_dir: str, months: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tidemark.operators.replies import classify, with_checksums
 from tidemark.operators.selections import count_selected_vintages
 from tidemark.plans.ingest import capture_changes
 from tidemark.queries import DEFAULT_RUN
-from tidemark.schemas import INDICATOR
+from tidemark.schemas import FILE_INDICATOR, INDICATOR
 from tidemark.sources.envelopes import LABELS, read_payloads, seal_envelopes
 from tidemark.sources.tables import read_table, spread
 from tidemark.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ def latest_api_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_file_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file indicator's newest registered download, and how many it has."""
     fields = ["id AS registry_id", "country", "source", "file_path", "file_ext", "etag", "load_at"]
-    return raw_store.latest_with_count(read_table(spark, data_dir, "file_registry"), raw_store.FILE_INDICATOR, fields)
+    return raw_store.latest_with_count(read_table(spark, data_dir, "file_registry"), FILE_INDICATOR, fields)
 
 
 def raw_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import quality
 from tidemark.operators.rejects import as_rejects
-from tidemark.operators.staging import PER_INDICATOR_KEY, STAGING_KEY, log_changes, with_footnote_text
+from tidemark.operators.staging import log_changes, with_footnote_text
 from tidemark.plans.normalize import merge_loads
 from tidemark.queries import DEFAULT_RUN
-from tidemark.schemas import REGISTRY_KEY, REGISTRY_REQUIRED, STAGING_REQUIRED
+from tidemark.schemas import PER_INDICATOR_KEY, REGISTRY_KEY, REGISTRY_REQUIRED, STAGING_KEY, STAGING_REQUIRED
 from tidemark.session import pin
 from tidemark.sources.envelopes import read_payloads
 from tidemark.sources.tables import read_table

@@ -8,15 +8,17 @@ Decoding needs PyYAML on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tidemark.functions.sql import EARLIER_ROWS, over
 from tidemark.session import pin
-from tidemark.sources.folders import file_exists, read_folder
+from tidemark.sources.folders import open_files, read_folder
 
 INDEX_FILE = "catalog.yaml"
 
@@ -85,7 +87,7 @@ def _entries(text: str | None) -> list[tuple] | None:
     ]
 
 
-def _decoder(decode, returns: str):
+def _decoder(decode: Callable[[str | None], list | None], returns: str) -> Callable[[Column], Column]:
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def decode_all(texts: pa.Array) -> pa.Array:
@@ -94,29 +96,28 @@ def _decoder(decode, returns: str):
     return F.arrow_udf(decode_all, returns)
 
 
-def flatten_trees(files: DataFrame) -> DataFrame:
-    """One row per declared indicator, from a table of `file_path` and `content` that holds any number of trees.
+def flatten_trees(indexes: DataFrame, files_at: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per indicator declared in any number of trees.
 
-    `position` numbers a root's rows in declaration order. A listed file that can't be used gives a single row
-    whose `status` is `missing` or `unreadable` instead of `loaded`. Files that no index lists are ignored.
+    `indexes` has the `file_path` and `content` of the index files, and `files_at` gives those of the files that
+    they list. `position` numbers a root's rows in declaration order. A listed file that can't be used gives a
+    single row whose `status` is `missing` or `unreadable` instead of `loaded`.
     """
-    texts = files.selectExpr("file_path", "make_valid_utf8(CAST(content AS string)) AS content")
-    listed = (
-        texts.where(f"substring_index(file_path, '/', -1) = '{INDEX_FILE}'")
-        .select(
-            F.expr(f"left(file_path, length(file_path) - {len(INDEX_FILE) + 1}) AS root"),
-            F.posexplode(_decoder(_listed_files, "array<struct<country string, category string>>")("content")),
-        )
+    text = F.expr("make_valid_utf8(CAST(content AS string))")
+    list_files = _decoder(_listed_files, "array<struct<country string, category string>>")
+    list_entries = _decoder(_entries, f"array<struct<{_ENTRY}>>")
+    root = F.expr(f"left(file_path, length(file_path) - {len(INDEX_FILE) + 1}) AS root")
+    listed = pin(
+        indexes.hint("rebalance")
+        .select(root, F.posexplode(list_files(text)))
         .selectExpr("root", "pos AS file_no", "col.*")
         .selectExpr("*", "concat_ws('/', nullif(root, ''), country, category || '.yaml') AS file_path")
     )
+    status = "CASE WHEN content IS NULL THEN 'missing' WHEN entries IS NULL THEN 'unreadable' ELSE 'loaded' END"
     decoded = pin(
-        listed.join(texts, "file_path", "left")
-        .withColumn("entries", _decoder(_entries, f"array<struct<{_ENTRY}>>")("content"))
-        .selectExpr(
-            "* EXCEPT (content)",
-            "CASE WHEN content IS NULL THEN 'missing' WHEN entries IS NULL THEN 'unreadable' ELSE 'loaded' END AS status",
-        )
+        listed.join(files_at(listed.select("file_path").distinct()), "file_path", "left")
+        .withColumn("entries", list_entries(text))
+        .selectExpr(*listed.columns, "entries", f"{status} AS status")
     )
     # Only one number per listed file enters this window, so it is no larger than the root's index.
     offsets = decoded.selectExpr("root", "file_no", "IF(entries IS NULL, 1, size(entries)) AS size").selectExpr(
@@ -134,8 +135,11 @@ def flatten_trees(files: DataFrame) -> DataFrame:
 
 
 def read_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """`flatten_trees` of the trees at or under a folder."""
-    rows = flatten_trees(read_folder(spark, folder, "*.yaml"))
-    # Spark's reader passes over empty files, so a file that seems missing is looked up by its name.
-    is_empty = file_exists(spark, folder, "IF(status = 'missing', file_path, NULL)")
-    return rows.withColumn("status", F.when(is_empty, "unreadable").otherwise(F.col("status")))
+    """The trees at or under a folder. Files that no index lists are never opened."""
+    return flatten_trees(read_folder(spark, folder, INDEX_FILE), lambda paths: open_files(paths, folder))
+
+
+def read_packed_trees(archive: DataFrame) -> DataFrame:
+    """The trees in a table of `file_path` and `content`."""
+    indexes = archive.where(f"substring_index(file_path, '/', -1) = '{INDEX_FILE}'")
+    return flatten_trees(indexes, lambda paths: archive)

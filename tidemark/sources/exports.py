@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.schemas import FILE_REGISTRY
+from tidemark.sources.tables import spread
 
 # An API record carries its envelope as the stored text, which a restore then gets back byte for byte.
 RECORD = f"store string, {FILE_REGISTRY}, checksum string, payload string"
 
+_FOLDER = "country_folder"
 _OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -21,8 +23,8 @@ def write_export(payloads: DataFrame, registry: DataFrame, folder: str) -> None:
         .to(StructType.fromDDL(RECORD))
     )
     # The folder name is only a label: each record keeps its exact country. Rebalancing splits a large country.
-    foldered = records.selectExpr("*", "left(url_encode(country), 64) AS country_folder").hint("rebalance", "country_folder")
-    foldered.write.options(**_OPTIONS).partitionBy("country_folder").json(folder)
+    labelled = records.selectExpr("*", f"left(url_encode(country), 64) AS {_FOLDER}")
+    spread(labelled.hint("rebalance", _FOLDER), _FOLDER).write.options(**_OPTIONS).partitionBy(_FOLDER).json(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,11 @@ leave the folder, hide from Spark's listing or trip over a file system's rules;
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from tidemark.sources.filesystem import Location
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _EMPTY_NAME = "%00"
 _LONGEST_NAME = 255
+_BYTES_PER_BATCH = 16 << 20
+_FILE = pa.schema({"file_path": pa.string(), "content": pa.binary()})
 
 
 def _escape(name: str) -> str:
@@ -33,9 +36,18 @@ def _open_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
+def _fits(names: list[str]) -> bool:
+    return all(len(name.encode()) <= _LONGEST_NAME for name in names)
+
+
+def _read_whole(storage: FileSystem, location: str) -> bytes:
+    with storage.open_input_file(location) as file:
+        return file.read()
+
+
 def _write_whole(storage: FileSystem, root: str, file_path: str, content: pa.Buffer) -> bool:
     names = [_escape(name) for name in file_path.split("/")]
-    if max(map(len, names)) > _LONGEST_NAME:
+    if not _fits(names):
         return False
     parent = "/".join([root, *names[:-1]])
     partial = f"{parent}/.{uuid.uuid4().hex}.part"
@@ -71,26 +83,41 @@ def write_file(spark: SparkSession, folder: str, file_path: str, content: str) -
     return write.asNondeterministic()(F.expr(file_path), F.expr(content))
 
 
-def file_exists(spark: SparkSession, folder: str, file_path: str) -> Column:
-    """Whether each path names a file, escaped or not. Unlike a listing, this also finds empty files."""
-    target = Location(spark, folder).qualified()
-
-    @F.arrow_udf("boolean")
-    def exists(paths: pa.Array) -> pa.Array:
-        storage, root = _open_folder(target)
+def _find(storage: FileSystem, root: str, file_path: str) -> str | None:
+    """Where a file is stored: under its escaped name or, if a person put it there, under its plain one."""
+    names = file_path.split("/")
+    spellings = [[_escape(name) for name in names]]
+    if names not in spellings and not {"", ".", ".."} & set(names) and "\0" not in file_path:
+        spellings.append(names)
+    for spelling in spellings:
+        location = "/".join([root, *spelling])
+        if _fits(spelling) and storage.get_file_info(location).is_file:
+            return location
+    return None
 
-        def is_file(names: list[str]) -> bool:
-            storable = all(len(name.encode()) <= _LONGEST_NAME and "\0" not in name for name in names)
-            return storable and storage.get_file_info("/".join([root, *names])).type == FileType.File
 
-        def found(path: str) -> bool:
-            names = path.split("/")
-            plain = not {"", ".", ".."} & set(names)
-            return is_file([_escape(name) for name in names]) or (plain and is_file(names))
+def open_files(paths: DataFrame, folder: str, with_content: bool = True) -> DataFrame:
+    """Those of the `file_path`s that exist under the folder, with their `content` unless it isn't wanted.
 
-        return pa.array([path is not None and found(path) for path in paths.to_pylist()], pa.bool_())
+    The executors open files by name. No folder is listed, however large it has grown, and empty files count.
+    """
+    target = Location(paths.sparkSession, folder).qualified()
 
-    return exists(F.expr(file_path))
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = _open_folder(target)
+        found, held = [], 0
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            if location := _find(storage, root, path):
+                found.append({"file_path": path, "content": _read_whole(storage, location) if with_content else None})
+                held += len(path) + len(found[-1]["content"] or b"")
+            if held > _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(found, _FILE)
+                found, held = [], 0
+        yield pa.RecordBatch.from_pylist(found, _FILE)
+
+    # A few bytes of path stand for a whole file, so the tasks aren't left to be sized by bytes.
+    tasks = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.select("file_path").repartition(tasks).mapInArrow(fetch, "file_path string, content binary")
 
 
 def _load(reader, spark: SparkSession, folder: str, pattern: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tidemark.schemas import INPUT_TABLES, WAREHOUSE_TABLES
 from tidemark.session import prepare, scratch_folder
 from tidemark.sources.envelopes import read_payloads
 from tidemark.sources.filesystem import Location
-from tidemark.sources.folders import read_folder
+from tidemark.sources.folders import open_files
 from tidemark.sources.store import Table
 from tidemark.sources.tables import read_table, table_path
 
@@ -28,13 +28,20 @@ class Warehouse:
     """The tables of `WAREHOUSE_TABLES` under one root. A table reads as empty until its first write creates it.
 
     `base` gives the rows with which a table starts. They are read in place and never copied or changed, so
-    years of raw history can be adopted without moving them.
+    years of raw history can be adopted without moving them. `base_roots` does the same for downloads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Callable[[str], DataFrame | None] = lambda name: None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: Callable[[str], DataFrame | None] = lambda name: None,
+        base_roots: Sequence[str] = (),
+    ):
         self.spark = prepare(spark)
         self.root = root
         self._base = base
+        self._download_roots = (root, *base_roots)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, data_dir: str | None = None) -> Warehouse:
@@ -48,11 +55,7 @@ class Warehouse:
 
     def draft(self) -> Warehouse:
         """A scratch warehouse that starts from this one, for a run whose results aren't to be kept."""
-        return Warehouse(
-            self.spark,
-            scratch_folder(self.spark, "draft"),
-            lambda name: self.files() if name == "stored_files" else self.read(name),
-        )
+        return Warehouse(self.spark, scratch_folder(self.spark, "draft"), self.read, self._download_roots)
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", WAREHOUSE_TABLES[name], lambda: self._base(name))
@@ -60,14 +63,16 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def files(self) -> DataFrame:
-        """Every stored download: those packed into `stored_files` and those in the download folder."""
-        packed = self.read("stored_files")
-        folder = f"{self.root}/{DOWNLOADS}"
-        if not Location(self.spark, folder).exists():
-            return packed
-        loose = read_folder(self.spark, folder)
-        return packed.unionByName(loose.withColumn("file_path", F.expr(f"'{DOWNLOADS}/' || file_path")))
+    def files(self, wanted: DataFrame, with_content: bool = True) -> DataFrame:
+        """The downloads at the wanted `file_path`s, whether packed into `stored_files` or in the download folder."""
+        columns = ["file_path", "content"] if with_content else ["file_path"]
+        paths, packed = wanted.select("file_path").distinct(), self.read("stored_files").select(columns)
+        found = packed.join(paths, "file_path", "left_semi")
+        for root in self._download_roots:
+            if Location(self.spark, f"{root}/{DOWNLOADS}").exists():
+                loose = paths.join(packed, "file_path", "left_anti")
+                found = found.union(open_files(loose, root, with_content).select(columns))
+        return found
 
     def quarantine(self, rejects: DataFrame, run_id: str | None = None, tag: str = "") -> None:
         """Keep rejected records, given as `stage`, `reason` and `record`, for someone to look at."""

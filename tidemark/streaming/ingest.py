@@ -38,9 +38,11 @@ def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame)
     """
     table = warehouse.table("raw_api")
     valid = api_entries(catalog).selectExpr("entry_id", "true AS valid")
+    # Adopted vintages have their checksums only inside their payloads, so those are dug out just once.
+    adopted = pin(table.read().where("response_id IS NULL").select("id", "checksum"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read()
+        stored = adopted.union(table.read().where("response_id IS NOT NULL").select("id", "checksum"))
         judged = pin(
             classify(with_checksums(batch), catalog)
             .join(valid, "entry_id", "left")
