@@ -83,7 +83,9 @@ def fred_body(*points: tuple[object, object]) -> dict:
 
 
 def payload(body: object, load_at: datetime = utc(2024, 1, 1), **meta: object) -> dict:
-    return {"payload": json.dumps({"meta": {**entry(), "checksum": "-", **meta}, "source_data": body}), "load_at": load_at}
+    return {
+        "payload": json.dumps({"meta": {**entry(), "checksum": "-", **meta}, "source_data": body}), "load_at": load_at
+    }
 
 
 def registered(file_path: str, **fields: object) -> dict:
@@ -117,7 +119,9 @@ def xlsx_file(sheets: dict[str, str], strings: str = "", formats: Sequence[int |
     custom = "".join(f"<numFmt numFmtId='{200 + n}' formatCode='{code}'/>" for n, code in enumerate(formats))
     styles = "".join(f'<xf numFmtId="{code if isinstance(code, int) else 200 + n}"/>' for n, code in enumerate(formats))
     parts = {
-        "styles": ("styles", f"<styleSheet {main}><numFmts>{custom}</numFmts><cellXfs><xf/>{styles}</cellXfs></styleSheet>"),
+        "styles": (
+            "styles", f"<styleSheet {main}><numFmts>{custom}</numFmts><cellXfs><xf/>{styles}</cellXfs></styleSheet>"
+        ),
         "strings": ("sharedStrings", f"<sst {main}>{strings}</sst>"),
     }
     tabs = ""
@@ -125,7 +129,10 @@ def xlsx_file(sheets: dict[str, str], strings: str = "", formats: Sequence[int |
         part = f"sheet{len(sheets) - place}"
         parts[part] = ("worksheet", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
         tabs += f'<sheet name="{name}" sheetId="{place + 1}" r:id="{part}"/>'
-    links = "".join(f'<Relationship Id="{name}" Type="{kinds}/{kind}" Target="/xl/{name}.xml"/>' for name, (kind, _) in parts.items())
+    links = "".join(
+        f'<Relationship Id="{name}" Type="{kinds}/{kind}" Target="/xl/{name}.xml"/>'
+        for name, (kind, _) in parts.items()
+    )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         book = f'<workbookPr date1904="{date1904}"/><sheets>{tabs}</sheets>'
@@ -159,7 +166,9 @@ def odd_series_tables(seed: int = 7) -> dict[str, list[dict]]:
     def row(key: dict, day: date, value: object) -> dict:
         name = draw.choice([key["frequency"]] * 9 + ["Öl"])
         category, unit = draw.choice(["price", "trade", "other"]), draw.choice([None, "", "%"])
-        return staged(day, value, **key, indicator=name, category=category, unit=unit, footnotes_note=draw.choice(notes))
+        return staged(
+            day, value, **key, indicator=name, category=category, unit=unit, footnotes_note=draw.choice(notes)
+        )
 
     staging = [
         {**row(key, day, draw.choice([None, *values] + [draw.randrange(90, 110)] * 60)), "processed": processed}
@@ -176,7 +185,9 @@ def odd_series_tables(seed: int = 7) -> dict[str, list[dict]]:
         key = series[1] if is_hot else draw.choice(series)
         day = month(40) if is_hot else draw.choice(calendars[key["frequency"]][-12:] + [date(2024, 3, 31)])
         key = {**key, "code": None} if draw.random() < 0.05 else key
-        load = {**row(key, day, draw.choice(values)), "seq": seq, "load_id": seq // 100_000, "processed": draw.choice(times)}
+        load = {
+            **row(key, day, draw.choice(values)), "seq": seq, "load_id": seq // 100_000, "processed": draw.choice(times)
+        }
         loads += [load] * draw.choice([1, 1, 1, 3])
     questions = [
         {
@@ -225,13 +236,17 @@ def _odd_csv(draw: random.Random) -> bytes:
 
 
 def _odd_grid(draw: random.Random) -> list[list[str]]:
-    labels = ["2022", "2023", "2023 Q1", "", "2023 Q9", "2023 Q1", "2023 jan", "2023 FEB", "2023 Foo", "Change", "2023 MAR"]
+    labels = [
+        "2022", "2023", "2023 Q1", "", "2023 Q9", "2023 Q1", "2023 jan", "2023 FEB", "2023 Foo", "Change", "2023 MAR"
+    ]
     return [["Title"], ["", "A", "B", "A"]] + [[label, *draw.choices(_ODD_VALUES, k=3)] for label in labels]
 
 
 def _inline_rows(grid: Sequence[Sequence[str]]) -> str:
     cell = '<c r="{}{}" t="inlineStr"><is><t>{}</t></is></c>'.format
-    rows = ("".join(cell(letter, number, text) for letter, text in zip("ABCD", row)) for number, row in enumerate(grid, 1))
+    rows = (
+        "".join(cell(letter, number, text) for letter, text in zip("ABCD", row)) for number, row in enumerate(grid, 1)
+    )
     return "".join(f"<row>{cells}</row>" for cells in rows)
 
 
@@ -240,12 +255,20 @@ def odd_catalog_tables(seed: int = 11) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     countries, names, codes = ["xa", "Xa", "xb", ""], ["Tea", "TEA", "Öl", "öl "], [None, "", "A", "B", "C"]
     sources = [None, "", "BLS", "bls", "bls", "fred", "fred", "bea", "bea", "ons", "ons", "ons"]
-    urls = [None, "", *(f"https://files.example/{name}" for name in ("a?FORMAT=csv.xls", "b.XLSX", "c.xls", "d.ods", "e.xls"))]
+    urls = [
+        None,
+        "",
+        *(f"https://files.example/{name}" for name in ("a?FORMAT=csv.xls", "b.XLSX", "c.xls", "d.ods", "e.xls")),
+    ]
     etags = [None, "", '"1"', '"2"']
     paths = [f"downloads/{name}" for name in ("a.csv", "B.csv", "c.xls", "é.xlsx", "e.ods", "gone.csv", "gone.xls")]
 
     def names_of() -> dict:
-        return {"country": draw.choice(countries), "indicator": draw.choice(names), "category": draw.choice(["price", "trade"])}
+        return {
+            "country": draw.choice(countries),
+            "indicator": draw.choice(names),
+            "category": draw.choice(["price", "trade"]),
+        }
 
     catalog = [
         entry(
@@ -265,11 +288,26 @@ def odd_catalog_tables(seed: int = 11) -> dict[str, list[dict]]:
         }
         for _ in range(200)
     ]
-    sound = {"status": "REQUEST_SUCCEEDED", "Results": {"series": []}, "observations": [], "BEAAPI": {"Results": {"Data": []}}}
+    sound = {
+        "status": "REQUEST_SUCCEEDED",
+        "Results": {"series": []},
+        "observations": [],
+        "BEAAPI": {"Results": {"Data": []}},
+    }
     bodies = [
-        sound, sound, sound, None, "", "[]", "{}", '{"observations": []} {}', '{"observations": [', {**sound, "error_code": None},
+        sound,
+        sound,
+        sound,
+        None,
+        "",
+        "[]",
+        "{}",
+        '{"observations": []} {}',
+        '{"observations": [',
+        {**sound, "error_code": None},
         {**sound, "status": "no", "message": ["the daily threshold"]}, {"message": ["other", "daily threshold"]},
-        {**sound, "BEAAPI": {"Results": {"Data": [], "Error": {}}}}, {"BEAAPI": {"Results": {"Data": [], "Error": [1]}}},
+        {**sound, "BEAAPI": {"Results": {"Data": [], "Error": {}}}},
+        {"BEAAPI": {"Results": {"Data": [], "Error": [1]}}},
         {"observations": None, "Results": [], "status": "REQUEST_SUCCEEDED"},
     ]
     replies = [
@@ -284,7 +322,10 @@ def odd_catalog_tables(seed: int = 11) -> dict[str, list[dict]]:
     ]
     downloads = [
         {
-            "response_id": number, "url": draw.choice(urls[2:]), "attempt": draw.randrange(1, 3), "fetched_at": utc(2026, 1, 15),
+            "response_id": number,
+            "url": draw.choice(urls[2:]),
+            "attempt": draw.randrange(1, 3),
+            "fetched_at": utc(2026, 1, 15),
             "http_status": draw.choice([None, 404] + [200] * 7), "etag": draw.choice(etags[1:]),
             "content_type": draw.choice([None, "text/html; x", "text/csv", "text/csv"]),
             "content": draw.choice([None, b"", b"1", b"22", b"22"]),
@@ -300,7 +341,12 @@ def odd_catalog_tables(seed: int = 11) -> dict[str, list[dict]]:
         "file_responses": downloads + downloads[:4],
         "raw_api": [
             payload(
-                _odd_body(draw), draw.choice(moments), **names_of(), source=source, freq=freq, code_name=draw.choice(codes),
+                _odd_body(draw),
+                draw.choice(moments),
+                **names_of(),
+                source=source,
+                freq=freq,
+                code_name=draw.choice(codes),
                 checksum=str(n), calc=draw.choice([None, "raw", "mom", "mom"]),
             )
             for n, (source, freq) in enumerate(draw.choices(_ODD_ROUTES, k=600))
@@ -309,10 +355,15 @@ def odd_catalog_tables(seed: int = 11) -> dict[str, list[dict]]:
             registered(
                 draw.choice(paths), **names_of(), code_name=draw.choice(codes[1:]), etag=draw.choice(etags),
                 load_at=draw.choice(moments), sheet_name=draw.choice([None, None, "Main", "Other"]),
-                frequency=draw.choice(["monthly", "quarterly", "annual", "Monthly"]), source=draw.choice(["ons", "fred"]),
+                frequency=draw.choice(["monthly", "quarterly", "annual", "Monthly"]),
+                source=draw.choice(["ons", "fred"]),
             )
             for _ in range(200)
         ],
-        "stored_files": [stored(*file) for file in zip([*paths[:5], "x"], [table, _odd_csv(draw), b"", book, b"", table])],
-        "sheet_cells": sheet("downloads/c.xls", _odd_grid(draw)) + sheet("downloads/gone.xls", _odd_grid(draw), index=1),
+        "stored_files": [
+            stored(*file) for file in zip([*paths[:5], "x"], [table, _odd_csv(draw), b"", book, b"", table])
+        ],
+        "sheet_cells": sheet("downloads/c.xls", _odd_grid(draw)) + sheet(
+            "downloads/gone.xls", _odd_grid(draw), index=1
+        ),
     }

@@ -47,8 +47,14 @@ def _sheet_cells(content: bytes) -> list[tuple]:
         return "".join(child.data for inner in node.getElementsByTagName(name) for child in inner.childNodes)
 
     strings = [text(item, "t") for item in tags("sharedStrings.xml", "si")]
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("_rels/workbook.xml.rels", "Relationship")}
-    dated = {"14"} | {item.getAttribute("numFmtId") for item in tags("styles.xml", "numFmt") if "yy" in item.getAttribute("formatCode")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target") for link in tags("_rels/workbook.xml.rels", "Relationship")
+    }
+    dated = {"14"} | {
+        item.getAttribute("numFmtId")
+        for item in tags("styles.xml", "numFmt")
+        if "yy" in item.getAttribute("formatCode")
+    }
     styles = [style.getAttribute("numFmtId") for style in tags("styles.xml", "cellXfs")[0].childNodes]
     from_1904 = tags("workbook.xml", "workbookPr")[0].getAttribute("date1904") == "1"
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
@@ -56,14 +62,19 @@ def _sheet_cells(content: bytes) -> list[tuple]:
     for place, sheet in enumerate(tags("workbook.xml", "sheet")):
         grid = []
         for cell in tags(targets[sheet.getAttribute("r:id")].removeprefix("/xl/"), "c"):
-            shown = strings[int(text(cell, "v"))] if cell.getAttribute("t") == "s" else text(cell, "t") + text(cell, "v")
+            shown = strings[
+                int(text(cell, "v"))
+            ] if cell.getAttribute("t") == "s" else text(cell, "t") + text(cell, "v")
             if styles[int(cell.getAttribute("s") or 0)] in dated:
                 shown = str(epoch + timedelta(days=float(shown)))
             letters, row = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
             if shown:
                 grid.append((int(row), (len(letters), letters), shown))
         rows, columns = sorted({cell[0] for cell in grid}), sorted({cell[1] for cell in grid})
-        cells += [(place, rows.index(row), columns.index(column), sheet.getAttribute("name"), shown) for row, column, shown in grid]
+        cells += [
+            (place, rows.index(row), columns.index(column), sheet.getAttribute("name"), shown)
+            for row, column, shown in grid
+        ]
     return cells
 
 
@@ -82,17 +93,31 @@ def with_xlsx_cells(connection: duckdb.DuckDBPyConnection) -> duckdb.DuckDBPyCon
 def after_fetch(data_dir: str, folder: Path, supersede: bool = True) -> duckdb.DuckDBPyConnection:
     """The tables as a fetch should leave them. Added records have `is_new`."""
     connection = open_duckdb(data_dir)
-    raw, registry, files = (records(connection, f"SELECT *, false AS is_new FROM {name}") for name in ("raw_api", "file_registry", "stored_files"))
+    raw, registry, files = (
+        records(connection, f"SELECT *, false AS is_new FROM {name}")
+        for name in ("raw_api", "file_registry", "stored_files")
+    )
     catalog = {row["entry_id"]: row for row in records(connection, "FROM indicator_catalog")}
 
     seen = {json.loads(row["payload"])["meta"]["checksum"] for row in raw}
-    offers = f"SELECT DISTINCT r.* FROM api_responses r JOIN ({fetching_sql.API_FETCH}) USING (response_id) WHERE outcome = 'ok' ORDER BY 1"
+    offers = f"""
+        SELECT DISTINCT r.* FROM api_responses r JOIN ({fetching_sql.API_FETCH}) USING (response_id)
+        WHERE outcome = 'ok' ORDER BY response_id"""
     for offer in records(connection, offers):
         body = json.loads(offer["body"])
         if checksum(body) not in seen:
             seen.add(checksum(body))
-            envelope = json.dumps({"meta": {**catalog[offer["entry_id"]], "checksum": checksum(body)}, "source_data": body})
-            raw.append({"id": max(row["id"] for row in raw) + 1, "payload": envelope, "load_at": offer["fetched_at"], "is_new": True})
+            envelope = json.dumps(
+                {"meta": {**catalog[offer["entry_id"]], "checksum": checksum(body)}, "source_data": body}
+            )
+            raw.append(
+                {
+                    "id": max(row["id"] for row in raw) + 1,
+                    "payload": envelope,
+                    "load_at": offer["fetched_at"],
+                    "is_new": True,
+                }
+            )
 
     fetches = fetching_sql.FILE_FETCH if supersede else fetching_sql.FILE_FETCH_BY_NEWEST_ETAG
     downloads = f"""
@@ -102,7 +127,9 @@ def after_fetch(data_dir: str, folder: Path, supersede: bool = True) -> duckdb.D
         WHERE action IN ('downloaded', 'refetched') ORDER BY response_id, entry_id"""
     for number, download in enumerate(records(connection, downloads), max(row["id"] for row in registry) + 1):
         settings = catalog[download["entry_id"]]
-        added = {**settings, **download, "id": number, "file_path": f"new/{number}{download['file_ext']}", "is_new": True}
+        added = {
+            **settings, **download, "id": number, "file_path": f"new/{number}{download['file_ext']}", "is_new": True
+        }
         if supersede:
             key = ("source", "code_name", "indicator")
             registry = [row for row in registry if row["is_new"] or any(row[name] != settings[name] for name in key)]
@@ -112,7 +139,9 @@ def after_fetch(data_dir: str, folder: Path, supersede: bool = True) -> duckdb.D
     tables = {"raw_api": raw, "file_registry": registry, "stored_files": files}
     for name in (*tables, "sheet_cells", "staging_indicators"):
         given = run_sql(connection, f"SELECT *, false AS is_new FROM {name}")
-        pq.write_table(pa.Table.from_pylist(tables[name], given.schema) if name in tables else given, folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables[name], given.schema) if name in tables else given, folder / f"{name}.parquet"
+        )
     return with_xlsx_cells(open_duckdb(str(folder)))
 
 

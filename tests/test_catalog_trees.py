@@ -14,7 +14,9 @@ def declared_rows(text):
     if text is None:
         return [(None, "missing", *blank)]
     try:
-        return [(name, "loaded", *map(settings.get, SETTINGS.values())) for name, settings in yaml.safe_load(text).items()]
+        return [
+            (name, "loaded", *map(settings.get, SETTINGS.values())) for name, settings in yaml.safe_load(text).items()
+        ]
     except (yaml.YAMLError, AttributeError):
         return [(None, "unreadable", *blank)]
 
@@ -51,7 +53,9 @@ def test_a_hand_edited_tree(spark, tmp_path):
         (tmp_path / path).write_text(text)
     warehouse = Warehouse.scratch(spark)
     rows = load_catalog(warehouse, str(tmp_path), DEFAULT_RUN)
-    shown = ("position", "country", "category", "indicator", "status", "start_year", "unit", "table_name", "line_number")
+    shown = (
+        "position", "country", "category", "indicator", "status", "start_year", "unit", "table_name", "line_number"
+    )
     assert sorted(rows.select(*shown).collect()) == [
         (1, "no", "price", "A", "loaded", 2020, None, None, None),
         (2, "no", "price", "B", "loaded", None, None, "1.10", "7"),

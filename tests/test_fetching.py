@@ -46,7 +46,14 @@ def test_live_fetch_retries_confines_failures_and_hides_keys(spark):
         answer = {"status": "REQUEST_SUCCEEDED", "Results": {"series": []}, "observations": [], "asked": asked}
         return Reply(200, "application/json", None, json.dumps(answer).encode())
 
-    entries = [entry(), entry(code_name="FLAKY"), entry(code_name="DOWN"), entry(source="bls"), entry(source="bea", dataset="ITA"), entry(calc="?")]
+    entries = [
+        entry(),
+        entry(code_name="FLAKY"),
+        entry(code_name="DOWN"),
+        entry(source="bls"),
+        entry(source="bea", dataset="ITA"),
+        entry(calc="?"),
+    ]
     catalog = frame(spark, "indicator_catalog", entries)
     transport = LiveApi(KEYS, client(publisher))
     replies = ask_publishers(catalog, transport, DEFAULT_RUN)
@@ -62,7 +69,9 @@ def test_live_fetch_retries_confines_failures_and_hides_keys(spark):
 def test_a_spent_quota_costs_one_request_per_lane(spark, tmp_path):
     def publisher(url, headers, body, timeout):
         (tmp_path / json.loads(body)["seriesid"][0]).touch()
-        return Reply(200, "application/json", None, b'{"status": "REQUEST_NOT_PROCESSED", "message": ["daily threshold"]}')
+        return Reply(
+            200, "application/json", None, b'{"status": "REQUEST_NOT_PROCESSED", "message": ["daily threshold"]}'
+        )
 
     catalog = frame(spark, "indicator_catalog", [entry(source="bls", code_name=f"S{number}") for number in range(300)])
     replies = ask_publishers(catalog, LiveApi(KEYS, client(publisher)), DEFAULT_RUN)
@@ -74,13 +83,19 @@ def test_live_downloads_are_conditional_only_while_the_copy_exists(spark, tmp_pa
     def publisher(url, headers, body, timeout):
         if "page" in url:
             return Reply(200, "text/html", None, b"<html>")
-        return Reply(304, content=b"") if headers.get("If-None-Match") == '"v1"' else Reply(200, "text/csv", '"v1"', b"rows")
+        return Reply(304, content=b"") if headers.get("If-None-Match") == '"v1"' else Reply(
+            200, "text/csv", '"v1"', b"rows"
+        )
 
     codes = ["KEPT", "LOST", "STALE", "../NEW", "L" * 300]
     entries = [entry(source="ons", code_name=code, url="https://files.example/a?format=csv") for code in codes]
     entries += [entry(source="ons", url=f"https://files.example/{name}") for name in ("page.xls", "a.pdf")]
-    known = [registered(f"{code}.csv", code_name=code, etag=etag) for code, etag in zip(codes, ['"v1"', '"v1"', '"v0"'])]
-    plan = plan_downloads(frame(spark, "indicator_catalog", entries), frame(spark, "file_registry", known), date(2026, 1, 15), "t")
+    known = [
+        registered(f"{code}.csv", code_name=code, etag=etag) for code, etag in zip(codes, ['"v1"', '"v1"', '"v0"'])
+    ]
+    plan = plan_downloads(
+        frame(spark, "indicator_catalog", entries), frame(spark, "file_registry", known), date(2026, 1, 15), "t"
+    )
     files = frame(spark, "stored_files", [stored("KEPT.csv", b"rows"), stored("STALE.csv", b"old")])
     outcomes = store_downloads(request_downloads(plan, files, LiveFiles(client(publisher))), str(tmp_path))
     assert [row[1:] for row in sorted(outcomes.select("entry_id", "action", "reason").collect())] == [
@@ -94,7 +109,9 @@ def test_live_downloads_are_conditional_only_while_the_copy_exists(spark, tmp_pa
 
 def test_urls_carry_exactly_the_planned_parameters(spark, data_dir, duck):
     requests = fetching.request_plan_fred(spark, data_dir).union(fetching.request_plan_bea(spark, data_dir)).collect()
-    found = [(row.entry_id, *pair) for row in requests for pair in parse_qsl(urlsplit(row.url).query, keep_blank_values=True)]
+    found = [
+        (row.entry_id, *pair) for row in requests for pair in parse_qsl(urlsplit(row.url).query, keep_blank_values=True)
+    ]
     planned = f"SELECT entry_id, param, param_value FROM ({fetching_sql.API_REQUEST_PLAN}) WHERE http_method = 'GET'"
     assert_same_rows(found, duck.sql(planned).fetchall())
 
@@ -102,18 +119,25 @@ def test_urls_carry_exactly_the_planned_parameters(spark, data_dir, duck):
 def test_target_paths_are_distinct_and_follow_their_prefix(spark, data_dir):
     planned = fetching.download_plan(spark, data_dir).where("target_path IS NOT NULL OR file_ext IS NOT NULL").collect()
     assert len({row.target_path for row in planned}) == len(planned)
-    assert all(row.target_path.startswith(row.path_prefix) and row.target_path.endswith(row.file_ext) for row in planned)
+    assert all(
+        row.target_path.startswith(row.path_prefix) and row.target_path.endswith(row.file_ext) for row in planned
+    )
 
 
 def test_a_backlog_beyond_the_quota_spills_into_a_second_day(spark):
-    catalog = frame(spark, "indicator_catalog", [entry(source="bls")]).selectExpr("* EXCEPT (entry_id)", "explode(sequence(1L, 15001L)) AS entry_id")
+    catalog = (
+        frame(spark, "indicator_catalog", [entry(source="bls")])
+        .selectExpr("* EXCEPT (entry_id)", "explode(sequence(1L, 15001L)) AS entry_id")
+    )
     plan = plan_resumption(catalog, settle(classify(frame(spark, "api_responses", []), catalog)))
     found = plan.where("entry_id IN (30, 31, 15000, 15001)").select("entry_id", "request_no", "fetch_day")
     assert sorted(found.collect()) == [(30, 1, 1), (31, 2, 1), (15000, 500, 1), (15001, 501, 2)]
 
 
 def test_sample_checksums_and_audit(spark, data_dir, duck):
-    bodies = records(duck, "SELECT DISTINCT response_id, body FROM api_responses WHERE json_valid(body) AND body LIKE '%{%'")
+    bodies = records(
+        duck, "SELECT DISTINCT response_id, body FROM api_responses WHERE json_valid(body) AND body LIKE '%{%'"
+    )
     wanted = [(row["response_id"], checksum(json.loads(row["body"]))) for row in bodies]
     assert_same_rows(raw_store.payload_checksum(spark, data_dir).collect(), wanted)
     altered = []
@@ -156,10 +180,14 @@ def test_sample_change_capture(spark, data_dir, duck):
 
 def test_change_capture_keeps_reverted_and_shared_bodies_once(spark, tmp_path):
     a, b = fred_body(("2024-01-01", "1")), fred_body(("2024-01-01", "2"))
-    sent = [reply(body, fetched_at=utc(2026, 1, day)) for day, body in enumerate([a, a, b, a], 1)] + [reply(a, entry_id=2)]
+    sent = [
+        reply(body, fetched_at=utc(2026, 1, day)) for day, body in enumerate([a, a, b, a], 1)
+    ] + [reply(a, entry_id=2)]
     warehouse = Warehouse.scratch(spark, write_tables(tmp_path, raw_api=[payload(b, checksum=checksum(b))]))
     inputs = frame(spark, "indicator_catalog", [entry(), entry(indicator="Twin")]), frame(spark, "api_responses", sent)
     for _ in range(2):
         decisions = sorted(capture_changes(warehouse, *inputs, DEFAULT_RUN).collect())
         assert [row.is_stored for row in decisions] == [True, False, True, True, True]
-        assert sorted(warehouse.read("raw_api").select("id", "response_id").collect()) == [(1, None), (2, 1), (3, 3), (4, 4), (5, 5)]
+        assert sorted(
+            warehouse.read("raw_api").select("id", "response_id").collect()
+        ) == [(1, None), (2, 1), (3, 3), (4, 4), (5, 5)]

@@ -23,7 +23,9 @@ def test_csv_lines(spark):
         '"2024 JUL","12': "broken_line",
     }
     files = frame(spark, "stored_files", [stored("a.csv", b"\xef\xbb\xbf\xff" + csv_file(*lines, newline="\r\n"))])
-    registry = frame(spark, "file_registry", [registered("a.csv", frequency=" Monthly"), registered("a.csv", frequency="annual")])
+    registry = frame(
+        spark, "file_registry", [registered("a.csv", frequency=" Monthly"), registered("a.csv", frequency="annual")]
+    )
     points = parse_csv(registry, files).orderBy("id", "pos").collect()
     assert [row.status for row in points if row.id == 1] == list(lines.values())
     assert [(row.id, row.pos, row.date, row.value) for row in points if row.status == "parsed"] == [
@@ -33,10 +35,12 @@ def test_csv_lines(spark):
 
 def test_workbook_cells_become_text(spark):
     rows = """
-        <row r="2"><c r="B2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c r="AA2" t="inlineStr"><is><t> </t></is></c></row>
+        <row r="2"><c r="B2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c>
+            <c r="AA2" t="inlineStr"><is><t> </t></is></c></row>
         <row r="3"><c r="A3" s="1"/></row>
         <row r="9"><c r="B9" s="1"><v>45337</v></c><c r="Z9" s="2"><v>45337.75</v></c><c s="3"><v>1.2500</v></c></row>
-        <row><c r="B10" s="4"><v>3</v></c><c r="Z10" t="str"><f>A1</f><v>sum</v></c><c r="AA10" s="1"><v>59</v></c></row>"""
+        <row><c r="B10" s="4"><v>3</v></c><c r="Z10" t="str"><f>A1</f><v>sum</v></c>
+            <c r="AA10" s="1"><v>59</v></c></row>"""
     strings = "<si><r><t>Ta</t></r><r><t>ble </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     formats = [14, "[$-809]mmm\\ yy", '0.0"days"', "[Red]0\\m"]
     one_date = '<row><c s="1"><v>1</v></c></row>'
@@ -51,7 +55,9 @@ def test_workbook_cells_become_text(spark):
     ]
     cells = decode_workbooks(frame(spark, "stored_files", files)).collect()
     assert {row.file_path for row in cells if row.error} == {"cut.xlsx", "half.xlsx", "empty.xlsx"}
-    assert {(row.file_path, row.sheet, row.sheet_idx) for row in cells if row.text} == {("a.XLSX", "Data & more", 1), ("b.xlsx", "Mac", 0)}
+    assert {
+        (row.file_path, row.sheet, row.sheet_idx) for row in cells if row.text
+    } == {("a.XLSX", "Data & more", 1), ("b.xlsx", "Mac", 0)}
     assert [row.text for row in cells if row.file_path == "b.xlsx"] == ["1904-01-02 00:00:00"]
     assert {(row.row_idx, row.col_idx): row.text for row in cells if row.file_path == "a.XLSX"} == {
         (0, 0): "Table ", (0, 2): " ",
@@ -81,9 +87,16 @@ def test_series_are_cut_out_of_worksheets_and_failures_named(spark):
         ({"file_path": "gone.xls"}, "missing_file"),
         ({"file_path": "gone.csv", "file_ext": ".csv"}, "missing_file"),
     ]
-    registry = frame(spark, "file_registry", [{**registered("a.xls", frequency="quarterly"), **fields} for fields, _ in wanted])
-    points = parse_files(registry, frame(spark, "stored_files", [stored("a.xls", b"")]), frame(spark, "sheet_cells", cells))
+    registry = frame(
+        spark, "file_registry", [{**registered("a.xls", frequency="quarterly"), **fields} for fields, _ in wanted]
+    )
+    points = parse_files(
+        registry, frame(spark, "stored_files", [stored("a.xls", b"")]), frame(spark, "sheet_cells", cells)
+    )
     assert [row.status for row in sorted(summarize_files(points).collect())] == [status for _, status in wanted]
     assert sorted(points.where("status = 'parsed'").select("id", "pos", "date", "value").collect()) == [
-        (1, 3, date(2024, 1, 1), exact(10.5)), (2, 3, date(2024, 1, 1), 0), (2, 6, date(2024, 4, 1), -3), (3, 51, date(2024, 2, 15), 2),
+        (1, 3, date(2024, 1, 1), exact(10.5)),
+        (2, 3, date(2024, 1, 1), 0),
+        (2, 6, date(2024, 4, 1), -3),
+        (3, 51, date(2024, 2, 15), 2),
     ]

@@ -29,16 +29,43 @@ def test_numbers_are_read_exactly_and_anything_else_is_null(spark):
         "-0.00005": "-0.0001", "0.000049": "0", "9999999999999999.9999": "9999999999999999.9999", "0e77": "0",
         "7e-999999999": "0", "1e-5": "0", "1e+0002": "100", "0." + "3" * 60: "0.3333",
     }
-    others = ["1,204.5", "NaN", "Infinity", "1e17", "1e999999999", "−1", "１", "1_0", "", " ", ".", "1\n", "1d", "9999999999999999.99995"]
+    others = [
+        "1,204.5",
+        "NaN",
+        "Infinity",
+        "1e17",
+        "1e999999999",
+        "−1",
+        "１",
+        "1_0",
+        "",
+        " ",
+        ".",
+        "1\n",
+        "1d",
+        "9999999999999999.99995",
+    ]
     check(spark, to_decimal("x"), {text: exact(value) for text, value in numbers.items()} | dict.fromkeys(others))
 
 
 @pytest.mark.parametrize(
     ("read", "dates", "impossible"),
     [
-        (periods.iso_day, {"2024-2-9": (2024, 2, 9), "2024-02-29": (2024, 2, 29)}, ["2023-02-29", "2024-02", " 2024-02-01", "0000-01-01"]),
-        (periods.numbered_month, {"2024M2": (2024, 2, 1), "1958M12": (1958, 12, 1)}, ["2024M13", "2024M00", "2024M002", "2024m2"]),
-        (periods.named_month, {"2024 FEB": (2024, 2, 1), "2024 \t dec": (2024, 12, 1)}, ["2024 FOO", "2024FEB", "2024 FEB\n"]),
+        (
+            periods.iso_day,
+            {"2024-2-9": (2024, 2, 9), "2024-02-29": (2024, 2, 29)},
+            ["2023-02-29", "2024-02", " 2024-02-01", "0000-01-01"],
+        ),
+        (
+            periods.numbered_month,
+            {"2024M2": (2024, 2, 1), "1958M12": (1958, 12, 1)},
+            ["2024M13", "2024M00", "2024M002", "2024m2"],
+        ),
+        (
+            periods.named_month,
+            {"2024 FEB": (2024, 2, 1), "2024 \t dec": (2024, 12, 1)},
+            ["2024 FOO", "2024FEB", "2024 FEB\n"],
+        ),
         (periods.quarter_by_first_month, {"2024 Q4": (2024, 10, 1)}, ["2024 Q5", "2024Q1"]),
         (periods.quarter_by_last_month, {"2024Q1": (2024, 3, 1)}, ["2024Q0", "2024 Q1"]),
         (periods.calendar_year, {"2024": (2024, 1, 1)}, ["24", "20245", "२०२४"]),
@@ -61,7 +88,12 @@ def test_percentage_keeps_the_sign_of_its_base(spark):
 
 def test_rounded_percentage_is_exact_at_ties_and_extremes(spark):
     draw = random.Random(1)
-    pairs = [("20000.0001", "20000"), ("19999.9999", "20000"), ("9999999999999999", "0.0001"), ("2000000010000", "2000000000000.0001")]
+    pairs = [
+        ("20000.0001", "20000"),
+        ("19999.9999", "20000"),
+        ("9999999999999999", "0.0001"),
+        ("2000000010000", "2000000000000.0001"),
+    ]
     pairs += [(draw.randrange(-10**9, 10**9) / 10**4, draw.randrange(1, 10**7) / 10**4) for _ in range(200)]
     pairs = [[exact(value), exact(base)] for value, base in pairs]
     with localcontext(prec=80):
@@ -70,7 +102,9 @@ def test_rounded_percentage_is_exact_at_ties_and_extremes(spark):
 
 
 def test_only_complete_footnotes_are_kept(spark):
-    notes = [[{"code": "P", "text": "early"}, {}, {"code": "R", "text": ""}, {"code": "C", "text": "fixed"}], [{}], [], None]
+    notes = [
+        [{"code": "P", "text": "early"}, {}, {"code": "R", "text": ""}, {"code": "C", "text": "fixed"}], [{}], [], None
+    ]
     assert evaluate(spark, footnote_text(normalize_footnotes("x")), notes) == ["P:early|C:fixed", None, None, None]
 
 

@@ -44,7 +44,9 @@ def test_fetching_jobs_on_the_sample(spark, data_dir, tmp_path_factory):
         jobs.ingest_job: run_sql(fetched, BOTH_STORES),
         jobs.raw_append_dedup: run_sql(fetched, f"SELECT id, {NAMES}, checksum, load_at, is_new FROM ({PAYLOADS})"),
         jobs.file_registry_supersede: run_sql(fetched, REGISTRY),
-        jobs.file_registry_append: run_sql(after_fetch(data_dir, tmp_path_factory.mktemp("kept"), supersede=False), REGISTRY),
+        jobs.file_registry_append: run_sql(
+            after_fetch(data_dir, tmp_path_factory.mktemp("kept"), supersede=False), REGISTRY
+        ),
         jobs.refresh_job: run_sql(fetched, jobs_sql.NORMALIZED_STAGING_FROM_CELLS),
         jobs.refresh_to_mart_job: run_sql(fetched, jobs_sql.NIGHTLY_REPORT_FROM_CELLS),
     }
@@ -57,7 +59,10 @@ def test_replay_on_the_sample(spark, data_dir, duck):
     labels = ("country", "category", "indicator", "source", "code_name", "description")
     payloads = f"FROM ({raw_store_sql.ENVELOPES}) WHERE id IN (SELECT raw_id FROM ({raw_store_sql.LATEST_API_VINTAGE}))"
     files = f"FROM file_registry WHERE id IN (SELECT registry_id FROM ({raw_store_sql.LATEST_FILE_VINTAGE}))"
-    wanted = [("api", *map(row.get, labels), row["checksum"], checksum(json.loads(row["body"])), None) for row in records(duck, payloads)]
+    wanted = [
+        ("api", *map(row.get, labels), row["checksum"], checksum(json.loads(row["body"])), None)
+        for row in records(duck, payloads)
+    ]
     wanted += [("file", *map(row.get, labels), None, None, row["file_path"]) for row in records(duck, files)]
     assert_same_rows(jobs.replay_export_job(spark, data_dir).collect(), wanted)
 
@@ -84,8 +89,14 @@ def test_a_nightly_run_that_is_stopped_at_every_stage_ends_like_any_other(spark,
 
     fetched = after_fetch(small_dir, tmp_path)
     assert_same_table(report.toArrow(), run_sql(fetched, jobs_sql.NIGHTLY_REPORT_FROM_CELLS))
-    assert_same_rows(warehouse.read("raw_api").select("id", "checksum").collect(), fetched.sql(f"SELECT id, checksum FROM ({PAYLOADS})").fetchall())
-    assert_same_rows(warehouse.read("file_registry").select("id", "etag").collect(), fetched.sql("SELECT id, etag FROM file_registry").fetchall())
+    assert_same_rows(
+        warehouse.read("raw_api").select("id", "checksum").collect(),
+        fetched.sql(f"SELECT id, checksum FROM ({PAYLOADS})").fetchall(),
+    )
+    assert_same_rows(
+        warehouse.read("file_registry").select("id", "etag").collect(),
+        fetched.sql("SELECT id, etag FROM file_registry").fetchall(),
+    )
     downloaded = read_folder(spark, f"{warehouse.root}/downloads").select("content")
     assert_same_rows(downloaded.collect(), fetched.sql("SELECT content FROM stored_files WHERE is_new").fetchall())
     quarantine = warehouse.read("quarantine").collect()
@@ -96,7 +107,11 @@ def test_a_selective_dry_run_touches_only_its_country_in_a_draft(spark, small_di
     warehouse = Warehouse.open(spark, str(tmp_path), small_dir)
     run = replace(DEFAULT_RUN, selection=Selection(country="xav"))
     draft = normalize(ingest(warehouse, *inputs(spark, small_dir), run, persist=False), run, persist=False)
-    added = draft.read("raw_api").unionByName(draft.read("file_registry"), allowMissingColumns=True).where("run_id IS NOT NULL")
+    added = (
+        draft.read("raw_api")
+        .unionByName(draft.read("file_registry"), allowMissingColumns=True)
+        .where("run_id IS NOT NULL")
+    )
     written = draft.read("staging_indicators").where("year(processed) = 2026")
     assert added.select("country").distinct().collect() == written.select("country").distinct().collect() == [("xav",)]
     assert list(tmp_path.iterdir()) == []
@@ -117,7 +132,11 @@ def test_nothing_is_parsed_if_every_fetch_failed(spark, tmp_path):
     ("policy", "kept", "vintages"),
     [
         (Policy(), [("xa", "Tea"), ("xb", "Jam")], (1, 2)),
-        (Policy(per_indicator=True, keep_superseded=True), [("xa", "Jam"), ("xa", "Tea"), ("xa", "Twin"), ("xb", "Jam")], (2, 3)),
+        (
+            Policy(per_indicator=True, keep_superseded=True),
+            [("xa", "Jam"), ("xa", "Tea"), ("xa", "Twin"), ("xb", "Jam")],
+            (2, 3),
+        ),
     ],
 )
 def test_policy_decides_whether_indicators_displace_each_other(spark, tmp_path, policy, kept, vintages):
@@ -161,7 +180,9 @@ def test_loads_and_mart_refreshes_can_be_repeated(spark, tmp_path):
         ("AVG", month(0), "update"), ("AVG", month(2), "update"),
         ("TEA", month(0), "update"), ("TEA", month(12), "update"), ("TEA", month(14), "insert"),
     ]
-    assert_same_table(warehouse.read("extended_mart").toArrow(), build_extended_mart(warehouse.read("staging_indicators")).toArrow())
+    assert_same_table(
+        warehouse.read("extended_mart").toArrow(), build_extended_mart(warehouse.read("staging_indicators")).toArrow()
+    )
 
     again = merge_loads(warehouse, loads, DEFAULT_RUN).toArrow()
     assert_same_rows(as_tuples(again), as_tuples(merged))

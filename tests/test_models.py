@@ -21,7 +21,9 @@ from tidemark.sources.tables import read_table
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def folder(request, spark, data_dir, tmp_path_factory):
-    return data_dir if request.param == "sample" else write_tables(tmp_path_factory.mktemp("odd"), **odd_series_tables())
+    return data_dir if request.param == "sample" else write_tables(
+        tmp_path_factory.mktemp("odd"), **odd_series_tables()
+    )
 
 
 def key(row):
@@ -98,7 +100,9 @@ def test_two_opposite_series_still_match_and_one_has_no_match(spark):
     one = monthly_series(rising) + monthly_series(range(40), code="STRAIGHT")
     assert nearest_series(frame(spark, "staging_indicators", one)).isEmpty()
     two = nearest_series(frame(spark, "staging_indicators", one + monthly_series([-n for n in rising], code="DOWN")))
-    assert_same_rows(two.select("code", "match_code", "similarity").collect(), [("TEA", "DOWN", -1), ("DOWN", "TEA", -1)])
+    assert_same_rows(
+        two.select("code", "match_code", "similarity").collect(), [("TEA", "DOWN", -1), ("DOWN", "TEA", -1)]
+    )
 
 
 def test_seasonal_clusters_are_a_good_local_optimum(spark, data_dir, duck):
@@ -119,7 +123,9 @@ def test_seasonal_clusters_are_a_good_local_optimum(spark, data_dir, duck):
 
 
 def test_fewer_shapes_than_clusters(spark):
-    rows = [row for n in range(4) for row in monthly_series([(m % 12 == n % 2) * (n + 1) for m in range(40)], code=f"S{n}")]
+    rows = [
+        row for n in range(4) for row in monthly_series([(m % 12 == n % 2) * (n + 1) for m in range(40)], code=f"S{n}")
+    ]
     rows += monthly_series([m / 10 for m in range(41)], code="STRAIGHT")
     found = sorted(cluster_profiles(seasonal_profiles(frame(spark, "staging_indicators", rows)), restarts=1).collect())
     assert [row.code for row in found] == ["S0", "S1", "S2", "S3"]
@@ -139,19 +145,26 @@ def test_smoothing_backtest_follows_the_recursion(spark, data_dir, duck):
     wanted = []
     for row in records(duck, series):
         losses = {tenths / 10: (errors(row["published"], tenths / 10)[:-6] ** 2).sum() for tenths in range(1, 11)}
-        alpha = min(a for a, loss in losses.items() if math.isclose(loss, min(losses.values()), rel_tol=1e-9, abs_tol=1e-9))
+        alpha = min(
+            a for a, loss in losses.items() if math.isclose(loss, min(losses.values()), rel_tol=1e-9, abs_tol=1e-9)
+        )
         scores = errors(row["published"], alpha), np.diff(row["published"])
         wanted.append((*key(row), alpha, *(np.abs(score[-6:]).mean() for score in scores)))
     assert_same_rows(realtime.realtime_forecast_backtest(spark, data_dir).collect(), wanted)
 
 
 def test_revision_quantiles_lie_within_a_percent_of_their_rank(spark, folder):
-    exact = {(row["source"], row["category"]): row["sizes"] for row in records(open_duckdb(folder), realtime_sql.SORTED_REVISION_SIZES)}
+    exact = {
+        (row["source"], row["category"]): row["sizes"]
+        for row in records(open_duckdb(folder), realtime_sql.SORTED_REVISION_SIZES)
+    }
     for row in realtime.approx_revision_quantiles(spark, folder).collect():
         sizes = exact.pop((row.source, row.category))
         assert row.revised == len(sizes)
         for share, estimate in zip((0.5, 0.9, 0.99), row[-3:]):
-            low, high = max(math.floor((share - 0.01) * len(sizes)), 1), min(math.ceil((share + 0.01) * len(sizes)), len(sizes))
+            low, high = max(math.floor((share - 0.01) * len(sizes)), 1), min(
+                math.ceil((share + 0.01) * len(sizes)), len(sizes)
+            )
             assert sizes[low - 1] * (1 - 1e-12) <= estimate <= sizes[high - 1] * (1 + 1e-12)
     assert not exact
 
@@ -174,7 +187,10 @@ def test_revision_model_beats_a_constant_without_looking_ahead(spark, data_dir,
     assert np.mean((probability - raised) ** 2) <= 0.8 * raised.var()
 
     later = "processed >= TIMESTAMP'2025-01-01 00:00:00Z'"
-    scrambled = read_table(spark, data_dir, "staging_loads").selectExpr("* EXCEPT (value)", f"IF({later}, -value, value) AS value")
+    scrambled = (
+        read_table(spark, data_dir, "staging_loads")
+        .selectExpr("* EXCEPT (value)", f"IF({later}, -value, value) AS value")
+    )
     again = predict_upward_revisions(scrambled.repartition(5), realtime.TRAINED_UNTIL).toArrow()
     assert_same_table(again.drop_columns("raised"), found.drop_columns("raised"), tolerance=0)
 
@@ -198,7 +214,9 @@ def test_nowcast_updates_add_up_and_ignore_later_loads(spark, folder):
     cutoff = "TIMESTAMP'2025-02-10 00:00:00Z'"
     early_loads = read_table(spark, folder, "staging_loads").where(f"processed < {cutoff}")
     early = nowcast_quarters(read_table(spark, folder, "staging_indicators"), early_loads)
-    assert_same_table(early.drop("actual").toArrow(), whole.where(f"(as_of >= {cutoff}) IS NOT TRUE").drop("actual").toArrow())
+    assert_same_table(
+        early.drop("actual").toArrow(), whole.where(f"(as_of >= {cutoff}) IS NOT TRUE").drop("actual").toArrow()
+    )
 
 
 def test_nowcast_closes_in_on_a_figure_that_follows_the_monthly_ones(spark):
@@ -209,10 +227,17 @@ def test_nowcast_closes_in_on_a_figure_that_follows_the_monthly_ones(spark):
         levels = (activity + 0.3 * noise.normal(size=144)).cumsum()
         rows += [(n + 1, 5 + number, staged(month(n - 72), level, code=f"M{number}")) for n, level in enumerate(levels)]
     output = (1 + 2 * activity.reshape(-1, 3).sum(axis=1) + 0.3 * noise.normal(size=48)).cumsum()
-    rows += [(3 * n + 4, 20, staged(month(3 * n - 72), level, code="GDP", frequency="quarterly")) for n, level in enumerate(output)]
-    published = [{**row, "processed": utc(*month(n - 72).timetuple()[:3]) + timedelta(days=day)} for n, day, row in rows]
+    rows += [
+        (3 * n + 4, 20, staged(month(3 * n - 72), level, code="GDP", frequency="quarterly"))
+        for n, level in enumerate(output)
+    ]
+    published = [
+        {**row, "processed": utc(*month(n - 72).timetuple()[:3]) + timedelta(days=day)} for n, day, row in rows
+    ]
     history = frame(spark, "staging_indicators", [row for row in published if row["date"].year < 2023])
     loads = frame(spark, "staging_loads", [row for row in published if row["date"].year >= 2023])
     paths = [path for path in check_paths(nowcast_quarters(history, loads).collect()) if path[0].actual is not None]
-    opening, closing = (np.mean([abs(path[end].nowcast - float(path[end].actual)) for path in paths]) for end in (0, -1))
+    opening, closing = (
+        np.mean([abs(path[end].nowcast - float(path[end].actual)) for path in paths]) for end in (0, -1)
+    )
     assert len(paths) == 12 and closing < 0.5 * opening

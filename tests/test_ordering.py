@@ -26,7 +26,9 @@ def test_as_of_join_sees_facts_up_to_and_including_the_instant(spark):
     times = [utc(2024, 1, 1) + timedelta(hours=5 * step) for step in range(60)]
     facts = [(draw.choice("aab"), draw.choice(times[10:]), draw.randrange(1000)) for _ in range(40)]
     questions = [(key, time) for key in "abc" for time in times]
-    found = greatest_as_of(table(spark, questions, "key", "at"), table(spark, facts, "key", "at", "fact"), ["key"], "at", "fact")
+    found = greatest_as_of(
+        table(spark, questions, "key", "at"), table(spark, facts, "key", "at", "fact"), ["key"], "at", "fact"
+    )
     wanted = [(key, at, max((f for k, t, f in facts if k == key and t <= at), default=None)) for key, at in questions]
     assert_same_rows(as_tuples(found.toArrow()), wanted)
 
@@ -52,5 +54,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     hub = [(1000 + spoke, 1500) for spoke in range(200)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-1, -2), (7000, 7000)]
     found = dict(connected_components(table(spark, chain + hub + ring, "a", "b")).collect())
-    wanted = dict.fromkeys(range(301), 0) | dict.fromkeys([*range(1000, 1200), 1500], 1000) | dict.fromkeys([-1, -2, -3], -3)
+    wanted = dict.fromkeys(range(301), 0) | dict.fromkeys(
+        [*range(1000, 1200), 1500], 1000
+    ) | dict.fromkeys([-1, -2, -3], -3)
     assert found == wanted

@@ -60,10 +60,19 @@ def test_each_point_lands_in_one_class(spark):
         [bls_point(), bls_point("M13"), bls_point("S01", "-")],
         [bls_point("M2", ""), bls_point(value=" "), bls_point("4M01", year="202"), bls_point("1", year="2024/M")],
     )
-    bea = bea_body(("2024M2", "0", "TEA"), ("2024M3", "1", "tea"), ("2024M3", "1"), ("2024MM3", "1", "TEA"), ("2024M4", "NA", "TEA"))
+    bea = bea_body(
+        ("2024M2", "0", "TEA"),
+        ("2024M3", "1", "tea"),
+        ("2024M3", "1"),
+        ("2024MM3", "1", "TEA"),
+        ("2024M4", "NA", "TEA"),
+    )
     payloads = [
         payload(bls, source="bls"),
-        payload(fred_body(("2024-02-10", "5.33"), ("2024-02-30", "."), ("2024-02-30", "1"), ("2024-02-17", "")), freq="weekly"),
+        payload(
+            fred_body(("2024-02-10", "5.33"), ("2024-02-30", "."), ("2024-02-30", "1"), ("2024-02-17", "")),
+            freq="weekly",
+        ),
         payload(bea, source="bea", freq="M"),
         payload(bea_body(("2020Q1", "023", "OTHER"), ("2020Q5", "1"), ("2020Q2", "NA")), source="bea", freq="QSA"),
     ]
@@ -80,9 +89,15 @@ def test_each_point_lands_in_one_class(spark):
 
 
 def test_rejects_and_markers_are_reported(spark):
-    points = parse(spark, [payload(fred_body(("2024-01-01", "1"), ("2024-02-01", "1,2"), ("2024-03-01", "."))), payload(fred_body())])
-    assert sorted(summarize_payloads(points).collect()) == [(1, "ok", 3, 0, 1, 1, 1, ["."]), (2, "ok", 0, 0, 0, 0, 0, [])]
-    assert [(stage, reason, json.loads(record)) for stage, reason, record in sorted(point_rejects(points).collect())] == [
+    points = parse(
+        spark,
+        [payload(fred_body(("2024-01-01", "1"), ("2024-02-01", "1,2"), ("2024-03-01", "."))), payload(fred_body())],
+    )
+    assert sorted(summarize_payloads(points).collect()) == [
+        (1, "ok", 3, 0, 1, 1, 1, ["."]), (2, "ok", 0, 0, 0, 0, 0, [])
+    ]
+    rejects = sorted(point_rejects(points).collect())
+    assert [(stage, reason, json.loads(record)) for stage, reason, record in rejects] == [
         ("point", "bad_value", {"id": 1, "pos": 1, "raw_period": "2024-02-01", "raw_value": "1,2"}),
         ("vintage", "no_rows", {"id": 2}),
     ]
@@ -95,11 +110,18 @@ def test_a_repeated_key_keeps_its_last_value(spark):
 
 
 def test_a_new_publisher_joins_the_built_in_ones(spark):
-    yearbook = Publisher({"years": [{"y": TEXT, "v": TEXT}]}, f"transform(body.years, item -> {point('item.y', 'item.v')})")
+    yearbook = Publisher(
+        {"years": [{"y": TEXT, "v": TEXT}]}, f"transform(body.years, item -> {point('item.y', 'item.v')})"
+    )
     annual = Parser(calendar_year("raw_period"))
     with pytest.raises(ValueError, match="Publisher"):
         BUILT_IN.register("yearbook", "annual", annual)
     parsers = BUILT_IN.register("yearbook", "annual", Parser("NULL"), yearbook).register("yearbook", "annual", annual)
-    payloads = [payload({"years": [{"y": "1999", "v": "7"}]}, source="yearbook", freq="annual"), payload(fred_body(("2024-01-01", "2")))]
-    assert sorted(parse(spark, payloads, parsers).select("date", "value").collect()) == [(date(1999, 1, 1), 7), (date(2024, 1, 1), 2)]
+    payloads = [
+        payload({"years": [{"y": "1999", "v": "7"}]}, source="yearbook", freq="annual"),
+        payload(fred_body(("2024-01-01", "2"))),
+    ]
+    assert sorted(
+        parse(spark, payloads, parsers).select("date", "value").collect()
+    ) == [(date(1999, 1, 1), 7), (date(2024, 1, 1), 2)]
     assert ("yearbook", "annual") not in BUILT_IN.routes

@@ -9,7 +9,18 @@ from tidemark.operators.ordering import split_crowded
 from tidemark.operators.raw_store import latest
 from tidemark.operators.realtime import value_history
 from tidemark.operators.staging import log_changes
-from tidemark.queries import analytics, catalog, fetching, files, marts, payloads, raw_store, realtime, realtime_sql, staging_sql
+from tidemark.queries import (
+    analytics,
+    catalog,
+    fetching,
+    files,
+    marts,
+    payloads,
+    raw_store,
+    realtime,
+    realtime_sql,
+    staging_sql,
+)
 from tidemark.sources.envelopes import read_payloads
 from tidemark.sources.tables import read_table
 
@@ -31,8 +42,12 @@ def test_a_key_with_a_third_of_the_rows_is_set_apart_whole(spark):
 def test_crowded_keys_get_the_same_history_and_change_log(spark, folder, crowded_rows):
     staging, loads = (read_table(spark, folder, name) for name in ("staging_indicators", "staging_loads"))
     connection = open_duckdb(folder)
-    assert_same_table(value_history(loads, crowded_rows).toArrow(), run_sql(connection, realtime_sql.OBSERVATION_VALIDITY))
-    assert_same_table(log_changes(staging, loads, crowded_rows).toArrow(), run_sql(connection, staging_sql.STAGING_CHANGE_LOG))
+    assert_same_table(
+        value_history(loads, crowded_rows).toArrow(), run_sql(connection, realtime_sql.OBSERVATION_VALIDITY)
+    )
+    assert_same_table(
+        log_changes(staging, loads, crowded_rows).toArrow(), run_sql(connection, staging_sql.STAGING_CHANGE_LOG)
+    )
 
 
 @pytest.fixture
@@ -55,7 +70,9 @@ def plan(capsys):
 )
 def test_plans_stay_on_the_jvm_and_never_pair_everything_or_use_one_task(spark, small_dir, plan, query):
     explained = plan(query(spark, small_dir))
-    assert not [node for node in ("Python", "InArrow", "Cartesian", "NestedLoop", "SinglePartition") if node in explained]
+    assert not [
+        node for node in ("Python", "InArrow", "Cartesian", "NestedLoop", "SinglePartition") if node in explained
+    ]
 
 
 def test_marts_use_only_equality_joins(spark, small_dir, plan):

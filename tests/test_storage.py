@@ -56,7 +56,9 @@ def test_any_path_round_trips_and_stays_inside_its_folder(spark, tmp_path):
 def test_an_export_restores_every_character(spark, tmp_path):
     labels = [{"country": country, "description": 'é "x"\n/'} for country in (None, "", "a/b", "007", "日本")]
     payloads = open_envelopes(frame(spark, "raw_api", [payload({"n": 1.0, "odd": [None]}, **meta) for meta in labels]))
-    registry = frame(spark, "file_registry", [registered("a.csv", etag='W/"1"', unit="", load_at=utc(1969, 1, 1, 0, 0, 0, 7))])
+    registry = frame(
+        spark, "file_registry", [registered("a.csv", etag='W/"1"', unit="", load_at=utc(1969, 1, 1, 0, 0, 0, 7))]
+    )
     write_export(payloads, registry, str(tmp_path / "export"))
     records = read_export(spark, str(tmp_path / "export"))
     kept = ("id", "country", "description", "payload", "load_at")

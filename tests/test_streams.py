@@ -72,7 +72,9 @@ def check_new_bodies(found, data_dir):
     connection = open_duckdb(data_dir)
     sound = f"""FROM api_responses SEMI JOIN ({catalog_sql.VALID_ENTRIES}) USING (entry_id)
         WHERE response_id IN (SELECT response_id FROM ({fetching_sql.RESPONSE_CLASSIFY}) WHERE outcome = 'ok')"""
-    offers = {(checksum(json.loads(row["body"])), row["response_id"], row["entry_id"]) for row in records(connection, sound)}
+    offers = {
+        (checksum(json.loads(row["body"])), row["response_id"], row["entry_id"]) for row in records(connection, sound)
+    }
     known = {row["checksum"] for row in records(connection, raw_store_sql.ENVELOPES)}
     assert sorted(row.checksum for row in found) == sorted({offer[0] for offer in offers} - known)
     assert found and set(found) <= offers
@@ -85,22 +87,33 @@ def test_raw_ingest_of_the_sample(spark, data_dir):
 def test_raw_ingest(spark, warehouse, small_dir, run_in_pieces):
     catalog = read_table(spark, small_dir, "indicator_catalog")
     store = run_in_pieces("api_responses", lambda replies: ingest.store_replies(warehouse, replies, catalog))
-    check_new_bodies(store.where("response_id IS NOT NULL").select("checksum", "response_id", "entry_id").collect(), small_dir)
+    check_new_bodies(
+        store.where("response_id IS NOT NULL").select("checksum", "response_id", "entry_id").collect(), small_dir
+    )
     assert store.selectExpr("count(*) = count(DISTINCT id)").first()[0]
     assert not warehouse.read("quarantine").isEmpty()
 
 
 def test_payload_observations(warehouse, small_dir, run_in_pieces):
     result = run_in_pieces("raw_api", lambda payloads: ingest.observe_payloads(warehouse, payloads))
-    check(result.selectExpr(*OBSERVATION, "value", "vintage_id AS raw_id"), small_dir, streams_sql.STREAM_PAYLOAD_NORMALIZE)
+    check(
+        result.selectExpr(*OBSERVATION, "value", "vintage_id AS raw_id"),
+        small_dir,
+        streams_sql.STREAM_PAYLOAD_NORMALIZE,
+    )
 
 
 def test_csv_landing(spark, warehouse, small_dir, tmp_path):
     deliveries = [
-        lambda piece=piece: unpack(spark.createDataFrame(piece), str(tmp_path)) for piece in pieces(small_dir, "stored_files")
+        lambda piece=piece: unpack(spark.createDataFrame(piece), str(tmp_path))
+        for piece in pieces(small_dir, "stored_files")
     ]
-    result = deliver_with_a_stop(lambda: ingest.observe_csv_files(warehouse, watch_folder(spark, str(tmp_path))), deliveries)
-    check(result.selectExpr(*OBSERVATION, "value", "vintage_id AS registry_id"), small_dir, streams_sql.STREAM_CSV_LANDING)
+    result = deliver_with_a_stop(
+        lambda: ingest.observe_csv_files(warehouse, watch_folder(spark, str(tmp_path))), deliveries
+    )
+    check(
+        result.selectExpr(*OBSERVATION, "value", "vintage_id AS registry_id"), small_dir, streams_sql.STREAM_CSV_LANDING
+    )
 
 
 def test_staging_upsert(warehouse, small_dir, run_in_pieces):

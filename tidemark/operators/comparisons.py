@@ -17,7 +17,8 @@ CATEGORIES = ("price", "labour", "trade", "money", "consumer", "business")
 COUNTRIES_PER_BLOCK = 64
 
 _NATIONAL = ("indicator", "country")
-_LEAD_LAG = "indicator string, country_a string, country_b string, lead_months int, pair_count bigint, correlation double"
+_LEAD_LAG = """
+    indicator string, country_a string, country_b string, lead_months int, pair_count bigint, correlation double"""
 
 
 def rank_countries(staging: DataFrame) -> DataFrame:

@@ -38,7 +38,12 @@ def find_outliers(staging: DataFrame, months: int = 24, min_history: int = 12, t
         .selectExpr("*", f"{_twice_median('deviations')} AS spread_x4")
         .where(f"spread_x4 > 0 AND 2 * abs(2 * change - median_x2) > {threshold} * spread_x4")
         .selectExpr(
-            *SERIES, MONTH, "value", "change", "double(median_x2) / 2 AS median_change", "double(spread_x4) / 4 AS spread"
+            *SERIES,
+            MONTH,
+            "value",
+            "change",
+            "double(median_x2) / 2 AS median_change",
+            "double(spread_x4) / 4 AS spread",
         )
     )
 

@@ -114,7 +114,9 @@ def predict_upward_revisions(loads: DataFrame, trained_until: datetime) -> DataF
     groups = (["age"], ["age", "category"], ["age", "category", "preliminary"], ["age", *SERIES])
     scored = figures.where("raised_by_cutoff IS NULL").selectExpr("*", "1D / 3 AS probability")
     for group in groups:
-        record = figures.where("settled").groupBy(*group).agg(*exprs("count(*) AS seen", "count_if(raised_by_cutoff) AS up"))
+        record = (
+            figures.where("settled").groupBy(*group).agg(*exprs("count(*) AS seen", "count_if(raised_by_cutoff) AS up"))
+        )
         scored = scored.join(record, group, "left").selectExpr(
             "* EXCEPT (seen, up, probability)",
             f"coalesce((up + {PRIOR_WEIGHT} * probability) / (seen + {PRIOR_WEIGHT}), probability) AS probability",

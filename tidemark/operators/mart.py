@@ -46,6 +46,7 @@ def build_mart(staging: DataFrame) -> DataFrame:
     Dashboards built on that rely on it; `build_extended_mart` has exactly one row per observation.
     """
     month = month_number("date")
+    compared_with = "CASE WHEN method IN ('net', 'mom') THEN month_before WHEN method = 'yoy' THEN year_before END"
 
     def earlier(months: int, name: str) -> DataFrame:
         return staging.selectExpr(*PEERS, f"{month} + {months} AS period", f"value AS {name}")
@@ -55,10 +56,7 @@ def build_mart(staging: DataFrame) -> DataFrame:
         staging.selectExpr("*", f"{month} AS period")
         .join(earlier(1, "month_before"), _SLOT, "left")
         .join(earlier(12, "year_before"), _SLOT, "left")
-        .selectExpr(
-            "*",
-            "CASE WHEN method IN ('net', 'mom') THEN month_before WHEN method = 'yoy' THEN year_before END AS prev_value",
-        )
+        .selectExpr("*", f"{compared_with} AS prev_value")
         .selectExpr(
             "id", "date", "year", "source", "code", "indicator", "country", "category", "value", "prev_value",
             f"{_metric(['mom', 'yoy'])} AS final_metric", "frequency", "method", "unit", "description", "processed",

@@ -143,7 +143,11 @@ def nowcast_quarters(staging: DataFrame, loads: DataFrame) -> DataFrame:
     # A country has at most one release per publisher and day, which bounds this list and each nowcast's path.
     calendars = (
         releases.groupBy(*_QUARTER)
-        .agg(*exprs("sort_array(collect_list(struct(released_at, release_source, lead_code, figures, news))) AS calendar"))
+        .agg(
+            *exprs(
+                "sort_array(collect_list(struct(released_at, release_source, lead_code, figures, news))) AS calendar"
+            )
+        )
     )
     is_old = "(item.released_at IS NULL OR item.released_at <= opens_at) IS TRUE"
     opening = f"""named_struct(
@@ -153,7 +157,9 @@ def nowcast_quarters(staging: DataFrame, loads: DataFrame) -> DataFrame:
     so_far = over([*SERIES, "base_date"], "step", ROWS_SO_FAR)
     return (
         targets.join(calendars, _QUARTER, "left")
-        .selectExpr("* EXCEPT (calendar)", f"posexplode(array({opening}) || coalesce({later}, array())) AS (step, item)")
+        .selectExpr(
+            "* EXCEPT (calendar)", f"posexplode(array({opening}) || coalesce({later}, array())) AS (step, item)"
+        )
         .selectExpr("*", "coalesce(loading * item.news, 0) AS impact")
         .selectExpr(
             *SERIES,

@@ -75,7 +75,7 @@ def summarize_files(points: DataFrame) -> DataFrame:
 
 
 def summarize_indicators(points: DataFrame) -> DataFrame:
-    """For each indicator in `RawStores.parse`: its vintages, those that gave nothing, and the rows of all and the last."""
+    """For each indicator: its vintages, those that gave nothing, and the rows of all of them and of the last."""
     return (
         points.groupBy("store", *INDICATOR, "id", "load_at")
         .agg(*exprs(f"count_if({PARSED}) AS parsed"))

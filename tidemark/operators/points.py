@@ -29,7 +29,11 @@ REJECTED = one_of("status", ["broken_line", "bad_period", "bad_value"])
 
 
 def read_points(
-    rows: DataFrame, labels: Sequence[str], date: str, set_aside: Sequence[tuple[str, str]], footnotes: str = NO_FOOTNOTES
+    rows: DataFrame,
+    labels: Sequence[str],
+    date: str,
+    set_aside: Sequence[tuple[str, str]],
+    footnotes: str = NO_FOOTNOTES,
 ) -> DataFrame:
     """Points from rows with a `failure`, `pos`, `raw_period` and `raw_value`.
 

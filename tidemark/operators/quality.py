@@ -133,7 +133,9 @@ def compare_coverage(catalog: DataFrame, staging: DataFrame) -> DataFrame:
     """Every series that is catalogued or loaded, and how many days it lags its publisher's freshest."""
     values = staging.where("value IS NOT NULL")
     catalogued = _catalog_series(catalog).groupBy(*SERIES).agg(*exprs("count(*) AS entries"))
-    loaded = values.groupBy(*SERIES).agg(*exprs("count(*) AS found", "min(date) AS first_date", "max(date) AS last_date"))
+    loaded = (
+        values.groupBy(*SERIES).agg(*exprs("count(*) AS found", "min(date) AS first_date", "max(date) AS last_date"))
+    )
     frontiers = values.groupBy("source", "frequency").agg(*exprs("max(date) AS frontier"))
     return (
         catalogued.join(loaded, list(SERIES), "full")

@@ -44,7 +44,9 @@ def _runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         rows.selectExpr("*", f"lead(processed) {in_order} AS next_time")
         .where("NOT processed <=> next_time")
-        .selectExpr("*", f"row_number() {in_order} AS place", f"count(*) {whole} AS polls", f"lag(value) {in_order} AS before")
+        .selectExpr(
+            "*", f"row_number() {in_order} AS place", f"count(*) {whole} AS polls", f"lag(value) {in_order} AS before"
+        )
         .where("NOT value <=> before")
         .selectExpr(
             *keys,

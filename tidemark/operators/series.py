@@ -83,7 +83,9 @@ def _look_back(staging: DataFrame, period: str, distance: int, key: Sequence[str
         staging.selectExpr("*", f"{period} AS period")
         .join(earlier, [*key, "period"], "left")
         .selectExpr(
-            "* EXCEPT (period)", "value - prev_value AS net_change", f"{pct_change('value', 'prev_value')} AS pct_change"
+            "* EXCEPT (period)",
+            "value - prev_value AS net_change",
+            f"{pct_change('value', 'prev_value')} AS pct_change",
         )
     )
 

@@ -153,7 +153,14 @@ def _assign_cells(vectors: DataFrame, shared: Broadcast, probes: int) -> DataFra
                 matches[rows], similarities[rows] = _best_matches(directions[rows], names[rows], *candidates)
             listed = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, probes, dtype=np.int32), cells.ravel())
             yield pa.record_batch(
-                [batch["name"], pa.array(matches, pa.string()), similarities, batch["months"], batch["deviations"], listed],
+                [
+                    batch["name"],
+                    pa.array(matches, pa.string()),
+                    similarities,
+                    batch["months"],
+                    batch["deviations"],
+                    listed,
+                ],
                 names=["name", "match", "similarity", "months", "deviations", "cells"],
             )
 
@@ -166,7 +173,11 @@ def _search_tile(tile: pa.Table) -> pa.Table:
     askers = ~members & members.any()
     matches, similarities = _best_matches(directions[askers], names[askers], directions[members], names[members])
     return pa.table(
-        {"name": pa.array(names[askers], pa.string()), "match": pa.array(matches, pa.string()), "similarity": similarities}
+        {
+            "name": pa.array(names[askers], pa.string()),
+            "match": pa.array(matches, pa.string()),
+            "similarity": similarities,
+        }
     )
 
 
@@ -178,7 +189,9 @@ def _search_cells(assigned: DataFrame, tolerance: float, tile_size: int) -> Data
     )
     cuts = (
         visits.groupBy("cell")
-        .agg(*exprs(f"ceil(count_if(asks) / {tile_size}) AS rows", f"ceil(count_if(NOT asks) / {tile_size}) AS columns"))
+        .agg(
+            *exprs(f"ceil(count_if(asks) / {tile_size}) AS rows", f"ceil(count_if(NOT asks) / {tile_size}) AS columns")
+        )
         .where("rows > 0 AND columns > 0")
     )
     return (
@@ -192,7 +205,11 @@ def _search_cells(assigned: DataFrame, tolerance: float, tile_size: int) -> Data
 
 
 def nearest_series(
-    staging: DataFrame, tolerance: float = 0.05, recall: float = 0.975, min_changes: int = 24, tile_size: int = TILE_SIZE
+    staging: DataFrame,
+    tolerance: float = 0.05,
+    recall: float = 0.975,
+    min_changes: int = 24,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """For each monthly series, another whose changes move most like its own, with their exact cosine.
 

@@ -109,7 +109,10 @@ def log_changes(staging: DataFrame, loads: DataFrame, crowded_rows: int = CROWDE
         .agg(
             *exprs(
                 "count(*) AS received",
-                *(f"count_if(effect = '{name}') AS {name}" for name in ("rejected", "inserted", "unchanged", "revised")),
+                *(
+                    f"count_if(effect = '{name}') AS {name}"
+                    for name in ("rejected", "inserted", "unchanged", "revised")
+                ),
                 "count_if(stale) AS stale_writes",
             )
         )

@@ -40,7 +40,9 @@ def locate_codes(vintages: DataFrame, cells: DataFrame) -> DataFrame:
     headings = (
         cells.where(f"row_idx < {CODE_SEARCH_ROWS}")
         .groupBy(*_SHEET, F.expr("text AS code_name"))
-        .agg(*exprs("min(row_idx) AS code_row", "min_by(col_idx, shiftleft(bigint(row_idx), 32) + col_idx) AS code_col"))
+        .agg(
+            *exprs("min(row_idx) AS code_row", "min_by(col_idx, shiftleft(bigint(row_idx), 32) + col_idx) AS code_col")
+        )
     )
     failure = case(
         [("tabs IS NULL", "'unreadable'"), ("sheet_idx IS NULL", "'no_sheet'"), ("code_row IS NULL", "'no_code'")]
@@ -74,9 +76,15 @@ def mark_first_section(located: DataFrame, cells: DataFrame) -> DataFrame:
     """
     series = over(["id"])
     is_datetime = matches("label", DATETIME_LABEL)
-    is_native = case(((f"frequency = '{name}'", matches("label", form)) for name, form in NATIVE_LABELS.items()), "false")
+    is_native = case(
+        ((f"frequency = '{name}'", matches("label", form)) for name, form in NATIVE_LABELS.items()), "false"
+    )
     labels = _join_cells(
-        located, cells, "cell.col_idx = 0 AND cell.row_idx > series.code_row", "cell.row_idx AS pos", "cell.text AS label"
+        located,
+        cells,
+        "cell.col_idx = 0 AND cell.row_idx > series.code_row",
+        "cell.row_idx AS pos",
+        "cell.text AS label",
     )
     return (
         labels.selectExpr("*", f"IF(bool_or({is_datetime}) {series}, 'datetime', 'native') AS storage")

@@ -23,4 +23,5 @@ def load_catalog(warehouse: Warehouse, folder: str, run: Run) -> DataFrame:
 
 def as_live_catalog(rows: DataFrame) -> DataFrame:
     """The loaded entries, numbered in declaration order, ready to be fetched."""
-    return number_rows(rows.where("status = 'loaded'"), ["root", "position"], "entry_id").drop("root", "position", "status")
+    entries = number_rows(rows.where("status = 'loaded'"), ["root", "position"], "entry_id")
+    return entries.drop("root", "position", "status")

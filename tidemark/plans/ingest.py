@@ -58,8 +58,16 @@ def _fetch_payloads(warehouse: Warehouse, catalog: DataFrame, api: ApiTransport,
 
 def _fetch_files(warehouse: Warehouse, catalog: DataFrame, files: FileTransport, run: Run) -> DataFrame:
     return download_files(warehouse, catalog, files, run).selectExpr(
-        "entry_id", f"DATE'{run.today}' AS run_date", f"'{FILE_SOURCE}' AS source", "action AS outcome", "reason",
-        "response_id", "fetched_at", f"IF({downloads.STORES_BYTES}, target_path, NULL) AS file_path", "file_ext", "etag",
+        "entry_id",
+        f"DATE'{run.today}' AS run_date",
+        f"'{FILE_SOURCE}' AS source",
+        "action AS outcome",
+        "reason",
+        "response_id",
+        "fetched_at",
+        f"IF({downloads.STORES_BYTES}, target_path, NULL) AS file_path",
+        "file_ext",
+        "etag",
     )
 
 
@@ -98,7 +106,9 @@ def ingest(
         journal.append(_stamped(from_files.unionByName(from_apis, allowMissingColumns=True), run), run.id)
 
     log = journal.read_tagged(run.id)
-    unfetched = as_rejects(log.where(f"NOT {one_of('outcome', SUCCEEDED)}"), "fetch", "coalesce(reason, outcome)", ["*"])
+    unfetched = as_rejects(
+        log.where(f"NOT {one_of('outcome', SUCCEEDED)}"), "fetch", "coalesce(reason, outcome)", ["*"]
+    )
     together(
         warehouse.spark,
         lambda: _register(warehouse, catalog, log, run),

@@ -26,7 +26,8 @@ FROM staging_indicators
 WHERE value IS NOT NULL
 WINDOW series AS (PARTITION BY {_SERIES} ORDER BY date),
     last_year AS (
-        PARTITION BY {_SERIES} ORDER BY date_trunc('month', date) RANGE BETWEEN INTERVAL 11 MONTH PRECEDING AND CURRENT ROW)
+        PARTITION BY {_SERIES} ORDER BY date_trunc('month', date)
+        RANGE BETWEEN INTERVAL 11 MONTH PRECEDING AND CURRENT ROW)
 QUALIFY lead(date) OVER series IS NULL
 """
 
@@ -49,7 +50,8 @@ WITH months AS ({_ALL_MONTHLY_VALUES}), calendar AS (
 SELECT {_SERIES}, month, value, carried, stale::INTEGER AS months_stale,
     coalesce(value::DOUBLE, carried::DOUBLE + (coming - carried)::DOUBLE * stale / (stale + ahead)) AS interpolated
 FROM (
-    SELECT *, last_value(value IGNORE NULLS) OVER rising AS carried, last_value(value IGNORE NULLS) OVER falling AS coming,
+    SELECT *, last_value(value IGNORE NULLS) OVER rising AS carried,
+        last_value(value IGNORE NULLS) OVER falling AS coming,
         date_diff('month', max(month) FILTER (value IS NOT NULL) OVER rising, month) AS stale,
         date_diff('month', month, min(month) FILTER (value IS NOT NULL) OVER falling) AS ahead
     FROM calendar LEFT JOIN months USING ({_SERIES}, month)
@@ -78,7 +80,8 @@ def _national_values(condition: str) -> str:
 CROSS_COUNTRY_RANK = f"""
 WITH months AS ({_national_values("true")}), growth AS (
     SELECT a.*, ((a.value - b.value) * 10000)::HUGEINT AS rise, (b.value * 10000)::HUGEINT AS base
-    FROM months a JOIN months b ON (b.indicator, b.country) = (a.indicator, a.country) AND b.month = a.month - INTERVAL 1 YEAR
+    FROM months a JOIN months b ON (b.indicator, b.country) = (a.indicator, a.country)
+        AND b.month = a.month - INTERVAL 1 YEAR
     WHERE b.value > 0
 )
 SELECT indicator, month, country, rise * 100 / base AS yoy_pct,
@@ -92,10 +95,12 @@ FROM growth
 CROSS_COUNTRY_LEAD_LAG = f"""
 WITH months AS ({_national_values("frequency IN ('monthly', 'M')")}), changes AS (
     SELECT a.indicator, a.country, a.month, a.value - b.value AS change
-    FROM months a JOIN months b ON (b.indicator, b.country) = (a.indicator, a.country) AND b.month = a.month - INTERVAL 1 MONTH
+    FROM months a JOIN months b ON (b.indicator, b.country) = (a.indicator, a.country)
+        AND b.month = a.month - INTERVAL 1 MONTH
 )
 SELECT a.indicator, a.country AS country_a, b.country AS country_b, lead_months, count(*) AS pair_count,
-    CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+    CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END
+        AS correlation
 FROM (SELECT *, unnest(range(-3, 4))::INTEGER AS lead_months FROM changes) a
 JOIN changes b ON b.indicator = a.indicator AND b.country > a.country AND b.month = a.month + to_months(lead_months)
 GROUP BY ALL
@@ -156,7 +161,8 @@ FROM trends t JOIN pattern p ON p.series = t.series AND season = month(month)
 SERIES_AR_FORECAST = f"""
 WITH changes AS ({MONTHLY_CHANGES}), lines AS (
     SELECT a.series, count(*) AS pair_count,
-        avg(a.change) - regr_slope(a.change, b.change) * avg(b.change) AS intercept, regr_slope(a.change, b.change) AS slope
+        avg(a.change) - regr_slope(a.change, b.change) * avg(b.change) AS intercept,
+        regr_slope(a.change, b.change) AS slope
     FROM changes a JOIN changes b ON b.series = a.series AND b.month = a.month - INTERVAL 1 MONTH
     GROUP BY a.series
     HAVING count(*) >= 24 AND count(DISTINCT b.change) > 1

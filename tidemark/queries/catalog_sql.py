@@ -43,7 +43,8 @@ SELECT selection_id, CASE
     WHEN len(sources) > 0 AND (country != '' OR indicator != '') THEN 'conflicting_filters'
     WHEN coalesce(country, '') = '' AND (indicator != '' OR category != '') THEN 'country_required'
     WHEN country != '' AND NOT EXISTS (FROM indicator_catalog c WHERE c.country = s.country) THEN 'unknown_country'
-    WHEN category != '' AND NOT EXISTS (FROM indicator_catalog c WHERE c.country = s.country AND c.category = s.category)
+    WHEN category != ''
+        AND NOT EXISTS (FROM indicator_catalog c WHERE c.country = s.country AND c.category = s.category)
         THEN 'unknown_category'
     WHEN indicator != ''
         AND NOT EXISTS (FROM indicator_catalog c WHERE c.country = s.country AND c.indicator = s.indicator)

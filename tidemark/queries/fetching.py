@@ -24,7 +24,9 @@ def api_request_plan(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 def _wire_requests(spark: SparkSession, data_dir: str, source: str, run: Run) -> DataFrame:
     planned = requests.plan_requests(read_table(spark, data_dir, "indicator_catalog"), run.today)
-    return requests.render_requests(planned.where(f"source = '{source}'")).select("entry_id", "http_method", "url", "body")
+    return (
+        requests.render_requests(planned.where(f"source = '{source}'")).select("entry_id", "http_method", "url", "body")
+    )
 
 
 def request_plan_bls(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -66,7 +68,10 @@ def fetch_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _planned_downloads(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
     return downloads.plan_downloads(
-        read_table(spark, data_dir, "indicator_catalog"), read_table(spark, data_dir, "file_registry"), run.today, run.token
+        read_table(spark, data_dir, "indicator_catalog"),
+        read_table(spark, data_dir, "file_registry"),
+        run.today,
+        run.token,
     )
 
 

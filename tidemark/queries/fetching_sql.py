@@ -73,7 +73,8 @@ WITH fetches AS MATERIALIZED ({API_FETCH}), entries AS (
     FROM ({VALID_ENTRIES}) e
     WHERE source != 'ons'
 ), packed AS (
-    SELECT *, (row_number() OVER (PARTITION BY source ORDER BY entry_id) - 1) // if(source = 'bls', 30, 1) + 1 AS request_no
+    SELECT *, (row_number() OVER (PARTITION BY source ORDER BY entry_id) - 1) // if(source = 'bls', 30, 1) + 1
+        AS request_no
     FROM entries
     WHERE last_outcome IS DISTINCT FROM 'ok'
 )
@@ -87,7 +88,8 @@ FROM packed p
 # A download's target path ends in a token of the run's choosing, so only the rest of the plan is stated.
 PLANNED_DOWNLOADS = f"""
 SELECT entry_id,
-    CASE WHEN url ILIKE '%format=csv%' THEN '.csv' WHEN url ILIKE '%.xlsx%' THEN '.xlsx' WHEN url ILIKE '%.xls%' THEN '.xls'
+    CASE WHEN url ILIKE '%format=csv%' THEN '.csv' WHEN url ILIKE '%.xlsx%' THEN '.xlsx' WHEN url ILIKE '%.xls%'
+        THEN '.xls'
     END AS file_ext,
     CASE WHEN url ILIKE '%format=csv%' OR url ILIKE '%.xls%' THEN
         printf('downloads/ons/%s/%s/%s_%s_20260115_', e.country, e.category, code_name, left(md5(url), 8))

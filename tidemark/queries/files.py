@@ -47,7 +47,9 @@ def workbook_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     # A folder listing leaves out empty files, but they too must be reported.
     files = read_folder(spark, unpack(archive)).unionByName(archive.where("length(content) = 0"))
     cells = pin(decode_workbooks(files))
-    Warehouse.scratch(spark).quarantine(as_rejects(cells.where("error IS NOT NULL"), "workbook", "error", ["file_path"]))
+    Warehouse.scratch(spark).quarantine(
+        as_rejects(cells.where("error IS NOT NULL"), "workbook", "error", ["file_path"])
+    )
     return cells.where("error IS NULL").select("file_path", "sheet_idx", "row_idx", "col_idx", "sheet", "text")
 
 

@@ -11,7 +11,8 @@ SELECT file_path, line_no,
     if(pair.period LIKE '"%', replace(pair.period[2:-2], '""', '"'), pair.period) AS period,
     if(pair.text LIKE '"%', replace(pair.text[2:-2], '""', '"'), pair.text) AS text
 FROM (
-    SELECT *, regexp_extract(line, '^("(?:[^"]|"")*"|[^",]*)(,)("(?:[^"]|"")*"|[^",]*)$', ['period', 'comma', 'text']) AS pair
+    SELECT *, regexp_extract(line, '^("(?:[^"]|"")*"|[^",]*)(,)("(?:[^"]|"")*"|[^",]*)$', ['period', 'comma', 'text'])
+        AS pair
     FROM (
         SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1)::INTEGER AS line_no
         FROM (SELECT file_path, regexp_split_to_array(try(decode(content)), '\r?\n') AS lines FROM stored_files)))
@@ -24,7 +25,8 @@ PARSE_CSV_SERIES = rf"""
 SELECT * FROM (
     SELECT id AS registry_id, line_no, CASE lower(trim(frequency))
         WHEN 'monthly' THEN if(period ~ '^\d{{4}}\s+[A-Z]{{3}}$', try_strptime(period, '%Y %b'), NULL)
-        WHEN 'quarterly' THEN if(period ~ '^\d{{4}}\s+Q[1-4]$', try(make_date(period[:4]::INT, period[-1]::INT * 3 - 2, 1)), NULL)
+        WHEN 'quarterly' THEN
+            if(period ~ '^\d{{4}}\s+Q[1-4]$', try(make_date(period[:4]::INT, period[-1]::INT * 3 - 2, 1)), NULL)
         WHEN 'annual' THEN if(period ~ '^\d{{4}}$', try_strptime(period, '%Y'), NULL)
         END::DATE AS date, {DECIMAL_OF_TEXT} AS value
     FROM file_registry JOIN ({_CSV_FIELDS}) USING (file_path)
@@ -68,7 +70,8 @@ def _with_sheets(cells: str) -> str:
 WORKBOOK_CODE_LOCATE = f"""
 {_with_sheets(_XLS_CELLS)}
 SELECT id AS registry_id,
-    CASE WHEN code_row IS NOT NULL THEN 'found' WHEN id IN (SELECT id FROM grid) THEN 'no_code' ELSE 'no_sheet' END AS status,
+    CASE WHEN code_row IS NOT NULL THEN 'found' WHEN id IN (SELECT id FROM grid) THEN 'no_code' ELSE 'no_sheet' END
+        AS status,
     code_row, code_col
 FROM file_registry LEFT JOIN codes USING (id)
 WHERE lower(trim(file_ext)) = '.xls'

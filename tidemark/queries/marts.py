@@ -35,7 +35,9 @@ def mart_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The methods in the mart that it computes no metric for, with their numbers of rows."""
-    return count_unaccepted(mart.build_mart(read_table(spark, data_dir, "staging_indicators")), "method", mart.BASIC_METHODS)
+    return count_unaccepted(
+        mart.build_mart(read_table(spark, data_dir, "staging_indicators")), "method", mart.BASIC_METHODS
+    )
 
 
 def mart_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,13 +47,15 @@ def extended_mart(staging: str) -> str:
 _STORED_MART = extended_mart("FROM staging_indicators")
 
 INDICATOR_MART_EXTENDED = f"""
-SELECT id, date, source, code, country, frequency, indicator, method, value, prev_value, final_metric FROM ({_STORED_MART})
+SELECT id, date, source, code, country, frequency, indicator, method, value, prev_value, final_metric
+FROM ({_STORED_MART})
 """
 
 MART_TEST_JOB = f"""
 SELECT test_name, count(*) AS rows_checked, count(*) FILTER (fails) AS failing_rows,
     count(DISTINCT id) FILTER (fails) AS failing_ids,
-    string_agg(DISTINCT method, ',' ORDER BY method) FILTER (fails AND test_name = 'accepted_values_method') AS offenders,
+    string_agg(DISTINCT method, ',' ORDER BY method) FILTER (fails AND test_name = 'accepted_values_method')
+        AS offenders,
     failing_rows = 0 AS passed
 FROM (
     SELECT id, method,

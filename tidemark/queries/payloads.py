@@ -34,7 +34,9 @@ def _all_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def _observations(spark: SparkSession, data_dir: str, parsers: Parsers) -> DataFrame:
     """The parsed points of every vintage that `parsers` route. What they refuse goes to the quarantine."""
     vintages = spread(read_payloads(spark, data_dir), "id").where(payloads.is_routed(parsers))
-    points = pin(payloads.parse_payloads(vintages, parsers).selectExpr("id AS raw_id", "source", "freq AS frequency", *POINT))
+    points = pin(
+        payloads.parse_payloads(vintages, parsers).selectExpr("id AS raw_id", "source", "freq AS frequency", *POINT)
+    )
     Warehouse.scratch(spark).quarantine(point_rejects(points, ["raw_id"]))
     return points.where(PARSED).selectExpr("* EXCEPT (footnotes)", f"{footnote_text('footnotes')} AS footnotes")
 
@@ -102,7 +104,9 @@ def period_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_marker_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many points, in how many vintages, were dropped for each of a publisher's missing markers."""
     missing = _all_points(spark, data_dir).where("status = 'missing'").withColumnRenamed("raw_value", "marker")
-    return missing.groupBy("source", "freq", "marker").agg(*exprs("count(*) AS points", "count(DISTINCT id) AS vintages"))
+    return (
+        missing.groupBy("source", "freq", "marker").agg(*exprs("count(*) AS points", "count(DISTINCT id) AS vintages"))
+    )
 
 
 def value_to_decimal(spark: SparkSession, data_dir: str) -> DataFrame:

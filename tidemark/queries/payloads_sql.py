@@ -4,7 +4,8 @@ from tidemark.queries.raw_store_sql import ENVELOPES
 
 # The number in a column named `text`.
 DECIMAL_OF_TEXT = r"""
-CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN try_cast(trim(text) AS DECIMAL(20, 4)) END
+CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+    THEN try_cast(trim(text) AS DECIMAL(20, 4)) END
 """
 
 
@@ -59,7 +60,8 @@ WITH bodies AS (
         WHEN 'bls' THEN (item ->> 'year') || '/' || (item ->> 'period')
         WHEN 'fred' THEN item ->> 'date'
         ELSE item ->> 'TimePeriod' END AS period
-    FROM (SELECT * EXCLUDE (items), unnest(items) AS item, generate_subscripts(items, 1)::INTEGER - 1 AS pos FROM bodies)
+    FROM (SELECT * EXCLUDE (items), unnest(items) AS item, generate_subscripts(items, 1)::INTEGER - 1 AS pos
+        FROM bodies)
 )
 SELECT raw_id, pos, source, freq, route, period, text, {DECIMAL_OF_TEXT} AS value,
     CASE
@@ -67,7 +69,8 @@ SELECT raw_id, pos, source, freq, route, period, text, {DECIMAL_OF_TEXT} AS valu
         WHEN route = 'bls/annual' AND period ~ '^\d{{4}}/M13$' THEN try_strptime(period, '%Y/M13')
         WHEN source = 'fred' AND period ~ '^\d{{4}}-\d\d?-\d\d?$' THEN try_strptime(period, '%Y-%m-%d')
         WHEN route = 'bea/M' AND period ~ '^\d{{4}}M\d\d?$' THEN try_strptime(period, '%YM%m')
-        WHEN route = 'bea/QSA' AND period ~ '^\d{{4}}Q[1-4]$' THEN try(make_date(period[:4]::INT, period[6]::INT * 3, 1))
+        WHEN route = 'bea/QSA' AND period ~ '^\d{{4}}Q[1-4]$'
+            THEN try(make_date(period[:4]::INT, period[6]::INT * 3, 1))
     END::DATE AS date,
     [note FOR note IN from_json(item -> 'footnotes', '[{{"code": "VARCHAR", "text": "VARCHAR"}}]')
         IF source = 'bls' AND note.code != '' AND note.text != ''] AS notes,

@@ -20,7 +20,9 @@ from tidemark.sources.warehouse import Warehouse
 def payload_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every reply whose body is a JSON object."""
     replies = read_table(spark, data_dir, "api_responses")
-    return replies.select("response_id", json_checksum("body").alias("checksum")).where("checksum IS NOT NULL").distinct()
+    return (
+        replies.select("response_id", json_checksum("body").alias("checksum")).where("checksum IS NOT NULL").distinct()
+    )
 
 
 def raw_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

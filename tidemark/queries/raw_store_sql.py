@@ -67,8 +67,10 @@ WITH stored AS (
     SELECT file_path, count(*) AS entries FROM file_registry GROUP BY file_path
 )
 SELECT file_path, coalesce(entries, 0) AS registry_rows, size_bytes,
-    CASE WHEN size_bytes IS NULL THEN 'missing' WHEN entries IS NULL THEN 'unregistered' WHEN size_bytes = 0 THEN 'empty'
-        WHEN file_path IN (SELECT file_path FROM ({LATEST_FILE_VINTAGE})) THEN 'current' ELSE 'superseded' END AS status,
+    CASE WHEN size_bytes IS NULL THEN 'missing' WHEN entries IS NULL THEN 'unregistered' WHEN size_bytes = 0
+        THEN 'empty'
+        WHEN file_path IN (SELECT file_path FROM ({LATEST_FILE_VINTAGE})) THEN 'current' ELSE 'superseded' END
+            AS status,
     CASE WHEN size_bytes > 0 AND original != file_path THEN original END AS duplicate_of
 FROM stored FULL JOIN registered USING (file_path)
 """

@@ -27,7 +27,9 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_upsert_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same, but indicators that share a code keep their own rows, and a late load never beats a newer one."""
     loads = read_table(spark, data_dir, "staging_loads")
-    merged = merge_loads(Warehouse.scratch(spark, data_dir), loads, DEFAULT_RUN, ["processed", "seq"], PER_INDICATOR_KEY)
+    merged = merge_loads(
+        Warehouse.scratch(spark, data_dir), loads, DEFAULT_RUN, ["processed", "seq"], PER_INDICATOR_KEY
+    )
     return with_footnote_text(merged).drop("id")
 
 
@@ -43,7 +45,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
         "staging_loads": STAGING_REQUIRED,
         "file_registry": REGISTRY_REQUIRED,
     }
-    reports = (quality.count_nulls(read_table(spark, data_dir, name), name, columns) for name, columns in required.items())
+    reports = (
+        quality.count_nulls(read_table(spark, data_dir, name), name, columns) for name, columns in required.items()
+    )
     return reduce(DataFrame.union, reports)
 
 

@@ -24,7 +24,9 @@ _CODED_LOADS = f"SELECT *, {FOOTNOTE_TEXT} AS footnotes FROM staging_loads WHERE
 # New rows may take any unused id, so the ids are left out.
 UPSERTED_STAGING = merged(_CODED_LOADS, "seq")
 
-STAGING_UPSERT_PER_INDICATOR = merged(_CODED_LOADS, "w.processed, seq", "date, source, code, country, frequency, indicator")
+STAGING_UPSERT_PER_INDICATOR = merged(
+    _CODED_LOADS, "w.processed, seq", "date, source, code, country, frequency, indicator"
+)
 
 STAGING_CHANGE_LOG = """
 WITH writes AS (
@@ -52,7 +54,8 @@ def _nulls(table: str, required: str) -> str:
 
 
 _STAGING_REQUIRED = (
-    "column_name IN ('id', 'date', 'source', 'code', 'indicator', 'country', 'category', 'frequency', 'method', 'description')"
+    "column_name IN ('id', 'date', 'source', 'code', 'indicator', 'country', 'category', 'frequency', 'method',"
+    " 'description')"
 )
 
 CHECK_NOT_NULL = " UNION ALL ".join(
@@ -68,7 +71,8 @@ def _keys(table: str, *key: str) -> str:
     complete = " AND ".join(f"{part} IS NOT NULL" for part in key)
     return f"""
     SELECT '{table}' AS table_name, coalesce(sum(copies), 0)::BIGINT AS row_count, count(*) AS key_count,
-        count(*) FILTER (copies > 1) AS duplicate_keys, coalesce(max(copies), 0) AS max_copies, duplicate_keys = 0 AS passed
+        count(*) FILTER (copies > 1) AS duplicate_keys, coalesce(max(copies), 0) AS max_copies,
+        duplicate_keys = 0 AS passed
     FROM (SELECT count(*) AS copies FROM {table} WHERE {complete} GROUP BY {", ".join(key)})
     """
 
@@ -97,7 +101,8 @@ QUALIFY missing_periods > 0
 
 CATALOG_COVERAGE = """
 SELECT source, code, country, frequency,
-    CASE WHEN count(date) = 0 THEN 'never_loaded' WHEN count(entry_id) = 0 THEN 'uncatalogued' ELSE 'loaded' END AS status,
+    CASE WHEN count(date) = 0 THEN 'never_loaded' WHEN count(entry_id) = 0 THEN 'uncatalogued' ELSE 'loaded' END
+        AS status,
     count(entry_id) AS entry_count, count(date) AS row_count, min(date) AS first_date, max(date) AS last_date,
     (max(max(date)) OVER (PARTITION BY source, frequency) - max(date))::INTEGER AS days_behind
 FROM (

@@ -35,7 +35,8 @@ WHERE if(store = 'api', vintage_id IN (SELECT raw_id FROM ({LATEST_API_VINTAGE})
 
 INDICATOR_SUMMARY_FROM_CELLS = f"""
 {_WITH_VINTAGES}
-SELECT store, code_name, indicator, country, source, count(*) AS vintages, count(*) FILTER (found = 0) AS failed_vintages,
+SELECT store, code_name, indicator, country, source, count(*) AS vintages,
+    count(*) FILTER (found = 0) AS failed_vintages,
     sum(found)::BIGINT AS parsed_rows, last(found ORDER BY load_at, vintage_id) AS latest_rows
 FROM (SELECT vintages.*, count(pos) AS found FROM vintages LEFT JOIN parsed USING (store, vintage_id) GROUP BY ALL)
 GROUP BY ALL
@@ -84,7 +85,8 @@ GROUP BY ALL
 
 STAGING_LINEAGE_FROM_CELLS = f"""
 {_WITH_VINTAGES}, traced AS (
-    SELECT s.id, s.value, count(o.value) AS witnesses, last(o.value ORDER BY load_at, store, vintage_id) AS newest_value,
+    SELECT s.id, s.value, count(o.value) AS witnesses,
+        last(o.value ORDER BY load_at, store, vintage_id) AS newest_value,
         first(store ORDER BY load_at, store, vintage_id) FILTER (o.value = s.value) AS store,
         first(vintage_id ORDER BY load_at, store, vintage_id) FILTER (o.value = s.value) AS vintage_id
     FROM staging_indicators s

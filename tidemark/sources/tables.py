@@ -29,9 +29,10 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     """
     spark, files = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if 2 * len(files) > cores or 2 * sum(Location(spark, unquote(file)).size() for file in files) > cores * ROW_GROUP_BYTES:
+    if 2 * len(files) > cores:
         return table
-    return table.repartition(cores, *keys)
+    row_groups = sum(Location(spark, unquote(file)).size() for file in files) / ROW_GROUP_BYTES
+    return table if 2 * row_groups > cores else table.repartition(cores, *keys)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

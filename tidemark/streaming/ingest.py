@@ -47,7 +47,10 @@ def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame)
             classify(with_checksums(batch), catalog)
             .join(valid, "entry_id", "left")
             .selectExpr(
-                "response_id", "entry_id", "checksum", "IF(outcome != 'ok' OR valid, outcome, 'invalid_entry') AS outcome"
+                "response_id",
+                "entry_id",
+                "checksum",
+                "IF(outcome != 'ok' OR valid, outcome, 'invalid_entry') AS outcome",
             )
         )
         refused = as_rejects(judged.where("outcome != 'ok'"), "fetch", "outcome", ["response_id", "entry_id"])
@@ -55,9 +58,13 @@ def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame)
         def append_unseen() -> None:
             unseen = unseen_bodies(judged.where("outcome = 'ok'"), stored).select("response_id", "checksum")
             numbered = with_fresh_ids(unseen, ["checksum"], highest_id(stored))
-            table.append(seal_envelopes(first_per_key(batch.join(numbered, "response_id"), ["response_id"], "id"), catalog))
+            table.append(
+                seal_envelopes(first_per_key(batch.join(numbered, "response_id"), ["response_id"], "id"), catalog)
+            )
 
-        together(warehouse.spark, append_unseen, lambda: warehouse.quarantine(refused.distinct(), tag=f"replies-{batch_id}"))
+        together(
+            warehouse.spark, append_unseen, lambda: warehouse.quarantine(refused.distinct(), tag=f"replies-{batch_id}")
+        )
 
     return Stream(replies, write_batch, table.read, checkpoint_of(warehouse, "replies"))
 
@@ -68,13 +75,17 @@ def _newest_observations(rows: DataFrame) -> DataFrame:
 
 
 def _observe(warehouse: Warehouse, name: str, source: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Stream:
-    current = MergingTable(Table(warehouse.spark, f"{warehouse.root}/{name}", CURRENT_OBSERVATIONS), _newest_observations)
+    current = MergingTable(
+        Table(warehouse.spark, f"{warehouse.root}/{name}", CURRENT_OBSERVATIONS), _newest_observations
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         labels = ("id AS vintage_id", "load_at", "source", "code_name AS code", "country", "frequency")
         points = pin(parse(batch).selectExpr(*labels, *POINT))
         parsed = points.where(PARSED)
-        unlabelled = as_rejects(parsed.where(f"NOT {all_present(SERIES)}"), "point", "'null label'", ["vintage_id", "pos"])
+        unlabelled = as_rejects(
+            parsed.where(f"NOT {all_present(SERIES)}"), "point", "'null label'", ["vintage_id", "pos"]
+        )
         rejects = point_rejects(points, ["vintage_id"]).union(unlabelled)
         together(
             warehouse.spark,

@@ -28,7 +28,11 @@ def revision_alerts(warehouse: Warehouse, loads: DataFrame) -> Stream:
     sighting = "struct(processed, seq, value)"
     alerts = (
         per_observation(
-            loads, f"min({sighting}) AS opening", f"max({sighting}) AS closing", "min(value) AS low", "max(value) AS high"
+            loads,
+            f"min({sighting}) AS opening",
+            f"max({sighting}) AS closing",
+            "min(value) AS low",
+            "max(value) AS high",
         )
         .where("low < high")
         .selectExpr(
