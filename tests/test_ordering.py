@@ -2,6 +2,7 @@ import random
 from datetime import timedelta
 
 import pyarrow as pa
+import pytest
 
 from tests.compare import as_tuples, assert_same_rows
 from tests.made_up import utc
@@ -13,10 +14,11 @@ def table(spark, rows, *names):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=list(names)))
 
 
-def test_previous_row_is_found_across_blocks_of_any_size(spark):
+@pytest.mark.parametrize("crowded_rows", [1, 120, 10_000])
+def test_previous_row_is_the_same_whichever_keys_count_as_crowded(spark, crowded_rows):
     draw = random.Random(3)
     rows = [(draw.choice(["hot"] * 5 + ["a", "b", None]), turn) for turn in draw.sample(range(900), 400)]
-    found = with_previous(table(spark, rows, "key", "turn"), ["key"], "turn", "turn DIV 16", ["turn"])
+    found = with_previous(table(spark, rows + rows[:50], "key", "turn"), ["key"], ["turn"], [], crowded_rows)
     wanted = [(key, turn, max((t for k, t in rows if k == key and t < turn), default=None)) for key, turn in rows]
     assert_same_rows(found.selectExpr("key", "turn", "previous.turn AS before").collect(), wanted)
 

@@ -1,9 +1,12 @@
 """The paths that only crowded keys take, and the shape of the plans."""
 
+from collections import Counter
+
 import pytest
 
 from tests.compare import assert_same_table, open_duckdb, run_sql
 from tests.made_up import odd_series_tables, write_tables
+from tidemark.joins import lookup
 from tidemark.operators.mart import build_extended_mart, build_mart
 from tidemark.operators.ordering import split_crowded
 from tidemark.operators.raw_store import latest
@@ -38,6 +41,24 @@ def test_a_key_with_a_third_of_the_rows_is_set_apart_whole(spark):
     assert split_crowded(ordinary, ["key"], limit=100_000)[1] is None
 
 
+def test_a_lookup_splits_the_hot_key_that_a_plain_join_leaves_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(0, 300_000, 1, 16).selectExpr("id", "IF(id % 3 = 0, -1, id % 1000) AS key")
+    sizes = rows.groupBy("key").count()
+
+    def most_hot_rows_in_a_task(joined):
+        placed = joined.selectExpr("*", "spark_partition_id() AS task").where("key = -1")
+        return max(Counter(placed.toArrow()["task"].to_pylist()).values())
+
+    assert most_hot_rows_in_a_task(rows.join(sizes, "key")) == 100_000
+    assert most_hot_rows_in_a_task(lookup(rows, sizes, "key")) < 25_000
+
+
 @pytest.mark.parametrize("crowded_rows", [1, 200])
 def test_crowded_keys_get_the_same_history_and_change_log(spark, folder, crowded_rows):
     staging, loads = (read_table(spark, folder, name) for name in ("staging_indicators", "staging_loads"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs, none_of
+from tidemark.joins import lookup
 from tidemark.operators.components import connected_components
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.rejects import as_rejects
@@ -45,9 +46,8 @@ def list_indicators(catalog: DataFrame) -> DataFrame:
     """Number the entries country by country and category by category, each in the order first declared."""
     categories = catalog.groupBy("country", "category").agg(*exprs("min(entry_id) AS category_start"))
     countries = categories.groupBy("country").agg(*exprs("min(category_start) AS country_start"))
-    placed = catalog.select("entry_id", "country", "category", "indicator").join(
-        categories.join(countries, "country"), ["country", "category"]
-    )
+    entries = catalog.select("entry_id", "country", "category", "indicator")
+    placed = lookup(entries, categories.join(countries, "country"), ["country", "category"])
     listed = number_rows(placed, ["country_start", "category_start", "entry_id"], "position")
     return listed.select("position", "country", "category", "indicator", "entry_id")
 
@@ -62,7 +62,7 @@ def group_by_shared_inputs(catalog: DataFrame) -> DataFrame:
     )
     # Tying every user of an input to its first user connects them all with one edge each.
     first_users = inputs.groupBy("input").agg(*exprs("min(entry_id) AS first_user"))
-    edges = inputs.join(first_users, "input").selectExpr("entry_id AS a", "first_user AS b")
+    edges = lookup(inputs, first_users, "input").selectExpr("entry_id AS a", "first_user AS b")
     components = connected_components(edges).withColumnRenamed("node", "entry_id")
     members = pin(
         catalog.join(components, "entry_id", "left").selectExpr(
@@ -70,4 +70,4 @@ def group_by_shared_inputs(catalog: DataFrame) -> DataFrame:
         )
     )
     groups = members.groupBy("group_id").agg(*exprs("count(*) AS group_size", "count(DISTINCT url) AS url_count"))
-    return members.join(groups, "group_id").select("entry_id", "group_id", "group_size", "url_count")
+    return lookup(members, groups, "group_id").select("entry_id", "group_id", "group_size", "url_count")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.numbers import pct_change, pct_change_millionths
 from tidemark.functions.sql import exprs, over
 from tidemark.functions.vectors import months_of, to_matrix
+from tidemark.joins import lookup
 from tidemark.operators.series import MONTH, change_vectors, monthly_changes, monthly_values, months_around
 from tidemark.schemas import SERIES
 from tidemark.session import pin
@@ -96,7 +97,7 @@ def lead_lag_correlations(staging: DataFrame, max_lead: int = 3, min_pairs: int
         .where("countries > 1")
     )
     return (
-        vectors.join(sizes, "indicator")
+        lookup(vectors, sizes, "indicator")
         .selectExpr("*", "pmod(hash(country), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         .groupBy("indicator", "low", "high")

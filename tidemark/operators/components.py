@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs
+from tidemark.joins import lookup
 from tidemark.session import pin
 
 
@@ -24,8 +25,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
-        edges.join(leaders.toDF("a", "a_leader"), "a")
-        .join(leaders.toDF("b", "b_leader"), "b")
+        lookup(edges, leaders.toDF("a", "a_leader"), "a")
+        .transform(lookup, leaders.toDF("b", "b_leader"), "b")
         .where("a_leader != b_leader")
         .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
         .distinct()
@@ -42,9 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots = passes.pop()
     for leaders in reversed(passes):
-        roots = leaders.join(roots.toDF("leader", "root"), "leader", "left").selectExpr(
+        roots = lookup(leaders, roots.toDF("leader", "root"), "leader", "left").selectExpr(
             "node", "coalesce(root, leader) AS leader"
         )
     roots = pin(roots)
     smallest = roots.groupBy("leader").agg(*exprs("min(node) AS component"))
-    return roots.join(smallest, "leader").select("node", "component")
+    return lookup(roots, smallest, "leader").select("node", "component")

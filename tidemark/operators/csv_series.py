@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.periods import file_period
 from tidemark.functions.sql import case, matches, quoted
+from tidemark.joins import lookup
 from tidemark.operators.points import read_points
 
 PREAMBLE_LINES = 8
@@ -57,7 +58,7 @@ def parse_csv(vintages: DataFrame, files: DataFrame, keep_absent: bool = True) -
     ]
     # Compressed text looks small enough to broadcast. Shuffling it instead sizes the tasks by their bytes.
     contents = files.select("file_path", "content").hint("merge")
-    lines = scan_lines(vintages.join(contents, "file_path", "left" if keep_absent else "inner")).selectExpr(
+    lines = scan_lines(lookup(vintages, contents, "file_path", "left" if keep_absent else "inner")).selectExpr(
         "* EXCEPT (raw_value)", "CAST(NULL AS string) AS failure", "coalesce(raw_value, line) AS raw_value"
     )
     return read_points(lines, vintages.columns, file_period("raw_period", frequency), set_aside)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import case, one_of, quoted
+from tidemark.joins import lookup
 from tidemark.operators.catalog import valid_entries
 from tidemark.operators.ordering import first_per_key, highest_id, number_rows
 from tidemark.schemas import FILE_SOURCE, REGISTRY_KEY
@@ -37,7 +38,7 @@ def with_known_copies(entries: DataFrame, registry: DataFrame, newest: bool = Fa
     """
     known = first_per_key(registry, DOWNLOAD_KEY, "load_at DESC, id DESC" if newest else "file_path, id")
     copies = known.selectExpr(*DOWNLOAD_KEY, "file_path AS known_path", "nullif(etag, '') AS if_none_match")
-    return entries.join(copies, list(DOWNLOAD_KEY), "left")
+    return lookup(entries, copies, list(DOWNLOAD_KEY), "left")
 
 
 def file_entries(catalog: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def request_downloads(plan: DataFrame, files: DataFrame, transport: FileTranspor
     a lost file is fetched again without a wasted 304.
     """
     stored = files.selectExpr("file_path AS known_path", "true AS has_copy")
-    asking = plan.join(stored, "known_path", "left").selectExpr(
+    asking = lookup(plan, stored, "known_path", "left").selectExpr(
         "*", "coalesce(IF(has_copy, if_none_match, NULL), '') AS validator"
     )
     replies = transport.download(asking.where("file_ext IS NOT NULL").select("url", "validator").distinct())
@@ -86,7 +87,7 @@ def request_downloads(plan: DataFrame, files: DataFrame, transport: FileTranspor
         "'downloaded'",
     )
     return (
-        asking.join(replies, ["url", "validator"], "left")
+        lookup(asking, replies, ["url", "validator"], "left")
         .selectExpr("*", f"{REPLY_FAULT} AS fault")
         .selectExpr("*", f"{action} AS action")
         .selectExpr(
@@ -136,5 +137,5 @@ def new_registrations(registry: DataFrame, stored: DataFrame, catalog: DataFrame
 def supersede(registry: DataFrame, registrations: DataFrame) -> DataFrame:
     """The registry with new rows in place of the older ones for the same source, code and indicator."""
     refreshed = registrations.select(*DOWNLOAD_KEY).distinct()
-    kept = registry.join(refreshed, list(DOWNLOAD_KEY), "left_anti")
+    kept = lookup(registry, refreshed, list(DOWNLOAD_KEY), "left_anti")
     return kept.unionByName(registrations, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.calendar import instant, month_start, utc_date
 from tidemark.functions.footnotes import is_preliminary
 from tidemark.functions.sql import exprs
+from tidemark.joins import lookup
 from tidemark.operators.realtime import FIRST_VALUE, LAST_VALUE, per_observation
 from tidemark.operators.series import last_month, monthly_changes
 from tidemark.schemas import OBSERVATION, SERIES
@@ -117,7 +118,7 @@ def predict_upward_revisions(loads: DataFrame, trained_until: datetime) -> DataF
         record = (
             figures.where("settled").groupBy(*group).agg(*exprs("count(*) AS seen", "count_if(raised_by_cutoff) AS up"))
         )
-        scored = scored.join(record, group, "left").selectExpr(
+        scored = lookup(scored, record, group, "left").selectExpr(
             "* EXCEPT (seen, up, probability)",
             f"coalesce((up + {PRIOR_WEIGHT} * probability) / (seen + {PRIOR_WEIGHT}), probability) AS probability",
         )

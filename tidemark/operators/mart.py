@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.calendar import month_number
 from tidemark.functions.numbers import pct_change
 from tidemark.functions.sql import case, exprs, one_of, struct
+from tidemark.joins import lookup
 from tidemark.operators.ordering import number_rows
 from tidemark.schemas import STAGING_KEY
 from tidemark.session import pin
@@ -79,7 +80,7 @@ def build_extended_mart(staging: DataFrame, slots: DataFrame | None = None) -> D
     rows = staging.selectExpr(*_COPIED, f"{_PERIOD} AS period")
     suppliers = _later_slots(staging.where(one_of("method", LOOK_BACK)))
     if slots is not None:
-        rows, suppliers = rows.join(slots, _SLOT, "left_semi"), suppliers.join(slots, _SLOT, "left_semi")
+        rows, suppliers = lookup(rows, slots, _SLOT, "left_semi"), lookup(suppliers, slots, _SLOT, "left_semi")
     last_peer = "max(struct(date, source, code, frequency, id, value))"
     operands = suppliers.groupBy(*_SLOT).agg(
         *exprs(
@@ -89,7 +90,7 @@ def build_extended_mart(staging: DataFrame, slots: DataFrame | None = None) -> D
     )
     metric = _metric(["mom", "qoq", "yoy", "wow"], ("method = '3m_avg'", "CAST(three_month_total AS double) / 3"))
     return (
-        rows.join(operands, _SLOT, "left")
+        lookup(rows, operands, _SLOT, "left")
         .selectExpr(
             "*", "IF(method = '3m_avg', NULL, nearer) AS prev_value", "value + nearer + further AS three_month_total"
         )
@@ -109,7 +110,7 @@ def mart_changes(mart: DataFrame, staging: DataFrame, written: DataFrame) -> Dat
     operands = struct(["value", "prev_value", "three_month_total"])
     before = (
         mart.selectExpr("*", f"{_PERIOD} AS period")
-        .join(slots, _SLOT, "left_semi")
+        .transform(lookup, slots, _SLOT, "left_semi")
         .selectExpr("id", f"{operands} AS old_operands", "final_metric AS old_metric")
     )
     return (
@@ -129,4 +130,4 @@ def newest_first(mart: DataFrame) -> DataFrame:
     """Add each row's `position` by falling date, and its `date_rank`: the first position with its date."""
     ordered = number_rows(mart, exprs("-unix_date(date)", "id"), "position")
     ranks = ordered.groupBy("date").agg(*exprs("min(position) AS date_rank"))
-    return ordered.join(ranks, "date")
+    return lookup(ordered, ranks, "date")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import utc_date
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, over
+from tidemark.joins import lookup
 from tidemark.operators.realtime import FIRST_VALUE, coded
 from tidemark.operators.series import IS_MONTHLY, IS_QUARTERLY
 from tidemark.schemas import OBSERVATION, SERIES
@@ -98,7 +99,7 @@ def _bridges(quarterly: DataFrame, releases: DataFrame) -> DataFrame:
     fitted = "regr_count(change, activity)"
     return (
         quarterly.where(f"{_IS_HISTORY} AND quarter = add_months(quarter_before, 3)")
-        .join(activity, _QUARTER, "left")
+        .transform(lookup, activity, _QUARTER, "left")
         .groupBy(*SERIES)
         .agg(
             *exprs(
@@ -156,7 +157,7 @@ def nowcast_quarters(staging: DataFrame, loads: DataFrame) -> DataFrame:
     later = f"filter(calendar, item -> NOT ({is_old}) AND (item.released_at >= closes_at) IS NOT TRUE)"
     so_far = over([*SERIES, "base_date"], "step", ROWS_SO_FAR)
     return (
-        targets.join(calendars, _QUARTER, "left")
+        lookup(targets, calendars, _QUARTER, "left")
         .selectExpr(
             "* EXCEPT (calendar)", f"posexplode(array({opening}) || coalesce({later}, array())) AS (step, item)"
         )

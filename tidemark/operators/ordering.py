@@ -1,8 +1,7 @@
 """Order-dependent operations on groups of any size.
 
 A plain window sorts a whole group in one task, which stalls when one key holds much of the table. These
-operators cut each group into *blocks* along its order, work on the blocks in parallel, and let only a row
-or two per block meet the rest of the group. `block` is an expression that never decreases along the order.
+operators give the same answers while spreading a large group over many tasks.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ def split_crowded(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys with more than about `limit` rows, if there are any.
 
-    Ordinary keys can then take a plain window, and only crowded ones pay for blocks. A sample decides which
+    Ordinary keys can then take a plain window, and only crowded ones pay for being split. A sample decides which
     way a key goes, never whether a row is kept. At most `KEY_BUCKETS` numbers are collected.
     """
     key = f"xxhash64({', '.join(keys)})"
@@ -45,26 +44,33 @@ def split_crowded(
     return rows.where(f"NOT {is_crowded}"), rows.where(is_crowded)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: str, fields: Sequence[str]) -> DataFrame:
-    """Add `previous`: the `fields` of the row before with the same keys, null for the first."""
-    in_block = over([*keys, "_block"], order)
-    # The first and last rows of a key's blocks share the null lane, where they are neighbours.
-    in_lane = over([*keys, "IF(_before IS NOT NULL AND _followed, _block, NULL)"], order)
-    return (
-        rows.selectExpr("*", f"{block} AS _block")
-        .selectExpr("*", f"lag({struct(fields)}) {in_block} AS _before", f"lead(true) {in_block} AS _followed")
-        .selectExpr(
-            "* EXCEPT (_block, _before, _followed)",
-            f"coalesce(_before, lag({struct(fields)}) {in_lane}) AS previous",
-        )
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Add `previous`: the `order` columns and `fields` of the row before with the same keys, null for the first.
+
+    Rows that tie in keys and order are taken to be copies, and count once. `rows` is read twice, so pin it if it
+    is costly. A crowded key is sorted by range over many tasks, and each of its rows joins the one numbered before.
+    """
+    own = struct([*order, *fields])
+    ordinary, crowded = split_crowded(rows, keys, crowded_rows)
+    is_copy = " AND ".join(f"{name} <=> previous.{name}" for name in order)
+    paired = ordinary.selectExpr("*", f"lag({own}) {over(keys, ', '.join(order))} AS previous").where(
+        f"previous IS NULL OR NOT ({is_copy})"
     )
+    if crowded is None:
+        return paired
+    numbered = number_rows(crowded.distinct(), [*keys, *order], "_row").selectExpr("*", f"{struct(keys)} AS _key")
+    before = numbered.selectExpr("_key", "_row + 1 AS _row", f"{own} AS previous")
+    return paired.unionByName(numbered.join(before, ["_row", "_key"], "left").drop("_row", "_key"))
 
 
 def greatest_as_of(questions: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, fact: str) -> DataFrame:
     """An as-of join: give each question the greatest `fact` with its keys and a `time` at or before its own.
 
     Questions have the keys and the time; facts also have the `fact` column. Both are merged into one
-    timeline and swept once, so the work is linear even when a key is hot on both sides.
+    timeline and swept once, so the work is linear even when a key is hot on both sides. The sweep runs day by
+    day, and only each day's last row meets the key's other days.
     """
     in_day = over([*keys, "_day"], f"{time}, _asks", ROWS_SO_FAR)
     closes_day = f"lead(true) {over([*keys, '_day'], f'{time}, _asks')} IS NULL"

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs, none_of, one_of
+from tidemark.joins import lookup
 from tidemark.operators.csv_series import parse_csv
 from tidemark.operators.payloads import BUILT_IN, Parsers, parse_payloads
 from tidemark.operators.points import PARSED, POINT
@@ -31,13 +32,14 @@ def of_format(registry: DataFrame, *extensions: str) -> DataFrame:
     return registry.where(one_of(EXTENSION, extensions))
 
 
-def _files_of(registry: DataFrame, extension: str, files: DataFrame) -> DataFrame:
-    return files.join(of_format(registry, extension), "file_path", "left_semi")
+def files_of(registry: DataFrame, extension: str, files: DataFrame) -> DataFrame:
+    """The files that are registered under the extension."""
+    return files.join(of_format(registry, extension).select("file_path").distinct(), "file_path", "left_semi")
 
 
 def parse_workbooks(registry: DataFrame, files: DataFrame, xls_cells: DataFrame) -> DataFrame:
     """The points of the registry's workbooks. Each .xlsx file in use is decoded once; .xls arrives decoded."""
-    xlsx_cells = pin(decode_workbooks(spread(_files_of(registry, ".xlsx", files))).where("error IS NULL"))
+    xlsx_cells = pin(decode_workbooks(spread(files_of(registry, ".xlsx", files))).where("error IS NULL"))
     cells = cells_of_format(xls_cells, ".xls").union(cells_of_format(xlsx_cells, ".xlsx"))
     return parse_worksheets(of_format(registry, *WORKBOOK_FORMATS), cells)
 
@@ -46,9 +48,9 @@ def parse_files(registry: DataFrame, files: DataFrame, xls_cells: DataFrame) ->
     """The points of registered files, each routed by its extension. One bad file affects no other."""
     unknown = registry.where(none_of(EXTENSION, FILE_FORMATS)).selectExpr("*", "'unknown_format' AS failure")
     stored = files.selectExpr("file_path", "true AS is_stored")
-    checked = pin(registry.join(stored, "file_path", "left"))
+    checked = pin(lookup(registry, stored, "file_path", "left"))
     return (
-        parse_csv(of_format(checked, ".csv"), _files_of(checked, ".csv", files))
+        parse_csv(of_format(checked, ".csv"), files_of(checked, ".csv", files))
         .unionByName(parse_workbooks(checked, files, xls_cells))
         .selectExpr("* EXCEPT (is_stored, failure)", "IF(is_stored, failure, 'missing_file') AS failure")
         .unionByName(unknown, allowMissingColumns=True)

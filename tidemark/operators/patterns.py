@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs
 from tidemark.functions.vectors import months_of, to_matrix
+from tidemark.joins import lookup
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.series import MONTH, change_vectors, monthly_changes
 from tidemark.schemas import SERIES
@@ -73,7 +74,7 @@ def common_factors(
     )
     sizes = vectors.groupBy("country").agg(*exprs("count(*) AS series_count")).where(f"series_count >= {min_series}")
     shard = f"pmod(xxhash64({', '.join(SERIES)}), ceil(series_count / {series_per_shard})) AS shard"
-    rows = vectors.join(sizes, "country").selectExpr("country", shard, "months", "scores", "1D AS weight")
+    rows = lookup(vectors, sizes, "country").selectExpr("country", shard, "months", "scores", "1D AS weight")
     shards = math.ceil((sizes.selectExpr("max(series_count)").first()[0] or 0) / series_per_shard)
     while shards > 1:
         rows = rows.groupBy("country", "shard").applyInArrow(_compress, _SHARD_ROWS)
@@ -133,7 +134,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, good_fit: float = 0
     count, shapes, centre = profiles.selectExpr("count(*)", "count(DISTINCT profile)", mean).first()
     if shapes <= clusters:
         labels = number_rows(profiles.select("profile").distinct(), ["profile"], "label", after=-1)
-        labelled = profiles.join(labels, "profile").selectExpr("*", "int(label) AS cluster")
+        labelled = lookup(profiles, labels, "profile").selectExpr("*", "int(label) AS cluster")
     else:
         unclustered_cost = count * (1 - sum(month * month for month in centre))
         labelled = _label_by_kmeans(profiles, clusters, good_fit * unclustered_cost, restarts)

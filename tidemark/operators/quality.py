@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import month_number, quarter_number, week_number
 from tidemark.functions.sql import all_present, case, exprs, one_of, quoted, struct
+from tidemark.joins import lookup
 from tidemark.operators.mart import BASIC_METHODS
 from tidemark.schemas import FREQUENCIES, MONTHLY, QUARTERLY, SERIES
 
@@ -139,7 +140,7 @@ def compare_coverage(catalog: DataFrame, staging: DataFrame) -> DataFrame:
     frontiers = values.groupBy("source", "frequency").agg(*exprs("max(date) AS frontier"))
     return (
         catalogued.join(loaded, list(SERIES), "full")
-        .join(frontiers, ["source", "frequency"], "left")
+        .transform(lookup, frontiers, ["source", "frequency"], "left")
         .selectExpr(
             *SERIES,
             "CASE WHEN found IS NULL THEN 'never_loaded' WHEN entries IS NULL THEN 'uncatalogued' ELSE 'loaded' END"
@@ -164,8 +165,8 @@ def find_key_collisions(catalog: DataFrame, staging: DataFrame) -> DataFrame:
     whole = staging.groupBy(*SERIES).agg(*exprs("count(*) AS series_rows"))
     owned = staging.groupBy(*SERIES, "indicator").agg(*exprs("count(*) AS owned_rows", "max(date) AS last_owned_date"))
     return (
-        entries.join(shared.join(whole, list(SERIES), "left"), list(SERIES))
-        .join(owned, [*SERIES, "indicator"], "left")
+        lookup(entries, shared.join(whole, list(SERIES), "left"), list(SERIES))
+        .transform(lookup, owned, [*SERIES, "indicator"], "left")
         .selectExpr(
             "entry_id",
             "first_entry_id",

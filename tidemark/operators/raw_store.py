@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import utc_date
 from tidemark.functions.checksums import json_checksum, load_object
 from tidemark.functions.sql import exprs, struct
+from tidemark.joins import lookup
 from tidemark.operators.ordering import first_per_key, highest_id, number_rows, with_previous
 from tidemark.schemas import FILE_INDICATOR, INDICATOR
 from tidemark.session import pin
@@ -62,10 +62,12 @@ def changed_bodies(offers: DataFrame, store: DataFrame, catalog: DataFrame) -> D
         .groupBy("indicator_key")
         .agg(*exprs("max_by(checksum, struct(load_at, id)) AS stored_checksum"))
     )
-    baselines = catalog.selectExpr("entry_id", indicator).join(stored, "indicator_key").drop("indicator_key")
+    baselines = (
+        catalog.selectExpr("entry_id", indicator).transform(lookup, stored, "indicator_key").drop("indicator_key")
+    )
     return (
-        with_previous(offers, ["entry_id"], "fetched_at, response_id", utc_date("fetched_at"), ["checksum"])
-        .join(baselines, "entry_id", "left")
+        with_previous(offers, ["entry_id"], ["fetched_at", "response_id"], ["checksum"])
+        .transform(lookup, baselines, "entry_id", "left")
         .selectExpr(*offers.columns, "coalesce(previous.checksum, stored_checksum) AS previous_checksum")
         .selectExpr("*", "NOT checksum <=> previous_checksum AS is_stored")
     )
@@ -73,7 +75,9 @@ def changed_bodies(offers: DataFrame, store: DataFrame, catalog: DataFrame) -> D
 
 def not_yet_stored(decisions: DataFrame, store: DataFrame) -> DataFrame:
     """The offers that `changed_bodies` keeps, less those that an earlier attempt has stored."""
-    return decisions.where("is_stored").join(_as_replies(store), _SAME_REPLY, "left_anti")
+    return (
+        decisions.where("is_stored").join(_as_replies(store.where("response_id IS NOT NULL")), _SAME_REPLY, "left_anti")
+    )
 
 
 def new_vintages(chosen: DataFrame, replies: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def new_vintages(chosen: DataFrame, replies: DataFrame, catalog: DataFrame, stor
     Replies are chosen and numbered without their bodies, which join in only for those that are kept.
     """
     numbered = number_rows(chosen.select("response_id", "checksum"), ["response_id"], "id", highest_id(store))
-    bodies = replies.select("response_id", "entry_id", "fetched_at", "body").join(numbered, "response_id")
+    bodies = replies.select("response_id", "entry_id", "fetched_at", "body").transform(lookup, numbered, "response_id")
     return seal_envelopes(first_per_key(bodies, ["response_id"], "id"), catalog)
 
 
@@ -157,7 +161,7 @@ def reconcile_files(registry: DataFrame, files: DataFrame) -> DataFrame:
         WHEN is_current THEN 'current'
         ELSE 'superseded' END"""
     return (
-        digests.join(originals, "digest", "left")
+        lookup(digests, originals, "digest", "left")
         .join(registered, "file_path", "full")
         .selectExpr(
             "file_path",

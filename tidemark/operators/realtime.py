@@ -2,7 +2,7 @@
 
 Loads arrive late and twice, so rows count by `processed`, the time their value was seen, and only then by
 `seq`. One series may be polled so often that it holds much of the log. The operators therefore reduce the log
-by aggregation first, or cut crowded keys into days, so that no window spans an unbounded group.
+by aggregation first, or split crowded keys, so that no window spans an unbounded group.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.calendar import month_number, month_start, utc_date
 from tidemark.functions.numbers import pct_change
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, all_present, exprs, over
+from tidemark.joins import lookup
 from tidemark.operators.ordering import CROWDED_ROWS, greatest_as_of, split_crowded
 from tidemark.schemas import OBSERVATION, SERIES
 
@@ -97,7 +98,8 @@ def value_history(loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFra
     history = _runs(ordinary, OBSERVATION).withColumnRenamed("piece", "version")
     if crowded is None:
         return history
-    by_day = crowded.distinct().selectExpr("*", f"{utc_date('processed')} AS day")
+    polls = crowded.groupBy(*OBSERVATION, "processed").agg(*exprs("max(seq) AS seq", "max_by(value, seq) AS value"))
+    by_day = polls.selectExpr("*", f"{utc_date('processed')} AS day")
     return history.union(_stitch_days(_runs(by_day, [*OBSERVATION, "day"])))
 
 
@@ -109,7 +111,7 @@ def answer_as_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
     questions = asked.select(*subject, "as_of").where(all_present(["country", "indicator", "as_of"])).distinct()
     facts = (
         loads.selectExpr("*", f"explode(array(unix_date(date), {newest})) AS period")
-        .join(questions.select(*subject).distinct(), subject, "left_semi")
+        .transform(lookup, questions.select(*subject).distinct(), subject, "left_semi")
         .groupBy(*subject, F.expr("processed AS as_of"))
         .agg(*exprs("max(struct(date, processed, seq, value)) AS figure"))
     )
@@ -117,9 +119,9 @@ def answer_as_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
     answers = (
         greatest_as_of(questions, facts, subject, "as_of", "figure")
         .selectExpr(*subject, "as_of", "figure.date", "figure.value", "figure.processed AS known_since")
-        .join(finals, ["country", "indicator", "date"])
+        .transform(lookup, finals, ["country", "indicator", "date"])
     )
-    return asked.join(answers, [*subject, "as_of"], "left").select(
+    return lookup(asked, answers, [*subject, "as_of"], "left").select(
         "request_id", "date", "value", "known_since", "final_value"
     )
 
@@ -151,7 +153,7 @@ def growth_first_and_final(loads: DataFrame) -> DataFrame:
     )
     figures = coded(loads).selectExpr(*SERIES, "date AS consulted", "value", "processed", "seq")
     return (
-        consults.join(figures, [*SERIES, "consulted"])
+        lookup(consults, figures, [*SERIES, "consulted"])
         .groupBy(*OBSERVATION, "first_seen")
         .agg(
             *exprs(

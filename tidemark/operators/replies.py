@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.checksums import json_checksum
 from tidemark.functions.documents import has_array, json_object
 from tidemark.functions.sql import case, exprs, once, one_of, over
+from tidemark.joins import lookup
 from tidemark.operators.ordering import first_per_key, number_rows
 from tidemark.operators.requests import api_entries
 from tidemark.sources.publishers import MAX_ATTEMPTS, QUOTA_MESSAGE
@@ -63,7 +64,7 @@ def classify(replies: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         replies.selectExpr("*", once(f"struct(IF({claims_json}, {json_object('body')}, NULL) AS document)"))
         .selectExpr("* EXCEPT (document)", f"map({verdicts}) AS verdicts")
-        .join(catalog.select("entry_id", "source"), "entry_id", "left")
+        .transform(lookup, catalog.select("entry_id", "source"), "entry_id", "left")
         .selectExpr("* EXCEPT (verdicts)", "coalesce(try_element_at(verdicts, source), 'unknown_entry') AS outcome")
     )
 
@@ -128,7 +129,7 @@ def plan_resumption(catalog: DataFrame, fetches: DataFrame) -> DataFrame:
     queue = number_rows(pending, ["source", "entry_id"], "position")
     starts = queue.groupBy("source").agg(*exprs("min(position) AS start"))
     requests_before = f"(position - start) DIV IF(source = 'bls', {BLS_SERIES_PER_REQUEST}, 1)"
-    return queue.join(starts, "source").selectExpr(
+    return lookup(queue, starts, "source").selectExpr(
         "entry_id",
         "source",
         "last_outcome",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import case, exprs, struct
+from tidemark.joins import lookup
 from tidemark.schemas import RUN_SELECTIONS
 
 _FILTERED = ("country", "indicator", "source")
@@ -65,7 +66,7 @@ def _totals_per_selection(selections: DataFrame, rows: DataFrame, totals: Sequen
         "nullif(indicator, '') AS indicator",
         "posexplode_outer(array_distinct(sources)) AS (place, source)",
     ).selectExpr("selection_id", f"{struct(_FILTERED)} AS filters", "place IS NULL OR source IS NOT NULL AS reachable")
-    return wanted.join(combinations, ["filters", "reachable"], "left")
+    return lookup(wanted, combinations, ["filters", "reachable"], "left")
 
 
 def count_selected_entries(selections: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -115,6 +116,6 @@ def check_selections(selections: DataFrame, catalog: DataFrame) -> DataFrame:
     ]
     for key in (["country"], ["country", "category"], ["country", "indicator"]):
         name = key[-1]
-        given = given.join(catalog.selectExpr(*key, f"true AS known_{name}").distinct(), key, "left")
+        given = lookup(given, catalog.selectExpr(*key, f"true AS known_{name}").distinct(), key, "left")
         refusals.append((f"{name} IS NOT NULL AND known_{name} IS NULL", f"'unknown_{name}'"))
     return given.selectExpr("selection_id", case(refusals, "'ok'") + " AS verdict")

@@ -11,6 +11,7 @@ from tidemark.functions.calendar import month_number, month_start
 from tidemark.functions.footnotes import is_preliminary
 from tidemark.functions.numbers import pct_change
 from tidemark.functions.sql import case, exprs, one_of, over
+from tidemark.joins import lookup
 from tidemark.schemas import MONTHLY, QUARTERLY, SERIES
 
 IS_MONTHLY = one_of("frequency", MONTHLY)
@@ -81,7 +82,7 @@ def _look_back(staging: DataFrame, period: str, distance: int, key: Sequence[str
     )
     return (
         staging.selectExpr("*", f"{period} AS period")
-        .join(earlier, [*key, "period"], "left")
+        .transform(lookup, earlier, [*key, "period"], "left")
         .selectExpr(
             "* EXCEPT (period)",
             "value - prev_value AS net_change",
@@ -186,7 +187,7 @@ def rebase(staging: DataFrame, base_year: int) -> DataFrame:
         .groupBy(*SERIES)
         .agg(*exprs("count(value) AS base_values", "sum(value) AS base_total"))
     )
-    return staging.join(bases, list(SERIES), "left").selectExpr(
+    return lookup(staging, bases, list(SERIES), "left").selectExpr(
         "* EXCEPT (base_values, base_total)",
         "coalesce(base_values, 0) AS base_count",
         "IF(base_total > 0, double(value) * 100 * base_values / double(base_total), NULL) AS rebased",

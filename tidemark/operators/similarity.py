@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs, over, struct
 from tidemark.functions.vectors import months_of, to_matrix, unit_rows
+from tidemark.joins import lookup
 from tidemark.operators.series import change_vectors
 from tidemark.schemas import SERIES
 from tidemark.session import pin
@@ -195,7 +196,7 @@ def _search_cells(assigned: DataFrame, tolerance: float, tile_size: int) -> Data
         .where("rows > 0 AND columns > 0")
     )
     return (
-        visits.join(cuts, "cell")
+        lookup(visits, cuts, "cell")
         .selectExpr("*", "explode(sequence(0, IF(asks, columns, rows) - 1)) AS other")
         .selectExpr("*", "pmod(xxhash64(name), IF(asks, rows, columns)) AS own")
         .selectExpr(*vector, "asks", "cell", "IF(asks, own * columns + other, other * columns + own) AS tile")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import instant
 from tidemark.functions.footnotes import footnote_text
-from tidemark.functions.sql import all_present, exprs, over, struct
-from tidemark.operators.ordering import CROWDED_ROWS, highest_id, split_crowded, with_fresh_ids, with_previous
+from tidemark.functions.sql import all_present, exprs, struct
+from tidemark.operators.ordering import CROWDED_ROWS, highest_id, with_fresh_ids, with_previous
 from tidemark.operators.points import PARSED
 from tidemark.operators.rejects import as_rejects
 from tidemark.schemas import STAGING_KEY, STAGING_REQUIRED
@@ -22,9 +22,6 @@ COLUMNS = (
 REVISABLE = ("value", "footnotes_note", "processed")
 IS_COMPLETE = all_present(STAGING_REQUIRED)
 
-# Sequence numbers are distinct, so a block never holds more rows than this.
-SEQS_PER_BLOCK = 1 << 20
-
 
 def conform(points: DataFrame, processed: datetime) -> DataFrame:
     """Parsed points under staging's column names, still with their `store`, `vintage_id` and `pos`."""
@@ -88,22 +85,19 @@ def with_footnote_text(staging: DataFrame) -> DataFrame:
 
 def log_changes(staging: DataFrame, loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """What each load does to staging when all are applied in `seq` order."""
-    key, written = _code_first(STAGING_KEY), ("value", "processed", "seq")
+    key, written = _code_first(STAGING_KEY), ("value", "processed")
     # Stored rows have no seq, which puts them first.
-    writes = loads.selectExpr(*key, *written, "load_id", "CAST(NULL AS bigint) AS id").union(
-        staging.selectExpr(*key, "value", "processed", "NULL", "NULL", "id")
+    writes = loads.selectExpr(*key, *written, "seq", "load_id", "CAST(NULL AS bigint) AS id").union(
+        staging.selectExpr(*key, *written, "NULL", "NULL", "id")
     )
-    ordinary, crowded = split_crowded(writes, key, crowded_rows)
-    paired = ordinary.selectExpr("*", f"lag({struct(written)}) {over(key, 'seq, id')} AS previous")
-    if crowded is not None:
-        paired = paired.union(with_previous(crowded.distinct(), key, "seq, id", f"seq DIV {SEQS_PER_BLOCK}", written))
     effect = """CASE
         WHEN code IS NULL THEN 'rejected'
         WHEN previous IS NULL THEN 'inserted'
         WHEN value = previous.value THEN 'unchanged'
         ELSE 'revised' END"""
     return (
-        paired.where("seq IS NOT NULL AND NOT seq <=> previous.seq")
+        with_previous(writes, key, ["seq", "id"], written, crowded_rows)
+        .where("seq IS NOT NULL")
         .selectExpr("load_id", f"{effect} AS effect", "code IS NOT NULL AND processed < previous.processed AS stale")
         .groupBy("load_id")
         .agg(

@@ -6,30 +6,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.calendar import instant, utc_date
+from tidemark.functions.calendar import instant
 from tidemark.functions.sql import exprs
+from tidemark.joins import lookup
 from tidemark.operators.ordering import with_previous
 from tidemark.operators.parsing import RawStores
 from tidemark.operators.points import PARSED
 from tidemark.schemas import INDICATOR, OBSERVATION
+from tidemark.session import pin
 
 _LINE = (*INDICATOR, "store")
 _VINTAGE = ("vintage_id", *_LINE, "load_at")
-_ORDER = "load_at, vintage_id"
+_ORDER = ("load_at", "vintage_id")
 
 
 def observations(stores: RawStores) -> DataFrame:
-    """One row per vintage and date. Of a date that a vintage repeats, the last value counts.
-
-    The shuffle is the one that finding each date's previous holder starts with, so the two share it.
-    """
+    """One row per vintage and date. Of a date that a vintage repeats, the last value counts."""
     return (
         stores.parse()
         .where(PARSED)
         .withColumnRenamed("id", "vintage_id")
-        .selectExpr(*_VINTAGE, "frequency", "date", "value", "pos", f"{utc_date('load_at')} AS load_day")
-        .repartition(*_LINE, "load_day", "date")
-        .groupBy(*_VINTAGE, "load_day", "frequency", "date")
+        .groupBy(*_VINTAGE, "frequency", "date")
         .agg(*exprs("max_by(value, pos) AS value"))
     )
 
@@ -40,7 +37,7 @@ def known_at(stores: RawStores, moment: datetime) -> DataFrame:
 
 
 def _with_previous_holder(observed: DataFrame) -> DataFrame:
-    return with_previous(observed, [*_LINE, "date"], _ORDER, "load_day", ["load_at", "vintage_id", "value"])
+    return with_previous(pin(observed), [*_LINE, "date"], _ORDER, ["value"])
 
 
 def revisions(observed: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def compare_vintages(observed: DataFrame) -> DataFrame:
         *exprs("sum(dates) AS size", "max(struct(held_at, holder, dates, revised, earliest)) AS nearest")
     )
     return (
-        with_previous(vintages, _LINE, _ORDER, utc_date("load_at"), ["vintage_id", "size"])
+        with_previous(pin(vintages), _LINE, _ORDER, ["size"])
         .selectExpr("*", "IF(nearest.holder = previous.vintage_id, nearest, NULL) AS shared")
         .selectExpr(
             "store",
@@ -108,7 +105,7 @@ def trace_lineage(staging: DataFrame, observed: DataFrame) -> DataFrame:
         ELSE 'contradicted' END"""
     return (
         staging.select("id", *OBSERVATION, "value")
-        .join(testimony, list(OBSERVATION), "left")
+        .transform(lookup, testimony, list(OBSERVATION), "left")
         .groupBy("id", *OBSERVATION, "value")
         .agg(
             *exprs(

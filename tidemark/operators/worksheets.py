@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.periods import file_period, iso_day
 from tidemark.functions.sql import case, exprs, matches, over
+from tidemark.joins import lookup
 from tidemark.operators.points import read_points
 
 EXTENSION = "lower(trim(file_ext))"
@@ -49,9 +50,9 @@ def locate_codes(vintages: DataFrame, cells: DataFrame) -> DataFrame:
     )
     return (
         vintages.selectExpr("*", f"{EXTENSION} AS format")
-        .join(tabs, _WORKBOOK, "left")
+        .transform(lookup, tabs, _WORKBOOK, "left")
         .selectExpr("*", f"array_min({wanted_tab}.sheet_idx) AS sheet_idx")
-        .join(headings, [*_SHEET, "code_name"], "left")
+        .transform(lookup, headings, [*_SHEET, "code_name"], "left")
         .selectExpr("* EXCEPT (tabs)", f"{failure} AS failure")
     )
 
@@ -59,7 +60,7 @@ def locate_codes(vintages: DataFrame, cells: DataFrame) -> DataFrame:
 def texts_near_missing_codes(located: DataFrame, cells: DataFrame) -> DataFrame:
     """For each code that wasn't found, the cells at the top of its sheet, to show what is there instead."""
     misses = located.where("failure = 'no_code'").select("id", "code_name", *_SHEET)
-    return misses.join(cells.where(f"row_idx < {MISS_REPORT_ROWS}"), _SHEET)
+    return lookup(misses, cells.where(f"row_idx < {MISS_REPORT_ROWS}"), _SHEET)
 
 
 def _join_cells(rows: DataFrame, cells: DataFrame, condition: str, *columns: str) -> DataFrame:

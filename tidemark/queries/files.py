@@ -36,7 +36,7 @@ def csv_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_csv_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of each registered CSV file at its indicator's frequency, read from a download folder."""
     vintages = parsing.of_format(_registry(spark, data_dir), ".csv")
-    folder = unpack(read_table(spark, data_dir, "stored_files").join(vintages, "file_path", "left_semi"))
+    folder = unpack(parsing.files_of(vintages, ".csv", read_table(spark, data_dir, "stored_files")))
     points = _quarantine_faults(csv_series.parse_csv(vintages, read_folder(spark, folder)))
     return points.where(PARSED).selectExpr("id AS registry_id", "pos AS line_no", "date", "value")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import once, struct
+from tidemark.joins import lookup
 from tidemark.sources.tables import read_table
 
 LABELS = (
@@ -34,6 +35,6 @@ def seal_envelopes(replies: DataFrame, catalog: DataFrame) -> DataFrame:
     payload = f"""concat('{{"meta": ', {meta}, ', "source_data": ', body, '}}')"""
     return (
         replies.drop(*settings)
-        .join(catalog.select("entry_id", *settings), "entry_id")
+        .transform(lookup, catalog.select("entry_id", *settings), "entry_id")
         .selectExpr("* EXCEPT (body, fetched_at)", f"{payload} AS payload", "fetched_at AS load_at")
     )

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.functions.sql import exprs, over
+from tidemark.joins import lookup
 from tidemark.schemas import API_RESPONSES, FILE_RESPONSES
 from tidemark.session import pin
 from tidemark.sources.tables import read_table
@@ -50,7 +51,7 @@ class RecordedApi:
     replies: DataFrame
 
     def send(self, requests: DataFrame) -> DataFrame:
-        return self.replies.join(requests.select("entry_id"), "entry_id", "left_semi")
+        return lookup(self.replies, requests.select("entry_id"), "entry_id", "left_semi")
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import all_present, exprs
+from tidemark.joins import lookup
 from tidemark.operators.csv_series import parse_csv
 from tidemark.operators.ordering import first_per_key, highest_id, with_fresh_ids
 from tidemark.operators.parsing import of_format
@@ -45,7 +46,7 @@ def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame)
         stored = adopted.union(table.read().where("response_id IS NOT NULL").select("id", "checksum"))
         judged = pin(
             classify(with_checksums(batch), catalog)
-            .join(valid, "entry_id", "left")
+            .transform(lookup, valid, "entry_id", "left")
             .selectExpr(
                 "response_id",
                 "entry_id",
@@ -59,7 +60,7 @@ def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame)
             unseen = unseen_bodies(judged.where("outcome = 'ok'"), stored).select("response_id", "checksum")
             numbered = with_fresh_ids(unseen, ["checksum"], highest_id(stored))
             table.append(
-                seal_envelopes(first_per_key(batch.join(numbered, "response_id"), ["response_id"], "id"), catalog)
+                seal_envelopes(first_per_key(lookup(batch, numbered, "response_id"), ["response_id"], "id"), catalog)
             )
 
         together(
