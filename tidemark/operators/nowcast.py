@@ -2,11 +2,12 @@
 
 Each quarterly series gets a bridge equation (Baffigi, Golinelli and Parigi, 2004), fitted on history alone:
 
-    change over the quarter = drift + loading * activity of its country in that quarter
+    change over the quarter = its usual change in that season + loading * activity of its country
 
-Activity is the sum of the standardised changes, or *surprises*, of the country's weekly and monthly series,
-divided by their number. A figure that isn't out yet counts at its expected surprise of zero. Every release
-therefore adds its own term, and each update of a nowcast is attributed to a release exactly.
+A *surprise* is how far a weekly or monthly change lies from the usual one, in standard deviations. Activity is the
+sum of a country's surprises in the quarter, divided by its number of series. A figure that isn't out yet counts at
+its expected surprise of zero. Every release therefore adds its own term, and each update of a nowcast is attributed
+to a release exactly.
 
 Pooling by country keeps the work linear: no quarterly series is ever paired with the single faster series.
 """
@@ -62,15 +63,23 @@ def _figures(staging: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
+def _with_usual_change(figures: DataFrame) -> DataFrame:
+    """Add `usual`: the series' mean change at that time of year in history, drawn toward its overall mean."""
+    past = f"IF({_IS_HISTORY}, change, NULL)"
+    season = over([*SERIES, f"IF({IS_QUARTERLY}, quarter(date), month(date))"])
+    usual = f"(coalesce(sum({past}) {season}, 0) + avg({past}) {over(SERIES)}) / (count({past}) {season} + 1)"
+    return figures.selectExpr("*", f"{usual} AS usual")
+
+
 def _releases(figures: DataFrame) -> DataFrame:
     """What each publisher's figures of one day add to a country's activity in a quarter, as `news`."""
-    history = f"IF({_IS_HISTORY}, change, NULL)"
+    past = f"IF({_IS_HISTORY}, change - usual, NULL)"
     surprises = (
         figures.where(f"NOT {IS_QUARTERLY} AND change IS NOT NULL")
         .selectExpr(
             "*",
-            f"try_divide(change - avg({history}) {over(SERIES)}, stddev_pop({history}) {over(SERIES)}) AS score",
-            f"count({history}) {over(SERIES)} AS history",
+            f"try_divide(change - usual, round(stddev_pop({past}) {over(SERIES)}, 9)) AS score",
+            f"count({past}) {over(SERIES)} AS history",
         )
         .where(f"score IS NOT NULL AND history >= {MIN_HISTORY}")
         .selectExpr(
@@ -95,21 +104,20 @@ def _releases(figures: DataFrame) -> DataFrame:
 
 
 def _bridges(quarterly: DataFrame, releases: DataFrame) -> DataFrame:
+    """Each quarterly series' `loading`, and its usual change in each of the four `seasons`."""
     activity = releases.where("released_at IS NULL").groupBy(*_QUARTER).agg(*exprs("sum(news) AS activity"))
-    fitted = "regr_count(change, activity)"
+    slope = "try_divide(sum((change - usual) * activity), sum(activity * activity))"
+    seasons = ", ".join(f"coalesce(max(IF(quarter(date) = {n}, usual, NULL)), avg(change))" for n in range(1, 5))
     return (
         quarterly.where(f"{_IS_HISTORY} AND quarter = add_months(quarter_before, 3)")
         .transform(lookup, activity, _QUARTER, "left")
         .groupBy(*SERIES)
         .agg(
             *exprs(
-                f"IF({fitted} > 3, regr_slope(change, activity), NULL) * {fitted} / ({fitted} + {SHRINKAGE_QUARTERS})"
-                " AS loading",
-                "avg(change) AS mean_change",
-                "avg(coalesce(activity, 0)) AS mean_activity",
+                f"{slope} * count(activity) / (count(activity) + {SHRINKAGE_QUARTERS}) AS loading",
+                f"array({seasons}) AS seasons",
             )
         )
-        .selectExpr(*SERIES, "loading", "mean_change - coalesce(loading, 0) * mean_activity AS drift")
     )
 
 
@@ -138,18 +146,12 @@ def nowcast_quarters(staging: DataFrame, loads: DataFrame) -> DataFrame:
     step is one release, with its publisher, its number of `figures`, the code of the most surprising one, and
     the `impact` by which it moved the `nowcast`. `actual` is the figure as first published, for scoring.
     """
-    figures = pin(_figures(staging, loads))
+    figures = pin(_with_usual_change(_figures(staging, loads)))
     quarterly, releases = figures.where(IS_QUARTERLY), pin(_releases(figures))
     targets = _targets(quarterly).join(_bridges(quarterly, releases), list(SERIES), "left")
     # A country has at most one release per publisher and day, which bounds this list and each nowcast's path.
-    calendars = (
-        releases.groupBy(*_QUARTER)
-        .agg(
-            *exprs(
-                "sort_array(collect_list(struct(released_at, release_source, lead_code, figures, news))) AS calendar"
-            )
-        )
-    )
+    release = "struct(released_at, release_source, lead_code, figures, news)"
+    calendars = releases.groupBy(*_QUARTER).agg(*exprs(f"sort_array(collect_list({release})) AS calendar"))
     is_old = "(item.released_at IS NULL OR item.released_at <= opens_at) IS TRUE"
     opening = f"""named_struct(
         'released_at', opens_at, 'release_source', NULL, 'lead_code', NULL, 'figures', 0L,
@@ -172,7 +174,7 @@ def nowcast_quarters(staging: DataFrame, loads: DataFrame) -> DataFrame:
             "item.lead_code",
             "item.figures",
             "IF(step > 0, impact, NULL) AS impact",
-            f"double(base) + coalesce(drift, 0) + sum(impact) {so_far} AS nowcast",
+            f"double(base) + coalesce(seasons[quarter(quarter) - 1], 0) + sum(impact) {so_far} AS nowcast",
             "actual",
         )
     )
