@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests.compare import open_duckdb
+from tests.made_up import odd_catalog_tables, odd_series_tables, write_tables
 from tests.plain import with_xlsx_cells
 from tidemark.session import build_session
 
@@ -31,6 +32,16 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_series_tables(), **odd_catalog_tables())
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"], ids=["sample", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return with_xlsx_cells(open_duckdb(data_dir))

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.compare import as_tuples, assert_same_rows, assert_same_table, run_sql
+from tests.compare import as_tuples, assert_same_rows, assert_same_table, open_duckdb, run_sql
 from tests.made_up import (
     csv_file, entry, frame, fred_body, month, monthly_series, payload, registered, reply, staged, utc, write_tables,
 )
@@ -38,24 +38,25 @@ def inputs(spark, data_dir):
     return read_table(spark, data_dir, "indicator_catalog"), *recorded_transports(spark, data_dir)
 
 
-def test_fetching_jobs_on_the_sample(spark, data_dir, tmp_path_factory):
-    fetched = after_fetch(data_dir, tmp_path_factory.mktemp("fetched"))
+def test_fetching_jobs(spark, folder, tmp_path_factory):
+    fetched = after_fetch(folder, tmp_path_factory.mktemp("fetched"))
     wanted = {
         jobs.ingest_job: run_sql(fetched, BOTH_STORES),
         jobs.raw_append_dedup: run_sql(fetched, f"SELECT id, {NAMES}, checksum, load_at, is_new FROM ({PAYLOADS})"),
         jobs.file_registry_supersede: run_sql(fetched, REGISTRY),
         jobs.file_registry_append: run_sql(
-            after_fetch(data_dir, tmp_path_factory.mktemp("kept"), supersede=False), REGISTRY
+            after_fetch(folder, tmp_path_factory.mktemp("kept"), supersede=False), REGISTRY
         ),
         jobs.refresh_job: run_sql(fetched, jobs_sql.NORMALIZED_STAGING_FROM_CELLS),
         jobs.refresh_to_mart_job: run_sql(fetched, jobs_sql.NIGHTLY_REPORT_FROM_CELLS),
     }
-    found = together(spark, *(lambda job=job: job(spark, data_dir).toArrow() for job in wanted))
+    found = together(spark, *(lambda job=job: job(spark, folder).toArrow() for job in wanted))
     for result, expected in zip(found, wanted.values()):
         assert_same_table(result, expected)
 
 
-def test_replay_on_the_sample(spark, data_dir, duck):
+def test_replay(spark, folder):
+    duck = open_duckdb(folder)
     labels = ("country", "category", "indicator", "source", "code_name", "description")
     payloads = f"FROM ({raw_store_sql.ENVELOPES}) WHERE id IN (SELECT raw_id FROM ({raw_store_sql.LATEST_API_VINTAGE}))"
     files = f"FROM file_registry WHERE id IN (SELECT registry_id FROM ({raw_store_sql.LATEST_FILE_VINTAGE}))"
@@ -64,7 +65,7 @@ def test_replay_on_the_sample(spark, data_dir, duck):
         for row in records(duck, payloads)
     ]
     wanted += [("file", *map(row.get, labels), None, None, row["file_path"]) for row in records(duck, files)]
-    assert_same_rows(jobs.replay_export_job(spark, data_dir).collect(), wanted)
+    assert_same_rows(jobs.replay_export_job(spark, folder).collect(), wanted)
 
 
 class Stopped(Exception):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.compare import as_tuples, assert_same_rows, assert_same_table, open_duckdb
-from tests.made_up import frame, month, monthly_series, odd_series_tables, staged, utc, write_tables
+from tests.made_up import frame, month, monthly_series, staged, utc, write_tables
 from tests.plain import monthly_changes, records
 from tidemark.operators.forecasting import predict_upward_revisions
 from tidemark.operators.nowcast import nowcast_quarters
@@ -19,13 +19,6 @@ from tidemark.schemas import OBSERVATION, SERIES
 from tidemark.sources.tables import read_table
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def folder(request, spark, data_dir, tmp_path_factory):
-    return data_dir if request.param == "sample" else write_tables(
-        tmp_path_factory.mktemp("odd"), **odd_series_tables()
-    )
-
-
 def key(row):
     return tuple(row[name] for name in SERIES)
 
@@ -132,7 +125,7 @@ def test_fewer_shapes_than_clusters(spark):
     assert found[0].cluster != found[1].cluster and max(row.distance for row in found) < 1e-9
 
 
-def test_smoothing_backtest_follows_the_recursion(spark, data_dir, duck):
+def check_backtest(spark, folder):
     def errors(values, alpha):
         level, found = values[0], []
         for value in values[1:]:
@@ -143,14 +136,27 @@ def test_smoothing_backtest_follows_the_recursion(spark, data_dir, duck):
     series = f"""SELECT source, code, country, frequency, list(first_value::DOUBLE ORDER BY date) AS published
         FROM ({realtime_sql.FIRST_AND_LAST_VALUES}) GROUP BY ALL HAVING count(*) >= 18"""
     wanted = []
-    for row in records(duck, series):
+    for row in records(open_duckdb(folder), series):
         losses = {tenths / 10: (errors(row["published"], tenths / 10)[:-6] ** 2).sum() for tenths in range(1, 11)}
         alpha = min(
             a for a, loss in losses.items() if math.isclose(loss, min(losses.values()), rel_tol=1e-9, abs_tol=1e-9)
         )
         scores = errors(row["published"], alpha), np.diff(row["published"])
         wanted.append((*key(row), alpha, *(np.abs(score[-6:]).mean() for score in scores)))
-    assert_same_rows(realtime.realtime_forecast_backtest(spark, data_dir).collect(), wanted)
+    assert_same_rows(realtime.realtime_forecast_backtest(spark, folder).collect(), wanted)
+    return {row[1]: row[4] for row in wanted}
+
+
+def test_smoothing_backtest_follows_the_recursion(spark, data_dir):
+    assert check_backtest(spark, data_dir)
+
+
+def test_smoothing_backtest_breaks_ties_low_and_ignores_revisions(spark, tmp_path):
+    published = monthly_series([5] * 18, code="FLAT") + monthly_series(range(20), code="RISING")
+    revised = monthly_series([0, 99] * 10, code="RISING", processed=utc(2025, 1, 1))
+    unusable = monthly_series(range(17), code="SHORT") + monthly_series(range(30), code=None)
+    folder = write_tables(tmp_path, staging_loads=revised + published + unusable)
+    assert check_backtest(spark, folder) == {"FLAT": 0.1, "RISING": 1.0}
 
 
 def test_revision_quantiles_lie_within_a_percent_of_their_rank(spark, folder):
@@ -195,6 +201,18 @@ def test_revision_model_beats_a_constant_without_looking_ahead(spark, data_dir,
     assert_same_table(again.drop_columns("raised"), found.drop_columns("raised"), tolerance=0)
 
 
+def test_revision_model_tells_series_apart_and_copes_with_a_new_one(spark):
+    rows = []
+    for code, revision, start in [("UP", 1, 48), ("DOWN", -1, 48), ("NEW", 0, 62), (None, 1, 48)]:
+        for number in range(start, 64):
+            seen = utc(*month(number + 1).timetuple()[:3])
+            rows += [staged(month(number), 7, code=code, processed=seen)] * 2
+            rows += [staged(month(number), 7 + revision, code=code, processed=seen + timedelta(days=20))]
+    found = predict_upward_revisions(frame(spark, "staging_loads", rows), realtime.TRAINED_UNTIL).collect()
+    chances = {row.code: row.probability for row in found}
+    assert set(chances) == {"UP", "DOWN", "NEW"} and chances["DOWN"] < 0.2 < chances["NEW"] < 0.8 < chances["UP"]
+
+
 def check_paths(rows):
     """Every path starts at step 0, moves forward in time, and changes by exactly each release's impact."""
     paths = defaultdict(list)

@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_same_table, open_duckdb, run_sql
-from tests.made_up import odd_series_tables, write_tables
 from tidemark.joins import lookup
 from tidemark.operators.mart import build_extended_mart, build_mart
 from tidemark.operators.ordering import split_crowded
@@ -28,11 +27,6 @@ from tidemark.sources.envelopes import read_payloads
 from tidemark.sources.tables import read_table
 
 
-@pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_series_tables())
-
-
 def test_a_key_with_a_third_of_the_rows_is_set_apart_whole(spark):
     rows = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, id DIV 50) AS key")
     ordinary, crowded = split_crowded(rows, ["key"], limit=100_000)
@@ -60,9 +54,9 @@ def test_a_lookup_splits_the_hot_key_that_a_plain_join_leaves_in_one_task(spark)
 
 
 @pytest.mark.parametrize("crowded_rows", [1, 200])
-def test_crowded_keys_get_the_same_history_and_change_log(spark, folder, crowded_rows):
-    staging, loads = (read_table(spark, folder, name) for name in ("staging_indicators", "staging_loads"))
-    connection = open_duckdb(folder)
+def test_crowded_keys_get_the_same_history_and_change_log(spark, odd_dir, crowded_rows):
+    staging, loads = (read_table(spark, odd_dir, name) for name in ("staging_indicators", "staging_loads"))
+    connection = open_duckdb(odd_dir)
     assert_same_table(
         value_history(loads, crowded_rows).toArrow(), run_sql(connection, realtime_sql.OBSERVATION_VALIDITY)
     )

@@ -15,7 +15,7 @@ from tidemark.operators.points import PARSED, POINT
 from tidemark.operators.raw_store import latest
 from tidemark.operators.worksheets import EXTENSION, cells_of_format, parse_worksheets
 from tidemark.schemas import FILE_INDICATOR, INDICATOR
-from tidemark.session import pin
+from tidemark.session import pin, pin_as_table
 from tidemark.sources.tables import spread
 from tidemark.sources.workbooks import decode_workbooks
 
@@ -29,6 +29,7 @@ VINTAGE = (
 
 
 def of_format(registry: DataFrame, *extensions: str) -> DataFrame:
+    """The registry rows with one of the extensions, in any case and however padded."""
     return registry.where(one_of(EXTENSION, extensions))
 
 
@@ -39,7 +40,8 @@ def files_of(registry: DataFrame, extension: str, files: DataFrame) -> DataFrame
 
 def parse_workbooks(registry: DataFrame, files: DataFrame, xls_cells: DataFrame) -> DataFrame:
     """The points of the registry's workbooks. Each .xlsx file in use is decoded once; .xls arrives decoded."""
-    xlsx_cells = pin(decode_workbooks(spread(files_of(registry, ".xlsx", files))).where("error IS NULL"))
+    decoded = decode_workbooks(spread(files_of(registry, ".xlsx", files)))
+    xlsx_cells = pin_as_table(decoded.where("error IS NULL"))
     cells = cells_of_format(xls_cells, ".xls").union(cells_of_format(xlsx_cells, ".xlsx"))
     return parse_worksheets(of_format(registry, *WORKBOOK_FORMATS), cells)
 

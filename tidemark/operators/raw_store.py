@@ -80,16 +80,21 @@ def not_yet_stored(decisions: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def new_vintages(chosen: DataFrame, replies: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:
-    """Raw store rows for the chosen replies, with ids above all stored ones that rise with `response_id`.
+def as_vintages(chosen: DataFrame, replies: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Raw store rows for replies chosen by `response_id`, with their `checksum` and new `id`.
 
-    Replies are chosen and numbered without their bodies, which join in only for those that are kept.
+    Replies are chosen and numbered without their bodies, which join in only here.
     """
-    numbered = number_rows(chosen.select("response_id", "checksum"), ["response_id"], "id", highest_id(store))
-    bodies = replies.select("response_id", "entry_id", "fetched_at", "body").transform(lookup, numbered, "response_id")
+    bodies = lookup(replies.select("response_id", "entry_id", "fetched_at", "body"), chosen, "response_id")
     return seal_envelopes(first_per_key(bodies, ["response_id"], "id"), catalog)
 
 
+def new_vintages(chosen: DataFrame, replies: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:
+    """`as_vintages` with ids that lie above all stored ones and rise with `response_id`."""
+    numbered = number_rows(chosen.select("response_id", "checksum"), ["response_id"], "id", highest_id(store))
+    return as_vintages(numbered, replies, catalog)
+
+
 def altered_payloads(store: DataFrame) -> DataFrame:
     """The vintages whose body no longer has the checksum taken when it was stored."""
     return (

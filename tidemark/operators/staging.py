@@ -22,6 +22,8 @@ COLUMNS = (
 REVISABLE = ("value", "footnotes_note", "processed")
 IS_COMPLETE = all_present(STAGING_REQUIRED)
 
+_EFFECTS = ("rejected", "inserted", "unchanged", "revised")
+
 
 def conform(points: DataFrame, processed: datetime) -> DataFrame:
     """Parsed points under staging's column names, still with their `store`, `vintage_id` and `pos`."""
@@ -103,10 +105,7 @@ def log_changes(staging: DataFrame, loads: DataFrame, crowded_rows: int = CROWDE
         .agg(
             *exprs(
                 "count(*) AS received",
-                *(
-                    f"count_if(effect = '{name}') AS {name}"
-                    for name in ("rejected", "inserted", "unchanged", "revised")
-                ),
+                *(f"count_if(effect = '{name}') AS {name}" for name in _EFFECTS),
                 "count_if(stale) AS stale_writes",
             )
         )

@@ -64,6 +64,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """`pin` for rows that dwarf their input, such as the replies to requests or the cells of a workbook.
+
+    A checkpoint inherits the planner's guess at its size, and a guess that is far too low gets it broadcast.
+    A Parquet table is measured.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

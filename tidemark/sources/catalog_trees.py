@@ -114,8 +114,10 @@ def flatten_trees(indexes: DataFrame, files_at: Callable[[DataFrame], DataFrame]
         .selectExpr("*", "concat_ws('/', nullif(root, ''), country, category || '.yaml') AS file_path")
     )
     status = "CASE WHEN content IS NULL THEN 'missing' WHEN entries IS NULL THEN 'unreadable' ELSE 'loaded' END"
+    # The planner sizes the files by their paths, and would broadcast them all.
+    files = files_at(listed.select("file_path").distinct()).hint("merge")
     decoded = pin(
-        listed.join(files_at(listed.select("file_path").distinct()), "file_path", "left")
+        listed.join(files, "file_path", "left")
         .withColumn("entries", list_entries(text))
         .selectExpr(*listed.columns, "entries", f"{status} AS status")
     )

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.sql import exprs, over
 from tidemark.joins import lookup
 from tidemark.schemas import API_RESPONSES, FILE_RESPONSES
-from tidemark.session import pin
+from tidemark.session import pin_as_table
 from tidemark.sources.tables import read_table
 
 MAX_ATTEMPTS = 5
@@ -60,7 +60,8 @@ class RecordedFiles:
 
     def download(self, requests: DataFrame) -> DataFrame:
         recency = f"row_number() {over(['url'], 'attempt DESC, response_id DESC')} AS recency"
-        return requests.join(self.replies.selectExpr("*", recency).where("recency = 1").drop("recency"), "url")
+        last = self.replies.selectExpr("*", recency).where("recency = 1").drop("recency")
+        return last.join(requests, "url")
 
 
 def recorded_transports(spark: SparkSession, data_dir: str) -> tuple[RecordedApi, RecordedFiles]:
@@ -123,7 +124,7 @@ def _exchange(requests: DataFrame, converse: Callable[[Iterator[dict]], Iterator
         for reply in converse(request for batch in batches for request in batch.to_pylist()):
             yield pa.RecordBatch.from_pylist([reply], arrow_schema)
 
-    return pin(requests.mapInArrow(run, schema))
+    return pin_as_table(requests.mapInArrow(run, schema))
 
 
 @dataclass(frozen=True)

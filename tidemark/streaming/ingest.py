@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame
 from tidemark.functions.sql import all_present, exprs
 from tidemark.joins import lookup
 from tidemark.operators.csv_series import parse_csv
-from tidemark.operators.ordering import first_per_key, highest_id, with_fresh_ids
+from tidemark.operators.ordering import highest_id, with_fresh_ids
 from tidemark.operators.parsing import of_format
 from tidemark.operators.payloads import BUILT_IN, Parsers, parse_payloads
 from tidemark.operators.points import PARSED, POINT, point_rejects
-from tidemark.operators.raw_store import unseen_bodies
+from tidemark.operators.raw_store import as_vintages, unseen_bodies
 from tidemark.operators.rejects import as_rejects
 from tidemark.operators.replies import classify, with_checksums
 from tidemark.operators.requests import api_entries
 from tidemark.operators.staging import COLUMNS, as_versions, incomplete_rows, merge_versions
 from tidemark.schemas import OBSERVATION, SERIES, STAGING_INDICATORS
 from tidemark.session import pin, together
-from tidemark.sources.envelopes import open_envelopes, seal_envelopes
+from tidemark.sources.envelopes import open_envelopes
 from tidemark.sources.store import Table
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.sinks import MergingTable, Stream, checkpoint_of
@@ -32,39 +32,36 @@ CURRENT_OBSERVATIONS = """
 LIVE_STAGING = f"{STAGING_INDICATORS}, first_turn struct<seq bigint>, last_turn struct<seq bigint>"
 
 
+def _judge(replies: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each reply's checksum and outcome. A sound reply to an invalid entry doesn't count as `ok`."""
+    valid = api_entries(catalog).selectExpr("entry_id", "true AS valid")
+    return lookup(classify(with_checksums(replies), catalog), valid, "entry_id", "left").selectExpr(
+        "response_id", "entry_id", "checksum", "IF(outcome != 'ok' OR valid, outcome, 'invalid_entry') AS outcome"
+    )
+
+
+def _unseen_vintages(judged: DataFrame, replies: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
+    unseen = unseen_bodies(judged.where("outcome = 'ok'"), stored).select("response_id", "checksum")
+    return as_vintages(with_fresh_ids(unseen, ["checksum"], highest_id(stored)), replies, catalog)
+
+
 def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame) -> Stream:
     """Append each body of a sound reply to the raw store once, and quarantine the other replies.
 
     The store's own checksums say what has been seen, so the stream keeps no state that could grow.
     """
     table = warehouse.table("raw_api")
-    valid = api_entries(catalog).selectExpr("entry_id", "true AS valid")
     # Adopted vintages have their checksums only inside their payloads, so those are dug out just once.
     adopted = pin(table.read().where("response_id IS NULL").select("id", "checksum"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stored = adopted.union(table.read().where("response_id IS NOT NULL").select("id", "checksum"))
-        judged = pin(
-            classify(with_checksums(batch), catalog)
-            .transform(lookup, valid, "entry_id", "left")
-            .selectExpr(
-                "response_id",
-                "entry_id",
-                "checksum",
-                "IF(outcome != 'ok' OR valid, outcome, 'invalid_entry') AS outcome",
-            )
-        )
+        judged = pin(_judge(batch, catalog))
         refused = as_rejects(judged.where("outcome != 'ok'"), "fetch", "outcome", ["response_id", "entry_id"])
-
-        def append_unseen() -> None:
-            unseen = unseen_bodies(judged.where("outcome = 'ok'"), stored).select("response_id", "checksum")
-            numbered = with_fresh_ids(unseen, ["checksum"], highest_id(stored))
-            table.append(
-                seal_envelopes(first_per_key(lookup(batch, numbered, "response_id"), ["response_id"], "id"), catalog)
-            )
-
         together(
-            warehouse.spark, append_unseen, lambda: warehouse.quarantine(refused.distinct(), tag=f"replies-{batch_id}")
+            warehouse.spark,
+            lambda: table.append(_unseen_vintages(judged, batch, catalog, stored)),
+            lambda: warehouse.quarantine(refused.distinct(), tag=f"replies-{batch_id}"),
         )
 
     return Stream(replies, write_batch, table.read, checkpoint_of(warehouse, "replies"))
