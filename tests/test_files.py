@@ -1,9 +1,14 @@
+import sys
 from datetime import date
+from types import SimpleNamespace
 
-from tests.made_up import csv_file, exact, frame, registered, sheet, stored, xlsx_file
+from tests.made_up import csv_file, exact, frame, registered, sheet, stored, write_tables, xlsx_file
 from tidemark.operators.csv_series import parse_csv
 from tidemark.operators.parsing import parse_files, summarize_files
-from tidemark.sources.workbooks import decode_workbooks
+from tidemark.plans.normalize import normalize
+from tidemark.queries import DEFAULT_RUN
+from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.workbooks import decode_workbooks, read_xls
 
 
 def test_csv_lines(spark):
@@ -100,3 +105,24 @@ def test_series_are_cut_out_of_worksheets_and_failures_named(spark):
         (2, 6, date(2024, 4, 1), -3),
         (3, 51, date(2024, 2, 15), 2),
     ]
+
+
+def test_binary_workbooks_reach_staging_through_a_reader(spark, tmp_path, monkeypatch):
+    # A made-up stand-in for xlrd, with its codes for empty, text, number, date and error cells.
+    lines = [[(0, ""), (1, "TEA")], [(1, "")], [(3, 45337.0), (2, 7.0)], [(3, 45366.0), (5, 42)]]
+    rows = [[SimpleNamespace(ctype=kind, value=value) for kind, value in line] for line in lines]
+    book = SimpleNamespace(datemode=0, sheets=lambda: [SimpleNamespace(name="Main", get_rows=lambda: rows)])
+    xlrd = SimpleNamespace(XL_CELL_TEXT=1, XL_CELL_NUMBER=2, XL_CELL_DATE=3, open_workbook=lambda **source: book)
+    monkeypatch.setitem(sys.modules, "xlrd", xlrd)
+    sheets = list(read_xls(b"opaque"))
+    assert sheets[0][1] == {(0, 1): "TEA", (2, 0): "2024-02-15 00:00:00", (2, 1): "7", (3, 0): "2024-03-15 00:00:00"}
+
+    folder = write_tables(
+        tmp_path,
+        file_registry=[registered("new.xls"), registered("decoded.xls", code_name="JAM")],
+        stored_files=[stored("new.xls", b"opaque"), stored("decoded.xls", b"opaque")],
+        sheet_cells=sheet("decoded.xls", [["", "JAM"], ["2024 Jan", "1"]]),
+    )
+    warehouse = normalize(Warehouse.scratch(spark, folder), DEFAULT_RUN, xls_reader=lambda content: sheets)
+    staged = warehouse.read("staging_indicators").select("code", "date", "value")
+    assert sorted(staged.collect()) == [("JAM", date(2024, 1, 1), 1), ("TEA", date(2024, 2, 15), 7)]

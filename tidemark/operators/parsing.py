@@ -17,7 +17,7 @@ from tidemark.operators.worksheets import EXTENSION, cells_of_format, parse_work
 from tidemark.schemas import FILE_INDICATOR, INDICATOR
 from tidemark.session import pin, pin_as_table
 from tidemark.sources.tables import spread
-from tidemark.sources.workbooks import decode_workbooks
+from tidemark.sources.workbooks import SheetReader, decode_workbooks
 
 WORKBOOK_FORMATS = (".xls", ".xlsx")
 FILE_FORMATS = (".csv", *WORKBOOK_FORMATS)
@@ -38,6 +38,13 @@ def files_of(registry: DataFrame, extension: str, files: DataFrame) -> DataFrame
     return files.join(of_format(registry, extension).select("file_path").distinct(), "file_path", "left_semi")
 
 
+def complete_xls_cells(xls_cells: DataFrame, files: DataFrame, read: SheetReader) -> DataFrame:
+    """The given cells, and those of the .xls files that nobody has decoded yet."""
+    pending = files.join(xls_cells.select("file_path").distinct(), "file_path", "left_anti")
+    decoded = decode_workbooks(spread(pending), ".xls", read).where("error IS NULL").drop("error")
+    return xls_cells.unionByName(pin_as_table(decoded))
+
+
 def parse_workbooks(registry: DataFrame, files: DataFrame, xls_cells: DataFrame) -> DataFrame:
     """The points of the registry's workbooks. Each .xlsx file in use is decoded once; .xls arrives decoded."""
     decoded = decode_workbooks(spread(files_of(registry, ".xlsx", files)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import case, exprs, struct
@@ -33,15 +33,17 @@ class Selection:
             catalog = catalog.where(F.lower("source").isin(list(self.sources)))
         return catalog
 
-    def of_store(self, vintages: DataFrame) -> DataFrame:
-        """The matching stored vintages, compared exactly so that the filter reaches the scan."""
+    def exact_filter(self) -> Column:
+        """The condition on stored rows. It compares exactly, so it reaches the scan."""
+        condition = F.col("source").isin(list(self.sources)) if self.sources else F.lit(True)
         if self.country:
-            vintages = vintages.where(F.col("country") == self.country)
+            condition &= F.col("country") == self.country
         if self.indicator:
-            vintages = vintages.where(F.col("indicator") == self.indicator)
-        if self.sources:
-            vintages = vintages.where(F.col("source").isin(list(self.sources)))
-        return vintages
+            condition &= F.col("indicator") == self.indicator
+        return condition
+
+    def of_store(self, vintages: DataFrame) -> DataFrame:
+        return vintages.where(self.exact_filter())
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([(1, self.country, None, self.indicator, list(self.sources))], RUN_SELECTIONS)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import instant
 from tidemark.functions.footnotes import footnote_text
@@ -72,11 +73,21 @@ def merge_versions(versions: DataFrame, key: Sequence[str] = STAGING_KEY) -> Dat
     )
 
 
-def upsert(staging: DataFrame, rows: DataFrame, order: Sequence[str], key: Sequence[str] = STAGING_KEY) -> DataFrame:
-    """Staging after applying the complete `rows` in `order`. Known keys keep their id and labels."""
-    merged = merge_versions(as_versions(staging, rows, order), key).select(*COLUMNS)
+def upsert(
+    staging: DataFrame,
+    rows: DataFrame,
+    order: Sequence[str],
+    key: Sequence[str] = STAGING_KEY,
+    reach: Column | None = None,
+) -> DataFrame:
+    """Staging after applying the complete `rows` in `order`. Known keys keep their id and labels.
+
+    `reach` is a condition on the key that all `rows` meet. Stored rows outside it pass by without a shuffle.
+    """
+    reach = F.lit(True) if reach is None else reach
+    merged = merge_versions(as_versions(staging.where(reach), rows, order), key).select(*COLUMNS)
     inserted = with_fresh_ids(merged.where("id IS NULL"), key, highest_id(staging))
-    return merged.where("id IS NOT NULL").unionByName(inserted)
+    return merged.where("id IS NOT NULL").unionByName(inserted).union(staging.where(~reach).select(*COLUMNS))
 
 
 def with_footnote_text(staging: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.parsing import RawStores
+from tidemark.operators.parsing import RawStores, complete_xls_cells
 from tidemark.operators.payloads import BUILT_IN, Parsers
 from tidemark.operators.points import point_rejects
 from tidemark.operators.raw_store import latest
@@ -15,6 +16,7 @@ from tidemark.plans.run import Run
 from tidemark.schemas import STAGING_KEY
 from tidemark.session import pin, together
 from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.workbooks import XLS_READER, SheetReader
 
 # Where vintages write to the same key, files come before payloads, and the later row of a vintage wins.
 WRITE_ORDER = ("store = 'api' AS is_payload", "indicator", "pos")
@@ -30,7 +32,13 @@ def latest_vintages(warehouse: Warehouse, run: Run) -> tuple[DataFrame, DataFram
     return latest(payloads), latest(registry, run.policy.file_key)
 
 
-def normalize(warehouse: Warehouse, run: Run, persist: bool = True, parsers: Parsers = BUILT_IN) -> Warehouse:
+def normalize(
+    warehouse: Warehouse,
+    run: Run,
+    persist: bool = True,
+    parsers: Parsers = BUILT_IN,
+    xls_reader: SheetReader | None = XLS_READER,
+) -> Warehouse:
     """Parse the latest vintage of every selected indicator and upsert its observations.
 
     Vintages and points that can't be read go to the quarantine while the rest continue. Without `persist`
@@ -38,8 +46,10 @@ def normalize(warehouse: Warehouse, run: Run, persist: bool = True, parsers: Par
     """
     warehouse = warehouse if persist else warehouse.draft()
     payloads, registry = latest_vintages(warehouse, run)
-    stores = RawStores(payloads, registry, pin(warehouse.files(registry)), warehouse.read("sheet_cells"))
-    points = pin(stores.parse(parsers))
+    files, xls_cells = pin(warehouse.files(registry)), warehouse.read("sheet_cells")
+    if xls_reader:
+        xls_cells = complete_xls_cells(xls_cells, files, xls_reader)
+    points = pin(RawStores(payloads, registry, files, xls_cells).parse(parsers))
     rows = conform(points, run.at)
     rejects = point_rejects(points, ["store", "id"]).union(incomplete_rows(rows))
 
@@ -48,7 +58,9 @@ def normalize(warehouse: Warehouse, run: Run, persist: bool = True, parsers: Par
 
     def store() -> None:
         staging = warehouse.table("staging_indicators")
-        staging.replace(upsert(staging.read(), rows, WRITE_ORDER, run.policy.staging_key))
+        # Another indicator's rows can be written to, but never another country's or publisher's.
+        reach = replace(run.selection, indicator=None).exact_filter()
+        staging.replace(upsert(staging.read(), rows, WRITE_ORDER, run.policy.staging_key, reach))
 
     if run.policy.strict and not rejects.isEmpty():
         set_aside()

@@ -1,6 +1,6 @@
-"""Decode .xlsx workbooks, which Spark has no reader for, into a long table of cells.
+"""Decode workbooks, which Spark has no reader for, into a long table of cells.
 
-Only the unzipping happens in Python, one workbook at a time on the executors. Finding series in the cells
+Only the unpacking happens in Python, one workbook at a time on the executors. Finding series in the cells
 is left to `operators.worksheets`.
 """
 
@@ -11,8 +11,9 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
+from importlib.util import find_spec
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ from pyspark.sql import DataFrame
 
 from tidemark.schemas import SHEET_CELLS
 
+# Gives a workbook's sheets in tab order: each one's name, and its non-empty cells by (row, column).
+SheetReader = Callable[[bytes], Iterable[tuple[str, dict[tuple[int, int], str]]]]
+
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -42,15 +46,25 @@ def _string(item: Element) -> str:
     return "".join(part.text or "" for part in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789").upper():
+    for letter in address.rstrip("0123456789").upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
+def _date_text(digits: str, from_1904: bool) -> str:
+    try:
+        days = float(digits)
+        # The 1900 system counts a 29 February 1900 that never was.
+        epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if days < 60 else 30)
+        return (epoch + timedelta(seconds=round(days * 86_400))).isoformat(" ")
+    except (ValueError, OverflowError):
+        return digits
+
+
 class _Workbook:
-    """The parts of an open workbook that are needed to read its cells as text."""
+    """The parts of an open .xlsx workbook that are needed to read its cells as text."""
 
     def __init__(self, content: bytes):
         self.archive = zipfile.ZipFile(io.BytesIO(content))
@@ -80,15 +94,6 @@ class _Workbook:
         formats = styles.iterfind("{*}cellXfs/{*}xf")
         return {str(style) for style, item in enumerate(formats) if is_date.get(int(item.get("numFmtId", 0)))}
 
-    def _date_text(self, digits: str) -> str:
-        try:
-            days = float(digits)
-            # The 1900 system counts a 29 February 1900 that never was.
-            epoch = datetime(1904, 1, 1) if self.from_1904 else datetime(1899, 12, 31 if days < 60 else 30)
-            return (epoch + timedelta(seconds=round(days * 86_400))).isoformat(" ")
-        except (ValueError, OverflowError):
-            return digits
-
     def _text(self, cell: Element, namespace: str) -> str:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
@@ -102,9 +107,10 @@ class _Workbook:
             return "true" if stored == "1" else "false"
         if kind == "d":
             return stored[:19].replace("T", " ") if "T" in stored else f"{stored} 00:00:00"
-        return self._date_text(stored) if kind == "n" and cell.get("s", "0") in self.date_styles else stored
+        is_date = kind == "n" and cell.get("s", "0") in self.date_styles
+        return _date_text(stored, self.from_1904) if is_date else stored
 
-    def _grid(self, part: str) -> dict[tuple[int, int], str]:
+    def grid(self, part: str) -> dict[tuple[int, int], str]:
         grid, row_number = {}, 0
         for _, row in iterparse(self.archive.open(part)):
             if row.tag.rpartition("}")[2] != "row":
@@ -118,20 +124,51 @@ class _Workbook:
             row.clear()
         return grid
 
-    def cells(self) -> Iterator[tuple]:
-        for sheet_idx, (name, part) in enumerate(self.sheets):
-            grid = self._grid(part)
-            row_idx = {row: place for place, row in enumerate(sorted({row for row, _ in grid}))}
-            col_idx = {column: place for place, column in enumerate(sorted({column for _, column in grid}))}
-            for (row, column), text in grid.items():
-                yield name, sheet_idx, row_idx[row], col_idx[column], text, None
+
+def read_xlsx(content: bytes) -> Iterator[tuple[str, dict]]:
+    book = _Workbook(content)
+    return ((name, book.grid(part)) for name, part in book.sheets)
+
+
+def read_xls(content: bytes) -> Iterator[tuple[str, dict]]:
+    """The older binary format, through the optional xlrd package."""
+    import xlrd
+
+    try:
+        book = xlrd.open_workbook(file_contents=content, logfile=io.StringIO())
+    except Exception as damage:
+        # xlrd reports damage through many unrelated types.
+        raise ValueError(str(damage)) from damage
+
+    def text(cell: xlrd.sheet.Cell) -> str:
+        if cell.ctype == xlrd.XL_CELL_DATE:
+            return _date_text(repr(cell.value), book.datemode == 1)
+        return repr(cell.value).removesuffix(".0") if cell.ctype == xlrd.XL_CELL_NUMBER else cell.value
+
+    shown = (xlrd.XL_CELL_TEXT, xlrd.XL_CELL_NUMBER, xlrd.XL_CELL_DATE)
+    for sheet in book.sheets():
+        cells = ((row, column, cell) for row, line in enumerate(sheet.get_rows()) for column, cell in enumerate(line))
+        yield sheet.name, {
+            (row, column): text(cell) for row, column, cell in cells if cell.ctype in shown and text(cell)
+        }
+
+
+XLS_READER: SheetReader | None = read_xls if find_spec("xlrd") else None
+
+
+def _cells(sheets: Iterable[tuple[str, dict]]) -> Iterator[tuple]:
+    for sheet_idx, (name, grid) in enumerate(sheets):
+        row_idx = {row: place for place, row in enumerate(sorted({row for row, _ in grid}))}
+        col_idx = {column: place for place, column in enumerate(sorted({column for _, column in grid}))}
+        for (row, column), text in grid.items():
+            yield name, sheet_idx, row_idx[row], col_idx[column], text, None
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], read: SheetReader) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(*batch.columns):
             try:
-                cells = list(_Workbook(content.as_py()).cells())
+                cells = list(_cells(read(content.as_py())))
             except _DAMAGE as damage:
                 cells = [(None, None, None, None, None, f"{type(damage).__name__}: {damage}")]
             for start in range(0, len(cells), _CELLS_PER_BATCH):
@@ -140,11 +177,11 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.repeat(path, len(piece)), *columns], names=["file_path", *_CELL_TYPES])
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """One row per non-empty cell of every .xlsx file, or a single row with an `error` for a damaged file.
+def decode_workbooks(files: DataFrame, extension: str = ".xlsx", read: SheetReader = read_xlsx) -> DataFrame:
+    """One row per non-empty cell of every file with the extension, or one row with an `error` for a damaged file.
 
     Rows and columns are numbered from 0 without the wholly empty ones. Numbers keep their stored digits,
     except that those formatted as dates become `yyyy-MM-dd HH:mm:ss`.
     """
-    workbooks = files.where("endswith(lower(file_path), '.xlsx')").select("file_path", "content")
-    return workbooks.mapInArrow(_decode, f"{SHEET_CELLS}, error string")
+    workbooks = files.where(f"endswith(lower(file_path), '{extension}')").select("file_path", "content")
+    return workbooks.mapInArrow(lambda batches: _decode(batches, read), f"{SHEET_CELLS}, error string")
