@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.schemas import FILE_REGISTRY
+from tidemark.sources.folders import limit_listing_tasks
 from tidemark.sources.tables import spread
 
 # An API record carries its envelope as the stored text, which a restore then gets back byte for byte.
@@ -29,4 +30,5 @@ def write_export(payloads: DataFrame, registry: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an export. A damaged line fails the read rather than turning into nulls."""
+    limit_listing_tasks(spark)
     return spark.read.schema(RECORD).options(**_OPTIONS, mode="FAILFAST", recursiveFileLookup=True).json(folder)

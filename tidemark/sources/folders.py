@@ -12,13 +12,15 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemark.session import scratch_folder
 from tidemark.sources.filesystem import Location
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _EMPTY_NAME = "%00"
 _LONGEST_NAME = 255
 _BYTES_PER_BATCH = 16 << 20
@@ -120,7 +122,14 @@ def open_files(paths: DataFrame, folder: str, with_content: bool = True) -> Data
     return paths.select("file_path").repartition(tasks).mapInArrow(fetch, "file_path string, content binary")
 
 
-def _load(reader, spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Unless the session says otherwise, list paths in one task per core. Spark's default is one per path."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    limit_listing_tasks(spark)
     root = Location(spark, folder).qualified()
     files = reader.format("binaryFile").schema(_LISTING).load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
     relative = f"substr(path, {len(root) + 2})"
