@@ -24,6 +24,7 @@ _LEAD_LAG = """
 
 def rank_countries(staging: DataFrame) -> DataFrame:
     """Rank the countries that report an indicator by its year-on-year growth, to six places, in each month."""
+    # A league has one row per country, however many series there are.
     league = ["indicator", "month_no"]
     return (
         monthly_values(staging, _NATIONAL)

@@ -25,7 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a small stored table out over all cores, ahead of heavy work per row. Large ones aren't moved.
 
-    Parquet can't be split below a row group, so a table of a few small files would keep most cores idle.
+    Parquet can't be split below a row group, so a table of a few small files would keep most cores idle. Pinned
+    rows have no files to judge by, and are always dealt out.
     """
     spark, files = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
