@@ -106,6 +106,7 @@ def test_a_nightly_run_that_is_stopped_at_every_stage_ends_like_any_other(spark,
 
 def test_a_selective_dry_run_touches_only_its_country_in_a_draft(spark, small_dir, tmp_path):
     warehouse = Warehouse.open(spark, str(tmp_path), small_dir)
+    before = set(tmp_path.iterdir())
     run = replace(DEFAULT_RUN, selection=Selection(country="xav"))
     draft = normalize(ingest(warehouse, *inputs(spark, small_dir), run, persist=False), run, persist=False)
     added = (
@@ -115,7 +116,7 @@ def test_a_selective_dry_run_touches_only_its_country_in_a_draft(spark, small_di
     )
     written = draft.read("staging_indicators").where("year(processed) = 2026")
     assert added.select("country").distinct().collect() == written.select("country").distinct().collect() == [("xav",)]
-    assert list(tmp_path.iterdir()) == []
+    assert set(tmp_path.iterdir()) == before
 
 
 def test_nothing_is_parsed_if_every_fetch_failed(spark, tmp_path):

@@ -50,6 +50,7 @@ def test_trend_solves_the_penalised_least_squares(spark, folder):
 
 @pytest.mark.parametrize("series_per_shard", [8192, 1])
 def test_common_factor_is_the_first_principal_component(spark, folder, series_per_shard):
+    found = common_factors(read_table(spark, folder, "staging_indicators"), series_per_shard=series_per_shard).collect()
     by_country, wanted = defaultdict(list), []
     for name, own in eligible_changes(folder).items():
         by_country[name[2]].append(own)
@@ -58,12 +59,14 @@ def test_common_factor_is_the_first_principal_component(spark, folder, series_pe
             months, matrix = centred_matrix(series)
             matrix /= np.array([np.std(list(own.values())) for own in series])[:, None]
             strengths, components = np.linalg.eigh(matrix.T @ matrix)
-            factor = components[:, -1] * np.sign((matrix @ components[:, -1]).sum())
+            # Where the series cancel out, both signs meet the rule.
+            returned = np.array([row.factor for row in sorted(found) if row.country == country])
+            assert (matrix @ returned).sum() > -1e-9
+            factor = components[:, -1] * np.sign(components[:, -1] @ returned)
             share = strengths[-1] / sum(map(len, series))
             wanted += [(country, day, value, len(series), share) for day, value in zip(months, factor)]
-    found = common_factors(read_table(spark, folder, "staging_indicators"), series_per_shard=series_per_shard)
     assert wanted
-    assert_same_rows(found.collect(), wanted, tolerance=1e-7)
+    assert_same_rows(found, wanted, tolerance=1e-7)
 
 
 def check_neighbours(found, folder):

@@ -14,6 +14,7 @@ from tidemark.sources.envelopes import open_envelopes
 from tidemark.sources.exports import read_export, write_export
 from tidemark.sources.folders import read_folder, unpack
 from tidemark.sources.store import Table
+from tidemark.sources.warehouse import Warehouse
 
 
 def ids(rows):
@@ -43,6 +44,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert ids(table.replace(spark.range(1), "second").read()) == [0]
 
 
+def test_a_warehouse_remembers_the_data_it_was_started_from(spark, tmp_path, small_dir, data_dir):
+    adopted = Warehouse.open(spark, str(tmp_path), small_dir).read("raw_api").count()
+    assert Warehouse.open(spark, str(tmp_path)).read("raw_api").count() == adopted > 0
+    with pytest.raises(ValueError, match="was started from"):
+        Warehouse.open(spark, str(tmp_path), data_dir)
+
+
 def test_any_path_round_trips_and_stays_inside_its_folder(spark, tmp_path):
     paths = ["a/b.csv", "../up", "/rooted", "_hidden/.dot", "a//b", "Öl & gas/x+y 100%.gz", "c:[*]{1}", "k=v/%41"]
     files = [stored(path, path.encode()) for path in paths]

@@ -120,6 +120,7 @@ def _run_stage(warehouse: Warehouse, options: argparse.Namespace, run: Run) -> N
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the stage that the arguments name, in the active session or a new one."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.recorded and not options.data:

@@ -34,6 +34,7 @@ def validate(catalog: DataFrame) -> DataFrame:
 
 
 def valid_entries(catalog: DataFrame) -> DataFrame:
+    """The entries that break no rule."""
     return catalog.where(f"{VIOLATIONS} = ''")
 
 

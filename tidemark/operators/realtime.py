@@ -35,6 +35,7 @@ def coded(loads: DataFrame) -> DataFrame:
 
 
 def per_observation(loads: DataFrame, *aggregates: str) -> DataFrame:
+    """One row per observation, with `aggregates` over all its sightings."""
     return coded(loads).groupBy(*OBSERVATION).agg(*exprs(*aggregates))
 
 

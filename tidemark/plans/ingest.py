@@ -119,6 +119,7 @@ def ingest(
 
 
 def fetched_anything(warehouse: Warehouse, run: Run) -> bool:
+    """Whether any of the run's fetches succeeded."""
     return not warehouse.table("run_summary").read_tagged(run.id).where("succeeded > 0").isEmpty()
 
 

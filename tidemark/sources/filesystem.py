@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +26,14 @@ class Location:
     def make_folder(self) -> None:
         self._storage.mkdirs(self._path)
 
-    def touch(self) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._storage.create(self._path, False).close()
+    def write_note(self, text: str = "") -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._storage.create(self._path, False)) as file:
+            file.write(text.encode())
+
+    def read_note(self) -> str:
+        with closing(self._storage.open(self._path)) as file:
+            return bytes(file.readAllBytes()).decode()
 
     def matches(self) -> Iterator[str]:
         """The names that fit the path as a glob pattern, greatest first. Each is fetched only when asked for."""

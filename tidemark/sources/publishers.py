@@ -37,17 +37,23 @@ KEY_PARAMETERS = {"bls": "registrationkey", "fred": "api_key", "bea": "UserID"}
 
 
 class ApiTransport(Protocol):
+    """A way to reach the JSON publishers."""
+
     def send(self, requests: DataFrame) -> DataFrame:
         """For rendered requests, one `API_RESPONSES` row per attempt. Reading it again sends nothing."""
 
 
 class FileTransport(Protocol):
+    """A way to reach the file publisher."""
+
     def download(self, requests: DataFrame) -> DataFrame:
         """For each `url` and `validator` (an ETag, or empty), the validator and its last `FILE_RESPONSES` row."""
 
 
 @dataclass(frozen=True)
 class RecordedApi:
+    """Answers a request with all of its entry's recorded replies, from every run."""
+
     replies: DataFrame
 
     def send(self, requests: DataFrame) -> DataFrame:
@@ -56,6 +62,8 @@ class RecordedApi:
 
 @dataclass(frozen=True)
 class RecordedFiles:
+    """Answers a request with the last reply recorded for its URL."""
+
     replies: DataFrame
 
     def download(self, requests: DataFrame) -> DataFrame:

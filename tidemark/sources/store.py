@@ -103,5 +103,5 @@ class Table:
             number = next((int(write.number) + 1 for write in self._writes()), 0)
             write = _Write(f"{number:010d}", kind, uuid.uuid4().hex[:8], tag or "untagged")
             self._conform(rows).write.parquet(f"{self.path}/{write.name}")
-            Location(self.spark, f"{self.path}/_writes/{write.name}").touch()
+            Location(self.spark, f"{self.path}/_writes/{write.name}").write_note()
         return self

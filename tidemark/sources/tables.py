@@ -14,6 +14,7 @@ ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file, or folder of files, that holds a table."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +46,23 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, data_dir: str | None = None) -> Warehouse:
-        """The warehouse at `root`, on top of whichever input tables `data_dir` holds."""
-        return cls(spark, root, lambda name: _existing_table(spark, data_dir, name))
+        """The warehouse at `root`, on top of whichever input tables `data_dir` holds.
+
+        Ids and checksums depend on those tables, so the warehouse remembers its data folder and refuses another.
+        """
+        note = Location(spark, f"{root}/_data_dir")
+        given = Location(spark, data_dir).qualified() if data_dir else ""
+        if not note.exists():
+            note.write_note(given)
+        adopted = note.read_note()
+        if given and given != adopted:
+            raise ValueError(f"{root} was started from {adopted or 'no data folder'}, not from {given}")
+        return cls(spark, root, partial(_existing_table, spark, adopted))
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str | None = None) -> Warehouse:
         """A new warehouse in the session's shared folder."""
-        return cls.open(spark, scratch_folder(spark, "warehouse"), data_dir)
+        return cls(spark, scratch_folder(spark, "warehouse"), partial(_existing_table, spark, data_dir))
 
     def draft(self) -> Warehouse:
         """A scratch warehouse that starts from this one, for a run whose results aren't to be kept."""

@@ -126,6 +126,7 @@ class _Workbook:
 
 
 def read_xlsx(content: bytes) -> Iterator[tuple[str, dict]]:
+    """The zipped XML format, with the standard library alone."""
     book = _Workbook(content)
     return ((name, book.grid(part)) for name, part in book.sheets)
 

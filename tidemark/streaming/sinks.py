@@ -70,6 +70,7 @@ class Stream:
 
 
 def checkpoint_of(warehouse: Warehouse, name: str) -> str:
+    """Where a stream keeps its progress: next to its results, so that the two stay together."""
     return f"{warehouse.root}/checkpoints/{name}"
 
 
