@@ -130,8 +130,11 @@ def inventory(staging: DataFrame) -> DataFrame:
     per_series = staging.groupBy(*SERIES, "category", "indicator").agg(
         *exprs("count(*) AS found", "count(value) AS valued", "min(date) AS oldest", "max(date) AS newest")
     )
+    # The row of zeros gives even an empty table its grand total.
+    zeros = staging.sparkSession.sql("SELECT 0L AS found, 0L AS valued")
     return (
         per_series.selectExpr("*", f"struct({', '.join(SERIES)}) AS series")
+        .unionByName(zeros, allowMissingColumns=True)
         .rollup(*levels)
         .agg(
             *exprs(
@@ -144,6 +147,7 @@ def inventory(staging: DataFrame) -> DataFrame:
                 "max(newest) AS last_date",
             )
         )
+        .where("depth = 0 OR row_count > 0")
         .selectExpr(
             "depth",
             *(f"coalesce({name}, 'all') AS {name}" for name in levels),
