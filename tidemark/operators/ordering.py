@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 
 from tidemark.functions.calendar import utc_date
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, over, struct
+from tidemark.joins import lookup
 from tidemark.session import pin
 
 # One task sorts this many rows in a second or two. A key of that size shows about `SAMPLED_ROWS` in the sample.
@@ -108,6 +109,24 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     return ordered.selectExpr("* EXCEPT (_part, _serial)", f"_serial + {shift} AS {name}")
 
 
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Number each key's rows from 1. `order` should leave no ties, and `rows` is read twice.
+
+    Crowded keys are numbered all through, over many tasks, and then each key's first number is taken off.
+    """
+    ordinary, crowded = split_crowded(rows, keys, crowded_rows)
+    numbered = ordinary.selectExpr("*", f"bigint(row_number() {over(keys, ', '.join(order))}) AS {name}")
+    if crowded is None:
+        return numbered
+    through = number_rows(crowded, [*keys, *order], "_row").selectExpr("*", f"{struct(keys)} AS _key")
+    firsts = through.groupBy("_key").agg(*exprs("min(_row) AS _first"))
+    return numbered.unionByName(
+        lookup(through, firsts, "_key").selectExpr("* EXCEPT (_key, _row, _first)", f"_row - _first + 1 AS {name}")
+    )
+
+
 def highest_id(table: DataFrame) -> int:
     """The greatest `id` in use, or 0 in an empty table."""
     return table.selectExpr("coalesce(max(id), 0)").first()[0]

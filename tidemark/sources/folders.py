@@ -32,7 +32,8 @@ def _escape(name: str) -> str:
     return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
 
 
-def _open_folder(folder: str) -> tuple[FileSystem, str]:
+def open_folder(folder: str) -> tuple[FileSystem, str]:
+    """For use in a task: the storage that holds a qualified folder, and the folder's path there."""
     if folder.startswith("file:"):
         return LocalFileSystem(), folder.removeprefix("file:")
     return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
@@ -75,7 +76,7 @@ def write_file(spark: SparkSession, folder: str, file_path: str, content: str) -
 
     @F.arrow_udf("boolean")
     def write(paths: pa.Array, contents: pa.Array) -> pa.Array:
-        storage, root = _open_folder(target)
+        storage, root = open_folder(target)
         written = [
             _write_whole(storage, root, path.as_py(), data.as_buffer()) if data.is_valid else None
             for path, data in zip(paths, contents)
@@ -106,7 +107,7 @@ def open_files(paths: DataFrame, folder: str, with_content: bool = True) -> Data
     target = Location(paths.sparkSession, folder).qualified()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _open_folder(target)
+        storage, root = open_folder(target)
         found, held = [], 0
         for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
             if location := _find(storage, root, path):
