@@ -1,7 +1,9 @@
 """Each stream gets its table in shuffled pieces, is stopped with a batch half done, and must still end right."""
 
 import json
+import os
 import random
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -28,8 +30,8 @@ def pieces(data_dir, name):
     return [table.take(rows) for rows in (order[0::3], order[1::3], order[2::3] + order[0::9])]
 
 
-def deliver_with_a_stop(make_stream, deliveries):
-    """Fail after the second batch is stored but before Spark knows, then resume and take the third."""
+def deliver_with_a_stop(make_stream, deliveries, folder):
+    """Fail after the second batch is stored but before Spark knows, then resume and take a third that is a year old."""
     stream = make_stream()
 
     def stop_after_storing(batch, batch_id):
@@ -41,7 +43,11 @@ def deliver_with_a_stop(make_stream, deliveries):
     deliveries[1]()
     with pytest.raises(StreamingQueryException, match="stopped"):
         replace(stream, write_batch=stop_after_storing).catch_up()
+    earlier = set(folder.rglob("*"))
     deliveries[2]()
+    for path in folder.rglob("*"):
+        if path not in earlier:
+            os.utime(path, (time.time() - 365 * 86_400,) * 2)
     return make_stream().catch_up()
 
 
@@ -59,7 +65,7 @@ def run_in_pieces(spark, small_dir, tmp_path):
             lambda piece=piece, place=place: pq.write_table(piece, folder / f"{place}.parquet")
             for place, piece in enumerate(pieces(small_dir, name))
         ]
-        return deliver_with_a_stop(lambda: make_stream(stream_table(spark, str(tmp_path), name)), deliveries)
+        return deliver_with_a_stop(lambda: make_stream(stream_table(spark, str(tmp_path), name)), deliveries, tmp_path)
 
     return run
 
@@ -109,7 +115,7 @@ def test_csv_landing(spark, warehouse, small_dir, tmp_path):
         for piece in pieces(small_dir, "stored_files")
     ]
     result = deliver_with_a_stop(
-        lambda: ingest.observe_csv_files(warehouse, watch_folder(spark, str(tmp_path))), deliveries
+        lambda: ingest.observe_csv_files(warehouse, watch_folder(spark, str(tmp_path))), deliveries, tmp_path
     )
     check(
         result.selectExpr(*OBSERVATION, "value", "vintage_id AS registry_id"), small_dir, streams_sql.STREAM_CSV_LANDING

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.schemas import FILE_REGISTRY
-from tidemark.sources.folders import limit_listing_tasks
+from tidemark.sources.folders import folder_label, limit_listing_tasks
 from tidemark.sources.tables import spread
 
 # An API record carries its envelope as the stored text, which a restore then gets back byte for byte.
@@ -24,7 +24,7 @@ def write_export(payloads: DataFrame, registry: DataFrame, folder: str) -> None:
         .to(StructType.fromDDL(RECORD))
     )
     # The folder name is only a label: each record keeps its exact country. Rebalancing splits a large country.
-    labelled = records.selectExpr("*", f"left(url_encode(country), 64) AS {_FOLDER}")
+    labelled = records.selectExpr("*", f"{folder_label('country')} AS {_FOLDER}")
     spread(labelled.hint("rebalance", _FOLDER), _FOLDER).write.options(**_OPTIONS).partitionBy(_FOLDER).json(folder)
 
 

@@ -7,6 +7,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files dated a week before its newest one, as moved or restored files often are.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
 
 class Location:
     """A path on any storage that the session can reach."""

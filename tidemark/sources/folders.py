@@ -2,10 +2,13 @@
 
 Paths come from catalogs that people edit. Each part of a path is percent-escaped on disk, so no name can
 leave the folder, hide from Spark's listing or trip over a file system's rules; reading undoes the escapes.
+A name too long for a file system continues in nested folders. Where even the whole path is too long, the file is
+named by a digest, and starts with a line that holds its path.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -17,12 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tidemark.session import scratch_folder
-from tidemark.sources.filesystem import Location
+from tidemark.sources.filesystem import ANY_FILE_AGE, Location
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _EMPTY_NAME = "%00"
 _LONGEST_NAME = 255
+_LONGEST_PATH = 3500
+_NAME_PIECE = 240
+
+# No escaped name holds an @, so these can't be mistaken for part of one.
+_CONTINUED = "@/@"
+_HEADED = "@@"
+
 _BYTES_PER_BATCH = 16 << 20
 _FILE = pa.schema({"file_path": pa.string(), "content": pa.binary()})
 
@@ -39,63 +49,74 @@ def open_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def _fits(names: list[str]) -> bool:
-    return all(len(name.encode()) <= _LONGEST_NAME for name in names)
+def _stored_as(file_path: str) -> tuple[str, bytes]:
+    """A file's path on disk, and the header that precedes its content there."""
+    names = [_escape(name) for name in file_path.split("/")]
+    # Names are cut from the end, which keeps their extension in one piece.
+    nested = "/".join(
+        _CONTINUED.join(name[max(end - _NAME_PIECE, 0) : end] for end in reversed(range(len(name), 0, -_NAME_PIECE)))
+        if len(name) > _LONGEST_NAME
+        else name
+        for name in names
+    )
+    if len(nested) <= _LONGEST_PATH:
+        return nested, b""
+    return _HEADED + hashlib.sha256(nested.encode()).hexdigest() + names[-1][-32:], f"{nested}\n".encode()
 
 
-def _read_whole(storage: FileSystem, location: str) -> bytes:
+def _read_whole(storage: FileSystem, location: str, skip: int) -> bytes:
     with storage.open_input_file(location) as file:
+        file.seek(skip)
         return file.read()
 
 
-def _write_whole(storage: FileSystem, root: str, file_path: str, content: pa.Buffer) -> bool:
-    names = [_escape(name) for name in file_path.split("/")]
-    if not _fits(names):
-        return False
-    parent = "/".join([root, *names[:-1]])
+def _write_whole(storage: FileSystem, root: str, file_path: str, content: pa.Buffer) -> int:
+    stored, header = _stored_as(file_path)
+    parent = f"{root}/{stored}".rpartition("/")[0]
     partial = f"{parent}/.{uuid.uuid4().hex}.part"
     storage.create_dir(parent)
     try:
         with storage.open_output_stream(partial, compression=None) as output:
+            output.write(header)
             output.write(content)
-        storage.move(partial, f"{parent}/{names[-1]}")
+        storage.move(partial, f"{root}/{stored}")
     except BaseException:
         if storage.get_file_info(partial).is_file:
             storage.delete_file(partial)
         raise
-    return True
+    return len(content)
 
 
 def write_file(spark: SparkSession, folder: str, file_path: str, content: str) -> Column:
-    """Write each row's content from its executor: true if written, false if the name is too long to store.
+    """Write each row's content from its executor, and give its size.
 
     Null content writes nothing and gives null. A file gets its name only once it is complete, and a retried
     task writes the same bytes to the same name.
     """
     target = Location(spark, folder).qualified()
 
-    @F.arrow_udf("boolean")
+    @F.arrow_udf("bigint")
     def write(paths: pa.Array, contents: pa.Array) -> pa.Array:
         storage, root = open_folder(target)
         written = [
             _write_whole(storage, root, path.as_py(), data.as_buffer()) if data.is_valid else None
             for path, data in zip(paths, contents)
         ]
-        return pa.array(written, pa.bool_())
+        return pa.array(written, pa.int64())
 
     return write.asNondeterministic()(F.expr(file_path), F.expr(content))
 
 
-def _find(storage: FileSystem, root: str, file_path: str) -> str | None:
-    """Where a file is stored: under its escaped name or, if a person put it there, under its plain one."""
-    names = file_path.split("/")
-    spellings = [[_escape(name) for name in names]]
-    if names not in spellings and not {"", ".", ".."} & set(names) and "\0" not in file_path:
-        spellings.append(names)
-    for spelling in spellings:
-        location = "/".join([root, *spelling])
-        if _fits(spelling) and storage.get_file_info(location).is_file:
-            return location
+def _find(storage: FileSystem, root: str, file_path: str) -> tuple[str, int] | None:
+    """Where a file's content starts: under its escaped name or, if a person put it there, under its plain one."""
+    stored, header = _stored_as(file_path)
+    spellings, names = {stored: len(header)}, file_path.encode().split(b"/")
+    fits = max(map(len, names)) <= _LONGEST_NAME and len(file_path.encode()) <= _LONGEST_PATH
+    if fits and not {b"", b".", b".."} & set(names) and "\0" not in file_path:
+        spellings[file_path] = 0
+    for spelling, skip in spellings.items():
+        if storage.get_file_info(f"{root}/{spelling}").is_file:
+            return f"{root}/{spelling}", skip
     return None
 
 
@@ -111,7 +132,7 @@ def open_files(paths: DataFrame, folder: str, with_content: bool = True) -> Data
         found, held = [], 0
         for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
             if location := _find(storage, root, path):
-                found.append({"file_path": path, "content": _read_whole(storage, location) if with_content else None})
+                found.append({"file_path": path, "content": _read_whole(storage, *location) if with_content else None})
                 held += len(path) + len(found[-1]["content"] or b"")
             if held > _BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(found, _FILE)
@@ -134,9 +155,13 @@ def _load(reader: DataFrameReader | DataStreamReader, spark: SparkSession, folde
     root = Location(spark, folder).qualified()
     files = reader.format("binaryFile").schema(_LISTING).load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
     relative = f"substr(path, {len(root) + 2})"
-    unescaped = f"try_url_decode(replace(replace({relative}, '+', '%2B'), '{_EMPTY_NAME}'))"
-    return files.selectExpr(
-        f"coalesce({unescaped}, {relative}) AS file_path", "modificationTime AS modified_at", "content"
+    header = "substring_index(CAST(content AS string), '\\n', 1)"
+    stored = f"coalesce(header, {relative})"
+    unescaped = f"try_url_decode(replace(replace(replace({stored}, '{_CONTINUED}'), '+', '%2B'), '{_EMPTY_NAME}'))"
+    return files.selectExpr("*", f"IF(startswith({relative}, '{_HEADED}'), {header}, NULL) AS header").selectExpr(
+        f"coalesce({unescaped}, {relative}) AS file_path",
+        "modificationTime AS modified_at",
+        "IF(header IS NULL, content, substr(content, length(header) + 2)) AS content",
     )
 
 
@@ -149,7 +174,7 @@ def watch_folder(
     spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_folder` as a stream of the files that land."""
-    reader = spark.readStream
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _load(reader, spark, folder, pattern)
@@ -161,7 +186,12 @@ def unpack(archive: DataFrame, folder: str | None = None) -> str:
     folder = folder or scratch_folder(spark, "files")
     Location(spark, folder).make_folder()
     written = write_file(spark, folder, "file_path", "CAST(content AS binary)")
-    refused = archive.select(written.alias("written")).where("NOT written").count()
-    if refused:
-        raise ValueError(f"{refused} files have names too long for a file system")
+    archive.select(written).write.format("noop").mode("append").save()
     return folder
+
+
+def folder_label(text: str) -> str:
+    """A short, readable folder name that no other text has. Long, empty and null texts end in a digest."""
+    encoded = f"url_encode({text})"
+    digested = f"concat_ws('@', left({encoded}, 32), sha2(to_json(array({text})), 256))"
+    return f"IF(length({encoded}) BETWEEN 1 AND 64 AND NOT startswith({text}, '__'), {encoded}, {digested})"

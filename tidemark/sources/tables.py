@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.schemas import INPUT_TABLES
 from tidemark.session import prepare
-from tidemark.sources.filesystem import Location
+from tidemark.sources.filesystem import ANY_FILE_AGE, Location
 
 ROW_GROUP_BYTES = 128 << 20
 
@@ -38,8 +38,8 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow one table as a stream: every Parquet file added to it is new input."""
-    reader = prepare(spark).readStream.schema(INPUT_TABLES[name])
+    """Follow one table as a stream: every Parquet file added to it is new input, however it is dated."""
+    reader = prepare(spark).readStream.options(**ANY_FILE_AGE).schema(INPUT_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may be a folder of files or one single file.
