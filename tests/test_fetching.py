@@ -5,6 +5,10 @@ from collections import defaultdict
 from datetime import date
 from urllib.parse import parse_qsl, urlsplit
 
+import pytest
+from pyspark import TaskContext
+from pyspark.errors import PythonException
+
 from tests.compare import assert_same_rows
 from tests.made_up import entry, frame, fred_body, payload, registered, reply, stored, utc, write_tables
 from tests.plain import checksum, records
@@ -87,7 +91,7 @@ def test_live_downloads_are_conditional_only_while_the_copy_exists(spark, tmp_pa
             200, "text/csv", '"v1"', b"rows"
         )
 
-    codes = ["KEPT", "LOST", "STALE", "../NEW", "L" * 300]
+    codes = ["KEPT", "LOST", "STALE", "../NEW", "Ж" * 300]
     entries = [entry(source="ons", code_name=code, url="https://files.example/a?format=csv") for code in codes]
     entries += [entry(source="ons", url=f"https://files.example/{name}") for name in ("page.xls", "a.pdf")]
     known = [
@@ -99,14 +103,44 @@ def test_live_downloads_are_conditional_only_while_the_copy_exists(spark, tmp_pa
     files = frame(spark, "stored_files", [stored("KEPT.csv", b"rows"), stored("STALE.csv", b"old")])
     outcomes = store_downloads(request_downloads(plan, files, LiveFiles(client(publisher))), str(tmp_path))
     assert [row[1:] for row in sorted(outcomes.select("entry_id", "action", "reason").collect())] == [
-        ("not_modified", None), ("refetched", None), ("downloaded", None), ("downloaded", None), ("failed", "path"),
+        ("not_modified", None), ("refetched", None), ("downloaded", None), ("downloaded", None), ("downloaded", None),
         ("failed", "html"), ("skipped", None),
     ]
     written = [path for path in tmp_path.rglob("*") if path.is_file()]
-    assert [path.read_bytes() for path in written] == [b"rows"] * 3
+    assert [path.read_bytes() for path in written] == [b"rows"] * 4
     assert all(path.is_relative_to(tmp_path / "downloads/ons/xa/price") for path in written)
 
 
+def test_a_stopped_download_resumes_after_its_finished_slices(spark, tmp_path):
+    log = tmp_path / "calls"
+
+    def publisher(url, headers, body, timeout):
+        with log.open("a") as calls:
+            print(url, file=calls)
+        if len(log.read_text().split()) == 11:
+            raise RuntimeError("stopped")
+        return Reply(200, "text/csv", None, url.encode())
+
+    requests = spark.range(12).selectExpr("'https://files.example/' || id AS url", "'' AS validator")
+    transport = LiveFiles(client(publisher), slice_size=3)
+    with pytest.raises(PythonException, match="stopped"):
+        transport.download(requests, str(tmp_path / "journal"))
+    replies = transport.download(requests, str(tmp_path / "journal")).collect()
+    assert len(replies) == 12 and all(row.content == row.url.encode() for row in replies)
+    asked = log.read_text().split()
+    assert all(asked.count(url) == 1 for url in asked[:6])
+
+
+def test_each_run_has_its_own_response_ids_and_may_set_its_lanes(spark):
+    def publisher(url, headers, body, timeout):
+        return Reply(200, "application/json", None, str(TaskContext.get().partitionId()).encode())
+
+    catalog = frame(spark, "indicator_catalog", [entry(code_name=f"C{number}") for number in range(20)])
+    api = LiveApi(KEYS, client(publisher), in_flight=1)
+    replies = [row for _ in range(2) for row in ask_publishers(catalog, api, DEFAULT_RUN).collect()]
+    assert len({row.response_id for row in replies}) == 40 and len({row.body for row in replies}) == 1
+
+
 def test_urls_carry_exactly_the_planned_parameters(spark, data_dir, duck):
     requests = fetching.request_plan_fred(spark, data_dir).union(fetching.request_plan_bea(spark, data_dir)).collect()
     found = [

@@ -65,17 +65,19 @@ def plan_downloads(
     return with_known_copies(planned, registry, newest)
 
 
-def request_downloads(plan: DataFrame, files: DataFrame, transport: FileTransport) -> DataFrame:
+def request_downloads(
+    plan: DataFrame, files: DataFrame, transport: FileTransport, journal: str | None = None
+) -> DataFrame:
     """Each planned download with its reply, the `action` to take and, if that is `failed`, the `reason`.
 
     Entries that share a URL share one request. It is conditional only while the known copy still exists, so
-    a lost file is fetched again without a wasted 304.
+    a lost file is fetched again without a wasted 304. The transport may keep its progress in the `journal` folder.
     """
     stored = files.selectExpr("file_path AS known_path", "true AS has_copy")
     asking = lookup(plan, stored, "known_path", "left").selectExpr(
         "*", "coalesce(IF(has_copy, if_none_match, NULL), '') AS validator"
     )
-    replies = transport.download(asking.where("file_ext IS NOT NULL").select("url", "validator").distinct())
+    replies = transport.download(asking.where("file_ext IS NOT NULL").select("url", "validator").distinct(), journal)
     action = case(
         [
             ("file_ext IS NULL", "'skipped'"),
@@ -107,14 +109,12 @@ def request_downloads(plan: DataFrame, files: DataFrame, transport: FileTranspor
 def store_downloads(downloads: DataFrame, folder: str) -> DataFrame:
     """Write accepted content to its target path under `folder`, and replace it by its size and digest.
 
-    The files are written when the result is computed, so compute it once.
+    The files are written when the `action` is computed, so compute it once.
     """
     written = write_file(downloads.sparkSession, folder, "target_path", "content")
-    return downloads.withColumn("written", written).selectExpr(
-        "* EXCEPT (action, reason, content, written)",
-        "IF(NOT written, 'failed', action) AS action",
-        "IF(NOT written, 'path', reason) AS reason",
-        "CAST(length(content) AS bigint) AS size_bytes",
+    return downloads.withColumn("size_bytes", written).selectExpr(
+        "* EXCEPT (action, content)",
+        "IF(size_bytes <=> length(content), action, raise_error('not stored: ' || target_path)) AS action",
         "sha2(content, 256) AS content_sha256",
     )
 

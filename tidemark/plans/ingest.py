@@ -27,7 +27,8 @@ def download_files(warehouse: Warehouse, catalog: DataFrame, files: FileTranspor
     registry = warehouse.read("file_registry")
     plan = pin(downloads.plan_downloads(catalog, registry, run.today, run.token, newest=run.policy.keep_superseded))
     known = plan.where("known_path IS NOT NULL").selectExpr("known_path AS file_path")
-    replies = downloads.request_downloads(plan, warehouse.files(known, with_content=False), files)
+    journal = f"{warehouse.root}/download_journals/{run.id}"
+    replies = downloads.request_downloads(plan, warehouse.files(known, with_content=False), files, journal)
     return pin(downloads.store_downloads(replies, warehouse.root))
 
 

@@ -7,7 +7,9 @@ The live ones call the publishers from the executors.
 from __future__ import annotations
 
 import json
+import math
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -25,7 +27,8 @@ from pyspark.sql.types import StructType
 from tidemark.functions.sql import exprs, over
 from tidemark.joins import lookup
 from tidemark.schemas import API_RESPONSES, FILE_RESPONSES
-from tidemark.session import pin_as_table
+from tidemark.session import pin, pin_as_table, scratch_folder
+from tidemark.sources.store import Table
 from tidemark.sources.tables import read_table
 
 MAX_ATTEMPTS = 5
@@ -46,8 +49,11 @@ class ApiTransport(Protocol):
 class FileTransport(Protocol):
     """A way to reach the file publisher."""
 
-    def download(self, requests: DataFrame) -> DataFrame:
-        """For each `url` and `validator` (an ETag, or empty), the validator and its last `FILE_RESPONSES` row."""
+    def download(self, requests: DataFrame, journal: str | None = None) -> DataFrame:
+        """For each `url` and `validator` (an ETag, or empty), the validator and its last `FILE_RESPONSES` row.
+
+        `journal` is a folder for the progress of this run. Replies that are found there aren't asked for again.
+        """
 
 
 @dataclass(frozen=True)
@@ -66,7 +72,7 @@ class RecordedFiles:
 
     replies: DataFrame
 
-    def download(self, requests: DataFrame) -> DataFrame:
+    def download(self, requests: DataFrame, journal: str | None = None) -> DataFrame:
         recency = f"row_number() {over(['url'], 'attempt DESC, response_id DESC')} AS recency"
         last = self.replies.selectExpr("*", recency).where("recency = 1").drop("recency")
         return last.join(requests, "url")
@@ -125,31 +131,38 @@ class Client:
 
 
 def _exchange(requests: DataFrame, converse: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
-    """Run `converse` over each partition's requests, and pin the replies so that nothing is asked twice."""
+    """Run `converse` over each partition's requests. Store the result, or every read of it asks again."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reply in converse(request for batch in batches for request in batch.to_pylist()):
             yield pa.RecordBatch.from_pylist([reply], arrow_schema)
 
-    return pin_as_table(requests.mapInArrow(run, schema))
+    return requests.mapInArrow(run, schema)
+
+
+def _first_response_id() -> int:
+    """A random start for one run's response ids, so that the replies of two runs aren't taken for copies."""
+    return uuid.uuid4().int % (1 << 62)
 
 
 @dataclass(frozen=True)
 class LiveApi:
-    """Calls the JSON publishers. Each one's requests go down at most `MAX_IN_FLIGHT` sequential lanes.
+    """Calls the JSON publishers. Each one's requests go down at most `in_flight` sequential lanes.
 
     Keys are added just before sending and blanked out of replies that echo them, so they reach no table.
     """
 
     api_keys: Mapping[str, str] = field(repr=False)
     client: Client = Client()
+    in_flight: int = MAX_IN_FLIGHT
 
     def send(self, requests: DataFrame) -> DataFrame:
-        lanes = requests.select("entry_id", "source", "run_date", "url", "body").repartition(
-            4 * MAX_IN_FLIGHT * len(KEY_PARAMETERS), *exprs("source", f"pmod(hash(entry_id), {MAX_IN_FLIGHT})")
+        serial = f"{_first_response_id()}L + entry_id * {MAX_ATTEMPTS} AS serial"
+        lanes = requests.selectExpr("entry_id", "source", "run_date", "url", "body", serial).repartition(
+            4 * self.in_flight * len(KEY_PARAMETERS), *exprs("source", f"pmod(hash(entry_id), {self.in_flight})")
         )
-        return _exchange(lanes, self._converse, API_RESPONSES)
+        return pin_as_table(_exchange(lanes, self._converse, API_RESPONSES))
 
     def _converse(self, requests: Iterator[dict]) -> Iterator[dict]:
         # A publisher without a key, or one whose quota is spent, gets its standing answer instead of a call.
@@ -160,7 +173,7 @@ class LiveApi:
             for reply in [standing[source]] if source in standing else self._attempts(request):
                 if source == "bls" and _reports_spent_quota(reply["body"] or ""):
                     standing[source] = {**reply, "attempt": 1}
-                yield {**request, **reply, "response_id": request["entry_id"] * MAX_ATTEMPTS + reply["attempt"]}
+                yield {**request, **reply, "response_id": request["serial"] + reply["attempt"]}
 
     def _attempts(self, request: dict) -> Iterator[dict]:
         key = self.api_keys[request["source"]]
@@ -182,14 +195,25 @@ def _reports_spent_quota(body: str) -> bool:
 
 @dataclass(frozen=True)
 class LiveFiles:
-    """Downloads files over `lanes` connections at a time. The defaults are what the file publisher tolerates."""
+    """Downloads files over `lanes` connections at a time. The defaults are what the file publisher tolerates.
+
+    Replies are stored after about `slice_size` downloads per lane, so a lost task or a stopped run repeats no more.
+    """
 
     client: Client = Client(timeout=60, pause=10, first_wait=8)
     lanes: int = 1
-
-    def download(self, requests: DataFrame) -> DataFrame:
-        numbered = requests.selectExpr("url", "validator", "xxhash64(url, validator) AS response_id")
-        return _exchange(numbered.repartition(self.lanes, "url"), self._converse, f"{FILE_RESPONSES}, validator string")
+    slice_size: int = 25
+
+    def download(self, requests: DataFrame, journal: str | None = None) -> DataFrame:
+        spark, schema, key = requests.sparkSession, f"{FILE_RESPONSES}, validator string", ["url", "validator"]
+        replies = Table(spark, journal or scratch_folder(spark, "replies"), schema)
+        numbered = requests.selectExpr(*key, f"xxhash64(url, validator, {_first_response_id()}L) AS response_id")
+        pending = pin(numbered.join(replies.read(), key, "left_anti"))
+        slices = math.ceil(pending.count() / (self.lanes * self.slice_size))
+        for number in range(slices):
+            due = pending.where(f"pmod(xxhash64(url), {slices}) = {number}")
+            replies.append(_exchange(due.repartition(self.lanes, "url"), self._converse, schema))
+        return replies.read().join(requests, key, "left_semi")
 
     def _converse(self, requests: Iterator[dict]) -> Iterator[dict]:
         for request in requests:
