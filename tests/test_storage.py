@@ -12,7 +12,7 @@ from tidemark.session import scratch_folder
 from tidemark.sources.database import Database
 from tidemark.sources.envelopes import open_envelopes
 from tidemark.sources.exports import read_export, write_export
-from tidemark.sources.folders import read_folder, unpack
+from tidemark.sources.folders import open_files, read_folder, unpack
 from tidemark.sources.store import Table
 from tidemark.sources.warehouse import Warehouse
 
@@ -24,6 +24,7 @@ def ids(rows):
 def test_scratch_folders_lie_under_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "a"), scratch_folder(spark, "a")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
+    assert spark.conf.get("spark.checkpoint.dir", spark.conf.get("spark.sql.warehouse.dir")).split("//")[-1] in first
 
 
 def test_table_appends_replaces_and_skips_repeated_tags(spark, tmp_path):
@@ -53,22 +54,28 @@ def test_a_warehouse_remembers_the_data_it_was_started_from(spark, tmp_path, sma
 
 def test_any_path_round_trips_and_stays_inside_its_folder(spark, tmp_path):
     paths = ["a/b.csv", "../up", "/rooted", "_hidden/.dot", "a//b", "Öl & gas/x+y 100%.gz", "c:[*]{1}", "k=v/%41"]
-    files = [stored(path, path.encode()) for path in paths]
+    paths += ["a@/@b", "@@c", f"{'統' * 300}.csv", f"x/{'.' * 700}/y", f"{'統' * 3000}.csv"]
+    files = [stored(path, path.encode() + b"\n\xff") for path in paths]
     folder = unpack(frame(spark, "stored_files", files), str(tmp_path / "in side"))
     found = read_folder(spark, folder).select("file_path", "content")
-    assert_same_rows(found.collect(), [(path, path.encode()) for path in paths])
+    wanted = [(file["file_path"], file["content"]) for file in files]
+    assert_same_rows(found.collect(), wanted)
+    assert_same_rows(open_files(found, folder).collect(), wanted)
+    assert read_folder(spark, folder, "*.csv").count() == 3
     assert [path.name for path in tmp_path.iterdir()] == ["in side"]
     assert not list(tmp_path.rglob("*.part"))
 
 
 def test_an_export_restores_every_character(spark, tmp_path):
-    labels = [{"country": country, "description": 'é "x"\n/'} for country in (None, "", "a/b", "007", "日本")]
+    countries = (None, "", "a/b", "007", "日本", "Республика Корея", "Республика Конго")
+    labels = [{"country": country, "description": 'é "x"\n/'} for country in countries]
     payloads = open_envelopes(frame(spark, "raw_api", [payload({"n": 1.0, "odd": [None]}, **meta) for meta in labels]))
     registry = frame(
         spark, "file_registry", [registered("a.csv", etag='W/"1"', unit="", load_at=utc(1969, 1, 1, 0, 0, 0, 7))]
     )
     write_export(payloads, registry, str(tmp_path / "export"))
     records = read_export(spark, str(tmp_path / "export"))
+    assert len(list(tmp_path.glob("export/country_folder=*"))) == len({*countries, "xa"})
     kept = ("id", "country", "description", "payload", "load_at")
     assert_same_table(records.where("store = 'api'").select(*kept).toArrow(), payloads.select(*kept).toArrow())
     assert_same_table(records.where("store = 'file'").select(*registry.columns).toArrow(), registry.toArrow())
@@ -81,7 +88,8 @@ def test_publishing_inserts_revises_and_keeps_every_detail(spark):
         staged(date(1958, 1, 1), "9999999999999999.9999", description="統計" * 30_000, unit="", footnotes_note=notes),
         staged(date(2024, 1, 1), None, year=None, processed=utc(2024, 3, 31, 1, 30, 0, 123456)),
     ]
-    second = [first[0], staged(date(2024, 1, 1), -0.0001, processed=None), staged(date(2024, 2, 1), 1)]
+    second = [first[0], staged(date(2024, 1, 1), -0.0001, processed=None)]
+    second += [staged(date(2024, 2, 1), 1, code=code) for code in ("TEA", "TEA ", "統" * 40_000)]
     for rows in (first, second, second):
         staging = frame(spark, "staging_indicators", rows)
         publish_staging(staging, database)
