@@ -1,6 +1,7 @@
 import yaml
 
 from tests.compare import assert_same_rows
+from tests.made_up import write_tables
 from tests.plain import records
 from tidemark.plans.catalog import as_live_catalog, load_catalog
 from tidemark.queries import DEFAULT_RUN
@@ -67,3 +68,16 @@ def test_a_hand_edited_tree(spark, tmp_path):
     reasons = sorted(row.reason for row in warehouse.read("quarantine").collect())
     assert reasons == ["missing", "source,calc,freq,description", "unreadable", "unreadable", "unreadable"]
     assert sorted(as_live_catalog(rows).select("entry_id", "indicator").collect()) == [(1, "A"), (2, "B")]
+
+
+def test_a_file_that_trips_the_decoder_affects_only_itself(spark, tmp_path):
+    # The broken settings are made up for the test.
+    tree = {
+        "r/catalog.yaml": "xa: [empty_tag, odd_tag, sound]",
+        "r/xa/empty_tag.yaml": "A:\n  start_year: !!int\n",
+        "r/xa/odd_tag.yaml": "A: !!set [1]",
+        "r/xa/sound.yaml": "A: {source: fred}",
+    }
+    folder = write_tables(tmp_path, catalog_files=[{"file_path": path, "content": text} for path, text in tree.items()])
+    found = catalog_load_job(spark, folder).orderBy("position").collect()
+    assert [row.status for row in found] == ["unreadable", "unreadable", "loaded"]

@@ -9,6 +9,7 @@ Decoding needs PyYAML on the executors.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,13 +55,14 @@ def _load_mapping(text: str | None) -> dict | None:
         as_written = {f"tag:yaml.org,2002:{kind}": loader.construct_scalar for kind in ("bool", "float", "timestamp")}
         reader.yaml_constructors = {**reader.yaml_constructors, **as_written}
         document = reader.get_single_data()
-    except (yaml.YAMLError, ValueError, RecursionError):
+    except Exception:
+        # A malformed tag or value can raise almost any type.
         return None
     return document if isinstance(document, dict) else None
 
 
 def _text(value: object) -> str | None:
-    return str(value) if isinstance(value, (str, int)) else None
+    return str(Decimal(value)) if isinstance(value, int) else value if isinstance(value, str) else None
 
 
 def _integer(value: object) -> int | None:
