@@ -12,6 +12,7 @@ from tests.made_up import (
 from tests.plain import after_fetch, checksum, records
 from tidemark.cli import main
 from tidemark.operators.mart import build_extended_mart
+from tidemark.operators.payloads import BUILT_IN, parse_payloads
 from tidemark.operators.selections import Selection
 from tidemark.plans.ingest import ingest
 from tidemark.plans.normalize import UnreadableData, merge_loads, normalize
@@ -157,6 +158,24 @@ def test_policy_decides_whether_indicators_displace_each_other(spark, tmp_path,
     assert (warehouse.read("raw_api").count(), warehouse.read("file_registry").count()) == vintages
 
 
+def test_a_parser_that_is_a_function_reaches_the_mart(spark, tmp_path):
+    def first_days(vintages):
+        listed = "from_json(body, 'observations array<struct<date string, value string>>').observations"
+        points = vintages.selectExpr("id", f"posexplode({listed}) AS (pos, point)")
+        return points.selectExpr("id", "pos", "make_date(point.date, 1, 1) AS date", "point.value")
+
+    body = fred_body(("2023", "100"), ("2024", "125"), ("2025", None))
+    catalog = [entry(freq="annual", calc="yoy"), entry(indicator="Jam", code_name="JAM")]
+    replies = [reply(body), reply(fred_body(("2024-05-01", "7")), entry_id=2)]
+    folder = write_tables(tmp_path, indicator_catalog=catalog, api_responses=replies)
+    warehouse, parsers = Warehouse.scratch(spark, folder), BUILT_IN.register("fred", "annual", first_days)
+    report = nightly(warehouse, *inputs(spark, folder), DEFAULT_RUN, parsers)
+    assert sorted(report.select("indicator", "row_count", "final_metric").collect()) == [("Jam", 1, 7), ("Tea", 2, 25)]
+    assert warehouse.read("quarantine").isEmpty()
+    alone = parse_payloads(warehouse.read("raw_api"), parsers.only(("fred", "annual")))
+    assert_same_rows(alone.select("status").collect(), [("parsed",), ("parsed",), ("missing",), (None,)])
+
+
 def test_a_strict_run_stops_before_staging_changes(spark, tmp_path):
     body = fred_body(("2024-01-01", "1"), ("2024-02-01", "1,204.5"))
     warehouse = Warehouse.scratch(spark, write_tables(tmp_path, raw_api=[payload(body)]))

@@ -1,4 +1,4 @@
-"""The command line: one stage of the pipeline per call."""
+"""The command line: one stage per call."""
 
 from __future__ import annotations
 
@@ -21,9 +21,17 @@ from tidemark.plans.run import Policy, Run
 from tidemark.schemas import API_SOURCES, SOURCES
 from tidemark.session import build_session
 from tidemark.sources.database import Database
-from tidemark.sources.publishers import ApiTransport, FileTransport, LiveApi, LiveFiles, recorded_transports
+from tidemark.sources.publishers import (
+    MAX_IN_FLIGHT,
+    ApiTransport,
+    FileTransport,
+    LiveApi,
+    LiveFiles,
+    recorded_transports,
+)
 from tidemark.sources.tables import read_table
 from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.workbooks import read_xls
 
 STAGES = {
     "list": "print the catalog's indicators by country and category",
@@ -60,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--per-indicator", action="store_true", help="never let indicators displace each other")
     parser.add_argument("--keep-superseded", action="store_true", help="keep older file vintages registered")
     parser.add_argument("--strict", action="store_true", help="fail a parse that quarantines anything")
+    parser.add_argument("--read-xls", action="store_true", help="decode .xls files with xlrd, which executors need")
+    parser.add_argument("--in-flight", type=int, default=MAX_IN_FLIGHT, help="requests at a time to each API")
     return parser
 
 
@@ -86,7 +96,8 @@ def _catalog(warehouse: Warehouse, options: argparse.Namespace, run: Run) -> Dat
 def _transports(spark: SparkSession, options: argparse.Namespace) -> tuple[ApiTransport, FileTransport]:
     if options.recorded:
         return recorded_transports(spark, options.data)
-    return LiveApi({source: os.environ.get(f"{source.upper()}_API_KEY", "") for source in API_SOURCES}), LiveFiles()
+    keys = {source: os.environ.get(f"{source.upper()}_API_KEY", "") for source in API_SOURCES}
+    return LiveApi(keys, in_flight=options.in_flight), LiveFiles()
 
 
 def _database() -> Database:
@@ -98,15 +109,16 @@ def _database() -> Database:
 
 
 def _run_stage(warehouse: Warehouse, options: argparse.Namespace, run: Run) -> None:
+    reading = {"xls_reader": read_xls} if options.read_xls and options.stage != "fetch" else {}
     match options.stage:
         case "list":
             _print(list_indicators(run.selection.of_catalog(_catalog(warehouse, options, run))))
         case "fetch" | "all" | "nightly":
             job = {"fetch": ingest, "all": refresh, "nightly": nightly}[options.stage]
-            job(warehouse, _catalog(warehouse, options, run), *_transports(warehouse.spark, options), run)
+            job(warehouse, _catalog(warehouse, options, run), *_transports(warehouse.spark, options), run, **reading)
             _print(warehouse.table("run_summary").read_tagged(run.id).orderBy("run_date", "source"))
         case "parse":
-            normalize(warehouse, run)
+            normalize(warehouse, run, **reading)
         case "replay":
             print(deliver.replay(warehouse, run))
         case "transform":

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from tidemark.functions import periods
 from tidemark.functions.documents import INTEGER, OPTIONAL_TEXT, TEXT, Shape, faulty_field, shape_type
 from tidemark.functions.footnotes import NO_FOOTNOTES, normalize_footnotes
 from tidemark.functions.sql import case, exprs, one_of, quoted
+from tidemark.joins import lookup
 from tidemark.operators.points import PARSED, REJECTED, read_points
 from tidemark.session import prepare
 
@@ -44,23 +46,30 @@ class Parser:
     requires: str | None = None
 
 
+# A parser may also be a function. It gets the vintages of its pair, each with its `id`, its labels and the JSON text
+# of its `body`, and returns rows of `id`, `pos`, `date` and `value`. A null value is a missing figure.
+Transform = Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Parsers:
     """The publishers that are understood, and the parser for each (source, freq) pair."""
 
     publishers: Mapping[str, Publisher]
-    routes: Mapping[tuple[str, str], Parser]
+    routes: Mapping[tuple[str, str], Parser | Transform]
 
-    def register(self, source: str, freq: str, parser: Parser, publisher: Publisher | None = None) -> Parsers:
-        """A copy with `parser` for the pair, in place of any earlier one. A new source needs its `publisher`."""
+    def register(
+        self, source: str, freq: str, parser: Parser | Transform, publisher: Publisher | None = None
+    ) -> Parsers:
+        """A copy with `parser` for the pair, in place of any earlier one. A `Parser` needs a known `publisher`."""
         publishers = {**self.publishers, source: publisher} if publisher else self.publishers
-        if source not in publishers:
+        if isinstance(parser, Parser) and source not in publishers:
             raise ValueError(f"Describe the bodies of {source!r} with a Publisher")
         return Parsers(publishers, {**self.routes, (source, freq): parser})
 
     def only(self, *pairs: tuple[str, str]) -> Parsers:
         """A copy that knows these pairs alone."""
-        publishers = {source: self.publishers[source] for source, _ in pairs}
+        publishers = {source: self.publishers[source] for source, _ in pairs if source in self.publishers}
         return replace(self, publishers=publishers, routes={pair: self.routes[pair] for pair in pairs})
 
 
@@ -132,7 +141,7 @@ def _is_pair(source: str, freq: str) -> str:
 
 def is_routed(parsers: Parsers) -> str:
     """True for a vintage whose source and frequency have a parser."""
-    return "(" + " OR ".join(_is_pair(*pair) for pair in parsers.routes) + ") IS TRUE"
+    return "(" + " OR ".join(["false", *(_is_pair(*pair) for pair in parsers.routes)]) + ") IS TRUE"
 
 
 def read_bodies(vintages: DataFrame, parsers: Parsers = BUILT_IN, with_points: bool = True) -> DataFrame:
@@ -148,12 +157,30 @@ def read_bodies(vintages: DataFrame, parsers: Parsers = BUILT_IN, with_points: b
         # Mapping over a one-element array binds the parsed body to a name, so that it is parsed only once.
         reading = f"transform(array({typed}), typed -> named_struct('fault', {fault}, 'points', {points}))"
         readings.append((f"source = {quoted(source)}", reading))
-    unknown = "array(named_struct('fault', 'meta.source', 'points', NULL))"
+    no_points = f"IF(false, array({point('string(NULL)', 'string(NULL)')}), NULL)" if with_points else "NULL"
+    unknown = f"array(named_struct('fault', 'meta.source', 'points', {no_points}))"
     return vintages.selectExpr("* EXCEPT (payload)", f"inline({case(readings, unknown)})")
 
 
 def parse_payloads(vintages: DataFrame, parsers: Parsers = BUILT_IN) -> DataFrame:
     """The points of API vintages. A vintage's `failure` is `unrouted`, or `invalid: ` and a field at fault."""
+    declared = parsers.only(*(pair for pair, parser in parsers.routes.items() if isinstance(parser, Parser)))
+    written = parsers.only(*(pair for pair in parsers.routes if pair not in declared.routes))
+    branches = (_transformed(vintages.where(_is_pair(*pair)), parser) for pair, parser in written.routes.items())
+    return reduce(DataFrame.union, branches, _parse_declared(vintages.where(f"NOT {is_routed(written)}"), declared))
+
+
+def _transformed(vintages: DataFrame, transform: Transform) -> DataFrame:
+    bodies = vintages.selectExpr("* EXCEPT (payload)", "get_json_object(payload, '$.source_data') AS body")
+    found = bodies.transform(transform).selectExpr(
+        "id", "int(pos) AS pos", "string(date) AS raw_period", "string(value) AS raw_value"
+    )
+    labels = vintages.drop("payload")
+    rows = lookup(labels, found, "id", "left").selectExpr("*", "string(NULL) AS failure")
+    return read_points(rows, labels.columns, periods.iso_day("raw_period"), [("raw_value IS NULL", "missing")])
+
+
+def _parse_declared(vintages: DataFrame, parsers: Parsers) -> DataFrame:
     routes = [(_is_pair(*pair), parser) for pair, parser in parsers.routes.items()]
     failure = case(
         [
@@ -168,7 +195,7 @@ def parse_payloads(vintages: DataFrame, parsers: Parsers = BUILT_IN) -> DataFram
     )
     set_aside = [
         (f"({case((route, parser.keep) for route, parser in routes)}) IS NOT TRUE", "filtered"),
-        (case((route, one_of("raw_value", parser.markers)) for route, parser in routes), "missing"),
+        (case([(route, one_of("raw_value", parser.markers)) for route, parser in routes], "false"), "missing"),
     ]
     rows = (
         read_bodies(vintages, parsers)

@@ -16,7 +16,7 @@ from tidemark.plans.run import Run
 from tidemark.schemas import STAGING_KEY
 from tidemark.session import pin, together
 from tidemark.sources.warehouse import Warehouse
-from tidemark.sources.workbooks import XLS_READER, SheetReader
+from tidemark.sources.workbooks import SheetReader
 
 # Where vintages write to the same key, files come before payloads, and the later row of a vintage wins.
 WRITE_ORDER = ("store = 'api' AS is_payload", "indicator", "pos")
@@ -37,7 +37,7 @@ def normalize(
     run: Run,
     persist: bool = True,
     parsers: Parsers = BUILT_IN,
-    xls_reader: SheetReader | None = XLS_READER,
+    xls_reader: SheetReader | None = None,
 ) -> Warehouse:
     """Parse the latest vintage of every selected indicator and upsert its observations.
 

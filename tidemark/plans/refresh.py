@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.calendar import instant
 from tidemark.functions.sql import exprs
 from tidemark.operators.mart import PEERS
+from tidemark.operators.payloads import BUILT_IN, Parsers
 from tidemark.plans.deliver import replay
 from tidemark.plans.ingest import fetched_anything, ingest
 from tidemark.plans.normalize import normalize
@@ -14,12 +15,20 @@ from tidemark.plans.run import Run
 from tidemark.plans.transform import rebuild_mart, run_mart_tests
 from tidemark.sources.publishers import ApiTransport, FileTransport
 from tidemark.sources.warehouse import Warehouse
+from tidemark.sources.workbooks import SheetReader
 
 STAGES = ("fetch", "parse", "all", "replay")
 
 
 def refresh(
-    warehouse: Warehouse, catalog: DataFrame, api: ApiTransport, files: FileTransport, run: Run, stage: str = "all"
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    api: ApiTransport,
+    files: FileTransport,
+    run: Run,
+    stage: str = "all",
+    parsers: Parsers = BUILT_IN,
+    xls_reader: SheetReader | None = None,
 ) -> None:
     """Run one of `STAGES` on the run's selection. `all` fetches and then parses, unless no fetch succeeded."""
     if stage not in STAGES:
@@ -27,14 +36,22 @@ def refresh(
     if stage in ("fetch", "all"):
         ingest(warehouse, catalog, api, files, run)
     if stage == "parse" or (stage == "all" and fetched_anything(warehouse, run)):
-        normalize(warehouse, run)
+        normalize(warehouse, run, parsers=parsers, xls_reader=xls_reader)
     if stage == "replay":
         replay(warehouse, run)
 
 
-def nightly(warehouse: Warehouse, catalog: DataFrame, api: ApiTransport, files: FileTransport, run: Run) -> DataFrame:
+def nightly(
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    api: ApiTransport,
+    files: FileTransport,
+    run: Run,
+    parsers: Parsers = BUILT_IN,
+    xls_reader: SheetReader | None = None,
+) -> DataFrame:
     """Refresh staging, rebuild and test the extended mart, and report each indicator's newest figure."""
-    refresh(warehouse, catalog, api, files, run)
+    refresh(warehouse, catalog, api, files, run, parsers=parsers, xls_reader=xls_reader)
     mart = rebuild_mart(warehouse, extended=True)
     run_mart_tests(warehouse, extended=True)
     refreshed = (

@@ -10,11 +10,9 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
-from importlib.util import find_spec
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, fromstring, iterparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,9 +25,6 @@ SheetReader = Callable[[bytes], Iterable[tuple[str, dict[tuple[int, int], str]]]
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError,
-)
 _CELL_TYPES = {
     "sheet": pa.string(),
     "sheet_idx": pa.int32(),
@@ -135,11 +130,7 @@ def read_xls(content: bytes) -> Iterator[tuple[str, dict]]:
     """The older binary format, through the optional xlrd package."""
     import xlrd
 
-    try:
-        book = xlrd.open_workbook(file_contents=content, logfile=io.StringIO())
-    except Exception as damage:
-        # xlrd reports damage through many unrelated types.
-        raise ValueError(str(damage)) from damage
+    book = xlrd.open_workbook(file_contents=content, logfile=io.StringIO())
 
     def text(cell: xlrd.sheet.Cell) -> str:
         if cell.ctype == xlrd.XL_CELL_DATE:
@@ -154,9 +145,6 @@ def read_xls(content: bytes) -> Iterator[tuple[str, dict]]:
         }
 
 
-XLS_READER: SheetReader | None = read_xls if find_spec("xlrd") else None
-
-
 def _cells(sheets: Iterable[tuple[str, dict]]) -> Iterator[tuple]:
     for sheet_idx, (name, grid) in enumerate(sheets):
         row_idx = {row: place for place, row in enumerate(sorted({row for row, _ in grid}))}
@@ -170,7 +158,9 @@ def _decode(batches: Iterator[pa.RecordBatch], read: SheetReader) -> Iterator[pa
         for path, content in zip(*batch.columns):
             try:
                 cells = list(_cells(read(content.as_py())))
-            except _DAMAGE as damage:
+            except (ImportError, MemoryError):
+                raise
+            except Exception as damage:
                 cells = [(None, None, None, None, None, f"{type(damage).__name__}: {damage}")]
             for start in range(0, len(cells), _CELLS_PER_BATCH):
                 piece = cells[start : start + _CELLS_PER_BATCH]
