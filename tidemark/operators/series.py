@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.calendar import month_number, month_start
 from tidemark.functions.footnotes import is_preliminary
 from tidemark.functions.numbers import pct_change
-from tidemark.functions.sql import case, exprs, one_of, over
+from tidemark.functions.sql import case, exprs, one_of, over, struct
 from tidemark.joins import lookup
-from tidemark.schemas import MONTHLY, QUARTERLY, SERIES
+from tidemark.schemas import MONTHLY, PEER_ORDER, QUARTERLY, SERIES
 
 IS_MONTHLY = one_of("frequency", MONTHLY)
 IS_QUARTERLY = one_of("frequency", QUARTERLY)
@@ -77,8 +77,9 @@ def change_vectors(staging: DataFrame, min_changes: int, key: Sequence[str] = SE
 
 
 def _look_back(staging: DataFrame, period: str, distance: int, key: Sequence[str]) -> DataFrame:
+    last = RECENCY if set(SERIES) <= set(key) else struct(PEER_ORDER)
     earlier = staging.groupBy(*key, F.expr(f"{period} + {distance} AS period")).agg(
-        *exprs("max(date) AS prev_date", f"max_by(value, {RECENCY}) AS prev_value")
+        *exprs("max(date) AS prev_date", f"max_by(value, {last}) AS prev_value")
     )
     return (
         staging.selectExpr("*", f"{period} AS period")

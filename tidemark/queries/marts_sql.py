@@ -93,7 +93,7 @@ def _against_peers(months: int, result: str) -> str:
         FROM staging_indicators s
         LEFT JOIN staging_indicators p ON (p.country, p.indicator, p.method) = (s.country, s.indicator, s.method)
             AND last_day(p.date + INTERVAL {months} MONTH) = last_day(s.date)
-        QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY p.date DESC, p.id DESC) = 1)
+        QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY (p.date, p.source, p.code, p.frequency, p.id) DESC) = 1)
     """
 
 

@@ -15,6 +15,9 @@ INDICATOR = ("code_name", "indicator", "country", "source")
 FILE_INDICATOR = ("indicator", "code_name")
 REGISTRY_KEY = ("file_path", "country", "category", "indicator")
 
+# Where several series of an indicator have a row in one period, the last in this order stands for the period.
+PEER_ORDER = ("date", "source", "code", "frequency", "id")
+
 # Indicators that share a series code overwrite each other under the first key, and not under the second.
 STAGING_KEY = ("date", *SERIES)
 PER_INDICATOR_KEY = (*STAGING_KEY, "indicator")
