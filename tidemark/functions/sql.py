@@ -38,6 +38,11 @@ def matches(expression: str, pattern: str) -> str:
     return f"({expression} RLIKE {whole})"
 
 
+def trimmed(expression: str) -> str:
+    """The text without ASCII white space at either end."""
+    return f"btrim({expression}, ' \t\n\v\f\r')"
+
+
 def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The result of the first (condition, result) pair whose condition holds."""
     chain = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)

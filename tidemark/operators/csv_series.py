@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.functions.periods import file_period
-from tidemark.functions.sql import case, matches, quoted
+from tidemark.functions.sql import case, matches, quoted, trimmed
 from tidemark.joins import lookup
 from tidemark.operators.points import read_points
 
@@ -48,7 +48,7 @@ def parse_csv(vintages: DataFrame, files: DataFrame, keep_absent: bool = True) -
     Files meet their vintages while they are still one compact row each, so lines are never shuffled. A vintage
     whose file isn't among `files` keeps one empty row if `keep_absent`.
     """
-    frequency = "lower(trim(frequency))"
+    frequency = f"lower({trimmed('frequency')})"
     wanted = case((f"{frequency} = '{name}'", matches("raw_period", form)) for name, form in PERIOD_PATTERNS.items())
     set_aside = [
         ("line = ''", "filtered"),

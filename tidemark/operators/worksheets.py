@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.periods import file_period, iso_day
-from tidemark.functions.sql import case, exprs, matches, over
+from tidemark.functions.sql import case, exprs, matches, over, struct, trimmed
 from tidemark.joins import lookup
 from tidemark.operators.points import read_points
 
-EXTENSION = "lower(trim(file_ext))"
+EXTENSION = f"lower({trimmed('file_ext')})"
 CODE_SEARCH_ROWS = 50
 MISS_REPORT_ROWS = 100
 
