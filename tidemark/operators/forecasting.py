@@ -15,8 +15,6 @@ from tidemark.operators.series import last_month, monthly_changes
 from tidemark.schemas import OBSERVATION, SERIES
 from tidemark.session import pin
 
-# A figure first seen this recently before training ends may simply not have been revised yet.
-SETTLING_DAYS = 60
 # How many observations of its own a group needs to count as much as the broader group above it.
 PRIOR_WEIGHT = 4
 
@@ -87,12 +85,15 @@ def backtest_smoothing(loads: DataFrame, min_dates: int = 18, test_dates: int =
     )
 
 
-def predict_upward_revisions(loads: DataFrame, trained_until: datetime) -> DataFrame:
+def predict_upward_revisions(loads: DataFrame, trained_until: datetime, settling_days: int = 60) -> DataFrame:
     """For each figure first seen from `trained_until` on, the `probability` that it ends up `raised`.
 
     The model is a chain of ever narrower groups: the figure's age when first seen (back history is rarely
     revised), its category, its preliminary mark, and its series. Each group's past rate of upward revisions is
     shrunk toward the estimate before it. Only counts are learned, so the result is exactly repeatable.
+
+    Figures first seen in the last `settling_days` before `trained_until` aren't learned from, since they may
+    simply not have been revised yet.
     """
     cutoff = instant(trained_until)
     opening = f"min(struct(processed, seq, value, category, {is_preliminary('footnotes_note')} AS preliminary))"
@@ -109,7 +110,7 @@ def predict_upward_revisions(loads: DataFrame, trained_until: datetime) -> DataF
             f"least(datediff({utc_date('opening.processed')}, date) DIV 120, 3) AS age",
             "closing > opening.value AS raised",
             "at_cutoff > opening.value AS raised_by_cutoff",
-            f"opening.processed < {cutoff} - INTERVAL {24 * SETTLING_DAYS} HOURS AS settled",
+            f"opening.processed < {cutoff} - INTERVAL {24 * settling_days} HOURS AS settled",
         )
     )
     groups = (["age"], ["age", "category"], ["age", "category", "preliminary"], ["age", *SERIES])
