@@ -14,6 +14,7 @@ from tidemark.cli import main
 from tidemark.operators.mart import build_extended_mart
 from tidemark.operators.payloads import BUILT_IN, parse_payloads
 from tidemark.operators.selections import Selection
+from tidemark.operators.staging import with_footnote_text
 from tidemark.plans.ingest import ingest
 from tidemark.plans.normalize import UnreadableData, merge_loads, normalize
 from tidemark.plans.refresh import nightly, refresh
@@ -120,6 +121,29 @@ def test_a_selective_dry_run_touches_only_its_country_in_a_draft(spark, small_di
     assert set(tmp_path.iterdir()) == before
 
 
+def test_a_run_for_one_country_reads_and_writes_no_other(spark, small_dir, capsys):
+    warehouse = normalize(Warehouse.scratch(spark, small_dir), DEFAULT_RUN)
+    staging = warehouse.table("staging_indicators")
+    folders, rows = set(staging.current_folders()), with_footnote_text(staging.read()).toArrow()
+    normalize(warehouse, replace(DEFAULT_RUN, selection=Selection(country="xav")))
+    assert len(folders) > 1
+    assert [folder.rpartition("=")[2] for folder in folders ^ set(staging.current_folders())] == ["xav", "xav"]
+    assert_same_table(with_footnote_text(staging.read()).toArrow(), rows)
+    staging.read(["xav"]).explain("formatted")
+    assert "PartitionFilters" in capsys.readouterr().out
+    assert all("folder=xav/" in file for file in staging.read(["xav"]).inputFiles())
+
+
+def test_a_second_fetch_reads_no_adopted_payload(spark, tmp_path):
+    body = fred_body(("2024-01-01", "1"))
+    adopted = [payload(body, checksum=checksum(body))]
+    folder = write_tables(tmp_path, indicator_catalog=[entry()], api_responses=[reply(body)], raw_api=adopted)
+    warehouse = ingest(Warehouse.scratch(spark, folder), *inputs(spark, folder), Run(utc(2026, 1, 15)))
+    (tmp_path / "raw_api.parquet").write_text("This damage is made up for the test.")
+    ingest(warehouse, *inputs(spark, folder), Run(utc(2026, 1, 16)))
+    assert warehouse.payload_index().select("id").collect() == [(1,)]
+
+
 def test_nothing_is_parsed_if_every_fetch_failed(spark, tmp_path):
     folder = write_tables(
         tmp_path,

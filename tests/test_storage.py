@@ -13,7 +13,7 @@ from tidemark.sources.database import Database
 from tidemark.sources.envelopes import open_envelopes
 from tidemark.sources.exports import read_export, write_export
 from tidemark.sources.folders import open_files, read_folder, unpack
-from tidemark.sources.store import Table
+from tidemark.sources.store import CountryTable, Table
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -37,6 +37,19 @@ def test_table_appends_replaces_and_skips_repeated_tags(spark, tmp_path):
     assert len(table.current_folders()) == 2
 
 
+def test_countries_of_any_name_are_replaced_on_their_own(spark, tmp_path):
+    countries = [None, "", "xa", "XA", "a/b*", "007", "Республика Корея" * 30]
+
+    def rows(names, first_id):
+        return spark.createDataFrame(list(enumerate(names, first_id)), "id bigint, country string")
+
+    table = CountryTable(spark, str(tmp_path), "id bigint, country string", lambda: rows(countries, 0))
+    table.replace_countries(rows(countries[::2], 10)).replace_countries(rows(["", "xa"], 20)).append(rows(["007"], 30))
+    wanted = {3: "XA", 5: "007", 10: None, 12: "a/b*", 13: countries[-1], 20: "", 21: "xa", 30: "007"}
+    assert sorted(table.read().collect()) == sorted(wanted.items())
+    assert ids(table.replace(rows(["xb"], 40)).replace_countries(rows(["xa"], 50)).read()) == [40, 50]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint").replace(spark.range(3))
     with pytest.raises(PySparkException, match="stopped"):

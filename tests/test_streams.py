@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_same_table, open_duckdb, run_sql
 from tests.plain import checksum, records
 from tidemark.operators.staging import with_footnote_text
+from tidemark.plans.transform import rebuild_mart
 from tidemark.queries import catalog_sql, fetching_sql, raw_store_sql, streams, streams_sql
 from tidemark.schemas import OBSERVATION
 from tidemark.sources.folders import unpack, watch_folder
@@ -122,9 +123,11 @@ def test_csv_landing(spark, warehouse, small_dir, tmp_path):
     )
 
 
-def test_staging_upsert(warehouse, small_dir, run_in_pieces):
-    result = run_in_pieces("staging_loads", lambda loads: ingest.upsert_loads(warehouse, loads))
+@pytest.mark.parametrize("batches_per_fold", [1, 2])
+def test_staging_upsert(warehouse, small_dir, run_in_pieces, batches_per_fold):
+    result = run_in_pieces("staging_loads", lambda loads: ingest.upsert_loads(warehouse, loads, batches_per_fold))
     check(with_footnote_text(result).drop("id"), small_dir, streams_sql.STREAM_STAGING_UPSERT)
+    assert rebuild_mart(warehouse, extended=True).selectExpr("count(DISTINCT id)").first()[0] == result.count()
 
 
 def test_revision_alerts(warehouse, small_dir, run_in_pieces):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import exprs, none_of, one_of
 from tidemark.joins import lookup
@@ -16,12 +16,16 @@ from tidemark.operators.raw_store import latest
 from tidemark.operators.worksheets import EXTENSION, cells_of_format, parse_worksheets
 from tidemark.schemas import FILE_INDICATOR, INDICATOR
 from tidemark.session import pin, pin_as_table
-from tidemark.sources.tables import spread
+from tidemark.sources.envelopes import read_payloads
+from tidemark.sources.tables import read_table, spread
 from tidemark.sources.workbooks import SheetReader, decode_workbooks
 
 WORKBOOK_FORMATS = (".xls", ".xlsx")
 FILE_FORMATS = (".csv", *WORKBOOK_FORMATS)
 
+# Stored files: a table of `file_path` and `content`, or a function such as `Warehouse.files` that opens them on demand.
+Files = DataFrame | Callable[[DataFrame, bool], DataFrame]
+
 VINTAGE = (
     "id", "load_at", "country", "category", "indicator", "source", "code_name", "calc", "frequency", "unit",
     "sheet_name", "description",
@@ -33,9 +37,10 @@ def of_format(registry: DataFrame, *extensions: str) -> DataFrame:
     return registry.where(one_of(EXTENSION, extensions))
 
 
-def files_of(registry: DataFrame, extension: str, files: DataFrame) -> DataFrame:
+def files_of(registry: DataFrame, extension: str, files: Files) -> DataFrame:
     """The files that are registered under the extension."""
-    return files.join(of_format(registry, extension).select("file_path").distinct(), "file_path", "left_semi")
+    paths = of_format(registry, extension).select("file_path")
+    return files(paths, True) if callable(files) else files.join(paths.distinct(), "file_path", "left_semi")
 
 
 def complete_xls_cells(xls_cells: DataFrame, files: DataFrame, read: SheetReader) -> DataFrame:
@@ -45,7 +50,7 @@ def complete_xls_cells(xls_cells: DataFrame, files: DataFrame, read: SheetReader
     return xls_cells.unionByName(pin_as_table(decoded))
 
 
-def parse_workbooks(registry: DataFrame, files: DataFrame, xls_cells: DataFrame) -> DataFrame:
+def parse_workbooks(registry: DataFrame, files: Files, xls_cells: DataFrame) -> DataFrame:
     """The points of the registry's workbooks. Each .xlsx file in use is decoded once; .xls arrives decoded."""
     decoded = decode_workbooks(spread(files_of(registry, ".xlsx", files)))
     xlsx_cells = pin_as_table(decoded.where("error IS NULL"))
@@ -53,10 +58,10 @@ def parse_workbooks(registry: DataFrame, files: DataFrame, xls_cells: DataFrame)
     return parse_worksheets(of_format(registry, *WORKBOOK_FORMATS), cells)
 
 
-def parse_files(registry: DataFrame, files: DataFrame, xls_cells: DataFrame) -> DataFrame:
+def parse_files(registry: DataFrame, files: Files, xls_cells: DataFrame) -> DataFrame:
     """The points of registered files, each routed by its extension. One bad file affects no other."""
     unknown = registry.where(none_of(EXTENSION, FILE_FORMATS)).selectExpr("*", "'unknown_format' AS failure")
-    stored = files.selectExpr("file_path", "true AS is_stored")
+    stored = (files(registry, False) if callable(files) else files).selectExpr("file_path", "true AS is_stored")
     checked = pin(lookup(registry, stored, "file_path", "left"))
     return (
         parse_csv(of_format(checked, ".csv"), files_of(checked, ".csv", files))
@@ -86,10 +91,18 @@ def summarize_files(points: DataFrame) -> DataFrame:
 
 
 def summarize_indicators(points: DataFrame) -> DataFrame:
-    """For each indicator: its vintages, those that gave nothing, and the rows of all of them and of the last."""
+    """For each indicator: its vintages, those that gave nothing, their points, and its missing `markers` as JSON."""
+    marker = "IF(status = 'missing', coalesce(raw_value, ''), NULL)"
     return (
         points.groupBy("store", *INDICATOR, "id", "load_at")
-        .agg(*exprs(f"count_if({PARSED}) AS parsed"))
+        .agg(
+            *exprs(
+                "count(raw_period) AS received",
+                f"count({marker}) AS missing",
+                f"collect_set({marker}) AS markers",
+                f"count_if({PARSED}) AS parsed",
+            )
+        )
         .groupBy("store", *INDICATOR)
         .agg(
             *exprs(
@@ -97,6 +110,9 @@ def summarize_indicators(points: DataFrame) -> DataFrame:
                 "count_if(parsed = 0) AS failed_vintages",
                 "sum(parsed) AS parsed_rows",
                 "max_by(parsed, struct(load_at, id)) AS latest_rows",
+                "sum(received) AS received",
+                "sum(missing) AS missing",
+                "to_json(sort_array(array_distinct(flatten(collect_set(markers))))) AS markers",
             )
         )
     )
@@ -108,9 +124,15 @@ class RawStores:
 
     payloads: DataFrame
     registry: DataFrame
-    files: DataFrame
+    files: Files
     xls_cells: DataFrame
 
+    @staticmethod
+    def read(spark: SparkSession, data_dir: str) -> RawStores:
+        """The raw stores of a data folder."""
+        tables = (read_table(spark, data_dir, name) for name in ("file_registry", "stored_files", "sheet_cells"))
+        return RawStores(read_payloads(spark, data_dir), *tables)
+
     def narrow(self, keep: Callable[[DataFrame], DataFrame]) -> RawStores:
         """Apply one filter to the vintages of both kinds."""
         return replace(self, payloads=keep(self.payloads), registry=keep(self.registry))

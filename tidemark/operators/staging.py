@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import instant
 from tidemark.functions.footnotes import footnote_text
 from tidemark.functions.sql import all_present, exprs, struct
-from tidemark.operators.ordering import CROWDED_ROWS, highest_id, with_fresh_ids, with_previous
+from tidemark.operators.ordering import CROWDED_ROWS, with_fresh_ids, with_previous
 from tidemark.operators.points import PARSED
 from tidemark.operators.rejects import as_rejects
 from tidemark.schemas import STAGING_KEY, STAGING_REQUIRED
@@ -41,12 +40,11 @@ def incomplete_rows(rows: DataFrame) -> DataFrame:
     return as_rejects(rows.where(f"NOT {IS_COMPLETE}"), "staging", f"'null ' || concat_ws(',', {lacking})", ["*"])
 
 
-def as_versions(staging: DataFrame | None, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Stored and incoming rows together, each with its turn. Stored rows have none, which sorts first."""
-    incoming = rows.where(IS_COMPLETE).selectExpr(
+def _as_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The complete rows, each with its turn. Stored rows have none, which sorts first."""
+    return rows.where(IS_COMPLETE).selectExpr(
         "CAST(NULL AS bigint) AS id", *COLUMNS[1:], f"{struct(order)} AS first_turn", f"{struct(order)} AS last_turn"
     )
-    return incoming if staging is None else incoming.unionByName(staging.select(*COLUMNS), allowMissingColumns=True)
 
 
 def _code_first(key: Sequence[str]) -> list[str]:
@@ -54,40 +52,44 @@ def _code_first(key: Sequence[str]) -> list[str]:
     return ["code", *(name for name in key if name not in ("code", "date")), "date"]
 
 
-def merge_versions(versions: DataFrame, key: Sequence[str] = STAGING_KEY) -> DataFrame:
-    """One version per key: the revisable columns of its last turn, and the others of its first.
+def _merge_versions(versions: DataFrame, key: Sequence[str], after: int) -> DataFrame:
+    """One version per key: the revisable columns of its last turn, the others of its first, and an id.
 
     The merge is associative and ignores repeats. So it runs before the shuffle as well as after, however hot
     a key is, and a stream can apply it batch by batch in any order.
     """
-    fixed = [name for name in COLUMNS if name not in (*key, *REVISABLE)]
-    return (
+    fixed = [name for name in versions.columns if name not in ("id", *key, *REVISABLE, "first_turn", "last_turn")]
+    merged = (
         versions.groupBy(*_code_first(key))
         .agg(
             *exprs(
-                f"min({struct(['first_turn', *fixed])}) AS oldest",
+                "min(id) AS id",
+                f"min({struct(['first_turn', 'id', *fixed])}) AS oldest",
                 f"max({struct(['last_turn', 'id', *REVISABLE])}) AS newest",
             )
         )
-        .selectExpr(*key, "oldest.*", "newest.* EXCEPT (id)")
+        .selectExpr("id", *key, "oldest.* EXCEPT (id)", "newest.* EXCEPT (id)")
     )
+    return merged.where("id IS NOT NULL").unionByName(with_fresh_ids(merged.where("id IS NULL"), key, after))
 
 
 def upsert(
-    staging: DataFrame,
-    rows: DataFrame,
-    order: Sequence[str],
-    key: Sequence[str] = STAGING_KEY,
-    reach: Column | None = None,
+    staging: DataFrame, rows: DataFrame, after: int, order: Sequence[str], key: Sequence[str] = STAGING_KEY
 ) -> DataFrame:
-    """Staging after applying the complete `rows` in `order`. Known keys keep their id and labels.
+    """Staging after applying the complete `rows` in `order`.
 
-    `reach` is a condition on the key that all `rows` meet. Stored rows outside it pass by without a shuffle.
+    Known keys keep their id and labels, and new ones get ids above `after`.
     """
-    reach = F.lit(True) if reach is None else reach
-    merged = merge_versions(as_versions(staging.where(reach), rows, order), key).select(*COLUMNS)
-    inserted = with_fresh_ids(merged.where("id IS NULL"), key, highest_id(staging))
-    return merged.where("id IS NOT NULL").unionByName(inserted).union(staging.where(~reach).select(*COLUMNS))
+    versions = _as_versions(rows, order).unionByName(staging, allowMissingColumns=True)
+    return _merge_versions(versions, key, after).select(*staging.columns)
+
+
+def upsert_by_seq(staging: DataFrame, loads: DataFrame, after: int) -> DataFrame:
+    """`upsert` for loads that may come late or twice. Stored rows take their turns by `first_seq` and `last_seq`."""
+    stored = staging.selectExpr(*COLUMNS, "struct(first_seq AS seq)", "struct(last_seq AS seq)")
+    return _merge_versions(_as_versions(loads, ["seq"]).union(stored), STAGING_KEY, after).selectExpr(
+        *COLUMNS, "first_turn.seq AS first_seq", "last_turn.seq AS last_seq"
+    )
 
 
 def with_footnote_text(staging: DataFrame) -> DataFrame:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidemark.functions.checksums import json_checksum
 from tidemark.functions.sql import one_of
+from tidemark.joins import lookup
 from tidemark.operators import downloads, raw_store
 from tidemark.operators.catalog import invalid_entries
+from tidemark.operators.ordering import first_per_key
 from tidemark.operators.rejects import as_rejects
-from tidemark.operators.replies import SUCCEEDED, classify, settle, summarize_fetches, with_checksums
-from tidemark.operators.requests import plan_requests, render_requests
+from tidemark.operators.replies import SUCCEEDED, classify, settle, summarize_fetches
+from tidemark.operators.requests import api_entries, plan_requests, render_requests
 from tidemark.plans.run import Run
-from tidemark.schemas import FILE_SOURCE, INDICATOR
-from tidemark.session import pin, together
+from tidemark.schemas import FETCH_LOG, FILE_SOURCE
+from tidemark.session import pin, pin_as_table, together
 from tidemark.sources.publishers import ApiTransport, FileTransport
+from tidemark.sources.tables import empty_table
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -36,25 +40,30 @@ def _stamped(rows: DataFrame, run: Run) -> DataFrame:
     return rows.selectExpr("*", f"'{run.id}' AS run_id")
 
 
-def _stored_index(warehouse: Warehouse) -> DataFrame:
-    return pin(warehouse.read("raw_api").select("id", "load_at", "checksum", "response_id", "entry_id", *INDICATOR))
+def _offers(fetches: DataFrame, replies: DataFrame) -> DataFrame:
+    """The replies that ended a fetch well, once each, with their bodies and checksums. No other body is digested."""
+    sound = lookup(replies, fetches.where("outcome = 'ok'").select("response_id"), "response_id", "left_semi")
+    unique = first_per_key(sound.select("response_id", "entry_id", "fetched_at", "body"), ["response_id"], "entry_id")
+    return pin_as_table(unique.withColumn("checksum", json_checksum("body")))
 
 
 def _fetch_payloads(warehouse: Warehouse, catalog: DataFrame, api: ApiTransport, run: Run) -> DataFrame:
+    logged = ("entry_id", "run_date", "source", "outcome", "response_id", "fetched_at")
+    if api_entries(catalog).isEmpty():
+        return empty_table(warehouse.spark, FETCH_LOG).select(*logged)
     table = warehouse.table("raw_api")
     replies = ask_publishers(catalog, api, run)
     fetches, stored = together(
-        warehouse.spark,
-        lambda: pin(settle(classify(with_checksums(replies), catalog))),
-        lambda: _stored_index(warehouse),
+        warehouse.spark, lambda: pin_as_table(settle(classify(replies, catalog))), warehouse.payload_index
     )
-    offers = fetches.where("outcome = 'ok'")
+    bodies = _offers(fetches, replies)
+    offers = bodies.drop("body")
     if run.policy.per_indicator:
         chosen = raw_store.not_yet_stored(raw_store.changed_bodies(offers, stored, catalog), stored)
     else:
         chosen = raw_store.unseen_bodies(offers, stored)
-    table.append(_stamped(raw_store.new_vintages(chosen, replies, catalog, stored), run))
-    return fetches.select("entry_id", "run_date", "source", "outcome", "response_id", "fetched_at")
+    table.append(_stamped(raw_store.new_vintages(chosen, bodies, catalog, stored), run))
+    return fetches.select(*logged)
 
 
 def _fetch_files(warehouse: Warehouse, catalog: DataFrame, files: FileTransport, run: Run) -> DataFrame:
@@ -127,13 +136,10 @@ def fetched_anything(warehouse: Warehouse, run: Run) -> bool:
 def capture_changes(warehouse: Warehouse, catalog: DataFrame, replies: DataFrame, run: Run) -> DataFrame:
     """Store each sound reply whose body differs from its own indicator's previous one, and return the decisions."""
     table = warehouse.table("raw_api")
-    sound = classify(with_checksums(replies), catalog).where("outcome = 'ok'")
-    offers, stored = together(
-        warehouse.spark,
-        lambda: pin(sound.select("response_id", "entry_id", "fetched_at", "checksum").distinct()),
-        lambda: _stored_index(warehouse),
+    bodies, stored = together(
+        warehouse.spark, lambda: _offers(classify(replies, catalog), replies), warehouse.payload_index
     )
-    decisions = pin(raw_store.changed_bodies(offers, stored, catalog))
+    decisions = pin(raw_store.changed_bodies(bodies.drop("body"), stored, catalog))
     due = raw_store.not_yet_stored(decisions, stored)
-    table.append(_stamped(raw_store.new_vintages(due, replies, catalog, stored), run))
+    table.append(_stamped(raw_store.new_vintages(due, bodies, catalog, stored), run))
     return decisions.drop("fetched_at")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.parsing import RawStores, complete_xls_cells
+from tidemark.operators.ordering import KEY_BUCKETS, highest_id
+from tidemark.operators.parsing import RawStores, complete_xls_cells, of_format
 from tidemark.operators.payloads import BUILT_IN, Parsers
 from tidemark.operators.points import point_rejects
 from tidemark.operators.raw_store import latest
-from tidemark.operators.staging import conform, incomplete_rows, upsert
+from tidemark.operators.staging import IS_COMPLETE, conform, incomplete_rows, upsert
 from tidemark.plans.run import Run
-from tidemark.schemas import STAGING_KEY
+from tidemark.schemas import SERIES, STAGING_KEY
 from tidemark.session import pin, together
+from tidemark.sources.store import country_folders
 from tidemark.sources.warehouse import Warehouse
 from tidemark.sources.workbooks import SheetReader
 
@@ -32,6 +34,31 @@ def latest_vintages(warehouse: Warehouse, run: Run) -> tuple[DataFrame, DataFram
     return latest(payloads), latest(registry, run.policy.file_key)
 
 
+def write_to_staging(
+    warehouse: Warehouse, rows: DataFrame, merge: Callable[[DataFrame, DataFrame, int], DataFrame]
+) -> None:
+    """Store what `merge` makes of stored rows, the new `rows` and the highest id in use.
+
+    Only the countries that `rows` have are read and written. Within those, stored series whose hash bucket none of
+    `rows` is in pass by the merge. At most `KEY_BUCKETS` numbers are collected to tell which.
+    """
+    staging, rows = warehouse.table("staging_indicators"), rows.where(IS_COMPLETE)
+    bucket = f"pmod(hash({', '.join(SERIES)}), {KEY_BUCKETS})"
+    countries, buckets, after = together(
+        warehouse.spark,
+        lambda: country_folders(rows),
+        lambda: rows.selectExpr(f"collect_set({bucket})").first()[0],
+        lambda: highest_id(staging.read()),
+    )
+    if countries:
+        flags = bytearray(KEY_BUCKETS)
+        for number in buckets:
+            flags[number] = 1
+        stored, is_touched = staging.read(countries), f"substr(X'{flags.hex()}', {bucket} + 1, 1) = X'01'"
+        merged = merge(stored.where(is_touched), rows, after)
+        staging.replace_countries(merged.unionByName(stored.where(f"NOT {is_touched}")))
+
+
 def normalize(
     warehouse: Warehouse,
     run: Run,
@@ -46,10 +73,10 @@ def normalize(
     """
     warehouse = warehouse if persist else warehouse.draft()
     payloads, registry = latest_vintages(warehouse, run)
-    files, xls_cells = pin(warehouse.files(registry)), warehouse.read("sheet_cells")
+    xls_cells = warehouse.read("sheet_cells")
     if xls_reader:
-        xls_cells = complete_xls_cells(xls_cells, files, xls_reader)
-    points = pin(RawStores(payloads, registry, files, xls_cells).parse(parsers))
+        xls_cells = complete_xls_cells(xls_cells, warehouse.files(of_format(registry, ".xls")), xls_reader)
+    points = pin(RawStores(payloads, registry, warehouse.files, xls_cells).parse(parsers))
     rows = conform(points, run.at)
     rejects = point_rejects(points, ["store", "id"]).union(incomplete_rows(rows))
 
@@ -57,10 +84,7 @@ def normalize(
         warehouse.quarantine(rejects, run.id, f"{run.id}-parse")
 
     def store() -> None:
-        staging = warehouse.table("staging_indicators")
-        # Another indicator's rows can be written to, but never another country's or publisher's.
-        reach = replace(run.selection, indicator=None).exact_filter()
-        staging.replace(upsert(staging.read(), rows, WRITE_ORDER, run.policy.staging_key, reach))
+        write_to_staging(warehouse, rows, partial(upsert, order=WRITE_ORDER, key=run.policy.staging_key))
 
     if run.policy.strict and not rejects.isEmpty():
         set_aside()
@@ -73,10 +97,9 @@ def merge_loads(
     warehouse: Warehouse, loads: DataFrame, run: Run, order: Sequence[str] = ("seq",), key: Sequence[str] = STAGING_KEY
 ) -> DataFrame:
     """Upsert rows that were parsed elsewhere, quarantine the incomplete ones, and return staging as stored."""
-    staging = warehouse.table("staging_indicators")
     together(
         warehouse.spark,
         lambda: warehouse.quarantine(incomplete_rows(loads).distinct(), run.id, f"{run.id}-loads"),
-        lambda: staging.replace(upsert(staging.read(), loads, order, key)),
+        lambda: write_to_staging(warehouse, loads, partial(upsert, order=order, key=key)),
     )
-    return staging.read()
+    return warehouse.read("staging_indicators")

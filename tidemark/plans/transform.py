@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tidemark.operators.mart import PEERS, apply_changes, build_extended_mart, build_mart, mart_changes
 from tidemark.operators.quality import check_mart
 from tidemark.session import pin
+from tidemark.sources.store import country_folders
 from tidemark.sources.tables import spread
 from tidemark.sources.warehouse import Warehouse
 
@@ -24,11 +25,10 @@ def rebuild_mart(warehouse: Warehouse, extended: bool = False) -> DataFrame:
 
 def refresh_mart(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     """Merge into the extended mart only what the `loads`, already in staging, have changed, and return that."""
-    table = warehouse.table("extended_mart")
-    mart = table.read()
-    changes = pin(mart_changes(mart, warehouse.read("staging_indicators"), loads))
-    if not changes.isEmpty():
-        table.replace(apply_changes(mart, changes))
+    table, loaded = warehouse.table("extended_mart"), country_folders(loads)
+    changes = pin(mart_changes(table.read(loaded), warehouse.table("staging_indicators").read(loaded), loads))
+    if changed := country_folders(changes):
+        table.replace_countries(apply_changes(table.read(changed), changes))
     return changes
 
 

@@ -49,6 +49,10 @@ RAW_STORE = f"""{RAW_API},
     freq string, unit string, sheet_name string, description string, checksum string,
     response_id bigint, entry_id bigint, run_id string"""
 
+RAW_INDEX = """
+    id bigint, load_at timestamp, checksum string, response_id bigint, entry_id bigint, code_name string,
+    indicator string, country string, source string"""
+
 FILE_REGISTRY = """
     id bigint, file_path string, file_ext string, country string, category string, indicator string,
     frequency string, source string, code_name string, calc string, unit string, sheet_name string,
@@ -65,6 +69,10 @@ STAGED_ROW = """
 
 STAGING_INDICATORS = f"id bigint, {STAGED_ROW}"
 
+# As stored, a row also has the `seq` of the first and last streamed load for its key, so no replay can undo it.
+LOAD_TURNS = ("first_seq", "last_seq")
+STORED_STAGING = f"{STAGING_INDICATORS}, first_seq bigint, last_seq bigint"
+
 STAGING_LOADS = f"seq bigint, load_id bigint, {STAGED_ROW}"
 
 STAGING_REQUIRED = (
@@ -133,7 +141,7 @@ WAREHOUSE_TABLES = {
     "file_registry": f"{FILE_REGISTRY}, run_id string",
     "stored_files": STORED_FILES,
     "sheet_cells": SHEET_CELLS,
-    "staging_indicators": STAGING_INDICATORS,
+    "staging_indicators": STORED_STAGING,
     "mart": MART,
     "extended_mart": EXTENDED_MART,
     "mart_tests": MART_TESTS,
@@ -143,3 +151,6 @@ WAREHOUSE_TABLES = {
     "parse_log": PARSE_LOG,
     "run_summary": RUN_SUMMARY,
 }
+
+# Those of them that are updated in place, and so are stored by country.
+COUNTRY_TABLES = ("staging_indicators", "extended_mart")

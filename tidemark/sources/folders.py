@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tidemark.functions.sql import matches
 from tidemark.session import scratch_folder
 from tidemark.sources.filesystem import ANY_FILE_AGE, Location
 
@@ -191,7 +192,7 @@ def unpack(archive: DataFrame, folder: str | None = None) -> str:
 
 
 def folder_label(text: str) -> str:
-    """A short, readable folder name that no other text has. Long, empty and null texts end in a digest."""
-    encoded = f"url_encode({text})"
-    digested = f"concat_ws('@', left({encoded}, 32), sha2(to_json(array({text})), 256))"
-    return f"IF(length({encoded}) BETWEEN 1 AND 64 AND NOT startswith({text}, '__'), {encoded}, {digested})"
+    """A short folder name that needs no escaping and that no other text has. Unusual texts end in a digest."""
+    readable = f"left(regexp_replace({text}, '[^A-Za-z0-9]+', '_'), 32)"
+    digested = f"concat_ws('-', {readable}, sha2(to_json(array({text})), 256))"
+    return f"IF({matches(text, '[a-z0-9][a-z0-9_]{0,40}')}, {text}, {digested})"

@@ -7,18 +7,24 @@ one writer at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.functions.sql import none_of, one_of
 from tidemark.sources.filesystem import Location
+from tidemark.sources.folders import folder_label, limit_listing_tasks
 from tidemark.sources.tables import empty_table
 
+COUNTRY_FOLDER = folder_label("country")
+
 _APPEND = "append"
 _REPLACE = "replace"
+_PATCH = "patch"
 
 
 class _Write(NamedTuple):
@@ -102,6 +108,64 @@ class Table:
         if not (tag and self.has(tag)):
             number = next((int(write.number) + 1 for write in self._writes()), 0)
             write = _Write(f"{number:010d}", kind, uuid.uuid4().hex[:8], tag or "untagged")
-            self._conform(rows).write.parquet(f"{self.path}/{write.name}")
+            self._store(self._conform(rows), write)
             Location(self.spark, f"{self.path}/_writes/{write.name}").write_note()
         return self
+
+    def _store(self, rows: DataFrame, write: _Write) -> None:
+        rows.write.parquet(f"{self.path}/{write.name}")
+
+
+class CountryTable(Table):
+    """A table of Parquet partitioned by `COUNTRY_FOLDER`, in which some countries can be replaced and the rest stay."""
+
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """All countries, or those with these folder names."""
+        versions, replaced = self._versions()
+        wanted = {folder: version for folder, version in versions.items() if folders is None or folder in folders}
+        rows = empty_table(self.spark, self.schema)
+        if wanted:
+            limit_listing_tasks(self.spark)
+            reader = self.spark.read.schema(f"{self.schema}, version string, folder string")
+            stored = reader.option("basePath", self.path).parquet(*self._paths(wanted))
+            rows = self._conform(stored if folders is None else stored.where(one_of("folder", wanted)))
+        if replaced or (folders is not None and len(wanted) == len(folders)) or (initial := self._initial()) is None:
+            return rows
+        due = none_of(COUNTRY_FOLDER, versions) if folders is None else one_of(COUNTRY_FOLDER, {*folders} - {*wanted})
+        return self._conform(initial.where(due)).union(rows)
+
+    def replace_countries(self, rows: DataFrame, tag: str = "") -> Table:
+        """Put `rows` in place of all stored rows of their countries."""
+        return self._write(_PATCH, rows, tag)
+
+    def append(self, rows: DataFrame, tag: str = "") -> Table:
+        return self.replace_countries(self.read(country_folders(rows)).union(self._conform(rows)), tag)
+
+    def current_folders(self) -> list[str]:
+        return self._paths(self._versions()[0])
+
+    def _paths(self, versions: dict[str, str]) -> list[str]:
+        return [f"{self.path}/version={version}/folder={folder}" for folder, version in versions.items()]
+
+    def _versions(self) -> tuple[dict[str, str], bool]:
+        """The write that holds each country, and whether the initial rows have all been replaced."""
+        last = next(self._writes(), None)
+        return json.loads(self._contents(last).read_note()) if last else ({}, False)
+
+    def _contents(self, write: _Write) -> Location:
+        return Location(self.spark, f"{self.path}/version={write.name}/_contents")
+
+    def _store(self, rows: DataFrame, write: _Write) -> None:
+        versions, replaced = ({}, True) if write.kind == _REPLACE else self._versions()
+        target = f"{self.path}/version={write.name}"
+        # Rebalancing gives a small country one file, and splits a large one over many tasks.
+        labelled = rows.selectExpr("*", f"{COUNTRY_FOLDER} AS folder").hint("rebalance", "folder")
+        labelled.write.partitionBy("folder").parquet(target)
+        for name in Location(self.spark, f"{target}/folder=*").matches():
+            versions[name.removeprefix("folder=")] = write.name
+        self._contents(write).write_note(json.dumps([versions, replaced]))
+
+
+def country_folders(rows: DataFrame) -> list[str]:
+    """The folder names of the countries that have rows."""
+    return rows.select("country").distinct().selectExpr(f"collect_set({COUNTRY_FOLDER})").first()[0]

@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.schemas import INPUT_TABLES, WAREHOUSE_TABLES
+from tidemark.schemas import COUNTRY_TABLES, INPUT_TABLES, LOAD_TURNS, RAW_INDEX, WAREHOUSE_TABLES
 from tidemark.session import prepare, scratch_folder
 from tidemark.sources.envelopes import read_payloads
 from tidemark.sources.filesystem import Location
 from tidemark.sources.folders import open_files
-from tidemark.sources.store import Table
+from tidemark.sources.store import CountryTable, Table
 from tidemark.sources.tables import read_table, table_path
 
 DOWNLOADS = "downloads"
@@ -69,10 +69,18 @@ class Warehouse:
         return Warehouse(self.spark, scratch_folder(self.spark, "draft"), self.read, self._download_roots)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", WAREHOUSE_TABLES[name], lambda: self._base(name))
+        kind = CountryTable if name in COUNTRY_TABLES else Table
+        return kind(self.spark, f"{self.root}/{name}", WAREHOUSE_TABLES[name], lambda: self._base(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self.table(name).read().drop(*LOAD_TURNS)
+
+    def payload_index(self) -> DataFrame:
+        """The labels and checksums of `raw_api`. Those of adopted vintages are dug out of their payloads just once."""
+        adopted = Table(self.spark, f"{self.root}/adopted_index", RAW_INDEX)
+        if not adopted.has("adopted") and (payloads := self._base("raw_api")) is not None:
+            adopted.replace(payloads, "adopted")
+        return adopted.read().union(Table(self.spark, f"{self.root}/raw_api", RAW_INDEX).read())
 
     def files(self, wanted: DataFrame, with_content: bool = True) -> DataFrame:
         """The downloads at the wanted `file_path`s, whether packed into `stored_files` or in the download folder."""

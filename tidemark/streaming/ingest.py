@@ -17,8 +17,9 @@ from tidemark.operators.raw_store import as_vintages, unseen_bodies
 from tidemark.operators.rejects import as_rejects
 from tidemark.operators.replies import classify, with_checksums
 from tidemark.operators.requests import api_entries
-from tidemark.operators.staging import COLUMNS, as_versions, incomplete_rows, merge_versions
-from tidemark.schemas import OBSERVATION, SERIES, STAGING_INDICATORS
+from tidemark.operators.staging import incomplete_rows, upsert_by_seq
+from tidemark.plans.normalize import write_to_staging
+from tidemark.schemas import OBSERVATION, SERIES, STAGING_LOADS
 from tidemark.session import pin, together
 from tidemark.sources.envelopes import open_envelopes
 from tidemark.sources.store import Table
@@ -29,8 +30,6 @@ CURRENT_OBSERVATIONS = """
     source string, code string, country string, frequency string, date date, load_at timestamp,
     vintage_id bigint, pos int, value decimal(20,4)"""
 
-LIVE_STAGING = f"{STAGING_INDICATORS}, first_turn struct<seq bigint>, last_turn struct<seq bigint>"
-
 
 def _judge(replies: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each reply's checksum and outcome. A sound reply to an invalid entry doesn't count as `ok`."""
@@ -51,11 +50,9 @@ def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame)
     The store's own checksums say what has been seen, so the stream keeps no state that could grow.
     """
     table = warehouse.table("raw_api")
-    # Adopted vintages have their checksums only inside their payloads, so those are dug out just once.
-    adopted = pin(table.read().where("response_id IS NULL").select("id", "checksum"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = adopted.union(table.read().where("response_id IS NOT NULL").select("id", "checksum"))
+        stored = warehouse.payload_index()
         judged = pin(_judge(batch, catalog))
         refused = as_rejects(judged.where("outcome != 'ok'"), "fetch", "outcome", ["response_id", "entry_id"])
         together(
@@ -112,20 +109,37 @@ def observe_csv_files(warehouse: Warehouse, files: DataFrame) -> Stream:
     return _observe(warehouse, "file_observations", files, parse)
 
 
-def upsert_loads(warehouse: Warehouse, loads: DataFrame) -> Stream:
-    """Merge parsed loads over the warehouse's staging table, into `live_staging`.
+def upsert_loads(warehouse: Warehouse, loads: DataFrame, batches_per_fold: int = 1) -> Stream:
+    """Fold parsed loads into the warehouse's staging table, where new keys get their ids.
 
     Each key remembers the `seq` of its first and last write, so a load that is delivered again, or late, can't
-    undo a later one. New keys have no `id`.
+    undo a later one. A fold rewrites the countries that it touches. With more `batches_per_fold`, the batches
+    in between are only set aside, at the cost of their own size, and `catch_up` folds whatever is left.
     """
-    base = warehouse.table("staging_indicators").read
-    live = MergingTable(Table(warehouse.spark, f"{warehouse.root}/live_staging", LIVE_STAGING, base), merge_versions)
+    waiting = Table(warehouse.spark, f"{warehouse.root}/waiting_loads", STAGING_LOADS)
+
+    def fold(rows: DataFrame) -> None:
+        write_to_staging(warehouse, rows, upsert_by_seq)
+        if not waiting.read().isEmpty():
+            waiting.replace(waiting.read().limit(0))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % batches_per_fold:
+            waiting.append(batch)
+        else:
+            fold(batch.unionByName(waiting.read()))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         together(
             warehouse.spark,
-            lambda: live.add(merge_versions(as_versions(None, batch, ["seq"]))),
+            lambda: store(batch, batch_id),
             lambda: warehouse.quarantine(incomplete_rows(batch).distinct(), tag=f"loads-{batch_id}"),
         )
 
-    return Stream(loads, write_batch, lambda: live.read().select(*COLUMNS), checkpoint_of(warehouse, "live_staging"))
+    return Stream(
+        loads,
+        write_batch,
+        lambda: warehouse.read("staging_indicators"),
+        checkpoint_of(warehouse, "staging"),
+        finish=lambda: None if waiting.read().isEmpty() else fold(waiting.read()),
+    )
