@@ -46,22 +46,31 @@ def split_crowded(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], crowded_rows: int = CROWDED_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fields: Sequence[str],
+    crowded_rows: int = CROWDED_ROWS,
+    last_by: str | None = None,
 ) -> DataFrame:
     """Add `previous`: the `order` columns and `fields` of the row before with the same keys, null for the first.
 
-    Rows that tie in keys and order are taken to be copies, and count once. `rows` is read twice, so pin it if it
-    is costly. A crowded key is sorted by range over many tasks, and each of its rows joins the one numbered before.
+    Rows that tie in keys and order count once: the one with the greatest `last_by`, or else any, as they are taken
+    to be copies. `rows` is read twice, so pin it if it is costly. A crowded key is sorted by range over many tasks,
+    and each of its rows joins the one numbered before.
     """
     own = struct([*order, *fields])
     ordinary, crowded = split_crowded(rows, keys, crowded_rows)
-    is_copy = " AND ".join(f"{name} <=> previous.{name}" for name in order)
-    paired = ordinary.selectExpr("*", f"lag({own}) {over(keys, ', '.join(order))} AS previous").where(
-        f"previous IS NULL OR NOT ({is_copy})"
+    window = over(keys, ", ".join([*order, last_by] if last_by else order))
+    paired = (
+        ordinary.selectExpr("*", f"lead({struct(order)}) {window} <=> {struct(order)} AS _is_tied")
+        .where("NOT _is_tied")
+        .selectExpr("* EXCEPT (_is_tied)", f"lag({own}) {window} AS previous")
     )
     if crowded is None:
         return paired
-    numbered = number_rows(crowded.distinct(), [*keys, *order], "_row").selectExpr("*", f"{struct(keys)} AS _key")
+    unique = first_per_key(crowded, [*keys, *order], f"{last_by} DESC") if last_by else crowded.distinct()
+    numbered = number_rows(unique, [*keys, *order], "_row").selectExpr("*", f"{struct(keys)} AS _key")
     before = numbered.selectExpr("_key", "_row + 1 AS _row", f"{own} AS previous")
     return paired.unionByName(numbered.join(before, ["_row", "_key"], "left").drop("_row", "_key"))
 

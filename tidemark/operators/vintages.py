@@ -13,22 +13,22 @@ from tidemark.operators.ordering import with_previous
 from tidemark.operators.parsing import RawStores
 from tidemark.operators.points import PARSED
 from tidemark.schemas import INDICATOR, OBSERVATION
-from tidemark.session import pin
+from tidemark.session import pin, pin_as_table
 
 _LINE = (*INDICATOR, "store")
 _VINTAGE = ("vintage_id", *_LINE, "load_at")
 _ORDER = ("load_at", "vintage_id")
 
 
+def sightings(stores: RawStores) -> DataFrame:
+    """Every parsed point with its vintage and `pos`. Of a date that a vintage repeats, the last value counts."""
+    points = stores.parse().where(PARSED).withColumnRenamed("id", "vintage_id")
+    return points.select(*_VINTAGE, "frequency", "date", "pos", "value")
+
+
 def observations(stores: RawStores) -> DataFrame:
-    """One row per vintage and date. Of a date that a vintage repeats, the last value counts."""
-    return (
-        stores.parse()
-        .where(PARSED)
-        .withColumnRenamed("id", "vintage_id")
-        .groupBy(*_VINTAGE, "frequency", "date")
-        .agg(*exprs("max_by(value, pos) AS value"))
-    )
+    """The `sightings` that count: one row per vintage and date."""
+    return sightings(stores).groupBy(*_VINTAGE, "frequency", "date").agg(*exprs("max_by(value, pos) AS value"))
 
 
 def known_at(stores: RawStores, moment: datetime) -> DataFrame:
@@ -36,14 +36,14 @@ def known_at(stores: RawStores, moment: datetime) -> DataFrame:
     return observations(stores.narrow(lambda rows: rows.where(f"load_at <= {instant(moment)}")).latest(INDICATOR))
 
 
-def _with_previous_holder(observed: DataFrame) -> DataFrame:
-    return with_previous(pin(observed), [*_LINE, "date"], _ORDER, ["value"])
+def _with_previous_holder(sighted: DataFrame) -> DataFrame:
+    return with_previous(pin_as_table(sighted), [*_LINE, "date"], _ORDER, ["value"], last_by="pos")
 
 
-def revisions(observed: DataFrame) -> DataFrame:
+def revisions(sighted: DataFrame) -> DataFrame:
     """The observations whose value differs from that in the previous vintage that held their date."""
     return (
-        _with_previous_holder(observed)
+        _with_previous_holder(sighted)
         .where("value != previous.value")
         .selectExpr(
             "store", "vintage_id", "date", "source", "code_name", "country", "indicator", "load_at",
@@ -53,14 +53,14 @@ def revisions(observed: DataFrame) -> DataFrame:
     )
 
 
-def compare_vintages(observed: DataFrame) -> DataFrame:
+def compare_vintages(sighted: DataFrame) -> DataFrame:
     """Count the dates that each vintage added, dropped, revised and kept against the vintage before it.
 
     No join of vintages is needed: a date is in both exactly if its previous holder is the vintage before,
     and that can only be the most recent of a vintage's previous holders.
     """
     by_holder = (
-        _with_previous_holder(observed)
+        _with_previous_holder(sighted)
         .groupBy(*_VINTAGE, *exprs("previous.load_at AS held_at", "previous.vintage_id AS holder"))
         .agg(
             *exprs(
