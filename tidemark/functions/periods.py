@@ -53,3 +53,8 @@ def file_period(label: str, frequency: str) -> str:
             (f"{frequency} = 'annual'", calendar_year(label)),
         ]
     )
+
+
+def any_file_period(label: str) -> str:
+    """`file_period` for whichever frequency the label has the form of."""
+    return f"coalesce({named_month(label)}, {quarter_by_first_month(label)}, {calendar_year(label)})"

@@ -6,6 +6,17 @@ holds the decoded cells of the .xlsx files.
 
 from tidemark.queries.payloads_sql import DECIMAL_OF_TEXT
 
+
+def _trimmed(column: str) -> str:
+    return rf"lower(regexp_replace({column}, '^[\s\v]+|[\s\v]+$', '', 'g'))"
+
+
+_EXTENSION = _trimmed("file_ext")
+
+FILE_PERIOD = r"""CASE WHEN period ~ '^\d{4}\s+[A-Za-z]{3}$' THEN try_strptime(period, '%Y %b')
+    WHEN period ~ '^\d{4}\s+Q[1-4]$' THEN try(make_date(period[:4]::INT, period[-1]::INT * 3 - 2, 1))
+    WHEN period ~ '^\d{4}$' THEN try_strptime(period, '%Y') END::DATE"""
+
 _CSV_FIELDS = r"""
 SELECT file_path, line_no,
     if(pair.period LIKE '"%', replace(pair.period[2:-2], '""', '"'), pair.period) AS period,
@@ -21,17 +32,17 @@ WHERE line_no > 8 AND pair.comma = ','
 
 CSV_SERIES_SCAN = f"SELECT * FROM ({_CSV_FIELDS}) WHERE file_path ILIKE '%.csv'"
 
-PARSE_CSV_SERIES = rf"""
-SELECT * FROM (
-    SELECT id AS registry_id, line_no, CASE lower(trim(frequency))
-        WHEN 'monthly' THEN if(period ~ '^\d{{4}}\s+[A-Z]{{3}}$', try_strptime(period, '%Y %b'), NULL)
-        WHEN 'quarterly' THEN
-            if(period ~ '^\d{{4}}\s+Q[1-4]$', try(make_date(period[:4]::INT, period[-1]::INT * 3 - 2, 1)), NULL)
-        WHEN 'annual' THEN if(period ~ '^\d{{4}}$', try_strptime(period, '%Y'), NULL)
-        END::DATE AS date, {DECIMAL_OF_TEXT} AS value
+_CSV_POINTS = rf"""
+SELECT id, line_no AS pos, period, text, if(wanted, {FILE_PERIOD}, NULL) AS date, {DECIMAL_OF_TEXT} AS value, wanted
+FROM (
+    SELECT *, CASE {_trimmed("frequency")} WHEN 'monthly' THEN period ~ '^\d{{4}}\s+[A-Z]{{3}}$'
+        WHEN 'quarterly' THEN period ~ '^\d{{4}}\s+Q[1-4]$' WHEN 'annual' THEN period ~ '^\d{{4}}$' END AS wanted
     FROM file_registry JOIN ({_CSV_FIELDS}) USING (file_path)
-    WHERE lower(trim(file_ext)) = '.csv')
-WHERE date IS NOT NULL AND value IS NOT NULL
+    WHERE {_EXTENSION} = '.csv')
+"""
+
+PARSE_CSV_SERIES = f"""
+SELECT id AS registry_id, pos AS line_no, date, value FROM ({_CSV_POINTS}) WHERE date IS NOT NULL AND value IS NOT NULL
 """
 
 _XLS_CELLS = "SELECT '.xls' AS format, * FROM sheet_cells"
@@ -43,7 +54,7 @@ def _with_sheets(cells: str) -> str:
     return rf"""
     WITH grid AS MATERIALIZED (
         SELECT id, frequency, code_name, row_idx, col_idx, text
-        FROM file_registry r JOIN ({cells}) c ON c.file_path = r.file_path AND format = lower(trim(file_ext))
+        FROM file_registry r JOIN ({cells}) c ON c.file_path = r.file_path AND format = {_EXTENSION}
         WHERE if(sheet_name IS NULL, sheet_idx = 0, sheet = sheet_name)
     ), codes AS (
         SELECT id, row_idx AS code_row, col_idx AS code_col
@@ -74,7 +85,7 @@ SELECT id AS registry_id,
         AS status,
     code_row, code_col
 FROM file_registry LEFT JOIN codes USING (id)
-WHERE lower(trim(file_ext)) = '.xls'
+WHERE {_EXTENSION} = '.xls'
 """
 
 FIRST_SECTION_CUT = f"""
@@ -85,18 +96,26 @@ FROM codes LEFT JOIN sections USING (id) LEFT JOIN labels USING (id)
 GROUP BY id, first_row, cut_row
 """
 
-WORKBOOK_SERIES_FROM_CELLS = f"""
+_WORKBOOK_POINTS = f"""
 {_with_sheets(_ALL_CELLS)}
-SELECT * FROM (
-    SELECT id AS registry_id, row_idx, CASE
-        WHEN timed THEN try_strptime(label, '%Y-%m-%d %H:%M:%S')
-        WHEN labels.frequency = 'monthly' THEN try_strptime(label, '%Y %b')
-        WHEN labels.frequency = 'annual' THEN try_strptime(label, '%Y')
-        WHEN label ~ '^[0-9]{{4}}.*Q[1-4]$' THEN try(make_date(label[:4]::INT, label[-1]::INT * 3 - 2, 1))
-        END::DATE AS date, {DECIMAL_OF_TEXT} AS value
-    FROM labels JOIN sections USING (id) JOIN grid USING (id, row_idx)
-    WHERE col_idx = code_col AND date_like AND (cut_row IS NULL OR row_idx < cut_row))
-WHERE date IS NOT NULL AND value IS NOT NULL
+SELECT id, pos, period, text,
+    CASE WHEN timed THEN try_strptime(period, '%Y-%m-%d %H:%M:%S')::DATE WHEN date_like THEN {FILE_PERIOD} END AS date,
+    {DECIMAL_OF_TEXT} AS value, date_like AND (cut_row IS NULL OR pos < cut_row) AS wanted
+FROM (SELECT *, row_idx AS pos, label AS period, code_col AS col_idx FROM labels)
+JOIN sections USING (id)
+LEFT JOIN grid USING (id, row_idx, col_idx)
+"""
+
+WORKBOOK_SERIES_FROM_CELLS = f"""
+SELECT id AS registry_id, pos AS row_idx, date, value
+FROM ({_WORKBOOK_POINTS})
+WHERE wanted AND date IS NOT NULL AND value IS NOT NULL
+"""
+
+FILE_POINTS_FROM_CELLS = f"""
+SELECT * EXCLUDE (wanted), CASE WHEN wanted IS NOT TRUE THEN 'filtered' WHEN coalesce(text, '') = '' THEN 'missing'
+    WHEN date IS NOT NULL AND value IS NOT NULL THEN 'parsed' ELSE 'rejected' END AS class
+FROM (FROM ({_CSV_POINTS}) UNION ALL FROM ({_WORKBOOK_POINTS}))
 """
 
 FILE_OBSERVATIONS_FROM_CELLS = f"""
@@ -109,11 +128,11 @@ FILE_SUMMARY_FROM_CELLS = f"""
 {_with_sheets(_ALL_CELLS)}
 SELECT id AS registry_id, CASE
         WHEN found > 0 THEN 'parsed'
-        WHEN lower(trim(file_ext)) NOT IN ('.csv', '.xls', '.xlsx') THEN 'unknown_format'
+        WHEN {_EXTENSION} NOT IN ('.csv', '.xls', '.xlsx') THEN 'unknown_format'
         WHEN file_path NOT IN (SELECT file_path FROM stored_files) THEN 'missing_file'
-        WHEN lower(trim(file_ext)) = '.csv' OR id IN (SELECT id FROM codes) THEN 'no_rows'
+        WHEN {_EXTENSION} = '.csv' OR id IN (SELECT id FROM codes) THEN 'no_rows'
         WHEN id IN (SELECT id FROM grid) THEN 'no_code'
-        WHEN EXISTS (FROM ({_ALL_CELLS}) c WHERE c.file_path = r.file_path AND format = lower(trim(file_ext)))
+        WHEN EXISTS (FROM ({_ALL_CELLS}) c WHERE c.file_path = r.file_path AND format = {_EXTENSION})
             THEN 'no_sheet'
         ELSE 'unreadable' END AS status,
     coalesce(found, 0) AS row_count, first_date, last_date

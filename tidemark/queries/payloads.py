@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.footnotes import footnote_text
 from tidemark.functions.periods import calendar_year
-from tidemark.functions.sql import exprs
 from tidemark.operators import payloads
 from tidemark.operators.payloads import BLS_MONTHLY, BUILT_IN, FRED_SERIES, Parsers
 from tidemark.operators.points import PARSED, POINT, point_rejects
@@ -95,26 +94,6 @@ def api_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("parse_log").drop("markers")
 
 
-def period_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period label that each publisher has used, with the date it stands for, or null if it has none."""
-    points = _all_points(spark, data_dir).where("status IS NOT NULL")
-    return points.groupBy("source", "freq", "raw_period", "date").agg(*exprs("count(*) AS points"))
-
-
-def missing_marker_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many points, in how many vintages, were dropped for each of a publisher's missing markers."""
-    missing = _all_points(spark, data_dir).where("status = 'missing'").withColumnRenamed("raw_value", "marker")
-    return (
-        missing.groupBy("source", "freq", "marker").agg(*exprs("count(*) AS points", "count(DISTINCT id) AS vintages"))
-    )
-
-
-def value_to_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each published value next to the exact decimal read from it, or null where it is no number."""
-    points = _all_points(spark, data_dir).where("status NOT IN ('filtered', 'missing')")
-    return points.selectExpr("id AS raw_id", "pos", "raw_value", "value")
-
-
 def footnote_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per footnote that is kept with a parsed observation."""
     notes = _all_points(spark, data_dir).where(PARSED).selectExpr("*", "posexplode(footnotes) AS (place, note)")

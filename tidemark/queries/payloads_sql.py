@@ -86,12 +86,12 @@ FROM texts
 """
 
 _BUILT_IN_ROUTES = "('bls/monthly', 'fred/monthly', 'fred/weekly', 'bea/M', 'bea/QSA')"
-_ROUTED_POINTS = f"SELECT * FROM ({_POINTS}) WHERE route IN {_BUILT_IN_ROUTES}"
+ROUTED_POINTS = f"SELECT * FROM ({_POINTS}) WHERE route IN {_BUILT_IN_ROUTES}"
 
 API_PARSE_DISPATCH = f"""
 SELECT raw_id, pos, source, freq AS frequency, date, value,
     nullif(array_to_string([note.code || ':' || note.text FOR note IN notes], '|'), '') AS footnotes
-FROM ({_ROUTED_POINTS})
+FROM ({ROUTED_POINTS})
 WHERE class = 'parsed'
 """
 
@@ -118,29 +118,14 @@ SELECT v.raw_id,
     count(*) FILTER (class = 'rejected') AS rejected
 FROM ({ENVELOPES}) e
 JOIN ({PAYLOAD_VALIDATE}) v ON v.raw_id = e.id
-LEFT JOIN ({_ROUTED_POINTS}) p ON p.raw_id = e.id
+LEFT JOIN ({ROUTED_POINTS}) p ON p.raw_id = e.id
 GROUP BY 1, 2
 """
 
-PERIOD_NORMALIZE = f"""
-SELECT source, freq, period AS raw_period, date, count(*) AS points FROM ({_ROUTED_POINTS}) GROUP BY ALL
-"""
-
-MISSING_MARKER_FILTER = f"""
-SELECT source, freq, text AS marker, count(*) AS points, count(DISTINCT raw_id) AS vintages
-FROM ({_ROUTED_POINTS})
-WHERE class = 'missing'
-GROUP BY ALL
-"""
-
-VALUE_TO_DECIMAL = f"""
-SELECT raw_id, pos, text AS raw_value, value FROM ({_ROUTED_POINTS}) WHERE class IN ('parsed', 'rejected')
-"""
-
 FOOTNOTE_NORMALIZE = f"""
 SELECT raw_id, pos, note_no, note.code AS ref, note.text AS text
 FROM (
     SELECT raw_id, pos, generate_subscripts(notes, 1)::INTEGER AS note_no, unnest(notes) AS note
-    FROM ({_ROUTED_POINTS})
+    FROM ({ROUTED_POINTS})
     WHERE class = 'parsed')
 """

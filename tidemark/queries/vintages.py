@@ -7,58 +7,76 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.footnotes import footnote_text
+from tidemark.functions.periods import any_file_period
+from tidemark.functions.sql import exprs
 from tidemark.operators import vintages
 from tidemark.operators.parsing import RawStores, summarize_indicators
 from tidemark.operators.staging import IS_COMPLETE, conform
 from tidemark.plans.run import Run
 from tidemark.queries import DEFAULT_RUN
-from tidemark.sources.envelopes import read_payloads
 from tidemark.sources.tables import read_table
 
 DEFAULT_INSTANT = datetime(2025, 6, 30, tzinfo=timezone.utc)
 
-
-def _stores(spark: SparkSession, data_dir: str) -> RawStores:
-    return RawStores(
-        read_payloads(spark, data_dir),
-        read_table(spark, data_dir, "file_registry"),
-        read_table(spark, data_dir, "stored_files"),
-        read_table(spark, data_dir, "sheet_cells"),
-    )
-
-
-def _all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vintages.observations(_stores(spark, data_dir))
+_PUBLISHED = ("store", "source", "frequency")
 
 
 def staging_conform(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The rows that a parse run would send to staging, each with the vintage and position that it came from."""
-    rows = conform(_stores(spark, data_dir).latest().parse(), run.at).where(IS_COMPLETE)
+    rows = conform(RawStores.read(spark, data_dir).latest().parse(), run.at).where(IS_COMPLETE)
     return rows.selectExpr("* EXCEPT (footnotes_note)", f"{footnote_text('footnotes_note')} AS footnotes")
 
 
 def parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each indicator of either store, how many of its vintages could be read and what they gave."""
-    return summarize_indicators(_stores(spark, data_dir).parse())
+    """For each indicator of either store, how many of its vintages could be read, and what became of their points."""
+    return summarize_indicators(RawStores.read(spark, data_dir).parse())
+
+
+def period_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period label that each publisher has used, with the date it stands for, or null if it has none."""
+    # A file lists several frequencies together, so its labels are also read by their own form.
+    by_form = f"IF(store = 'file', {any_file_period('raw_period')}, NULL)"
+    return (
+        RawStores.read(spark, data_dir)
+        .parse()
+        .where("raw_period IS NOT NULL")
+        .groupBy(*_PUBLISHED, "raw_period", *exprs(f"coalesce(date, {by_form}) AS date"))
+        .agg(*exprs("count(*) AS points"))
+    )
+
+
+def missing_marker_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points, in how many vintages, were dropped for each missing marker. An empty cell is empty text."""
+    missing = RawStores.read(spark, data_dir).parse().where("status = 'missing'")
+    return missing.groupBy(*_PUBLISHED, *exprs("coalesce(raw_value, '') AS marker")).agg(
+        *exprs("count(*) AS points", "count(DISTINCT id) AS vintages")
+    )
+
+
+def value_to_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published value next to the exact decimal read from it, or null where it is no number."""
+    points = RawStores.read(spark, data_dir).parse().where("status IN ('parsed', 'bad_period', 'bad_value')")
+    return points.selectExpr("store", "id AS vintage_id", "pos", "raw_value", "value")
 
 
 def vintage_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_INSTANT) -> DataFrame:
     """Every indicator as it was known at a past instant."""
-    return vintages.known_at(_stores(spark, data_dir), moment).select(
+    return vintages.known_at(RawStores.read(spark, data_dir), moment).select(
         "store", "vintage_id", "date", "source", "code_name", "country", "indicator", "value"
     )
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of a published figure from one stored vintage to the next."""
-    return vintages.revisions(_all_observations(spark, data_dir))
+    return vintages.revisions(vintages.sightings(RawStores.read(spark, data_dir)))
 
 
 def vintage_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each vintage added, dropped and revised, to tell routine releases from rewrites of history."""
-    return vintages.compare_vintages(_all_observations(spark, data_dir))
+    return vintages.compare_vintages(vintages.sightings(RawStores.read(spark, data_dir)))
 
 
 def staging_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw vintage behind each staging value, and whether the raw data still agrees with it."""
-    return vintages.trace_lineage(read_table(spark, data_dir, "staging_indicators"), _all_observations(spark, data_dir))
+    observed = vintages.observations(RawStores.read(spark, data_dir))
+    return vintages.trace_lineage(read_table(spark, data_dir, "staging_indicators"), observed)

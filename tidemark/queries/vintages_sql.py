@@ -1,7 +1,7 @@
 """The results of the vintage queries, stated in DuckDB's SQL. All expect `xlsx_cells`, as in `files_sql`."""
 
-from tidemark.queries.files_sql import FILE_OBSERVATIONS_FROM_CELLS
-from tidemark.queries.payloads_sql import API_PARSE_DISPATCH
+from tidemark.queries.files_sql import FILE_OBSERVATIONS_FROM_CELLS, FILE_PERIOD, FILE_POINTS_FROM_CELLS
+from tidemark.queries.payloads_sql import API_PARSE_DISPATCH, ROUTED_POINTS
 from tidemark.queries.raw_store_sql import ENVELOPES, LATEST_API_VINTAGE, LATEST_FILE_VINTAGE
 
 _WITH_VINTAGES = f"""
@@ -33,15 +33,51 @@ WHERE if(store = 'api', vintage_id IN (SELECT raw_id FROM ({LATEST_API_VINTAGE})
     AND source || code_name || indicator || country || category || frequency || calc || description IS NOT NULL
 """
 
+_WITH_POINTS = f"""
+{_WITH_VINTAGES}, points AS (
+    SELECT 'api' AS store, raw_id AS vintage_id, pos, period, text, date, value, class FROM ({ROUTED_POINTS})
+    UNION ALL
+    SELECT 'file', * FROM ({FILE_POINTS_FROM_CELLS})
+)"""
+
 INDICATOR_SUMMARY_FROM_CELLS = f"""
-{_WITH_VINTAGES}
+{_WITH_POINTS}
 SELECT store, code_name, indicator, country, source, count(*) AS vintages,
     count(*) FILTER (found = 0) AS failed_vintages,
-    sum(found)::BIGINT AS parsed_rows, last(found ORDER BY load_at, vintage_id) AS latest_rows
-FROM (SELECT vintages.*, count(pos) AS found FROM vintages LEFT JOIN parsed USING (store, vintage_id) GROUP BY ALL)
+    sum(found)::BIGINT AS parsed_rows, last(found ORDER BY load_at, vintage_id) AS latest_rows,
+    sum(listed)::BIGINT AS received, len(flatten(list(gaps))) AS missing,
+    to_json(list_sort(list_distinct(flatten(list(gaps)))))::VARCHAR AS markers
+FROM (
+    SELECT vintages.*, count(*) FILTER (class = 'parsed') AS found, count(period) AS listed,
+        coalesce(list(coalesce(text, '')) FILTER (class = 'missing'), []) AS gaps
+    FROM vintages LEFT JOIN points USING (store, vintage_id)
+    GROUP BY ALL)
+GROUP BY ALL
+"""
+
+PERIOD_LABELS_FROM_CELLS = f"""
+{_WITH_POINTS}
+SELECT store, source, frequency, period AS raw_period, coalesce(date, if(store = 'file', {FILE_PERIOD}, NULL)) AS date,
+    count(*) AS points
+FROM points JOIN vintages USING (store, vintage_id)
+WHERE period IS NOT NULL
+GROUP BY ALL
+"""
+
+MISSING_MARKERS_FROM_CELLS = f"""
+{_WITH_POINTS}
+SELECT store, source, frequency, coalesce(text, '') AS marker, count(*) AS points,
+    count(DISTINCT vintage_id) AS vintages
+FROM points JOIN vintages USING (store, vintage_id)
+WHERE class = 'missing'
 GROUP BY ALL
 """
 
+PUBLISHED_VALUES_FROM_CELLS = f"""
+{_WITH_POINTS}
+SELECT store, vintage_id, pos, text AS raw_value, value FROM points WHERE class IN ('parsed', 'rejected')
+"""
+
 VINTAGE_AS_OF_FROM_CELLS = f"""
 {_WITH_VINTAGES}
 SELECT store, vintage_id, date, source, code_name, country, indicator, value
