@@ -1,27 +1,31 @@
 """The paths that only crowded keys take, and the shape of the plans."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from tests.compare import assert_same_table, open_duckdb, run_sql
+from tests.made_up import frame, monthly_series, registered, sheet, write_tables
 from tidemark.joins import lookup
 from tidemark.operators.mart import build_extended_mart, build_mart
-from tidemark.operators.ordering import split_crowded
+from tidemark.operators.ordering import number_within, split_crowded
 from tidemark.operators.raw_store import latest
 from tidemark.operators.realtime import value_history
 from tidemark.operators.staging import log_changes
+from tidemark.operators.worksheets import cells_of_format, parse_worksheets
 from tidemark.queries import (
     analytics,
     catalog,
     fetching,
     files,
     marts,
-    payloads,
+    marts_sql,
     raw_store,
     realtime,
     realtime_sql,
     staging_sql,
+    vintages,
 )
 from tidemark.sources.envelopes import read_payloads
 from tidemark.sources.tables import read_table
@@ -53,6 +57,42 @@ def test_a_lookup_splits_the_hot_key_that_a_plain_join_leaves_in_one_task(spark)
     assert most_hot_rows_in_a_task(lookup(rows, sizes, "key")) < 25_000
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_a_crowded_month_of_the_mart_is_made_by_many_tasks(without_broadcasts, tmp_path):
+    rows = [row for n in range(40) for row in monthly_series([n or None] * 13, code=f"C{n}", method="qoq")]
+    folder = write_tables(tmp_path, staging_indicators=rows + monthly_series(range(14), method="yoy"))
+    mart = build_mart(read_table(without_broadcasts, folder, "staging_indicators"))
+    placed = mart.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert max(Counter(placed["task"].to_pylist()).values()) < len(placed) / 3
+    assert_same_table(placed.drop_columns("task"), run_sql(open_duckdb(folder), marts_sql.INDICATOR_MART))
+    assert marts.check_accepted_values(without_broadcasts, folder).collect() == [("qoq", 40 + 11 * 40**2 + 40**3)]
+
+
+def test_the_series_of_one_sheet_are_dealt_out_before_they_multiply(without_broadcasts, plan):
+    codes = [f"C{number}" for number in range(50)]
+    cells = sheet("a.xls", [["", *codes], *([str(year), *["1"] * 50] for year in range(1900, 2000))])
+    registry = [registered("a.xls", code_name=code, frequency="annual") for code in codes]
+    points = parse_worksheets(
+        frame(without_broadcasts, "file_registry", registry),
+        cells_of_format(frame(without_broadcasts, "sheet_cells", cells), ".xls"),
+    )
+    assert points.where("status = 'parsed'").count() == 5000
+    assert re.search(r"Generate \(\d+\)\W+Exchange", plan(points)) and "REPARTITION_BY_NUM" in plan(points)
+
+
+@pytest.mark.parametrize("crowded_rows", [1, 200, 10_000])
+def test_rows_are_numbered_alike_in_crowded_and_ordinary_groups(spark, crowded_rows):
+    rows = spark.range(1000).selectExpr("id", "IF(id < 900, NULL, id DIV 10) AS key")
+    numbered = number_within(rows, ["key"], ["id"], "place", crowded_rows).orderBy("id").collect()
+    assert [row.place for row in numbered] == [*range(1, 901), *[*range(1, 11)] * 10]
+
+
 @pytest.mark.parametrize("crowded_rows", [1, 200])
 def test_crowded_keys_get_the_same_history_and_change_log(spark, odd_dir, crowded_rows):
     staging, loads = (read_table(spark, odd_dir, name) for name in ("staging_indicators", "staging_loads"))
@@ -78,7 +118,7 @@ def plan(capsys):
     "query",
     [
         catalog.catalog_select, catalog.selection_check, raw_store.raw_store_scan, fetching.api_fetch,
-        fetching.fetch_summary, payloads.value_to_decimal, files.csv_series_scan, files.first_section_cut,
+        fetching.fetch_summary, vintages.value_to_decimal, files.csv_series_scan, files.first_section_cut,
         marts.pct_change_yoy, realtime.point_in_time_lookup, realtime.month_end_snapshots, realtime.realtime_growth,
         analytics.seasonal_adjustment, analytics.cross_country_rank,
     ],

@@ -18,3 +18,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     hashed = f"hash({', '.join(keys)}) AS _key_hash"
     return rows.selectExpr("*", hashed).join(table.selectExpr("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, how: str, spread_by: str, salts: int = 16) -> DataFrame:
+    """`lookup` for stateful streams, which have no adaptive execution: `table` is copied to `salts` places per key."""
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply. Adaptive execution would judge them by their present size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

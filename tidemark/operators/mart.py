@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from tidemark.functions.calendar import month_number
 from tidemark.functions.numbers import pct_change
 from tidemark.functions.sql import case, exprs, one_of, struct
-from tidemark.joins import lookup
-from tidemark.operators.ordering import number_rows
-from tidemark.schemas import STAGING_KEY
+from tidemark.joins import deal_out, lookup
+from tidemark.operators.ordering import number_rows, split_crowded
+from tidemark.schemas import PEER_ORDER, STAGING_KEY
 from tidemark.session import pin
 
 PEERS = ("country", "indicator", "method")
@@ -23,6 +23,9 @@ BASIC_METHODS = ("raw", "mom", "yoy", "net")
 # How many periods each method looks back: days for wow, months for the others.
 LOOK_BACK = {"net": [1], "mom": [1], "qoq": [3], "yoy": [12], "wow": [7], "3m_avg": [1, 2]}
 
+# In the basic mart a month with more peers than this makes tens of thousands of rows.
+CROWDED_PEERS = 32
+
 _PERIOD = f"IF(method = 'wow', unix_date(date), {month_number('date')})"
 _DISTANCES = case((f"method = '{method}'", f"array({', '.join(map(str, lags))})") for method, lags in LOOK_BACK.items())
 _SLOT = [*PEERS, "period"]
@@ -40,6 +43,30 @@ def _metric(percentages: list[str], *more: tuple[str, str]) -> str:
     )
 
 
+def _earlier_months(staging: DataFrame, summary: str) -> DataFrame:
+    """For peers and a `period`, an aggregate of their rows in the `last_month` and in that month of the `last_year`."""
+    return (
+        staging.selectExpr("*", "explode(array(1, 12)) AS distance")
+        .groupBy(*PEERS, *exprs(f"{month_number('date')} + distance AS period"))
+        .agg(
+            *exprs(
+                f"{summary} FILTER (WHERE distance = 1) AS last_month",
+                f"{summary} FILTER (WHERE distance = 12) AS last_year",
+            )
+        )
+    )
+
+
+def count_mart_rows(staging: DataFrame) -> DataFrame:
+    """Each method's `row_count` in `build_mart`, worked out from monthly counts without making the rows."""
+    months = staging.groupBy(*PEERS, *exprs(f"{month_number('date')} AS period")).agg(*exprs("count(*) AS size"))
+    return (
+        months.join(_earlier_months(staging, "count(*)"), _SLOT, "left")
+        .groupBy("method")
+        .agg(*exprs("sum(size * greatest(last_month, 1) * greatest(last_year, 1)) AS row_count"))
+    )
+
+
 def build_mart(staging: DataFrame) -> DataFrame:
     """Level, net, month-on-month and year-on-year metrics.
 
@@ -52,16 +79,20 @@ def build_mart(staging: DataFrame) -> DataFrame:
     def earlier(months: int, name: str) -> DataFrame:
         return staging.selectExpr(*PEERS, f"{month} + {months} AS period", f"value AS {name}")
 
+    ordinary, crowded = split_crowded(staging.selectExpr("*", f"{month} AS period"), _SLOT, CROWDED_PEERS)
     # Both joins have the same key, so the wide rows are shuffled only once.
-    return (
-        staging.selectExpr("*", f"{month} AS period")
-        .join(earlier(1, "month_before"), _SLOT, "left")
-        .join(earlier(12, "year_before"), _SLOT, "left")
-        .selectExpr("*", f"{compared_with} AS prev_value")
-        .selectExpr(
-            "id", "date", "year", "source", "code", "indicator", "country", "category", "value", "prev_value",
-            f"{_metric(['mom', 'yoy'])} AS final_metric", "frequency", "method", "unit", "description", "processed",
+    paired = ordinary.join(earlier(1, "month_before"), _SLOT, "left").join(earlier(12, "year_before"), _SLOT, "left")
+    if crowded is not None:
+        # Crowded rows take their matches along as lists, and are dealt out before they multiply.
+        listed = lookup(crowded, _earlier_months(staging, "collect_list(struct(value))"), _SLOT, "left")
+        paired = paired.unionByName(
+            deal_out(listed, "id")
+            .selectExpr("* EXCEPT (last_month)", "inline_outer(last_month) AS month_before")
+            .selectExpr("* EXCEPT (last_year)", "inline_outer(last_year) AS year_before")
         )
+    return paired.selectExpr("*", f"{compared_with} AS prev_value").selectExpr(
+        "id", "date", "year", "source", "code", "indicator", "country", "category", "value", "prev_value",
+        f"{_metric(['mom', 'yoy'])} AS final_metric", "frequency", "method", "unit", "description", "processed",
     )
 
 
@@ -81,7 +112,7 @@ def build_extended_mart(staging: DataFrame, slots: DataFrame | None = None) -> D
     suppliers = _later_slots(staging.where(one_of("method", LOOK_BACK)))
     if slots is not None:
         rows, suppliers = lookup(rows, slots, _SLOT, "left_semi"), lookup(suppliers, slots, _SLOT, "left_semi")
-    last_peer = "max(struct(date, source, code, frequency, id, value))"
+    last_peer = f"max({struct([*PEER_ORDER, 'value'])})"
     operands = suppliers.groupBy(*_SLOT).agg(
         *exprs(
             f"({last_peer} FILTER (WHERE operand = 0)).value AS nearer",

@@ -49,11 +49,6 @@ def check_mart(mart: DataFrame) -> DataFrame:
     )
 
 
-def count_unaccepted(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
-    """The values of `column` outside the accepted ones, with their `row_count`."""
-    return rows.where(f"NOT {one_of(column, accepted)}").groupBy(column).agg(*exprs("count(*) AS row_count"))
-
-
 def count_nulls(rows: DataFrame, table_name: str, required: Sequence[str]) -> DataFrame:
     """One row per column with its nulls, from a single scan. Only a required column can fail."""
     columns = ", ".join(f"{quoted(name)}, count(*) - count(`{name}`), {name in required}" for name in rows.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ _BODY_FAILURES = {
 }
 
 
-def classify(replies: DataFrame, catalog: DataFrame) -> DataFrame:
+def classify(replies: DataFrame, catalog: DataFrame, join: Callable[..., DataFrame] = lookup) -> DataFrame:
     """Add each reply's publisher as `source`, and its `outcome`: `ok`, `quota_skip` or a kind of failure.
 
     A body is judged under all three publishers' rules where it is read, and the join to the catalog only
@@ -64,7 +66,7 @@ def classify(replies: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         replies.selectExpr("*", once(f"struct(IF({claims_json}, {json_object('body')}, NULL) AS document)"))
         .selectExpr("* EXCEPT (document)", f"map({verdicts}) AS verdicts")
-        .transform(lookup, catalog.select("entry_id", "source"), "entry_id", "left")
+        .transform(join, catalog.select("entry_id", "source"), "entry_id", "left")
         .selectExpr("* EXCEPT (verdicts)", "coalesce(try_element_at(verdicts, source), 'unknown_entry') AS outcome")
     )
 

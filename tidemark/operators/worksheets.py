@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.periods import file_period, iso_day
-from tidemark.functions.sql import case, exprs, matches, over, struct, trimmed
-from tidemark.joins import lookup
+from tidemark.functions.sql import case, exprs, matches, over, trimmed
+from tidemark.joins import deal_out, lookup
 from tidemark.operators.points import read_points
+from tidemark.session import pin_as_table
 
 EXTENSION = f"lower({trimmed('file_ext')})"
 CODE_SEARCH_ROWS = 50
@@ -25,6 +26,10 @@ NATIVE_LABELS = {"monthly": r"\d{4}\s+[A-Za-z]{3}", "quarterly": r"\d{4}\s+Q\d",
 _WORKBOOK = ["format", "file_path"]
 _SHEET = [*_WORKBOOK, "sheet_idx"]
 
+# Series that agree in these share their labels and their first block of periods.
+_LAYOUT = [*_SHEET, "code_row", "cadence"]
+_CADENCE = "coalesce(frequency, '') AS cadence"
+
 
 def cells_of_format(cells: DataFrame, extension: str) -> DataFrame:
     """Mark decoded cells with the `format` of the vintages that may read them."""
@@ -63,58 +68,63 @@ def texts_near_missing_codes(located: DataFrame, cells: DataFrame) -> DataFrame:
     return lookup(misses, cells.where(f"row_idx < {MISS_REPORT_ROWS}"), _SHEET)
 
 
-def _join_cells(rows: DataFrame, cells: DataFrame, condition: str, *columns: str) -> DataFrame:
-    same_sheet = " AND ".join(f"series.{name} = cell.{name}" for name in _SHEET)
-    joined = rows.alias("series").join(cells.alias("cell"), F.expr(f"{same_sheet} AND {condition}"), "left")
-    return joined.selectExpr("series.*", *columns)
-
-
 def mark_first_section(located: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row per `label` below each code, at row `pos`, marked `in_section` in the first block of periods.
+    """One row per `label` below each row of codes, at row `pos`, marked `in_section` in the first block of periods.
 
     A sheet often repeats its periods further down, as percentage changes. The first block runs from
     `first_row` to `cut_row`, the first later label that isn't a period. `storage` says how dates are held.
+    This is worked out once per layout, however many series share it.
     """
-    series = over(["id"])
+    layout = over(_LAYOUT)
     is_datetime = matches("label", DATETIME_LABEL)
-    is_native = case(
-        ((f"frequency = '{name}'", matches("label", form)) for name, form in NATIVE_LABELS.items()), "false"
-    )
-    labels = _join_cells(
-        located,
-        cells,
-        "cell.col_idx = 0 AND cell.row_idx > series.code_row",
-        "cell.row_idx AS pos",
-        "cell.text AS label",
-    )
+    is_native = case(((f"cadence = '{name}'", matches("label", form)) for name, form in NATIVE_LABELS.items()), "false")
+    layouts = located.where("failure IS NULL").selectExpr(*_SHEET, "code_row", _CADENCE).distinct()
     return (
-        labels.selectExpr("*", f"IF(bool_or({is_datetime}) {series}, 'datetime', 'native') AS storage")
+        cells.where("col_idx = 0")
+        .selectExpr(*_SHEET, "row_idx AS pos", "text AS label")
+        .join(layouts, _SHEET)
+        .where("pos > code_row")
+        .selectExpr("*", f"IF(bool_or({is_datetime}) {layout}, 'datetime', 'native') AS storage")
         .selectExpr("*", f"IF(storage = 'datetime', {is_datetime}, {is_native}) AS date_like")
-        .selectExpr("*", f"min(IF(date_like, pos, NULL)) {series} AS first_row")
-        .selectExpr("*", f"min(IF(NOT date_like AND pos > first_row, pos, NULL)) {series} AS cut_row")
+        .selectExpr("*", f"min(IF(date_like, pos, NULL)) {layout} AS first_row")
+        .selectExpr("*", f"min(IF(NOT date_like AND pos > first_row, pos, NULL)) {layout} AS cut_row")
         .selectExpr("*", "(date_like AND (cut_row IS NULL OR pos < cut_row)) IS TRUE AS in_section")
     )
 
 
 def describe_first_sections(located: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per code that was found, with the bounds and the size of its first block of periods."""
-    return (
-        mark_first_section(located.where("failure IS NULL"), cells)
-        .groupBy("id", "storage", "first_row", "cut_row")
-        .agg(*exprs("count_if(in_section) AS period_rows"))
+    found = pin_as_table(located.where("failure IS NULL"))
+    sections = (
+        mark_first_section(found, cells)
+        .groupBy(*_LAYOUT, "storage", "first_row", "cut_row")
+        .agg(*exprs("count_if(in_section) AS size"))
+    )
+    return lookup(found.selectExpr("*", _CADENCE), sections, _LAYOUT, "left").selectExpr(
+        "id", "coalesce(storage, 'native') AS storage", "first_row", "cut_row", "coalesce(size, 0) AS period_rows"
     )
 
 
 def parse_worksheets(vintages: DataFrame, cells: DataFrame) -> DataFrame:
-    """The points of registered workbooks. Labels outside the first block of periods are `filtered`."""
+    """The points of registered workbooks. Labels outside the first block of periods are `filtered`.
+
+    Series are dealt out before they are multiplied by the rows of their sheet, and each row then finds its label
+    and its value by a key of its own. So a sheet with thousands of series keeps all tasks busy.
+    """
     real_time = matches("right(label, 8)", r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d")
-    date = case([("storage = 'native'", file_period("label", "frequency")), (real_time, iso_day("left(label, 10)"))])
+    date = case([("storage = 'native'", file_period("label", "cadence")), (real_time, iso_day("left(label, 10)"))])
     set_aside = [("NOT in_section", "filtered"), ("coalesce(raw_value, '') = ''", "missing")]
-    paired = _join_cells(
-        mark_first_section(locate_codes(vintages, cells), cells),
-        cells,
-        "cell.row_idx = series.pos AND cell.col_idx = series.code_col",
-        "label AS raw_period",
-        "cell.text AS raw_value",
+    ends = cells.where("col_idx = 0").groupBy(*_SHEET).agg(*exprs("max(row_idx) AS last_row"))
+    located = pin_as_table(lookup(locate_codes(vintages, cells), ends, _SHEET, "left"))
+    labels = mark_first_section(located, cells).selectExpr(
+        *_LAYOUT, "pos", "in_section", "label AS raw_period", f"{date} AS period_start"
+    )
+    values = cells.selectExpr(*_SHEET, "row_idx AS pos", "col_idx AS code_col", "text AS raw_value")
+    paired = (
+        deal_out(located, "id")
+        .selectExpr("*", _CADENCE, "explode_outer(IF(last_row > code_row, sequence(code_row + 1, last_row), NULL)) pos")
+        .join(labels, [*_LAYOUT, "pos"], "left")
+        .where("pos IS NULL OR in_section IS NOT NULL")
+        .join(values, [*_SHEET, "pos", "code_col"], "left")
     )
-    return read_points(paired, vintages.columns, date, set_aside)
+    return read_points(paired, vintages.columns, "period_start", set_aside)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.sql import one_of
 from tidemark.operators import mart, series
-from tidemark.operators.quality import count_unaccepted
 from tidemark.plans.normalize import merge_loads
 from tidemark.plans.transform import rebuild_mart, refresh_mart, run_mart_tests
 from tidemark.queries import DEFAULT_RUN
@@ -35,9 +35,8 @@ def mart_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The methods in the mart that it computes no metric for, with their numbers of rows."""
-    return count_unaccepted(
-        mart.build_mart(read_table(spark, data_dir, "staging_indicators")), "method", mart.BASIC_METHODS
-    )
+    staging = read_table(spark, data_dir, "staging_indicators")
+    return mart.count_mart_rows(staging.where(f"NOT {one_of('method', mart.BASIC_METHODS)}"))
 
 
 def mart_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:

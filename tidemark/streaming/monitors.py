@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import utc_hour
 from tidemark.functions.numbers import pct_change
 from tidemark.functions.sql import exprs, one_of, over
+from tidemark.joins import salted_lookup
 from tidemark.operators.realtime import per_observation
 from tidemark.operators.replies import classify
 from tidemark.schemas import OBSERVATION
@@ -91,7 +94,7 @@ def fetch_health(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame) -
     """Count each publisher's replies, retries, throttling and failures per hour. A repeated reply counts once."""
     throttled = one_of("outcome", ["rate_limited", "quota_skip"])
     hourly = (
-        classify(replies, catalog)
+        classify(replies, catalog, partial(salted_lookup, spread_by="response_id"))
         .where("outcome != 'unknown_entry'")
         .select("response_id", "source", "fetched_at", "attempt", "outcome")
         .dropDuplicates(["response_id"])
