@@ -1,235 +1,168 @@
 """Find each monthly series' nearest neighbour without comparing all pairs.
 
-The search uses an inverted file (Jégou, Douze and Schmid, 2011). The n series are sorted into about √n cells
-around centres, and a series is compared only with the members of the cells nearest to it. How many cells
-that takes depends on the data, so it is measured: an audit sample gets its exact answers in one linear pass,
-and the search probes as many cells as nearly all of the sample needed.
+The search uses spherical hashing (Andoni and others, 2015). One *hashing* draws about √n / 2 random directions and
+puts each series in the cell of the direction nearest to it. Series of one cell are compared exactly. Hashings are
+added until the matches of all series show that few of them can still lack a much better one. Directions come from a
+seed, so nothing is sampled, collected or broadcast, and the share of series that each one meets falls as n grows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import exprs, over, struct
+from tidemark.functions.sql import exprs, struct
 from tidemark.functions.vectors import months_of, to_matrix, unit_rows
 from tidemark.joins import lookup
 from tidemark.operators.series import change_vectors
 from tidemark.schemas import SERIES
-from tidemark.session import pin
+from tidemark.session import pin_as_table
 
-AUDIT_SIZE = 512
 TILE_SIZE = 4096
-# These two bound what is collected and broadcast, however many series there are.
-MAX_CELLS = 16_384
-MAX_CENTRE_VALUES = 1 << 24
 
+_OPENING_GROUP = 32
+_FIRST_HASHINGS = 8
 _ROWS_PER_PRODUCT = 512
-_MATCHES = "name string, match string, similarity double"
+_VECTOR = ("name", "months", "deviations")
+_BEST = "max(struct(similarity, match)) AS best"
+_MATCHES = "name string, match string, similarity double, hashing int, compared bigint"
 
 
-class _Index(NamedTuple):
-    axis: np.ndarray
-    centres: np.ndarray
-    audit: pa.Table
-
-    def directions(self, series: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return unit_rows(to_matrix(series, "deviations", self.axis))
-
-    def nearest_cells(self, directions: np.ndarray, count: int = 1) -> np.ndarray:
-        """For each row its `count` nearest cells, nearest first."""
-        found = []
-        for start in range(0, len(directions), _ROWS_PER_PRODUCT):
-            distances = -directions[start : start + _ROWS_PER_PRODUCT] @ self.centres.T
-            cells = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            order = np.take_along_axis(distances, cells, axis=1).argsort(axis=1)
-            found.append(np.take_along_axis(cells, order, axis=1))
-        return np.concatenate(found).astype(np.int32)
-
-
-def _names(series: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return series["name"].to_numpy(zero_copy_only=False)
-
-
-def _cosines(left: np.ndarray, left_names: np.ndarray, right: np.ndarray, right_names: np.ndarray) -> np.ndarray:
-    """Similarities of unit vectors, with minus infinity where a series meets itself."""
-    cosines = left @ right.T
-    _, rows, columns = np.intersect1d(left_names, right_names, assume_unique=True, return_indices=True)
-    cosines[rows, columns] = -np.inf
-    return cosines
-
-
-def _best_matches(
-    left: np.ndarray, left_names: np.ndarray, right: np.ndarray, right_names: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    matches, similarities = np.empty(len(left), object), np.empty(len(left))
-    for start in range(0, len(left), _ROWS_PER_PRODUCT):
-        rows = slice(start, start + _ROWS_PER_PRODUCT)
-        cosines = _cosines(left[rows], left_names[rows], right, right_names)
-        matches[rows], similarities[rows] = right_names[cosines.argmax(axis=1)], cosines.max(axis=1)
-    return matches, similarities
-
-
-def _about(vectors: DataFrame, wanted: int, total: int) -> DataFrame:
-    """A sample of about `wanted` series. Samples only tune the index; every series is searched and searchable."""
-    return vectors.sample(min(wanted / total, 1.0), seed=0)
-
-
-def _build_index(vectors: DataFrame, total: int, axis: np.ndarray) -> Broadcast:
-    """Seed the centres with sampled series, and move each once to the mean of the series nearest to it."""
-    cells = min(math.isqrt(total), MAX_CELLS, MAX_CENTRE_VALUES // len(axis))
-    size = cells + AUDIT_SIZE
-    sample = _about(vectors, 2 * size, total).orderBy(*exprs("hash(name)", "name")).limit(size).toArrow()
-    audit = sample.take(np.arange(max(len(sample) - AUDIT_SIZE, 0), len(sample)))
-    broadcast = vectors.sparkSession.sparkContext.broadcast
-    seeded = broadcast((axis, unit_rows(to_matrix(sample[:cells], "deviations", axis)), audit))
-
-    def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Index(*seeded.value)
-        sums = np.zeros_like(index.centres)
-        for batch in batches:
-            directions = index.directions(batch)
-            np.add.at(sums, index.nearest_cells(directions)[:, 0], directions)
-        places = np.flatnonzero(sums)
-        yield pa.record_batch({"place": places, "total": sums.flat[places]})
-
-    training = _about(vectors, 64 * cells, total).mapInArrow(sum_cells, "place bigint, total double")
-    sums = training.groupBy("place").agg(*exprs("sum(total) AS total")).toArrow()
-    centres = np.zeros((cells, len(axis)))
-    centres.flat[sums["place"].to_numpy()] = sums["total"].to_numpy()
-    return broadcast((axis, unit_rows(centres), audit))
-
-
-def _cells_to_probe(vectors: DataFrame, shared: Broadcast, tolerance: float, recall: float) -> int:
-    """The number of cells within which `recall` of the audit sample finds a match close to its best."""
-
-    def compare_with_audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Index(*shared.value)
-        audited = index.directions(index.audit)
-        turn_of_cell = index.nearest_cells(audited, len(index.centres)).argsort(axis=1) + 1
-        best = np.full(turn_of_cell.shape, -np.inf)
-        for batch in batches:
-            directions = index.directions(batch)
-            cosines = _cosines(directions, _names(batch), audited, _names(index.audit))
-            np.maximum.at(best.T, index.nearest_cells(directions)[:, 0], cosines)
-        close = np.nonzero(np.isfinite(best) & (best >= best.max(axis=1, keepdims=True) - tolerance))
-        yield pa.record_batch({"audited": close[0], "turn": turn_of_cell[close], "similarity": best[close]})
-
-    needed = (
-        vectors.mapInArrow(compare_with_audit, "audited bigint, turn bigint, similarity double")
-        .groupBy("audited", "turn")
-        .agg(*exprs("max(similarity) AS similarity"))
-        .selectExpr("*", f"max(similarity) {over(['audited'])} AS best")
-        .groupBy("audited")
-        .agg(*exprs(f"min(turn) FILTER (WHERE similarity >= best - {tolerance}) AS turns"))
-        .toArrow()
-    )
-    return int(np.quantile(needed["turns"].to_numpy(), recall, method="higher"))
-
-
-def _assign_cells(vectors: DataFrame, shared: Broadcast, probes: int) -> DataFrame:
-    """Add each series' nearest `cells`, and a first `match` among the series of its cell in the same batch.
-
-    That settles any large group of near copies on the spot. Two audit series join every comparison, so that
-    even a series alone in its cells has some match.
-    """
+def _in_cells(vectors: DataFrame, hashings: range, cells: int) -> DataFrame:
+    """Each row once per `hashing`, with its `cell` there."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Index(*shared.value)
-        spare, spare_names = index.directions(index.audit[:2]), _names(index.audit[:2])
         for batch in batches:
-            directions, names = index.directions(batch), _names(batch)
-            cells = index.nearest_cells(directions, probes)
-            matches, similarities = np.empty(len(batch), object), np.empty(len(batch))
-            by_cell = cells[:, 0].argsort()
-            for rows in np.split(by_cell, np.flatnonzero(np.diff(cells[by_cell, 0])) + 1):
-                others = ~np.isin(spare_names, names[rows])
-                candidates = np.vstack([directions[rows], spare[others]]), np.hstack([names[rows], spare_names[others]])
-                matches[rows], similarities[rows] = _best_matches(directions[rows], names[rows], *candidates)
-            listed = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, probes, dtype=np.int32), cells.ravel())
-            yield pa.record_batch(
-                [
-                    batch["name"],
-                    pa.array(matches, pa.string()),
-                    similarities,
-                    batch["months"],
-                    batch["deviations"],
-                    listed,
-                ],
-                names=["name", "match", "similarity", "months", "deviations", "cells"],
-            )
-
-    return vectors.mapInArrow(assign, f"{_MATCHES}, months array<int>, deviations array<double>, cells array<int>")
+            months = months_of(batch)
+            parts = np.array_split(to_matrix(batch, "deviations", months), len(batch) // _ROWS_PER_PRODUCT + 1)
+            found = np.empty((len(batch), len(hashings)), np.int32)
+            for column, hashing in zip(found.T, hashings):
+                directions = np.array([np.random.default_rng([hashing, month]).normal(size=cells) for month in months])
+                column[:] = np.concatenate([(part @ directions).argmax(axis=1) for part in parts])
+            offsets = np.arange(0, found.size + 1, len(hashings), dtype=np.int32)
+            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, found.ravel()))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*vectors.dtypes, ("cells", "array<int>")])
+    placed = vectors.mapInArrow(assign, schema).selectExpr(*vectors.columns, "posexplode(cells) AS (turn, cell)")
+    return placed.selectExpr(*vectors.columns, f"turn + {hashings.start} AS hashing", "cell")
 
 
 def _search_tile(tile: pa.Table) -> pa.Table:
-    directions, names = unit_rows(to_matrix(tile, "deviations", months_of(tile))), _names(tile)
-    members = ~tile["asks"].to_numpy()
-    askers = ~members & members.any()
-    matches, similarities = _best_matches(directions[askers], names[askers], directions[members], names[members])
+    """The best of the tile's members, other than itself, for each series that asks."""
+    tile = tile.sort_by("name")
+    directions = unit_rows(to_matrix(tile, "deviations", months_of(tile)))
+    members = np.flatnonzero(tile["is_member"].to_numpy())
+    askers = np.flatnonzero(tile["asks"].to_numpy() & (len(members) > tile["is_member"].to_numpy()))
+    best, similarities = np.zeros(len(askers), np.int64), np.zeros(len(askers))
+    for start in range(0, len(askers), _ROWS_PER_PRODUCT):
+        rows = slice(start, start + _ROWS_PER_PRODUCT)
+        cosines = np.where(askers[rows, None] == members, -np.inf, directions[askers[rows]] @ directions[members].T)
+        best[rows], similarities[rows] = members[cosines.argmax(axis=1)], cosines.max(axis=1)
     return pa.table(
         {
-            "name": pa.array(names[askers], pa.string()),
-            "match": pa.array(matches, pa.string()),
+            "name": tile["name"].take(askers),
+            "match": tile["name"].take(best),
             "similarity": similarities,
+            "hashing": tile["hashing"].take(askers),
+            "compared": np.full(len(askers), len(members)),
         }
     )
 
 
-def _search_cells(assigned: DataFrame, tolerance: float, tile_size: int) -> DataFrame:
-    """Each unsettled series' best match in each cell that it probes. Crowded cells are cut into tiles."""
-    vector = ("name", "months", "deviations")
-    visits = assigned.selectExpr(*vector, "cells[0] AS cell", "false AS asks").union(
-        assigned.where(f"similarity < 1 - {tolerance}").selectExpr(*vector, "explode(cells)", "true")
+def _search(seats: DataFrame) -> DataFrame:
+    tile = ("hashing", "cell", "tile")
+    return seats.select(*_VECTOR, "asks", "is_member", *tile).groupBy(*tile).applyInArrow(_search_tile, _MATCHES)
+
+
+def _opening_matches(vectors: DataFrame, cells: int) -> DataFrame:
+    """Matches in small groups: of all series, so that each has one, and of one cell, which settles near copies."""
+    placed = _in_cells(vectors, range(1), cells).selectExpr(*_VECTOR, "hashing", "explode(array(-1, cell)) AS cell")
+    groups = placed.groupBy("cell").agg(*exprs(f"greatest(count(*) DIV {_OPENING_GROUP}, 1) AS groups"))
+    seats = lookup(placed, groups, "cell")
+    return _search(seats.selectExpr("*", "pmod(xxhash64(name), groups) AS tile", "true AS asks", "true AS is_member"))
+
+
+def _cell_matches(placed: DataFrame, tile_size: int) -> DataFrame:
+    """Each asking series' best match in each of its cells. Crowded cells are cut into a grid of tiles."""
+    cell = ["hashing", "cell"]
+    grids = (
+        placed.groupBy(*cell)
+        .agg(*exprs(f"ceil(count_if(asks) / {tile_size}) AS rows", f"ceil(count(*) / {tile_size}) AS columns"))
+        .where("rows > 0")
     )
-    cuts = (
-        visits.groupBy("cell")
-        .agg(
-            *exprs(f"ceil(count_if(asks) / {tile_size}) AS rows", f"ceil(count_if(NOT asks) / {tile_size}) AS columns")
+    as_member = "transform(sequence(0, rows - 1), each -> each * columns + own_column)"
+    as_asker = "IF(asks, sequence(own_row * columns, own_row * columns + columns - 1), array())"
+    return _search(
+        lookup(placed, grids, cell)
+        .selectExpr("*", "pmod(xxhash64(name), rows) AS own_row", "pmod(xxhash64(name), columns) AS own_column")
+        .selectExpr("*", f"explode(array_union({as_member}, {as_asker})) AS tile")
+        .selectExpr(
+            "* EXCEPT (asks)", "asks AND tile DIV columns = own_row AS asks", "tile % columns = own_column AS is_member"
         )
-        .where("rows > 0 AND columns > 0")
     )
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    """Each series' best match of the opening, of the odd hashings and of the even ones, as `hashing` 0, 1 and 2."""
     return (
-        lookup(visits, cuts, "cell")
-        .selectExpr("*", "explode(sequence(0, IF(asks, columns, rows) - 1)) AS other")
-        .selectExpr("*", "pmod(xxhash64(name), IF(asks, rows, columns)) AS own")
-        .selectExpr(*vector, "asks", "cell", "IF(asks, own * columns + other, other * columns + own) AS tile")
-        .groupBy("cell", "tile")
-        .applyInArrow(_search_tile, _MATCHES)
+        matches.groupBy("name", *exprs("IF(hashing = 0, 0, 2 - hashing % 2) AS half"))
+        .agg(*exprs(_BEST, "sum(compared) AS compared"))
+        .selectExpr("name", "best.match", "best.similarity", "half AS hashing", "compared")
     )
 
 
+def _standings(matches: DataFrame) -> DataFrame:
+    odd, even = (f"coalesce(max(similarity) FILTER (WHERE hashing = {half}), -1)" for half in (1, 2))
+    return (
+        matches.groupBy("name")
+        .agg(*exprs(_BEST, f"abs({odd} - {even}) AS gap", "sum(compared) AS compared"))
+        .selectExpr("name", "best.*", "gap", "compared")
+    )
+
+
+def _share_missed(standings: DataFrame, hashings: int, cells: int, tolerance: float) -> float:
+    """Estimate the share of series that lack a match which is better by over `tolerance`.
+
+    The odd and the even hashings are two independent searches. Where they disagree by that much, one of them missed
+    such a match. Two series share a cell with a probability of about cells^(similarity - 1), which says how often
+    both searches miss a match for each time that just one does.
+    """
+    missed = f"pow(1 - pow({cells}, least(similarity, 1) - 1), {hashings // 2})"
+    disagree = f"gap > {tolerance} AND similarity < 1 - {tolerance}"
+    odds = f"avg(IF({disagree}, {missed} / (1 - pow({missed}, 2)), 0)) / (2 - avg(int({disagree})))"
+    return standings.selectExpr(f"coalesce({odds}, 0)").first()[0]
+
+
 def nearest_series(
     staging: DataFrame,
     tolerance: float = 0.05,
-    recall: float = 0.975,
+    recall: float = 0.96,
     min_changes: int = 24,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """For each monthly series, another whose changes move most like its own, with their exact cosine.
 
-    For about `recall` of the series, no other series is more similar by over `tolerance`.
+    For about `recall` of the series, no other series is more similar by over `tolerance`. `compared` counts the
+    cosines that the search took for the series.
     """
     eligible = change_vectors(staging, min_changes).where("varies")
-    vectors = pin(eligible.selectExpr(f"to_json({struct(SERIES)}) AS name", "months", "deviations"))
-    months = vectors.selectExpr("posexplode(months)").groupBy("col").agg(*exprs("count_if(pos = 0)")).collect()
-    total = sum(starting for _, starting in months)
-    if total < 2:
-        candidates = vectors.selectExpr("name", "name AS match", "0D AS similarity").where("false")
-    else:
-        index = _build_index(vectors, total, np.sort([month for month, _ in months]))
-        assigned = pin(_assign_cells(vectors, index, _cells_to_probe(vectors, index, tolerance, recall)))
-        candidates = assigned.select("name", "match", "similarity").union(_search_cells(assigned, tolerance, tile_size))
+    vectors = pin_as_table(eligible.selectExpr(f"to_json({struct(SERIES)}) AS name", "months", "deviations"))
+    cells = max(math.isqrt(vectors.count()) // 2, 1)
+    matches, done = pin_as_table(_best(_opening_matches(vectors, cells))), 0
+    while not done or _share_missed(_standings(matches), done, cells, tolerance) > 1 - recall:
+        settled = _standings(matches).where(f"similarity >= 1 - {tolerance}").selectExpr("name", "true AS is_settled")
+        asking = vectors.join(settled, "name", "left").selectExpr(*_VECTOR, "is_settled IS NULL AS asks")
+        hashings = range(done + 1, done + max(done // 4 * 2, _FIRST_HASHINGS) + 1)
+        matches = pin_as_table(_best(matches.union(_cell_matches(_in_cells(asking, hashings, cells), tile_size))))
+        done = hashings[-1]
+
     key_type = ", ".join(f"{name} string" for name in SERIES)
     return (
-        candidates.groupBy("name")
-        .agg(*exprs("max(struct(similarity, match)) AS best"))
-        .selectExpr(f"from_json(name, '{key_type}') AS own", f"from_json(best.match, '{key_type}') AS other", "best")
-        .selectExpr("own.*", *(f"other.{name} AS match_{name}" for name in SERIES), "best.similarity")
+        _standings(matches)
+        .selectExpr("*", f"from_json(name, '{key_type}') AS own", f"from_json(match, '{key_type}') AS other")
+        .selectExpr("own.*", *(f"other.{name} AS match_{name}" for name in SERIES), "similarity", "compared")
     )

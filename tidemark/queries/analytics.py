@@ -69,7 +69,7 @@ def trend_cycle_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_series_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each monthly series, the one that moves most like it: a proxy, or a suspected duplicate."""
-    return similarity.nearest_series(_staging(spark, data_dir))
+    return similarity.nearest_series(_staging(spark, data_dir)).drop("compared")
 
 
 def country_common_factor(spark: SparkSession, data_dir: str) -> DataFrame:
