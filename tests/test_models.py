@@ -91,6 +91,18 @@ def test_neighbours_among_pure_noise_and_a_third_of_copies(spark, tmp_path):
     check_neighbours(nearest_series(read_table(spark, folder, "staging_indicators"), tile_size=200).collect(), folder)
 
 
+def test_the_share_of_series_compared_falls_as_they_grow_in_number(spark):
+    def share(count):
+        noise = spark.range(count * 26).selectExpr(
+            "id", "'fred' AS source", "string(id DIV 26) AS code", "'xa' AS country", "'M' AS frequency",
+            "add_months(DATE'2020-01-01', int(id % 26)) AS date",
+            "CAST(pmod(hash(id), 1000) AS decimal(20,4)) AS value",
+        )
+        return nearest_series(noise).selectExpr("avg(compared)").first()[0] / count
+
+    assert share(400) > 1.3 * share(2500) > 1.3**2 * share(15_000)
+
+
 def test_two_opposite_series_still_match_and_one_has_no_match(spark):
     rising = [n * n for n in range(26)]
     one = monthly_series(rising) + monthly_series(range(40), code="STRAIGHT")
@@ -240,7 +252,8 @@ def test_nowcast_updates_add_up_and_ignore_later_loads(spark, folder):
     )
 
 
-def test_nowcast_closes_in_on_a_figure_that_follows_the_monthly_ones(spark):
+@pytest.mark.parametrize("first_loaded", [2023, 2014], ids=["with history", "from loads alone"])
+def test_nowcast_closes_in_on_a_figure_that_follows_the_monthly_ones(spark, first_loaded):
     noise = np.random.default_rng(8)
     activity = noise.normal(size=144)
     rows = []
@@ -255,10 +268,12 @@ def test_nowcast_closes_in_on_a_figure_that_follows_the_monthly_ones(spark):
     published = [
         {**row, "processed": utc(*month(n - 72).timetuple()[:3]) + timedelta(days=day)} for n, day, row in rows
     ]
-    history = frame(spark, "staging_indicators", [row for row in published if row["date"].year < 2023])
-    loads = frame(spark, "staging_loads", [row for row in published if row["date"].year >= 2023])
+    history = frame(spark, "staging_indicators", [row for row in published if row["date"].year < first_loaded])
+    loads = frame(spark, "staging_loads", [row for row in published if row["date"].year >= first_loaded])
     paths = [path for path in check_paths(nowcast_quarters(history, loads).collect()) if path[0].actual is not None]
+    paths = [path for path in paths if path[0].quarter.year >= 2023]
+    drift = np.mean([abs(output[n] - output[n - 1] - np.diff(output[:n]).mean()) for n in range(36, 48)])
     opening, closing = (
         np.mean([abs(path[end].nowcast - float(path[end].actual)) for path in paths]) for end in (0, -1)
     )
-    assert len(paths) == 12 and closing < 0.5 * opening
+    assert len(paths) == 12 and closing < 0.5 * opening and closing < 0.5 * drift

@@ -1,6 +1,7 @@
 """Nowcast quarterly series from the weekly and monthly figures published before them.
 
-Each quarterly series gets a bridge equation (Baffigi, Golinelli and Parigi, 2004), fitted on history alone:
+Each quarterly series gets a bridge equation (Baffigi, Golinelli and Parigi, 2004), fitted on all that was known
+when the quarter opened, whether from the history or from loads:
 
     change over the quarter = its usual change in that season + loading * activity of its country
 
@@ -14,124 +15,113 @@ Pooling by country keeps the work linear: no quarterly series is ever paired wit
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import utc_date
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, over
 from tidemark.joins import lookup
-from tidemark.operators.realtime import FIRST_VALUE, coded
+from tidemark.operators.realtime import coded
 from tidemark.operators.series import IS_MONTHLY, IS_QUARTERLY
 from tidemark.schemas import OBSERVATION, SERIES
 from tidemark.session import pin
 
-MIN_HISTORY = 12
-# A surprise counts for at most this many standard deviations, so a unit slip can't swing a country.
-SURPRISE_LIMIT = 3
 # A loading fitted on this many quarters is halved; with fewer it is shrunk further toward no effect.
 SHRINKAGE_QUARTERS = 8
 
-_IS_HISTORY = "known_at IS NULL"
 _QUARTER = ["country", "quarter"]
+_IS_OLD = "(item.released_at IS NULL OR item.released_at <= known_at) IS TRUE"
+_PERIOD = f"""CASE WHEN {IS_QUARTERLY} THEN year(date) * 4 + quarter(date)
+    WHEN {IS_MONTHLY} THEN year(date) * 12 + month(date) ELSE int(floor((unix_date(date) + 3) / 7)) END"""
 
 
-def _figures(staging: DataFrame, loads: DataFrame) -> DataFrame:
-    """Each figure as first known, with its `change` from the one before. History has no `known_at`.
+def _known_by_then(partition: Sequence[str], time: str = "known_at") -> str:
+    """A window of the rows known no later than each one. History has no time, and is all known at once."""
+    return over(partition, time, "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
 
-    A figure that arrives after a later-dated one is no news and is left out, so nothing that is loaded later
-    alters an earlier change.
-    """
+
+def _figures(staging: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each period's figure as first known. Of several dates in one period that are known at once, the last counts."""
     sightings = (
         staging.where("value IS NOT NULL")
         .selectExpr(*OBSERVATION, "value", "CAST(NULL AS timestamp) AS processed", "id AS seq")
         .union(coded(loads).select(*OBSERVATION, "value", "processed", "seq"))
         .where(f"frequency = 'weekly' OR {IS_MONTHLY} OR {IS_QUARTERLY}")
     )
-    newest_first = over(SERIES, "date DESC")
     return (
-        sightings.groupBy(*OBSERVATION)
-        .agg(*exprs(f"{FIRST_VALUE} AS value", "IF(count(processed) = count(*), min(processed), NULL) AS known_at"))
-        .selectExpr("*", f"min(struct(known_at)) {over(SERIES, 'date DESC', EARLIER_ROWS)} AS overtaken")
-        .where("overtaken IS NULL OR struct(known_at) <= overtaken")
-        .selectExpr(
-            *OBSERVATION,
-            "value",
-            "known_at",
-            "trunc(date, 'quarter') AS quarter",
-            f"double(value - lead(value) {newest_first}) AS change",
-            f"trunc(lead(date) {newest_first}, 'quarter') AS quarter_before",
-        )
+        sightings.groupBy(*SERIES, *exprs(f"{_PERIOD} AS period"))
+        .agg(*exprs("min(struct(processed, -unix_date(date), seq, date, value)) AS first"))
+        .selectExpr(*SERIES, "period", "first.date", "first.value", "first.processed AS known_at")
+        .selectExpr("*", "trunc(date, 'quarter') AS quarter")
     )
 
 
-def _with_usual_change(figures: DataFrame) -> DataFrame:
-    """Add `usual`: the series' mean change at that time of year in history, drawn toward its overall mean."""
-    past = f"IF({_IS_HISTORY}, change, NULL)"
-    season = over([*SERIES, f"IF({IS_QUARTERLY}, quarter(date), month(date))"])
-    usual = f"(coalesce(sum({past}) {season}, 0) + avg({past}) {over(SERIES)}) / (count({past}) {season} + 1)"
-    return figures.selectExpr("*", f"{usual} AS usual")
+def _changes(figures: DataFrame) -> DataFrame:
+    """Each `change` from the period before, known once both figures are, so a late figure may bring two.
+
+    `usual` is the mean of the series' other changes so far at that time of year, drawn toward its overall mean.
+    """
+    before = over(SERIES, "period")
+    season = _known_by_then([*SERIES, f"IF({IS_QUARTERLY}, quarter(date), month(date))"])
+    usual = f"(sum(change) {season} - change + avg(change) {_known_by_then(SERIES)}) / count(*) {season}"
+    return (
+        figures.selectExpr(
+            *OBSERVATION,
+            "quarter",
+            f"greatest(known_at, lag(known_at) {before}) AS known_at",
+            f"IF(lag(period) {before} = period - 1, double(value - lag(value) {before}), NULL) AS change",
+        )
+        .where("change IS NOT NULL")
+        .selectExpr("*", f"{usual} AS usual")
+    )
 
 
-def _releases(figures: DataFrame) -> DataFrame:
+def _releases(changes: DataFrame, min_history: int, surprise_limit: float) -> DataFrame:
     """What each publisher's figures of one day add to a country's activity in a quarter, as `news`."""
-    past = f"IF({_IS_HISTORY}, change - usual, NULL)"
-    surprises = (
-        figures.where(f"NOT {IS_QUARTERLY} AND change IS NOT NULL")
+    so_far = _known_by_then(SERIES)
+    limit = f"double('{surprise_limit}')"
+    return (
+        changes.where(f"NOT {IS_QUARTERLY}")
         .selectExpr(
             "*",
-            f"try_divide(change - usual, round(stddev_pop({past}) {over(SERIES)}, 9)) AS score",
-            f"count({past}) {over(SERIES)} AS history",
+            f"try_divide(change - usual, round(stddev_pop(change - usual) {so_far}, 9)) AS score",
+            f"count(*) {so_far} AS history",
         )
-        .where(f"score IS NOT NULL AND history >= {MIN_HISTORY}")
+        .where(f"score IS NOT NULL AND history >= {min_history}")
         .selectExpr(
             "*",
-            f"greatest(-{SURPRISE_LIMIT}, least(score, {SURPRISE_LIMIT})) / sqrt(IF({IS_MONTHLY}, 3, 13)) AS surprise",
+            f"greatest(-{limit}, least(score, {limit})) / sqrt(IF({IS_MONTHLY}, 3, 13)) AS surprise",
+            f"row_number() {over(SERIES, 'known_at, date')} = 1 AS joins_panel",
         )
-    )
-    panels = surprises.select(*SERIES).distinct().groupBy("country").agg(*exprs("count(*) AS panel"))
-    return (
-        surprises.groupBy(*_QUARTER, *exprs("source AS release_source", f"{utc_date('known_at')} AS day"))
+        .groupBy(*_QUARTER, *exprs("source AS release_source", f"{utc_date('known_at')} AS day"))
         .agg(
             *exprs(
                 "max(known_at) AS released_at",
                 "count(*) AS figures",
+                "count_if(joins_panel) AS joined",
                 "sum(surprise) AS surprise",
                 "max(struct(round(abs(surprise), 9), code)).code AS lead_code",
             )
         )
-        .join(panels, "country")
-        .selectExpr(*_QUARTER, "release_source", "released_at", "figures", "lead_code", "surprise / panel AS news")
-    )
-
-
-def _bridges(quarterly: DataFrame, releases: DataFrame) -> DataFrame:
-    """Each quarterly series' `loading`, and its usual change in each of the four `seasons`."""
-    activity = releases.where("released_at IS NULL").groupBy(*_QUARTER).agg(*exprs("sum(news) AS activity"))
-    slope = "try_divide(sum((change - usual) * activity), sum(activity * activity))"
-    seasons = ", ".join(f"coalesce(max(IF(quarter(date) = {n}, usual, NULL)), avg(change))" for n in range(1, 5))
-    return (
-        quarterly.where(f"{_IS_HISTORY} AND quarter = add_months(quarter_before, 3)")
-        .transform(lookup, activity, _QUARTER, "left")
-        .groupBy(*SERIES)
-        .agg(
-            *exprs(
-                f"{slope} * count(activity) / (count(activity) + {SHRINKAGE_QUARTERS}) AS loading",
-                f"array({seasons}) AS seasons",
-            )
-        )
+        .selectExpr("*", f"surprise / sum(joined) {_known_by_then(['country'], 'day')} AS news")
     )
 
 
 def _targets(quarterly: DataFrame) -> DataFrame:
-    """The quarter after each figure. It is open from when that figure is known until a later one is."""
+    """The quarter after each figure that is the newest when it comes out. It is open until a newer one does."""
     return (
-        quarterly.selectExpr("*", f"lead(struct(quarter, value, known_at)) {over(SERIES, 'date')} AS next")
+        quarterly.selectExpr("*", f"min(struct(known_at)) {over(SERIES, 'date DESC', EARLIER_ROWS)} AS overtaken")
+        .where("overtaken IS NULL OR struct(known_at) <= overtaken")
+        .selectExpr("*", f"lead(struct(quarter, value, known_at)) {over(SERIES, 'date')} AS next")
         .where("next IS NULL OR (next.known_at IS NOT NULL AND NOT next.known_at <=> known_at)")
         .selectExpr(
             *SERIES,
             "add_months(quarter, 3) AS target",
             "date AS base_date",
             "value AS base",
-            "known_at AS opens_at",
+            "known_at",
             "next.known_at AS closes_at",
             "IF(next.quarter = target, next.value, NULL) AS actual",
         )
@@ -139,27 +129,54 @@ def _targets(quarterly: DataFrame) -> DataFrame:
     )
 
 
-def nowcast_quarters(staging: DataFrame, loads: DataFrame) -> DataFrame:
+def _with_bridges(targets: DataFrame, changes: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Add each target's `calendar` and `activity`, and the `loading` and `usual` change fitted when it opened."""
+    so_far, season = _known_by_then(SERIES), _known_by_then([*SERIES, "quarter(quarter)"])
+    known_news = f"filter(calendar, item -> {_IS_OLD}).news"
+    activity = f"IF(size({known_news}) > 0, aggregate({known_news}, 0D, (total, news) -> total + news), NULL)"
+    observed = "IF(change IS NULL, NULL, activity)"
+    slope = f"try_divide(sum((change - usual) * activity) {so_far}, sum({observed} * activity) {so_far})"
+    return (
+        lookup(targets.unionByName(changes, allowMissingColumns=True), calendars, _QUARTER, "left")
+        .selectExpr("*", f"{activity} AS activity")
+        .selectExpr(
+            *targets.columns,
+            "calendar",
+            "activity",
+            f"{slope} * count({observed}) {so_far} / (count({observed}) {so_far} + {SHRINKAGE_QUARTERS}) AS loading",
+            f"(coalesce(sum(change) {season}, 0) + avg(change) {so_far}) / (count(change) {season} + 1) AS usual",
+        )
+        .where("base_date IS NOT NULL")
+    )
+
+
+def nowcast_quarters(
+    staging: DataFrame, loads: DataFrame, min_history: int = 12, surprise_limit: float = math.inf
+) -> DataFrame:
     """The path of each nowcast from the opening of its quarter until the real figure comes out.
 
     `staging` is the history known before the first load. Step 0 is the estimate at the opening. Each later
     step is one release, with its publisher, its number of `figures`, the code of the most surprising one, and
     the `impact` by which it moved the `nowcast`. `actual` is the figure as first published, for scoring.
+
+    A weekly or monthly series counts from when it has `min_history` changes to judge surprises by. A surprise
+    counts for at most `surprise_limit` standard deviations; set that where a unit slip mustn't swing a country.
     """
-    figures = pin(_with_usual_change(_figures(staging, loads)))
-    quarterly, releases = figures.where(IS_QUARTERLY), pin(_releases(figures))
-    targets = _targets(quarterly).join(_bridges(quarterly, releases), list(SERIES), "left")
+    figures = pin(_figures(staging, loads))
+    changes = pin(_changes(figures))
     # A country has at most one release per publisher and day, which bounds this list and each nowcast's path.
     release = "struct(released_at, release_source, lead_code, figures, news)"
-    calendars = releases.groupBy(*_QUARTER).agg(*exprs(f"sort_array(collect_list({release})) AS calendar"))
-    is_old = "(item.released_at IS NULL OR item.released_at <= opens_at) IS TRUE"
-    opening = f"""named_struct(
-        'released_at', opens_at, 'release_source', NULL, 'lead_code', NULL, 'figures', 0L,
-        'news', aggregate(filter(calendar, item -> {is_old}), 0D, (total, item) -> total + item.news))"""
-    later = f"filter(calendar, item -> NOT ({is_old}) AND (item.released_at >= closes_at) IS NOT TRUE)"
+    calendars = (
+        _releases(changes, min_history, surprise_limit)
+        .groupBy(*_QUARTER)
+        .agg(*exprs(f"sort_array(collect_list({release})) AS calendar"))
+    )
+    opening = """named_struct(
+        'released_at', known_at, 'release_source', NULL, 'lead_code', NULL, 'figures', 0L, 'news', activity)"""
+    later = f"filter(calendar, item -> NOT ({_IS_OLD}) AND (item.released_at >= closes_at) IS NOT TRUE)"
     so_far = over([*SERIES, "base_date"], "step", ROWS_SO_FAR)
     return (
-        lookup(targets, calendars, _QUARTER, "left")
+        _with_bridges(_targets(figures.where(IS_QUARTERLY)), changes.where(IS_QUARTERLY), calendars)
         .selectExpr(
             "* EXCEPT (calendar)", f"posexplode(array({opening}) || coalesce({later}, array())) AS (step, item)"
         )
@@ -174,7 +191,7 @@ def nowcast_quarters(staging: DataFrame, loads: DataFrame) -> DataFrame:
             "item.lead_code",
             "item.figures",
             "IF(step > 0, impact, NULL) AS impact",
-            f"double(base) + coalesce(seasons[quarter(quarter) - 1], 0) + sum(impact) {so_far} AS nowcast",
+            f"double(base) + coalesce(usual, 0) + sum(impact) {so_far} AS nowcast",
             "actual",
         )
     )
