@@ -38,7 +38,9 @@ def _texts(rows: pa.Table) -> Texts:
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
-    return rows.sort_by([("doc_id", "ascending"), ("packed", "ascending")])
+    """The same rows in the same order on every visit, even if a lost task cut its slices differently when rerun."""
+    merged = rows.group_by(["shard", "doc_id", "packed"], use_threads=False).aggregate([("copies", "sum")])
+    return merged.rename_columns({"copies_sum": "copies"}).sort_by([("doc_id", "ascending"), ("packed", "ascending")])
 
 
 @dataclass(frozen=True)
