@@ -51,6 +51,7 @@ PRIOR = (-3.0, 7.0, 0.0, -0.5)
 PRIOR_VARIANCE = (4.0, 4.0, 1.0, 0.25)
 
 _STEM_LETTERS = 4, 8
+_LONGEST_TERM = 64
 _HARMLESS_PER_TERM = 20
 _SLICE_BYTES = 4 << 20
 _IS_INNER_SIGN = bytes(byte in INNER_SIGNS for byte in range(256))
@@ -134,7 +135,7 @@ def _telling_words(counts: DataFrame, toxic_share: float, limit: int) -> list[Te
         .where(f"purity > {(1 + toxic_share) / 2} AND ratio > {math.log(counts.count() + 1)}")
     )
     chosen = (
-        lookup(members.where("toxic > clean"), families, "family")
+        lookup(members.where(f"toxic > clean AND length(word) <= {_LONGEST_TERM}"), families, "family")
         .groupBy("word")
         .agg(*exprs("max((toxic + purity) / (toxic + clean + 1)) AS weight", "max(toxic) AS toxic"))
         .orderBy(F.desc("toxic"), "word")
@@ -185,7 +186,8 @@ class ToxicityModel:
         """Learn at most `max_terms` terms, and the weights, from `labels.toxic` of at most `sample_rows` documents.
 
         A word's toxic uses count once per preceding word, so copies of one toxic text don't make all its words
-        terms. Without labels of both kinds the lexicon is empty, and scores follow the labels' share.
+        terms. No term has over 64 letters. Without labels of both kinds the lexicon is empty, and scores follow
+        the labels' share.
         """
         sample = pin_as_table(labelled_sample(docs, labels, "toxic", sample_rows))
         counts = pin_as_table(
