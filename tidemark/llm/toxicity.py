@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -144,6 +144,31 @@ def _telling_words(counts: DataFrame, toxic_share: float, limit: int) -> list[Te
     return [Term(word, weight) for word, weight, _ in chosen.collect()]
 
 
+def _weigh_neighbours(terms: list[Term], counts: DataFrame) -> tuple[tuple[Term, ...], dict[str, int]]:
+    """Look up the sample's whole vocabulary: clean neighbours are harmless, and discredit a term's misspellings.
+
+    Neighbours that the sample lacks are expected to behave like those that it has just once. Each harmless word
+    comes with the margin of its clean uses over its toxic ones.
+    """
+    lexicon = FuzzyLexicon([term.word for term in terms])
+
+    def nearest(words: pa.Array) -> pa.Array:
+        numbers, edits = lexicon.match(words)
+        return pa.array(numbers, mask=edits == 0)
+
+    neighbours = pin_as_table(counts.withColumn("term", sliced(nearest, "word", "int")).where("term >= 0"))
+    rare = neighbours.where("toxic + clean = 1").groupBy("term")
+    trust = dict(rare.agg(*exprs("(sum(toxic) + 1) / (count(*) + 1)")).collect())
+    harmless = (
+        neighbours.selectExpr("word", "clean - toxic AS margin")
+        .where(f"margin > 0 AND length(word) <= {_LONGEST_TERM}")
+        .orderBy(F.desc("margin"), "word")
+        .limit(_HARMLESS_PER_TERM * len(terms))
+    )
+    weighed = tuple(term._replace(misspelled=trust.get(number, 1.0)) for number, term in enumerate(terms))
+    return weighed, dict(harmless.collect())
+
+
 def _logistic(rows: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     """The most probable coefficients under the prior, by Newton steps that are halved until they gain."""
     prior, precision = np.array(PRIOR), 1 / np.array(PRIOR_VARIANCE)
@@ -196,9 +221,10 @@ class ToxicityModel:
             .agg(*exprs("count(DISTINCT context) AS toxic", "sum(clean) AS clean"))
         )
         toxic_share = sample.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
-        model = ToxicityModel(tuple(_telling_words(counts, toxic_share, max_terms)))._with_neighbours(counts)
+        terms, harmless = _weigh_neighbours(_telling_words(counts, toxic_share, max_terms), counts)
 
-        measure = model._measurer()
+        # New texts will have harmless words that the sample lacks, so no document may vouch for its own here.
+        measure = ToxicityModel(terms, tuple(word for word, margin in harmless.items() if margin > 1))._measurer()
         features = sliced(
             lambda column: pack(measure(Texts(column)).ravel(), np.arange(len(column) + 1) * len(PRIOR)),
             "text",
@@ -207,7 +233,7 @@ class ToxicityModel:
         )
         measured = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
         rows = unpack(measured["features"], np.float64)[0].reshape(-1, len(PRIOR))
-        return replace(model, coefficients=_logistic(rows, measured["label"].to_numpy()))
+        return ToxicityModel(terms, tuple(harmless), _logistic(rows, measured["label"].to_numpy()))
 
     def score(self) -> Column:
         """The probability that the `text` column is toxic."""
@@ -218,26 +244,6 @@ class ToxicityModel:
 
         return sliced(predict, F.expr(TEXT), "double", _SLICE_BYTES)
 
-    def _with_neighbours(self, counts: DataFrame) -> ToxicityModel:
-        """Look up the sample's whole vocabulary: clean neighbours are harmless, and discredit a term's misspellings.
-
-        Neighbours that the sample lacks are expected to behave like those that it has just once.
-        """
-        lexicon = FuzzyLexicon([term.word for term in self.terms])
-
-        def nearest(words: pa.Array) -> pa.Array:
-            terms, edits = lexicon.match(words)
-            return pa.array(terms, mask=edits == 0)
-
-        neighbours = pin_as_table(counts.withColumn("term", sliced(nearest, "word", "int")).where("term >= 0"))
-        rare = neighbours.where("toxic + clean = 1").groupBy("term")
-        trust = dict(rare.agg(*exprs("(sum(toxic) + 1) / (count(*) + 1)")).collect())
-        harmless = neighbours.where("clean > toxic").orderBy(F.desc("clean"), "word")
-        return ToxicityModel(
-            tuple(term._replace(misspelled=trust.get(number, 1.0)) for number, term in enumerate(self.terms)),
-            tuple(row.word for row in harmless.limit(_HARMLESS_PER_TERM * len(self.terms)).collect()),
-        )
-
     def _measurer(self) -> Callable[[Texts], np.ndarray]:
         """A function that gives each text's features, in the order of `PRIOR`."""
         lexicon, harmless = FuzzyLexicon([term.word for term in self.terms]), self.harmless
