@@ -81,7 +81,10 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The folders that `read` uses. A retention policy may expire all others."""
-        return [f"{self.path}/{write.name}" for write in self._current_writes()]
+        return [self._folder(write) for write in self._current_writes()]
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
 
     def _writes(self, tag: str = "*") -> Iterator[_Write]:
         """The finished writes, newest first."""
@@ -98,7 +101,7 @@ class Table:
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if not writes:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{write.name}" for write in writes))
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, writes))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in the table's order, null where `rows` lacks them."""
@@ -113,7 +116,7 @@ class Table:
         return self
 
     def _store(self, rows: DataFrame, write: _Write) -> None:
-        rows.write.parquet(f"{self.path}/{write.name}")
+        rows.write.parquet(self._folder(write))
 
 
 class CountryTable(Table):
@@ -131,8 +134,10 @@ class CountryTable(Table):
             rows = self._conform(stored if folders is None else stored.where(one_of("folder", wanted)))
         if replaced or (folders is not None and len(wanted) == len(folders)) or (initial := self._initial()) is None:
             return rows
-        due = none_of(COUNTRY_FOLDER, versions) if folders is None else one_of(COUNTRY_FOLDER, {*folders} - {*wanted})
-        return self._conform(initial.where(due)).union(rows)
+        names = {*versions} if folders is None else {*folders} - {*wanted}
+        # A name without a digest is the country itself, and a filter on that reaches the scan.
+        label = COUNTRY_FOLDER if any("-" in name for name in names) else "country"
+        return self._conform(initial.where((none_of if folders is None else one_of)(label, names))).union(rows)
 
     def replace_countries(self, rows: DataFrame, tag: str = "") -> Table:
         """Put `rows` in place of all stored rows of their countries."""
@@ -144,6 +149,9 @@ class CountryTable(Table):
     def current_folders(self) -> list[str]:
         return self._paths(self._versions()[0])
 
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/version={write.name}"
+
     def _paths(self, versions: dict[str, str]) -> list[str]:
         return [f"{self.path}/version={version}/folder={folder}" for folder, version in versions.items()]
 
@@ -153,11 +161,11 @@ class CountryTable(Table):
         return json.loads(self._contents(last).read_note()) if last else ({}, False)
 
     def _contents(self, write: _Write) -> Location:
-        return Location(self.spark, f"{self.path}/version={write.name}/_contents")
+        return Location(self.spark, f"{self._folder(write)}/_contents")
 
     def _store(self, rows: DataFrame, write: _Write) -> None:
         versions, replaced = ({}, True) if write.kind == _REPLACE else self._versions()
-        target = f"{self.path}/version={write.name}"
+        target = self._folder(write)
         # Rebalancing gives a small country one file, and splits a large one over many tasks.
         labelled = rows.selectExpr("*", f"{COUNTRY_FOLDER} AS folder").hint("rebalance", "folder")
         labelled.write.partitionBy("folder").parquet(target)
