@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, over
 from tidemark.joins import lookup
 from tidemark.llm import templates
-from tidemark.llm.arrays import offsets_of, owner_at, room, window_hashes
+from tidemark.llm.arrays import owner_at, room, window_hashes
 from tidemark.llm.corpus import ROW_KEY, TEXT, keyed
 from tidemark.llm.templates import NAME, WORD, Reading
 from tidemark.llm.texts import Texts, map_texts
