@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.made_up import frame, odd_rows, text, with_clashing_columns
-from tidemark.llm import queries
+from tidemark.llm import bpe, queries
 from tidemark.llm.arrays import offsets_of, unpack
 from tidemark.llm.bpe import ID_TYPE, ByteLevelBpe, id_array
 from tidemark.llm.chunk_reuse import chunk_joins, encode_documents, repair_joins
@@ -17,7 +17,7 @@ from tidemark.llm.corpus import read_corpus_table
 from tidemark.llm.texts import Texts
 
 # Pieces that the split pattern treats in special ways.
-TRICKY = [*" \n\t\r 　\x1c.,'!7é東😀", "  ", "'s", "'ll", "the", "ing", "2024", "<|endoftext|>", "<|", "|>"]
+TRICKY = [*" \n\t\r 　\x1c.,'!7éü’東😀", "  ", "'s", "'ll", "the", "ing", "2024", "<|endoftext|>", "<|", "|>"]
 TRICKY_TEXT = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=40).map("".join)
 
 
@@ -47,6 +47,14 @@ def test_joins_anywhere_are_repaired_exactly(tokenizer, library, cut_texts):
     assert repaired.tobytes() == b"".join(packed(library, whole) for whole, _ in cut_texts)
 
 
+def test_pieces_that_compete_for_the_cache_stay_exact(spark, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHE_ENTRIES", 8)
+    cramped = ByteLevelBpe(spark)
+    column = [f"{text(seed, 50)} a a\x00 {'a' * 23} {'a' * 24}b {'a' * 24}c" for seed in range(20)]
+    for _ in range(2):
+        assert cramped.encode(Texts(pa.array(column))).to_pylist() == [packed(library, whole) for whole in column]
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage, preface = text(1, 2000), text(2, 33) + " "
     alone = chunk_joins(Texts(pa.array([passage])), 256)

@@ -16,15 +16,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.arrays import offsets_of, pack, unpack
-from tidemark.llm.texts import CURRENCY, DIGIT, LOWER, Texts, sliced
+from tidemark.llm.arrays import GOLDEN, mix, offsets_of, pack, room, unpack
+from tidemark.llm.texts import CURRENCY, DIGIT, LOWER, Texts, sliced, slices
 
 ID_TYPE = "<u4"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PIECES_PER_CALL = 2000
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_LENGTH = 32
+_BYTES_PER_CALL = 16 << 10
+
+# A cache entry has a piece's bytes and size, and its ids. The cache takes 64 MiB per worker process.
+_ENTRY = np.dtype([("piece", "<u8", 3), ("size", "<u2"), ("count", "<u2"), ("ids", ID_TYPE, 9)])
+_CACHE_ENTRIES = 1 << 20
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -43,33 +45,25 @@ def _spellings(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(spellings, pa.large_binary())
 
 
-def firm_boundaries(texts: Texts) -> np.ndarray:
-    """Places that no token spans, and across which no token depends on its context.
-
-    The byte-level split pattern always breaks between a visible character and white space, and between a letter
-    or digit and a full stop or comma. The ends of the texts count too.
-    """
-    before, after = texts.classes()[:-1], texts.data[1:]
-    is_firm = np.zeros(len(texts.data) + 1, bool)
-    at_space = (before <= CURRENCY) & ((after == ord(" ")) | (after == ord("\n")))
-    at_stop = (before <= DIGIT) & (texts.data[:-1] < 0x80) & ((after == ord(".")) | (after == ord(",")))
-    is_firm[1:-1] = (before >= LOWER) & (at_space | at_stop)
-    is_firm[texts.offsets] = True
-    return np.flatnonzero(is_firm)
+def _inner_pairs(spellings: pa.Array) -> np.ndarray:
+    """A table of the pairs of bytes that stand side by side in some token."""
+    data, offsets = unpack(spellings, np.uint8)
+    firsts = np.flatnonzero(room(offsets) > 1)
+    pairs = np.zeros((256, 256), bool)
+    pairs[data[firsts], data[firsts + 1]] = True
+    return pairs
 
 
-def _has_firm_boundaries(settings: dict) -> bool:
+def _is_plain(settings: dict) -> bool:
     splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
-    contents = Texts(pa.array([token["content"] for token in added], pa.string()))
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and model["type"] == "BPE"
-        and not (model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and len(firm_boundaries(contents)) == len(added) + 1
     )
 
 
@@ -83,17 +77,40 @@ class ByteLevelBpe:
         tokenizer = Tokenizer.from_file(path or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if not _has_firm_boundaries(json.loads(tokenizer.to_str())):
+        settings = json.loads(tokenizer.to_str())
+        if not _is_plain(settings):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
         spellings = _spellings(tokenizer)
         self.vocabulary_size = len(spellings)
+        self._inner_pairs = _inner_pairs(spellings)
+        added = Texts(pa.array([token["content"] for token in settings["added_tokens"]], pa.string()))
+        if len(self.firm_boundaries(added)) > len(added) + 1:
+            raise ValueError(f"{path} has an added token that spans several words.")
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._spellings = spark.sparkContext.broadcast(spellings)
-        self._remembered: dict[str, bytes] = {}
+        # Each worker process gets its own copy of a broadcast, and keeps it from task to task.
+        self._per_worker = spark.sparkContext.broadcast({})
+
+    def firm_boundaries(self, texts: Texts) -> np.ndarray:
+        """Places that no token spans, and across which no token depends on its context.
+
+        The byte-level split pattern always breaks between a visible character and white space, and between a letter
+        or digit and a full stop or comma. Next to a character beyond ASCII it has no special case but the
+        apostrophe, so there it is enough that no token has the two bytes in a row. The ends of the texts count too.
+        """
+        kind, before, after = texts.classes()[:-1], texts.data[:-1], texts.data[1:]
+        at_space = (after == ord(" ")) | (after == ord("\n"))
+        at_stop = (kind <= DIGIT) & (before < 0x80) & ((after == ord(".")) | (after == ord(",")))
+        unjoined = ((before >= 0x80) | (after >= 0x80)) & (after & 0xC0 != 0x80) & (after != ord("'"))
+        unjoined[unjoined] = ~self._inner_pairs[before[unjoined], after[unjoined]]
+        is_firm = np.zeros(len(texts.data) + 1, bool)
+        is_firm[1:-1] = (kind >= LOWER) & (kind <= CURRENCY) & (at_space | at_stop | unjoined)
+        is_firm[texts.offsets] = True
+        return np.flatnonzero(is_firm)
 
     def encode(self, texts: Texts) -> pa.Array:
-        """Each text's packed ids. The library sees each distinct piece between firm boundaries once per task."""
-        edges = firm_boundaries(texts)
+        """Each text's packed ids. The library encodes each piece between firm boundaries that isn't cached."""
+        edges = self.firm_boundaries(texts)
         pieces = pack(texts.data, edges).view(pa.large_string()).dictionary_encode()
         ids, offsets = unpack(self._encode_pieces(pieces.dictionary).take(pieces.indices), ID_TYPE)
         return pack(ids, offsets[np.searchsorted(edges, texts.offsets)])
@@ -113,25 +130,37 @@ class ByteLevelBpe:
         return F.make_valid_utf8(sliced(self.spell, ids, "binary").cast("string"))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        if len(self._remembered) > _REMEMBERED_PIECES:
-            self._remembered.clear()
-        words = pieces.to_numpy(zero_copy_only=False)
-        sizes = np.diff(unpack(pieces, np.uint8)[1])
-        found = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(unknown), _PIECES_PER_CALL):
-            asked = unknown[start : start + _PIECES_PER_CALL]
+        """Each piece has one slot in the cache, which holds whichever short piece was encoded for it last."""
+        if not self._per_worker.value:
+            self._per_worker.value["cache"] = np.zeros(_CACHE_ENTRIES, _ENTRY)
+        cache, texts = self._per_worker.value["cache"], Texts(pieces)
+        sizes, heads = np.diff(texts.offsets), texts.heads(_ENTRY["piece"].shape[0])
+        slots = mix(mix(heads[:, 0] * GOLDEN + heads[:, 1]) + heads[:, 2]).view(np.int64) % len(cache)
+        entries, places = cache.take(slots), np.arange(_ENTRY["ids"].shape[0])
+        is_known = (entries["size"] == sizes) & (entries["piece"] == heads).all(axis=1)
+
+        unknown = np.flatnonzero(~is_known)
+        ids, offsets = self._ask_library(pieces.take(unknown), sizes[unknown])
+        fits = (sizes[unknown] <= _ENTRY["piece"].itemsize) & (np.diff(offsets) <= len(places))
+        new = np.zeros(fits.sum(), _ENTRY)
+        new["piece"], new["size"], new["count"] = heads[unknown[fits]], sizes[unknown[fits]], np.diff(offsets)[fits]
+        new["ids"] = ids.take(offsets[:-1][fits, None] + places, mode="clip")
+        cache.put(slots[unknown[fits]], new)
+
+        cached = pack(entries["ids"][places < entries["count"][:, None]], offsets_of(entries["count"]))
+        sources = np.arange(len(pieces))
+        sources[unknown] = len(pieces) + np.arange(len(unknown))
+        return pa.concat_arrays([cached, pack(ids, offsets)]).take(sources)
+
+    def _ask_library(self, pieces: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = [np.zeros(0, ID_TYPE)]
+        for part in slices(pieces, _BYTES_PER_CALL):
             (encoding,) = self._tokenizer.value.encode_batch_fast(
-                [words[asked].tolist()], is_pretokenized=True, add_special_tokens=False
+                [pieces[part].to_numpy(zero_copy_only=False).tolist()], is_pretokenized=True, add_special_tokens=False
             )
-            ids = np.array(encoding.ids, ID_TYPE)
-            cuts = (np.searchsorted(self.byte_offsets(ids), offsets_of(sizes[asked])) * ids.itemsize).tolist()
-            packed = ids.tobytes()
-            for place, first, end in zip(asked, cuts, cuts[1:]):
-                found[place] = packed[first:end]
-                if len(words[place]) <= _REMEMBERED_LENGTH:
-                    self._remembered[words[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+            parts.append(np.array(encoding.ids, ID_TYPE))
+        ids = np.concatenate(parts)
+        return ids, np.searchsorted(self.byte_offsets(ids), offsets_of(sizes))
 
 
 def id_array(ids: Column | str) -> Column:

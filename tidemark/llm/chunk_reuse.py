@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.sql import exprs
 from tidemark.joins import lookup
 from tidemark.llm.arrays import distinct, owner_at, pack, random_words, unpack
-from tidemark.llm.bpe import ID_TYPE, ByteLevelBpe, firm_boundaries
+from tidemark.llm.bpe import ID_TYPE, ByteLevelBpe
 from tidemark.llm.shards import SHARD_BYTES, Shards, with_copies
 from tidemark.llm.texts import Columns, Texts
 
@@ -52,7 +52,7 @@ def repair_joins(tokenizer: ByteLevelBpe, texts: Texts, ids: np.ndarray, joins:
     """Turn the ids of chunks that were encoded apart into the ids of the whole texts."""
     if not len(joins):
         return ids
-    firm, token_starts = firm_boundaries(texts), tokenizer.byte_offsets(ids)
+    firm, token_starts = tokenizer.firm_boundaries(texts), tokenizer.byte_offsets(ids)
     owner, nearest = owner_at(texts.offsets, joins), np.searchsorted(firm, joins)
     reach = np.ones(len(joins), np.int64)
     while True:

@@ -90,6 +90,11 @@ class Texts:
         hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in stretches), np.uint64)
         return hashes
 
+    def heads(self, count: int) -> np.ndarray:
+        """The start of each text as a row of `count` 64-bit words, filled up with zeros."""
+        starts = np.minimum(self.offsets[:-1, None] + 8 * np.arange(count), self.offsets[1:, None])
+        return self._eight_bytes(starts, self.offsets[1:, None] - starts)
+
     def code_points_before(self, places: np.ndarray) -> np.ndarray:
         """Places in `data`, counted in characters."""
         return places - np.searchsorted(np.flatnonzero(self.data & 0xC0 == 0x80), places)
