@@ -81,6 +81,7 @@ class _Encoder:
 
     tokenizer: ByteLevelBpe
     chunk_bytes: int
+    round_trip: bool
 
     def _chunks(self, texts: Texts) -> tuple[np.ndarray, pa.Array, pa.Array]:
         joins = chunk_joins(texts, self.chunk_bytes)
@@ -107,25 +108,32 @@ class _Encoder:
 
         offsets = np.searchsorted(self.tokenizer.byte_offsets(ids), texts.offsets)
         owner = owner_at(texts.offsets, unpack(chunks, np.uint8)[1][:-1])
+        packed = pack(ids, offsets)
         return {
             "doc_id": rows["doc_id"],
             "copies": rows["copies"],
             "n_tokens": np.diff(offsets),
-            "ids": pack(ids, offsets),
+            "ids": packed,
+            "decoded": self.tokenizer.spell(packed) if self.round_trip else pa.nulls(len(packed)),
             "n_chunks": np.bincount(owner, minlength=len(texts)),
             "n_shared_chunks": np.bincount(owner[sources < len(shared)], minlength=len(texts)),
         }
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer: ByteLevelBpe, chunk_bytes: int = 512, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    tokenizer: ByteLevelBpe,
+    round_trip: bool = False,
+    chunk_bytes: int = 512,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Each document's `doc_id`, `n_tokens` and packed `ids`, with `n_chunks` and how many of them were shared.
 
     The ids are those of the whole text, whatever `chunk_bytes` is. Null and empty texts have none. Null and
-    repeated ids are passed on as they are.
+    repeated ids are passed on as they are. `round_trip` adds the text `decoded` from the ids, which saves the second
+    Python process per task that `ByteLevelBpe.decode` would take.
     """
-    shards, encoder = Shards.of(docs, shard_bytes), _Encoder(tokenizer, chunk_bytes)
+    shards, encoder = Shards.of(docs, shard_bytes), _Encoder(tokenizer, chunk_bytes, round_trip)
     uses = shards.visit(encoder.count, "chunk binary, shard int, uses int")
     assigned = (
         uses.groupBy("chunk")
@@ -136,4 +144,4 @@ def encode_documents(
     encoded = shards.visit_with(assigned, encoder.encode_shared, "chunk binary, ids binary")
     shared = lookup(uses.select("chunk", "shard"), encoded.hint("merge"), "chunk")
     schema = "doc_id bigint, copies int, n_tokens bigint, ids binary, n_chunks bigint, n_shared_chunks bigint"
-    return with_copies(shards.visit_with(shared, encoder.assemble, schema))
+    return with_copies(shards.visit_with(shared, encoder.assemble, schema + ", decoded string" * round_trip))

@@ -90,9 +90,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    tokenizer = ByteLevelBpe(spark)
-    encoded = encode_documents(_documents(spark, data_dir), tokenizer)
-    return encoded.withColumn("decoded", tokenizer.decode("ids")).selectExpr(
+    return encode_documents(_documents(spark, data_dir), ByteLevelBpe(spark), round_trip=True).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(ids, 256) AS ids_sha256",
