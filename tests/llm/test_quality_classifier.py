@@ -7,6 +7,7 @@ import pytest
 from tests.llm.made_up import frame, odd_rows, with_clashing_columns
 from tidemark.llm import queries
 from tidemark.llm.boosting import Boosting, sigmoid
+from tidemark.llm.corpus import training_labels
 from tidemark.llm.quality_classifier import FEATURES, QualityClassifier, text_statistics
 from tidemark.llm.texts import Texts
 
@@ -52,7 +53,7 @@ def test_held_out_accuracy(spark, data_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     assert np.mean([row.predicted == row.quality for row in rows if row.held_out and row.quality is not None]) > 0.95
     held_out = {row.doc_id for row in rows if row.held_out}
-    assert held_out.isdisjoint(row.doc_id for row in queries.training_labels(spark, data_dir).collect())
+    assert held_out.isdisjoint(row.doc_id for row in training_labels(spark, data_dir).collect())
 
 
 def test_odd_rows(spark):

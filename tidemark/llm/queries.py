@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tidemark.llm import quality_classifier, toxicity
 from tidemark.llm.bpe import ByteLevelBpe
 from tidemark.llm.chunk_reuse import encode_documents
-from tidemark.llm.corpus import HELD_OUT, read_corpus_table
+from tidemark.llm.corpus import HELD_OUT, read_corpus_table, training_labels
 from tidemark.llm.credentials import STRONG, credential_report
 from tidemark.llm.decontamination import Decontaminator
 from tidemark.llm.jaccard import JaccardJoin
@@ -20,11 +20,6 @@ from tidemark.session import scratch_folder
 from tidemark.sources.tables import spread
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that classifiers may learn from: all but those of the held-out fifth."""
-    return read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
 
