@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.bpe import ByteLevelBpe
 from tidemark.llm.chunk_reuse import encode_documents
-from tidemark.llm.corpus import read_corpus_table
+from tidemark.llm.corpus import read_corpus_table, training_labels
 from tidemark.llm.credentials import redact_credentials
 from tidemark.llm.decontamination import Decontaminator
 from tidemark.llm.jaccard import JaccardJoin
 from tidemark.llm.quality_classifier import QualityClassifier
-from tidemark.llm.queries import training_labels
 from tidemark.session import scratch_folder
 from tidemark.sources.tables import spread, table_path
 
@@ -43,9 +42,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, packed `ids` and the `text` that they decode to, which is empty for null."""
-    tokenizer = ByteLevelBpe(spark)
-    encoded = encode_documents(spread(docs), tokenizer)
-    return encoded.select("doc_id", "n_tokens", "ids", tokenizer.decode("ids").alias("text"))
+    encoded = encode_documents(spread(docs), ByteLevelBpe(spark), round_trip=True)
+    return encoded.selectExpr("doc_id", "n_tokens", "ids", "decoded AS text")
 
 
 STAGES = [
