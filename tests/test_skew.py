@@ -89,7 +89,7 @@ def test_the_series_of_one_sheet_are_dealt_out_before_they_multiply(without_broa
 @pytest.mark.parametrize("crowded_rows", [1, 200, 10_000])
 def test_rows_are_numbered_alike_in_crowded_and_ordinary_groups(spark, crowded_rows):
     rows = spark.range(1000).selectExpr("id", "IF(id < 900, NULL, id DIV 10) AS key")
-    numbered = number_within(rows, ["key"], ["id"], "place", crowded_rows).orderBy("id").collect()
+    numbered = number_within(rows.union(rows.limit(5)), ["key"], ["id"], "place", crowded_rows).orderBy("id").collect()
     assert [row.place for row in numbered] == [*range(1, 901), *[*range(1, 11)] * 10]
 
 

@@ -45,6 +45,12 @@ def split_crowded(
     return rows.where(f"NOT {is_crowded}"), rows.where(is_crowded)
 
 
+def _last_of_ties(rows: DataFrame, order: Sequence[str], window: str) -> DataFrame:
+    """One of the rows that tie in `order`. A later use of the same window needs no further shuffle or sort."""
+    is_tied = f"lead({struct(order)}) {window} <=> {struct(order)} AS _is_tied"
+    return rows.selectExpr("*", is_tied).where("NOT _is_tied").drop("_is_tied")
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -62,11 +68,7 @@ def with_previous(
     own = struct([*order, *fields])
     ordinary, crowded = split_crowded(rows, keys, crowded_rows)
     window = over(keys, ", ".join([*order, last_by] if last_by else order))
-    paired = (
-        ordinary.selectExpr("*", f"lead({struct(order)}) {window} <=> {struct(order)} AS _is_tied")
-        .where("NOT _is_tied")
-        .selectExpr("* EXCEPT (_is_tied)", f"lag({own}) {window} AS previous")
-    )
+    paired = _last_of_ties(ordinary, order, window).selectExpr("*", f"lag({own}) {window} AS previous")
     if crowded is None:
         return paired
     unique = first_per_key(crowded, [*keys, *order], f"{last_by} DESC") if last_by else crowded.distinct()
@@ -121,15 +123,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
 def number_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, crowded_rows: int = CROWDED_ROWS
 ) -> DataFrame:
-    """Number each key's rows from 1. `order` should leave no ties, and `rows` is read twice.
+    """Number each key's rows from 1. Rows that tie in `order` count once, and `rows` is read twice.
 
     Crowded keys are numbered all through, over many tasks, and then each key's first number is taken off.
     """
     ordinary, crowded = split_crowded(rows, keys, crowded_rows)
-    numbered = ordinary.selectExpr("*", f"bigint(row_number() {over(keys, ', '.join(order))}) AS {name}")
+    window = over(keys, ", ".join(order))
+    numbered = _last_of_ties(ordinary, order, window).selectExpr("*", f"bigint(row_number() {window}) AS {name}")
     if crowded is None:
         return numbered
-    through = number_rows(crowded, [*keys, *order], "_row").selectExpr("*", f"{struct(keys)} AS _key")
+    unique = crowded.dropDuplicates([*keys, *order])
+    through = number_rows(unique, [*keys, *order], "_row").selectExpr("*", f"{struct(keys)} AS _key")
     firsts = through.groupBy("_key").agg(*exprs("min(_row) AS _first"))
     return numbered.unionByName(
         lookup(through, firsts, "_key").selectExpr("* EXCEPT (_key, _row, _first)", f"_row - _first + 1 AS {name}")
