@@ -6,7 +6,7 @@ import pytest
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.llm.made_up import corpus_duckdb, frame, odd_rows, prose, with_clashing_columns
 from tidemark.llm import queries, queries_sql
-from tidemark.llm.jaccard import Banding, JaccardJoin
+from tidemark.llm.jaccard import TASK_EDGES, Banding, JaccardJoin
 
 
 def by_brute_force(rows):
@@ -44,13 +44,15 @@ def test_the_query_agrees_with_sql(spark, data_dir):
     assert_same_table(queries.near_duplicate_classes(spark, data_dir).toArrow(), wanted)
 
 
-def test_a_family_over_many_tiles_and_a_chain_agree_with_brute_force(spark):
+@pytest.mark.parametrize("task_edges", [0, TASK_EDGES])
+def test_a_family_over_many_tiles_and_a_chain_agree_with_brute_force(spark, task_edges):
     draw, long = random.Random(1), prose(2, 500)
     texts = [edited(prose(1, 120), draw, draw.randrange(4)) for _ in range(150)]
     texts += [" ".join(long[start : start + 100]) for start in range(0, 400, 8)]
     draw.shuffle(texts)
     rows = list(enumerate(texts))
-    assert_same_rows(JaccardJoin(block_nodes=16).classes(frame(spark, rows)).collect(), by_brute_force(rows))
+    join = JaccardJoin(block_nodes=16, task_edges=task_edges)
+    assert_same_rows(join.classes(frame(spark, rows)).collect(), by_brute_force(rows))
 
 
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(spark):

@@ -5,7 +5,8 @@ signatures share a *bucket* and are candidates. Every candidate pair is then ver
 
 Pairs are never rows. Nodes that share buckets are packed into *blocks* of bounded size, and each two blocks with a
 bucket in common make a *tile*, which one task verifies as a matrix. A large family of near copies is thus spread
-over many tiles, and a tile returns one row per node: its links there, and its component.
+over many tiles, and a tile returns one row per node: its links there, and the *root* of its component.
+Only roots that a node ties together across tiles are left to be merged.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from tidemark.operators.ordering import first_per_key
 from tidemark.session import pin_as_table
 
 BLOCK_NODES = 256
+TASK_EDGES = 1_000_000
 
 # A text fills one more place of its block for each so many n-grams.
 _GRAMS_PER_PLACE = 1024
 _MATRIX_CELLS = 1 << 22
-_SIGNED = "row_key struct<doc_id: bigint, text_hash: bigint>, digest binary, n_grams bigint, buckets array<bigint>"
-_LINKED = "node bigint, root bigint, links bigint, similarity double"
+_ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
+_SIGNED = f"{_ROW_KEY}, digest binary, n_grams bigint, buckets array<bigint>"
+_LINKED = f"{_ROW_KEY}, node bigint, root bigint, links bigint, similarity double"
 
 
 @dataclass(frozen=True)
@@ -87,14 +90,30 @@ def _intersections(grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return sizes, common
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first row of each row's component."""
-    roots = np.arange(len(linked))
-    while not np.array_equal(lower := np.where(linked, roots, roots[:, None]).min(axis=1), roots):
-        roots = lower[lower]
+def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member of each node's component, given the edges between `count` nodes."""
+    roots = np.arange(count)
+    while not np.array_equal(a, b):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        a, b = roots[a], roots[b]
     return roots
 
 
+def _components(edges: DataFrame, task_edges: int) -> DataFrame:
+    """`connected_components`, without its many passes where the edges are few enough for one task."""
+    if edges.count() > task_edges:
+        return connected_components(edges)
+
+    def merge(table: pa.Table) -> pa.Table:
+        nodes, ends = np.unique(np.append(table["a"], table["b"]), return_inverse=True)
+        return pa.table({"node": nodes, "component": nodes[_roots(len(nodes), *np.split(ends, 2))]})
+
+    whole = edges.selectExpr("a", "b", "true AS is_edge").repartition(1).groupBy("is_edge")
+    return whole.applyInArrow(merge, "node bigint, component bigint")
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links texts whose sets of `ngram` consecutive words have a similarity of `threshold` or more.
@@ -109,6 +128,7 @@ class JaccardJoin:
     recall: float = 0.9999
     max_hashes: int = 192
     block_nodes: int = BLOCK_NODES
+    task_edges: int = TASK_EDGES
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `class_id`, `n_links` and the greatest `similarity` among those links.
@@ -156,13 +176,12 @@ class JaccardJoin:
         rows = docs.selectExpr(f"{ROW_KEY} AS row_key", f"unhex(sha2({TEXT}, 256)) AS digest", f"{TEXT} AS text")
         return map_texts(rows, sign, _SIGNED)
 
-    def _blocks(self, members: DataFrame) -> DataFrame:
-        """A `block` for each candidate `node`. Any choice gives the same links; neighbours in one block save tiles."""
-        nearest = members.groupBy("node").agg(*exprs("min(first) AS via", "max(places) AS places"))
-        families = lookup(nearest, nearest.selectExpr("node AS via", "via AS family"), "via")
+    def _in_blocks(self, candidates: DataFrame) -> DataFrame:
+        """Add each node's `block`. Any choice gives the same links, but neighbours in one block save tiles."""
+        families = lookup(candidates, candidates.selectExpr("node AS via", "via AS family"), "via")
         sizes = families.groupBy("family").agg(*exprs(f"ceil(sum(places) / {self.block_nodes}) AS blocks"))
         return lookup(families, sizes, "family").selectExpr(
-            "node", "xxhash64(family, pmod(xxhash64(node), blocks)) AS block"
+            "*", "xxhash64(family, pmod(xxhash64(node), blocks)) AS block"
         )
 
     def _seats(self, nodes: DataFrame) -> DataFrame:
@@ -176,9 +195,14 @@ class JaccardJoin:
             .where("size > 1")
             .drop("size")
         )
-        members = pin_as_table(lookup(entries, shared, "bucket"))
+        candidates = (
+            lookup(entries, shared, "bucket")
+            .groupBy("node", "places")
+            .agg(*exprs("min(first) AS via", "collect_list(bucket) AS buckets"))
+        )
         cells = (
-            members.join(self._blocks(members), "node")
+            self._in_blocks(pin_as_table(candidates))
+            .selectExpr("node", "block", "explode(buckets) AS bucket")
             .groupBy("bucket", "block")
             .agg(*exprs("sort_array(collect_list(node)) AS nodes"))
         )
@@ -203,8 +227,9 @@ class JaccardJoin:
         linked = similarity >= self.threshold
         has_links = linked.any(axis=1)
         return {
+            "row_key": tile["row_key"].filter(has_links),
             "node": nodes[has_links],
-            "root": nodes[_roots(linked)][has_links],
+            "root": nodes[_roots(len(tile), *np.nonzero(linked))][has_links],
             "links": (linked @ tile["copies"].to_numpy())[has_links],
             "similarity": similarity.max(axis=1)[has_links],
         }
@@ -215,7 +240,7 @@ class JaccardJoin:
         texts = lookup(docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), wanted, "row_key")
         as_table = table_maker(_LINKED)
         return (
-            seats.join(first_per_key(texts.drop("row_key"), ["node"], "copies"), "node")
+            seats.join(first_per_key(texts, ["node"], "copies"), "node")
             .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
             .groupBy("low", "high")
             .applyInArrow(lambda tile: as_table(self._verify(tile)), _LINKED)
@@ -230,12 +255,17 @@ class JaccardJoin:
             .agg(*exprs(f"{first_row} AS row_key", "count(*) AS copies"))
             .selectExpr("*", "monotonically_increasing_id() AS node")
         )
-        linked = pin_as_table(self._links(docs, nodes))
-        degrees = linked.groupBy("node").agg(*exprs("sum(links) AS links", "max(similarity) AS similarity"))
-        components = connected_components(linked.selectExpr("node AS a", "root AS b"))
-        members = components.join(nodes.select("node", "row_key"), "node").join(degrees, "node")
-        keepers = members.groupBy("component").agg(*exprs(f"{first_row} AS keeper"))
-        classed = lookup(members, keepers, "component").drop("component", "row_key")
+        linked = pin_as_table(
+            self._links(docs, nodes)
+            .groupBy("node", "row_key")
+            .agg(*exprs("sum(links) AS links", "max(similarity) AS similarity", "collect_set(root) AS roots"))
+            .selectExpr("*", "array_min(roots) AS root")
+        )
+        ties = linked.selectExpr("explode(roots) AS a", "root AS b").where("a != b")
+        merged = pin_as_table(_components(ties, self.task_edges).toDF("root", "component"))
+        members = lookup(linked, merged, "root", "left").withColumn("root", *exprs("coalesce(component, root)"))
+        keepers = members.groupBy("root").agg(*exprs(f"{first_row} AS keeper"))
+        classed = lookup(members, keepers, "root").select("node", "links", "similarity", "keeper")
         return signed, nodes.join(classed, "node", "left").selectExpr(
             "digest", "row_key", "copies", "links", "similarity", "coalesce(keeper, row_key) AS keeper"
         )
