@@ -44,14 +44,13 @@ _LEVELS = f"""aggregate(
 
 
 def _messages(rows: DataFrame) -> DataFrame:
-    """The distinct messages, each with a `message` key that sorts by conversation and turn."""
+    """The messages, each with a `message` key that sorts by conversation and turn. Only equal rows share a key."""
     sources = {name: name if name in rows.columns else "NULL" for name in _MESSAGE}
     if "tool_calls" in rows.columns:
         sources["tool_calls"] = "transform(tool_calls, call -> (call.id, call.name, call.arguments))"
     content = "xxhash64(to_json(struct(role, text, tool_calls, tool_call_id)))"
     return (
         rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in _MESSAGE.items()))
-        .distinct()
         .selectExpr("*", f"struct(conv_id, turn IS NULL AS unplaced, turn, {content} AS content) AS message")
         .selectExpr("*", "coalesce(array_size(tool_calls), 0) > 0 AS is_caller")
     )
@@ -66,6 +65,7 @@ def _calls(messages: DataFrame) -> DataFrame:
         IF(at = 0, text, NULL) AS text))"""
     return (
         messages.where("is_caller")
+        .distinct()
         .selectExpr("*", once(f"struct({needs} AS needs, tool_calls.id AS ids)"))
         .selectExpr("*", once(f"struct({parents} AS parents)"))
         .selectExpr("*", once(f"struct({_LEVELS} AS levels)"))
@@ -116,7 +116,10 @@ def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def _turns(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per message that isn't a linked result, with its `lines` of JSON: itself, and its calls' results."""
+    """One row per message that isn't a linked result, with its `lines` of JSON: itself, and its calls' results.
+
+    Messages that have nothing to do with tools pass through without a shuffle.
+    """
     links = pin_as_table(_links(messages))
     result_json = "IF(reply IS NULL, NULL, to_json(struct(result AS content, 'tool' AS role, id AS tool_call_id)))"
     problems = "transform(problems, problem -> struct(message.turn, id AS call_id, problem AS problem))"
@@ -147,7 +150,7 @@ def _turns(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "0 AS n_linked",
         f"IF({is_result}, array({orphaned}), array()) AS problems",
     )
-    return callers.unionByName(others)
+    return pin_as_table(callers).unionByName(others)
 
 
 def format_transcripts(messages: DataFrame, tools: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -165,7 +168,7 @@ def format_transcripts(messages: DataFrame, tools: DataFrame, part_turns: int =
     rows without a `conv_id` make one conversation. Absent tool columns count as null, and others are ignored.
     """
     prepare(messages.sparkSession)
-    turns = pin_as_table(_turns(_messages(messages), tools).selectExpr("message.conv_id", "*"))
+    turns = _turns(_messages(messages), tools).selectExpr("message.conv_id", "*")
     lines = "array_join(flatten(turns.lines), ',')"
     return (
         number_within(turns, ["conv_id"], ["message"], "place")
