@@ -65,6 +65,16 @@ def test_a_warehouse_remembers_the_data_it_was_started_from(spark, tmp_path, sma
         Warehouse.open(spark, str(tmp_path), data_dir)
 
 
+def test_the_payload_index_stays_whole_in_few_folders(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.warehouse.WRITES_PER_INDEX", 2)
+    warehouse = Warehouse.scratch(spark)
+    for count in range(1, 10):
+        warehouse.table("raw_api").append(spark.range(count - 1, count, 1, 1))
+        if count in (1, 2, 5, 9):
+            index = warehouse.payload_index()
+            assert ids(index) == list(range(count)) and len(index.inputFiles()) <= 2
+
+
 def test_any_path_round_trips_and_stays_inside_its_folder(spark, tmp_path):
     paths = ["a/b.csv", "../up", "/rooted", "_hidden/.dot", "a//b", "Öl & gas/x+y 100%.gz", "c:[*]{1}", "k=v/%41"]
     paths += ["a@/@b", "@@c", f"{'統' * 300}.csv", f"x/{'.' * 700}/y", f"{'統' * 3000}.csv"]

@@ -14,7 +14,7 @@ from tidemark.functions.sql import exprs, struct
 from tidemark.joins import lookup
 from tidemark.operators.ordering import first_per_key, highest_id, number_rows, with_previous
 from tidemark.schemas import FILE_INDICATOR, INDICATOR
-from tidemark.session import pin
+from tidemark.session import pin, pin_as_table
 from tidemark.sources.envelopes import seal_envelopes
 
 _SAME_REPLY = ["response_id", "entry_id", "fetched_at"]
@@ -39,6 +39,13 @@ def latest_with_count(vintages: DataFrame, key: Sequence[str], fields: Sequence[
     )
 
 
+def sound_bodies(judged: DataFrame, replies: DataFrame) -> DataFrame:
+    """The replies that were judged `ok`, once each, with their bodies and checksums. No other body is digested."""
+    sound = lookup(replies, judged.where("outcome = 'ok'").select("response_id"), "response_id", "left_semi")
+    unique = first_per_key(sound.select("response_id", "entry_id", "fetched_at", "body"), ["response_id"], "entry_id")
+    return pin_as_table(unique.withColumn("checksum", json_checksum("body")))
+
+
 def unseen_bodies(offers: DataFrame, store: DataFrame) -> DataFrame:
     """The first offer of each checksum that the store doesn't hold for any indicator."""
     return first_per_key(offers, ["checksum"], "response_id").join(store.select("checksum"), "checksum", "left_anti")

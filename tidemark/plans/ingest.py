@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.checksums import json_checksum
 from tidemark.functions.sql import one_of
-from tidemark.joins import lookup
 from tidemark.operators import downloads, raw_store
 from tidemark.operators.catalog import invalid_entries
-from tidemark.operators.ordering import first_per_key
 from tidemark.operators.rejects import as_rejects
 from tidemark.operators.replies import SUCCEEDED, classify, settle, summarize_fetches
 from tidemark.operators.requests import api_entries, plan_requests, render_requests
@@ -40,13 +37,6 @@ def _stamped(rows: DataFrame, run: Run) -> DataFrame:
     return rows.selectExpr("*", f"'{run.id}' AS run_id")
 
 
-def _offers(fetches: DataFrame, replies: DataFrame) -> DataFrame:
-    """The replies that ended a fetch well, once each, with their bodies and checksums. No other body is digested."""
-    sound = lookup(replies, fetches.where("outcome = 'ok'").select("response_id"), "response_id", "left_semi")
-    unique = first_per_key(sound.select("response_id", "entry_id", "fetched_at", "body"), ["response_id"], "entry_id")
-    return pin_as_table(unique.withColumn("checksum", json_checksum("body")))
-
-
 def _fetch_payloads(warehouse: Warehouse, catalog: DataFrame, api: ApiTransport, run: Run) -> DataFrame:
     logged = ("entry_id", "run_date", "source", "outcome", "response_id", "fetched_at")
     if api_entries(catalog).isEmpty():
@@ -56,7 +46,7 @@ def _fetch_payloads(warehouse: Warehouse, catalog: DataFrame, api: ApiTransport,
     fetches, stored = together(
         warehouse.spark, lambda: pin_as_table(settle(classify(replies, catalog))), warehouse.payload_index
     )
-    bodies = _offers(fetches, replies)
+    bodies = raw_store.sound_bodies(fetches, replies)
     offers = bodies.drop("body")
     if run.policy.per_indicator:
         chosen = raw_store.not_yet_stored(raw_store.changed_bodies(offers, stored, catalog), stored)
@@ -137,7 +127,7 @@ def capture_changes(warehouse: Warehouse, catalog: DataFrame, replies: DataFrame
     """Store each sound reply whose body differs from its own indicator's previous one, and return the decisions."""
     table = warehouse.table("raw_api")
     bodies, stored = together(
-        warehouse.spark, lambda: _offers(classify(replies, catalog), replies), warehouse.payload_index
+        warehouse.spark, lambda: raw_store.sound_bodies(classify(replies, catalog), replies), warehouse.payload_index
     )
     decisions = pin(raw_store.changed_bodies(bodies.drop("body"), stored, catalog))
     due = raw_store.not_yet_stored(decisions, stored)

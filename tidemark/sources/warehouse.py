@@ -17,6 +17,7 @@ from tidemark.sources.store import CountryTable, Table
 from tidemark.sources.tables import read_table, table_path
 
 DOWNLOADS = "downloads"
+WRITES_PER_INDEX = 24
 
 
 def _existing_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame | None:
@@ -76,11 +77,23 @@ class Warehouse:
         return self.table(name).read().drop(*LOAD_TURNS)
 
     def payload_index(self) -> DataFrame:
-        """The labels and checksums of `raw_api`. Those of adopted vintages are dug out of their payloads just once."""
+        """The labels and checksums of `raw_api`, from a bounded number of folders.
+
+        Those of adopted vintages are dug out of their payloads just once, and those of later writes are gathered
+        into one table after every `WRITES_PER_INDEX` of them.
+        """
         adopted = Table(self.spark, f"{self.root}/adopted_index", RAW_INDEX)
         if not adopted.has("adopted") and (payloads := self._base("raw_api")) is not None:
             adopted.replace(payloads, "adopted")
-        return adopted.read().union(Table(self.spark, f"{self.root}/raw_api", RAW_INDEX).read())
+        gathered = Table(self.spark, f"{self.root}/payload_index", RAW_INDEX)
+        folders, reader = self.table("raw_api").current_folders(), self.spark.read.schema(RAW_INDEX)
+        due = len(folders) - len(folders) % WRITES_PER_INDEX
+        if due and not gathered.has(f"first-{due}"):
+            done = due - WRITES_PER_INDEX if gathered.has(f"first-{due - WRITES_PER_INDEX}") else 0
+            rows = gathered.read_tagged(f"first-{done}").union(reader.parquet(*folders[done:due]))
+            gathered.replace(rows.hint("rebalance"), f"first-{due}")
+        index = adopted.read().union(gathered.read_tagged(f"first-{due}"))
+        return index.union(reader.parquet(*folders[due:])) if folders[due:] else index
 
     def files(self, wanted: DataFrame, with_content: bool = True) -> DataFrame:
         """The downloads at the wanted `file_path`s, whether packed into `stored_files` or in the download folder."""

@@ -13,9 +13,9 @@ from tidemark.operators.ordering import highest_id, with_fresh_ids
 from tidemark.operators.parsing import of_format
 from tidemark.operators.payloads import BUILT_IN, Parsers, parse_payloads
 from tidemark.operators.points import PARSED, POINT, point_rejects
-from tidemark.operators.raw_store import as_vintages, unseen_bodies
+from tidemark.operators.raw_store import as_vintages, sound_bodies, unseen_bodies
 from tidemark.operators.rejects import as_rejects
-from tidemark.operators.replies import classify, with_checksums
+from tidemark.operators.replies import classify
 from tidemark.operators.requests import api_entries
 from tidemark.operators.staging import incomplete_rows, upsert_by_seq
 from tidemark.plans.normalize import write_to_staging
@@ -32,16 +32,17 @@ CURRENT_OBSERVATIONS = """
 
 
 def _judge(replies: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each reply's checksum and outcome. A sound reply to an invalid entry doesn't count as `ok`."""
+    """Each reply's outcome. A sound reply to an invalid entry doesn't count as `ok`."""
     valid = api_entries(catalog).selectExpr("entry_id", "true AS valid")
-    return lookup(classify(with_checksums(replies), catalog), valid, "entry_id", "left").selectExpr(
-        "response_id", "entry_id", "checksum", "IF(outcome != 'ok' OR valid, outcome, 'invalid_entry') AS outcome"
+    return lookup(classify(replies, catalog), valid, "entry_id", "left").selectExpr(
+        "response_id", "entry_id", "IF(outcome != 'ok' OR valid, outcome, 'invalid_entry') AS outcome"
     )
 
 
 def _unseen_vintages(judged: DataFrame, replies: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
-    unseen = unseen_bodies(judged.where("outcome = 'ok'"), stored).select("response_id", "checksum")
-    return as_vintages(with_fresh_ids(unseen, ["checksum"], highest_id(stored)), replies, catalog)
+    bodies = sound_bodies(judged, replies)
+    unseen = unseen_bodies(bodies, stored).select("response_id", "checksum")
+    return as_vintages(with_fresh_ids(unseen, ["checksum"], highest_id(stored)), bodies, catalog)
 
 
 def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame) -> Stream:
