@@ -74,5 +74,13 @@ def test_odd_rows(spark):
     assert_same_rows(kept.select("doc_id", "node").collect(), [(doc_id, "extra") for doc_id in wanted])
 
 
+def test_keeping_one_shuffles_the_rows_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    JaccardJoin().keep_one(frame(session, [(1, "Tea prices rose."), (2, "Tea prices rose.")])).explain()
+    # One exchange is that of the rows, and the other that of the keys to keep.
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*row_key", capsys.readouterr().out)) == 2
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin().classes(frame(spark, [])).collect() == []

@@ -22,7 +22,9 @@ DOC_ID = "CAST(doc_id AS bigint)"
 TEXT = "coalesce(make_valid_utf8(text), '')"
 
 # Tells rows apart where ids are null or repeated, and spreads copies of one text. Null fields compare equal.
-ROW_KEY = f"struct({DOC_ID} AS doc_id, xxhash64({TEXT}) AS text_hash)"
+# It has the very type that it is stored with, since a cast in a join would cost another shuffle.
+ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+ROW_KEY = f"CAST(struct({DOC_ID}, xxhash64({TEXT})) AS {ROW_KEY_TYPE})"
 
 # A fifth of the documents is kept from every classifier, so that its accuracy can be measured.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)"

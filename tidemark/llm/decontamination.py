@@ -22,7 +22,7 @@ from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, over
 from tidemark.joins import lookup
 from tidemark.llm import templates
 from tidemark.llm.arrays import owner_at, room, window_hashes
-from tidemark.llm.corpus import ROW_KEY, TEXT, keyed
+from tidemark.llm.corpus import ROW_KEY, ROW_KEY_TYPE, TEXT, keyed
 from tidemark.llm.templates import NAME, WORD, Reading
 from tidemark.llm.texts import Texts, map_texts
 from tidemark.session import pin_as_table
@@ -33,7 +33,7 @@ _FILTER_WORDS = 1 << 17, 1 << 22
 # A template window with fewer ordinary words would match any table of figures.
 _LEAST_WORDS = 2
 
-_WINDOWS = """row_key struct<doc_id: bigint, text_hash: bigint>, verbatim boolean, key bigint, place int, n_tokens int,
+_WINDOWS = f"""row_key {ROW_KEY_TYPE}, verbatim boolean, key bigint, place int, n_tokens int,
     start bigint, end bigint, kinds array<tinyint>, links array<int>"""
 
 # The slots of a match that refer back to an earlier one, in the item or, for names, in the document alone.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.sql import exprs
 from tidemark.joins import lookup
 from tidemark.llm.arrays import GOLDEN, distinct, mix, offsets_of, owners, random_words, room, window_hashes
-from tidemark.llm.corpus import ROW_KEY, TEXT, keyed
+from tidemark.llm.corpus import ROW_KEY, ROW_KEY_TYPE, TEXT, keyed
 from tidemark.llm.texts import Columns, Texts, map_texts, table_maker
 from tidemark.operators.components import connected_components
 from tidemark.operators.ordering import first_per_key
@@ -32,9 +32,8 @@ TASK_EDGES = 1_000_000
 # A text fills one more place of its block for each so many n-grams.
 _GRAMS_PER_PLACE = 1024
 _MATRIX_CELLS = 1 << 22
-_ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
-_SIGNED = f"{_ROW_KEY}, digest binary, n_grams bigint, buckets array<bigint>"
-_LINKED = f"{_ROW_KEY}, node bigint, root bigint, links bigint, similarity double"
+_SIGNED = f"row_key {ROW_KEY_TYPE}, digest binary, n_grams bigint, buckets array<bigint>"
+_LINKED = f"row_key {ROW_KEY_TYPE}, node bigint, root bigint, links bigint, similarity double"
 
 
 @dataclass(frozen=True)
