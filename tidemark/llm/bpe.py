@@ -110,10 +110,9 @@ class ByteLevelBpe:
 
     def encode(self, texts: Texts) -> pa.Array:
         """Each text's packed ids. The library encodes each piece between firm boundaries that isn't cached."""
-        edges = self.firm_boundaries(texts)
-        pieces = pack(texts.data, edges).view(pa.large_string()).dictionary_encode()
-        ids, offsets = unpack(self._encode_pieces(pieces.dictionary).take(pieces.indices), ID_TYPE)
-        return pack(ids, offsets[np.searchsorted(edges, texts.offsets)])
+        column = pack(texts.data, texts.offsets)
+        parts = [self._encode_slice(Texts(column[part])) for part in slices(column)]
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
 
     def spell(self, packed: pa.Array) -> pa.Array:
         """The bytes that each row's packed ids stand for."""
@@ -129,6 +128,12 @@ class ByteLevelBpe:
         """The text of packed ids, special tokens included. Broken UTF-8 becomes U+FFFD, and null ids no text."""
         return F.make_valid_utf8(sliced(self.spell, ids, "binary").cast("string"))
 
+    def _encode_slice(self, texts: Texts) -> pa.Array:
+        edges = self.firm_boundaries(texts)
+        pieces = pack(texts.data, edges).view(pa.large_string()).dictionary_encode()
+        ids, offsets = unpack(self._encode_pieces(pieces.dictionary).take(pieces.indices), ID_TYPE)
+        return pack(ids, offsets[np.searchsorted(edges, texts.offsets)])
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Each piece has one slot in the cache, which holds whichever short piece was encoded for it last."""
         if not self._per_worker.value:

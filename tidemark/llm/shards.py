@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from tidemark.llm.corpus import corpus_bytes, ids_and_texts, task_count
-from tidemark.llm.texts import Columns, Texts, map_texts, table_maker
+from tidemark.llm.texts import Columns, Texts, map_texts, release_memory, table_maker
 
 SHARD_BYTES = 4 << 20
 SHARDS_PER_TASK = 4
@@ -33,6 +33,7 @@ def _compress(rows: pa.RecordBatch, texts: Texts) -> Columns:
 
 
 def _texts(rows: pa.Table) -> Texts:
+    release_memory()
     codec = zstandard.ZstdDecompressor()
     return Texts(pa.array([codec.decompress(packed) for packed in rows["packed"].to_pylist()], pa.large_binary()))
 

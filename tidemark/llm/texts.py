@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -22,6 +22,7 @@ Columns = Mapping[str, Any]
 
 # Work on this much text at a time stays in the processor's caches, and bounds a task's memory.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 
 CLASSES = SPACE, LOWER, UPPER, DIGIT, PUNCTUATION, SYMBOL, CURRENCY, OTHER = range(8)
 
@@ -29,6 +30,7 @@ CLASSES = SPACE, LOWER, UPPER, DIGIT, PUNCTUATION, SYMBOL, CURRENCY, OTHER = ran
 _CATEGORIES = {
     "Lu": UPPER, "Lt": UPPER, "L": LOWER, "M": LOWER, "N": DIGIT, "P": PUNCTUATION, "Sc": CURRENCY, "S": SYMBOL,
 }
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LONG_SPAN = 48
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
@@ -111,6 +113,18 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(column)])
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, bound the bytes sent to Python at once. Both sides buffer them repeatedly."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give back what the allocators of a worker process hold on to, which would otherwise add up over its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def table_maker(schema: str) -> Callable[[Columns | pa.Table], pa.Table]:
     """A function that makes an Arrow table with a Spark schema from NumPy or Arrow columns."""
     wanted = to_arrow_schema(DataType.fromDDL(schema))
@@ -127,7 +141,9 @@ def map_texts(
         for batch in batches:
             for part in slices(batch["text"], size):
                 yield from as_table(step(batch[part], Texts(batch["text"][part]))).to_batches()
+        release_memory()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -140,4 +156,5 @@ def sliced(step: Callable[[pa.Array], pa.Array], column: Column | str, returns:
         parts = [step(values[part]).cast(wanted) for part in slices(values, size)]
         return pa.chunked_array(parts, wanted).combine_chunks()
 
+    limit_batches(SparkSession.active())
     return apply(column)

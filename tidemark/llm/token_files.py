@@ -29,7 +29,7 @@ from tidemark.functions.sql import EARLIER_ROWS
 from tidemark.llm.arrays import changes, pack, unpack
 from tidemark.llm.bpe import ID_TYPE, ByteLevelBpe
 from tidemark.llm.corpus import corpus_bytes, ids_and_texts, task_count
-from tidemark.llm.texts import Texts, slices, table_maker
+from tidemark.llm.texts import Texts, limit_batches, slices, table_maker
 from tidemark.sources.filesystem import Location
 from tidemark.sources.folders import open_folder
 
@@ -80,6 +80,7 @@ def write_token_files(
         entry = {"part": [part], "name": [name], "dtype": [dtype], "n_docs": [n_docs], "n_tokens": [n_tokens]}
         yield from as_table(entry).to_batches()
 
+    limit_batches(spark)
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     parts = (
         ids_and_texts(docs)
