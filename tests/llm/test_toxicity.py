@@ -63,6 +63,18 @@ def test_context_separates_abuse_from_quotation(spark):
     assert {remark for remark, score in scores if score >= 0.5} == set(ABUSIVE)
 
 
+def test_findings_give_the_place_and_weight_of_each_hit(spark):
+    # Made up for the test.
+    remarks = ["Tea 😀 prices", "Olé, you idoit", None, "The sign read “stupid”.\nLoser"]
+    found = frame(spark, enumerate(remarks)).select("doc_id", ToxicityModel.of(["idiot", "stupid", "loser"]).findings())
+    assert dict(found.collect()) == {
+        0: [],
+        1: [(9, 14, "idiot", 1, False, 2.0)],
+        2: [],
+        3: [(15, 21, "stupid", 0, True, 0.2), (24, 29, "loser", 0, False, 1.0)],
+    }
+
+
 def test_terms_are_learned_but_not_from_copies_and_catch_new_misspellings(spark):
     def remark(seed, *insults):
         words = prose(seed, 40) + ["the", "blister", *insults]
@@ -92,4 +104,5 @@ def test_odd_rows_and_empty_tables(spark, labelled):
     model = ToxicityModel.fit(docs, with_clashing_columns(frame(spark, labelled, LABELS)))
     rows = docs.select("text", model.score()).collect()
     assert len(rows) == len(odd_rows()) and dict(rows)[None] == dict(rows)[""] < 0.5
+    assert dict(docs.select("text", model.findings()).collect())[None] == []
     assert frame(spark, []).select(model.score()).collect() == []

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sql import exprs
 from tidemark.joins import lookup
-from tidemark.llm.arrays import Spans, changes, owner_at, owners, pack, runs, unpack
+from tidemark.llm.arrays import Spans, changes, offsets_of, owner_at, owners, pack, runs, unpack
 from tidemark.llm.boosting import sigmoid
 from tidemark.llm.corpus import TEXT, labelled_sample
 from tidemark.llm.lexicon import FuzzyLexicon
@@ -54,6 +54,7 @@ _STEM_LETTERS = 4, 8
 _LONGEST_TERM = 64
 _HARMLESS_PER_TERM = 20
 _SLICE_BYTES = 4 << 20
+_FINDINGS = "array<struct<start: bigint, end: bigint, term: string, edits: int, quoted: boolean, evidence: double>>"
 _IS_INNER_SIGN = bytes(byte in INNER_SIGNS for byte in range(256))
 
 
@@ -65,6 +66,18 @@ class Term(NamedTuple):
     misspelled: float = 1.0
 
 
+class _Hits(NamedTuple):
+    """The words of some texts, and for each that spells a term: its place among them, its text, and how it counts."""
+
+    words: Spans
+    places: np.ndarray
+    owner: np.ndarray
+    terms: np.ndarray
+    edits: np.ndarray
+    quoted: np.ndarray
+    evidence: np.ndarray
+
+
 def _folded(words: pa.Array) -> pa.Array:
     data, offsets = unpack(pc.utf8_lower(words), np.uint8)
     return pc.if_else(pc.utf8_is_digit(words), words, pack(translate(data, LOOKALIKES), offsets).cast(words.type))
@@ -244,17 +257,38 @@ class ToxicityModel:
 
         return sliced(predict, F.expr(TEXT), "double", _SLICE_BYTES)
 
-    def _measurer(self) -> Callable[[Texts], np.ndarray]:
-        """A function that gives each text's features, in the order of `PRIOR`."""
+    def findings(self) -> Column:
+        """The hits behind the score of the `text` column, in order. Null and empty texts have an empty list.
+
+        Each has its `start` and `end` in characters, the `term` that it spells with so many `edits`, whether it is
+        `quoted`, and the `evidence` that it gives in its context.
+        """
+        find, spellings = self._finder(), pa.array([term.word for term in self.terms], pa.string())
+
+        def describe(column: pa.Array) -> pa.Array:
+            texts = Texts(column)
+            hits = find(texts)
+            bounds = [texts.offsets[hits.owner], hits.words.starts[hits.places], hits.words.ends[hits.places]]
+            origin, start, end = texts.code_points_before(np.array(bounds))
+            found = pa.StructArray.from_arrays(
+                [start - origin, end - origin, spellings.take(hits.terms), hits.edits, hits.quoted, hits.evidence],
+                ["start", "end", "term", "edits", "quoted", "evidence"],
+            )
+            return pa.LargeListArray.from_arrays(offsets_of(np.bincount(hits.owner, minlength=len(texts))), found)
+
+        return sliced(describe, F.expr(TEXT), _FINDINGS)
+
+    def _finder(self) -> Callable[[Texts], _Hits]:
+        """A function that finds the terms in texts and weighs each by its context window."""
         lexicon, harmless = FuzzyLexicon([term.word for term in self.terms]), self.harmless
         weights, misspelled = np.array([*(term[1:] for term in self.terms), (0.0, 0.0)]).T
 
-        def measure(texts: Texts) -> np.ndarray:
+        def find(texts: Texts) -> _Hits:
             spans, words, codes = _tokens(texts)
             terms, edits = lexicon.match(words)
             strengths = weights[terms] * misspelled[terms] ** edits * ~_among(words, harmless)
             hits = np.flatnonzero((strengths > 0)[codes])
-            owner = owner_at(spans.offsets, hits)
+            owner, quoted = owner_at(spans.offsets, hits), _is_quoted(texts, spans.starts[hits])
 
             window = hits[:, None] + np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)
             around = codes[window.clip(spans.offsets[owner, None], spans.offsets[owner + 1, None] - 1)]
@@ -262,11 +296,20 @@ class ToxicityModel:
                 strengths[codes[hits]]
                 * np.where(_among(words, ADDRESSING)[around].any(axis=1), ADDRESSED, 1)
                 * np.where(_among(words, REPORTING)[around].any(axis=1), REPORTED, 1)
-                * np.where(_is_quoted(texts, spans.starts[hits]), QUOTED, 1)
+                * np.where(quoted, QUOTED, 1)
             )
-            heaviest = np.zeros(len(texts))
-            np.maximum.at(heaviest, owner, evidence)
-            amounts = np.bincount(owner, evidence, len(texts)), heaviest, np.diff(spans.offsets)
+            return _Hits(spans, hits, owner, terms[codes[hits]], edits[codes[hits]], quoted, evidence)
+
+        return find
+
+    def _measurer(self) -> Callable[[Texts], np.ndarray]:
+        """A function that gives each text's features, in the order of `PRIOR`."""
+        find = self._finder()
+
+        def measure(texts: Texts) -> np.ndarray:
+            hits, heaviest = find(texts), np.zeros(len(texts))
+            np.maximum.at(heaviest, hits.owner, hits.evidence)
+            amounts = np.bincount(hits.owner, hits.evidence, len(texts)), heaviest, np.diff(hits.words.offsets)
             return np.column_stack([np.ones(len(texts)), *np.log1p(amounts)])
 
         return measure
