@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -6,9 +7,10 @@ from pyspark.errors import PySparkException
 from tests.compare import assert_same_rows, assert_same_table
 from tests.made_up import frame, monthly_series, payload, registered, staged, stored, utc
 from tidemark.operators.mart import build_extended_mart
+from tidemark.operators.raw_store import unseen_bodies
 from tidemark.operators.staging import with_footnote_text
 from tidemark.plans.deliver import publish_mart, publish_staging, read_published_staging
-from tidemark.session import scratch_folder
+from tidemark.session import pin_as_table, scratch_folder
 from tidemark.sources.database import Database
 from tidemark.sources.envelopes import open_envelopes
 from tidemark.sources.exports import read_export, write_export
@@ -75,6 +77,17 @@ def test_the_payload_index_stays_whole_in_few_folders(spark, monkeypatch):
             assert ids(index) == list(range(count)) and len(index.inputFiles()) <= 2
 
 
+def test_a_small_batch_is_checked_without_shuffling_the_stored_checksums(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    store = pin_as_table(session.range(20_000).selectExpr("sha2(string(id), 256) AS checksum"))
+    offers = session.range(39_996, 40_004).selectExpr("id AS response_id", "sha2(string(id DIV 2), 256) AS checksum")
+    unseen = unseen_bodies(offers, store)
+    unseen.explain()
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+    assert ids(unseen.selectExpr("response_id AS id")) == [40_000, 40_002]
+
+
 def test_any_path_round_trips_and_stays_inside_its_folder(spark, tmp_path):
     paths = ["a/b.csv", "../up", "/rooted", "_hidden/.dot", "a//b", "Öl & gas/x+y 100%.gz", "c:[*]{1}", "k=v/%41"]
     paths += ["a@/@b", "@@c", f"{'統' * 300}.csv", f"x/{'.' * 700}/y", f"{'統' * 3000}.csv"]

@@ -47,8 +47,14 @@ def sound_bodies(judged: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def unseen_bodies(offers: DataFrame, store: DataFrame) -> DataFrame:
-    """The first offer of each checksum that the store doesn't hold for any indicator."""
-    return first_per_key(offers, ["checksum"], "response_id").join(store.select("checksum"), "checksum", "left_anti")
+    """The first offer of each checksum that the store doesn't hold for any indicator.
+
+    An anti join could only broadcast the store. So the store is first cut down to the offered checksums, which Spark
+    broadcasts if their measured size allows, and a small batch then shuffles no stored row but those that it repeats.
+    """
+    offered = pin_as_table(offers.select("checksum").distinct())
+    known = store.select("checksum").join(offered, "checksum", "left_semi")
+    return first_per_key(offers, ["checksum"], "response_id").join(known, "checksum", "left_anti")
 
 
 def _as_replies(store: DataFrame) -> DataFrame:
