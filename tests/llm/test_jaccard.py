@@ -6,6 +6,8 @@ import pytest
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.llm.made_up import corpus_duckdb, frame, odd_rows, prose, with_clashing_columns
 from tidemark.llm import queries, queries_sql
+from tidemark.llm.corpus import read_corpus_table
+from tidemark.llm.families import STRANGERS, find_parties
 from tidemark.llm.jaccard import TASK_EDGES, Banding, JaccardJoin
 
 
@@ -44,6 +46,12 @@ def test_the_query_agrees_with_sql(spark, data_dir):
     assert_same_table(queries.near_duplicate_classes(spark, data_dir).toArrow(), wanted)
 
 
+def test_the_closest_links_agree_with_sql(spark, data_dir):
+    wanted = run_sql(corpus_duckdb(data_dir), queries_sql.NEAR_DUPLICATE_SIMILARITIES)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    assert_same_table(JaccardJoin(with_similarity=True).classes(docs).toArrow(), wanted)
+
+
 @pytest.mark.parametrize("task_edges", [0, TASK_EDGES])
 def test_a_family_over_many_tiles_and_a_chain_agree_with_brute_force(spark, task_edges):
     draw, long = random.Random(1), prose(2, 500)
@@ -51,10 +59,32 @@ def test_a_family_over_many_tiles_and_a_chain_agree_with_brute_force(spark, task
     texts += [" ".join(long[start : start + 100]) for start in range(0, 400, 8)]
     draw.shuffle(texts)
     rows = list(enumerate(texts))
-    join = JaccardJoin(block_nodes=16, task_edges=task_edges)
+    join = JaccardJoin(block_nodes=16, task_edges=task_edges, with_similarity=True)
     assert_same_rows(join.classes(frame(spark, rows)).collect(), by_brute_force(rows))
 
 
+def test_cores_strangers_and_those_between_agree_with_brute_force(spark):
+    draw, texts = random.Random(2), []
+    for start in (0, 8, 30):
+        words = prose(1, 150)[start : start + 120]
+        texts += [edited(words[draw.randrange(6) :], draw, draw.randrange(6)) for _ in range(120)]
+        texts += [" ".join(words + prose(draw.randrange(10, 70), draw.randrange(40))) for _ in range(60)]
+    texts += draw.sample(texts, 40)
+    draw.shuffle(texts)
+    rows = [*enumerate(texts), *enumerate(texts[:20]), (None, texts[0])]
+    found = JaccardJoin(block_nodes=16).classes(frame(spark, rows))
+    assert_same_rows(found.collect(), [row[:3] for row in by_brute_force(rows)])
+
+
+def test_near_copies_make_a_core_and_texts_with_one_footer_are_strangers(spark):
+    page, footer = prose(1, 100), prose(2, 80)
+    rows = [(node, 0, 3000, " ".join([*page[:50], f"visit{node}", *page[51:]])) for node in range(3000)]
+    rows += [(node, 3000 + node % 2, 1500, " ".join(prose(node, 20) + footer)) for node in range(3000, 6000)]
+    members = frame(spark, rows, "node bigint, family bigint, family_size bigint, text string")
+    parties = find_parties(members, JaccardJoin()._grams, 0.8)
+    assert_same_rows(parties.collect(), [(node, 0 if node < 3000 else STRANGERS) for node in range(6000)])
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(spark):
     rows = []
     for pair in range(400):
@@ -66,7 +96,7 @@ def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(spark
 
 def test_odd_rows(spark):
     docs = with_clashing_columns(frame(spark, odd_rows()))
-    assert_same_rows(JaccardJoin().classes(docs).collect(), by_brute_force(odd_rows()))
+    assert_same_rows(JaccardJoin(with_similarity=True).classes(docs).collect(), by_brute_force(odd_rows()))
 
     kept = JaccardJoin().keep_one(docs)
     assert kept.dtypes == docs.dtypes

@@ -4,9 +4,11 @@ Equal texts become one *node* first, so copies cost nothing more. Nodes that agr
 signatures share a *bucket* and are candidates. Every candidate pair is then verified on its full n-gram sets.
 
 Pairs are never rows. Nodes that share buckets are packed into *blocks* of bounded size, and each two blocks with a
-bucket in common make a *tile*, which one task verifies as a matrix. A large family of near copies is thus spread
-over many tiles, and a tile returns one row per node: its links there, and the *root* of its component.
-Only roots that a node ties together across tiles are left to be merged.
+bucket in common make a *tile*, which one task verifies as a matrix. A tile returns one row per node: its links there,
+and the *root* of its component. Only roots that a node ties together across tiles are left to be merged.
+
+A family of candidates that overflows a block is first split into the parties of `families`, whose inner pairs are
+settled by exact bounds in linear time. Only its other pairs are spread over tiles.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ from tidemark.functions.sql import exprs
 from tidemark.joins import lookup
 from tidemark.llm.arrays import GOLDEN, distinct, mix, offsets_of, owners, random_words, room, window_hashes
 from tidemark.llm.corpus import ROW_KEY, ROW_KEY_TYPE, TEXT, keyed
+from tidemark.llm.families import STRANGERS, find_parties
 from tidemark.llm.texts import Columns, Texts, map_texts, table_maker
 from tidemark.operators.components import connected_components
 from tidemark.operators.ordering import first_per_key
 from tidemark.session import pin_as_table
+from tidemark.sources.tables import empty_table
 
 BLOCK_NODES = 256
 TASK_EDGES = 1_000_000
@@ -120,6 +124,8 @@ class JaccardJoin:
     No link is false. One at the threshold is found with probability `recall`, and a closer one more surely.
     Words are the stretches between ASCII white space, compared unchanged. A text with fewer than `ngram` words is
     one n-gram, and a text without words, null included, is linked only to its copies.
+
+    `with_similarity` also finds each row's closest link. For that, each two near copies in a family must be compared.
     """
 
     threshold: float = 0.8
@@ -128,9 +134,10 @@ class JaccardJoin:
     max_hashes: int = 192
     block_nodes: int = BLOCK_NODES
     task_edges: int = TASK_EDGES
+    with_similarity: bool = False
 
     def classes(self, docs: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, `class_id`, `n_links` and the greatest `similarity` among those links.
+        """Each row's `doc_id`, `class_id`, `n_links` and, if asked for, the greatest `similarity` among those links.
 
         A class is a connected set of linked rows, named by its smallest id, or null if it has none. `n_links`
         counts the other rows that reach the threshold, copies and repeated rows among them.
@@ -140,7 +147,7 @@ class JaccardJoin:
             "row_key.doc_id",
             "keeper.doc_id AS class_id",
             "copies - 1 + coalesce(links, 0) AS n_links",
-            "IF(copies > 1, 1D, similarity) AS similarity",
+            *(["IF(copies > 1, 1D, similarity) AS similarity"] if self.with_similarity else []),
         )
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
@@ -175,38 +182,56 @@ class JaccardJoin:
         rows = docs.selectExpr(f"{ROW_KEY} AS row_key", f"unhex(sha2({TEXT}, 256)) AS digest", f"{TEXT} AS text")
         return map_texts(rows, sign, _SIGNED)
 
-    def _in_blocks(self, candidates: DataFrame) -> DataFrame:
-        """Add each node's `block`. Any choice gives the same links, but neighbours in one block save tiles."""
-        families = lookup(candidates, candidates.selectExpr("node AS via", "via AS family"), "via")
-        sizes = families.groupBy("family").agg(*exprs(f"ceil(sum(places) / {self.block_nodes}) AS blocks"))
-        return lookup(families, sizes, "family").selectExpr(
-            "*", "xxhash64(family, pmod(xxhash64(node), blocks)) AS block"
-        )
-
-    def _seats(self, nodes: DataFrame) -> DataFrame:
-        """For each `node`, its `block` and every `other` block, its own included, in which it has a candidate."""
-        entries = nodes.selectExpr(
-            "explode(buckets) AS bucket", "node", f"CAST(ceil(n_grams / {_GRAMS_PER_PLACE}) AS int) AS places"
-        )
+    def _candidates(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that have `shared` buckets, each with a `family` that most of its neighbours are in too."""
+        entries = nodes.selectExpr("explode(buckets) AS bucket", "node")
         shared = (
             entries.groupBy("bucket")
             .agg(*exprs("min(node) AS first", "count(*) AS size"))
             .where("size > 1")
             .drop("size")
         )
-        candidates = (
+        sharing = pin_as_table(
             lookup(entries, shared, "bucket")
-            .groupBy("node", "places")
-            .agg(*exprs("min(first) AS via", "collect_list(bucket) AS buckets"))
+            .groupBy("node")
+            .agg(*exprs("min(first) AS via", "collect_list(bucket) AS shared"))
         )
-        cells = (
-            self._in_blocks(pin_as_table(candidates))
-            .selectExpr("node", "block", "explode(buckets) AS bucket")
-            .groupBy("bucket", "block")
+        members = lookup(sharing, sharing.selectExpr("node AS via", "via AS family"), "via")
+        sizes = members.groupBy("family").agg(*exprs("count(*) AS family_size"))
+        return lookup(members, sizes, "family").join(nodes, "node").drop("via", "digest")
+
+    def _parties(self, texts: DataFrame) -> DataFrame:
+        """The `party` of each node whose pairs with the others of that party need no tile."""
+        crowded = texts.where(f"family_size > {self.block_nodes}")
+        if crowded.isEmpty():
+            return empty_table(texts.sparkSession, "node bigint, party bigint")
+        parties = find_parties(crowded, self._grams, self.threshold)
+        return pin_as_table(parties.where(f"party = {STRANGERS}") if self.with_similarity else parties)
+
+    def _in_blocks(self, candidates: DataFrame) -> DataFrame:
+        """Add each node's `block`. Any choice gives the same links, but neighbours in one block save tiles."""
+        rows = candidates.selectExpr("*", "xxhash64(family, party) AS circle")
+        blocks = f"ceil(sum(ceil(n_grams / {_GRAMS_PER_PLACE})) / {self.block_nodes}) AS blocks"
+        return lookup(rows, rows.groupBy("circle").agg(*exprs(blocks)), "circle").selectExpr(
+            "*", "xxhash64(circle, pmod(xxhash64(node), blocks)) AS block"
+        )
+
+    def _seats(self, candidates: DataFrame) -> DataFrame:
+        """For each `node`, its `block` and every `other` block, its own included, in which it has an open pair.
+
+        A block meets a party as one `side`, and only then its blocks, so no row ever pairs two blocks of one party.
+        """
+        cells = pin_as_table(
+            self._in_blocks(candidates)
+            .selectExpr("node", "block", "party", "explode(shared) AS bucket")
+            .groupBy("bucket", "block", "party")
             .agg(*exprs("sort_array(collect_list(node)) AS nodes"))
         )
+        others = cells.selectExpr("bucket", "coalesce(party, block) AS side", "block AS other")
         return (
-            lookup(cells, cells.selectExpr("bucket", "block AS other"), "bucket")
+            lookup(cells, others.drop("other").distinct(), "bucket")
+            .where("NOT party <=> side")
+            .transform(lookup, others, ["bucket", "side"])
             .where("block != other OR size(nodes) > 1")
             .groupBy("block", "other")
             .agg(*exprs("array_distinct(flatten(collect_set(nodes))) AS nodes"))
@@ -234,16 +259,24 @@ class JaccardJoin:
         }
 
     def _links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        seats = pin_as_table(self._seats(nodes))
-        wanted = nodes.join(seats, "node", "left_semi").select("row_key", "node", "copies", "buckets")
-        texts = lookup(docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), wanted, "row_key")
+        """A row for each node in each tile or core in which it has links."""
+        candidates = pin_as_table(self._candidates(nodes))
+        found = lookup(docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), candidates, "row_key")
+        texts = pin_as_table(first_per_key(found.drop("shared"), ["node"], "copies"))
+        placed = candidates.join(self._parties(texts), "node", "left")
         as_table = table_maker(_LINKED)
-        return (
-            seats.join(first_per_key(texts, ["node"], "copies"), "node")
+        # Near copies compress so well that their stored size would get them broadcast.
+        in_tiles = (
+            self._seats(placed)
+            .join(texts.select("node", "row_key", "copies", "buckets", "text").hint("merge"), "node")
             .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
             .groupBy("low", "high")
             .applyInArrow(lambda tile: as_table(self._verify(tile)), _LINKED)
         )
+        cores = placed.where(f"party != {STRANGERS}")
+        totals = cores.groupBy("party").agg(*exprs("min(node) AS root", "sum(copies) AS total"))
+        in_cores = lookup(cores, totals, "party").selectExpr("row_key", "node", "root", "total - copies AS links")
+        return in_tiles.unionByName(in_cores, allowMissingColumns=True)
 
     def _classify(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The signed rows, and one row per distinct text with its links and the row key of its class's `keeper`."""

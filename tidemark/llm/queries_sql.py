@@ -19,7 +19,7 @@ def _covered(size: int) -> str:
     return f"bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS {size - 1} PRECEDING)"
 
 
-NEAR_DUPLICATE_CLASSES = f"""
+NEAR_DUPLICATE_SIMILARITIES = f"""
 WITH RECURSIVE {_WORDS},
 grams AS (
     SELECT doc_id, phrase FROM ({_phrases(5)}) WHERE place = 1 OR place + 4 <= n
@@ -41,6 +41,8 @@ FROM (SELECT doc_id, min(origin) AS class_id FROM reached GROUP BY doc_id) LEFT
 GROUP BY doc_id, class_id
 """
 
+NEAR_DUPLICATE_CLASSES = f"SELECT doc_id, class_id, n_links FROM ({NEAR_DUPLICATE_SIMILARITIES})"
+
 DOCUMENT_STATISTICS = rf"""
 WITH {_WORDS},
 judged AS (
