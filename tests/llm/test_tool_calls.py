@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.llm.made_up import frame, with_clashing_columns
-from tidemark.llm.json_schema import schema_faults
+from tidemark.llm.json_schema import parsed_schema, schema_faults
 from tidemark.llm.tool_calls import format_transcripts
 
 MESSAGES = """conv_id bigint, turn bigint, role string, text string,
@@ -41,6 +41,44 @@ FAULTS = {
     ],
 }
 
+FILTER = {
+    "$ref": "#/$defs/condition",
+    "$defs": {
+        "condition": {
+            "anyOf": [
+                {"type": "null"},
+                {"type": "number", "exclusiveMinimum": 0},
+                {"allOf": [{"$ref": "#/$defs/group"}, {"properties": {"op": {"const": "and"}}}]},
+                {"allOf": [{"$ref": "#/$defs/group"}, {"properties": {"op": {"const": "or"}}}]},
+            ]
+        },
+        "group": {"type": "object", "required": ["op"], "properties": {"of": {"items": {"$ref": "#"}}}},
+    },
+}
+TAGS = {
+    "maxProperties": 2,
+    "properties": {
+        "tags": {"uniqueItems": True, "items": {"oneOf": [{"type": "string"}, {"exclusiveMaximum": 3}]}},
+        "loop": {"$ref": "#/properties/loop"},
+        "remote": {"$ref": "other.json#/nothing"},
+    },
+}
+
+
+def nested(innermost, depth):
+    return '{"op": "or", "of": [null, ' * depth + innermost + "]}" * depth
+
+
+FILTER_FAULTS = {
+    **dict.fromkeys(["null", "2", '{"op": "and", "of": []}', nested("1", 30)], []),
+    **dict.fromkeys(["0", '"x"', '{"op": "not"}', "{}", nested("0", 1), nested("0", 30)], ["$: fits no alternative"]),
+}
+TAG_FAULTS = {
+    '{"tags": ["a", 2], "loop": 1}': [],
+    '{"tags": ["a", 3, "a"]}': ["$.tags: repeated item", "$.tags[1]: fits no alternative"],
+    '{"tags": [], "loop": 1, "remote": 1}': ["$: wrong length"],
+}
+
 
 def calling(turn, *calls):
     return turn, "assistant", None, [(call_id, "echo", json.dumps({"say": say})) for call_id, say in calls], None
@@ -76,9 +114,11 @@ def transcripts(spark, conversations, **settings):
     return format_transcripts(messages, tools, **settings).orderBy("conv_id", "part").collect()
 
 
-def test_values_are_checked_at_any_depth(spark):
-    rows = frame(spark, [(value, json.dumps(ORDER)) for value in FAULTS], "value string, rules string")
-    assert dict(rows.selectExpr("value", schema_faults("parse_json(value)", "rules")).collect()) == FAULTS
+@pytest.mark.parametrize("schema, faults", [(ORDER, FAULTS), (FILTER, FILTER_FAULTS), (TAGS, TAG_FAULTS)])
+def test_values_are_checked_at_any_depth(spark, schema, faults):
+    rows = frame(spark, [(value, json.dumps(schema)) for value in faults], "value string, rules string")
+    found = rows.selectExpr("value", schema_faults("parse_json(value)", parsed_schema("rules")))
+    assert dict(found.collect()) == faults
 
 
 @pytest.fixture(scope="module")

@@ -1,8 +1,12 @@
 """Checking JSON values against JSON Schemas as a Spark SQL expression. Both are data, so each row may have its own.
 
-Understood at any depth: `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`, `minItems`, `maxItems`,
-`items`, `properties`, `required`, `additionalProperties`, and the schemas `true` and `false`. Other keywords are
-ignored, as the standard asks for unknown ones.
+Understood at any depth: `type`, `enum`, `const`, the inclusive and exclusive bounds of numbers, the bounds on the
+size of strings, arrays and objects, `items`, `uniqueItems`, `properties`, `required`, `additionalProperties`, `allOf`,
+`anyOf`, a `$ref` within the schema, and the schemas `true` and `false`. `oneOf` is read as `anyOf`. Other keywords,
+`pattern` and `format` among them, are ignored.
+
+A *node* is a part of the value beside rules for it. Its `trail` lists the alternatives taken on the way there,
+innermost first, and `seen` the references followed since the last step into the value.
 """
 
 from __future__ import annotations
@@ -10,64 +14,128 @@ from __future__ import annotations
 from tidemark.functions.sql import case, quoted
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-_NODES = "array<struct<path: string, value: variant, rules: variant>>"
-_NESTING = quoted('"(?:properties|additionalProperties|items)"')
+_TRAIL = "array<struct<id: bigint, place: int, options: int, path: string>>"
+_NODES = f"array<struct<path: string, value: variant, rules: variant, seen: array<string>, trail: {_TRAIL}>>"
+_FAULTS = f"array<struct<trail: {_TRAIL}, text: string>>"
+_NESTING = quoted('"(?:properties|additionalProperties|items|allOf|anyOf|oneOf|[$]ref)"')
 
 # A JSON text shows its type in its first character.
-_TYPE = """CASE left(to_json(node.value), 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
+_INITIALS = """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
+_TYPE = f"coalesce(try_element_at({_INITIALS}, left(to_json(node.value), 1)), 'number')"
 _NUMBER = "try_cast(node.value AS double)"
 _FIELDS = f"try_cast(node.value AS {_OBJECT})"
 _ITEMS = f"try_cast(node.value AS {_ARRAY})"
 
 
 def _rule(keyword: str, kind: str = "variant") -> str:
-    return f"try_variant_get(node.rules, '$.{keyword}', '{kind}')"
+    return f"""try_variant_get(node.rules, '$["{keyword}"]', '{kind}')"""
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `value` computed once. Spark shares no common expression inside a lambda function."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _own_faults() -> str:
-    """What is wrong with `node` itself, given its `kind`."""
+    """What is wrong with `node` itself."""
     types = f"coalesce({_rule('type', 'array<string>')}, array({_rule('type', 'string')}))"
     is_integer = f"kind = 'number' AND {_NUMBER} % 1 = 0"
     choices = f"transform({_rule('enum', _ARRAY)}, choice -> to_json(choice))"
+    above, below = _rule("exclusiveMinimum", "double"), _rule("exclusiveMaximum", "double")
+    repeats = f"array_size(array_distinct(transform({_ITEMS}, item -> to_json(item)))) < array_size({_ITEMS})"
 
     def outside(kind: str, measure: str, low: str, high: str) -> str:
-        return f"kind = '{kind}' AND ({measure} < {_rule(low, 'double')} OR {measure} > {_rule(high, 'double')})"
+        return f"kind = '{kind}' AND ({_rule(low, 'double')} > {measure} OR {_rule(high, 'double')} < {measure})"
 
     fault = case(
         [
-            ("to_json(node.rules) = 'false'", "'not allowed'"),
+            ("NOT try_cast(node.rules AS boolean)", "'not allowed'"),
             (f"NOT arrays_overlap({types}, array(kind, IF({is_integer}, 'integer', kind)))", "'wrong type'"),
             (f"NOT array_contains({choices}, to_json(node.value))", "'not among the choices'"),
+            (f"to_json({_rule('const')}) != to_json(node.value)", "'not among the choices'"),
             (outside("number", _NUMBER, "minimum", "maximum"), "'out of range'"),
+            (f"kind = 'number' AND ({above} >= {_NUMBER} OR {below} <= {_NUMBER})", "'out of range'"),
             (outside("string", "length(CAST(node.value AS string))", "minLength", "maxLength"), "'wrong length'"),
             (outside("array", f"array_size({_ITEMS})", "minItems", "maxItems"), "'wrong length'"),
+            (outside("object", f"size({_FIELDS})", "minProperties", "maxProperties"), "'wrong length'"),
+            (f"kind = 'array' AND {_rule('uniqueItems', 'boolean')} IS TRUE AND {repeats}", "'repeated item'"),
         ]
     )
     absent = f"array_except({_rule('required', 'array<string>')}, map_keys({_FIELDS}))"
     missing = f"transform({absent}, field -> concat(node.path, '.', field, ': missing'))"
-    return f"array_compact(array_prepend(coalesce({missing}, array()), concat(node.path, ': ', {fault})))"
+    texts = f"array_prepend(coalesce({missing}, array()), concat(node.path, ': ', {_let('kind', _TYPE, fault)}))"
+    return f"transform(array_compact({texts}), text -> named_struct('trail', node.trail, 'text', text))"
+
+
+def _node(rules: str, **changes: str) -> str:
+    """`node` under other rules, with some other fields changed too."""
+    fields = {"path": "node.path", "value": "node.value", "rules": rules, "seen": "node.seen", "trail": "node.trail"}
+    return f"named_struct({', '.join(f'{quoted(name)}, {value}' for name, value in (fields | changes).items())})"
+
+
+def _children(root: str) -> str:
+    """The fields or items of the `node` at this `level` and `place`, and the node itself under further rules."""
+    unseen = "CAST(array() AS array<string>)"
+    by_key = f"coalesce(try_element_at(properties, field.key), {_rule('additionalProperties')})"
+    field = _node(by_key, path="concat(node.path, '.', field.key)", value="field.value", seen=unseen)
+    item = _node(_rule("items"), path="concat(node.path, '[', at, ']')", value="item", seen=unseen)
+    taken = """named_struct('id', shiftleft(xxhash64(level, place), 16) + at,
+        'place', at, 'options', size(options), 'path', node.path)"""
+    option = _node("option", trail=f"array_prepend(node.trail, {taken})")
+    local = f"filter(array({_rule('$ref', 'string')}), ref -> ref LIKE '#%' AND NOT array_contains(node.seen, ref))"
+    target = f"""aggregate(slice(split(ref, '/'), 2, length(ref)), {root},
+        (rules, key) -> try_element_at(try_cast(rules AS {_OBJECT}), key))"""
+    options = f"coalesce({_rule('anyOf', _ARRAY)}, {_rule('oneOf', _ARRAY)})"
+    groups = (
+        _let("properties", _rule("properties", _OBJECT), f"transform(map_entries({_FIELDS}), field -> {field})"),
+        f"transform({_ITEMS}, (item, at) -> {item})",
+        f"transform({_rule('allOf', _ARRAY)}, part -> {_node('part')})",
+        _let("options", options, f"transform(options, (option, at) -> {option})"),
+        f"transform({local}, ref -> {_node(target, seen='array_append(node.seen, ref)')})",
+    )
+    return f"flatten(array_compact(array({', '.join(groups)})))"
+
+
+def _without_fitting_alternatives(faults: str) -> str:
+    """From the innermost choices outwards, one fault for each whose alternatives all failed and none for the others."""
+    last = "trail[0].options - 1"
+    all_failed = f"trail[0].place = 0 AND get(failed, at + {last})[0].id = trail[0].id + {last}"
+    fault = "named_struct('trail', slice(trail, 2, depth), 'text', trail[0].path || ': fits no alternative')"
+    hopeless = _let(
+        "failed",
+        "array_distinct(sort_array(filter(open, fault -> size(fault.trail) = depth).trail))",
+        f"transform(filter(failed, (trail, at) -> {all_failed}), trail -> {fault})",
+    )
+    deepest = f"aggregate({faults}, 0, (most, fault) -> greatest(most, size(fault.trail)))"
+    return f"""aggregate(array_remove(sequence({deepest}, 0), 0), {faults},
+        (open, depth) -> concat(filter(open, fault -> size(fault.trail) < depth), {hopeless}))"""
 
 
-def _children() -> str:
-    """The fields or items of `node` that have rules."""
-    rules = f"coalesce(try_element_at({_rule('properties', _OBJECT)}, field.key), {_rule('additionalProperties')})"
-    fields = f"transform(map_entries({_FIELDS}), field -> (concat(node.path, '.', field.key), field.value, {rules}))"
-    items = f"transform({_ITEMS}, (item, at) -> (concat(node.path, '[', at, ']'), item, {_rule('items')}))"
-    either = f"coalesce(CAST({fields} AS {_NODES}), CAST({items} AS {_NODES}), array())"
-    return f"filter({either}, child -> child.rules IS NOT NULL)"
+def parsed_schema(text: str) -> str:
+    """A schema's text in the form that `schema_faults` takes. A null or unreadable schema allows anything."""
+    return f"""named_struct('rules', try_parse_json({text}), 'depth', coalesce(regexp_count({text}, {_NESTING}), 0),
+        'may_recur', contains({text}, '"$ref"'))"""
 
 
 def schema_faults(value: str, schema: str) -> str:
-    """The sorted faults of a variant under a schema's text, such as `$.limit: out of range`.
+    """The sorted faults of a variant under a `parsed_schema`, such as `$.limit: out of range`.
 
-    The value is walked level by level, as deep as the schema nests. A null or unreadable schema allows anything.
+    The value is walked level by level, as deep as it has rules. An alternative is given up at its first fault.
     """
-    root = f"CAST(array(('$', {value}, try_parse_json({schema}))) AS {_NODES})"
-    faults = f"flatten(transform(walk.nodes, node -> transform(array({_TYPE}), kind -> {_own_faults()})[0]))"
+    root = f"CAST(array(('$', {value}, {schema}.rules, array(), array())) AS {_NODES})"
+    levels = f"({schema}.depth + 1) * IF({schema}.may_recur, regexp_count(to_json({value}), '[{{\\\\[]') + 1, 1)"
+    is_open = "child.rules IS NOT NULL AND arrays_overlap(child.trail.id, given_up) IS NOT TRUE"
+    children = _let(
+        "given_up",
+        "transform(faults, fault -> get(fault.trail, 0).id)",
+        f"filter(flatten(transform(walk.nodes, (node, place) -> {_children(f'{schema}.rules')})), child -> {is_open})",
+    )
+    deeper = _let(
+        "faults",
+        f"concat(walk.faults, flatten(transform(walk.nodes, node -> {_own_faults()})))",
+        f"named_struct('nodes', {children}, 'faults', faults)",
+    )
     return f"""aggregate(
-        sequence(0, coalesce(regexp_count({schema}, {_NESTING}), 0)),
-        struct({root} AS nodes, CAST(array() AS array<string>) AS faults),
-        (walk, level) -> struct(
-            flatten(transform(walk.nodes, node -> {_children()})) AS nodes, concat(walk.faults, {faults}) AS faults),
-        walk -> sort_array(walk.faults))"""
+        sequence(1, coalesce({levels}, 1)), named_struct('nodes', {root}, 'faults', CAST(array() AS {_FAULTS})),
+        (walk, level) -> IF(size(walk.nodes) = 0, walk, {deeper}),
+        walk -> array_distinct(sort_array({_without_fitting_alternatives('walk.faults')}.text)))"""

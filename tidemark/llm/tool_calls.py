@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs, once, quoted
 from tidemark.joins import lookup
-from tidemark.llm.json_schema import schema_faults
+from tidemark.llm.json_schema import parsed_schema, schema_faults
 from tidemark.operators.ordering import first_per_key, number_within
 from tidemark.session import pin_as_table, prepare
 
@@ -98,8 +98,8 @@ def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
         .selectExpr("message", "place", "true AS is_unresolved")
         .distinct()
     )
-    schemas = tools.groupBy("name").agg(*exprs("min(parameters) AS parameters", "true AS is_known"))
-    faults = f"IF(parsed IS NULL, array('invalid_json'), {schema_faults('parsed', 'parameters')})"
+    schemas = tools.groupBy("name").agg(*exprs(f"{parsed_schema('min(parameters)')} AS schema", "true AS is_known"))
+    faults = f"IF(parsed IS NULL, array('invalid_json'), {schema_faults('parsed', 'schema')})"
     problems = f"""array_compact(concat(
         array(IF(reply IS NULL, 'no_result', NULL), IF(reply.turn < message.turn, 'early_result', NULL),
             IF(level IS NULL, 'cycle', NULL), IF(is_unresolved, 'unresolved_reference', NULL),
