@@ -16,7 +16,7 @@ from tidemark.operators.staging import IS_COMPLETE, conform, incomplete_rows, up
 from tidemark.plans.run import Run
 from tidemark.schemas import SERIES, STAGING_KEY
 from tidemark.session import pin, together
-from tidemark.sources.store import country_folders
+from tidemark.sources.store import COUNTRY_FOLDER
 from tidemark.sources.warehouse import Warehouse
 from tidemark.sources.workbooks import SheetReader
 
@@ -44,10 +44,10 @@ def write_to_staging(
     """
     staging, rows = warehouse.table("staging_indicators"), rows.where(IS_COMPLETE)
     bucket = f"pmod(hash({', '.join(SERIES)}), {KEY_BUCKETS})"
-    countries, buckets, after = together(
+    touched = rows.selectExpr("country", f"{bucket} AS bucket").distinct()
+    (countries, buckets), after = together(
         warehouse.spark,
-        lambda: country_folders(rows),
-        lambda: rows.selectExpr(f"collect_set({bucket})").first()[0],
+        lambda: touched.selectExpr(f"collect_set({COUNTRY_FOLDER})", "collect_set(bucket)").first(),
         lambda: highest_id(staging.read()),
     )
     if countries:
