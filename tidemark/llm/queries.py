@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tidemark.llm import quality_classifier, toxicity
 from tidemark.llm.bpe import ByteLevelBpe
 from tidemark.llm.chunk_reuse import encode_documents
+from tidemark.llm.collocations import CollocationMiner
 from tidemark.llm.corpus import HELD_OUT, read_corpus_table, training_labels
 from tidemark.llm.credentials import STRONG, credential_report
 from tidemark.llm.decontamination import Decontaminator
+from tidemark.llm.importance import ImportanceResampler
 from tidemark.llm.jaccard import JaccardJoin
+from tidemark.llm.language_model import DeletedInterpolation
 from tidemark.llm.quality_classifier import QualityClassifier
 from tidemark.llm.quality_rules import QualityRules
 from tidemark.llm.substrings import remove_repeats
@@ -100,3 +103,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     model = ToxicityModel.fit(docs, training_labels(spark, data_dir))
     return _verdicts(docs, model.score(), toxicity.THRESHOLD)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank if it is among the tenth that is drawn."""
+    target = read_corpus_table(spark, data_dir, "benchmark")
+    drawn = ImportanceResampler(longest=1).resample(_documents(spark, data_dir), target)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under words alone and under a trigram model, both learned from six sevenths."""
+    model = DeletedInterpolation().fit(_documents(spark, data_dir), "NOT crc32(string(doc_id)) % 7 <=> 2")
+    return model.scores.selectExpr(
+        "doc_id", "NOT trains AS held_out", "n_tokens", "n_known", "train_tokens", "unigram_score AS base_score",
+        "score", "deleted_score", "perplexity",
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words whose parts are most closely tied."""
+    return CollocationMiner().mine(_documents(spark, data_dir))

@@ -78,3 +78,36 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN opened USING (doc_id)
 GROUP BY doc_id
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)
+),
+counted AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang, unnest(flatten([[words[i : i + k - 1] FOR i IN range(1, len(words) - k + 2)] FOR k IN [1, 2, 3]]))
+            AS words
+        FROM pieces)
+    GROUP BY ALL
+),
+candidates AS MATERIALIZED (FROM counted WHERE len(words) > 1 AND f >= 10),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * c.f * c.f // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) c
+    JOIN counted head ON head.lang = c.lang AND head.words = c.words[: cut]
+    JOIN counted tail ON tail.lang = c.lang AND tail.words = c.words[cut + 1 :]
+    ANTI JOIN (SELECT lang, f, unnest([words[:2], words[2:]]) AS part FROM candidates WHERE len(words) = 3) longer
+        ON longer.lang = c.lang AND longer.part = c.words AND 100 * longer.f >= 50 * c.f
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n,
+    score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counted WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -12,24 +12,26 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 
-from tidemark.llm.corpus import corpus_bytes, ids_and_texts, task_count
+from tidemark.llm.corpus import DOC_ID, TEXT, corpus_bytes, task_count
 from tidemark.llm.texts import Columns, Texts, map_texts, release_memory, table_maker
 
 SHARD_BYTES = 4 << 20
 SHARDS_PER_TASK = 4
 
+# Beyond this many tasks, each takes more shards. It holds one at a time, so that costs no memory.
+MOST_TASKS = 50_000
+
 
 def _compress(rows: pa.RecordBatch, texts: Texts) -> Columns:
     """One row for the equal rows of a slice, so that they can't crowd a shard."""
-    places = pa.table(rows).drop_columns("text").append_column("place", pa.array(range(len(rows))))
-    merged = places.group_by(["shard", "doc_id", "text_hash"], use_threads=False).aggregate(
-        [("place", "min"), ("place", "count")]
-    )
+    labels = pa.table(rows).drop_columns("text")
+    places = labels.append_column("place", pa.array(range(len(rows))))
+    merged = places.group_by(labels.column_names, use_threads=False).aggregate([("place", "min"), ("place", "count")])
     codec, offsets = zstandard.ZstdCompressor(level=1), texts.offsets.tolist()
     packed = [codec.compress(texts.data[offsets[at] : offsets[at + 1]]) for at in merged["place_min"].to_pylist()]
-    return {"shard": merged["shard"], "doc_id": merged["doc_id"], "copies": merged["place_count"], "packed": packed}
+    return {**{name: merged[name] for name in labels.column_names}, "copies": merged["place_count"], "packed": packed}
 
 
 def _texts(rows: pa.Table) -> Texts:
@@ -40,27 +42,40 @@ def _texts(rows: pa.Table) -> Texts:
 
 def _in_order(rows: pa.Table) -> pa.Table:
     """The same rows in the same order on every visit, even if a lost task cut its slices differently when rerun."""
-    merged = rows.group_by(["shard", "doc_id", "packed"], use_threads=False).aggregate([("copies", "sum")])
-    return merged.rename_columns({"copies_sum": "copies"}).sort_by([("doc_id", "ascending"), ("packed", "ascending")])
+    names = rows.drop_columns("copies").column_names
+    merged = rows.group_by(names, use_threads=False).aggregate([("copies", "sum")])
+    return merged.rename_columns({"copies_sum": "copies"}).sort_by([(name, "ascending") for name in names])
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Rows of `shard`, `doc_id`, `copies` and the `packed` text, and the number of tasks that they are dealt to."""
+    """Rows of `shard`, `doc_id`, `copies` and the `packed` text, and the number of `tasks` that they are dealt to.
+
+    There are `count` shards. A small corpus is spread thinly, and would have `filled` fewer.
+    """
 
     rows: DataFrame
     tasks: int
+    count: int
+    filled: int
 
     @staticmethod
-    def of(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
-        """Deal documents by a hash of id and text. The number of shards grows with the corpus, not their size."""
+    def of(docs: DataFrame, shard_bytes: int = SHARD_BYTES, **labels: str) -> Shards:
+        """Deal documents by a hash of id and text. The number of shards grows with the corpus, not their size.
+
+        `labels` are SQL expressions over the documents, which the rows carry as further columns.
+        """
         size = corpus_bytes(docs)
-        tasks = task_count(docs.sparkSession, size, shard_bytes * SHARDS_PER_TASK)
-        count = tasks * max(math.ceil(size / shard_bytes / tasks), 1)
-        dealt = ids_and_texts(docs).selectExpr(
+        tasks = min(task_count(docs.sparkSession, size, shard_bytes * SHARDS_PER_TASK), MOST_TASKS)
+        filled = max(math.ceil(size / shard_bytes), 1)
+        count = tasks * math.ceil(filled / tasks)
+        named = (f"{value} AS {name}" for name, value in labels.items())
+        dealt = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text", *named).selectExpr(
             "*", "xxhash64(text) AS text_hash", f"CAST(pmod(xxhash64(doc_id, text_hash), {count}) AS int) AS shard"
         )
-        return Shards(map_texts(dealt, _compress, "shard int, doc_id bigint, copies int, packed binary"), tasks)
+        carried = (f"{name} {kind}" for name, kind in dealt.dtypes if name in labels)
+        schema = ", ".join(["shard int, doc_id bigint, copies int, packed binary", *carried])
+        return Shards(map_texts(dealt, _compress, schema), tasks, count, filled)
 
     def grouped(self, rows: DataFrame, key: str = "shard") -> GroupedData:
         """Rows grouped by a number, with the numbers dealt to the tasks in turn."""
@@ -77,16 +92,20 @@ class Shards:
         return self.grouped(self.rows).applyInArrow(apply, schema)
 
     def visit_with(
-        self, answers: DataFrame, step: Callable[[pa.Table, Texts, pa.Table], Columns], schema: str
+        self, answers: DataFrame, step: Callable[[pa.Table, Texts, pa.Table], Columns], schema: str, **added: Column
     ) -> DataFrame:
-        """`visit`, where `step` also gets those `answers` that name the `shard`."""
+        """`visit`, where `step` also gets those `answers` that name the `shard`.
+
+        `added` columns join the answers after their shuffle, which other visits can then share.
+        """
         as_table = table_maker(schema)
 
         def apply(rows: pa.Table, addressed: pa.Table) -> pa.Table:
             rows = _in_order(rows)
             return as_table(step(rows, _texts(rows), addressed))
 
-        return self.grouped(self.rows).cogroup(self.grouped(answers)).applyInArrow(apply, schema)
+        addressed = answers.repartitionById(self.tasks, "shard").withColumns(added).groupBy("shard")
+        return self.grouped(self.rows).cogroup(addressed).applyInArrow(apply, schema)
 
 
 def with_copies(rows: DataFrame) -> DataFrame:

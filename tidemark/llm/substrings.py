@@ -36,7 +36,7 @@ from tidemark.llm.arrays import (
     unpack,
     window_hashes,
 )
-from tidemark.llm.shards import SHARD_BYTES, Shards, with_copies
+from tidemark.llm.shards import SHARD_BYTES, SHARDS_PER_TASK, Shards, with_copies
 from tidemark.llm.texts import Columns, Texts, table_maker
 
 _PROBES = "lane int, shard int, indexed boolean, hashes binary"
@@ -180,7 +180,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, shard_bytes: int = SHARD_B
     if window < 1:
         raise ValueError("A window needs at least one word.")
     shards = Shards.of(docs, shard_bytes)
-    search = _Search(window, lanes=shards.tasks)
+    search = _Search(window, lanes=max(shards.tasks, shards.filled // SHARDS_PER_TASK))
 
     def by_lane(packets: DataFrame, step, schema: str) -> DataFrame:
         as_table = table_maker(schema)

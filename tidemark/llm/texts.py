@@ -59,6 +59,10 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def ascii_lower(self) -> Texts:
+        """The same texts with A to Z in lower case."""
+        return Texts(pack(translate(self.data, bytes(range(256)).lower()), self.offsets))
+
     def words(self) -> Spans:
         """The stretches between ASCII white space."""
         return runs((self.data != 32) & (self.data - np.uint8(9) > 4), self.offsets)
