@@ -9,6 +9,7 @@ from tests.compare import as_tuples, assert_same_rows, assert_same_table, open_d
 from tests.made_up import (
     csv_file, entry, frame, fred_body, month, monthly_series, payload, registered, reply, staged, utc, write_tables,
 )
+from tests.meters import Stopped
 from tests.plain import after_fetch, checksum, records
 from tidemark.cli import main
 from tidemark.operators.mart import build_extended_mart
@@ -70,10 +71,6 @@ def test_replay(spark, folder):
     assert_same_rows(jobs.replay_export_job(spark, folder).collect(), wanted)
 
 
-class Stopped(Exception):
-    pass
-
-
 def test_a_nightly_run_that_is_stopped_at_every_stage_ends_like_any_other(spark, small_dir, tmp_path, monkeypatch):
     warehouse, write = Warehouse.scratch(spark, small_dir), Table._write
     stops = ["fetch_log", "file_registry", "staging_indicators", "extended_mart"]
@@ -124,14 +121,14 @@ def test_a_selective_dry_run_touches_only_its_country_in_a_draft(spark, small_di
 def test_a_run_for_one_country_reads_and_writes_no_other(spark, small_dir, capsys):
     warehouse = normalize(Warehouse.scratch(spark, small_dir), DEFAULT_RUN)
     staging = warehouse.table("staging_indicators")
-    folders, rows = set(staging.current_folders()), with_footnote_text(staging.read()).toArrow()
-    normalize(warehouse, replace(DEFAULT_RUN, selection=Selection(country="xav")))
-    assert len(folders) > 1
-    assert [folder.rpartition("=")[2] for folder in folders ^ set(staging.current_folders())] == ["xav", "xav"]
-    assert_same_table(with_footnote_text(staging.read()).toArrow(), rows)
-    staging.read(["xav"]).explain("formatted")
-    assert "PartitionFilters" in capsys.readouterr().out
-    assert all("folder=xav/" in file for file in staging.read(["xav"]).inputFiles())
+    version, rows = staging.fold().version(), with_footnote_text(staging.read()).drop("processed")
+    normalize(warehouse, Run(utc(2026, 1, 16), Selection(country="xav")))
+    written = staging.changes_since(version)
+    assert staging.version() == version + 1 and written.select("country").distinct().collect() == [("xav",)]
+    assert_same_table(with_footnote_text(staging.read()).drop("processed").toArrow(), rows.toArrow())
+    staging.matching(written).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert scans and all("EqualTo(country,xav)" in scan for scan in scans)
 
 
 def test_a_second_fetch_reads_no_adopted_payload(spark, tmp_path):
@@ -141,7 +138,7 @@ def test_a_second_fetch_reads_no_adopted_payload(spark, tmp_path):
     warehouse = ingest(Warehouse.scratch(spark, folder), *inputs(spark, folder), Run(utc(2026, 1, 15)))
     (tmp_path / "raw_api.parquet").write_text("This damage is made up for the test.")
     ingest(warehouse, *inputs(spark, folder), Run(utc(2026, 1, 16)))
-    assert warehouse.payload_index().select("id").collect() == [(1,)]
+    assert warehouse.payload_index().labels().select("id").collect() == [(1,)]
 
 
 def test_nothing_is_parsed_if_every_fetch_failed(spark, tmp_path):
@@ -221,7 +218,7 @@ def test_loads_and_mart_refreshes_can_be_repeated(spark, tmp_path):
     loads = frame(spark, "staging_loads", rows)
     merged = merge_loads(warehouse, loads, DEFAULT_RUN).toArrow()
     assert sorted(merged["id"].to_pylist())[:18] == list(range(1, 19)) and len(set(merged["id"].to_pylist())) == 19
-    assert sorted(refresh_mart(warehouse, loads).select("code", "date", "change").collect()) == [
+    assert sorted(refresh_mart(warehouse).select("code", "date", "change").collect()) == [
         ("AVG", month(0), "update"), ("AVG", month(2), "update"),
         ("TEA", month(0), "update"), ("TEA", month(12), "update"), ("TEA", month(14), "insert"),
     ]
@@ -231,7 +228,7 @@ def test_loads_and_mart_refreshes_can_be_repeated(spark, tmp_path):
 
     again = merge_loads(warehouse, loads, DEFAULT_RUN).toArrow()
     assert_same_rows(as_tuples(again), as_tuples(merged))
-    assert refresh_mart(warehouse, loads).isEmpty()
+    assert refresh_mart(warehouse).isEmpty()
     assert warehouse.read("quarantine").select("reason").collect() == [("null code",)]
 
 

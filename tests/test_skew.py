@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_table, open_duckdb, run_sql
 from tests.made_up import frame, monthly_series, registered, sheet, write_tables
 from tidemark.joins import lookup
-from tidemark.operators.mart import build_extended_mart, build_mart
+from tidemark.operators.mart import build_extended_mart, build_mart, split_by_fan_out
 from tidemark.operators.ordering import number_within, split_crowded
 from tidemark.operators.raw_store import latest
 from tidemark.operators.realtime import value_history
@@ -64,7 +64,17 @@ def without_broadcasts(spark):
     return session
 
 
-def test_a_crowded_month_of_the_mart_is_made_by_many_tasks(without_broadcasts, tmp_path):
+def test_ordinary_months_keep_the_plain_join_among_fifty_thousand_crowded_ones(spark):
+    indicator = "string(IF(id < 2000000, id % 50000, id DIV 4)) AS indicator"
+    rows = spark.range(2_200_000).selectExpr("id", "'xa' AS country", indicator, "'mom' AS method", "1 AS period")
+    ordinary, crowded = (
+        part.selectExpr("count_if(id < 2000000)", "count_if(id >= 2000000)").first() for part in split_by_fan_out(rows)
+    )
+    assert (ordinary[1], crowded[1]) == (200_000, 0) and crowded[0] == 2_000_000 - ordinary[0] > 1_950_000
+
+
+def test_a_crowded_month_of_the_mart_is_made_by_many_tasks(without_broadcasts, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.mart.LISTED_PEERS", 16)
     rows = [row for n in range(40) for row in monthly_series([n or None] * 13, code=f"C{n}", method="qoq")]
     folder = write_tables(tmp_path, staging_indicators=rows + monthly_series(range(14), method="yoy"))
     mart = build_mart(read_table(without_broadcasts, folder, "staging_indicators"))

@@ -1,4 +1,3 @@
-import re
 from datetime import date
 
 import pytest
@@ -7,15 +6,14 @@ from pyspark.errors import PySparkException
 from tests.compare import assert_same_rows, assert_same_table
 from tests.made_up import frame, monthly_series, payload, registered, staged, stored, utc
 from tidemark.operators.mart import build_extended_mart
-from tidemark.operators.raw_store import unseen_bodies
 from tidemark.operators.staging import with_footnote_text
 from tidemark.plans.deliver import publish_mart, publish_staging, read_published_staging
-from tidemark.session import pin_as_table, scratch_folder
-from tidemark.sources.database import Database
+from tidemark.session import scratch_folder
+from tidemark.sources.database import LEAST_RANGE, ROW_DIGEST, Database
 from tidemark.sources.envelopes import open_envelopes
 from tidemark.sources.exports import read_export, write_export
 from tidemark.sources.folders import open_files, read_folder, unpack
-from tidemark.sources.store import CountryTable, Table
+from tidemark.sources.store import Table
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -39,19 +37,6 @@ def test_table_appends_replaces_and_skips_repeated_tags(spark, tmp_path):
     assert len(table.current_folders()) == 2
 
 
-def test_countries_of_any_name_are_replaced_on_their_own(spark, tmp_path):
-    countries = [None, "", "xa", "XA", "a/b*", "007", "Республика Корея" * 30]
-
-    def rows(names, first_id):
-        return spark.createDataFrame(list(enumerate(names, first_id)), "id bigint, country string")
-
-    table = CountryTable(spark, str(tmp_path), "id bigint, country string", lambda: rows(countries, 0))
-    table.replace_countries(rows(countries[::2], 10)).replace_countries(rows(["", "xa"], 20)).append(rows(["007"], 30))
-    wanted = {3: "XA", 5: "007", 10: None, 12: "a/b*", 13: countries[-1], 20: "", 21: "xa", 30: "007"}
-    assert sorted(table.read().collect()) == sorted(wanted.items())
-    assert ids(table.replace(rows(["xb"], 40)).replace_countries(rows(["xa"], 50)).read()) == [40, 50]
-
-
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint").replace(spark.range(3))
     with pytest.raises(PySparkException, match="stopped"):
@@ -67,27 +52,6 @@ def test_a_warehouse_remembers_the_data_it_was_started_from(spark, tmp_path, sma
         Warehouse.open(spark, str(tmp_path), data_dir)
 
 
-def test_the_payload_index_stays_whole_in_few_folders(spark, monkeypatch):
-    monkeypatch.setattr("tidemark.sources.warehouse.WRITES_PER_INDEX", 2)
-    warehouse = Warehouse.scratch(spark)
-    for count in range(1, 10):
-        warehouse.table("raw_api").append(spark.range(count - 1, count, 1, 1))
-        if count in (1, 2, 5, 9):
-            index = warehouse.payload_index()
-            assert ids(index) == list(range(count)) and len(index.inputFiles()) <= 2
-
-
-def test_a_small_batch_is_checked_without_shuffling_the_stored_checksums(spark, capsys):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
-    store = pin_as_table(session.range(20_000).selectExpr("sha2(string(id), 256) AS checksum"))
-    offers = session.range(39_996, 40_004).selectExpr("id AS response_id", "sha2(string(id DIV 2), 256) AS checksum")
-    unseen = unseen_bodies(offers, store)
-    unseen.explain()
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
-    assert ids(unseen.selectExpr("response_id AS id")) == [40_000, 40_002]
-
-
 def test_any_path_round_trips_and_stays_inside_its_folder(spark, tmp_path):
     paths = ["a/b.csv", "../up", "/rooted", "_hidden/.dot", "a//b", "Öl & gas/x+y 100%.gz", "c:[*]{1}", "k=v/%41"]
     paths += ["a@/@b", "@@c", f"{'統' * 300}.csv", f"x/{'.' * 700}/y", f"{'統' * 3000}.csv"]
@@ -149,6 +113,25 @@ def test_a_publish_recovers_when_committed_rows_are_sent_again(spark, monkeypatc
     assert_same_table(database.read(spark, "extended_mart").toArrow(), mart.toArrow())
 
 
+def test_a_republish_reads_only_the_rows_of_ranges_that_differ(spark, monkeypatch):
+    database, read_digests, fetched = Database.embedded(spark), Database._published_digests, []
+
+    def counting(self, *arguments):
+        fetched.append(read_digests(self, *arguments).count())
+        return read_digests(self, *arguments)
+
+    monkeypatch.setattr(Database, "_published_digests", counting)
+    rows = spark.range(-1000, 1000).selectExpr("id", "id AS number", "0 AS value")
+    swapped = rows.selectExpr("IF(abs(id) = 700, -id, id) AS id", "number", "value")
+    for version in (rows, rows, swapped, swapped):
+        database.publish(version, "numbers", ["number"])
+    assert fetched == [0, 2 * LEAST_RANGE]
+
+    database._execute(spark, f'ALTER TABLE numbers DROP COLUMN "{ROW_DIGEST}"')
+    database.publish(swapped, "numbers", ["number"])
+    assert_same_table(database.read(spark, "numbers").toArrow(), swapped.toArrow())
+
+
 def test_credentials_are_not_printed():
     # The address and password are made up for the test.
     assert "hunter2" not in repr(Database("jdbc:postgresql://db.example/x?password=hunter2", {"password": "hunter2"}))

@@ -12,7 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table, open_duckdb, run_sql
+from tests.meters import stopping_at
 from tests.plain import checksum, records
+from tidemark.operators.mart import build_extended_mart, with_processed
 from tidemark.operators.staging import with_footnote_text
 from tidemark.plans.transform import rebuild_mart
 from tidemark.queries import catalog_sql, fetching_sql, raw_store_sql, streams, streams_sql
@@ -123,13 +125,35 @@ def test_csv_landing(spark, warehouse, small_dir, tmp_path):
     )
 
 
-@pytest.mark.parametrize("batches_per_fold", [1, 2])
-def test_staging_upsert(warehouse, small_dir, run_in_pieces, batches_per_fold):
-    result = run_in_pieces("staging_loads", lambda loads: ingest.upsert_loads(warehouse, loads, batches_per_fold))
+@pytest.mark.parametrize("fold_share", [0, 10], ids=["always folded", "never folded"])
+def test_staging_upsert(warehouse, small_dir, run_in_pieces, fold_share, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.keyed.FOLD_SHARE", fold_share)
+    result = run_in_pieces("staging_loads", lambda loads: ingest.upsert_loads(warehouse, loads))
     check(with_footnote_text(result).drop("id"), small_dir, streams_sql.STREAM_STAGING_UPSERT)
     assert rebuild_mart(warehouse, extended=True).selectExpr("count(DISTINCT id)").first()[0] == result.count()
 
 
+def test_the_mart_equals_a_rebuild_after_each_batch_and_a_stop_between_its_writes(spark, odd_dir, tmp_path):
+    warehouse, known_ids = Warehouse.scratch(spark, odd_dir), set()
+    (folder := tmp_path / "staging_loads.parquet").mkdir()
+
+    def make_stream():
+        return ingest.maintain_mart(warehouse, stream_table(spark, str(tmp_path), "staging_loads"))
+
+    for place, piece in enumerate(pieces(odd_dir, "staging_loads")):
+        pq.write_table(piece, folder / f"{place}.parquet")
+        stream = make_stream()
+        if place == 1:
+            with stopping_at("extended_mart"):
+                stream.catch_up()
+        mart = stream.catch_up()
+        assert_same_table(mart.toArrow(), build_extended_mart(warehouse.read("staging_indicators")).toArrow())
+        earlier_ids, known_ids = known_ids, set(mart.select("id", *OBSERVATION).collect())
+        assert earlier_ids <= known_ids and len({row.id for row in known_ids}) == len(known_ids)
+    check(with_processed(mart, warehouse.read("staging_indicators")).drop("id"), odd_dir, streams_sql.STREAMED_MART)
+    assert warehouse.table("staging_indicators").last_tag("loads-*").endswith("-2")
+
+
 def test_revision_alerts(warehouse, small_dir, run_in_pieces):
     result = run_in_pieces("staging_loads", lambda loads: monitors.revision_alerts(warehouse, loads))
     check(result, small_dir, streams_sql.STREAM_REVISION_ALERTS)

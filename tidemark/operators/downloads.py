@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from tidemark.functions.sql import case, one_of, quoted
 from tidemark.joins import lookup
 from tidemark.operators.catalog import valid_entries
-from tidemark.operators.ordering import first_per_key, highest_id, number_rows
+from tidemark.operators.ordering import first_per_key, number_rows
 from tidemark.schemas import FILE_SOURCE, REGISTRY_KEY
+from tidemark.session import pin_as_table
 from tidemark.sources.folders import write_file
 from tidemark.sources.publishers import FileTransport
 from tidemark.sources.warehouse import DOWNLOADS
@@ -119,8 +120,8 @@ def store_downloads(downloads: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def new_registrations(registry: DataFrame, stored: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Registry rows for stored downloads that aren't registered yet, with ids above all existing ones."""
+def new_registrations(registry: DataFrame, stored: DataFrame, catalog: DataFrame, after: int) -> DataFrame:
+    """Registry rows for stored downloads that aren't registered yet, with ids above `after`."""
     settings = catalog.select(
         "entry_id", "country", "category", "indicator", "source", "code_name", "calc", "freq", "unit",
         "sheet_name", "description",
@@ -128,14 +129,13 @@ def new_registrations(registry: DataFrame, stored: DataFrame, catalog: DataFrame
     offered = (
         stored.selectExpr("entry_id", "response_id", "file_path", "file_ext", "etag", "fetched_at AS load_at")
         .join(settings.withColumnRenamed("freq", "frequency"), "entry_id")
-        .join(registry, list(REGISTRY_KEY), "left_anti")
     )
-    unseen = first_per_key(offered, REGISTRY_KEY, "response_id, entry_id")
-    return number_rows(unseen, ["response_id", "entry_id"], "id", highest_id(registry)).drop("response_id", "entry_id")
+    # An anti join could only broadcast the registry, so that is first cut down to the offered paths.
+    known = registry.join(stored.select("file_path"), "file_path", "left_semi")
+    unseen = first_per_key(offered.join(known, list(REGISTRY_KEY), "left_anti"), REGISTRY_KEY, "response_id, entry_id")
+    return number_rows(unseen, ["response_id", "entry_id"], "id", after).drop("response_id", "entry_id")
 
 
-def supersede(registry: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The registry with new rows in place of the older ones for the same source, code and indicator."""
-    refreshed = registrations.select(*DOWNLOAD_KEY).distinct()
-    kept = lookup(registry, refreshed, list(DOWNLOAD_KEY), "left_anti")
-    return kept.unionByName(registrations, allowMissingColumns=True)
+def superseded_by(registry: DataFrame, registrations: DataFrame) -> DataFrame:
+    """The registry's rows for the same source, code and indicator as a new one."""
+    return lookup(registry, pin_as_table(registrations.select(*DOWNLOAD_KEY).distinct()), DOWNLOAD_KEY, "left_semi")

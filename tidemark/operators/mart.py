@@ -13,9 +13,9 @@ from tidemark.functions.calendar import month_number
 from tidemark.functions.numbers import pct_change
 from tidemark.functions.sql import case, exprs, one_of, struct
 from tidemark.joins import deal_out, lookup
-from tidemark.operators.ordering import number_rows, split_crowded
+from tidemark.operators.ordering import heavy_keys, number_rows
 from tidemark.schemas import PEER_ORDER, STAGING_KEY
-from tidemark.session import pin
+from tidemark.session import pin_as_table
 
 PEERS = ("country", "indicator", "method")
 BASIC_METHODS = ("raw", "mom", "yoy", "net")
@@ -25,10 +25,11 @@ LOOK_BACK = {"net": [1], "mom": [1], "qoq": [3], "yoy": [12], "wow": [7], "3m_av
 
 # In the basic mart a month with more peers than this makes tens of thousands of rows.
 CROWDED_PEERS = 32
+LISTED_PEERS = 1024
 
-_PERIOD = f"IF(method = 'wow', unix_date(date), {month_number('date')})"
+PERIOD = f"IF(method = 'wow', unix_date(date), {month_number('date')})"
 _DISTANCES = case((f"method = '{method}'", f"array({', '.join(map(str, lags))})") for method, lags in LOOK_BACK.items())
-_SLOT = [*PEERS, "period"]
+SLOT = [*PEERS, "period"]
 _COPIED = ("id", *STAGING_KEY, "indicator", "method", "value")
 
 
@@ -43,6 +44,11 @@ def _metric(percentages: list[str], *more: tuple[str, str]) -> str:
     )
 
 
+# What the extended metric is computed from, given the `nearer` and the `further` value that a row looks back to.
+OPERANDS = ("IF(method = '3m_avg', NULL, nearer) AS prev_value", "value + nearer + further AS three_month_total")
+EXTENDED_METRIC = _metric(["mom", "qoq", "yoy", "wow"], ("method = '3m_avg'", "CAST(three_month_total AS double) / 3"))
+
+
 def _earlier_months(staging: DataFrame, summary: str) -> DataFrame:
     """For peers and a `period`, an aggregate of their rows in the `last_month` and in that month of the `last_year`."""
     return (
@@ -61,12 +67,44 @@ def count_mart_rows(staging: DataFrame) -> DataFrame:
     """Each method's `row_count` in `build_mart`, worked out from monthly counts without making the rows."""
     months = staging.groupBy(*PEERS, *exprs(f"{month_number('date')} AS period")).agg(*exprs("count(*) AS size"))
     return (
-        months.join(_earlier_months(staging, "count(*)"), _SLOT, "left")
+        months.join(_earlier_months(staging, "count(*)"), SLOT, "left")
         .groupBy("method")
         .agg(*exprs("sum(size * greatest(last_month, 1) * greatest(last_year, 1)) AS row_count"))
     )
 
 
+def split_by_fan_out(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary rows, and those in or looking back to a month with many peers, with an estimate of those `peers`."""
+    month = f"shiftright(xxhash64({', '.join(PEERS)}), 1) + period"
+    heavy = heavy_keys(rows, month, CROWDED_PEERS)
+    if heavy.isEmpty():
+        return rows, None
+    reached = heavy.selectExpr("explode(array(key, key + 1, key + 12)) AS key", "size")
+    sizes = pin_as_table(reached.groupBy("key").agg(*exprs("max(size) AS peers")))
+    marked = rows.selectExpr("*", f"{month} AS key")
+    return marked.join(sizes, "key", "left_anti").drop("key"), marked.join(sizes, "key").drop("key")
+
+
+def _pair_crowded(crowded: DataFrame, month_before: DataFrame, year_before: DataFrame) -> DataFrame:
+    """Rows take their matches along as lists of about `LISTED_PEERS` at most, and are dealt out before they multiply."""
+    slots = pin_as_table(crowded.select(*SLOT, "peers").distinct())
+
+    def listed(earlier: DataFrame, name: str) -> DataFrame:
+        return (
+            lookup(earlier, slots, SLOT)
+            .groupBy(*SLOT, *exprs(f"pmod(hash(peer), peers DIV {LISTED_PEERS} + 1) AS {name}_piece"))
+            .agg(*exprs(f"collect_list(struct({name}_before)) AS {name}_list"))
+        )
+
+    rows = lookup(crowded.drop("peers"), listed(month_before, "month"), SLOT, "left")
+    return (
+        lookup(deal_out(rows, "id", "month_piece"), listed(year_before, "year"), SLOT, "left")
+        .transform(deal_out, "id", "month_piece", "year_piece")
+        .selectExpr("* EXCEPT (month_piece, month_list)", "inline_outer(month_list)")
+        .selectExpr("* EXCEPT (year_piece, year_list)", "inline_outer(year_list)")
+    )
+
+
 def build_mart(staging: DataFrame) -> DataFrame:
     """Level, net, month-on-month and year-on-year metrics.
 
@@ -77,29 +115,24 @@ def build_mart(staging: DataFrame) -> DataFrame:
     compared_with = "CASE WHEN method IN ('net', 'mom') THEN month_before WHEN method = 'yoy' THEN year_before END"
 
     def earlier(months: int, name: str) -> DataFrame:
-        return staging.selectExpr(*PEERS, f"{month} + {months} AS period", f"value AS {name}")
+        return staging.selectExpr(*PEERS, f"{month} + {months} AS period", f"value AS {name}", "id AS peer")
 
-    ordinary, crowded = split_crowded(staging.selectExpr("*", f"{month} AS period"), _SLOT, CROWDED_PEERS)
+    month_before, year_before = earlier(1, "month_before"), earlier(12, "year_before")
+    ordinary, crowded = split_by_fan_out(staging.selectExpr("*", f"{month} AS period"))
     # Both joins have the same key, so the wide rows are shuffled only once.
-    paired = ordinary.join(earlier(1, "month_before"), _SLOT, "left").join(earlier(12, "year_before"), _SLOT, "left")
+    paired = ordinary.join(month_before.drop("peer"), SLOT, "left").join(year_before.drop("peer"), SLOT, "left")
     if crowded is not None:
-        # Crowded rows take their matches along as lists, and are dealt out before they multiply.
-        listed = lookup(crowded, _earlier_months(staging, "collect_list(struct(value))"), _SLOT, "left")
-        paired = paired.unionByName(
-            deal_out(listed, "id")
-            .selectExpr("* EXCEPT (last_month)", "inline_outer(last_month) AS month_before")
-            .selectExpr("* EXCEPT (last_year)", "inline_outer(last_year) AS year_before")
-        )
+        paired = paired.unionByName(_pair_crowded(crowded, month_before, year_before))
     return paired.selectExpr("*", f"{compared_with} AS prev_value").selectExpr(
         "id", "date", "year", "source", "code", "indicator", "country", "category", "value", "prev_value",
         f"{_metric(['mom', 'yoy'])} AS final_metric", "frequency", "method", "unit", "description", "processed",
     )
 
 
-def _later_slots(rows: DataFrame) -> DataFrame:
+def later_slots(rows: DataFrame) -> DataFrame:
     """Each row once for every later `period` that looks back to it, as that period's `operand` 0 or 1."""
     return rows.selectExpr("*", f"posexplode({_DISTANCES}) AS (operand, distance)").selectExpr(
-        "*", f"{_PERIOD} + distance AS period"
+        "*", f"{PERIOD} + distance AS period"
     )
 
 
@@ -108,53 +141,53 @@ def build_extended_mart(staging: DataFrame, slots: DataFrame | None = None) -> D
 
     Where an earlier period has several peers, the one dated last supplies the value.
     """
-    rows = staging.selectExpr(*_COPIED, f"{_PERIOD} AS period")
-    suppliers = _later_slots(staging.where(one_of("method", LOOK_BACK)))
+    rows = staging.selectExpr(*_COPIED, f"{PERIOD} AS period")
+    suppliers = later_slots(staging.where(one_of("method", LOOK_BACK)))
     if slots is not None:
-        rows, suppliers = lookup(rows, slots, _SLOT, "left_semi"), lookup(suppliers, slots, _SLOT, "left_semi")
+        rows, suppliers = lookup(rows, slots, SLOT, "left_semi"), lookup(suppliers, slots, SLOT, "left_semi")
     last_peer = f"max({struct([*PEER_ORDER, 'value'])})"
-    operands = suppliers.groupBy(*_SLOT).agg(
+    operands = suppliers.groupBy(*SLOT).agg(
         *exprs(
             f"({last_peer} FILTER (WHERE operand = 0)).value AS nearer",
             f"({last_peer} FILTER (WHERE operand = 1)).value AS further",
         )
     )
-    metric = _metric(["mom", "qoq", "yoy", "wow"], ("method = '3m_avg'", "CAST(three_month_total AS double) / 3"))
     return (
-        lookup(rows, operands, _SLOT, "left")
-        .selectExpr(
-            "*", "IF(method = '3m_avg', NULL, nearer) AS prev_value", "value + nearer + further AS three_month_total"
-        )
-        .selectExpr(*_COPIED, "prev_value", f"{metric} AS final_metric", "three_month_total")
+        lookup(rows, operands, SLOT, "left")
+        .selectExpr("*", *OPERANDS)
+        .selectExpr(*_COPIED, "prev_value", f"{EXTENDED_METRIC} AS final_metric", "three_month_total")
     )
 
 
 def mart_changes(mart: DataFrame, staging: DataFrame, written: DataFrame) -> DataFrame:
-    """The extended mart rows to `insert` or `update`, with their `old_metric`, after rows were `written` to staging.
+    """The extended mart rows to `insert`, `update` or `delete`, with their `old_metric`, after writes to staging.
 
-    Only the periods written to, and those that look back to them, are recomputed and compared.
+    Only the periods of the `written` staging rows, and those that look back to them, are recomputed and compared. A
+    row whose labels changed counts among its old peers too, whom the mart still knows.
     """
-    reach = f"transform(array(0) || coalesce({_DISTANCES}, array()), distance -> {_PERIOD} + distance)"
-    touched = staging.join(written.select(*STAGING_KEY).distinct(), list(STAGING_KEY), "left_semi")
-    slots = pin(touched.selectExpr(*PEERS, f"explode({reach}) AS period").distinct())
-    # The metric follows from these exact operands, so comparing them needs no tolerance.
-    operands = struct(["value", "prev_value", "three_month_total"])
-    before = (
-        mart.selectExpr("*", f"{_PERIOD} AS period")
-        .transform(lookup, slots, _SLOT, "left_semi")
-        .selectExpr("id", f"{operands} AS old_operands", "final_metric AS old_metric")
-    )
+    reach = f"transform(array(0) || coalesce({_DISTANCES}, array()), distance -> {PERIOD} + distance)"
+    as_before = mart.join(written.select(*STAGING_KEY), list(STAGING_KEY), "left_semi")
+    touched = as_before.select(*PEERS, "date").union(written.select(*PEERS, "date"))
+    slots = pin_as_table(touched.selectExpr(*PEERS, f"explode({reach}) AS period").distinct())
+
+    def as_struct(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr("id", f"{struct(mart.columns)} AS {name}")
+
+    before = lookup(mart.selectExpr("*", f"{PERIOD} AS period"), slots, SLOT, "left_semi")
+    change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change"
+    # The metric follows from exact operands that the rows hold too, so comparing them needs no tolerance.
     return (
-        build_extended_mart(staging, slots)
-        .join(before, "id", "left")
-        .where(f"NOT {operands} <=> old_operands")
-        .selectExpr("* EXCEPT (old_operands)", "IF(old_operands IS NULL, 'insert', 'update') AS change")
+        as_struct(build_extended_mart(staging, slots), "new")
+        .join(as_struct(before, "old"), "id", "full")
+        .where("NOT new <=> old")
+        .selectExpr("coalesce(new, old) AS written", change, "old.final_metric AS old_metric")
+        .select("written.*", "change", "old_metric")
     )
 
 
-def apply_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
-    """The mart with the rows of `mart_changes` merged in."""
-    return mart.join(changes, "id", "left_anti").unionByName(changes.select(*mart.columns))
+def with_processed(mart: DataFrame, staging: DataFrame) -> DataFrame:
+    """The extended mart for reading: each row with the time at which staging last wrote it."""
+    return mart.drop("three_month_total").join(staging.select("id", "processed"), "id")
 
 
 def newest_first(mart: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from tidemark.functions.calendar import utc_date
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, over, struct
 from tidemark.joins import lookup
-from tidemark.session import pin
+from tidemark.session import pin, pin_as_table
 
 # One task sorts this many rows in a second or two. A key of that size shows about `SAMPLED_ROWS` in the sample.
 CROWDED_ROWS = 200_000
@@ -21,6 +21,10 @@ SAMPLED_ROWS = 40
 KEY_BUCKETS = 1 << 14
 ID_LANES = 1 << 16
 
+# A sketch tracks this many keys, and a key that is just heavy enters it about `SKETCHED_ROWS` times.
+SKETCH_KEYS = 1 << 18
+SKETCHED_ROWS = 10
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's first row. Spark applies the limit before the shuffle too, so a hot key sends one row per task."""
@@ -45,6 +49,24 @@ def split_crowded(
     return rows.where(f"NOT {is_crowded}"), rows.where(is_crowded)
 
 
+def heavy_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The values of a 64-bit `key` that have about `limit` rows or more, each with an estimate of its `size`.
+
+    Each task feeds a share of its rows to frequent-items sketches, one per lane of keys, and only the sketches are
+    shuffled and merged. Their memory is fixed, their number grows with the session's partitions, and the result stays a
+    table, so there may be any number of heavy keys. Use it to choose between exact plans, never to decide a result.
+    """
+    share, lanes = min(SKETCHED_ROWS / limit, 1.0), rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return pin_as_table(
+        rows.selectExpr(f"{key} AS key")
+        .sample(share, seed=0)
+        .groupBy(*exprs(f"pmod(key, {lanes})"))
+        .agg(*exprs(f"approx_top_k(key, {SKETCH_KEYS}, {SKETCH_KEYS}) AS frequent"))
+        .selectExpr(f"inline(filter(frequent, each -> each.count > {limit * share / 2}))")
+        .selectExpr("item AS key", f"bigint(count / {share}) AS size")
+    )
+
+
 def _last_of_ties(rows: DataFrame, order: Sequence[str], window: str) -> DataFrame:
     """One of the rows that tie in `order`. A later use of the same window needs no further shuffle or sort."""
     is_tied = f"lead({struct(order)}) {window} <=> {struct(order)} AS _is_tied"
@@ -101,6 +123,27 @@ def greatest_as_of(questions: DataFrame, facts: DataFrame, keys: Sequence[str],
     )
 
 
+def running_greatest(rows: DataFrame, keys: Sequence[str], time: str, facts: Sequence[str]) -> DataFrame:
+    """One row per key and `time`, with the greatest of each of the `facts` up to and including then.
+
+    `rows` is read twice. Each day is swept on its own, starting from a summary of the days before it.
+    """
+    dated, in_day = rows.selectExpr(*keys, f"{utc_date(time)} AS _day", time, *facts), [*keys, "_day"]
+    openings = (
+        dated.groupBy(*in_day)
+        .agg(*exprs(*(f"max({fact}) AS {fact}" for fact in facts)))
+        .selectExpr(*in_day, "NULL", *(f"max({fact}) {over(keys, '_day', EARLIER_ROWS)} AS {fact}" for fact in facts))
+        .dropna("all", subset=list(facts))
+    )
+    so_far = (f"max({fact}) {over(in_day, time, ROWS_SO_FAR)} AS {fact}" for fact in facts)
+    return (
+        dated.union(openings)
+        .selectExpr(*keys, time, *so_far, f"lead({time}) {over(in_day, time)} AS _next")
+        .where(f"{time} IS NOT NULL AND NOT {time} <=> _next")
+        .drop("_next")
+    )
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Sort the rows and number them from `after` + 1, without gaps. `order` should leave no ties.
 
@@ -140,11 +183,6 @@ def number_within(
     )
 
 
-def highest_id(table: DataFrame) -> int:
-    """The greatest `id` in use, or 0 in an empty table."""
-    return table.selectExpr("coalesce(max(id), 0)").first()[0]
-
-
 def with_fresh_ids(rows: DataFrame, key: Sequence[str], after: int) -> DataFrame:
     """Give rows with distinct keys distinct ids above `after`, the same ones on every attempt.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions import periods
 from tidemark.functions.documents import INTEGER, OPTIONAL_TEXT, TEXT, Shape, faulty_field, shape_type
-from tidemark.functions.footnotes import NO_FOOTNOTES, normalize_footnotes
+from tidemark.functions.footnotes import NO_FOOTNOTES, footnote_text, normalize_footnotes
 from tidemark.functions.sql import case, exprs, one_of, quoted
 from tidemark.joins import lookup
 from tidemark.operators.points import PARSED, REJECTED, read_points
@@ -46,9 +46,17 @@ class Parser:
     requires: str | None = None
 
 
-# A parser may also be a function. It gets the vintages of its pair, each with its `id`, its labels and the JSON text
-# of its `body`, and returns rows of `id`, `pos`, `date` and `value`. A null value is a missing figure.
+# A parser may also be a function. It gets the valid vintages of its pair, each with its `id`, its labels and the JSON
+# text of its `body`, and returns rows of `id` and the columns of `TRANSFORMED`, of which the last two are optional. A
+# null value is a missing figure. A `failure` sets its whole vintage aside; an error that Spark raises ends the run.
 Transform = Callable[[DataFrame], DataFrame]
+TRANSFORMED = {
+    "pos": "int",
+    "date": "string",
+    "value": "string",
+    "footnotes": "array<struct<code: string, text: string>>",
+    "failure": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -61,7 +69,10 @@ class Parsers:
     def register(
         self, source: str, freq: str, parser: Parser | Transform, publisher: Publisher | None = None
     ) -> Parsers:
-        """A copy with `parser` for the pair, in place of any earlier one. A `Parser` needs a known `publisher`."""
+        """A copy with `parser` for the pair, in place of any earlier one. A `Parser` needs a known `publisher`.
+
+        A function may do without. It then gets all of its pair's bodies, since nothing says what a valid one is.
+        """
         publishers = {**self.publishers, source: publisher} if publisher else self.publishers
         if isinstance(parser, Parser) and source not in publishers:
             raise ValueError(f"Describe the bodies of {source!r} with a Publisher")
@@ -166,18 +177,35 @@ def parse_payloads(vintages: DataFrame, parsers: Parsers = BUILT_IN) -> DataFram
     """The points of API vintages. A vintage's `failure` is `unrouted`, or `invalid: ` and a field at fault."""
     declared = parsers.only(*(pair for pair, parser in parsers.routes.items() if isinstance(parser, Parser)))
     written = parsers.only(*(pair for pair in parsers.routes if pair not in declared.routes))
-    branches = (_transformed(vintages.where(_is_pair(*pair)), parser) for pair, parser in written.routes.items())
+    branches = (_transformed(vintages.where(_is_pair(*pair)), written.only(pair)) for pair in written.routes)
     return reduce(DataFrame.union, branches, _parse_declared(vintages.where(f"NOT {is_routed(written)}"), declared))
 
 
-def _transformed(vintages: DataFrame, transform: Transform) -> DataFrame:
-    bodies = vintages.selectExpr("* EXCEPT (payload)", "get_json_object(payload, '$.source_data') AS body")
-    found = bodies.transform(transform).selectExpr(
-        "id", "int(pos) AS pos", "string(date) AS raw_period", "string(value) AS raw_value"
+def _transformed(vintages: DataFrame, parser: Parsers) -> DataFrame:
+    """The points that one pair's function finds. It never sees a body that breaks its publisher's shape."""
+    (transform,), labels = parser.routes.values(), [name for name in vintages.columns if name != "payload"]
+    checked = vintages.selectExpr("*", "get_json_object(payload, '$.source_data') AS body")
+    checked = read_bodies(checked, parser, False) if parser.publishers else checked.selectExpr("*", "NULL AS fault")
+    found = checked.where("fault IS NULL").select(*labels, "body").transform(transform)
+    absent = {"footnotes", "failure"} - set(found.columns)
+    typed = (f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}" for name, kind in TRANSFORMED.items())
+    figure = point("date", "value", notes="footnotes")
+    by_vintage = (
+        found.selectExpr("id", *typed)
+        .groupBy("id")
+        .agg(*exprs("min(failure) AS failure", f"collect_list(struct(pos, {figure} AS point)) AS points"))
+    )
+    rows = (
+        checked.select(*labels, "fault")
+        .join(by_vintage, "id", "left")
+        .selectExpr(
+            *labels,
+            "coalesce('invalid: ' || fault, failure) AS failure",
+            "inline_outer(IF(failure IS NULL, points, NULL))",
+        )
+        .selectExpr("* EXCEPT (point)", "point.*")
     )
-    labels = vintages.drop("payload")
-    rows = lookup(labels, found, "id", "left").selectExpr("*", "string(NULL) AS failure")
-    return read_points(rows, labels.columns, periods.iso_day("raw_period"), [("raw_value IS NULL", "missing")])
+    return read_points(rows, labels, periods.iso_day("raw_period"), [("raw_value IS NULL", "missing")], "notes")
 
 
 def _parse_declared(vintages: DataFrame, parsers: Parsers) -> DataFrame:
@@ -225,3 +253,36 @@ def summarize_payloads(points: DataFrame) -> DataFrame:
             "id AS raw_id", "coalesce(substring_index(failure, ':', 1), 'ok') AS status", "* EXCEPT (id, failure)"
         )
     )
+
+
+def compare_points(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two readings of the same vintages side by side, per `raw_id` and date. Of a repeated date the last point counts.
+
+    The `verdict` is `failed` if the new reading failed on the whole vintage, or else `added`, `dropped`, `changed` or
+    `same`, by value and footnotes.
+    """
+
+    def figures(points: DataFrame, is_new: bool) -> DataFrame:
+        figure = f"struct(pos, value, {footnote_text('footnotes')} AS footnotes) AS figure"
+        return points.where(PARSED).selectExpr("id", "date", figure, f"{is_new} AS is_new")
+
+    verdict = case(
+        [
+            ("failed", "'failed'"),
+            ("old IS NULL", "'added'"),
+            ("new IS NULL", "'dropped'"),
+            ("old.value = new.value AND old.footnotes <=> new.footnotes", "'same'"),
+        ],
+        "'changed'",
+    )
+    return (
+        figures(old, False)
+        .union(figures(new, True))
+        .groupBy("id", "date")
+        .agg(*exprs("max(figure) FILTER (WHERE NOT is_new) AS old", "max(figure) FILTER (WHERE is_new) AS new"))
+        .transform(lookup, new.where("failure IS NOT NULL").selectExpr("id", "true AS failed"), "id", "left")
+        .selectExpr(
+            "id AS raw_id", "date", f"{verdict} AS verdict", "old.value AS old_value", "new.value AS new_value",
+            "old.footnotes AS old_footnotes", "new.footnotes AS new_footnotes",
+        )
+    )

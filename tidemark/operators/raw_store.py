@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.checksums import json_checksum, load_object
 from tidemark.functions.sql import exprs, struct
 from tidemark.joins import lookup
-from tidemark.operators.ordering import first_per_key, highest_id, number_rows, with_previous
+from tidemark.operators.ordering import first_per_key, number_rows, with_previous
 from tidemark.schemas import FILE_INDICATOR, INDICATOR
 from tidemark.session import pin, pin_as_table
 from tidemark.sources.envelopes import seal_envelopes
@@ -46,14 +46,8 @@ def sound_bodies(judged: DataFrame, replies: DataFrame) -> DataFrame:
     return pin_as_table(unique.withColumn("checksum", json_checksum("body")))
 
 
-def unseen_bodies(offers: DataFrame, store: DataFrame) -> DataFrame:
-    """The first offer of each checksum that the store doesn't hold for any indicator.
-
-    An anti join could only broadcast the store. So the store is first cut down to the offered checksums, which Spark
-    broadcasts if their measured size allows, and a small batch then shuffles no stored row but those that it repeats.
-    """
-    offered = pin_as_table(offers.select("checksum").distinct())
-    known = store.select("checksum").join(offered, "checksum", "left_semi")
+def unseen_bodies(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The first offer of each checksum that isn't among the `known` ones, whichever indicator they were stored for."""
     return first_per_key(offers, ["checksum"], "response_id").join(known, "checksum", "left_anti")
 
 
@@ -93,18 +87,23 @@ def not_yet_stored(decisions: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def by_country(vintages: DataFrame) -> DataFrame:
+    """Lay vintages out for writing: small countries share a file, and a large one has files of its own."""
+    return vintages.hint("rebalance", "country").sortWithinPartitions("country", "id")
+
+
 def as_vintages(chosen: DataFrame, replies: DataFrame, catalog: DataFrame) -> DataFrame:
     """Raw store rows for replies chosen by `response_id`, with their `checksum` and new `id`.
 
     Replies are chosen and numbered without their bodies, which join in only here.
     """
     bodies = lookup(replies.select("response_id", "entry_id", "fetched_at", "body"), chosen, "response_id")
-    return seal_envelopes(first_per_key(bodies, ["response_id"], "id"), catalog)
+    return by_country(seal_envelopes(first_per_key(bodies, ["response_id"], "id"), catalog))
 
 
-def new_vintages(chosen: DataFrame, replies: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:
-    """`as_vintages` with ids that lie above all stored ones and rise with `response_id`."""
-    numbered = number_rows(chosen.select("response_id", "checksum"), ["response_id"], "id", highest_id(store))
+def new_vintages(chosen: DataFrame, replies: DataFrame, catalog: DataFrame, after: int) -> DataFrame:
+    """`as_vintages` with ids that lie above `after` and rise with `response_id`."""
+    numbered = number_rows(chosen.select("response_id", "checksum"), ["response_id"], "id", after)
     return as_vintages(numbered, replies, catalog)
 
 

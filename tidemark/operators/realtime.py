@@ -61,14 +61,14 @@ def _runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _stitch_days(pieces: DataFrame) -> DataFrame:
+def _stitch_days(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
     """Whole runs from the runs of single days.
 
     Only a day's first and last run can continue another day's, so only those meet in one window per
     observation; the runs between them just count on from their day's first.
     """
     at_edge = "piece = 1 OR valid_to IS NULL"
-    in_order = over(OBSERVATION, "valid_from")
+    in_order = over(key, "valid_from")
     edges = (
         pieces.where(at_edge)
         .selectExpr(
@@ -76,32 +76,36 @@ def _stitch_days(pieces: DataFrame) -> DataFrame:
             f"coalesce(valid_to, lead(valid_from) {in_order}) AS valid_to",
             f"IF(piece = 1, int(NOT value <=> lag(value) {in_order}), piece - 1) AS advance",
         )
-        .selectExpr("*", f"int(sum(advance) {over(OBSERVATION, 'valid_from', ROWS_SO_FAR)}) AS version")
+        .selectExpr("*", f"int(sum(advance) {over(key, 'valid_from', ROWS_SO_FAR)}) AS version")
     )
-    stitched = edges.groupBy(*OBSERVATION, "version", "value").agg(
+    stitched = edges.groupBy(*key, "version", "value").agg(
         *exprs(
             "min(valid_from) AS valid_from", "max_by(valid_to, valid_from) AS valid_to", "sum(sightings) AS sightings"
         )
     )
-    openings = edges.where("piece = 1").select(*OBSERVATION, "day", "version")
+    openings = edges.where("piece = 1").select(*key, "day", "version")
     inside = (
         pieces.where(f"NOT ({at_edge})")
-        .join(openings, [*OBSERVATION, "day"])
-        .selectExpr(*OBSERVATION, "version + piece - 1 AS version", "value", "valid_from", "valid_to", "sightings")
+        .join(openings, [*key, "day"])
+        .selectExpr(*key, "version + piece - 1 AS version", "value", "valid_from", "valid_to", "sightings")
     )
     return stitched.union(inside)
 
 
-def value_history(loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """Each run of equal values of each observation, as a `version` with the interval in which it was current."""
-    sightings = coded(loads).select(*OBSERVATION, "processed", "seq", "value")
-    ordinary, crowded = split_crowded(sightings, OBSERVATION, crowded_rows)
-    history = _runs(ordinary, OBSERVATION).withColumnRenamed("piece", "version")
+def intervals(sightings: DataFrame, key: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Each key's runs of equal non-null `value`s by `processed`. At one instant the greatest `seq` counts."""
+    ordinary, crowded = split_crowded(sightings, key, crowded_rows)
+    history = _runs(ordinary, key).withColumnRenamed("piece", "version")
     if crowded is None:
         return history
-    polls = crowded.groupBy(*OBSERVATION, "processed").agg(*exprs("max(seq) AS seq", "max_by(value, seq) AS value"))
+    polls = crowded.groupBy(*key, "processed").agg(*exprs("max(seq) AS seq", "max_by(value, seq) AS value"))
     by_day = polls.selectExpr("*", f"{utc_date('processed')} AS day")
-    return history.union(_stitch_days(_runs(by_day, [*OBSERVATION, "day"])))
+    return history.union(_stitch_days(_runs(by_day, [*key, "day"]), key))
+
+
+def value_history(loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Each run of equal values of each observation, as a `version` with the interval in which it was current."""
+    return intervals(coded(loads).select(*OBSERVATION, "processed", "seq", "value"), OBSERVATION, crowded_rows)
 
 
 def answer_as_of(requests: DataFrame, loads: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ class Selection:
     indicator: str | None = None
     sources: Sequence[str] = ()
 
+    @property
+    def is_narrow(self) -> bool:
+        """Whether any filter is set."""
+        return bool(self.country or self.indicator or self.sources)
+
     def of_catalog(self, catalog: DataFrame) -> DataFrame:
         """The matching entries. Entries are lower-cased first, and so is the indicator asked for."""
         if self.country:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import instant
 from tidemark.functions.footnotes import footnote_text
-from tidemark.functions.sql import all_present, exprs, struct
-from tidemark.operators.ordering import CROWDED_ROWS, with_fresh_ids, with_previous
+from tidemark.functions.sql import all_present, exprs, over, struct
+from tidemark.joins import lookup
+from tidemark.operators.ordering import CROWDED_ROWS, first_per_key, with_fresh_ids, with_previous
 from tidemark.operators.points import PARSED
 from tidemark.operators.rejects import as_rejects
-from tidemark.schemas import STAGING_KEY, STAGING_REQUIRED
+from tidemark.schemas import SERIES, STAGING_KEY, STAGING_REQUIRED
 
 COLUMNS = (
     "id", "date", "year", "source", "code", "indicator", "value", "country", "category", "frequency", "method",
@@ -22,15 +24,18 @@ COLUMNS = (
 REVISABLE = ("value", "footnotes_note", "processed")
 IS_COMPLETE = all_present(STAGING_REQUIRED)
 
+# The labels that a catalog edit can change without making it another series or indicator.
+EDITABLE = ("category", "method", "sheet_name", "unit", "description")
+
 _EFFECTS = ("rejected", "inserted", "unchanged", "revised")
 
 
-def conform(points: DataFrame, processed: datetime) -> DataFrame:
+def conform(points: DataFrame, processed: datetime, *carried: str) -> DataFrame:
     """Parsed points under staging's column names, still with their `store`, `vintage_id` and `pos`."""
     return points.where(PARSED).selectExpr(
         "store", "id AS vintage_id", "pos", "date", "year(date) AS year", "source", "code_name AS code",
         "indicator", "value", "country", "category", "frequency", "calc AS method", "sheet_name", "unit",
-        "footnotes AS footnotes_note", "description", f"{instant(processed)} AS processed",
+        "footnotes AS footnotes_note", "description", f"{instant(processed)} AS processed", *carried,
     )
 
 
@@ -40,62 +45,96 @@ def incomplete_rows(rows: DataFrame) -> DataFrame:
     return as_rejects(rows.where(f"NOT {IS_COMPLETE}"), "staging", f"'null ' || concat_ws(',', {lacking})", ["*"])
 
 
-def _as_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The complete rows, each with its turn. Stored rows have none, which sorts first."""
-    return rows.where(IS_COMPLETE).selectExpr(
-        "CAST(NULL AS bigint) AS id", *COLUMNS[1:], f"{struct(order)} AS first_turn", f"{struct(order)} AS last_turn"
-    )
-
-
 def _code_first(key: Sequence[str]) -> list[str]:
     """The key in the order that sorts fastest and keeps a series together: by code first and by date last."""
     return ["code", *(name for name in key if name not in ("code", "date")), "date"]
 
 
-def _merge_versions(versions: DataFrame, key: Sequence[str], after: int) -> DataFrame:
-    """One version per key: the revisable columns of its last turn, the others of its first, and an id.
+def collapse(rows: DataFrame, order: Sequence[str], key: Sequence[str] = STAGING_KEY) -> DataFrame:
+    """What writing the complete rows in `order` comes to, as one row per key.
 
-    The merge is associative and ignores repeats. So it runs before the shuffle as well as after, however hot
-    a key is, and a stream can apply it batch by batch in any order.
+    It has the labels of its `first_turn` and the revisable columns of its `last_turn`. Both are aggregated before the
+    shuffle as well as after, however hot a key is, and repeated rows make no difference.
     """
-    fixed = [name for name in versions.columns if name not in ("id", *key, *REVISABLE, "first_turn", "last_turn")]
-    merged = (
-        versions.groupBy(*_code_first(key))
+    labels, turn = [name for name in COLUMNS[1:] if name not in (*key, *REVISABLE)], struct(order)
+    return (
+        rows.where(IS_COMPLETE)
+        .groupBy(*_code_first(key))
         .agg(
             *exprs(
-                "min(id) AS id",
-                f"min({struct(['first_turn', 'id', *fixed])}) AS oldest",
-                f"max({struct(['last_turn', 'id', *REVISABLE])}) AS newest",
+                f"min({struct([f'{turn} AS first_turn', *labels])}) AS oldest",
+                f"max({struct([f'{turn} AS last_turn', *REVISABLE])}) AS newest",
             )
         )
-        .selectExpr("id", *key, "oldest.* EXCEPT (id)", "newest.* EXCEPT (id)")
+        .selectExpr(*key, "oldest.*", "newest.*")
     )
-    return merged.where("id IS NOT NULL").unionByName(with_fresh_ids(merged.where("id IS NULL"), key, after))
 
 
-def upsert(
-    staging: DataFrame, rows: DataFrame, after: int, order: Sequence[str], key: Sequence[str] = STAGING_KEY
-) -> DataFrame:
-    """Staging after applying the complete `rows` in `order`.
+@dataclass(frozen=True)
+class Merge:
+    """When an incoming row `revises` the value, footnotes and time of a stored one, and when it `relabels` it.
 
-    Known keys keep their id and labels, and new ones get ids above `after`.
+    Both are SQL conditions on the incoming columns and on `stored`, the stored row. The default is the plain upsert.
     """
-    versions = _as_versions(rows, order).unionByName(staging, allowMissingColumns=True)
-    return _merge_versions(versions, key, after).select(*staging.columns)
+
+    revises: str = "true"
+    relabels: str = "false"
+
+    def changes(self, incoming: DataFrame, staging: DataFrame, after: int, key: Sequence[str]) -> DataFrame:
+        """The rows to write for one `incoming` row per key, with their `change`, `old_value` and old footnotes.
+
+        New keys are inserted whole, with ids above `after`. Rows that would stay the same are left out. Where `staging`
+        has several rows for a key, the greatest id counts and the others are deleted. Further columns are passed on.
+        """
+        fields = [name for name in staging.columns if name not in ("id", *key)]
+
+        def merged(name: str) -> str:
+            wins = self.revises if name in (*REVISABLE, "last_seq") else self.relabels
+            return f"IF(stored IS NULL OR ({wins}), {name if name in incoming.columns else 'NULL'}, stored.{name})"
+
+        known = staging.selectExpr(*key, "struct(*) AS stored", f"row_number() {over(key, 'id DESC')} AS seniority")
+        change = "CASE WHEN stored IS NULL THEN 'insert' WHEN seniority = 1 THEN 'update' ELSE 'delete' END AS change"
+        is_same = " AND ".join(f"{name} <=> stored.{name}" for name in fields)
+        return (
+            incoming.join(known, list(key), "left")
+            .selectExpr(
+                *(name for name in incoming.columns if name not in fields),
+                *(f"{merged(name)} AS {name}" for name in fields),
+                "stored",
+                change,
+            )
+            .where(f"change != 'update' OR NOT ({is_same})")
+            .transform(with_fresh_ids, key, after)
+            .selectExpr(
+                "coalesce(stored.id, id) AS id", "* EXCEPT (id, stored)", "stored.value AS old_value",
+                "stored.footnotes_note AS old_footnotes_note",
+            )
+        )
 
 
-def upsert_by_seq(staging: DataFrame, loads: DataFrame, after: int) -> DataFrame:
-    """`upsert` for loads that may come late or twice. Stored rows take their turns by `first_seq` and `last_seq`."""
-    stored = staging.selectExpr(*COLUMNS, "struct(first_seq AS seq)", "struct(last_seq AS seq)")
-    return _merge_versions(_as_versions(loads, ["seq"]).union(stored), STAGING_KEY, after).selectExpr(
-        *COLUMNS, "first_turn.seq AS first_seq", "last_turn.seq AS last_seq"
+def with_entries(staging: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each row's catalog `entry`, with its id and editable labels: the last one of its series and indicator."""
+    key = [*SERIES, "indicator"]
+    renamed = entries.withColumnsRenamed({"code_name": "code", "freq": "frequency", "calc": "method"})
+    last = first_per_key(renamed, key, "entry_id DESC").selectExpr(*key, f"{struct(['entry_id', *EDITABLE])} AS entry")
+    return lookup(staging, last, key, "left")
+
+
+def relabelled(staging: DataFrame, entries: DataFrame) -> DataFrame:
+    """Updates of the rows whose labels differ from their entry's, with the names of those that `changed`."""
+    differing = ", ".join(f"IF({name} <=> entry.{name}, NULL, '{name}')" for name in EDITABLE)
+    return (
+        with_entries(staging, entries)
+        .selectExpr("*", f"concat_ws(',', {differing}) AS changed", "'update' AS change")
+        .where("entry IS NOT NULL AND changed != ''")
+        .selectExpr(f"* EXCEPT (entry, {', '.join(EDITABLE)})", "entry.*")
     )
 
 
-def with_footnote_text(staging: DataFrame) -> DataFrame:
-    """Staging's columns for reading, with `footnotes` as one line of text."""
+def with_footnote_text(staging: DataFrame, *further: str) -> DataFrame:
+    """Staging's columns for reading, with `footnotes` as one line of text, and any `further` ones."""
     as_text = f"{footnote_text('footnotes_note')} AS footnotes"
-    return staging.selectExpr(*(as_text if name == "footnotes_note" else name for name in COLUMNS))
+    return staging.selectExpr(*(as_text if name == "footnotes_note" else name for name in COLUMNS), *further)
 
 
 def log_changes(staging: DataFrame, loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:

@@ -44,19 +44,21 @@ def _fetch_payloads(warehouse: Warehouse, catalog: DataFrame, api: ApiTransport,
     table = warehouse.table("raw_api")
     replies = ask_publishers(catalog, api, run)
     fetches, stored = together(
-        warehouse.spark, lambda: pin_as_table(settle(classify(replies, catalog))), warehouse.payload_index
+        warehouse.spark, lambda: pin_as_table(settle(classify(replies, catalog))), warehouse.stored_bodies
     )
     bodies = raw_store.sound_bodies(fetches, replies)
     offers = bodies.drop("body")
     if run.policy.per_indicator:
-        chosen = raw_store.not_yet_stored(raw_store.changed_bodies(offers, stored, catalog), stored)
+        chosen = raw_store.not_yet_stored(raw_store.changed_bodies(offers, stored.labels(), catalog), stored.labels())
     else:
-        chosen = raw_store.unseen_bodies(offers, stored)
-    table.append(_stamped(raw_store.new_vintages(chosen, bodies, catalog, stored), run))
+        chosen = raw_store.unseen_bodies(offers, stored.known(offers))
+    table.append(_stamped(raw_store.new_vintages(chosen, bodies, catalog, stored.highest_id()), run))
     return fetches.select(*logged)
 
 
-def _fetch_files(warehouse: Warehouse, catalog: DataFrame, files: FileTransport, run: Run) -> DataFrame:
+def _fetch_files(warehouse: Warehouse, catalog: DataFrame, files: FileTransport | None, run: Run) -> DataFrame:
+    if files is None:
+        return empty_table(warehouse.spark, FETCH_LOG).drop("run_id")
     return download_files(warehouse, catalog, files, run).selectExpr(
         "entry_id",
         f"DATE'{run.today}' AS run_date",
@@ -72,24 +74,30 @@ def _fetch_files(warehouse: Warehouse, catalog: DataFrame, files: FileTransport,
 
 
 def _register(warehouse: Warehouse, catalog: DataFrame, log: DataFrame, run: Run) -> None:
-    table = warehouse.table("file_registry")
-    if table.has(run.id):
+    table, stored = warehouse.table("file_registry"), log.where("file_path IS NOT NULL")
+    if table.has(run.id) or stored.isEmpty():
         return
     registry = table.read()
-    added = _stamped(downloads.new_registrations(registry, log.where("file_path IS NOT NULL"), catalog), run)
-    if run.policy.keep_superseded:
-        table.append(added, run.id)
-    else:
-        table.replace(downloads.supersede(registry, added), run.id)
+    added = _stamped(downloads.new_registrations(registry, stored, catalog, table.highest_id()), run)
+    changes = added.selectExpr("*", "'insert' AS change")
+    if not run.policy.keep_superseded:
+        changes = changes.unionByName(downloads.superseded_by(registry, added).selectExpr("*", "'delete' AS change"))
+    table.append(changes, run.id)
 
 
 def ingest(
-    warehouse: Warehouse, catalog: DataFrame, api: ApiTransport, files: FileTransport, run: Run, persist: bool = True
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    api: ApiTransport,
+    files: FileTransport | None,
+    run: Run,
+    persist: bool = True,
 ) -> Warehouse:
     """Fetch the run's selection of the catalog, and keep new payloads and changed files.
 
     Invalid entries and failed fetches go to the quarantine, and the counts to `run_summary`. Older files always
-    stay. Without `persist` everything goes to a draft. Returns the warehouse that holds the results.
+    stay, and without `files` none is fetched. Without `persist` everything goes to a draft. Returns the warehouse that
+    holds the results.
 
     The fetch log is written once all bodies and files are stored. A restart before that fetches again and finds
     its checksums and paths in place; a restart after it asks the publishers for nothing.
@@ -127,9 +135,9 @@ def capture_changes(warehouse: Warehouse, catalog: DataFrame, replies: DataFrame
     """Store each sound reply whose body differs from its own indicator's previous one, and return the decisions."""
     table = warehouse.table("raw_api")
     bodies, stored = together(
-        warehouse.spark, lambda: raw_store.sound_bodies(classify(replies, catalog), replies), warehouse.payload_index
+        warehouse.spark, lambda: raw_store.sound_bodies(classify(replies, catalog), replies), warehouse.stored_bodies
     )
-    decisions = pin(raw_store.changed_bodies(bodies.drop("body"), stored, catalog))
-    due = raw_store.not_yet_stored(decisions, stored)
-    table.append(_stamped(raw_store.new_vintages(due, bodies, catalog, stored), run))
+    decisions = pin(raw_store.changed_bodies(bodies.drop("body"), stored.labels(), catalog))
+    due = raw_store.not_yet_stored(decisions, stored.labels())
+    table.append(_stamped(raw_store.new_vintages(due, bodies, catalog, stored.highest_id()), run))
     return decisions.drop("fetched_at")

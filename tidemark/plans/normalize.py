@@ -3,60 +3,96 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.ordering import KEY_BUCKETS, highest_id
 from tidemark.operators.parsing import RawStores, complete_xls_cells, of_format
 from tidemark.operators.payloads import BUILT_IN, Parsers
 from tidemark.operators.points import point_rejects
 from tidemark.operators.raw_store import latest
-from tidemark.operators.staging import IS_COMPLETE, conform, incomplete_rows, upsert
+from tidemark.operators.selections import Selection
+from tidemark.operators.staging import IS_COMPLETE, Merge, collapse, conform, incomplete_rows
 from tidemark.plans.run import Run
-from tidemark.schemas import SERIES, STAGING_KEY
-from tidemark.session import pin, together
-from tidemark.sources.store import COUNTRY_FOLDER
+from tidemark.schemas import STAGING_KEY
+from tidemark.session import pin, pin_as_table, together
+from tidemark.sources.tables import scan_filter, spread
 from tidemark.sources.warehouse import Warehouse
 from tidemark.sources.workbooks import SheetReader
 
 # Where vintages write to the same key, files come before payloads, and the later row of a vintage wins.
 WRITE_ORDER = ("store = 'api' AS is_payload", "indicator", "pos")
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class UnreadableData(Exception):
     """A strict run met vintages or points that it couldn't read. They are in the quarantine."""
 
 
+def selected_payloads(warehouse: Warehouse, selection: Selection, choose: Step = lambda rows: rows) -> DataFrame:
+    """What `choose` keeps of the selected payloads. A narrow selection is settled on the labels, before any is read."""
+    if not selection.is_narrow:
+        return choose(warehouse.read("raw_api"))
+    index = warehouse.payload_index()
+    return index.payloads(choose(selection.of_store(index.labels())))
+
+
 def latest_vintages(warehouse: Warehouse, run: Run) -> tuple[DataFrame, DataFrame]:
     """The latest payload, and the latest registered file, of every indicator that the run selects."""
-    payloads, registry = (run.selection.of_store(warehouse.read(name)) for name in ("raw_api", "file_registry"))
-    return latest(payloads), latest(registry, run.policy.file_key)
+    registry = run.selection.of_store(warehouse.read("file_registry"))
+    return selected_payloads(warehouse, run.selection, latest), latest(registry, run.policy.file_key)
+
+
+def warehouse_stores(
+    warehouse: Warehouse, payloads: DataFrame, registry: DataFrame, is_narrow: bool, xls_reader: SheetReader | None
+) -> RawStores:
+    """These vintages with their files and cells. The paths of a narrow choice are handed to the scans of both."""
+    is_wanted = scan_filter(registry, "file_path") if is_narrow else "true"
+
+    def files(wanted: DataFrame, with_content: bool = True) -> DataFrame:
+        return warehouse.files(wanted, with_content).where(is_wanted)
+
+    xls_cells = warehouse.read("sheet_cells").where(is_wanted)
+    if xls_reader:
+        xls_cells = complete_xls_cells(xls_cells, files(of_format(registry, ".xls")), xls_reader)
+    return RawStores(payloads, registry, files, xls_cells)
 
 
 def write_to_staging(
-    warehouse: Warehouse, rows: DataFrame, merge: Callable[[DataFrame, DataFrame, int], DataFrame]
+    warehouse: Warehouse,
+    incoming: DataFrame,
+    merge: Merge = Merge(),
+    key: Sequence[str] = STAGING_KEY,
+    tag: str = "",
+    beforehand: Callable[[], None] = lambda: None,
 ) -> None:
-    """Store what `merge` makes of stored rows, the new `rows` and the highest id in use.
+    """Append to staging what `merge` makes of the `incoming` rows, one per key, and of their stored rows.
 
-    Only the countries that `rows` have are read and written. Within those, stored series whose hash bucket none of
-    `rows` is in pass by the merge. At most `KEY_BUCKETS` numbers are collected to tell which.
+    `beforehand` runs beside the preparation and ends before the write, so a write under this `tag` vouches for it.
     """
-    staging, rows = warehouse.table("staging_indicators"), rows.where(IS_COMPLETE)
-    bucket = f"pmod(hash({', '.join(SERIES)}), {KEY_BUCKETS})"
-    touched = rows.selectExpr("country", f"{bucket} AS bucket").distinct()
-    (countries, buckets), after = together(
-        warehouse.spark,
-        lambda: touched.selectExpr(f"collect_set({COUNTRY_FOLDER})", "collect_set(bucket)").first(),
-        lambda: highest_id(staging.read()),
-    )
-    if countries:
-        flags = bytearray(KEY_BUCKETS)
-        for number in buckets:
-            flags[number] = 1
-        stored, is_touched = staging.read(countries), f"substr(X'{flags.hex()}', {bucket} + 1, 1) = X'01'"
-        merged = merge(stored.where(is_touched), rows, after)
-        staging.replace_countries(merged.unionByName(stored.where(f"NOT {is_touched}")))
+    staging = warehouse.table("staging_indicators")
+    if not (tag and staging.has(tag)):
+        rows, after, _ = together(
+            warehouse.spark, lambda: pin_as_table(incoming), lambda: staging.tidy().highest_id(), beforehand
+        )
+        staging.append(merge.changes(rows, staging.matching(rows), after, key), tag)
+
+
+def parse_into_staging(
+    warehouse: Warehouse, run: Run, points: DataFrame, one_per_key: Step, merge: Merge = Merge(), tag: str = ""
+) -> None:
+    """Merge the parsed points into staging, and quarantine the vintages, points and rows that can't go there."""
+    points = pin(points)
+    rows = conform(points, run.at, "load_at")
+    rejects = point_rejects(points, ["store", "id"]).union(incomplete_rows(rows))
+
+    def set_aside() -> None:
+        warehouse.quarantine(rejects, run.id, tag or f"{run.id}-parse")
+
+    if run.policy.strict and not rejects.isEmpty():
+        set_aside()
+        raise UnreadableData(f"see run {run.id} in the quarantine of {warehouse.root}")
+    write_to_staging(warehouse, one_per_key(rows.where(IS_COMPLETE)), merge, run.policy.staging_key, tag, set_aside)
 
 
 def normalize(
@@ -72,24 +108,9 @@ def normalize(
     everything goes to a draft. Returns the warehouse that holds the results.
     """
     warehouse = warehouse if persist else warehouse.draft()
-    payloads, registry = latest_vintages(warehouse, run)
-    xls_cells = warehouse.read("sheet_cells")
-    if xls_reader:
-        xls_cells = complete_xls_cells(xls_cells, warehouse.files(of_format(registry, ".xls")), xls_reader)
-    points = pin(RawStores(payloads, registry, warehouse.files, xls_cells).parse(parsers))
-    rows = conform(points, run.at)
-    rejects = point_rejects(points, ["store", "id"]).union(incomplete_rows(rows))
-
-    def set_aside() -> None:
-        warehouse.quarantine(rejects, run.id, f"{run.id}-parse")
-
-    def store() -> None:
-        write_to_staging(warehouse, rows, partial(upsert, order=WRITE_ORDER, key=run.policy.staging_key))
-
-    if run.policy.strict and not rejects.isEmpty():
-        set_aside()
-        raise UnreadableData(f"see run {run.id} in the quarantine of {warehouse.root}")
-    together(warehouse.spark, set_aside, store)
+    stores = warehouse_stores(warehouse, *latest_vintages(warehouse, run), run.selection.is_narrow, xls_reader)
+    key = run.policy.staging_key
+    parse_into_staging(warehouse, run, stores.parse(parsers), lambda rows: collapse(rows, WRITE_ORDER, key))
     return warehouse
 
 
@@ -97,9 +118,9 @@ def merge_loads(
     warehouse: Warehouse, loads: DataFrame, run: Run, order: Sequence[str] = ("seq",), key: Sequence[str] = STAGING_KEY
 ) -> DataFrame:
     """Upsert rows that were parsed elsewhere, quarantine the incomplete ones, and return staging as stored."""
-    together(
-        warehouse.spark,
-        lambda: warehouse.quarantine(incomplete_rows(loads).distinct(), run.id, f"{run.id}-loads"),
-        lambda: write_to_staging(warehouse, loads, partial(upsert, order=order, key=key)),
-    )
+
+    def set_aside() -> None:
+        warehouse.quarantine(incomplete_rows(loads).distinct(), run.id, f"{run.id}-loads")
+
+    write_to_staging(warehouse, collapse(spread(loads, *key), order, key), key=key, beforehand=set_aside)
     return warehouse.read("staging_indicators")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from tidemark.operators.mart import PEERS, apply_changes, build_extended_mart, build_mart, mart_changes
+from tidemark.operators.mart import PEERS, build_extended_mart, build_mart, mart_changes
+from tidemark.operators.mart_history import mart_history, valid_at
 from tidemark.operators.quality import check_mart
-from tidemark.session import pin
-from tidemark.sources.store import country_folders
-from tidemark.sources.tables import spread
+from tidemark.operators.staging import IS_COMPLETE, incomplete_rows
+from tidemark.plans.run import Run
+from tidemark.sources.tables import scan_filter, spread
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -16,20 +19,46 @@ def _mart_name(extended: bool) -> str:
     return "extended_mart" if extended else "mart"
 
 
+def _reflection_tag(warehouse: Warehouse, name: str) -> str:
+    """Every write to a mart names the version of staging that it brings the mart up to."""
+    return f"staging-{warehouse.table('staging_indicators').version()}-{warehouse.table(name).version()}"
+
+
 def rebuild_mart(warehouse: Warehouse, extended: bool = False) -> DataFrame:
     """Replace a mart in full and return it as stored. Readers see the old one until the new one is complete."""
-    build = build_extended_mart if extended else build_mart
-    staging = spread(warehouse.read("staging_indicators"), *PEERS)
-    return warehouse.table(_mart_name(extended)).replace(build(staging)).read()
-
-
-def refresh_mart(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
-    """Merge into the extended mart only what the `loads`, already in staging, have changed, and return that."""
-    table, loaded = warehouse.table("extended_mart"), country_folders(loads)
-    changes = pin(mart_changes(table.read(loaded), warehouse.table("staging_indicators").read(loaded), loads))
-    if changed := country_folders(changes):
-        table.replace_countries(apply_changes(table.read(changed), changes))
-    return changes
+    name, build = _mart_name(extended), build_extended_mart if extended else build_mart
+    tag = _reflection_tag(warehouse, name)
+    return warehouse.table(name).replace(build(spread(warehouse.read("staging_indicators"), *PEERS)), tag).read()
+
+
+def refresh_mart(warehouse: Warehouse) -> DataFrame:
+    """Bring the extended mart up to staging, and return the rows that changed, with their `change` and `old_metric`.
+
+    The mart knows the last write to staging that it reflects, and catches up from the later ones, whichever job or
+    stream made them. So a stop between a write to staging and this one is mended by the next call. A mart that was
+    never built, or whose staging was replaced, is built in full.
+    """
+    staging, mart = warehouse.table("staging_indicators"), warehouse.table("extended_mart")
+    tag, last = _reflection_tag(warehouse, "extended_mart"), mart.last_tag("staging-*")
+    reflected = int(last.split("-")[1]) if last else None
+    written = None if reflected is None else staging.changes_since(reflected)
+    if written is None:
+        return rebuild_mart(warehouse, True).selectExpr("*", "'insert' AS change", "double(NULL) AS old_metric")
+    if reflected < staging.version():
+        is_near = scan_filter(written, "country")
+        mart.append(mart_changes(mart.tidy().read().where(is_near), staging.read().where(is_near), written), tag)
+    return mart.read_tagged(tag).drop("version")
+
+
+def rebuild_mart_history(warehouse: Warehouse, staging: DataFrame, loads: DataFrame, run: Run) -> DataFrame:
+    """Replace `mart_history` from `staging` as it stood before the `loads`, and return it as stored."""
+    warehouse.quarantine(incomplete_rows(loads).distinct(), run.id, f"{run.id}-history")
+    return warehouse.table("mart_history").replace(mart_history(staging, loads.where(IS_COMPLETE))).read()
+
+
+def mart_as_of(warehouse: Warehouse, moment: datetime) -> DataFrame:
+    """The extended mart as it was known at a moment, read from `mart_history`."""
+    return valid_at(warehouse.read("mart_history"), moment)
 
 
 def run_mart_tests(warehouse: Warehouse, extended: bool = False) -> DataFrame:

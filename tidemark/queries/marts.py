@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import one_of
 from tidemark.operators import mart, series
+from tidemark.operators.splice import splice
 from tidemark.plans.normalize import merge_loads
-from tidemark.plans.transform import rebuild_mart, refresh_mart, run_mart_tests
+from tidemark.plans.transform import rebuild_mart, rebuild_mart_history, refresh_mart, run_mart_tests
 from tidemark.queries import DEFAULT_RUN
 from tidemark.schemas import STAGING_KEY
 from tidemark.sources.tables import read_table
@@ -52,10 +53,21 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild_mart(warehouse, extended=True)
     loads = read_table(spark, data_dir, "staging_loads")
     merge_loads(warehouse, loads, DEFAULT_RUN)
-    changes = refresh_mart(warehouse, loads)
+    changes = refresh_mart(warehouse)
     return changes.select(*STAGING_KEY, "change", "value", "prev_value", "final_metric", "old_metric")
 
 
+def mart_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every metric that each observation has shown, with the interval in which it did."""
+    staging, loads = (read_table(spark, data_dir, name) for name in ("staging_indicators", "staging_loads"))
+    return rebuild_mart_history(Warehouse.scratch(spark, data_dir), staging, loads, DEFAULT_RUN)
+
+
+def series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each indicator's history across its retired and current codes, at the current code's level."""
+    return splice(read_table(spark, data_dir, "staging_indicators"))
+
+
 def _against_peers(spark: SparkSession, data_dir: str, months: int) -> DataFrame:
     return series.against_months_earlier(read_table(spark, data_dir, "staging_indicators"), months, mart.PEERS)
 

@@ -44,6 +44,14 @@ def extended_mart(staging: str) -> str:
     """
 
 
+def dated_mart(staging: str) -> str:
+    """The extended mart without ids, and with the time at which each row of `staging` was written."""
+    return f"""
+    SELECT date, source, code, country, frequency, indicator, method, value, prev_value, final_metric, processed
+    FROM ({extended_mart(staging)})
+    """
+
+
 _STORED_MART = extended_mart("FROM staging_indicators")
 
 INDICATOR_MART_EXTENDED = f"""
@@ -84,6 +92,81 @@ WHERE o.id IS NULL OR n.value IS DISTINCT FROM o.value OR n.prev_value IS DISTIN
     OR n.three_month_total IS DISTINCT FROM o.three_month_total
 """
 
+# Each observation is worked out afresh at every instant at which it, or any peer that it looks back to, changed.
+MART_HISTORY_JOB = f"""
+WITH writes AS (
+    SELECT dense_rank() OVER (ORDER BY date, source, code, frequency, country, indicator) AS observation, *
+    FROM (
+        SELECT * REPLACE (TIMESTAMPTZ '-infinity' AS processed) FROM staging_indicators
+        QUALIFY row_number() OVER (PARTITION BY date, source, code, country, frequency, indicator ORDER BY id DESC) = 1
+        UNION ALL BY NAME
+        FROM staging_loads WHERE code IS NOT NULL)
+), born AS MATERIALIZED (
+    SELECT observation, date, source, code, country, frequency, indicator, method, processed AS birth,
+        if(method = 'wow', date - DATE '1970-01-01', year(date) * 12 + month(date)) AS period
+    FROM writes QUALIFY row_number() OVER (PARTITION BY observation ORDER BY processed, seq) = 1
+), figures AS MATERIALIZED (
+    FROM (SELECT observation, processed, last(value ORDER BY seq) AS value FROM writes GROUP BY ALL)
+    QUALIFY [value] IS DISTINCT FROM lag([value]) OVER (PARTITION BY observation ORDER BY processed)
+), sources AS MATERIALIZED (
+    SELECT observation, observation AS peer, 0 AS distance, birth FROM born
+    UNION ALL
+    SELECT o.observation, p.observation, distance, o.birth
+    FROM born o
+    JOIN (VALUES ('net', 1), ('mom', 1), ('qoq', 3), ('yoy', 12), ('wow', 7), ('3m_avg', 1), ('3m_avg', 2))
+        AS reach(method, distance) USING (method)
+    JOIN born p ON p.country = o.country AND p.indicator = o.indicator AND p.method = o.method
+        AND p.period = o.period - distance
+), instants AS (
+    SELECT DISTINCT s.observation, processed AS instant
+    FROM sources s JOIN figures f ON f.observation = s.peer WHERE processed >= birth
+), supplied AS (
+    SELECT i.observation, instant, distance, last(value ORDER BY peer, processed) AS value
+    FROM instants i JOIN sources s USING (observation) JOIN figures f ON f.observation = s.peer AND processed <= instant
+    GROUP BY ALL
+), states AS (
+    SELECT observation, instant, max(value) FILTER (distance = 0) AS value,
+        max(value) FILTER (distance > 0 AND method != '3m_avg') AS prev_value,
+        if(count(value) = 3, sum(value), NULL) AS total
+    FROM supplied JOIN born USING (observation)
+    GROUP BY ALL
+), changes AS (
+    FROM states
+    QUALIFY [value, prev_value, total]
+        IS DISTINCT FROM lag([value, prev_value, total]) OVER (PARTITION BY observation ORDER BY instant)
+)
+SELECT date, source, code, country, frequency, indicator, (row_number() OVER timeline)::INTEGER AS version,
+    nullif(instant, TIMESTAMPTZ '-infinity') AS valid_from, lead(instant) OVER timeline AS valid_to, method, value,
+    prev_value,
+    CASE method WHEN 'raw' THEN value::DOUBLE WHEN 'net' THEN (value - prev_value)::DOUBLE
+        WHEN '3m_avg' THEN total::DOUBLE / 3 ELSE {_PERCENT} END AS final_metric
+FROM changes JOIN born USING (observation)
+WINDOW timeline AS (PARTITION BY observation ORDER BY instant)
+"""
+
+SERIES_SPLICE = """
+WITH figures AS (
+    SELECT *, [source, country, indicator, frequency] AS chain FROM staging_indicators WHERE value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source, country, indicator, frequency, code, date ORDER BY id DESC) = 1
+), codes AS (
+    SELECT chain, code, row_number() OVER newest AS place, lag(code) OVER newest AS newer
+    FROM figures GROUP BY chain, code
+    WINDOW newest AS (PARTITION BY chain ORDER BY max(date) DESC, min(date) DESC, code DESC)
+), ratios AS (
+    SELECT c.chain, c.code, sum(b.value)::DOUBLE / sum(a.value)::DOUBLE AS ratio
+    FROM codes c JOIN figures a USING (chain, code)
+    JOIN figures b ON b.chain = c.chain AND b.code = c.newer AND b.date = a.date
+    GROUP BY ALL HAVING sign(sum(a.value)) * sign(sum(b.value)) = 1
+), factors AS (
+    SELECT chain, code, place, product(coalesce(ratio, 1)) OVER (PARTITION BY chain ORDER BY place) AS factor,
+        CASE WHEN place = 1 THEN 'current' WHEN ratio IS NULL THEN 'unscaled' ELSE 'scaled' END AS link
+    FROM codes LEFT JOIN ratios USING (chain, code)
+)
+SELECT source, country, indicator, frequency, date, code, value, factor, link, value::DOUBLE * factor AS spliced
+FROM figures JOIN factors USING (chain, code)
+QUALIFY row_number() OVER (PARTITION BY chain, date ORDER BY place) = 1
+"""
+
 
 def _against_peers(months: int, result: str) -> str:
     return f"""

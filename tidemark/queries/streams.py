@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.mart import with_processed
 from tidemark.operators.staging import with_footnote_text
 from tidemark.schemas import OBSERVATION
 from tidemark.sources.folders import unpack, watch_folder
@@ -41,6 +42,13 @@ def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_footnote_text(stream.catch_up()).drop("id")
 
 
+def stream_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extended mart, kept in step with staging as a stream of loads arrives."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    mart = ingest.maintain_mart(warehouse, stream_table(spark, data_dir, "staging_loads")).catch_up()
+    return with_processed(mart, warehouse.read("staging_indicators"))
+
+
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of observations whose published value has moved."""
     return monitors.revision_alerts(Warehouse.scratch(spark), stream_table(spark, data_dir, "staging_loads")).catch_up()

@@ -2,6 +2,7 @@
 
 from tidemark.queries.fetching_sql import RESPONSE_CLASSIFY
 from tidemark.queries.files_sql import PARSE_CSV_SERIES
+from tidemark.queries.marts_sql import dated_mart
 from tidemark.queries.payloads_sql import API_PARSE_DISPATCH
 from tidemark.queries.raw_store_sql import ENVELOPES
 from tidemark.queries.realtime_sql import FIRST_AND_LAST_VALUES
@@ -24,6 +25,9 @@ QUALIFY row_number() OVER (
 
 STREAM_STAGING_UPSERT = UPSERTED_STAGING
 
+# New rows may take any unused id, so the ids are left out.
+STREAMED_MART = dated_mart(UPSERTED_STAGING)
+
 STREAM_REVISION_ALERTS = f"SELECT * EXCLUDE (category) FROM ({FIRST_AND_LAST_VALUES}) WHERE low != high"
 
 STREAM_LIVE_HEADLINES = """

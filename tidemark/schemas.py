@@ -43,15 +43,14 @@ FILE_RESPONSES = """
 
 RAW_API = "id bigint, payload string, load_at timestamp"
 
-# The raw store repeats the envelope's labels as columns, so that filters and checksum look-ups skip payloads.
-RAW_STORE = f"""{RAW_API},
+_ENVELOPE = """
     country string, category string, indicator string, source string, code_name string, calc string,
     freq string, unit string, sheet_name string, description string, checksum string,
     response_id bigint, entry_id bigint, run_id string"""
 
-RAW_INDEX = """
-    id bigint, load_at timestamp, checksum string, response_id bigint, entry_id bigint, code_name string,
-    indicator string, country string, source string"""
+# The raw store repeats the envelope's labels as columns. Its index has them with each payload's file in its place.
+RAW_STORE = f"{RAW_API}, {_ENVELOPE}"
+RAW_LABELS = f"id bigint, file string, load_at timestamp, {_ENVELOPE}"
 
 FILE_REGISTRY = """
     id bigint, file_path string, file_ext string, country string, category string, indicator string,
@@ -105,6 +104,20 @@ VALUE_HISTORY = """
     source string, code string, country string, frequency string, date date, version int,
     value decimal(20,4), valid_from timestamp, valid_to timestamp, sightings bigint"""
 
+MART_HISTORY = """
+    date date, source string, code string, country string, frequency string, indicator string, version int,
+    valid_from timestamp, valid_to timestamp, method string, value decimal(20,4), prev_value decimal(20,4),
+    final_metric double"""
+
+CHANGE_FEED = """
+    run_id string, run_date date, date date, source string, code string, country string, frequency string,
+    indicator string, change string, old_value decimal(20,4), value decimal(20,4), old_footnotes string,
+    footnotes string, processed timestamp"""
+
+PARSER_TRIAL = """
+    raw_id bigint, date date, verdict string, old_value decimal(20,4), new_value decimal(20,4), old_footnotes string,
+    new_footnotes string"""
+
 QUARANTINE = "stage string, reason string, record string, run_id string"
 
 FETCH_LOG = """
@@ -150,7 +163,26 @@ WAREHOUSE_TABLES = {
     "fetch_log": FETCH_LOG,
     "parse_log": PARSE_LOG,
     "run_summary": RUN_SUMMARY,
+    "mart_history": MART_HISTORY,
+    "change_feed": CHANGE_FEED,
+    "parser_trial": PARSER_TRIAL,
+    "archived_payloads": RAW_STORE,
+    "archived_registry": f"{FILE_REGISTRY}, run_id string",
+    "archived_files": STORED_FILES,
 }
 
-# Those of them that are updated in place, and so are stored by country.
-COUNTRY_TABLES = ("staging_indicators", "extended_mart")
+# Observations are sorted by country first, so that a one-country run skips the rest by Parquet's statistics.
+STORED_ORDER = ("country", "code", "source", "frequency", "date")
+
+# What a change to staging records beside the new row: what it replaced, where it came from, and the labels it altered.
+STAGING_REMARKS = (
+    "old_value decimal(20,4)", "old_footnotes_note array<struct<ref string, text string>>", "store string",
+    "vintage_id bigint", "changed string",
+)
+
+# The tables whose rows are updated or deleted, each with the key that it is bucketed by and its changes' remarks.
+KEYED_TABLES = {
+    "staging_indicators": (STORED_ORDER, STAGING_REMARKS),
+    "extended_mart": (STORED_ORDER, ("old_metric double",)),
+    "file_registry": (("id",), ()),
+}

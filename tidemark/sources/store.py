@@ -7,27 +7,23 @@ one writer at a time.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.functions.sql import none_of, one_of
 from tidemark.sources.filesystem import Location
-from tidemark.sources.folders import folder_label, limit_listing_tasks
-from tidemark.sources.tables import empty_table
+from tidemark.sources.tables import read_parquet
 
-COUNTRY_FOLDER = folder_label("country")
+APPEND = "append"
+REPLACE = "replace"
 
-_APPEND = "append"
-_REPLACE = "replace"
-_PATCH = "patch"
+Initial = Callable[[], DataFrame | None]
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
     number: str
     kind: str
     attempt: str
@@ -45,13 +41,7 @@ class Table:
     which is how restarted jobs and replayed stream batches avoid storing anything twice.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        initial: Callable[[], DataFrame | None] = lambda: None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, initial: Initial = lambda: None):
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -60,7 +50,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't affect the result."""
         writes = self._current_writes()
-        replaced = bool(writes) and writes[0].kind == _REPLACE
+        replaced = bool(writes) and writes[0].kind == REPLACE
         initial = None if replaced else self._initial()
         if initial is None:
             return self._scan(writes)
@@ -73,35 +63,44 @@ class Table:
     def has(self, tag: str) -> bool:
         return any(self._writes(tag))
 
+    def last_tag(self, pattern: str) -> str | None:
+        """The newest tag that fits a glob pattern."""
+        return next((write.tag for write in self._writes(pattern)), None)
+
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return next((int(write.number) + 1 for write in self._writes()), 0)
+
+    def is_replaced(self) -> bool:
+        return any(write.kind == REPLACE for write in self._writes())
+
     def append(self, rows: DataFrame, tag: str = "") -> Table:
-        return self._write(_APPEND, rows, tag)
+        return self._write(APPEND, rows, tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> Table:
-        return self._write(_REPLACE, rows, tag)
+        return self._write(REPLACE, rows, tag)
 
     def current_folders(self) -> list[str]:
         """The folders that `read` uses. A retention policy may expire all others."""
         return [self._folder(write) for write in self._current_writes()]
 
-    def _folder(self, write: _Write) -> str:
+    def _folder(self, write: Write) -> str:
         return f"{self.path}/{write.name}"
 
-    def _writes(self, tag: str = "*") -> Iterator[_Write]:
+    def _writes(self, tag: str = "*") -> Iterator[Write]:
         """The finished writes, newest first."""
-        return (_Write(*name.split(".")) for name in Location(self.spark, f"{self.path}/_writes/*.{tag}").matches())
+        return (Write(*name.split(".")) for name in Location(self.spark, f"{self.path}/_writes/*.{tag}").matches())
 
-    def _current_writes(self) -> list[_Write]:
+    def _current_writes(self) -> list[Write]:
         writes = []
         for write in self._writes():
             writes.append(write)
-            if write.kind == _REPLACE:
+            if write.kind == REPLACE:
                 break
         return writes[::-1]
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        if not writes:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, writes))
+    def _scan(self, writes: list[Write], schema: str | None = None) -> DataFrame:
+        return read_parquet(self.spark, schema or self.schema, list(map(self._folder, writes)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in the table's order, null where `rows` lacks them."""
@@ -109,71 +108,10 @@ class Table:
 
     def _write(self, kind: str, rows: DataFrame, tag: str) -> Table:
         if not (tag and self.has(tag)):
-            number = next((int(write.number) + 1 for write in self._writes()), 0)
-            write = _Write(f"{number:010d}", kind, uuid.uuid4().hex[:8], tag or "untagged")
-            self._store(self._conform(rows), write)
+            write = Write(f"{self.version():010d}", kind, uuid.uuid4().hex[:8], tag or "untagged")
+            self._store(rows, write)
             Location(self.spark, f"{self.path}/_writes/{write.name}").write_note()
         return self
 
-    def _store(self, rows: DataFrame, write: _Write) -> None:
-        rows.write.parquet(self._folder(write))
-
-
-class CountryTable(Table):
-    """A table of Parquet partitioned by `COUNTRY_FOLDER`, in which some countries can be replaced and the rest stay."""
-
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """All countries, or those with these folder names."""
-        versions, replaced = self._versions()
-        wanted = {folder: version for folder, version in versions.items() if folders is None or folder in folders}
-        rows = empty_table(self.spark, self.schema)
-        if wanted:
-            limit_listing_tasks(self.spark)
-            reader = self.spark.read.schema(f"{self.schema}, version string, folder string")
-            stored = reader.option("basePath", self.path).parquet(*self._paths(wanted))
-            rows = self._conform(stored if folders is None else stored.where(one_of("folder", wanted)))
-        if replaced or (folders is not None and len(wanted) == len(folders)) or (initial := self._initial()) is None:
-            return rows
-        names = {*versions} if folders is None else {*folders} - {*wanted}
-        # A name without a digest is the country itself, and a filter on that reaches the scan.
-        label = COUNTRY_FOLDER if any("-" in name for name in names) else "country"
-        return self._conform(initial.where((none_of if folders is None else one_of)(label, names))).union(rows)
-
-    def replace_countries(self, rows: DataFrame, tag: str = "") -> Table:
-        """Put `rows` in place of all stored rows of their countries."""
-        return self._write(_PATCH, rows, tag)
-
-    def append(self, rows: DataFrame, tag: str = "") -> Table:
-        return self.replace_countries(self.read(country_folders(rows)).union(self._conform(rows)), tag)
-
-    def current_folders(self) -> list[str]:
-        return self._paths(self._versions()[0])
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/version={write.name}"
-
-    def _paths(self, versions: dict[str, str]) -> list[str]:
-        return [f"{self.path}/version={version}/folder={folder}" for folder, version in versions.items()]
-
-    def _versions(self) -> tuple[dict[str, str], bool]:
-        """The write that holds each country, and whether the initial rows have all been replaced."""
-        last = next(self._writes(), None)
-        return json.loads(self._contents(last).read_note()) if last else ({}, False)
-
-    def _contents(self, write: _Write) -> Location:
-        return Location(self.spark, f"{self._folder(write)}/_contents")
-
-    def _store(self, rows: DataFrame, write: _Write) -> None:
-        versions, replaced = ({}, True) if write.kind == _REPLACE else self._versions()
-        target = self._folder(write)
-        # Rebalancing gives a small country one file, and splits a large one over many tasks.
-        labelled = rows.selectExpr("*", f"{COUNTRY_FOLDER} AS folder").hint("rebalance", "folder")
-        labelled.write.partitionBy("folder").parquet(target)
-        for name in Location(self.spark, f"{target}/folder=*").matches():
-            versions[name.removeprefix("folder=")] = write.name
-        self._contents(write).write_note(json.dumps([versions, replaced]))
-
-
-def country_folders(rows: DataFrame) -> list[str]:
-    """The folder names of the countries that have rows."""
-    return rows.select("country").distinct().selectExpr(f"collect_set({COUNTRY_FOLDER})").first()[0]
+    def _store(self, rows: DataFrame, write: Write) -> None:
+        self._conform(rows).write.parquet(self._folder(write))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from tidemark.session import prepare
 from tidemark.sources.filesystem import ANY_FILE_AGE, Location
 
 ROW_GROUP_BYTES = 128 << 20
+FEW_VALUES = 128
+
+_PUSHED_VALUES = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,3 +53,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """The rows in these files or folders, of which there may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
+def scan_filter(wanted: DataFrame, column: str) -> str:
+    """A condition to put before a join with `wanted` on a text or integer column. It never changes the result.
+
+    If the column has at most `FEW_VALUES` values it lists them, so that Parquet can skip row groups and pages by their
+    statistics and Bloom filters. Unless the session says otherwise, Spark is told to push down that many one by one.
+    """
+    # Texts are spelled as bytes, which no quoting rule or variable substitution can alter.
+    is_text = dict(wanted.dtypes)[column] == "string"
+    literal = f"""concat("string(X'", hex({column}), "')")""" if is_text else f"string({column})"
+    values = wanted.select(column).dropna().distinct().selectExpr(literal).limit(FEW_VALUES + 1).collect()
+    if len(values) > FEW_VALUES:
+        return "true"
+    if wanted.sparkSession.conf.get(_PUSHED_VALUES, None) is None:
+        wanted.sparkSession.conf.set(_PUSHED_VALUES, FEW_VALUES)
+    return f"{column} IN ({', '.join(value for (value,) in values)})" if values else "false"

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.schemas import COUNTRY_TABLES, INPUT_TABLES, LOAD_TURNS, RAW_INDEX, WAREHOUSE_TABLES
+from tidemark.schemas import INPUT_TABLES, KEYED_TABLES, LOAD_TURNS, WAREHOUSE_TABLES
 from tidemark.session import prepare, scratch_folder
 from tidemark.sources.envelopes import read_payloads
 from tidemark.sources.filesystem import Location
 from tidemark.sources.folders import open_files
-from tidemark.sources.store import CountryTable, Table
+from tidemark.sources.keyed import KeyedTable
+from tidemark.sources.payload_index import PayloadIndex
+from tidemark.sources.store import Table
 from tidemark.sources.tables import read_table, table_path
 
 DOWNLOADS = "downloads"
-WRITES_PER_INDEX = 24
 
 
 def _existing_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame | None:
@@ -30,7 +31,7 @@ class Warehouse:
     """The tables of `WAREHOUSE_TABLES` under one root. A table reads as empty until its first write creates it.
 
     `base` gives the rows with which a table starts. They are read in place and never copied or changed, so
-    years of raw history can be adopted without moving them. `base_roots` does the same for downloads.
+    years of raw history can be adopted without moving them. A draft also uses its `parent`'s downloads and index.
     """
 
     def __init__(
@@ -38,12 +39,13 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         base: Callable[[str], DataFrame | None] = lambda name: None,
-        base_roots: Sequence[str] = (),
+        parent: Warehouse | None = None,
     ):
         self.spark = prepare(spark)
         self.root = root
         self._base = base
-        self._download_roots = (root, *base_roots)
+        self._parent = parent
+        self._roots = [root, *(parent._roots if parent else [])]
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, data_dir: str | None = None) -> Warehouse:
@@ -67,40 +69,40 @@ class Warehouse:
 
     def draft(self) -> Warehouse:
         """A scratch warehouse that starts from this one, for a run whose results aren't to be kept."""
-        return Warehouse(self.spark, scratch_folder(self.spark, "draft"), self.read, self._download_roots)
+        return Warehouse(self.spark, scratch_folder(self.spark, "draft"), self.read, self)
 
     def table(self, name: str) -> Table:
-        kind = CountryTable if name in COUNTRY_TABLES else Table
-        return kind(self.spark, f"{self.root}/{name}", WAREHOUSE_TABLES[name], lambda: self._base(name))
+        path, schema, initial = f"{self.root}/{name}", WAREHOUSE_TABLES[name], partial(self._base, name)
+        if name in KEYED_TABLES:
+            return KeyedTable(self.spark, path, schema, *KEYED_TABLES[name], initial)
+        return Table(self.spark, path, schema, initial)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read().drop(*LOAD_TURNS)
 
-    def payload_index(self) -> DataFrame:
-        """The labels and checksums of `raw_api`, from a bounded number of folders.
+    def payload_index(self, name: str = "raw_api") -> PayloadIndex:
+        """The index of a table of payloads, brought up to date. Adopted payloads are read for it just once."""
+        return PayloadIndex.of(self.spark, [f"{root}/payload_index" for root in self._roots], *self._payloads(name))
 
-        Those of adopted vintages are dug out of their payloads just once, and those of later writes are gathered
-        into one table after every `WRITES_PER_INDEX` of them.
-        """
-        adopted = Table(self.spark, f"{self.root}/adopted_index", RAW_INDEX)
-        if not adopted.has("adopted") and (payloads := self._base("raw_api")) is not None:
-            adopted.replace(payloads, "adopted")
-        gathered = Table(self.spark, f"{self.root}/payload_index", RAW_INDEX)
-        folders, reader = self.table("raw_api").current_folders(), self.spark.read.schema(RAW_INDEX)
-        due = len(folders) - len(folders) % WRITES_PER_INDEX
-        if due and not gathered.has(f"first-{due}"):
-            done = due - WRITES_PER_INDEX if gathered.has(f"first-{due - WRITES_PER_INDEX}") else 0
-            rows = gathered.read_tagged(f"first-{done}").union(reader.parquet(*folders[done:due]))
-            gathered.replace(rows.hint("rebalance"), f"first-{due}")
-        index = adopted.read().union(gathered.read_tagged(f"first-{due}"))
-        return index.union(reader.parquet(*folders[due:])) if folders[due:] else index
+    def stored_bodies(self) -> PayloadIndex:
+        """The index of every body that was ever stored, live or archived."""
+        live, archived = self.payload_index(), self.payload_index("archived_payloads")
+        return PayloadIndex(self.spark, [*live.segments, *archived.segments])
+
+    def _payloads(self, name: str) -> tuple[DataFrame | None, list[str]]:
+        """A table's adopted rows, if it still has them, and the folders of all others."""
+        table = self.table(name)
+        if table.is_replaced():
+            return None, table.current_folders()
+        adopted, folders = self._parent._payloads(name) if self._parent else (self._base(name), [])
+        return adopted, folders + table.current_folders()
 
     def files(self, wanted: DataFrame, with_content: bool = True) -> DataFrame:
         """The downloads at the wanted `file_path`s, whether packed into `stored_files` or in the download folder."""
         columns = ["file_path", "content"] if with_content else ["file_path"]
         paths, packed = wanted.select("file_path").distinct(), self.read("stored_files").select(columns)
         found = packed.join(paths, "file_path", "left_semi")
-        for root in self._download_roots:
+        for root in self._roots:
             if Location(self.spark, f"{root}/{DOWNLOADS}").exists():
                 loose = paths.join(packed, "file_path", "left_anti")
                 found = found.union(open_files(loose, root, with_content).select(columns))

@@ -1,4 +1,4 @@
-"""Streams that fill the raw store, the table of current observations, and staging."""
+"""Streams that fill the raw store, the table of current observations, staging and the mart."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.sql import all_present, exprs
 from tidemark.joins import lookup
 from tidemark.operators.csv_series import parse_csv
-from tidemark.operators.ordering import highest_id, with_fresh_ids
+from tidemark.operators.ordering import with_fresh_ids
 from tidemark.operators.parsing import of_format
 from tidemark.operators.payloads import BUILT_IN, Parsers, parse_payloads
 from tidemark.operators.points import PARSED, POINT, point_rejects
@@ -17,11 +17,13 @@ from tidemark.operators.raw_store import as_vintages, sound_bodies, unseen_bodie
 from tidemark.operators.rejects import as_rejects
 from tidemark.operators.replies import classify
 from tidemark.operators.requests import api_entries
-from tidemark.operators.staging import incomplete_rows, upsert_by_seq
+from tidemark.operators.staging import Merge, collapse, incomplete_rows
 from tidemark.plans.normalize import write_to_staging
-from tidemark.schemas import OBSERVATION, SERIES, STAGING_LOADS
+from tidemark.plans.transform import refresh_mart
+from tidemark.schemas import OBSERVATION, SERIES
 from tidemark.session import pin, together
 from tidemark.sources.envelopes import open_envelopes
+from tidemark.sources.payload_index import PayloadIndex
 from tidemark.sources.store import Table
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.sinks import MergingTable, Stream, checkpoint_of
@@ -30,6 +32,9 @@ CURRENT_OBSERVATIONS = """
     source string, code string, country string, frequency string, date date, load_at timestamp,
     vintage_id bigint, pos int, value decimal(20,4)"""
 
+# Stored rows remember the `seq` of their first and last streamed load. Given rows have neither, and keep their labels.
+BY_SEQ = Merge(revises="stored.last_seq IS NULL OR last_seq > stored.last_seq", relabels="first_seq < stored.first_seq")
+
 
 def _judge(replies: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each reply's outcome. A sound reply to an invalid entry doesn't count as `ok`."""
@@ -39,10 +44,10 @@ def _judge(replies: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _unseen_vintages(judged: DataFrame, replies: DataFrame, catalog: DataFrame, stored: DataFrame) -> DataFrame:
+def _unseen_vintages(judged: DataFrame, replies: DataFrame, catalog: DataFrame, stored: PayloadIndex) -> DataFrame:
     bodies = sound_bodies(judged, replies)
-    unseen = unseen_bodies(bodies, stored).select("response_id", "checksum")
-    return as_vintages(with_fresh_ids(unseen, ["checksum"], highest_id(stored)), bodies, catalog)
+    unseen = unseen_bodies(bodies, stored.known(bodies)).select("response_id", "checksum")
+    return as_vintages(with_fresh_ids(unseen, ["checksum"], stored.highest_id()), bodies, catalog)
 
 
 def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame) -> Stream:
@@ -53,7 +58,7 @@ def store_replies(warehouse: Warehouse, replies: DataFrame, catalog: DataFrame)
     table = warehouse.table("raw_api")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = warehouse.payload_index()
+        stored = warehouse.stored_bodies()
         judged = pin(_judge(batch, catalog))
         refused = as_rejects(judged.where("outcome != 'ok'"), "fetch", "outcome", ["response_id", "entry_id"])
         together(
@@ -110,37 +115,42 @@ def observe_csv_files(warehouse: Warehouse, files: DataFrame) -> Stream:
     return _observe(warehouse, "file_observations", files, parse)
 
 
-def upsert_loads(warehouse: Warehouse, loads: DataFrame, batches_per_fold: int = 1) -> Stream:
-    """Fold parsed loads into the warehouse's staging table, where new keys get their ids.
+def _upsert_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Write a batch under its id, and the stream's, so that a replay is skipped but a new checkpoint's batch isn't."""
+    stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    tag = f"loads-{stream_id}-{batch_id}" if stream_id else ""
+    incoming = collapse(batch, ["seq"]).selectExpr("*", "first_turn.seq AS first_seq", "last_turn.seq AS last_seq")
 
-    Each key remembers the `seq` of its first and last write, so a load that is delivered again, or late, can't
-    undo a later one. A fold rewrites the countries that it touches. With more `batches_per_fold`, the batches
-    in between are only set aside, at the cost of their own size, and `catch_up` folds whatever is left.
-    """
-    waiting = Table(warehouse.spark, f"{warehouse.root}/waiting_loads", STAGING_LOADS)
+    def set_aside() -> None:
+        warehouse.quarantine(incomplete_rows(batch).distinct(), tag=tag)
 
-    def fold(rows: DataFrame) -> None:
-        write_to_staging(warehouse, rows, upsert_by_seq)
-        if not waiting.read().isEmpty():
-            waiting.replace(waiting.read().limit(0))
+    write_to_staging(warehouse, incoming, BY_SEQ, tag=tag, beforehand=set_aside)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if (batch_id + 1) % batches_per_fold:
-            waiting.append(batch)
-        else:
-            fold(batch.unionByName(waiting.read()))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        together(
-            warehouse.spark,
-            lambda: store(batch, batch_id),
-            lambda: warehouse.quarantine(incomplete_rows(batch).distinct(), tag=f"loads-{batch_id}"),
-        )
+def upsert_loads(warehouse: Warehouse, loads: DataFrame) -> Stream:
+    """Merge parsed loads into the warehouse's staging table, where new keys get their ids.
 
+    A load that is delivered again, or late, can't undo a later one. A batch writes only the rows that it changes.
+    """
     return Stream(
         loads,
-        write_batch,
+        lambda batch, batch_id: _upsert_batch(warehouse, batch, batch_id),
         lambda: warehouse.read("staging_indicators"),
         checkpoint_of(warehouse, "staging"),
-        finish=lambda: None if waiting.read().isEmpty() else fold(waiting.read()),
     )
+
+
+def maintain_mart(warehouse: Warehouse, loads: DataFrame) -> Stream:
+    """`upsert_loads`, with the extended mart brought up to staging now and after every batch.
+
+    Staging's write carries the batch's id, and the mart's names that write. A batch that is replayed after a stop
+    between the two therefore skips the first and makes the second. Only the periods that the batch changed, and those
+    that look back to them, are recomputed. Both streams share their progress, so run one or the other.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _upsert_batch(warehouse, batch, batch_id)
+        refresh_mart(warehouse)
+
+    refresh_mart(warehouse)
+    return Stream(loads, write_batch, lambda: warehouse.read("extended_mart"), checkpoint_of(warehouse, "staging"))

@@ -14,6 +14,7 @@ from tidemark.joins import salted_lookup
 from tidemark.operators.realtime import per_observation
 from tidemark.operators.replies import classify
 from tidemark.schemas import OBSERVATION
+from tidemark.session import pin_as_table
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.sinks import Stream, change_log, checkpoint_of, stream_updates
 
@@ -80,7 +81,9 @@ def live_headlines(warehouse: Warehouse, loads: DataFrame) -> Stream:
     log = change_log(warehouse, "headlines", HEADLINES, _HEADLINE_KEY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.add(update_headlines(log.read(), batch).selectExpr("*", f"{batch_id}L AS batch_id"))
+        touched = pin_as_table(batch.select(*_HEADLINE_KEY).distinct())
+        known = log.merge(log.table.read().join(touched, list(_HEADLINE_KEY), "left_semi"))
+        log.add(update_headlines(known, batch).selectExpr("*", f"{batch_id}L AS batch_id"))
 
     return Stream(
         loads.select(*_HEADLINE_KEY, "date", "processed", "seq", "value"),

@@ -49,14 +49,13 @@ def change_log(warehouse: Warehouse, name: str, schema: str, key: Sequence[str])
 
 @dataclass(frozen=True)
 class Stream:
-    """A stream that is ready to start. `result` reads what it has stored, and `finish` stores what it held back."""
+    """A stream that is ready to start. `result` reads what it has stored."""
 
     rows: DataFrame
     write_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     checkpoint: str
     output_mode: str = "append"
-    finish: Callable[[], None] = lambda: None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `1 minute`, or by default until the input that is there now is done."""
@@ -67,7 +66,6 @@ class Stream:
     def catch_up(self) -> DataFrame:
         """Process the input that is there now, and return the result."""
         self.start().awaitTermination()
-        self.finish()
         return self.result()
 
 
