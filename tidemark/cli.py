@@ -7,18 +7,23 @@ import logging
 import os
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
+from importlib import import_module
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.catalog import list_indicators
+from tidemark.operators.payloads import BUILT_IN, Parsers
 from tidemark.operators.selections import Selection, check_selections
-from tidemark.plans import deliver, transform
+from tidemark.plans import deliver, repair, transform
 from tidemark.plans.catalog import as_live_catalog, load_catalog
-from tidemark.plans.ingest import ingest
+from tidemark.plans.daily import daily_run
 from tidemark.plans.normalize import normalize
 from tidemark.plans.refresh import nightly, refresh
+from tidemark.plans.retention import archive_vintages
 from tidemark.plans.run import Policy, Run
-from tidemark.schemas import API_SOURCES, SOURCES
+from tidemark.schemas import API_SOURCES, KEYED_TABLES, SOURCES
 from tidemark.session import build_session
 from tidemark.sources.database import Database
 from tidemark.sources.publishers import (
@@ -42,12 +47,28 @@ STAGES = {
     "transform": "rebuild the mart",
     "test": "run the mart's tests",
     "nightly": "fetch, parse, then rebuild and test the extended mart",
+    "daily": "fetch, parse only the new vintages, and write only the changes to staging and the feed",
+    "sync": "bring the extended mart up to staging, recomputing only what changed",
+    "backfill": "fill and repair staging from all raw vintages",
+    "relabel": "carry the catalog's labels into staging and the extended mart",
+    "trial": "compare --parsers with the built-in ones on all raw payloads",
+    "archive": "move the vintages that were superseded by --horizon to the archive",
+    "compact": "fold pending changes into their tables",
+    "history": "rebuild the point-in-time mart from the staging rows and loads in --data",
+    "show": "print the mart as it was known --as-of a time",
     "publish": "copy staging, or with --extended that mart, to the database at $TIDEMARK_JDBC_URL",
 }
 
 log = logging.getLogger("tidemark")
 
 
+def _imported_parsers(name: str) -> Parsers:
+    """A user's `module:NAME`. The module's functions travel with the job, so executors need no copy of it."""
+    module, _, attribute = name.partition(":")
+    cloudpickle.register_pickle_by_value(import_module(module))
+    return getattr(import_module(module), attribute or "PARSERS")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tidemark",
@@ -70,6 +91,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--strict", action="store_true", help="fail a parse that quarantines anything")
     parser.add_argument("--read-xls", action="store_true", help="decode .xls files with xlrd, which executors need")
     parser.add_argument("--in-flight", type=int, default=MAX_IN_FLIGHT, help="requests at a time to each API")
+    parser.add_argument("--downloads", type=int, default=LiveFiles.lanes, help="file requests at a time")
+    parser.add_argument("--parsers", type=_imported_parsers, default=BUILT_IN, help="your Parsers, as module:NAME")
+    parser.add_argument("--horizon", type=datetime.fromisoformat, help="the earliest time that must stay answerable")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time to show (default: the run's)")
     return parser
 
 
@@ -97,7 +122,7 @@ def _transports(spark: SparkSession, options: argparse.Namespace) -> tuple[ApiTr
     if options.recorded:
         return recorded_transports(spark, options.data)
     keys = {source: os.environ.get(f"{source.upper()}_API_KEY", "") for source in API_SOURCES}
-    return LiveApi(keys, in_flight=options.in_flight), LiveFiles()
+    return LiveApi(keys, in_flight=options.in_flight), LiveFiles(lanes=options.downloads)
 
 
 def _database() -> Database:
@@ -109,12 +134,13 @@ def _database() -> Database:
 
 
 def _run_stage(warehouse: Warehouse, options: argparse.Namespace, run: Run) -> None:
-    reading = {"xls_reader": read_xls} if options.read_xls and options.stage != "fetch" else {}
+    reading = {"parsers": options.parsers, "xls_reader": read_xls if options.read_xls else None}
     match options.stage:
         case "list":
             _print(list_indicators(run.selection.of_catalog(_catalog(warehouse, options, run))))
-        case "fetch" | "all" | "nightly":
-            job = {"fetch": ingest, "all": refresh, "nightly": nightly}[options.stage]
+        case "fetch" | "all" | "nightly" | "daily":
+            jobs = {"nightly": nightly, "daily": daily_run}
+            job = jobs.get(options.stage, partial(refresh, stage=options.stage))
             job(warehouse, _catalog(warehouse, options, run), *_transports(warehouse.spark, options), run, **reading)
             _print(warehouse.table("run_summary").read_tagged(run.id).orderBy("run_date", "source"))
         case "parse":
@@ -125,6 +151,25 @@ def _run_stage(warehouse: Warehouse, options: argparse.Namespace, run: Run) -> N
             transform.rebuild_mart(warehouse, options.extended)
         case "test":
             _print(transform.run_mart_tests(warehouse, options.extended))
+        case "sync":
+            transform.refresh_mart(warehouse)
+        case "backfill":
+            _print(repair.backfill(warehouse, run, **reading).groupBy("action").count().orderBy("action"))
+        case "relabel":
+            changes = repair.relabel(warehouse, _catalog(warehouse, options, run), run)
+            _print(changes.groupBy("changed").count().orderBy("changed"))
+        case "trial":
+            _print(repair.try_parsers(warehouse, run, options.parsers).groupBy("verdict").count().orderBy("verdict"))
+        case "archive":
+            archive_vintages(warehouse, options.horizon)
+        case "compact":
+            for name in KEYED_TABLES:
+                warehouse.table(name).fold()
+        case "history":
+            given = (read_table(warehouse.spark, options.data, f"staging_{name}") for name in ("indicators", "loads"))
+            transform.rebuild_mart_history(warehouse, *given, run)
+        case "show":
+            _print(run.selection.of_store(transform.mart_as_of(warehouse, options.as_of or run.at)))
         case "publish" if options.extended:
             deliver.publish_mart(warehouse.read("extended_mart"), _database(), key=run.policy.staging_key)
         case "publish":
@@ -137,6 +182,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if options.recorded and not options.data:
         parser.error("--recorded needs --data")
+    if options.stage == "history" and not options.data:
+        parser.error("history needs --data")
+    if options.stage == "archive" and (not options.horizon or options.country or options.sources):
+        parser.error("archive needs --horizon, and works on all countries and sources")
     if options.dry_run and options.stage == "publish":
         parser.error("publish has no dry run")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

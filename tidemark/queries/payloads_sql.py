@@ -47,6 +47,7 @@ FROM ({ENVELOPES})
 """
 
 # Every point of every valid payload, read by the rules of its route.
+_VALUE_TEXT = "item ->> if(source = 'bea', 'DataValue', 'value')"
 _POINTS = rf"""
 WITH bodies AS (
     SELECT id AS raw_id, source, freq, code_name, source || '/' || freq AS route, CASE source
@@ -56,7 +57,7 @@ WITH bodies AS (
     FROM ({ENVELOPES})
     WHERE id IN (SELECT raw_id FROM ({PAYLOAD_VALIDATE}) WHERE valid) AND (route != 'bea/M' OR code_name IS NOT NULL)
 ), texts AS (
-    SELECT *, item ->> if(source = 'bea', 'DataValue', 'value') AS text, CASE source
+    SELECT *, {_VALUE_TEXT} AS text, CASE source
         WHEN 'bls' THEN (item ->> 'year') || '/' || (item ->> 'period')
         WHEN 'fred' THEN item ->> 'date'
         ELSE item ->> 'TimePeriod' END AS period
@@ -88,12 +89,23 @@ FROM texts
 _BUILT_IN_ROUTES = "('bls/monthly', 'fred/monthly', 'fred/weekly', 'bea/M', 'bea/QSA')"
 ROUTED_POINTS = f"SELECT * FROM ({_POINTS}) WHERE route IN {_BUILT_IN_ROUTES}"
 
-API_PARSE_DISPATCH = f"""
-SELECT raw_id, pos, source, freq AS frequency, date, value,
-    nullif(array_to_string([note.code || ':' || note.text FOR note IN notes], '|'), '') AS footnotes
-FROM ({ROUTED_POINTS})
-WHERE class = 'parsed'
-"""
+
+def _observations(points: str) -> str:
+    return f"""
+    SELECT raw_id, pos, source, freq AS frequency, date, value,
+        nullif(array_to_string([note.code || ':' || note.text FOR note IN notes], '|'), '') AS footnotes
+    FROM ({points})
+    WHERE class = 'parsed'
+    """
+
+
+API_PARSE_DISPATCH = _observations(ROUTED_POINTS)
+
+# The same with two further routes, and with thousands separators and the typographic minus understood.
+OBSERVATIONS_OF_FURTHER_ROUTES = _observations(
+    f"FROM ({_POINTS}) WHERE route IN {_BUILT_IN_ROUTES} OR route IN ('fred/quarterly', 'bls/annual')"
+)
+LENIENT_OBSERVATIONS = _observations(ROUTED_POINTS.replace(_VALUE_TEXT, f"translate({_VALUE_TEXT}, '−,', '-')"))
 
 PARSE_BLS_MONTHLY = f"SELECT raw_id, pos, date, value, footnotes FROM ({API_PARSE_DISPATCH}) WHERE source = 'bls'"
 

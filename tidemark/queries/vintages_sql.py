@@ -33,6 +33,15 @@ WHERE if(store = 'api', vintage_id IN (SELECT raw_id FROM ({LATEST_API_VINTAGE})
     AND source || code_name || indicator || country || category || frequency || calc || description IS NOT NULL
 """
 
+BACKFILL_CANDIDATES_FROM_CELLS = f"""
+{_WITH_VINTAGES}
+SELECT * RENAME (code_name AS code, calc AS method), year(date)::INTEGER AS year
+FROM observed
+WHERE source || code_name || indicator || country || category || frequency || calc || description IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY date, source, code_name, country, frequency ORDER BY (load_at, store, vintage_id) DESC) = 1
+"""
+
 _WITH_POINTS = f"""
 {_WITH_VINTAGES}, points AS (
     SELECT 'api' AS store, raw_id AS vintage_id, pos, period, text, date, value, class FROM ({ROUTED_POINTS})
