@@ -6,12 +6,61 @@ import pytest
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.llm.made_up import corpus_duckdb, frame, odd_rows, prose, text, with_clashing_columns
 from tidemark.llm import queries, queries_sql
-from tidemark.llm.covariance import RobustScatter, chi_square_quantile
+from tidemark.llm.covariance import RobustScatter, chi_square_cdf, chi_square_quantile
 from tidemark.llm.quality_rules import QualityRules, document_statistics
 
 DOCS = "doc_id bigint, text string, lang string, source string"
 
 
+def listing(seed):
+    return " ".join(f"{word} |" for word in prose(seed, random.Random(seed).randint(60, 200)))
+
+
+def plain_distances(points, noise, language):
+    """The regularised estimate of one cohort, with every point sorted by its distance in each step."""
+    low, centre, high = np.quantile(language, [0.25, 0.5, 0.75], axis=0)
+    trust, pooled = len(points) / (len(points) + 5), np.vstack([points, [centre] * 5])
+    ridge = np.diag((1 - trust) * ((high - low) / 1.349) ** 2 + noise)
+
+    def squared(mean, covariance):
+        return ((pooled - mean) @ np.linalg.inv(covariance) * (pooled - mean)).sum(axis=1)
+
+    def estimate(weights, share):
+        widening = share / chi_square_cdf(chi_square_quantile(share, 5), 7)
+        return np.average(pooled, 0, weights), trust * widening * np.cov(pooled.T, aweights=weights, ddof=0) + ridge
+
+    low, median, high = np.quantile(pooled, [0.25, 0.5, 0.75], axis=0)
+    models = [(pooled.mean(0), np.diag(pooled.var(0)) + ridge), (median, np.diag(((high - low) / 1.349) ** 2) + ridge)]
+    for _ in range(30):
+        models = [estimate((0.75 * len(pooled) - squared(*m).argsort().argsort()).clip(0, 1), 0.75) for m in models]
+    model = min(models, key=lambda model: np.linalg.det(model[1]))
+    for _ in range(2):
+        model = estimate(1.0 * (squared(*model) <= chi_square_quantile(0.975, 5)), 0.975)
+    return np.sqrt(squared(*model))[: len(points)]
+
+
+def test_distances_agree_with_plain_python_and_take_no_step_with_the_size_of_a_source(spark):
+    rows = []
+    for source, size in enumerate([1, 3, 8, 20, 400, 49, 50]):
+        for seed in range(size):
+            is_listing = size in (49, 50) or seed % 10 == 7
+            whole = listing(seed) if is_listing else text(seed + size, random.Random(seed + size).randint(60, 400))
+            rows.append((len(rows), whole, "en", str(source)))
+    judged = QualityRules().judge(frame(spark, rows, DOCS)).toPandas()
+    judged = judged.drop_duplicates(["source", "n_words", "word_chars", "n_symbols", "n_repeat_words"])
+
+    def points(rows):
+        shares = rows.n_symbols / rows.word_chars, rows.n_dup_lines / rows.n_lines, rows.n_repeat_words / rows.n_words
+        return np.column_stack([*np.log([rows.n_words, rows.word_chars / rows.n_words]), *np.sqrt(shares)])
+
+    for _, own in judged.groupby("source"):
+        noise = 1 / own.n_words, 1 / own.word_chars, 0.25 / own.word_chars, 0.25 / own.n_lines, 1.5 / own.n_words
+        wanted = plain_distances(points(own), np.mean(noise, axis=1), points(judged))
+        assert own.distance.to_numpy() == pytest.approx(wanted, rel=0.03, abs=0.03)
+        assert own.kept.tolist() == (wanted**2 <= chi_square_quantile(0.9999, 5)).tolist()
+    assert judged[judged.source.isin(["5", "6"])].kept.all() and not judged.kept.all()
+
+
 def test_the_query_agrees_with_sql_and_keeps_good_documents(spark, data_dir):
     verdicts = queries.quality_outliers(spark, data_dir)
     wanted = run_sql(corpus_duckdb(data_dir), queries_sql.DOCUMENT_STATISTICS)
@@ -42,30 +91,29 @@ def test_a_cluster_of_outliers_does_not_move_the_estimate(spark):
         points = np.vstack([draw.multivariate_normal([0, 0], covariance, 4000), draw.normal([4, -4], 0.3, (1000, 2))])
         rows += [(cohort, point.tolist()) for point in points + centre]
     points = frame(spark, [*rows, (2, [1.0, 1.0])], "cohort int, point array<double>")
-    models = dict(RobustScatter([0.01, 0.01]).fit(points, least_points=10).collect())
+    arrays = ", ".join(f"{name} array<double>" for name in ("centre", "spread", "noise"))
+    priors = frame(spark, [(cohort, [0.0] * 2, [1.0] * 2, [1e-4] * 2) for cohort in range(3)], f"cohort int, {arrays}")
+    models = dict(RobustScatter(2).fit(points, priors).collect())
+    assert models.pop(2).centre == pytest.approx([1 / 3, 1 / 3])
     assert [models[0].centre, models[1].centre] == pytest.approx(np.array([[0, 0], [50, -20]]), abs=0.08)
     for model in models.values():
         assert np.linalg.inv(np.reshape(model.precision, (2, 2))) == pytest.approx(covariance, abs=0.1)
-    assert 2 not in models
 
 
 def test_documents_are_judged_against_their_own_source(spark):
-    def listing(seed):
-        return " ".join(f"{word} |" for word in prose(seed, random.Random(seed).randint(60, 200)))
-
     rows = [(seed, text(seed, random.Random(seed).randint(60, 400)), "en", "news") for seed in range(120)]
     rows += [(seed, listing(seed), "en", "tables") for seed in range(200, 225)]
     rows += [(seed, text(0, 55), "en", "news") for seed in range(300, 500)]
     rows += [(600, listing(600), "en", "news"), (601, text(601, 200), "en", "tables")]
     rows += [(602, listing(602), "en", "rare"), (603, text(603, 200), "en", "rare"), (604, listing(604), "xx", "rare")]
-    rejected = QualityRules(least_cohort=20).judge(frame(spark, rows, DOCS)).where("NOT kept")
+    rejected = QualityRules().judge(frame(spark, rows, DOCS)).where("NOT kept")
     assert sorted(row.doc_id for row in rejected.collect()) == [600, 601, 602]
 
 
 def test_odd_rows_and_empty_tables(spark):
     docs = with_clashing_columns(frame(spark, [(*row, None, None) for row in odd_rows()], DOCS))
     sizes = [(doc_id, len((whole or "").encode().split())) for doc_id, whole in odd_rows()]
-    verdicts = QualityRules().judge(docs).select("doc_id", "n_words", "kept", "distance")
-    assert_same_rows(verdicts.collect(), [(doc_id, size, size >= 50, None) for doc_id, size in sizes])
-    assert QualityRules(least_cohort=1).judge(docs).where("NOT base_failed AND distance IS NULL").isEmpty()
+    verdicts = QualityRules().judge(docs).selectExpr("doc_id", "n_words", "kept", "distance IS NOT NULL")
+    # The very long text is far from its four peers of some seventy words.
+    assert_same_rows(verdicts.collect(), [(doc_id, size, 50 <= size < 100, size >= 50) for doc_id, size in sizes])
     assert QualityRules().judge(frame(spark, [], DOCS)).collect() == []

@@ -4,6 +4,10 @@ This is the concentration method of Rousseeuw and Van Driessen (1999). A step ke
 current estimate and takes their mean and covariance, which never raises the determinant. Each group is started
 from its mean and from its median, the lower determinant wins, and reweighting then takes in all but the outliers.
 
+The estimate is regularised, after Boudt, Rousseeuw, Vanduffel and Verdonck (2020), so that a group of any size has
+one. A prior counts as one point per dimension: its centre joins the group, where it is trimmed like any other point,
+and the covariance leans towards its spread by that share of the weight, which fades as the group grows.
+
 No group is sorted or gathered. A step sums moments by narrow bins of distance, before the shuffle, and then takes
 whole bins from the nearest outwards and a share of the last. Ties in distance are thereby weighted alike.
 """
@@ -11,7 +15,6 @@ whole bins from the nearest outwards and a share of the last. Ties in distance a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement, product
@@ -24,6 +27,7 @@ from tidemark.operators.ordering import first_per_key
 from tidemark.session import pin_as_table
 
 _BINS_PER_DOUBLING = 32
+_GRID_STEPS = 256
 _REWEIGHTED_SHARE = 0.975
 _QUARTILE_RANGE = 1.349
 
@@ -46,98 +50,110 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 @dataclass(frozen=True)
 class RobustScatter:
-    """Fits `point` arrays by `cohort`, on the tightest `support` share of each cohort.
+    """Fits `point` arrays of `size` numbers by `cohort`, on the tightest `support` share of each cohort.
 
-    `floors` has a standard deviation for each dimension, which is added to the estimate. It keeps the covariance
-    invertible where most points agree exactly. A start stops once its determinant falls by less than `tolerance`.
+    A start stops once the logarithm of its determinant falls by less than `tolerance`.
     """
 
-    floors: Sequence[float]
+    size: int
     support: float = 0.75
     tolerance: float = 0.01
 
-    @property
-    def _size(self) -> int:
-        return len(self.floors)
-
     @property
     def _pairs(self) -> list[tuple[int, int]]:
-        return list(combinations_with_replacement(range(self._size), 2))
+        return list(combinations_with_replacement(range(self.size), 2))
 
     def squared_distance(self, model: str = "model") -> str:
         """The squared Mahalanobis distance of `point` from a model."""
-        gaps = [f"(point[{i}] - {model}.centre[{i}])" for i in range(self._size)]
+        gaps = [f"(point[{i}] - {model}.centre[{i}])" for i in range(self.size)]
         return " + ".join(
-            f"{1 + (i != j)} * {model}.precision[{i * self._size + j}] * {gaps[i]} * {gaps[j]}" for i, j in self._pairs
+            f"{1 + (i != j)} * {model}.precision[{i * self.size + j}] * {gaps[i]} * {gaps[j]}" for i, j in self._pairs
+        )
+
+    def summarise(self, points: DataFrame, by: str, weight: str = "1") -> DataFrame:
+        """For each group, the median of each dimension as its `centre`, and a variance from the quartiles as `spread`.
+
+        Its `mean` and `variance` are the classical ones. Quartiles are taken on a grid, which bounds their state.
+        """
+
+        def each(expression: str) -> str:
+            return f"array({', '.join(expression.format(x=f'point[{i}]') for i in range(self.size))})"
+
+        mean, squares = (f"sum({weight} * {power}) / sum({weight})" for power in ("{x}", "{x} * {x}"))
+        quartiles = f"percentile(rint({{x}} * {_GRID_STEPS}) / {_GRID_STEPS}, array(0.25, 0.5, 0.75), {weight})"
+        summaries = {"mean": mean, "variance": f"{squares} - pow({mean}, 2)", "quartiles": quartiles}
+        return (
+            points.groupBy(by)
+            .agg(*exprs(*(f"{each(summary)} AS {name}" for name, summary in summaries.items())))
+            .selectExpr(
+                "* EXCEPT (quartiles)",
+                "transform(quartiles, q -> q[1]) AS centre",
+                f"transform(quartiles, q -> pow((q[2] - q[0]) / {_QUARTILE_RANGE}, 2)) AS spread",
+            )
         )
 
-    def fit(self, points: DataFrame, least_points: int) -> DataFrame:
-        """A `model` with a `centre` and a flat `precision` matrix for each cohort of `least_points` or more.
+    def fit(self, points: DataFrame, priors: DataFrame) -> DataFrame:
+        """A `model` with a `centre` and a flat `precision` matrix for every cohort.
 
-        `points` is read once per step, so it should be a stored table.
+        `priors` has each cohort's `centre` and `spread`, and the positive variances of its measuring `noise`. Those
+        are added to every estimate, which keeps it invertible where most points agree exactly.
         """
+        priors = pin_as_table(
+            priors.join(points.groupBy("cohort").count(), "cohort")
+            .selectExpr("*", f"count / (count + {self.size}) AS trust")
+            .selectExpr("cohort", "centre", "trust", "zip_with(spread, noise, (s, n) -> (1 - trust) * s + n) AS ridge")
+        )
+        points = points.selectExpr("cohort", "point", "1 AS mass").union(
+            priors.selectExpr("cohort", "centre", str(self.size))
+        )
+        priors = priors.drop("centre")
         fits = ["cohort", "start"]
         nearer = f"coalesce(sum(n) {over(fits, 'bin', EARLIER_ROWS)}, 0)"
         in_support = f"least(greatest(({self.support}D * sum(n) {over(fits)} - {nearer}) / n, 0), 1)"
         is_settled = f"previous - model.log_determinant < {self.tolerance}"
 
-        moving, settled = pin_as_table(self._starts(points, least_points)), []
+        moving, settled = pin_as_table(self._starts(points, priors)), []
         while not settled or not moving.isEmpty():
-            stepped = pin_as_table(self._step(points, moving, in_support, self.support))
+            stepped = pin_as_table(self._step(points, priors, moving, in_support, self.support))
             settled.append(stepped.where(is_settled))
             moving = stepped.where(f"NOT {is_settled}")
 
         best = first_per_key(reduce(DataFrame.union, settled), ["cohort"], "model.log_determinant, start")
-        cutoff = self._bin(f"{chi_square_quantile(_REWEIGHTED_SHARE, self._size)}D")
+        cutoff = self._bin(f"{chi_square_quantile(_REWEIGHTED_SHARE, self.size)}D")
         # Outliers make the raw estimate too wide, and so the first cut too generous. The second is unbiased.
         for _ in range(2):
-            best = pin_as_table(self._step(points, best, f"IF(bin <= {cutoff}, 1D, 0D)", _REWEIGHTED_SHARE))
+            best = pin_as_table(self._step(points, priors, best, f"IF(bin <= {cutoff}, 1D, 0D)", _REWEIGHTED_SHARE))
         return best.select("cohort", "model")
 
     @staticmethod
     def _bin(squared_distance: str) -> str:
         return f"floor({_BINS_PER_DOUBLING} * log2(1 + {squared_distance}))"
 
-    def _starts(self, points: DataFrame, least_points: int) -> DataFrame:
-        """Two diagonal models per cohort. Quartiles are taken on a grid, which bounds their aggregation state."""
+    def _starts(self, points: DataFrame, priors: DataFrame) -> DataFrame:
+        """Two diagonal models per cohort."""
 
         def diagonal(centre: str, variance: str) -> str:
-            precision = (
-                f"1 / ({variance.format(i=i)} + {self.floors[i] ** 2}D)" if i == j else "0D"
-                for i, j in product(range(self._size), repeat=2)
-            )
-            centres = ", ".join(centre.format(i=i) for i in range(self._size))
-            return (
-                f"struct(array({centres}) AS centre, array({', '.join(precision)}) AS precision, "
-                "double('inf') AS log_determinant)"
-            )
+            cells = product(range(self.size), repeat=2)
+            precision = ", ".join(f"1 / ({variance}[{i}] + ridge[{i}])" if i == j else "0D" for i, j in cells)
+            return f"struct({centre} AS centre, array({precision}) AS precision, double('inf') AS log_determinant)"
 
-        summaries = []
-        for i, floor in enumerate(self.floors):
-            on_grid = f"rint(point[{i}] / {floor / 4}D) * {floor / 4}D"
-            summaries += [f"avg(point[{i}]) AS mean{i}", f"var_pop(point[{i}]) AS variance{i}"]
-            summaries += [f"percentile({on_grid}, array(0.25, 0.5, 0.75)) AS quartiles{i}"]
-        classical = diagonal("mean{i}", "variance{i}")
-        robust = diagonal("quartiles{i}[1]", f"pow((quartiles{{i}}[2] - quartiles{{i}}[0]) / {_QUARTILE_RANGE}, 2)")
-        return (
-            points.groupBy("cohort")
-            .agg(*exprs("count(*) AS n", *summaries))
-            .where(f"n >= {least_points}")
-            .selectExpr("cohort", f"posexplode(array({classical}, {robust})) AS (start, model)")
-        )
+        models = f"array({diagonal('mean', 'variance')}, {diagonal('centre', 'spread')})"
+        summaries = self.summarise(points, "cohort", "mass").join(priors, "cohort")
+        return summaries.selectExpr("cohort", f"posexplode({models}) AS (start, model)")
 
-    def _step(self, points: DataFrame, models: DataFrame, weight: str, share: float) -> DataFrame:
+    def _step(self, points: DataFrame, priors: DataFrame, models: DataFrame, weight: str, share: float) -> DataFrame:
         """New models from the distance bins under these weights, which hold about `share` of normal data."""
-        moments = {"n": "1L"}
-        moments |= {f"sum{i}": f"point[{i}]" for i in range(self._size)}
-        moments |= {f"sum{i}_{j}": f"point[{i}] * point[{j}]" for i, j in self._pairs}
+        moments = {"n": "mass"}
+        moments |= {f"sum{i}": f"mass * point[{i}]" for i in range(self.size)}
+        moments |= {f"sum{i}_{j}": f"mass * point[{i}] * point[{j}]" for i, j in self._pairs}
         # The inner part of a normal distribution is narrower than the whole, by this factor.
-        widening = share / chi_square_cdf(chi_square_quantile(share, self._size), self._size + 2)
+        widening = share / chi_square_cdf(chi_square_quantile(share, self.size), self.size + 2)
         covariance = (
-            f"{widening}D * (sum{min(i, j)}_{max(i, j)} - sum{i} * sum{j} / n) / n + {(i == j) * self.floors[i] ** 2}D"
-            for i, j in product(range(self._size), repeat=2)
+            f"trust * {widening}D * (sum{min(i, j)}_{max(i, j)} - sum{i} * sum{j} / n) / n"
+            + f" + ridge[{i}]" * (i == j)
+            for i, j in product(range(self.size), repeat=2)
         )
-        centre = ", ".join(f"sum{i} / n" for i in range(self._size))
+        centre = ", ".join(f"sum{i} / n" for i in range(self.size))
         return (
             lookup(points, models.select("cohort", "start", "model"), "cohort")
             .selectExpr("*", f"{self._bin(self.squared_distance())} AS bin", "model.log_determinant AS previous")
@@ -146,6 +162,7 @@ class RobustScatter:
             .selectExpr("*", f"{weight} AS weight")
             .groupBy("cohort", "start", "previous")
             .agg(*exprs(*(f"sum(weight * {name}) AS {name}" for name in moments)))
+            .join(priors, "cohort")
             .selectExpr("*", f"explode(array({self._swept(', '.join(covariance))})) AS swept")
             .selectExpr(
                 "cohort",
@@ -158,7 +175,7 @@ class RobustScatter:
 
     def _swept(self, cells: str) -> str:
         """Sweep a symmetric matrix on every pivot. That leaves minus its inverse, and the pivots' product."""
-        size = self._size
+        size = self.size
         row, column, pivot = f"(at DIV {size})", f"(at % {size})", f"so_far.cells[k * {size + 1}]"
         cell = f"""CASE WHEN {row} = k AND {column} = k THEN -1 / {pivot}
             WHEN {row} = k OR {column} = k THEN cell / {pivot}

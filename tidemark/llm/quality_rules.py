@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import once, quoted
+from tidemark.functions.sql import exprs, once, quoted
 from tidemark.joins import lookup
 from tidemark.llm.corpus import DOC_ID, TEXT
 from tidemark.llm.covariance import RobustScatter, chi_square_quantile
@@ -19,13 +19,14 @@ WORD = quoted(r"[^\x20\x09-\x0D]+")
 SYMBOL = quoted(r"[#*$%&|<>]")
 REPEAT_WORDS = 3
 
-# The statistics, transformed to be roughly normal, each with the least standard deviation that it is given.
+# The statistics, transformed to be roughly normal, each with the variance that chance alone gives a Poisson count
+# under that transform. Repeated words come two windows at a time.
 DIMENSIONS = {
-    "ln(n_words)": 0.5,
-    "ln(word_chars / n_words)": 0.05,
-    "sqrt(n_symbols / word_chars)": 0.03,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.12,
+    "ln(n_words)": "1 / n_words",
+    "ln(word_chars / n_words)": "1 / word_chars",
+    "sqrt(n_symbols / word_chars)": "1 / (4 * word_chars)",
+    "sqrt(n_dup_lines / n_lines)": "1 / (4 * n_lines)",
+    "sqrt(n_repeat_words / n_words)": f"{2 * REPEAT_WORDS} / (4 * n_words)",
 }
 
 
@@ -88,34 +89,41 @@ class QualityRules:
     the tightest `support` share of the cohort, so the rest may be junk without hiding itself.
 
     Documents with equal statistics count once in a cohort, so copies can't pull the estimate towards themselves.
-    A cohort of fewer than `least_cohort` is replaced by the whole language, and where that is too small as well,
-    only the base rules apply. A null language or source is a value like any other.
+    Every cohort has an estimate of its own, which leans on its language's medians and quartiles as on five further
+    documents. So a source of one or two is held to its language, and one of dozens to itself, with no step between.
+    A null language or source is a value like any other.
     """
 
     least_words: int = 50
     repeat_percent: int = 50
     confidence: float = 0.9999
     support: float = 0.75
-    least_cohort: int = 50
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """`document_statistics` with `base_failed`, `kept`, and the `distance`, which is null where none is taken."""
-        scatter = RobustScatter(list(DIMENSIONS.values()), self.support)
+        """`document_statistics` with `base_failed`, `kept`, and the `distance`, which is null if the former is true."""
+        scatter = RobustScatter(len(DIMENSIONS), self.support)
         failed = f"n_words < {max(self.least_words, 1)} OR 100 * n_repeat_words > {self.repeat_percent} * n_words"
         measured = pin_as_table(document_statistics(docs).selectExpr("*", f"{failed} AS base_failed"))
         rows = measured.selectExpr(
             "*",
             f"IF(base_failed, NULL, array({', '.join(DIMENSIONS)})) AS point",
-            "xxhash64(to_json(array(lang, source))) AS own_cohort",
-            "xxhash64(to_json(array(lang))) AS wider_cohort",
+            "xxhash64(to_json(array(lang, source))) AS cohort",
+            "xxhash64(to_json(array(lang))) AS language",
+        )
+        noises = {f"noise{at}": variance for at, variance in enumerate(DIMENSIONS.values())}
+        points = pin_as_table(
+            rows.where("NOT base_failed")
+            .groupBy("language", "cohort", "point")
+            .agg(*exprs(*(f"max({variance}) AS {name}" for name, variance in noises.items())))
+        )
+        priors = (
+            points.groupBy("language", "cohort")
+            .agg(*exprs(f"array({', '.join(f'avg({name})' for name in noises)}) AS noise"))
+            .transform(lookup, scatter.summarise(points, "language"), "language")
         )
-        points = rows.where("NOT base_failed").selectExpr("explode(array(own_cohort, wider_cohort)) AS cohort", "point")
-        models = scatter.fit(pin_as_table(points.distinct()), self.least_cohort)
         cutoff = chi_square_quantile(self.confidence, len(DIMENSIONS))
         return (
-            lookup(rows, models.toDF("own_cohort", "own"), "own_cohort", "left")
-            .transform(lookup, models.toDF("wider_cohort", "wider"), "wider_cohort", "left")
-            .selectExpr("*", "coalesce(own, wider) AS model")
+            lookup(rows, scatter.fit(points, priors), "cohort", "left")
             .selectExpr("*", f"{scatter.squared_distance()} AS squared")
             .selectExpr(
                 *measured.columns,
