@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -17,17 +18,18 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format(a="Alice", b="Bob", again="Alice", n="12", m="3", unit="kg")
 SHORT = "What is the capital of Zembla?"
+CHINESE = "小明在市场上买了五斤面粉回家的路上送给邻居两斤请问他还剩多少"
 CASES = {
-    "verbatim": (ORIGINAL, (True, False, [1])),
-    "upper case": (ORIGINAL.upper(), (True, False, [1])),
-    "other spacing": (ORIGINAL.replace(" ", " ,\n "), (True, False, [1])),
-    "half of it": (" ".join(ORIGINAL.split()[:16]), (True, False, [1])),
-    "a word added": (ORIGINAL.replace("the market", "the busy market"), (True, False, [1])),
+    "verbatim": (ORIGINAL, (True, False, [1, 6])),
+    "upper case": (ORIGINAL.upper(), (True, False, [1, 6])),
+    "other spacing": (ORIGINAL.replace(" ", " ,\n "), (True, False, [1, 6])),
+    "half of it": (" ".join(ORIGINAL.split()[:16]), (True, False, [1, 6])),
+    "a word added": (ORIGINAL.replace("the market", "the busy market"), (True, False, [1, 6])),
     "new values": (
         QUESTION.format(a="Mary Ann", b="Émile", again="Mary Ann", n="1,250.5", m="twenty-two", unit="pounds"),
-        (True, True, [1]),
+        (True, True, [1, 6]),
     ),
-    "names swapped": (QUESTION.format(a="Bob", b="Alice", again="Bob", n="7", m="7", unit="g"), (True, True, [1])),
+    "names swapped": (QUESTION.format(a="Bob", b="Alice", again="Bob", n="7", m="7", unit="g"), (True, True, [1, 6])),
     "a stranger in the question": (
         QUESTION.format(a="Carol", b="Dan", again="Erin", n="9", m="2", unit="lbs").replace("Dan?", "Frank?"),
         (False, False, []),
@@ -36,13 +38,20 @@ CASES = {
     "a short item": (SHORT, (True, False, [2])),
     "a short item about another place": ("What is the capital of New Ruritania? and", (True, True, [2])),
     "part of a short item": ("What is the capital", (False, False, [])),
-    "an item too short to count": ("yes it is", (False, False, [])),
+    "an item of three words": ("yes it is", (True, False, [3])),
+    "an item that is half of another": (text(71, 15), (True, False, [7, 8])),
+    "a Chinese item inside a sentence": (f"他问道{CHINESE}然后走了", (True, False, [9])),
+    "an item of little but slots": ("Convert 80 grams to oz", (True, True, [10])),
+    "other numbers than an item of numbers alone": ("3 + 4", (False, False, [])),
+    "the same eight words twice": (f"{text(70, 8)} {text(70, 8)}", (False, False, [])),
+    "eight words each of two items": (f"{text(70, 8)} of flour at the market and gave 3", (False, False, [])),
 }
 
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    return frame(spark, [(1, ORIGINAL), (2, SHORT), (3, "Yes it is"), (4, None), (5, ""), (6, ORIGINAL)], ITEMS)
+    items = [ORIGINAL, SHORT, "Yes it is", None, "", ORIGINAL, f"{text(70, 15)} {text(71, 15)}", text(71, 15), CHINESE]
+    return frame(spark, enumerate([*items, "Convert 5 km to miles", "12 + 7"], 1), ITEMS)
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +81,20 @@ def test_the_query_agrees_with_a_plain_search(spark, data_dir):
     assert_same_rows(queries.benchmark_leaks(spark, data_dir).select("doc_id", "item_ids").collect(), wanted)
 
 
+def test_new_parameters_agree_with_a_plain_search_by_patterns(spark):
+    draw, names = random.Random(4), ["Ann", "Bo Li", "Cy", "Dee", "Eve"]
+    forms = [f"{{0}} {text(n, 4)} {{2}} kg {text(n + 50, 3)} {{1}} {text(n + 99, 3)} {{0}}" for n in range(20)]
+    items = [(n, form.format("Max", "Zoe", 7)) for n, form in enumerate(forms)]
+    patterns = [re.compile(form.format(*[r"[A-Z]\w+( [A-Z]\w+)?"] * 2, r"\d+")) for form in forms]
+    rows = []
+    for doc_id in range(200):
+        filled = [form.format(*draw.sample(names, 2), draw.randrange(99)).split() for form in draw.sample(forms, 2)]
+        rows.append((doc_id, " or ".join(" ".join(words[: draw.choice([9, None])]) for words in filled)))
+    wanted = [(doc_id, [n for n, pattern in enumerate(patterns) if pattern.search(whole)]) for doc_id, whole in rows]
+    found = Decontaminator().report(frame(spark, rows), frame(spark, items, ITEMS))
+    assert_same_rows(found.select("doc_id", "item_ids").collect(), wanted)
+
+
 def test_items_that_share_their_opening_are_each_found(spark):
     items = [(item_id, f"{text(0, 10)} {text(item_id, 5)}") for item_id in range(1, 60)]
     docs = frame(spark, [*items, (60, text(0, 10))])

@@ -1,12 +1,13 @@
 """Find benchmark items in documents, also where their numbers, names or units were changed.
 
-Documents and items are read as templates, and their windows of tokens are hash-joined. Neighbouring matches make
-a passage. A passage counts if it is long enough and fills the item's slots consistently: what the item repeats the
-document repeats too, and names that differ in the item differ in the document. Both sides are also read literally,
-which finds copies in another letter case.
+Documents and items are read as templates, and their windows of tokens are hash-joined. Matches that follow each
+other in both the document and one item make a passage. It counts if it is long enough and fills the item's slots
+consistently: what the item repeats the document repeats too, and names that differ in the item differ in the document.
+Both sides are also read literally, which finds copies in another letter case.
 
 A Bloom filter of bounded size drops nearly all document windows in the scan, so the join sees little but matches.
-A window that many items share is indexed once, so a match doesn't multiply by the items.
+Items that read alike form one *class*. A window meets its classes only where the document has enough matches in a row
+for a passage, so an opening that many items share doesn't multiply by the items.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, over
+from tidemark.functions.sql import EARLIER_ROWS, exprs, over
 from tidemark.joins import lookup
 from tidemark.llm import templates
 from tidemark.llm.arrays import owner_at, room, window_hashes
@@ -30,8 +31,9 @@ from tidemark.session import pin_as_table
 # The filter has one 64-bit word per indexed window, but between 1 MiB and 32 MiB. A fuller one only lets more through.
 _FILTER_WORDS = 1 << 17, 1 << 22
 
-# A template window with fewer ordinary words would match any table of figures.
-_LEAST_WORDS = 2
+# A template says something only if it has words, or else any table of figures would fit it: a part of an item needs
+# two in a window. A whole item needs none, but a size of six, in which a word counts double.
+_IS_SPECIFIC = "verbatim OR max(size + words) >= 6 AND (max(words) >= 2 OR {covered} = max(item_tokens))"
 
 _WINDOWS = f"""row_key {ROW_KEY_TYPE}, verbatim boolean, key bigint, place int, n_tokens int,
     start bigint, end bigint, kinds array<tinyint>, links array<int>"""
@@ -95,39 +97,47 @@ def _windows(
     return map_texts(rows.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), cut, _WINDOWS)
 
 
+def _stretches(rows: DataFrame, group: list[str], name: str, start: str, end: str, gap: int) -> DataFrame:
+    """Number the stretches of each group, within which the rows' intervals are at most `gap` apart."""
+    opened = rows.selectExpr("*", f"{start} > max({end}) {over(group, start, EARLIER_ROWS)} + {gap} AS opens")
+    return opened.selectExpr("* EXCEPT (opens)", f"count_if(opens) {over(group, start)} AS {name}")
+
+
 @dataclass(frozen=True)
 class Decontaminator:
     """Matches documents with a benchmark of `item_id` and `text`.
 
     Windows have `window` tokens, and matches at most `gap` tokens apart are one passage. A passage needs
-    `passage_tokens` tokens, or all of a shorter item, and over `consistency` of its slot checks must hold. Items
-    under `least_item_tokens`, null and empty ones among them, are no evidence and match nothing. A window that
-    several items share is credited to the smallest id. Items without an id count, but can't be listed.
+    `passage_tokens` tokens, or all of a shorter item, and over `consistency` of its slot checks must hold. Every
+    item that a passage fits is listed. An item of a single word is found wherever that word is, so give questions and
+    not bare answers. Null and empty items have no token and match nothing. Items without an id count, unlisted.
     """
 
     window: int = 8
     gap: int = 4
     passage_tokens: int = 13
-    least_item_tokens: int = 4
     consistency: float = 0.5
 
     def passages(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each leak's `row_key`, `start` and `end` in characters, `item_ids`, and whether it was read `verbatim`."""
-        in_order = over(["row_key", "verbatim"], "place, size", ROWS_SO_FAR)
-        reached = f"max(place + size) {over(['row_key', 'verbatim'], 'place, size', EARLIER_ROWS)}"
+        index, members = self._index(benchmark)
+        matches, chain = self._matches(docs, index), ["row_key", "verbatim", "item_class"]
+        along, diagonal = ("place", "place + size"), ("place - item_place",) * 2
+        for name, bounds in (("region", along), ("band", diagonal), ("passage", along)):
+            matches = _stretches(matches, chain, name, *bounds, self.gap)
+            chain = [*chain, name]
+        covered = "least(max(place + size) - min(place), max(item_place + size) - min(item_place))"
+        counts = f"{covered} >= min(needed) AND ({_IS_SPECIFIC.format(covered=covered)}) AS counts"
         return (
-            self._matches(docs, benchmark)
-            .selectExpr("*", f"place > {reached} + {self.gap} AS opens")
-            .selectExpr("*", f"count_if(opens) {in_order} AS passage")
-            .groupBy("row_key", "verbatim", "passage")
+            matches.groupBy(chain)
             .agg(
                 *exprs("min(start) AS start", "max(end) AS end", "min(place) AS first"),
-                *exprs("max(place + size) - min(place) >= min(needed) AS is_long"),
-                *exprs("sort_array(collect_set(item_id)) AS item_ids", "flatten(collect_list(checks)) AS checks"),
+                *exprs(counts, "flatten(collect_set(checks)) AS checks"),
             )
             .withColumn("checks", *exprs("filter(array_distinct(checks), check -> check.antecedent >= first)"))
             .selectExpr("*", "try_divide(size(filter(checks, check -> check.holds)), size(checks)) AS holding")
-            .where(f"is_long AND (holding IS NULL OR holding > {self.consistency})")
+            .where(f"counts AND (holding IS NULL OR holding > {self.consistency})")
+            .transform(lookup, members, "item_class")
             .select("row_key", "start", "end", "item_ids", "verbatim")
         )
 
@@ -157,33 +167,40 @@ class Decontaminator:
         leaking = pin_as_table(self.passages(docs, benchmark).select("row_key").distinct())
         return lookup(keyed(docs), leaking, "row_key", "left_anti").select("doc.*")
 
-    def _index(self, benchmark: DataFrame) -> DataFrame:
+    def _index(self, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every window of every `item_class`, and each class's `item_ids`. A short item is one window."""
+
         def is_wanted(reading: Reading, size: int, keys: np.ndarray) -> np.ndarray:
             counts = np.diff(reading.spans.offsets)
-            return np.repeat((np.minimum(counts, self.window) == size) & (counts >= self.least_item_tokens), counts)
+            return np.repeat(np.minimum(counts, self.window) == size, counts)
 
-        sizes = list(range(min(self.least_item_tokens, self.window), self.window + 1))
-        return (
-            _windows(benchmark.selectExpr("item_id AS doc_id", "text"), sizes, is_wanted)
-            .where(f"verbatim OR size(filter(kinds, kind -> kind = {WORD})) >= {_LEAST_WORDS}")
-            .groupBy("verbatim", "key", *exprs("links AS due"))
-            .agg(
-                *exprs("min(row_key.doc_id) AS item_id", "min(place) AS item_place"),
-                *exprs(f"least(min(n_tokens), {self.passage_tokens}) AS needed"),
-            )
+        items, item = benchmark.selectExpr("item_id AS doc_id", "text"), ["row_key", "verbatim"]
+        windows = pin_as_table(
+            _windows(items, list(range(1, self.window + 1)), is_wanted)
+            .distinct()
+            .selectExpr("*", f"bit_xor(xxhash64(verbatim, place, key, links)) {over(item)} AS item_class")
+        )
+        index = windows.selectExpr(
+            "item_class", "verbatim", "key", "links AS due", "place AS item_place", "n_tokens AS item_tokens",
+            f"least(n_tokens, {self.passage_tokens}) AS needed", f"size(filter(kinds, kind -> kind = {WORD})) AS words",
         )
+        members = windows.groupBy("item_class").agg(*exprs("sort_array(collect_set(row_key.doc_id)) AS item_ids"))
+        return pin_as_table(index.distinct()), members
 
-    def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Each document window that the benchmark has, beside the slot pattern that it fits best."""
-        index = pin_as_table(self._index(benchmark))
+    def _matches(self, docs: DataFrame, index: DataFrame) -> DataFrame:
+        """Each document window that may be part of a passage, beside each place at which a class of items has it."""
         count, sizes = index.selectExpr("count(*)", "collect_set(size(due))").first()
         bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, count))
         windows = _windows(docs, sizes or [self.window], lambda reading, size, keys: _may_hold(bloom.value, keys))
-        fit = "struct(size(filter(checks, check -> NOT check.holds)) AS broken, item_id, checks)"
+        key, reading = ["verbatim", "key"], ["row_key", "verbatim"]
+        run = over([*reading, "run"])
         return (
-            lookup(windows, index, ["verbatim", "key"])
-            .selectExpr("*", "size(links) AS size", f"{_CHECKS.format(gap=self.gap)} AS checks")
-            .groupBy("row_key", "verbatim", "place", "size", "start", "end")
-            .agg(*exprs(f"min({fit}) AS best", "min(needed) AS needed"))
-            .selectExpr("* EXCEPT (best)", "best.item_id", "best.checks")
+            lookup(windows, index.groupBy(key).agg(*exprs("min(needed) AS shortest")), key)
+            .distinct()
+            .selectExpr("*", "size(links) AS size")
+            .transform(_stretches, reading, "run", "place", "place + size", self.gap)
+            .selectExpr("*", f"max(place + size) {run} - min(place) {run} >= min(shortest) {run} AS is_long")
+            .where("is_long")
+            .transform(lookup, index, key)
+            .selectExpr("*", f"{_CHECKS.format(gap=self.gap)} AS checks")
         )

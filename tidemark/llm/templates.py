@@ -2,7 +2,7 @@
 
 "Ann buys 3 kg of tea" and "Tom Lee buys twelve pounds of tea" both read `<name> buys <number> <unit> of tea`.
 Punctuation and spacing are ignored. A token's kind depends on the token alone, so a passage has the same template
-wherever it stands.
+wherever it stands. In scripts that are written without spaces, every letter is a token.
 """
 
 from __future__ import annotations
@@ -37,6 +37,12 @@ OPENERS = """a after all an and are as at before but by calculate can choose com
     every explain find for from given how i if in is it let no of on select since so solve suppose that the then there
     these this those to was we were what when where which while who why with write you""".split()
 
+# The first and last code points of Thai and Lao, Myanmar, Khmer, kana and Han, and of further Han and kana blocks.
+UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+)
+
 _LISTED = {
     **dict.fromkeys(OPENERS, WORD),
     **dict.fromkeys(NUMBERS, NUMBER),
@@ -67,10 +73,22 @@ class Reading(NamedTuple):
         return links
 
 
+def _unspaced_letters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all characters of `UNSPACED`, and for each byte the number of its character among them."""
+    beyond_ascii = np.flatnonzero(texts.data >= 0x80)
+    encoded = texts.data[beyond_ascii]
+    points = np.frombuffer(encoded.tobytes().decode().encode("utf-32-le"), "<u4")
+    is_unspaced = np.searchsorted((np.array(UNSPACED) + [0, 1]).ravel(), points, "right") % 2 == 1
+    characters = np.cumsum(encoded >= 0xC0) - 1
+    return beyond_ascii[is_unspaced[characters]], characters[is_unspaced[characters]]
+
+
 def read(texts: Texts) -> tuple[Reading, Reading]:
     """The texts read literally, in any letter case, and as templates. Neighbouring slots of one kind are one slot."""
     classes = texts.classes()
     groups = translate(classes, _TOKEN_CLASSES)
+    places, characters = _unspaced_letters(texts)
+    groups[places] = np.where(groups[places] == LOWER, len(CLASSES) + characters % 2, groups[places])
     spans = runs(groups, texts.offsets)
     tokens = texts.take(spans.starts, spans.ends).dictionary_encode()
     codes = tokens.indices.to_numpy()
