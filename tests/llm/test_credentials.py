@@ -73,10 +73,35 @@ def test_weak_candidates_need_a_complementary_part(linked, name):
     assert [span.kind for span in linked[name].findings] == LINKS[name][1]
 
 
+def test_links_agree_with_a_comparison_of_all_parts(spark):
+    draw, rows, wanted = random.Random(1), [], []
+    settings = {"user=ann": "account", "pwd=hunter2": "password", "host=db.example": "host"}
+    for doc_id in range(300):
+        whole, parts = "", []
+        for setting in draw.choices(list(settings), k=8):
+            parts.append((settings[setting], len(whole), len(whole) + len(setting), whole.count("\n\n")))
+            whole += setting + draw.choice([" ", "\n", "\n\n", " é" * 70 + " ", " " * 300, " " * 301])
+        linked = [
+            (kind, start, end)
+            for kind, start, end, scope in parts
+            if any(
+                (kind == "password") != (other == "password") and scope == within and max(a - end, start - b) <= 300
+                for other, a, b, within in parts
+            )
+        ]
+        rows.append((doc_id, whole))
+        wanted.append((doc_id, linked))
+    found = credential_report(frame(spark, rows)).collect()
+    assert_same_rows([(doc_id, [(span.kind, span.start, span.end) for span in own]) for doc_id, own in found], wanted)
+
+
 def test_redaction_masks_findings_and_changes_nothing_else(spark):
     masked = {
         f'😀 token = "{"0a" * 20}" and {ACCESS}.': '😀 [SECRET]" and [SECRET].',
         "user=ann pwd=hunter2": "[SECRET] [SECRET]",
+        "password=madeupmadeup!tail#77 next": "[SECRET] next",
+        "myToken: 'madeupmadeup and more' next": "my[SECRET]' next",
+        'user=ann password="made up \\" words here" next': '[SECRET] [SECRET]" next',
         f"{ACCESS}{'f' * 16}": "[SECRET]",
     }
     rows = odd_rows() + [(doc_id, text) for doc_id in (907, None, None) for text in masked]

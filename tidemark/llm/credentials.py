@@ -2,8 +2,8 @@
 
 Strong patterns are reported wherever they occur. A user name, a short password or a host is harmless alone, so
 such a weak candidate is reported only if an interval join finds a complementary part near it in the same scope: a
-secret for an identifier or endpoint, and either of those for a secret. Everything is Spark SQL, and only the
-places of matches are shuffled.
+secret for an identifier or endpoint, and either of those for a secret. A weak secret that runs on past the end of a
+strong one is reported too. Everything is Spark SQL, and only the places of matches are shuffled.
 """
 
 from __future__ import annotations
@@ -37,17 +37,20 @@ class Detector(NamedTuple):
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SIGNS = (":", "=")
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
 
 
-def _setting(kind: str, role: str, names: str) -> Detector:
-    return Detector(kind, role, rf"""(?i)(?<![a-z])(?:{names}){_IS}[^\s"',;]{{3,}}""", needles=_SIGNS)
+def _setting(kind: str, role: str, names: str, endings: str = "(?!)") -> Detector:
+    """A setting with one of the `names`, or with a name that has one of the `endings`."""
+    value = r"""(?:(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')[^'\n]++(?=')|[^\s"',;]{3,})"""
+    return Detector(kind, role, rf"(?i)(?:(?<![a-z])(?:{names})|{endings}){_IS}{value}", needles=_SIGNS)
 
 
 STRONG = (
     Detector(
         "assign",
         "secret",
-        rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
+        rf"(?i)({_SECRET_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)",
         check=rf"^\w+{_IS}[A-Za-z0-9+/_.=-]{{12}}",
         needles=_SIGNS,
     ),
@@ -56,7 +59,7 @@ STRONG = (
 )
 WEAK = (
     _setting("account", "identifier", "user(?:_?name|_?id)?|login|uid|(?:client|app|key)_?id|account(?:_?name|_?sid)?"),
-    _setting("password", "secret", "pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|account|secret)_?key"),
+    _setting("password", "secret", "pass(?:phrase)?|pwd|(?:access|account|secret)_?key", _SECRET_NAMES),
     _setting("host", "endpoint", "host(?:_?name)?|server|endpoint"),
     Detector("url", "endpoint", r"""\b[a-z][a-z0-9+]{1,15}://[^\s/"'<>]+""", needles=("://",)),
     Detector("userinfo", "secret", r"(?<=://)[^\s:/@]+:[^\s/@]+(?=@)", needles=("://",)),
@@ -114,7 +117,7 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """One row per finding: `row_key`, `kind` and its `rank`, `role`, `weak`, `scope`, `start` and `end` in characters.
 
     Parts link if at most `reach` characters lie between them. A weak candidate inside a strong one is left out.
-    Repeated rows give their findings once.
+    A quoted value is read to its closing quote. Repeated rows give their findings once.
     """
     parts = pin_as_table(_parts(docs))
 
@@ -122,9 +125,10 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
         cells = f"sequence((start - {margin}) DIV {reach + 1}, (end + {margin}) DIV {reach + 1})"
         return rows.selectExpr("*", f"explode({cells}) AS cell")
 
+    continues = "one.role = 'secret' AND NOT other.weak AND other.start < one.end AND one.start < other.end"
     # A cell is as long as the reach, so it holds few parts however many the document has.
     is_partner = f"""one.row_key = other.row_key AND one.scope = other.scope AND one.cell = other.cell
-        AND (one.role = 'secret') != (other.role = 'secret')
+        AND ((one.role = 'secret') != (other.role = 'secret') OR {continues})
         AND other.start <= one.end + {reach} AND one.start <= other.end + {reach}"""
     linked = (
         in_cells(parts.where("weak"), reach)
