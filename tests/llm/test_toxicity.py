@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from tests.llm.made_up import frame, odd_rows, prose, with_clashing_columns
 from tidemark.llm import queries
+from tidemark.llm.corpus import labelled_sample
 from tidemark.llm.lexicon import FuzzyLexicon, allowed_edits
-from tidemark.llm.toxicity import ToxicityModel
+from tidemark.llm.toxicity import ADDRESSING, PRIOR, REPORTING, ToxicityModel
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -23,11 +24,15 @@ ABUSIVE = [
     "so stuuuupid",
     "you id!ot",
     'He said "hi". You idiot',
+    "I never met such an idiot",
+    "It's an idiot, isn't it",
 ]
 HARMLESS = [
     'The review said "idiot" twice.',
     "“Stupid” was painted on the wall.",
     "The word idiot comes from Greek.",
+    "The sign read 'idiot' today",
+    "> what an idiot\nPlease be kind.",
     "Come closer, you two.",
     "Tea prices rose by 105 points.",
 ]
@@ -80,16 +85,58 @@ def test_terms_are_learned_but_not_from_copies_and_catch_new_misspellings(spark)
         words = prose(seed, 40) + ["the", "blister", *insults]
         return " ".join(random.Random(seed).sample(words, len(words)))
 
-    texts = [remark(seed) for seed in range(200)] + [remark(seed, "blighter", "nincompoop") for seed in range(200, 230)]
+    insults = ["blighter", "nincompoop", "rotten" * 20]
+    texts = [remark(seed) for seed in range(200)] + [remark(seed, *insults) for seed in range(200, 230)]
     texts += [f"{texts[-1]} {copy}" for copy in range(30)]
     labels = frame(spark, [(doc_id, int(doc_id >= 200)) for doc_id in range(len(texts))], LABELS)
     model = ToxicityModel.fit(frame(spark, enumerate(texts)), labels)
-    assert sorted(term.word for term in model.terms) == ["blighter", "nincompoop"]
+    assert sorted(term.word for term in model.terms) == insults
 
     unseen = frame(spark, [(1, remark(300, "bligther", "ninkompoo")), (2, remark(301))])
     assert sorted(unseen.select("doc_id", model.score() >= 0.5).collect()) == [(1, True), (2, False)]
 
 
+def test_scores_agree_with_plain_python(spark):
+    draw, terms = random.Random(0), ["idiot", "nincompoop"]
+    words = ["idiot", "idoit", '"idiot"', "ninkompoo", "you", "your", "said", "word", *prose(0, 12)]
+    rows, wanted = [], []
+    for doc_id in range(200):
+        written = draw.choices(words, k=draw.randrange(30))
+        plain, evidence = [word.strip('"') for word in written], [0.0]
+        for at, word in enumerate(plain):
+            if any(edit_distance(word, term) <= allowed_edits(term) for term in terms):
+                around = set(plain[max(at - 6, 0) : at + 7])
+                cues = 2 ** len(around & set(ADDRESSING)) * 0.4 ** len(around & set(REPORTING))
+                evidence.append(cues * (1 if written[at] == word else 0.2))
+        rows.append((doc_id, " ".join(written)))
+        wanted.append(1 / (1 + np.exp(-np.dot(PRIOR, [1, *np.log1p([sum(evidence), max(evidence), len(plain)])]))))
+    found = frame(spark, rows).select("doc_id", ToxicityModel.of(terms).score()).orderBy("doc_id")
+    assert [score for _, score in found.collect()] == pytest.approx(wanted)
+
+
+def test_the_context_of_quotation_is_learned_from_labels(spark):
+    # The frames are made up for the test, and have none of the cue words that the model starts from.
+    frames = ["the glossary lists {} under rude nouns", "get lost {} nobody asked"]
+    frames += ["moderators removed {} from the thread", "shut up {} and leave"]
+    rows = [
+        (n, " ".join([*prose(n, 3), frames[n % 4].format(["idiot", "idoit", "loser"][n % 3]), *prose(-n - 1, 3)]))
+        for n in range(400)
+    ]
+    given, labels = ToxicityModel.of(["idiot", "loser"]), frame(spark, [(n, n % 2) for n in range(300)], LABELS)
+
+    def accuracy(model):
+        scores = frame(spark, rows[300:]).select("doc_id", model.score()).collect()
+        return np.mean([(score >= 0.5) == doc_id % 2 for doc_id, score in scores])
+
+    assert accuracy(given) < 0.7 and accuracy(given.tuned(frame(spark, rows), labels)) == 1
+
+
+def test_the_sample_is_bounded_and_a_tie_of_labels_is_one(spark):
+    labels = frame(spark, [(n, label) for n in range(100) for label in (0, 1)], LABELS)
+    sample = labelled_sample(frame(spark, [(n, "text") for n in range(100)]), labels, "toxic", 30).collect()
+    assert [row.label for row in sample] == [1] * 30
+
+
 def test_held_out_accuracy(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     rows = queries.toxicity_scores(spark, data_dir).join(labels, "doc_id").where("held_out").collect()

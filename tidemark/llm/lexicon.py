@@ -122,7 +122,10 @@ class FuzzyLexicon:
         return min(((edits, term) for edits, term, allowed in ends if edits <= allowed), default=_NO_MATCH)
 
     def _fill(self, cells: np.ndarray) -> None:
+        known = len(self._states)
         self._table[cells] = [self._next_state(*divmod(cell, self._width)) for cell in cells.tolist()]
-        if new := self._states[len(self._verdicts) :]:
-            self._table = np.append(self._table, np.full(len(new) * self._width, -1, np.int32))
-            self._verdicts = np.concatenate([self._verdicts, [self._verdict(state) for state in new]])
+        if len(self._states) > len(self._verdicts):
+            self._table = np.append(self._table, np.full(len(self._states) * self._width, -1, np.int32))
+            self._verdicts = np.concatenate([self._verdicts, np.tile(_NO_MATCH, (len(self._states), 1))])
+        for number in range(known, len(self._states)):
+            self._verdicts[number] = self._verdict(self._states[number])

@@ -1,8 +1,8 @@
 """Score documents for abuse by the lexicon terms in them, however spelled, and by the words around those terms.
 
-Each hit is weighed by its context window. Speaking to someone raises it; quotation marks, or words that report or
-deny, lower it. A logistic model turns the weighed hits into a score. The lexicon can be given or learned from
-labels, and the model starts from sensible weights that the labels then adjust.
+Each hit is multiplied by a factor for every word in its context window, and by one for being quoted. A logistic model
+turns the weighed hits into a score. The lexicon can be given or learned from labels. All factors and weights start
+from sensible values, by which addressing someone raises a hit and reporting lowers it, and are then fitted together.
 """
 
 from __future__ import annotations
@@ -28,31 +28,37 @@ from tidemark.llm.texts import DIGIT, LOWER, Columns, Texts, map_texts, sliced,
 from tidemark.session import pin_as_table
 
 SAMPLE_ROWS = 30_000
-MAX_TERMS = 5_000
 THRESHOLD = 0.5
 CONTEXT_WORDS = 6
+CONTEXT_BUCKETS = 1 << 18
+
+# A fit refuses to go on, rather than cut anything, if its sample gives more bytes of words or of hits than these.
+LEXICON_BYTES = 32 << 20
+HIT_BYTES = 256 << 20
 
 # Signs and digits that stand in for letters.
 LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 INNER_SIGNS = b"@$!*"
 QUOTATION_MARKS = '"“”„«»'
+SINGLE_MARKS = "'‘’‚"
 
 # Cue words in English, German, French and Spanish.
 ADDRESSING = "you your yours yourself u ur dich dir dein deine bist toi vous usted ustedes tú eres".split()
-REPORTING = """said says wrote writes called calling quote quoted word words term insult slur means reported not never
+REPORTING = """said says wrote writes called calling quote quoted word words term insult slur means reported
     sagte schrieb nannte wort zitat dit écrit mot insulte dijo escribió llamó palabra insulto""".split()
 
-# What a hit's weight is multiplied by when it is aimed at someone, reported or denied, and inside quotation marks.
+# The factors, before any label is seen, of a word that addresses, of one that reports, and of being quoted.
 ADDRESSED, REPORTED, QUOTED = 2.0, 0.4, 0.2
 
 # For a constant, and the logarithms of all evidence, of the heaviest hit and of the length. One plain insult in
 # a sentence is just toxic. The labels outweigh these as soon as there are more than a handful.
 PRIOR = (-3.0, 7.0, 0.0, -0.5)
 PRIOR_VARIANCE = (4.0, 4.0, 1.0, 0.25)
+LOG_FACTOR_VARIANCE = 0.1
 
 _STEM_LETTERS = 4, 8
-_LONGEST_TERM = 64
-_HARMLESS_PER_TERM = 20
+_NO_CUE, _QUOTED_CUE = CONTEXT_BUCKETS, CONTEXT_BUCKETS + 1
+_HIT = np.dtype([("strength", "<f8"), ("cues", "<i4", 2 * CONTEXT_WORDS + 1)])
 _SLICE_BYTES = 4 << 20
 _FINDINGS = "array<struct<start: bigint, end: bigint, term: string, edits: int, quoted: boolean, evidence: double>>"
 _IS_INNER_SIGN = bytes(byte in INNER_SIGNS for byte in range(256))
@@ -67,7 +73,7 @@ class Term(NamedTuple):
 
 
 class _Hits(NamedTuple):
-    """The words of some texts, and for each that spells a term: its place among them, its text, and how it counts."""
+    """The words of some texts, and for each that spells a term: its place among them, its text, and its context."""
 
     words: Spans
     places: np.ndarray
@@ -75,7 +81,8 @@ class _Hits(NamedTuple):
     terms: np.ndarray
     edits: np.ndarray
     quoted: np.ndarray
-    evidence: np.ndarray
+    strengths: np.ndarray
+    cues: np.ndarray
 
 
 def _folded(words: pa.Array) -> pa.Array:
@@ -97,18 +104,54 @@ def _among(words: pa.Array, listed: Iterable[str]) -> np.ndarray:
     return pc.is_in(words, pa.array(listed, words.type)).to_numpy(zero_copy_only=False)
 
 
-def _is_quoted(texts: Texts, places: np.ndarray) -> np.ndarray:
-    """True between an opening quotation mark and a closing one on the same line."""
-    marks = []
-    for mark in map(str.encode, QUOTATION_MARKS):
+def _cues_of(words: pa.Array) -> np.ndarray:
+    spelled = Texts(words)
+    return (spelled.hashes(spelled.offsets[:-1], spelled.offsets[1:]) % CONTEXT_BUCKETS).astype(np.int32)
+
+
+def _prior_factors() -> np.ndarray:
+    factors = np.ones(_QUOTED_CUE + 1)
+    factors[_cues_of(pa.array(ADDRESSING))], factors[_cues_of(pa.array(REPORTING))] = ADDRESSED, REPORTED
+    factors[_QUOTED_CUE] = QUOTED
+    return factors
+
+
+def _marks(texts: Texts, characters: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of these characters starts and ends, in order."""
+    starts, ends = [], []
+    for mark in map(str.encode, characters):
         found = np.flatnonzero(texts.data == mark[0])
         for step in range(1, len(mark)):
             found = found[texts.data[found + step] == mark[step]]
-        marks.append(found)
-    breaks = np.sort(np.append(np.flatnonzero(texts.data == ord("\n")), texts.offsets))
+        starts.append(found)
+        ends.append(found + len(mark))
+    return np.sort(np.concatenate(starts)), np.sort(np.concatenate(ends))
+
+
+def _is_quoted(texts: Texts, words: Spans, places: np.ndarray) -> np.ndarray:
+    """True on a line that starts with `>`, and between an opening quotation mark and a closing one on the same line.
+
+    A single mark opens before a word and closes elsewhere. Inside a word it is an apostrophe.
+    """
+    breaks = np.sort(np.append(_marks(texts, "\n")[1], texts.offsets))
     line = owner_at(breaks, places)
-    at_start, here, at_end = np.searchsorted(np.sort(np.concatenate(marks)), [breaks[line], places, breaks[line + 1]])
-    return ((here - at_start) % 2 == 1) & (at_end > here)
+    bounds = [breaks[line], places, breaks[line + 1]]
+    at_start, here, at_end = np.searchsorted(_marks(texts, QUOTATION_MARKS)[0], bounds)
+    quoted = ((here - at_start) % 2 == 1) & (at_end > here) | (texts.data[breaks[line]] == ord(">"))
+
+    starts, ends = _marks(texts, SINGLE_MARKS)
+    opens = np.isin(ends, words.starts) & ~np.isin(ends, texts.offsets)
+    is_mark = ~opens | ~np.isin(starts, words.ends) | np.isin(starts, texts.offsets)
+    at_start, here, at_end = np.searchsorted(starts[is_mark], bounds)
+    opens = np.append(opens[is_mark], False)
+    return quoted | (at_start < here) & (here < at_end) & opens[here - 1] & ~opens[here]
+
+
+def _collected(rows: DataFrame, column: str, limit: int) -> pa.Table:
+    """A stored table, once it is known that the `column` and its rows' overhead take at most `limit` bytes."""
+    if (size := rows.selectExpr(f"coalesce(sum(octet_length({column}) + 16), 0)").first()[0]) > limit:
+        raise ValueError(f"The sample gives {size} bytes of {column}, and {limit} are allowed. Lower sample_rows.")
+    return rows.toArrow()
 
 
 def _word_uses(rows: pa.RecordBatch, texts: Texts) -> Columns:
@@ -131,7 +174,7 @@ def _word_uses(rows: pa.RecordBatch, texts: Texts) -> Columns:
     }
 
 
-def _telling_words(counts: DataFrame, toxic_share: float, limit: int) -> list[Term]:
+def _telling_words(counts: DataFrame, toxic_share: float) -> list[Term]:
     """The words that are mostly toxic, and too often so for chance, alone or with the others of their stem.
 
     Chance is judged by a likelihood ratio against the size of the vocabulary.
@@ -148,13 +191,12 @@ def _telling_words(counts: DataFrame, toxic_share: float, limit: int) -> list[Te
         .where(f"purity > {(1 + toxic_share) / 2} AND ratio > {math.log(counts.count() + 1)}")
     )
     chosen = (
-        lookup(members.where(f"toxic > clean AND length(word) <= {_LONGEST_TERM}"), families, "family")
+        lookup(members.where("toxic > clean"), families, "family")
         .groupBy("word")
         .agg(*exprs("max((toxic + purity) / (toxic + clean + 1)) AS weight", "max(toxic) AS toxic"))
-        .orderBy(F.desc("toxic"), "word")
-        .limit(limit)
     )
-    return [Term(word, weight) for word, weight, _ in chosen.collect()]
+    listed = _collected(pin_as_table(chosen), "word", LEXICON_BYTES).to_pylist()
+    return [Term(row["word"], row["weight"]) for row in sorted(listed, key=lambda row: (-row["toxic"], row["word"]))]
 
 
 def _weigh_neighbours(terms: list[Term], counts: DataFrame) -> tuple[tuple[Term, ...], dict[str, int]]:
@@ -172,14 +214,10 @@ def _weigh_neighbours(terms: list[Term], counts: DataFrame) -> tuple[tuple[Term,
     neighbours = pin_as_table(counts.withColumn("term", sliced(nearest, "word", "int")).where("term >= 0"))
     rare = neighbours.where("toxic + clean = 1").groupBy("term")
     trust = dict(rare.agg(*exprs("(sum(toxic) + 1) / (count(*) + 1)")).collect())
-    harmless = (
-        neighbours.selectExpr("word", "clean - toxic AS margin")
-        .where(f"margin > 0 AND length(word) <= {_LONGEST_TERM}")
-        .orderBy(F.desc("margin"), "word")
-        .limit(_HARMLESS_PER_TERM * len(terms))
-    )
+    margins = neighbours.selectExpr("word", "clean - toxic AS margin").where("margin > 0")
+    harmless = _collected(margins, "word", LEXICON_BYTES).sort_by("word").to_pydict()
     weighed = tuple(term._replace(misspelled=trust.get(number, 1.0)) for number, term in enumerate(terms))
-    return weighed, dict(harmless.collect())
+    return weighed, dict(zip(harmless["word"], harmless["margin"]))
 
 
 def _logistic(rows: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -200,16 +238,64 @@ def _logistic(rows: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     return tuple(weights)
 
 
+def _features(owner: np.ndarray, evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Each text's features, in the order of `PRIOR`."""
+    heaviest = np.zeros(len(n_words))
+    np.maximum.at(heaviest, owner, evidence)
+    amounts = np.bincount(owner, evidence, len(n_words)), heaviest, n_words
+    return np.column_stack([np.ones(len(n_words)), *np.log1p(amounts)])
+
+
+def _fit_weights(sample: pa.Table) -> tuple[tuple[float, ...], tuple[tuple[int, float], ...]]:
+    """The most probable coefficients and context factors, by turns, for texts with a `label`, `n_words` and `hits`.
+
+    The factors take a scaled gradient step on their logarithms, which is halved until it gains.
+    """
+    (hits, offsets), labels = unpack(sample["hits"], _HIT), sample["label"].to_numpy()
+    owner, n_words = owners(offsets), sample["n_words"].to_numpy()
+    cues, places = np.unique(hits["cues"].ravel(), return_inverse=True)
+    places, prior = places.reshape(hits["cues"].shape), np.log(_prior_factors()[cues])
+
+    def evidence_of(logs: np.ndarray) -> np.ndarray:
+        return hits["strength"] * np.exp(logs[places].sum(axis=1))
+
+    def loss(logs: np.ndarray, coefficients: tuple[float, ...]) -> float:
+        margins = (1 - 2 * labels) * (_features(owner, evidence_of(logs), n_words) @ coefficients)
+        return np.logaddexp(0, margins).sum() + ((logs - prior) ** 2).sum() / (2 * LOG_FACTOR_VARIANCE)
+
+    def by_cue(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(places.ravel(), np.repeat(amounts, places.shape[1]), len(cues))
+
+    logs, gain = prior, math.inf
+    while True:
+        evidence = evidence_of(logs)
+        rows = _features(owner, evidence, n_words)
+        coefficients = _logistic(rows, labels)
+        if gain < 1e-2:
+            return coefficients, tuple(zip(cues.tolist(), np.exp(logs).tolist()))
+        is_heaviest, predicted = np.log1p(evidence) == rows[owner, 2], sigmoid(rows @ coefficients)
+        of_all, of_heaviest = (coefficients[1:3] * np.exp(-rows[owner, 1:3])).T
+        slopes = evidence * (of_all + is_heaviest * of_heaviest)
+        gradient = by_cue(slopes * (predicted - labels)[owner]) + (logs - prior) / LOG_FACTOR_VARIANCE
+        curvature = by_cue(slopes**2 * (predicted * (1 - predicted))[owner]) + 1 / LOG_FACTOR_VARIANCE
+        step, before = (gradient / curvature * (cues != _NO_CUE)).clip(-1, 1), loss(logs, coefficients)
+        while (gain := before - loss(logs - step, coefficients)) < 0:
+            step /= 2
+        logs = logs - step
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A score from 0 to 1 that depends on a document's text alone. A null text scores as an empty one.
 
     `harmless` are ordinary words that happen to be spelled almost like a term, as "closer" is like "loser".
+    `context` has the factors that were learned, each with its cue: a word's bucket, or the cue for being quoted.
     """
 
     terms: tuple[Term, ...]
     harmless: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = PRIOR
+    context: tuple[tuple[int, float], ...] = ()
 
     @staticmethod
     def of(terms: Iterable[str], harmless: Iterable[str] = ()) -> ToxicityModel:
@@ -218,14 +304,11 @@ class ToxicityModel:
         return ToxicityModel(tuple(map(Term, terms)), tuple(harmless))
 
     @staticmethod
-    def fit(
-        docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, max_terms: int = MAX_TERMS
-    ) -> ToxicityModel:
-        """Learn at most `max_terms` terms, and the weights, from `labels.toxic` of at most `sample_rows` documents.
+    def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+        """Learn the terms, the context factors and the weights from `labels.toxic` of at most `sample_rows` documents.
 
         A word's toxic uses count once per preceding word, so copies of one toxic text don't make all its words
-        terms. No term has over 64 letters. Without labels of both kinds the lexicon is empty, and scores follow
-        the labels' share.
+        terms. Without labels of both kinds the lexicon is empty, and scores follow the labels' share.
         """
         sample = pin_as_table(labelled_sample(docs, labels, "toxic", sample_rows))
         counts = pin_as_table(
@@ -234,26 +317,25 @@ class ToxicityModel:
             .agg(*exprs("count(DISTINCT context) AS toxic", "sum(clean) AS clean"))
         )
         toxic_share = sample.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
-        terms, harmless = _weigh_neighbours(_telling_words(counts, toxic_share, max_terms), counts)
+        terms, harmless = _weigh_neighbours(_telling_words(counts, toxic_share), counts)
 
         # New texts will have harmless words that the sample lacks, so no document may vouch for its own here.
-        measure = ToxicityModel(terms, tuple(word for word, margin in harmless.items() if margin > 1))._measurer()
-        features = sliced(
-            lambda column: pack(measure(Texts(column)).ravel(), np.arange(len(column) + 1) * len(PRIOR)),
-            "text",
-            "binary",
-            _SLICE_BYTES,
-        )
-        measured = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
-        rows = unpack(measured["features"], np.float64)[0].reshape(-1, len(PRIOR))
-        return ToxicityModel(terms, tuple(harmless), _logistic(rows, measured["label"].to_numpy()))
+        wary = ToxicityModel(terms, tuple(word for word, margin in harmless.items() if margin > 1))
+        return ToxicityModel(terms, tuple(harmless), *wary._weights_for(sample))
+
+    def tuned(self, docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+        """The same lexicon, with context factors and weights from `labels.toxic` of at most `sample_rows` documents."""
+        sample = labelled_sample(docs, labels, "toxic", sample_rows)
+        return ToxicityModel(self.terms, self.harmless, *self._weights_for(sample))
 
     def score(self) -> Column:
         """The probability that the `text` column is toxic."""
-        measure, coefficients = self._measurer(), np.array(self.coefficients)
+        find = self._finder()
 
         def predict(column: pa.Array) -> pa.Array:
-            return pa.array(sigmoid((measure(Texts(column)) * coefficients).sum(axis=1)))
+            hits = find(Texts(column))
+            rows = _features(hits.owner, self._evidence(hits), np.diff(hits.words.offsets))
+            return pa.array(sigmoid((rows * self.coefficients).sum(axis=1)))
 
         return sliced(predict, F.expr(TEXT), "double", _SLICE_BYTES)
 
@@ -270,16 +352,36 @@ class ToxicityModel:
             hits = find(texts)
             bounds = [texts.offsets[hits.owner], hits.words.starts[hits.places], hits.words.ends[hits.places]]
             origin, start, end = texts.code_points_before(np.array(bounds))
+            evidence = self._evidence(hits)
             found = pa.StructArray.from_arrays(
-                [start - origin, end - origin, spellings.take(hits.terms), hits.edits, hits.quoted, hits.evidence],
+                [start - origin, end - origin, spellings.take(hits.terms), hits.edits, hits.quoted, evidence],
                 ["start", "end", "term", "edits", "quoted", "evidence"],
             )
             return pa.LargeListArray.from_arrays(offsets_of(np.bincount(hits.owner, minlength=len(texts))), found)
 
         return sliced(describe, F.expr(TEXT), _FINDINGS)
 
+    def _evidence(self, hits: _Hits) -> np.ndarray:
+        factors = _prior_factors()
+        factors[[cue for cue, _ in self.context]] = [factor for _, factor in self.context]
+        return hits.strengths * factors[hits.cues].prod(axis=1)
+
+    def _weights_for(self, sample: DataFrame) -> tuple[tuple[float, ...], tuple[tuple[int, float], ...]]:
+        find = self._finder()
+
+        def list_hits(rows: pa.RecordBatch, texts: Texts) -> Columns:
+            found = find(texts)
+            hits = np.empty(len(found.owner), _HIT)
+            hits["strength"], hits["cues"] = found.strengths, found.cues
+            packed = pack(hits.view(np.uint8), _HIT.itemsize * np.searchsorted(found.owner, np.arange(len(texts) + 1)))
+            n_words = np.diff(found.words.offsets)
+            return {"doc_id": rows["doc_id"], "label": rows["label"], "n_words": n_words, "hits": packed}
+
+        listed = map_texts(sample, list_hits, "doc_id bigint, label int, n_words bigint, hits binary", _SLICE_BYTES)
+        return _fit_weights(_collected(pin_as_table(listed), "hits", HIT_BYTES).sort_by("doc_id"))
+
     def _finder(self) -> Callable[[Texts], _Hits]:
-        """A function that finds the terms in texts and weighs each by its context window."""
+        """A function that finds the terms in texts, each with the distinct cues of its context window."""
         lexicon, harmless = FuzzyLexicon([term.word for term in self.terms]), self.harmless
         weights, misspelled = np.array([*(term[1:] for term in self.terms), (0.0, 0.0)]).T
 
@@ -288,28 +390,15 @@ class ToxicityModel:
             terms, edits = lexicon.match(words)
             strengths = weights[terms] * misspelled[terms] ** edits * ~_among(words, harmless)
             hits = np.flatnonzero((strengths > 0)[codes])
-            owner, quoted = owner_at(spans.offsets, hits), _is_quoted(texts, spans.starts[hits])
+            owner, quoted = owner_at(spans.offsets, hits), _is_quoted(texts, spans, spans.starts[hits])
 
             window = hits[:, None] + np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)
-            around = codes[window.clip(spans.offsets[owner, None], spans.offsets[owner + 1, None] - 1)]
-            evidence = (
-                strengths[codes[hits]]
-                * np.where(_among(words, ADDRESSING)[around].any(axis=1), ADDRESSED, 1)
-                * np.where(_among(words, REPORTING)[around].any(axis=1), REPORTED, 1)
-                * np.where(quoted, QUOTED, 1)
-            )
-            return _Hits(spans, hits, owner, terms[codes[hits]], edits[codes[hits]], quoted, evidence)
+            in_text = (window >= spans.offsets[owner, None]) & (window < spans.offsets[owner + 1, None])
+            cues = np.where(in_text, _cues_of(words)[codes.take(window, mode="clip")], _NO_CUE)
+            cues[:, CONTEXT_WORDS] = np.where(quoted, _QUOTED_CUE, _NO_CUE)
+            cues.sort(axis=1)
+            cues[:, 1:][cues[:, 1:] == cues[:, :-1]] = _NO_CUE
+            found = codes[hits]
+            return _Hits(spans, hits, owner, terms[found], edits[found], quoted, strengths[found], cues)
 
         return find
-
-    def _measurer(self) -> Callable[[Texts], np.ndarray]:
-        """A function that gives each text's features, in the order of `PRIOR`."""
-        find = self._finder()
-
-        def measure(texts: Texts) -> np.ndarray:
-            hits, heaviest = find(texts), np.zeros(len(texts))
-            np.maximum.at(heaviest, hits.owner, hits.evidence)
-            amounts = np.bincount(hits.owner, hits.evidence, len(texts)), heaviest, np.diff(hits.words.offsets)
-            return np.column_stack([np.ones(len(texts)), *np.log1p(amounts)])
-
-        return measure
