@@ -2,10 +2,12 @@
 
 import json
 import random
+import re
 
 import pytest
 
 from tests.llm.made_up import frame, with_clashing_columns
+from tidemark.llm import queries
 from tidemark.llm.json_schema import parsed_schema, schema_faults
 from tidemark.llm.tool_calls import format_transcripts
 
@@ -58,7 +60,10 @@ FILTER = {
 TAGS = {
     "maxProperties": 2,
     "properties": {
-        "tags": {"uniqueItems": True, "items": {"oneOf": [{"type": "string"}, {"exclusiveMaximum": 3}]}},
+        "tags": {
+            "uniqueItems": True,
+            "items": {"oneOf": [{"type": "string"}, {"type": "number", "exclusiveMaximum": 3}]},
+        },
         "loop": {"$ref": "#/properties/loop"},
         "remote": {"$ref": "other.json#/nothing"},
     },
@@ -76,8 +81,53 @@ FILTER_FAULTS = {
 TAG_FAULTS = {
     '{"tags": ["a", 2], "loop": 1}': [],
     '{"tags": ["a", 3, "a"]}': ["$.tags: repeated item", "$.tags[1]: fits no alternative"],
-    '{"tags": [], "loop": 1, "remote": 1}': ["$: wrong length"],
+    '{"tags": [], "loop": 1, "remote": 1}': ["$.remote: unsupported_schema", "$: wrong length"],
 }
+UNCHECKED = ["{", "3", '{"$ref": "#/gone"}', '{"pattern": "("}', '{"not": {"contains": {}}}']
+
+
+def plain_fits(value, schema):
+    if isinstance(schema, bool):
+        return schema
+    kind = {dict: "object", list: "array", str: "string", int: "integer", float: "number"}[type(value)]
+    fields, items = value if kind == "object" else {}, value if kind == "array" else []
+    patterns, prefix = schema.get("patternProperties", {}), schema.get("prefixItems", [])
+
+    def rules_of(key):
+        own = [rules for name, rules in schema.get("properties", {}).items() if name == key]
+        own += [rules for pattern, rules in patterns.items() if re.search(pattern, key)]
+        return own or [schema.get("additionalProperties", True)]
+
+    return all(
+        [
+            schema.get("type", kind) in (kind, kind.replace("integer", "number")),
+            kind not in ("integer", "number") or round(value * 10) % round(schema.get("multipleOf", 0.1) * 10) == 0,
+            kind != "string" or re.search(schema.get("pattern", ""), value),
+            *(plain_fits(field, rules) for key, field in fields.items() for rules in rules_of(key)),
+            *(plain_fits(key, schema.get("propertyNames", True)) for key in fields),
+            *map(plain_fits, items, prefix + [schema.get("items", True)] * len(items)),
+            *(plain_fits(value, rules) for rules in schema.get("allOf", [])),
+            any(plain_fits(value, rules) for rules in schema.get("anyOf", [True])),
+            sum(plain_fits(value, rules) for rules in schema.get("oneOf", [True])) == 1,
+            not plain_fits(value, schema.get("not", False)),
+        ]
+    )
+
+
+def drawn_schema(draw, depth):
+    simple = [{"type": kind} for kind in ("object", "array", "string", "integer", "number")]
+    simple += [{"multipleOf": 0.3}, {"multipleOf": 2}, {"pattern": "^a"}, {"pattern": "b"}, True, False]
+    if not depth or draw.random() < 0.2:
+        return draw.choice(simple)
+    one, other = drawn_schema(draw, depth - 1), drawn_schema(draw, depth - 1)
+    rules = dict.fromkeys(["allOf", "anyOf", "oneOf", "prefixItems"], [one, other])
+    rules |= {"not": one, "items": other, "additionalProperties": other, "propertyNames": one}
+    rules |= {"properties": {"a": one}, "patternProperties": {"^a": other, "b": one}}
+    return dict(draw.sample(sorted(rules.items()), 2))
+
+
+def calling_with(arguments):
+    return [(0, "assistant", None, [("a", "echo", arguments)], None), result(1, "a")]
 
 
 def calling(turn, *calls):
@@ -102,6 +152,9 @@ PROBLEMS = {
     ),
     "another tool": ([(0, "assistant", None, [("a", "shout", "{}")], None), result(1, "a")], ["unknown_tool"]),
     "broken JSON": ([(0, "assistant", None, [("a", "echo", "{")], None), result(1, "a")], ["invalid_json"]),
+    "a number beyond any double": (calling_with('{"n": 1e999}'), ["inexact_number"]),
+    "too many digits": (calling_with(f'{{"n": {"7" * 40}}}'), ["inexact_number"]),
+    "exponents that survive": (calling_with('{"n": [2.50E3, 0e0, 1e-7], "say": "1e999"}'), []),
     "a wrong argument": ([calling(0, ("a", 5)), result(1, "a")], ["$.say: wrong type"]),
 }
 
@@ -121,6 +174,23 @@ def test_values_are_checked_at_any_depth(spark, schema, faults):
     assert dict(found.collect()) == faults
 
 
+def test_drawn_schemas_agree_with_plain_python_and_unchecked_rules_pass_nothing(spark):
+    draw, values = random.Random(0), [4, 3, 0.9, 0.7, "ab", "c", [], [6, "b", 1], {}, {"a": 2, "ab": "ab", "c": [3]}]
+    cases = [(draw.choice(values), drawn_schema(draw, 3)) for _ in range(1500)]
+    texts = [tuple(map(json.dumps, case)) for case in cases] + [('"a"', schema) for schema in UNCHECKED]
+    rows = frame(spark, texts, "value string, rules string")
+    found = [row[0] for row in rows.selectExpr(schema_faults("parse_json(value)", parsed_schema("rules"))).collect()]
+    assert [not faults for faults in found[: len(cases)]] == [plain_fits(*case) for case in cases]
+    assert all("$: unsupported_schema" in faults for faults in found[len(cases) :])
+
+
+def test_deeply_nested_arguments_end_no_run(spark):
+    depths = [500, *range(996, 1002)]
+    rows = transcripts(spark, {depth: calling_with("[" * depth + "]" * depth) for depth in depths})
+    assert all("[" * depth + "]" * depth in row.transcript for depth, row in zip(depths, rows, strict=True))
+    assert rows[0].valid and not rows[-1].valid
+
+
 @pytest.fixture(scope="module")
 def checked(spark):
     return dict(zip(PROBLEMS, transcripts(spark, dict(enumerate(messages for messages, _ in PROBLEMS.values())))))
@@ -164,7 +234,9 @@ def test_calls_follow_those_that_they_use(spark):
 def test_long_and_odd_conversations_come_out_whole_in_parts(spark):
     long = [(turn, "user", str(turn), [], None) for turn in range(25)]
     odd = [(None, None, None, None, None), (1, "user", "x" * 500_000, None, None), (1, "user", "", [None], None)]
-    nameless, *parts = transcripts(spark, {1: long, None: odd}, part_turns=10)
+    nameless, *rows = transcripts(spark, {1: long, None: odd, 2: [*long, *long, result(30, "a")]}, part_turns=10)
+    parts = rows[:3]
+    assert [(row.valid, row.n_parts) for row in rows] == [(True, 3)] * 3 + [(False, 3)] * 3
     contents = [message["content"] for row in parts for message in json.loads(row.transcript)["messages"]]
     assert [row.n_messages for row in parts] == [10, 10, 5] and contents == [str(turn) for turn in range(25)]
     assert nameless.n_messages == 3 and json.loads(nameless.transcript)["messages"][-1] == {}
@@ -175,3 +247,12 @@ def test_plain_and_empty_tables(spark):
     (row,) = format_transcripts(plain, frame(spark, [], "name string, parameters string")).collect()
     assert row.transcript == '{"messages":[{"content":"Hello","role":"user"}]}'
     assert transcripts(spark, {}) == []
+
+
+def test_the_query_uses_a_folders_own_calls_and_tools(spark, tmp_path):
+    rows = [(conv_id, *message) for conv_id, say in enumerate(["{}", "[]"]) for message in calling_with(say)]
+    spark.createDataFrame(rows, MESSAGES).write.parquet(f"{tmp_path}/conversations.parquet")
+    tools = frame(spark, [("echo", '{"type": "object"}')], "name string, parameters string")
+    tools.write.parquet(f"{tmp_path}/tools.parquet")
+    found = queries.tool_call_transcripts(spark, str(tmp_path)).select("conv_id", "n_linked", "valid")
+    assert sorted(found.collect()) == [(0, 1, True), (1, 1, False)]

@@ -1,9 +1,10 @@
 """Checking JSON values against JSON Schemas as a Spark SQL expression. Both are data, so each row may have its own.
 
-Understood at any depth: `type`, `enum`, `const`, the inclusive and exclusive bounds of numbers, the bounds on the
-size of strings, arrays and objects, `items`, `uniqueItems`, `properties`, `required`, `additionalProperties`, `allOf`,
-`anyOf`, a `$ref` within the schema, and the schemas `true` and `false`. `oneOf` is read as `anyOf`. Other keywords,
-`pattern` and `format` among them, are ignored.
+Understood at any depth: `type`, `enum`, `const`, `multipleOf`, `pattern`, the bounds of numbers and of the sizes of
+strings, arrays and objects, `prefixItems`, `items`, `uniqueItems`, `properties`, `patternProperties`, `propertyNames`,
+`required`, `additionalProperties`, `allOf`, `anyOf`, `oneOf`, `not`, a `$ref` within the schema, and the schemas `true`
+and `false`. Annotations, `format` among them, assert nothing. No value passes a rule that can't be checked: one of
+`UNSUPPORTED`, a broken pattern, a reference that leads nowhere or an unreadable schema is an `unsupported_schema`.
 
 A *node* is a part of the value beside rules for it. Its `trail` lists the alternatives taken on the way there,
 innermost first, and `seen` the references followed since the last step into the value.
@@ -13,15 +14,22 @@ from __future__ import annotations
 
 from tidemark.functions.sql import case, quoted
 
+# The assertions of JSON Schema, in its current and earlier drafts, that aren't implemented.
+UNSUPPORTED = (
+    "if", "contains", "dependentRequired", "dependentSchemas", "dependencies", "additionalItems", "unevaluatedItems",
+    "unevaluatedProperties", "$dynamicRef", "$recursiveRef",
+)
+
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-_TRAIL = "array<struct<id: bigint, place: int, options: int, path: string>>"
+_TRAIL = "array<struct<id: bigint, place: int, options: int, path: string, keyword: string>>"
 _NODES = f"array<struct<path: string, value: variant, rules: variant, seen: array<string>, trail: {_TRAIL}>>"
 _FAULTS = f"array<struct<trail: {_TRAIL}, text: string>>"
-_NESTING = quoted('"(?:properties|additionalProperties|items|allOf|anyOf|oneOf|[$]ref)"')
+_NESTING = quoted(r'"(?:\w*[pP]roperties|propertyNames|\w*[iI]tems|allOf|anyOf|oneOf|not|[$]ref)"')
 
 # A JSON text shows its type in its first character.
 _INITIALS = """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
 _TYPE = f"coalesce(try_element_at({_INITIALS}, left(to_json(node.value), 1)), 'number')"
+_NO_SCHEMA = "parse_json('null')"
 _NUMBER = "try_cast(node.value AS double)"
 _FIELDS = f"try_cast(node.value AS {_OBJECT})"
 _ITEMS = f"try_cast(node.value AS {_ARRAY})"
@@ -31,18 +39,60 @@ def _rule(keyword: str, kind: str = "variant") -> str:
     return f"""try_variant_get(node.rules, '$["{keyword}"]', '{kind}')"""
 
 
+_PATTERN = _rule("pattern", "string")
+
+
 def _let(name: str, value: str, body: str) -> str:
     """`body` with `value` computed once. Spark shares no common expression inside a lambda function."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _is_pattern(text: str) -> str:
+    return f"try_reflect('java.util.regex.Pattern', 'compile', {text}) IS NOT NULL"
+
+
+def _fits(text: str, pattern: str) -> str:
+    """Null if there is no pattern or it is broken."""
+    return f"IF({pattern} IS NOT NULL AND {_is_pattern(pattern)}, {text} RLIKE {pattern}, NULL)"
+
+
+def _choices(each: str) -> str:
+    """The flattened arrays that `each` makes of the `options` of every `keyword` of `node` that offers some."""
+    offered = {"anyOf": _rule("anyOf", _ARRAY), "oneOf": _rule("oneOf", _ARRAY), "not": f"array({_rule('not')})"}
+    listed = ", ".join(f"named_struct('keyword', '{name}', 'options', {options})" for name, options in offered.items())
+    return f"""flatten(transform(
+        filter(array({listed}), choice -> get(choice.options, 0) IS NOT NULL), choice -> {each}))"""
+
+
+def _taking(option: str) -> str:
+    """The trail of the `node` at this `level` and `place`, continued into one option of a `choice`."""
+    taken = f"""named_struct('id', shiftleft(xxhash64(level, place, choice.keyword), 20) + {option} + 1,
+        'place', {option}, 'options', size(choice.options), 'path', node.path, 'keyword', choice.keyword)"""
+    return f"array_prepend(node.trail, {taken})"
+
+
+def _unchecked() -> str:
+    """A fault that no alternative excuses, if `node` has a rule that can't be checked."""
+    patterns = f"array_append(coalesce(map_keys({_rule('patternProperties', _OBJECT)}), array()), {_PATTERN})"
+    keywords = f"map_keys(try_cast(node.rules AS {_OBJECT}))"
+    is_unchecked = f"""coalesce(
+        arrays_overlap({keywords}, array({', '.join(map(quoted, UNSUPPORTED))}))
+            OR exists(array_compact({patterns}), pattern -> NOT {_is_pattern('pattern')}),
+        to_json(node.rules) NOT IN ('true', 'false'))"""
+    fault = f"named_struct('trail', CAST(array() AS {_TRAIL}), 'text', node.path || ': unsupported_schema')"
+    return f"IF({is_unchecked}, array({fault}), array())"
+
+
 def _own_faults() -> str:
-    """What is wrong with `node` itself."""
+    """What is wrong with `node` itself. Each of its choices leaves a fault without text, so that it is settled later."""
     types = f"coalesce({_rule('type', 'array<string>')}, array({_rule('type', 'string')}))"
     is_integer = f"kind = 'number' AND {_NUMBER} % 1 = 0"
     choices = f"transform({_rule('enum', _ARRAY)}, choice -> to_json(choice))"
     above, below = _rule("exclusiveMinimum", "double"), _rule("exclusiveMaximum", "double")
     repeats = f"array_size(array_distinct(transform({_ITEMS}, item -> to_json(item)))) < array_size({_ITEMS})"
+    exact, step = "decimal(38, 18)", _rule("multipleOf", "double")
+    exact_rest = f"try_mod(try_cast(node.value AS {exact}), {_rule('multipleOf', exact)})"
+    rest = f"coalesce({exact_rest}, try_mod({_NUMBER}, {step}))"
 
     def outside(kind: str, measure: str, low: str, high: str) -> str:
         return f"kind = '{kind}' AND ({_rule(low, 'double')} > {measure} OR {_rule(high, 'double')} < {measure})"
@@ -55,6 +105,8 @@ def _own_faults() -> str:
             (f"to_json({_rule('const')}) != to_json(node.value)", "'not among the choices'"),
             (outside("number", _NUMBER, "minimum", "maximum"), "'out of range'"),
             (f"kind = 'number' AND ({above} >= {_NUMBER} OR {below} <= {_NUMBER})", "'out of range'"),
+            (f"kind = 'number' AND {step} > 0 AND {rest} != 0", "'not a multiple'"),
+            (f"kind = 'string' AND NOT {_fits('CAST(node.value AS string)', _PATTERN)}", "'fits no pattern'"),
             (outside("string", "length(CAST(node.value AS string))", "minLength", "maxLength"), "'wrong length'"),
             (outside("array", f"array_size({_ITEMS})", "minItems", "maxItems"), "'wrong length'"),
             (outside("object", f"size({_FIELDS})", "minProperties", "maxProperties"), "'wrong length'"),
@@ -64,7 +116,9 @@ def _own_faults() -> str:
     absent = f"array_except({_rule('required', 'array<string>')}, map_keys({_FIELDS}))"
     missing = f"transform({absent}, field -> concat(node.path, '.', field, ': missing'))"
     texts = f"array_prepend(coalesce({missing}, array()), concat(node.path, ': ', {_let('kind', _TYPE, fault)}))"
-    return f"transform(array_compact({texts}), text -> named_struct('trail', node.trail, 'text', text))"
+    own = f"transform(array_compact({texts}), text -> named_struct('trail', node.trail, 'text', text))"
+    reminders = _choices(f"array(named_struct('trail', {_taking('-1')}, 'text', string(NULL)))")
+    return f"concat({own}, {reminders}, {_unchecked()})"
 
 
 def _node(rules: str, **changes: str) -> str:
@@ -76,44 +130,57 @@ def _node(rules: str, **changes: str) -> str:
 def _children(root: str) -> str:
     """The fields or items of the `node` at this `level` and `place`, and the node itself under further rules."""
     unseen = "CAST(array() AS array<string>)"
-    by_key = f"coalesce(try_element_at(properties, field.key), {_rule('additionalProperties')})"
-    field = _node(by_key, path="concat(node.path, '.', field.key)", value="field.value", seen=unseen)
-    item = _node(_rule("items"), path="concat(node.path, '[', at, ']')", value="item", seen=unseen)
-    taken = """named_struct('id', shiftleft(xxhash64(level, place), 16) + at,
-        'place', at, 'options', size(options), 'path', node.path)"""
-    option = _node("option", trail=f"array_prepend(node.trail, {taken})")
-    local = f"filter(array({_rule('$ref', 'string')}), ref -> ref LIKE '#%' AND NOT array_contains(node.seen, ref))"
-    target = f"""aggregate(slice(split(ref, '/'), 2, length(ref)), {root},
-        (rules, key) -> try_element_at(try_cast(rules AS {_OBJECT}), key))"""
-    options = f"coalesce({_rule('anyOf', _ARRAY)}, {_rule('oneOf', _ARRAY)})"
+    inside = {"path": "concat(node.path, '.', field.key)", "seen": unseen}
+    patterned = f"filter(map_entries({_rule('patternProperties', _OBJECT)}), by -> {_fits('field.key', 'by.key')})"
+    named = f"array_compact(array_append(coalesce({patterned}.value, array()), try_element_at(properties, field.key)))"
+    by_key = _let("named", named, f"IF(size(named) > 0, named, array({_rule('additionalProperties')}))")
+    name = _node(_rule("propertyNames"), value="CAST(field.key AS variant)", **inside)
+    field = f"array_append(transform({by_key}, own -> {_node('own', value='field.value', **inside)}), {name})"
+    by_place = f"coalesce(get({_rule('prefixItems', _ARRAY)}, at), {_rule('items')})"
+    item = _node(by_place, path="concat(node.path, '[', at, ']')", value="item", seen=unseen)
+    unfollowed = f"filter(array({_rule('$ref', 'string')}), ref -> NOT array_contains(node.seen, ref))"
+    key = "replace(replace(key, '~1', '/'), '~0', '~')"
+    member = f"""coalesce(
+        try_element_at(try_cast(rules AS {_OBJECT}), {key}), get(try_cast(rules AS {_ARRAY}), try_cast(key AS int)))"""
+    target = f"aggregate(slice(split(ref, '/'), 2, length(ref)), {root}, (rules, key) -> {member})"
+    target = f"coalesce(IF(ref = '#' OR ref LIKE '#/%', {target}, NULL), {_NO_SCHEMA})"
+    fields = f"flatten(transform(map_entries({_FIELDS}), field -> {field}))"
     groups = (
-        _let("properties", _rule("properties", _OBJECT), f"transform(map_entries({_FIELDS}), field -> {field})"),
+        _let("properties", _rule("properties", _OBJECT), fields),
         f"transform({_ITEMS}, (item, at) -> {item})",
         f"transform({_rule('allOf', _ARRAY)}, part -> {_node('part')})",
-        _let("options", options, f"transform(options, (option, at) -> {option})"),
-        f"transform({local}, ref -> {_node(target, seen='array_append(node.seen, ref)')})",
+        _choices(f"transform(choice.options, (option, at) -> {_node('option', trail=_taking('at'))})"),
+        f"transform({unfollowed}, ref -> {_node(target, seen='array_append(node.seen, ref)')})",
     )
     return f"flatten(array_compact(array({', '.join(groups)})))"
 
 
-def _without_fitting_alternatives(faults: str) -> str:
-    """From the innermost choices outwards, one fault for each whose alternatives all failed and none for the others."""
-    last = "trail[0].options - 1"
-    all_failed = f"trail[0].place = 0 AND get(failed, at + {last})[0].id = trail[0].id + {last}"
-    fault = "named_struct('trail', slice(trail, 2, depth), 'text', trail[0].path || ': fits no alternative')"
-    hopeless = _let(
+def _with_choices_settled(faults: str) -> str:
+    """From the innermost choices outwards, one fault for each with a wrong number of options that fit, or else none."""
+    failures = "size(filter(failed, other -> other[0].id - other[0].place = trail[0].id + 1)) - 1"
+    verdict = case(
+        [
+            ("trail[0].keyword = 'not'", "IF(fitting > 0, 'not allowed', NULL)"),
+            ("fitting = 0", "'fits no alternative'"),
+            ("fitting > 1 AND trail[0].keyword = 'oneOf'", "'fits several alternatives'"),
+        ]
+    )
+    text = f"trail[0].path || ': ' || {_let('fitting', f'trail[0].options - ({failures})', verdict)}"
+    fault = f"named_struct('trail', slice(trail, 2, depth), 'text', {text})"
+    settled = _let(
         "failed",
-        "array_distinct(sort_array(filter(open, fault -> size(fault.trail) = depth).trail))",
-        f"transform(filter(failed, (trail, at) -> {all_failed}), trail -> {fault})",
+        "array_distinct(filter(open, fault -> size(fault.trail) = depth).trail)",
+        f"filter(transform(filter(failed, trail -> trail[0].place < 0), trail -> {fault}), own -> own.text IS NOT NULL)",
     )
     deepest = f"aggregate({faults}, 0, (most, fault) -> greatest(most, size(fault.trail)))"
     return f"""aggregate(array_remove(sequence({deepest}, 0), 0), {faults},
-        (open, depth) -> concat(filter(open, fault -> size(fault.trail) < depth), {hopeless}))"""
+        (open, depth) -> concat(filter(open, fault -> size(fault.trail) < depth), {settled}))"""
 
 
 def parsed_schema(text: str) -> str:
-    """A schema's text in the form that `schema_faults` takes. A null or unreadable schema allows anything."""
-    return f"""named_struct('rules', try_parse_json({text}), 'depth', coalesce(regexp_count({text}, {_NESTING}), 0),
+    """A schema's text in the form that `schema_faults` takes. A null schema allows anything."""
+    rules = f"IF({text} IS NULL, NULL, coalesce(try_parse_json({text}), {_NO_SCHEMA}))"
+    return f"""named_struct('rules', {rules}, 'depth', coalesce(regexp_count({text}, {_NESTING}), 0),
         'may_recur', contains({text}, '"$ref"'))"""
 
 
@@ -132,10 +199,10 @@ def schema_faults(value: str, schema: str) -> str:
     )
     deeper = _let(
         "faults",
-        f"concat(walk.faults, flatten(transform(walk.nodes, node -> {_own_faults()})))",
+        f"concat(walk.faults, flatten(transform(walk.nodes, (node, place) -> {_own_faults()})))",
         f"named_struct('nodes', {children}, 'faults', faults)",
     )
     return f"""aggregate(
         sequence(1, coalesce({levels}, 1)), named_struct('nodes', {root}, 'faults', CAST(array() AS {_FAULTS})),
         (walk, level) -> IF(size(walk.nodes) = 0, walk, {deeper}),
-        walk -> array_distinct(sort_array({_without_fitting_alternatives('walk.faults')}.text)))"""
+        walk -> array_distinct(sort_array({_with_choices_settled('walk.faults')}.text)))"""

@@ -18,9 +18,11 @@ from tidemark.llm.quality_classifier import QualityClassifier
 from tidemark.llm.quality_rules import QualityRules
 from tidemark.llm.substrings import remove_repeats
 from tidemark.llm.token_files import read_token_files, write_token_files
+from tidemark.llm.tool_calls import format_transcripts
 from tidemark.llm.toxicity import ToxicityModel
 from tidemark.session import scratch_folder
-from tidemark.sources.tables import spread
+from tidemark.sources.filesystem import Location
+from tidemark.sources.tables import read_parquet, spread, table_path
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(docs, model.score(), quality_classifier.THRESHOLD)
 
 
+def tool_call_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a canonical transcript, with whatever tool calls its table has linked and validated.
+
+    The tools are those of the folder's `tools` table, with a `name` and `parameters`, if it has one.
+    """
+    path = table_path(data_dir, "tools")
+    tools = read_parquet(spark, "name string, parameters string", [path] if Location(spark, path).exists() else [])
+    return format_transcripts(spread(spark.read.parquet(table_path(data_dir, "conversations"))), tools)
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files that end documents with id 0, and read back each one's place and checksum."""
     folder = scratch_folder(spark, "tokens")

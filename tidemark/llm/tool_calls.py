@@ -31,6 +31,14 @@ _MESSAGE = {
 }
 _REFERENCE = quoted(r"\$\{([\w.:-]+)\}")
 
+# Plain numbers of up to 38 digits are kept exactly. Others become doubles, which must give back the same digits.
+_JSON_STRING = quoted(r'"(?:[^"\\]++|\\.)*+"')
+_WIDE_NUMBER = quoted(r"(?<![\d.])(?:\d[\d.]*+[eE][+-]?\d++|(?:\d\.?){39}[\d.]*+)")
+_DIGITS = "btrim(replace(substring_index(upper({}), 'E', 1), '.'), '0')"
+_LOSES_NUMBER = f"""arguments RLIKE {_WIDE_NUMBER} AND exists(
+    regexp_extract_all(regexp_replace(arguments, {_JSON_STRING}, ''), {_WIDE_NUMBER}, 0),
+    number -> {_DIGITS.format("number")} != {_DIGITS.format("string(double(number))")})"""
+
 # A call's level is one more than its deepest parent's, and stays null on or behind a cycle.
 _NEXT_LEVELS = """transform(parents, own -> IF(
     exists(own, parent -> known.levels[parent] IS NULL), NULL,
@@ -103,14 +111,16 @@ def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     problems = f"""array_compact(concat(
         array(IF(reply IS NULL, 'no_result', NULL), IF(reply.turn < message.turn, 'early_result', NULL),
             IF(level IS NULL, 'cycle', NULL), IF(is_unresolved, 'unresolved_reference', NULL),
-            IF(is_known, NULL, 'unknown_tool')),
+            IF(is_known, NULL, 'unknown_tool'), IF(is_lossy, 'inexact_number', NULL)),
         {faults}))"""
-    as_json = "to_json(struct(coalesce(parsed, CAST(arguments AS variant)) AS arguments, id, name))"
+    canonical = "IF(parsed IS NULL OR is_lossy, CAST(arguments AS variant), parsed)"
+    as_json = f"to_json(struct({canonical} AS arguments, id, name))"
     return (
         lookup(calls, schemas, "name", "left")
         .join(links, ["message", "place"], "left")
         .join(unresolved, ["message", "place"], "left")
         .selectExpr("*", once("struct(try_parse_json(arguments) AS parsed)"))
+        .selectExpr("*", f"parsed IS NOT NULL AND {_LOSES_NUMBER} AS is_lossy")
         .selectExpr("*", f"{problems} AS problems", f"{as_json} AS call_json")
     )
 
@@ -124,7 +134,9 @@ def _turns(messages: DataFrame, tools: DataFrame) -> DataFrame:
     result_json = "IF(reply IS NULL, NULL, to_json(struct(result AS content, 'tool' AS role, id AS tool_call_id)))"
     problems = "transform(problems, problem -> struct(message.turn, id AS call_id, problem AS problem))"
     call = f"struct(level IS NULL, level, place, call_json, {result_json} AS result_json, {problems} AS problems)"
-    listed = "parse_json(concat('[', array_join(calls.call_json, ','), ']'))"
+    # The calls are canonical already, so their text goes into the empty list that ends the message.
+    opening = "btrim(to_json(struct(text AS content, role, CAST(array() AS array<int>) AS tool_calls)), ']}')"
+    caller_json = f"concat({opening}, array_join(calls.call_json, ','), ']}}')"
     callers = (
         _checked(_calls(messages), links, tools)
         .groupBy("message", "role")
@@ -132,7 +144,7 @@ def _turns(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .selectExpr("*", "array_compact(calls.result_json) AS results")
         .selectExpr(
             "message",
-            f"array_prepend(results, to_json(struct(text AS content, role, {listed} AS tool_calls))) AS lines",
+            f"array_prepend(results, {caller_json}) AS lines",
             "size(calls) AS n_calls",
             "size(results) AS n_linked",
             "flatten(calls.problems) AS problems",
@@ -158,10 +170,12 @@ def format_transcripts(messages: DataFrame, tools: DataFrame, part_turns: int =
 
     `tools` has each tool's `name` and the JSON Schema of its `parameters`; of several, the least text counts. The
     transcript has sorted keys, no spacing and no null fields. A message's calls are ordered so that each follows
-    those it uses, and their results follow the message in the same order. It is `valid` without any problem:
+    those it uses, and their results follow the message in the same order. A conversation's `n_parts` parts are all
+    `valid` if none of them has a problem, and otherwise none is:
 
     - `no_result`: also for a call without an id, or with one that an earlier call of the conversation has.
     - `orphan_result`: no call has its id, or an earlier result does. It stays at its own turn.
+    - `inexact_number`: a number of the arguments has no exact form. Like invalid JSON, they are kept as a string.
     - `early_result`, `cycle`, `unresolved_reference`, `unknown_tool`, `invalid_json`, or a fault of the arguments.
 
     Equal rows count once, and nothing else is dropped. Null turns come last, ties go by a hash of the content, and
@@ -170,6 +184,11 @@ def format_transcripts(messages: DataFrame, tools: DataFrame, part_turns: int =
     prepare(messages.sparkSession)
     turns = _turns(_messages(messages), tools).selectExpr("message.conv_id", "*")
     lines = "array_join(flatten(turns.lines), ',')"
+    in_parts = pin_as_table(
+        turns.groupBy(*exprs("struct(conv_id) AS conversation"))
+        .agg(*exprs(f"ceil(count(DISTINCT message) / {part_turns}) AS n_parts", "max(size(problems)) = 0 AS valid"))
+        .where("n_parts > 1")
+    )
     return (
         number_within(turns, ["conv_id"], ["message"], "place")
         .groupBy("conv_id", *exprs(f"(place - 1) DIV {part_turns} AS part"))
@@ -177,10 +196,13 @@ def format_transcripts(messages: DataFrame, tools: DataFrame, part_turns: int =
             *exprs("sum(size(lines)) AS n_messages", "sum(n_calls) AS n_calls", "sum(n_linked) AS n_linked"),
             *exprs("sort_array(collect_list(struct(place, lines, problems))) AS turns"),
         )
+        .selectExpr("*", "struct(conv_id) AS conversation")
+        .transform(lookup, in_parts, "conversation", "left")
         .selectExpr(
-            "* EXCEPT (turns)",
-            "size(flatten(turns.problems)) = 0 AS valid",
+            "* EXCEPT (conversation, turns, n_parts, valid)",
+            "coalesce(valid, size(flatten(turns.problems)) = 0) AS valid",
             "flatten(turns.problems) AS problems",
             f"""concat('{{"messages":[', {lines}, ']}}') AS transcript""",
+            "coalesce(n_parts, 1) AS n_parts",
         )
     )
