@@ -1,12 +1,14 @@
 """From raw documents to token ids in five stages: filter, deduplicate, decontaminate, redact and encode.
 
 A stage takes the session, the documents that the stage before kept, and the data folder with the labels and the
-benchmark. All but the last return the columns that they were given, further ones included. An empty table stays
-empty.
+benchmark. All but the last return the columns that they were given, further ones included. Texts of any length
+are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.bpe import ByteLevelBpe
@@ -17,6 +19,7 @@ from tidemark.llm.decontamination import Decontaminator
 from tidemark.llm.jaccard import JaccardJoin
 from tidemark.llm.quality_classifier import QualityClassifier
 from tidemark.session import scratch_folder
+from tidemark.sources.filesystem import Location
 from tidemark.sources.tables import spread, table_path
 
 
@@ -55,14 +58,25 @@ STAGES = [
 ]
 
 
+def _stage_folder(spark: SparkSession, folder: str, name: str) -> tuple[str, bool]:
+    """The folder of a stage's finished attempt, or else an unused one, and whether it is the former."""
+    for attempt in count(1):
+        path = f"{folder}/{name}" + f"-{attempt}" * (attempt > 1)
+        if (is_finished := Location(spark, f"{path}/_SUCCESS").exists()) or not Location(spark, path).exists():
+            return path, is_finished
+
+
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` table, and return the last one's result.
 
     Each result is written as Parquet under `folder`, by default a new shared one, and read back for the next stage.
+    A run on the same folder and data resumes: it reuses the finished stages, and redoes an unfinished one beside it.
     """
     folder = folder or scratch_folder(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path, is_finished = _stage_folder(spark, folder, name)
+        if not is_finished:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -30,7 +30,24 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert all(stage.schema == spark.read.parquet(f"{data}/documents.parquet").schema for stage in stored)
 
 
-@pytest.mark.parametrize(("rows", "count"), [(odd_rows(), 10), ([], 0)], ids=["odd", "empty"])
-def test_odd_and_empty_tables(spark, tmp_path, rows, count):
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [], []))
-    assert result.columns == ["doc_id", "n_tokens", "ids", "text"] and result.count() == count
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, calls = write_corpus(spark, tmp_path / "data", [(1, "Tea")], [], []), []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(len(calls))
+        return docs.where("raise_error('stopped') IS NULL" if calls == [0, 1] else "true")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data, str(tmp_path / "stages"))
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, data, str(tmp_path / "stages")).count() == 1
+    assert len(calls) == 3
+
+
+@pytest.mark.parametrize(("rows", "kept"), [(odd_rows(), [0, 1, 3, 4, 5, 6, 7, 10, 11]), ([], [])], ids=["odd", "empty"])
+def test_odd_and_empty_tables(spark, tmp_path, rows, kept):
+    labels, items = [(doc_id, 1, None) for doc_id, _ in rows], [(None, text(908, 20)), (1, None)] if rows else []
+    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, labels, items))
+    assert result.columns == ["doc_id", "n_tokens", "ids", "text"]
+    assert_same_rows(result.select("doc_id", "text").collect(), [(rows[at][0], rows[at][1] or "") for at in kept])
