@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sql import exprs
 from tidemark.llm.arrays import GOLDEN, changes, mix, owners, random_words
-from tidemark.llm.relay import FAN_BITS, corpus_totals, hops_for, read_totals
+from tidemark.llm.relay import FAN_BITS, corpus_totals, hops_for, read_replies
 from tidemark.llm.shards import SHARD_BYTES, Shards, with_copies
 from tidemark.llm.texts import Columns, Texts, table_maker
 
@@ -181,8 +181,8 @@ class DeletedInterpolation:
         shares of their sum, to within a factor of two, are pooled at their mean. That bounds a bucket's rows by the
         grid, whatever the size of the corpus.
         """
-        grams = _Grams(rows, texts, self.order)
-        buckets, estimates = grams.estimates(*read_totals(replies), deleted=True)
+        grams, (elsewhere, vocabulary) = _Grams(rows, texts, self.order), read_replies(replies)
+        buckets, estimates = grams.estimates(grams.training_counts() + elsewhere, vocabulary, deleted=True)
         shares, cells = estimates / estimates.sum(axis=0), buckets
         for share in shares:
             cells = cells * _GRID_LEVELS - np.frexp(share.clip(0.5**_GRID_LEVELS, 0.5))[1]
@@ -215,7 +215,8 @@ class DeletedInterpolation:
         return weights.reshape(-1, self.order + 1).T
 
     def _score(self, rows: pa.Table, texts: Texts, replies: pa.Table) -> Columns:
-        grams, (totals, vocabulary) = _Grams(rows, texts, self.order), read_totals(replies)
+        grams, (elsewhere, vocabulary) = _Grams(rows, texts, self.order), read_replies(replies)
+        totals = grams.training_counts() + elsewhere
         weights = self._weights_by_bucket(replies["buckets"].drop_null()[0].as_py())
 
         def log_probability(deleted: bool) -> np.ndarray:

@@ -10,13 +10,13 @@ that all shards have is no more than one entry in each packet.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
 from tidemark.llm.arrays import offsets_of
@@ -26,8 +26,10 @@ from tidemark.llm.texts import Columns, Texts, release_memory, table_maker
 # With 2^13 ranges per hop, one hop serves 32 GiB of text and two serve 256 TiB.
 FAN_BITS = 13
 
+_RAW_DEFLATE = -zlib.MAX_WBITS
+_LARGE = 255
 _PACKETS = "node int, sender int, keys binary, counts binary"
-_REPLIES = "shard int, node int, totals binary, tally bigint"
+_REPLIES = "shard int, node int, elsewhere binary, tally bigint"
 
 Tally = Callable[[np.ndarray, np.ndarray], int]
 
@@ -59,15 +61,36 @@ def hops_for(shards: Shards, fan_bits: int) -> list[Hop]:
 
 
 def _squeezed(numbers: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """Each row's 64-bit numbers, compressed byte by byte from the lowest, so that small ones take little room."""
-    codec, digits = zstandard.ZstdCompressor(level=1), numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
-    return [codec.compress(digits[start:end].T.tobytes()) for start, end in pairwise(offsets.tolist())]
+    """Each row's 64-bit numbers in little more than their entropy.
+
+    The low bytes that a typical number fills are as good as random, and are stored as they are. What lies above them
+    mostly fits one byte, which is Huffman-coded. The few larger ones are listed apart.
+    """
+    numbers = numbers.astype("<u8")
+    noise = min((int(np.median(numbers[::64])).bit_length() + 1) // 8, 7) if len(numbers) else 0
+    low, high, rows = numbers.view(np.uint8).reshape(-1, 8)[:, :noise], numbers >> np.uint64(8 * noise), []
+    for start, end in pairwise(offsets.tolist()):
+        own, coder = high[start:end], zlib.compressobj(wbits=_RAW_DEFLATE, strategy=zlib.Z_HUFFMAN_ONLY)
+        small = coder.compress(np.minimum(own, _LARGE).astype(np.uint8)) + coder.flush()
+        coder = zlib.compressobj(wbits=_RAW_DEFLATE, strategy=zlib.Z_RLE)
+        large = coder.compress(own[own >= _LARGE].view(np.uint8).reshape(-1, 8).T.tobytes()) + coder.flush()
+        rows.append(small + large + low[start:end].tobytes())
+    return rows
 
 
 def _expanded(column: pa.ChunkedArray, dtype: str) -> list[np.ndarray]:
-    codec = zstandard.ZstdDecompressor()
-    planes = (np.frombuffer(codec.decompress(packed), np.uint8).reshape(8, -1) for packed in column.to_pylist())
-    return [digits.T.ravel().view(dtype) for digits in planes]
+    rows = []
+    for packed in column.to_pylist():
+        small, large = zlib.decompressobj(_RAW_DEFLATE), zlib.decompressobj(_RAW_DEFLATE)
+        numbers = np.frombuffer(small.decompress(packed), np.uint8).astype("<u8")
+        planes = np.frombuffer(large.decompress(small.unused_data), np.uint8).reshape(8, -1)
+        numbers[numbers == _LARGE] = planes.T.ravel().view("<u8")
+        if large.unused_data:
+            low = np.frombuffer(large.unused_data, np.uint8).reshape(len(numbers), -1)
+            numbers <<= np.uint64(8 * low.shape[1])
+            numbers.view(np.uint8).reshape(-1, 8)[:, : low.shape[1]] = low
+        rows.append(numbers.view(dtype))
+    return rows
 
 
 def _packets(hop: Hop, sender: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
@@ -88,19 +111,21 @@ class _Node:
         self.number, self._senders = packets["node"][0].as_py(), packets["sender"]
         self._offsets = offsets_of(np.array([len(keys) for keys in received]))
         self.keys, self._places = np.unique(np.concatenate(received), return_inverse=True)
+        self._sent = np.concatenate(_expanded(packets["counts"], "<i8"))
         self.counts = np.zeros(len(self.keys), np.int64)
-        np.add.at(self.counts, self._places, np.concatenate(_expanded(packets["counts"], "<i8")))
+        np.add.at(self.counts, self._places, self._sent)
 
-    def reply(self, totals: np.ndarray, tally: int) -> Columns:
-        """For each sender the totals of its own keys, in its own order. The keys themselves don't travel back."""
+    def reply(self, elsewhere: np.ndarray | int, tally: int) -> Columns:
+        """For each sender, what all others counted of its keys, in its own order. The keys don't travel back."""
+        others = (self.counts + elsewhere)[self._places] - self._sent
         labels = {"node": np.full(len(self._senders), self.number), "tally": np.full(len(self._senders), tally)}
-        return {"shard": self._senders, "totals": _squeezed(totals[self._places], self._offsets), **labels}
+        return {"shard": self._senders, "elsewhere": _squeezed(others, self._offsets), **labels}
 
 
-def read_totals(replies: pa.Table) -> tuple[np.ndarray, int]:
-    """From the replies to one shard: the totals of its keys in their order, and the tally of the whole corpus."""
+def read_replies(replies: pa.Table) -> tuple[np.ndarray, int]:
+    """From the replies to one shard: the counts of its keys in all other shards, and the tally of the whole corpus."""
     replies = replies.sort_by("node")
-    return np.concatenate(_expanded(replies["totals"], "<i8")), int(replies["tally"].to_numpy().sum())
+    return np.concatenate(_expanded(replies["elsewhere"], "<i8")), int(replies["tally"].to_numpy().sum())
 
 
 def _replies(shards: Shards, packets: DataFrame, later_hops: Sequence[Hop], tally: Tally) -> DataFrame:
@@ -108,14 +133,14 @@ def _replies(shards: Shards, packets: DataFrame, later_hops: Sequence[Hop], tall
 
     def answer(received: pa.Table) -> pa.Table:
         node = _Node(received)
-        return as_replies(node.reply(node.counts, tally(node.keys, node.counts)))
+        return as_replies(node.reply(0, tally(node.keys, node.counts)))
 
     def pass_on(received: pa.Table) -> pa.Table:
         node = _Node(received)
         return as_packets(_packets(later_hops[0], node.number, node.keys, node.counts))
 
     def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
-        return as_replies(_Node(received).reply(*read_totals(replies)))
+        return as_replies(_Node(received).reply(*read_replies(replies)))
 
     if not later_hops:
         return nodes.applyInArrow(answer, _REPLIES)
@@ -129,7 +154,7 @@ def corpus_totals(
     tally: Tally,
     fan_bits: int = FAN_BITS,
 ) -> DataFrame:
-    """Add up counts over the corpus, as replies for `Shards.visit_with` that `read_totals` opens.
+    """Add up counts over the corpus, as replies for `Shards.visit_with` that `read_replies` opens.
 
     `count` gives a shard's distinct, sorted and evenly spread 64-bit keys with their counts. `tally` gives a number
     for any range of keys and their totals; every shard learns its sum over all ranges.
