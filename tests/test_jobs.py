@@ -183,9 +183,10 @@ def test_a_parser_that_is_a_function_reaches_the_mart(spark, tmp_path):
     def first_days(vintages):
         listed = "from_json(body, 'observations array<struct<date string, value string>>').observations"
         points = vintages.selectExpr("id", f"posexplode({listed}) AS (pos, point)")
-        return points.selectExpr("id", "pos", "make_date(point.date, 1, 1) AS date", "point.value")
+        figures = "make_date(point.date, 1, 1) AS date", "nullif(point.value, '.') AS value"
+        return points.selectExpr("id", "pos", *figures)
 
-    body = fred_body(("2023", "100"), ("2024", "125"), ("2025", None))
+    body = fred_body(("2023", "100"), ("2024", "125"), ("2025", "."))
     catalog = [entry(freq="annual", calc="yoy"), entry(indicator="Jam", code_name="JAM")]
     replies = [reply(body), reply(fred_body(("2024-05-01", "7")), entry_id=2)]
     folder = write_tables(tmp_path, indicator_catalog=catalog, api_responses=replies)

@@ -1,7 +1,6 @@
 """The jobs that keep a warehouse over time: scheduled runs, backfill, relabelling and retention."""
 
 import hashlib
-import json
 from datetime import date
 
 import pyarrow.compute as pc

@@ -86,7 +86,7 @@ def split_by_fan_out(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 
 def _pair_crowded(crowded: DataFrame, month_before: DataFrame, year_before: DataFrame) -> DataFrame:
-    """Rows take their matches along as lists of about `LISTED_PEERS` at most, and are dealt out before they multiply."""
+    """Rows take their matches along in lists of about `LISTED_PEERS`, and are dealt out before they multiply."""
     slots = pin_as_table(crowded.select(*SLOT, "peers").distinct())
 
     def listed(earlier: DataFrame, name: str) -> DataFrame:

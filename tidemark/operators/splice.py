@@ -13,6 +13,10 @@ from tidemark.session import pin_as_table
 CHAIN = ("source", "country", "indicator", "frequency")
 
 
+def _figures(staging: DataFrame) -> DataFrame:
+    return staging.where("value IS NOT NULL").select(*CHAIN, "code", "date", "value", "id")
+
+
 def _overlaps(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """For the code at each `place`: its `own` sum, and the `preceding` code's, over the dates that the two share.
 
@@ -59,7 +63,7 @@ def chain_links(staging: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFra
     sum over their shared dates divided by its own, and its `link` is then `scaled`. Without shared dates, or unless
     both sums have one sign, the ratio is 1 and the link `unscaled`. The first code's link is `current`.
     """
-    rows = staging.where("value IS NOT NULL").select(*CHAIN, "code", "date", "value", "id")
+    rows = _figures(staging)
     spans = pin_as_table(rows.groupBy(*CHAIN, "code").agg(*exprs("max(date) AS last", "min(date) AS first")))
     codes = pin_as_table(
         number_within(spans, CHAIN, ["last", "first", "code"], "age", crowded_rows)
@@ -81,7 +85,7 @@ def splice(staging: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     Null values are ignored and no gap is filled. Of a code's rows for one date, the greatest id counts.
     """
     links = pin_as_table(chain_links(staging, crowded_rows))
-    rows = lookup(staging.where("value IS NOT NULL").select(*CHAIN, "code", "date", "value", "id"), links, [*CHAIN, "code"])
+    rows = lookup(_figures(staging), links, [*CHAIN, "code"])
     return first_per_key(rows, [*CHAIN, "date"], "place, id DESC").selectExpr(
         *CHAIN, "date", "code", "value", "factor", "link", "value * factor AS spliced"
     )

@@ -87,7 +87,9 @@ class PayloadIndex:
     segments: Sequence[Segment]
 
     @staticmethod
-    def of(spark: SparkSession, paths: Sequence[str], adopted: DataFrame | None, folders: Sequence[str]) -> PayloadIndex:
+    def of(
+        spark: SparkSession, paths: Sequence[str], adopted: DataFrame | None, folders: Sequence[str]
+    ) -> PayloadIndex:
         """Index the `adopted` payloads and those in `folders`. What none of `paths` has yet is added to the first."""
         limit_listing_tasks(spark)
         stores = [_Segments(spark, path, RAW_LABELS) for path in paths]
@@ -115,7 +117,7 @@ class PayloadIndex:
         return opened.join(chosen, "id").to(StructType.fromDDL(RAW_STORE))
 
     def known(self, offers: DataFrame) -> DataFrame:
-        """Those of the offers' `checksum`s that are stored. Spark broadcasts the offers if their measured size allows."""
+        """The offered `checksum`s that are stored. Spark broadcasts the offers if their measured size allows."""
         offered = pin_as_table(offers.select("checksum").distinct())
         is_offered = scan_filter(offered, "checksum")
 
