@@ -45,7 +45,9 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
     assert len(calls) == 3
 
 
-@pytest.mark.parametrize(("rows", "kept"), [(odd_rows(), [0, 1, 3, 4, 5, 6, 7, 10, 11]), ([], [])], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    ("rows", "kept"), [(odd_rows(), [0, 1, 3, 4, 5, 6, 7, 10, 11]), ([], [])], ids=["odd", "empty"]
+)
 def test_odd_and_empty_tables(spark, tmp_path, rows, kept):
     labels, items = [(doc_id, 1, None) for doc_id, _ in rows], [(None, text(908, 20)), (1, None)] if rows else []
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, labels, items))

@@ -84,7 +84,7 @@ def _unchecked() -> str:
 
 
 def _own_faults() -> str:
-    """What is wrong with `node` itself. Each of its choices leaves a fault without text, so that it is settled later."""
+    """What is wrong with `node` itself. Each of its choices leaves a fault without text, to be settled later."""
     types = f"coalesce({_rule('type', 'array<string>')}, array({_rule('type', 'string')}))"
     is_integer = f"kind = 'number' AND {_NUMBER} % 1 = 0"
     choices = f"transform({_rule('enum', _ARRAY)}, choice -> to_json(choice))"
@@ -167,10 +167,11 @@ def _with_choices_settled(faults: str) -> str:
     )
     text = f"trail[0].path || ': ' || {_let('fitting', f'trail[0].options - ({failures})', verdict)}"
     fault = f"named_struct('trail', slice(trail, 2, depth), 'text', {text})"
+    reminders = "filter(failed, trail -> trail[0].place < 0)"
     settled = _let(
         "failed",
         "array_distinct(filter(open, fault -> size(fault.trail) = depth).trail)",
-        f"filter(transform(filter(failed, trail -> trail[0].place < 0), trail -> {fault}), own -> own.text IS NOT NULL)",
+        f"filter(transform({reminders}, trail -> {fault}), own -> own.text IS NOT NULL)",
     )
     deepest = f"aggregate({faults}, 0, (most, fault) -> greatest(most, size(fault.trail)))"
     return f"""aggregate(array_remove(sequence({deepest}, 0), 0), {faults},

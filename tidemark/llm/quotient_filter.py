@@ -27,7 +27,7 @@ _COLUMNS = np.arange(64)
 
 @dataclass(frozen=True)
 class PhraseKeys:
-    """Keys for phrases of `size` ids below 2^`id_bits`. The first limb takes all ids that fit, and the rest one each."""
+    """Keys for phrases of `size` ids below 2^`id_bits`. The first limb takes all ids that fit, later ones one each."""
 
     size: int
     id_bits: int
