@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.sql import exprs
 from tidemark.llm.arrays import GOLDEN, changes, mix, owners, random_words
 from tidemark.llm.relay import FAN_BITS, corpus_totals, hops_for, read_replies
-from tidemark.llm.shards import SHARD_BYTES, Shards, with_copies
+from tidemark.llm.shards import Shards, with_copies
 from tidemark.llm.texts import Columns, Texts, table_maker
 
 HIGHEST_ORDER = 4
 
+# The larger a shard, the more of its n-grams are merged before they are sent.
+SHARD_BYTES = 6 << 20
+
 # Words have odd keys and longer n-grams even ones. Key 0 is the empty context, which every token follows.
 _END, *_STARTS = random_words(HIGHEST_ORDER)
 _ODD = np.uint64(1)
