@@ -1,11 +1,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.llm.made_up import corpus_duckdb, frame, odd_rows, prose, with_clashing_columns
 from tidemark.llm import queries, queries_sql
+from tidemark.llm.post import Post
+from tidemark.llm.relay import FAN_BITS
 from tidemark.llm.substrings import remove_repeats
 
 
@@ -53,11 +56,18 @@ def test_texts_of_few_distinct_words_agree_with_brute_force(spark, window):
     assert_same_rows(found(frame(spark, rows), window=window, shard_bytes=700), by_brute_force(rows, window))
 
 
-def test_a_passage_and_a_row_that_fill_the_corpus(spark):
+@pytest.mark.parametrize("lanes", [100, 10_000, 6_000_000])
+def test_packets_stay_large_however_many_lanes_there_are(lanes):
+    packets = Post(lanes, {}, FAN_BITS).wrap(12_345, {"to": np.random.default_rng(0).integers(lanes, size=600_000)})
+    assert 600_000 / len(packets["shard"]) > 200
+
+
+@pytest.mark.parametrize("fan_bits", [FAN_BITS, 1], ids=["one hop", "several hops"])
+def test_a_passage_and_a_row_that_fill_the_corpus(spark, fan_bits):
     passage = prose(1, 45)
     rows = [(doc_id, " ".join([*prose(doc_id, doc_id % 13), *passage])) for doc_id in range(10, 310)]
     rows += [(5, " ".join(passage * 2))] * 300
-    assert_same_rows(found(frame(spark, rows), shard_bytes=20_000), by_brute_force(rows, 20))
+    assert_same_rows(found(frame(spark, rows), shard_bytes=20_000, fan_bits=fan_bits), by_brute_force(rows, 20))
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,7 +23,7 @@ from tidemark.llm.arrays import owners, runs
 from tidemark.llm.quotient_filter import FILTER, PhraseKeys, QuotientFilter, add_up, merge
 from tidemark.llm.relay import Hop, hops_for
 from tidemark.llm.shards import SHARD_BYTES, Shards
-from tidemark.llm.texts import Columns, Texts, release_memory, table_maker, translate
+from tidemark.llm.texts import Columns, Texts, release_memory, translate
 from tidemark.operators.ordering import number_rows
 from tidemark.session import pin_as_table
 
@@ -39,6 +38,7 @@ FULL_SCORE = 1_000_000
 _IS_STOP = bytes(byte in STOPS for byte in range(256))
 _IS_IN_WORD = bytes(byte not in STOPS + BLANKS for byte in range(256))
 _FILTERS = f"node int, size int, {FILTER}"
+_MERGED = ["node", "size"]
 _PHRASES = "ids array<bigint>, count bigint"
 
 
@@ -115,12 +115,6 @@ class _PhraseCounter:
         return pa.table({"node": nodes[np.diff(offsets) > 0], "size": np.full(len(filters), size), **fields})
 
 
-def _by_node(shards: Shards, filters: DataFrame, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """The rows that `step` makes from the filters of each node and length of phrase."""
-    as_table, groups = table_maker(schema), filters.repartitionById(shards.tasks, "node").groupBy("node", "size")
-    return groups.applyInArrow(lambda received: as_table(step(received)), schema)
-
-
 @dataclass(frozen=True)
 class CollocationMiner:
     """Candidates are the phrases of two to `longest` words that a language has `least_count` times or more.
@@ -160,8 +154,8 @@ class CollocationMiner:
         known = uses.join(words, ["word", "lang"]).select("shard", "code", "id")
         filters = shards.visit_with(known, partial(counter.fill, first), _FILTERS)
         for hop in later:
-            filters = _by_node(shards, filters, partial(counter.pass_on, hop), _FILTERS)
-        return languages, words, pin_as_table(_by_node(shards, filters, counter.frequent, _PHRASES))
+            filters = shards.by_group(filters, _MERGED, partial(counter.pass_on, hop), _FILTERS)
+        return languages, words, pin_as_table(shards.by_group(filters, _MERGED, counter.frequent, _PHRASES))
 
     def mine(self, docs: DataFrame, top: int = 2000) -> DataFrame:
         """Each language's first `top` phrases: `lang`, `rank` from 1, `phrase`, `a`, `l`, `r`, `n` and `score`.

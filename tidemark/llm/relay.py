@@ -52,14 +52,19 @@ class Hop(NamedTuple):
         return prefixes << self.after | sender % (1 << self.after), np.append(starts, len(keys))
 
 
-def hops_for(shards: Shards, fan_bits: int) -> list[Hop]:
-    """The fewest hops of at most `fan_bits` that end in a node per full shard, or in a few for a small corpus."""
-    total = (max(shards.filled, min(shards.count, 8)) - 1).bit_length()
+def split_into_hops(nodes: int, fan_bits: int) -> list[Hop]:
+    """The fewest hops of at most `fan_bits` that reach so many nodes."""
+    total = (nodes - 1).bit_length()
     count = max(math.ceil(total / fan_bits), 1)
     edges = [total * step // count for step in range(count + 1)]
     return [Hop(start, end - start, total - end) for start, end in pairwise(edges)]
 
 
+def hops_for(shards: Shards, fan_bits: int) -> list[Hop]:
+    """The hops that end in a node per full shard, or in a few for a small corpus."""
+    return split_into_hops(max(shards.filled, min(shards.count, 8)), fan_bits)
+
+
 def _squeezed(numbers: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     """Each row's 64-bit numbers in little more than their entropy.
 

@@ -81,6 +81,11 @@ class Shards:
         """Rows grouped by a number, with the numbers dealt to the tasks in turn."""
         return rows.repartitionById(self.tasks, key).groupBy(key)
 
+    def by_group(self, rows: DataFrame, keys: list[str], step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+        """The rows that `step` makes from each group of other rows. The first key is a number, as in `grouped`."""
+        as_table, groups = table_maker(schema), rows.repartitionById(self.tasks, keys[0]).groupBy(keys)
+        return groups.applyInArrow(lambda group: as_table(step(group)), schema)
+
     def visit(self, step: Callable[[pa.Table, Texts], Columns], schema: str) -> DataFrame:
         """The rows that `step` makes from each shard's rows and texts, which come in the same order every time."""
         as_table = table_maker(schema)

@@ -9,9 +9,9 @@ repeats an earlier one, it therefore contains a block of the earlier text at som
    rather than compared in pairs, so a passage in a million documents costs a million steps, not their square.
 3. Extensions that are not the earliest of their group join up into maximal repeats, which are cut out.
 
-Hashes travel to *lanes*, the partitions of the index, as packed arrays. A shard sends any one hash at most twice,
-so no passage makes a hot lane. Windows count as equal when their lanes and 64-bit fingerprints are; since a lane's
-size is bounded, a window is mistaken for another less than once in 10^12, at any size of corpus.
+Hashes travel to *lanes*, the partitions of the index, in packets that `post` keeps large. A shard sends any one hash
+at most twice, so no passage makes a hot lane. Windows count as equal when their lanes and 64-bit fingerprints are;
+since a lane's size is bounded, a window is mistaken for another less than once in 10^12, at any size of corpus.
 """
 
 from __future__ import annotations
@@ -23,40 +23,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidemark.llm.arrays import (
-    GOLDEN,
-    changes,
-    distinct,
-    mix,
-    offsets_of,
-    owners,
-    pack,
-    room,
-    runs,
-    unpack,
-    window_hashes,
-)
+from tidemark.llm.arrays import GOLDEN, distinct, mix, offsets_of, owners, room, runs, window_hashes
+from tidemark.llm.post import Post
+from tidemark.llm.relay import FAN_BITS
 from tidemark.llm.shards import SHARD_BYTES, SHARDS_PER_TASK, Shards, with_copies
-from tidemark.llm.texts import Columns, Texts, table_maker
+from tidemark.llm.texts import Columns, Texts
 
-_PROBES = "lane int, shard int, indexed boolean, hashes binary"
-_ANCHORS = "shard int, anchors binary"
-_EXTENSIONS = "lane int, shard int, places binary, fingerprints binary, doc_ids binary"
-_REPEATS = "shard int, places binary"
+# Stands in for the sender of a block, which is indexed and gets no answer.
+_BLOCK = -1
 _RESULT = """doc_id bigint, copies int, n_words bigint, n_removed bigint,
     repeats array<struct<start: bigint, end: bigint>>, text string"""
 _LAST = np.iinfo(np.int64).max
 
 
-def _packets(to: str, addresses: np.ndarray, arrays: Columns, **labels: object) -> pa.Table:
-    """One row for each run of equal `addresses`, with its part of each array packed."""
-    starts = np.flatnonzero(changes(addresses))
-    offsets = np.append(starts, len(addresses))
-    packed = {name: pack(values, offsets) for name, values in arrays.items()}
-    labelled = {name: np.full(len(starts), label) for name, label in labels.items()}
-    return pa.table({to: addresses[starts], **labelled, **packed})
-
-
 def _is_later(fingerprints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """True where the same fingerprint also occurs with a smaller rank."""
     groups = pa.array(fingerprints).dictionary_encode().indices.to_numpy()
@@ -65,34 +44,31 @@ def _is_later(fingerprints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return ranks > least[groups]
 
 
-def _find_anchors(lane: pa.Table) -> pa.Table:
-    """Probe a lane's blocks, and tell each shard which of its probes met a block that occurs more than once."""
-    index = distinct(unpack(lane.filter(lane["indexed"])["hashes"], np.uint32)[0])
-    senders = lane.filter(pc.invert(lane["indexed"]))
-    probes, offsets = unpack(senders["hashes"], np.uint32)
-    blocks = pc.index_in(probes, pa.array(index)).fill_null(-1).to_numpy()
-    hits = np.flatnonzero(blocks >= 0)
-    hits = hits[np.bincount(blocks[hits])[blocks[hits]] > 1]
-    shards = np.repeat(senders["shard"].to_numpy(), np.diff(np.searchsorted(hits, offsets)))
-    return _packets("shard", shards, {"anchors": probes[hits] | np.uint64(lane["lane"][0].as_py() << 32)})
-
-
-def _find_repeats(lane: pa.Table) -> pa.Table:
-    """Tell each shard which of its extensions occur in an earlier document, and hand back those it settled itself."""
-    settled = lane.filter(lane["fingerprints"].is_null()).select(["shard", "places"])
-    senders = lane.filter(lane["fingerprints"].is_valid())
-    places, offsets = unpack(senders["places"], np.uint32)
-    later = _is_later(unpack(senders["fingerprints"], np.uint64)[0], unpack(senders["doc_ids"], np.int64)[0])
-    found = _packets("shard", senders["shard"].to_numpy()[owners(offsets)[later]], {"places": places[later]})
-    return pa.concat_tables([settled, found], promote_options="permissive")
-
-
 @dataclass(frozen=True)
 class _Search:
-    """The three visits to a shard. Places number the words of all its texts."""
+    """The three visits to a shard, and the two to a lane. Places number the words of all texts of a shard."""
 
     window: int
     lanes: int
+    shards: int
+    fan_bits: int
+
+    @property
+    def probes(self) -> Post:
+        return Post(self.lanes, {"hashes": "<u4", "sender": "<i4"}, self.fan_bits)
+
+    @property
+    def anchors(self) -> Post:
+        return Post(self.shards, {"anchors": "<u8"}, self.fan_bits)
+
+    @property
+    def extensions(self) -> Post:
+        fields = {"places": "<u4", "fingerprints": "<u8", "doc_ids": "<i8", "sender": "<i4", "settled": "?"}
+        return Post(self.lanes, fields, self.fan_bits)
+
+    @property
+    def repeats(self) -> Post:
+        return Post(self.shards, {"places": "<u4"}, self.fan_bits)
 
     @property
     def block(self) -> int:
@@ -108,21 +84,27 @@ class _Search:
         lanes = (hashes >> 32) * np.uint64(self.lanes) >> 32
         return lanes << 32 | hashes & 0xFFFFFFFF
 
-    def probe(self, rows: pa.Table, texts: Texts) -> pa.Table:
+    def probe(self, rows: pa.Table, texts: Texts) -> Columns:
         _, left, hashes = self._rolling(texts)
         keys = self._keys(hashes)
         blocks = distinct(keys[left % self.block == 0])
         probes = np.sort(keys[left >= self.block])
         probes = np.append(probes[:2], probes[2:][probes[2:] != probes[:-2]])
-        shard = rows["shard"][0].as_py()
-        return pa.concat_tables(
-            _packets("lane", sent >> 32, {"hashes": sent.astype(np.uint32)}, shard=shard, indexed=sent is blocks)
-            for sent in (blocks, probes)
-        )
-
-    def extend(self, rows: pa.Table, texts: Texts, answers: pa.Table) -> pa.Table:
+        shard, sent = rows["shard"][0].as_py(), np.append(blocks, probes)
+        senders = np.repeat([_BLOCK, shard], [len(blocks), len(probes)])
+        return self.probes.wrap(shard, {"to": sent >> 32, "hashes": sent, "sender": senders})
+
+    def find_anchors(self, packets: pa.Table) -> Columns:
+        """Probe a lane's blocks, and tell each shard which of its probes met a block that occurs more than once."""
+        lane, (_, hashes, senders) = packets["shard"][0].as_py(), self.probes.open(packets).values()
+        blocks = pc.index_in(hashes, pa.array(distinct(hashes[senders == _BLOCK]))).fill_null(-1).to_numpy()
+        hits = np.flatnonzero((blocks >= 0) & (senders != _BLOCK))
+        hits = hits[np.bincount(blocks[hits])[blocks[hits]] > 1]
+        return self.anchors.wrap(lane, {"to": senders[hits], "anchors": hashes[hits] | np.uint64(lane << 32)})
+
+    def extend(self, rows: pa.Table, texts: Texts, answers: pa.Table) -> Columns:
         offsets, left, hashes = self._rolling(texts)
-        anchors = pa.array(unpack(answers["anchors"], np.uint64)[0])
+        anchors = pa.array(self.anchors.open(answers)["anchors"])
         hits_before = offsets_of(pc.is_in(self._keys(hashes), anchors).to_numpy(zero_copy_only=False))
         slack = self.window - self.block
         places = np.flatnonzero(left >= self.window)
@@ -133,21 +115,22 @@ class _Search:
         owner = owners(offsets)[places]
         doc_ids = rows["doc_id"].fill_null(_LAST).to_numpy()[owner]
         settled = _is_later(fingerprints, doc_ids) | _is_later(fingerprints + owner.astype(np.uint64), places)
-        asked = np.flatnonzero(~settled)
-        asked = asked[np.argsort(lanes[asked], kind="stable")]
-
-        shard, places = rows["shard"][0].as_py(), places.astype(np.uint32)
-        questions = {"places": places[asked], "fingerprints": fingerprints[asked], "doc_ids": doc_ids[asked]}
-        own_lane = np.full(settled.sum(), shard % self.lanes, np.uint64)
-        packets = [
-            _packets("lane", lanes[asked], questions, shard=shard),
-            _packets("lane", own_lane, {"places": places[settled]}, shard=shard),
-        ]
-        return pa.concat_tables(packets, promote_options="default")
+        shard, asked = rows["shard"][0].as_py(), ~settled
+        entries = {"places": places, "fingerprints": fingerprints * asked, "doc_ids": doc_ids * asked}
+        to, sender = np.where(asked, lanes, shard % self.lanes), np.full(len(places), shard)
+        return self.extensions.wrap(shard, {"to": to, "sender": sender, "settled": settled, **entries})
+
+    def find_repeats(self, packets: pa.Table) -> Columns:
+        """Tell each shard which of its extensions occur in an earlier document, and hand back those it settled."""
+        entries = self.extensions.open(packets)
+        later, asked = entries["settled"].copy(), ~entries["settled"]
+        later[asked] = _is_later(entries["fingerprints"][asked], entries["doc_ids"][asked])
+        found = {"to": entries["sender"][later], "places": entries["places"][later]}
+        return self.repeats.wrap(packets["shard"][0].as_py(), found)
 
     def cut(self, rows: pa.Table, texts: Texts, answers: pa.Table) -> Columns:
         words = texts.words()
-        places = unpack(answers["places"], np.uint32)[0]
+        places = self.repeats.open(answers)["places"]
         covered_to = np.zeros(len(words.starts), np.int64)
         covered_to[places] = places + self.window
         removed = np.maximum.accumulate(covered_to) > np.arange(len(covered_to))
@@ -167,7 +150,9 @@ class _Search:
         }
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 20, shard_bytes: int = SHARD_BYTES, fan_bits: int = FAN_BITS
+) -> DataFrame:
     """Cut every word that lies in a run of `window` words which also starts earlier in the input.
 
     Earlier means in a document with a smaller id, or further up in the same text. Words are the stretches between
@@ -180,12 +165,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, shard_bytes: int = SHARD_B
     if window < 1:
         raise ValueError("A window needs at least one word.")
     shards = Shards.of(docs, shard_bytes)
-    search = _Search(window, lanes=max(shards.tasks, shards.filled // SHARDS_PER_TASK))
-
-    def by_lane(packets: DataFrame, step, schema: str) -> DataFrame:
-        as_table = table_maker(schema)
-        return shards.grouped(packets, "lane").applyInArrow(lambda lane: as_table(step(lane)), schema)
-
-    anchors = by_lane(shards.visit(search.probe, _PROBES), _find_anchors, _ANCHORS)
-    repeats = by_lane(shards.visit_with(anchors, search.extend, _EXTENSIONS), _find_repeats, _REPEATS)
-    return with_copies(shards.visit_with(repeats, search.cut, _RESULT))
+    search = _Search(window, max(shards.tasks, shards.filled // SHARDS_PER_TASK), shards.count, fan_bits)
+    probes = search.probes.forward(shards, shards.visit(search.probe, search.probes.schema))
+    anchors = shards.by_group(probes, ["shard"], search.find_anchors, search.anchors.schema)
+    extensions = shards.visit_with(search.anchors.forward(shards, anchors), search.extend, search.extensions.schema)
+    extensions = search.extensions.forward(shards, extensions)
+    repeats = shards.by_group(extensions, ["shard"], search.find_repeats, search.repeats.schema)
+    return with_copies(shards.visit_with(search.repeats.forward(shards, repeats), search.cut, _RESULT))
