@@ -19,9 +19,10 @@ def by_brute_force(rows):
     similarities = [[len(one & other) / len(one | other) for other in sets] for one in sets]
     links = [[b for b, value in enumerate(row) if value >= 0.8 and a != b] for a, row in enumerate(similarities)]
     for row, (doc_id, _) in enumerate(rows):
-        members = [row]
-        for member in members:
-            members += [other for other in links[member] if other not in members]
+        members, reached = set(), {row}
+        while reached:
+            members |= reached
+            reached = set().union(*(links[member] for member in reached)) - members
         class_id = min((rows[member][0] for member in members if rows[member][0] is not None), default=None)
         yield doc_id, class_id, len(links[row]), max((similarities[row][other] for other in links[row]), default=None)
 
@@ -82,7 +83,27 @@ def test_near_copies_make_a_core_and_texts_with_one_footer_are_strangers(spark):
     rows += [(node, 3000 + node % 2, 1500, " ".join(prose(node, 20) + footer)) for node in range(3000, 6000)]
     members = frame(spark, rows, "node bigint, family bigint, family_size bigint, text string")
     parties = find_parties(members, JaccardJoin()._grams, 0.8)
-    assert_same_rows(parties.collect(), [(node, 0 if node < 3000 else STRANGERS) for node in range(6000)])
+    assert_same_rows(parties.collect(), [(node, 0 if node < 3000 else STRANGERS, None) for node in range(6000)])
+
+
+def test_pages_with_blanks_cost_their_patterns_and_not_their_copies(spark, monkeypatch):
+    def filled(doc_id):
+        blanks = random.Random(doc_id).sample(range(20, 100, 7), 2)
+        return " ".join(f"entry{doc_id}" if at in blanks else word for at, word in enumerate(prose(1, 120)))
+
+    seats_of, seats = JaccardJoin._seats, []
+
+    def counting(join, candidates):
+        found = seats_of(join, candidates)
+        seats.append(found.count())
+        return found
+
+    monkeypatch.setattr(JaccardJoin, "_seats", counting)
+    rows = [(doc_id, filled(doc_id)) for doc_id in range(600)]
+    rows += [(900, filled(3)), (901, f"{filled(4)} and a tail"), (902, " ".join(prose(1, 120)))]
+    found = JaccardJoin(block_nodes=16).classes(frame(spark, rows))
+    assert_same_rows(found.collect(), [row[:3] for row in by_brute_force(rows)])
+    assert seats[0] < len(rows)
 
 
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_below_are_not(spark):
@@ -98,7 +119,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(frame(spark, odd_rows()))
     assert_same_rows(JaccardJoin(with_similarity=True).classes(docs).collect(), by_brute_force(odd_rows()))
 
-    kept = JaccardJoin().keep_one(docs)
+    kept = JaccardJoin().keep_one(docs.replace("extra", "later", "node").union(docs))
     assert kept.dtypes == docs.dtypes
     wanted = [-5, 901, 903, 904, 905, 906, 907, 907, 909, None]
     assert_same_rows(kept.select("doc_id", "node").collect(), [(doc_id, "extra") for doc_id in wanted])

@@ -9,6 +9,10 @@ the n-grams that most of a few members have. That sorts out two kinds of *party*
 - The *strangers* have no link among them. If `u` of a text's `n` n-grams are its own, its similarity with a text
   that has as many of its own is at most `(n - u) / (n + u)`. Texts that share only boilerplate stay below that way.
 
+Among the rest, *twins* have the same n-grams but for equally many of their own. They are linked with each other, and
+any third text is as similar to one of them as to another, so one can be verified for all. A page with a few blanks that
+are filled in thus costs the ways of choosing the blanks, however often it is copied.
+
 The bounds hold for any pattern, so the choice of voters affects the work that is left, and never a link.
 """
 
@@ -31,7 +35,7 @@ Grams = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 STRANGERS = -1
 VOTERS = 15
 
-_COMPARED = "node bigint, family bigint, is_core boolean, n_grams bigint, extras array<bigint>"
+_COMPARED = "node bigint, family bigint, is_core boolean, n_grams bigint, checksum bigint, extras array<bigint>"
 
 
 def _as_sets(grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +56,7 @@ def _patterns(members: DataFrame, grams_of: Grams) -> DataFrame:
 
 
 def _compared(members: DataFrame, patterns: DataFrame, grams_of: Grams, threshold: float) -> DataFrame:
-    """Whether each member is in its family's core, and if not, the n-grams that it adds to the pattern."""
+    """Whether each member is in its family's core, the n-grams that it adds to the pattern, and a checksum of all."""
 
     def compare(rows: pa.RecordBatch, texts: Texts) -> Columns:
         grams, owner, keys = _as_sets(*grams_of(texts))
@@ -62,36 +66,42 @@ def _compared(members: DataFrame, patterns: DataFrame, grams_of: Grams, threshol
         count, added = (np.bincount(each, minlength=len(rows)) for each in (owner, owner[is_extra]))
         lacking = size - (count - added)
         is_core = (size - 2 * lacking) / (size + 2 * added) >= threshold
-        extras = grams[is_extra & ~is_core[owner]].view(np.int64)
         return {
             "node": rows["node"],
             "family": rows["family"],
             "is_core": is_core,
             "n_grams": count,
-            "extras": pa.LargeListArray.from_arrays(offsets_of(added * ~is_core), extras),
+            "checksum": np.bitwise_xor.reduceat(grams, offsets_of(count)[:-1]).view(np.int64),
+            "extras": pa.LargeListArray.from_arrays(offsets_of(added), grams[is_extra].view(np.int64)),
         }
 
     return map_texts(lookup(members.select("node", "family", "text"), patterns, "family", "left"), compare, _COMPARED)
 
 
 def find_parties(members: DataFrame, grams_of: Grams, threshold: float) -> DataFrame:
-    """The `party` of each `node` that has one: its family if it is in the core, or else `STRANGERS`.
+    """The `party` of each `node` that has one, which is its family or `STRANGERS`, or else the key of its `twin`s.
 
-    `members` is a stored table of `node`, `family`, `family_size` and a `text` with at least one n-gram.
+    `members` is a stored table of `node`, `family`, `family_size` and a `text` with at least one n-gram. Twins are
+    alike only towards members, so it must hold every text that they may be compared with. Those need no family.
     """
-    patterns = pin_as_table(_patterns(members, grams_of))
+    patterns = pin_as_table(_patterns(members.where("family IS NOT NULL"), grams_of))
     compared = pin_as_table(_compared(members, patterns, grams_of, threshold))
     # Families may overlap, so an n-gram of any pattern is nobody's own.
-    uses = compared.selectExpr("explode(extras) AS gram", "node", "n_grams").union(
-        patterns.selectExpr("explode(pattern)", "NULL", "NULL")
+    undecided = "IF(is_core OR family IS NULL, NULL, node) AS node"
+    uses = compared.selectExpr("explode(extras) AS gram", undecided, "n_grams", "checksum").union(
+        patterns.selectExpr("explode(pattern)", "NULL", "NULL", "NULL")
     )
-    strangers = (
+    is_stranger = f"(n_grams - own) / (n_grams + own) < {threshold}D"
+    others = (
         uses.groupBy("gram")
-        .agg(*exprs("count(*) AS uses", "min(node) AS node", "min(n_grams) AS n_grams"))
+        .agg(*exprs("count(*) AS uses", *(f"min({name}) AS {name}" for name in ("node", "n_grams", "checksum"))))
         .where("uses = 1 AND node IS NOT NULL")
-        .groupBy("node", "n_grams")
-        .agg(*exprs("count(*) AS own"))
-        .where(f"(n_grams - own) / (n_grams + own) < {threshold}D")
-        .selectExpr("node", f"{STRANGERS}L AS party")
+        .groupBy("node", "n_grams", "checksum")
+        .agg(*exprs("count(*) AS own", "bit_xor(gram) AS own_checksum"))
+        .selectExpr(
+            "node",
+            f"IF({is_stranger}, {STRANGERS}L, NULL) AS party",
+            f"IF({is_stranger}, NULL, xxhash64(checksum ^ own_checksum, n_grams)) AS twin",
+        )
     )
-    return compared.where("is_core").selectExpr("node", "family AS party").union(strangers)
+    return compared.where("is_core").selectExpr("node", "family AS party", "NULL AS twin").union(others)

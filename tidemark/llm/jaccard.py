@@ -8,7 +8,7 @@ bucket in common make a *tile*, which one task verifies as a matrix. A tile retu
 and the *root* of its component. Only roots that a node ties together across tiles are left to be merged.
 
 A family of candidates that overflows a block is first split into the parties of `families`, whose inner pairs are
-settled by exact bounds in linear time. Only its other pairs are spread over tiles.
+settled by exact bounds in linear time. Only its other pairs are spread over tiles, with one node for all its twins.
 """
 
 from __future__ import annotations
@@ -117,6 +117,12 @@ def _components(edges: DataFrame, task_edges: int) -> DataFrame:
     return whole.applyInArrow(merge, "node bigint, component bigint")
 
 
+def _linked_throughout(nodes: DataFrame, group: str) -> DataFrame:
+    """The `root` and `links` of nodes that are linked with all others of their group, which has `total` copies."""
+    totals = nodes.groupBy(group).agg(*exprs("min(node) AS root", "sum(copies) AS total"))
+    return lookup(nodes, totals, group).selectExpr("row_key", "node", "root", "total - copies AS links", "total")
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links texts whose sets of `ngram` consecutive words have a similarity of `threshold` or more.
@@ -200,12 +206,16 @@ class JaccardJoin:
         sizes = members.groupBy("family").agg(*exprs("count(*) AS family_size"))
         return lookup(members, sizes, "family").join(nodes, "node").drop("via", "digest")
 
-    def _parties(self, texts: DataFrame) -> DataFrame:
-        """The `party` of each node whose pairs with the others of that party need no tile."""
-        crowded = texts.where(f"family_size > {self.block_nodes}")
-        if crowded.isEmpty():
-            return empty_table(texts.sparkSession, "node bigint, party bigint")
-        parties = find_parties(crowded, self._grams, self.threshold)
+    def _parties(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
+        """The `party` of each node whose pairs with the others of that party need no tile, or else its `twin` key."""
+        is_crowded = f"family_size > {self.block_nodes}"
+        if candidates.where(is_crowded).isEmpty():
+            return empty_table(texts.sparkSession, "node bigint, party bigint, twin bigint")
+        entries = candidates.selectExpr("node", "family_size", "explode(shared) AS bucket")
+        crowded_buckets = entries.where(is_crowded).select("bucket").distinct()
+        neighbours = lookup(entries.where(f"NOT {is_crowded}"), crowded_buckets, "bucket").select("node").distinct()
+        outsiders = texts.join(pin_as_table(neighbours), "node", "left_semi").drop("family")
+        parties = find_parties(texts.where(is_crowded).unionByName(outsiders, True), self._grams, self.threshold)
         return pin_as_table(parties.where(f"party = {STRANGERS}") if self.with_similarity else parties)
 
     def _in_blocks(self, candidates: DataFrame) -> DataFrame:
@@ -259,24 +269,35 @@ class JaccardJoin:
         }
 
     def _links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """A row for each node in each tile or core in which it has links."""
+        """A row for each node in each tile, core or set of twins in which it has links."""
         candidates = pin_as_table(self._candidates(nodes))
         found = lookup(docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text"), candidates, "row_key")
         texts = pin_as_table(first_per_key(found.drop("shared"), ["node"], "copies"))
-        placed = candidates.join(self._parties(texts), "node", "left")
+        parties = self._parties(candidates, texts)
+        placed = candidates.join(parties, "node", "left")
+        in_cores = _linked_throughout(placed.where(f"party != {STRANGERS}"), "party").drop("total")
+        if parties.where("twin IS NOT NULL").isEmpty():
+            return self._in_tiles(placed, texts).unionByName(in_cores, allowMissingColumns=True)
+
+        twins = pin_as_table(_linked_throughout(placed.where("twin IS NOT NULL"), "twin").where("links > 0"))
+        followers = twins.where("node != root")
+        weighted = texts.join(twins.select("node", "total"), "node", "left")
+        weighted = weighted.withColumn("copies", *exprs("coalesce(total, copies)"))
+        in_tiles = pin_as_table(self._in_tiles(placed.join(followers, "node", "left_anti"), weighted))
+        leaders = in_tiles.groupBy(*exprs("node AS root")).agg(*exprs("sum(links) AS links"))
+        inherited = lookup(followers.select("row_key", "node", "root"), leaders, "root")
+        return in_tiles.unionByName(in_cores.union(twins.drop("total")).unionByName(inherited), True)
+
+    def _in_tiles(self, placed: DataFrame, texts: DataFrame) -> DataFrame:
         as_table = table_maker(_LINKED)
         # Near copies compress so well that their stored size would get them broadcast.
-        in_tiles = (
+        return (
             self._seats(placed)
             .join(texts.select("node", "row_key", "copies", "buckets", "text").hint("merge"), "node")
             .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
             .groupBy("low", "high")
             .applyInArrow(lambda tile: as_table(self._verify(tile)), _LINKED)
         )
-        cores = placed.where(f"party != {STRANGERS}")
-        totals = cores.groupBy("party").agg(*exprs("min(node) AS root", "sum(copies) AS total"))
-        in_cores = lookup(cores, totals, "party").selectExpr("row_key", "node", "root", "total - copies AS links")
-        return in_tiles.unionByName(in_cores, allowMissingColumns=True)
 
     def _classify(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The signed rows, and one row per distinct text with its links and the row key of its class's `keeper`."""
