@@ -134,7 +134,9 @@ def encode_documents(
     Python process per task that `ByteLevelBpe.decode` would take.
     """
     shards, encoder = Shards.of(docs, shard_bytes), _Encoder(tokenizer, chunk_bytes, round_trip)
-    uses = shards.visit(encoder.count, "chunk binary, shard int, uses int")
+    counted = shards.visit(encoder.count, "chunk binary, shard int, uses int")
+    # Both readers of `uses` take the same rows and columns, so they share this shuffle and the chunks are counted once.
+    uses = counted.where("chunk IS NOT NULL").repartition("chunk")
     assigned = (
         uses.groupBy("chunk")
         .agg(*exprs("sum(uses) AS uses", "min_by(shard, hash(chunk, shard)) AS shard"))
@@ -142,6 +144,6 @@ def encode_documents(
         .select("chunk", "shard")
     )
     encoded = shards.visit_with(assigned, encoder.encode_shared, "chunk binary, ids binary")
-    shared = lookup(uses.select("chunk", "shard"), encoded.hint("merge"), "chunk")
+    shared = lookup(uses, encoded.hint("merge"), "chunk")
     schema = "doc_id bigint, copies int, n_tokens bigint, ids binary, n_chunks bigint, n_shared_chunks bigint"
     return with_copies(shards.visit_with(shared, encoder.assemble, schema + ", decoded string" * round_trip))
