@@ -24,9 +24,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _BYTES_PER_CALL = 16 << 10
 
-# A cache entry has a piece's bytes and size, and its ids. The cache takes 64 MiB per worker process.
+# A cache entry has a piece's bytes and size, and its ids. The cache takes 16 MiB in every worker process, outside the
+# executor's heap. Word frequencies fall so steeply that four times as much saves only an eighth of the time.
 _ENTRY = np.dtype([("piece", "<u8", 3), ("size", "<u2"), ("count", "<u2"), ("ids", ID_TYPE, 9)])
-_CACHE_ENTRIES = 1 << 20
+_CACHE_ENTRIES = 1 << 18
 
 
 def _byte_alphabet() -> dict[str, int]:
