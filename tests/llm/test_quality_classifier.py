@@ -32,6 +32,35 @@ def test_trees_learn_an_interaction_and_flat_traversal_follows_the_branches():
     assert forest.predict(rows[:50]) == pytest.approx([walked(row) for row in rows[:50]])
 
 
+def test_every_split_is_as_good_as_an_exhaustive_search_finds_and_every_leaf_is_a_newton_step():
+    draw, settings = np.random.default_rng(1), Boosting(trees=4, depth=3)
+    rows = draw.integers(0, [1, 2, 7, 30], (200, 4)).astype(float)
+    labels = (rows[:, 1] * rows[:, 2] + rows[:, 3] / 6 + draw.normal(size=200) > 4).astype(int)
+    forest = settings.fit(rows, labels)
+    margins = np.full(len(rows), forest.base)
+
+    def slopes(members):
+        predicted = 1 / (1 + np.exp(-margins[members]))
+        return sum(predicted - labels[members]), sum(predicted * (1 - predicted)) + settings.ridge
+
+    def halves(members, feature, threshold):
+        return members & (rows[:, feature] <= threshold), members & (rows[:, feature] > threshold)
+
+    def worth(*split):
+        return sum(gradient**2 / hessian for gradient, hessian in map(slopes, halves(*split)))
+
+    every_split = [(feature, value) for feature, column in enumerate(rows.T) for value in set(column)]
+    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        nodes = [np.ones(len(rows), bool)]
+        for chosen in zip(features, thresholds):
+            members = nodes.pop(0)
+            assert worth(members, *chosen) == pytest.approx(max(worth(members, *split) for split in every_split))
+            nodes += halves(members, *chosen)
+        steps = [-settings.learning_rate * gradient / hessian for gradient, hessian in map(slopes, nodes)]
+        assert leaves == pytest.approx(steps)
+        margins += np.dot(steps, nodes)
+
+
 def test_statistics_worked_by_hand():
     empty, worked = text_statistics(Texts(pa.array([None, "Go go go!\nGo go go!"])))
     assert not empty.any()
