@@ -70,6 +70,22 @@ def test_a_tie_at_the_cut_draws_exactly_the_share(spark):
     assert Counter(ranks) == {None: 18, **dict.fromkeys(range(1, 8), 1)}
 
 
+def test_the_kept_rows_are_the_drawn_ones_with_all_their_columns(spark):
+    rows, targets, settings = odd_rows(), [text(907, 40)], ImportanceResampler(least_words=0, percent=50)
+    docs = with_clashing_columns(frame(spark, rows))
+    kept = settings.keep_drawn(docs, frame(spark, [(0, targets[0])]))
+    wanted = [(*row, "extra") for row, plain in zip(rows, plain_resample(rows, targets, settings)) if plain[-1]]
+    assert kept.dtypes == docs.dtypes and len(wanted) == 7
+    assert_same_rows(kept.select("doc_id", "text", "copies").collect(), wanted)
+
+
+def test_a_cut_among_repeated_rows_keeps_exactly_the_share(spark):
+    rows = [(1, text(1, 30), f"source {row % 5}") for row in range(25)]
+    docs = with_clashing_columns(frame(spark, rows, "doc_id bigint, text string, source string"))
+    kept = ImportanceResampler(percent=30).keep_drawn(docs, docs)
+    assert Counter(row.source for row in kept.collect()) == {"source 0": 5, "source 1": 2}
+
+
 def test_the_draw_leans_towards_the_target(spark):
     docs = frame(spark, [(row, " ".join(prose(row % 10, 40)[row % 7 :])) for row in range(1000)])
     drawn = ImportanceResampler().resample(docs, frame(spark, [(0, text(3, 40))] * 2000)).where("rank <= 50")
@@ -79,5 +95,6 @@ def test_the_draw_leans_towards_the_target(spark):
 def test_empty_tables(spark):
     empty, docs = frame(spark, []), [(1, text(1, 30)), (2, None)]
     assert ImportanceResampler().resample(empty, frame(spark, docs)).collect() == []
+    assert ImportanceResampler().keep_drawn(empty, frame(spark, docs)).collect() == []
     found = ImportanceResampler().resample(frame(spark, docs), empty).select(*COLUMNS)
     assert_same_rows(found.collect(), plain_resample(docs, [], ImportanceResampler()))

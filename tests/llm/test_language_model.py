@@ -131,6 +131,15 @@ def test_held_out_texts_are_likelier_than_their_words_in_another_order(spark):
     assert max(in_order) < min(shuffled) and np.median(in_order) < 5
 
 
+def test_documents_are_scored_under_a_model_of_another_corpus(spark):
+    texts = [*chained_texts(60), None]
+    rows, plain = [*odd_rows(), (None, texts[1])], PlainModel(texts, 1)
+    trusted = with_clashing_columns(frame(spark, [(whole,) for whole in texts], "text string"))
+    found = DeletedInterpolation().score_against(with_clashing_columns(frame(spark, rows)), trusted).collect()
+    assert_same_rows([row[:5] for row in found], [(doc_id, *plain.unigram_columns(whole)) for doc_id, whole in rows])
+    assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in found)
+
+
 def test_no_rows_and_no_training_rows(spark):
     assert DeletedInterpolation().fit(frame(spark, [])).scores.collect() == []
     scores = DeletedInterpolation().fit(frame(spark, [(1, "a b"), (2, None)]), "false").scores

@@ -20,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs, quoted
+from tidemark.joins import lookup
 from tidemark.llm.arrays import offsets_of, room
-from tidemark.llm.corpus import TEXT, ids_and_texts
+from tidemark.llm.corpus import ROW_KEY_TYPE, TEXT, ids_and_texts, keyed
 from tidemark.llm.texts import limit_batches, release_memory, slices, table_maker
 from tidemark.operators.ordering import number_rows
-from tidemark.session import pin_as_table
+from tidemark.session import pin, pin_as_table
 
 # Every ASCII character but the digits and the lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -33,7 +34,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UNITS = 1000
 
 _SLICE_BYTES = 4 << 20
-_WEIGHTS = "doc_id bigint, n_words bigint, n_features bigint, weight bigint"
+_WEIGHTS = "doc_id bigint, text_hash bigint, n_words bigint, n_features bigint, weight bigint"
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class ImportanceResampler:
         return np.floor(UNITS * np.log(ratios)).astype(np.int64)
 
     def weigh(self, docs: DataFrame, gains: np.ndarray) -> DataFrame:
-        """Each row's `doc_id`, `n_words`, `n_features` and `weight`, which is rounded down and 0 without features."""
+        """Each row's `doc_id`, `text_hash`, `n_words`, `n_features` and `weight`: rounded down, 0 without features."""
         as_table = table_maker(_WEIGHTS)
 
         def weigh_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,11 +92,11 @@ class ImportanceResampler:
                     n_features += sizes
                     total += np.diff(offsets_of(gains.take(buckets))[offsets_of(sizes)])
                 found = {"n_words": n_words, "n_features": n_features, "weight": total // np.maximum(n_features, 1)}
-                yield from as_table({"doc_id": rows["doc_id"], **found}).to_batches()
+                yield from as_table({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], **found}).to_batches()
             release_memory()
 
         limit_batches(docs.sparkSession)
-        return ids_and_texts(docs).mapInArrow(weigh_partition, _WEIGHTS)
+        return ids_and_texts(docs).selectExpr("*", "xxhash64(text) AS text_hash").mapInArrow(weigh_partition, _WEIGHTS)
 
     def draw(self, weights: DataFrame) -> DataFrame:
         """Add each row's `score`, and its `rank` from 1 if it is drawn. Ties go to the smaller id.
@@ -114,7 +115,7 @@ class ImportanceResampler:
         if not drawn:
             return undrawn
         contends = f"{is_eligible} AND score >= {tallies['score'][np.searchsorted(at_or_above, drawn) - 1]}"
-        order = exprs("-score", "doc_id IS NULL", "doc_id", "n_words")
+        order = exprs("-score", "doc_id IS NULL", "doc_id", "n_words", "text_hash")
         return (
             number_rows(scored.where(contends), order, "place")
             .selectExpr(*scored.columns, f"IF(place <= {drawn}, place, NULL) AS rank")
@@ -127,7 +128,27 @@ class ImportanceResampler:
         Null and empty texts have no features and weight 0. Repeated rows all count, and take successive ranks. A null
         id gets the noise of an empty one, and loses ties.
         """
-        return self.draw(self.weigh(docs, self.gains(docs, target)))
+        return self.draw(self.weigh(docs, self.gains(docs, target))).drop("text_hash")
+
+    def keep_drawn(self, docs: DataFrame, target: DataFrame) -> DataFrame:
+        """The rows that `resample` draws, with all their columns, and exactly as many.
+
+        The cut may fall among the rows of one id and text. Of those, the first by their other columns stay.
+        """
+        ranked = self.draw(self.weigh(docs, self.gains(docs, target)))
+        drawn = pin_as_table(
+            ranked.groupBy(*exprs(f"CAST(struct(doc_id, text_hash) AS {ROW_KEY_TYPE}) AS row_key"))
+            .agg(*exprs("count(rank) AS wanted", "count(*) AS copies"))
+            .where("wanted > 0")
+        )
+        kept, divided = lookup(keyed(docs), drawn.where("wanted = copies"), "row_key"), drawn.where("wanted < copies")
+        if divided.isEmpty():
+            return kept.select("doc.*")
+        others = ", ".join(f"doc.`{name.replace('`', '``')}`" for name in docs.columns if name != "text")
+        # A number of its own for each copy lets the sort spread them over many tasks.
+        tied = lookup(keyed(docs), divided, "row_key").selectExpr("*", "monotonically_increasing_id() AS copy")
+        numbered = number_rows(pin(tied), exprs(f"to_json(struct({others}))", "copy"), "place")
+        return kept.select("doc.*").union(numbered.where("place <= wanted").select("doc.*"))
 
     @staticmethod
     def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sql import exprs
 from tidemark.llm.arrays import GOLDEN, changes, mix, owners, random_words
+from tidemark.llm.corpus import TEXT, ids_and_texts
 from tidemark.llm.relay import FAN_BITS, corpus_totals, hops_for, read_replies
 from tidemark.llm.shards import Shards, with_copies
 from tidemark.llm.texts import Columns, Texts, table_maker
@@ -173,6 +174,15 @@ class DeletedInterpolation:
         perplexity = "pow(10, -deleted_score / n_tokens) AS perplexity"
         return LanguageModel(weights, with_copies(scores).selectExpr("*", perplexity))
 
+    def score_against(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
+        """The `scores` of `docs` under a model of the `text`s of another corpus, which needs no ids.
+
+        No document is learned from, so there is no `trains` or `deleted_score`. Odd rows are treated as in `fit`.
+        """
+        learned = trusted.selectExpr("bigint(NULL) AS doc_id", f"{TEXT} AS text", "true AS is_trusted")
+        both = learned.union(ids_and_texts(docs).selectExpr("*", "false"))
+        return self.fit(both, "is_trusted").scores.where("NOT trains").drop("trains", "deleted_score")
+
     def _count(self, rows: pa.Table, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         grams = _Grams(rows, texts, self.order)
         return grams.keys, grams.training_counts()
