@@ -47,6 +47,13 @@ def rows_written(table: Table) -> int:
     return sum(pq.read_metadata(file).num_rows for file in parquet_files(table.path))
 
 
+def metered_session(spark: SparkSession) -> SparkSession:
+    """A session without vectored reads, which would bypass the file system's count."""
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    return session
+
+
 def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """By the file system's own count, which in a local session includes the tasks."""
     file_system = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.FileSystem")
@@ -55,6 +62,13 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(statistics.getBytesRead() for statistics in file_system.getAllStatistics()) - before
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """By all Parquet scans of a query that has been collected, in a session without adaptive execution."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

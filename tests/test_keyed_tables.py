@@ -6,7 +6,15 @@ import pytest
 
 from tests.compare import assert_same_rows, assert_same_table
 from tests.made_up import frame, month, staged, write_tables
-from tests.meters import parquet_files, path_to_first_join, plan_of, rows_written, stopping_at
+from tests.meters import (
+    bytes_read,
+    metered_session,
+    parquet_files,
+    path_to_first_join,
+    plan_of,
+    rows_written,
+    stopping_at,
+)
 from tidemark.operators.mart import build_extended_mart
 from tidemark.plans.normalize import merge_loads
 from tidemark.plans.transform import refresh_mart
@@ -92,3 +100,67 @@ def test_of_repeated_stored_keys_the_greatest_id_takes_the_upsert(spark, tmp_pat
     merged = merge_loads(warehouse, frame(spark, "staging_loads", [staged(month(0), 5)]), DEFAULT_RUN)
     assert sorted(merged.select("id", "value", "unit").collect()) == [(2, 5, "new"), (3, 3, None)]
     assert sorted(refresh_mart(warehouse).select("id", "change").collect()) == [(1, "delete"), (2, "update")]
+
+
+def test_a_look_up_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "LEAST_BUCKETS", 32)
+    given = spark.range(1000).selectExpr("id", "'xa' AS country", "'given' AS note")
+    table = KeyedTable(spark, str(tmp_path / "table_1.x"), ROW, ["id"], initial=lambda: given).fold()
+    files = parquet_files(*table.current_folders())
+    table.append(changes(spark, [(7, "xa", "new", "update"), (8, "xa", "", "delete"), (2000, "xa", "new", "insert")]))
+    asked = spark.createDataFrame([(7,), (7,), (8,), (9,), (2000,), (3000,), (None,)], "id int")
+    buckets = [bucket for (bucket,) in asked.selectExpr("pmod(hash(bigint(id)), 32)").collect()]
+    others = [file for file in files if not any(f"_{bucket:05d}." in file.name for bucket in buckets)]
+    assert len(others) >= 26
+    for file in others:
+        file.write_text("This damage is made up for the test.")
+    assert sorted(table.matching(asked).select("id", "note").collect()) == [(7, "new"), (9, "given"), (2000, "new")]
+    assert table.matching(asked.limit(0)).collect() == []
+
+
+def one_large_country(spark, n_series, n_months):
+    """A folded warehouse in which each two neighbouring codes share an indicator and take turns by the month."""
+    template = frame(spark, "staging_loads", [staged(month(0), 1, method="mom")]).first().asDict()
+    fixed = ("source", "country", "category", "frequency", "method", "description")
+    rows = spark.range(n_series * n_months).selectExpr(
+        "id + 1 AS id",
+        *(f"'{template[name]}' AS {name}" for name in fixed),
+        f"format_string('C%05d', id DIV {n_months}) AS code",
+        f"md5(string(id DIV {2 * n_months})) AS indicator",
+        f"add_months(DATE'{month(0)}', int(id % {n_months} * 2 + id DIV {n_months} % 2)) AS date",
+        "CAST(pmod(xxhash64(id), 1000000000) + 1 AS decimal(20, 4)) AS value",
+    )
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table("staging_indicators").replace(rows).fold()
+    refresh_mart(warehouse)
+    warehouse.table("extended_mart").fold()
+    return warehouse
+
+
+def test_one_series_of_a_large_country_reaches_the_mart_without_reading_the_others(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "LEAST_BUCKETS", 2)
+    session = metered_session(spark)
+    warehouse = one_large_country(session, 6000, 100)
+    tables = [warehouse.table("staging_indicators"), warehouse.table("extended_mart")]
+    size = sum(file.stat().st_size for table in tables for file in parquet_files(*table.current_folders()))
+    load, changed = frame(session, "staging_loads", [staged(month(10), 5, code="C03000", method="mom")]), []
+    assert bytes_read(session, lambda: merge_loads(warehouse, load, DEFAULT_RUN)) < size / 10
+    assert bytes_read(session, lambda: changed.extend(refresh_mart(warehouse).collect())) < size / 3
+    assert sorted((row.code, row.date) for row in changed) == [("C03000", month(10)), ("C03001", month(11))]
+    staging, mart = (table.read().where("code BETWEEN 'C02990' AND 'C03009'") for table in tables)
+    assert_same_table(mart.toArrow(), build_extended_mart(staging).toArrow())
+
+
+def test_a_row_that_changes_its_indicator_updates_its_old_and_its_new_peers(spark, tmp_path):
+    given = [
+        staged(month(0), 10, code="MOVED", indicator="Old", method="net"),
+        staged(month(1), 11, code="LEFT", indicator="Old", method="net"),
+        staged(month(1), 12, code="JOINED", indicator="New", method="net"),
+    ]
+    warehouse = Warehouse.scratch(spark, write_tables(tmp_path, staging_indicators=given))
+    refresh_mart(warehouse)
+    staging = warehouse.table("staging_indicators")
+    moved = staging.read().where("code = 'MOVED'").drop("indicator")
+    staging.append(moved.selectExpr("*", "'New' AS indicator", "'update' AS change"))
+    changed = refresh_mart(warehouse).select("code", "old_metric", "final_metric").collect()
+    assert sorted(changed) == [("JOINED", None, 2), ("LEFT", 1, None), ("MOVED", None, None)]

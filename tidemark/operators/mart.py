@@ -159,6 +159,18 @@ def build_extended_mart(staging: DataFrame, slots: DataFrame | None = None) -> D
     )
 
 
+def peer_series(mart: DataFrame, written: DataFrame) -> DataFrame:
+    """The `country` and `code` of every series that `mart_changes` needs: the `written` ones and their peers.
+
+    Those are the series that share an indicator with a written one, under its old labels or its new. Only three
+    columns of the mart are read, and in sorted files they take next to no room.
+    """
+    labels = ["country", "code", "indicator"]
+    known = pin_as_table(mart.select(labels).union(written.select(labels)).distinct())
+    indicators = known.join(written.select("country", "code").distinct(), ["country", "code"], "left_semi")
+    return known.join(indicators, ["country", "indicator"], "left_semi").select("country", "code")
+
+
 def mart_changes(mart: DataFrame, staging: DataFrame, written: DataFrame) -> DataFrame:
     """The extended mart rows to `insert`, `update` or `delete`, with their `old_metric`, after writes to staging.
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.mart import PEERS, build_extended_mart, build_mart, mart_changes
+from tidemark.operators.mart import PEERS, build_extended_mart, build_mart, mart_changes, peer_series
 from tidemark.operators.mart_history import mart_history, valid_at
 from tidemark.operators.quality import check_mart
 from tidemark.operators.staging import IS_COMPLETE, incomplete_rows
@@ -31,6 +31,14 @@ def rebuild_mart(warehouse: Warehouse, extended: bool = False) -> DataFrame:
     return warehouse.table(name).replace(build(spread(warehouse.read("staging_indicators"), *PEERS)), tag).read()
 
 
+def _near(mart: DataFrame, written: DataFrame) -> str:
+    """A scan filter for the countries of the `written` rows and, if they have few series, for those and their peers."""
+    in_countries = scan_filter(written, "country")
+    if scan_filter(written, "code") == "true":
+        return in_countries
+    return f"{in_countries} AND {scan_filter(peer_series(mart.where(in_countries), written), 'code')}"
+
+
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Bring the extended mart up to staging, and return the rows that changed, with their `change` and `old_metric`.
 
@@ -45,8 +53,9 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     if written is None:
         return rebuild_mart(warehouse, True).selectExpr("*", "'insert' AS change", "double(NULL) AS old_metric")
     if reflected < staging.version():
-        is_near = scan_filter(written, "country")
-        mart.append(mart_changes(mart.tidy().read().where(is_near), staging.read().where(is_near), written), tag)
+        stored = mart.tidy().read()
+        is_near = _near(stored, written)
+        mart.append(mart_changes(stored.where(is_near), staging.read().where(is_near), written), tag)
     return mart.read_tagged(tag).drop("version")
 
 

@@ -3,6 +3,7 @@
 Changes are appended beside the stored rows, and readers lay them over those with an anti join. Once they amount to
 `FOLD_SHARE` of the table, the next write first *folds* them in, and the result is bucketed and sorted by the key.
 From then on no read, look-up or fold shuffles the stored rows: Spark deals the other side into the same buckets.
+A look-up opens only the buckets of its keys. Those have a bounded size, so its cost stops growing with the table.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ LOOSE_WRITES = 24
 BUCKET_ROWS = 4_000_000
 LEAST_BUCKETS = 8
 
+# Within a bucket, Parquet skips whole pages by the values that they span.
+PAGE_ROWS = 4096
+
+# Spark's bucketed format ends each file's name with its bucket. A filter on the name is applied before any is opened.
+_FILE_BUCKET = "int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]', 1))"
 _GATHER = "gather"
 _FOLDED = "folded-"
 
@@ -74,12 +80,17 @@ class KeyedTable(Table):
         self._measured: dict[Write | None, Extent] = {}
 
     def read(self) -> DataFrame:
-        base, pending = self._parts()
-        return self._unchanged(base, pending).union(self._changed(pending)) if pending else self._stored(base)
+        return self._rows(*self._parts())
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that have a key of `wanted`, which is read twice. Few values of the first key column prune files."""
-        return self.read().where(scan_filter(wanted, self.key[0])).join(wanted.select(self.key), self.key, "left_semi")
+        """The rows that have a key of `wanted`, which is read several times.
+
+        Few values of the first key column prune any table. A folded one is also pruned by bucket and by the second.
+        """
+        (base, pending), keys = self._parts(), self._conform(wanted.select(self.key)).select(self.key)
+        leading = self.key[:2] if self._buckets(base) else self.key[:1]
+        is_near = " AND ".join(scan_filter(keys, name) for name in leading)
+        return self._rows(base, pending, self._file_filter(base, keys)).where(is_near).join(keys, self.key, "left_semi")
 
     def read_tagged(self, tag: str) -> DataFrame:
         return self._scan(list(self._writes(tag)), self._change_schema)
@@ -110,7 +121,7 @@ class KeyedTable(Table):
         base, pending = self._parts()
         if self._buckets(base) and not pending:
             return self
-        kept, buckets = self._unchanged(base, pending, "shuffle_hash"), self._buckets_due()
+        kept, buckets = self._unchanged(base, pending, bucket_join="shuffle_hash"), self._buckets_due()
         if buckets == self._buckets(base):
             rows = kept.union(self._changed(pending).repartition(buckets, *self.key))
         else:
@@ -123,7 +134,21 @@ class KeyedTable(Table):
         base = writes.pop(0) if writes and writes[0].kind == REPLACE else None
         return base, writes[max((at for at, write in enumerate(writes) if write.kind == _GATHER), default=0) :]
 
-    def _stored(self, base: Write | None) -> DataFrame:
+    def _rows(self, base: Write | None, pending: list[Write], files: str = "true") -> DataFrame:
+        if not pending:
+            return self._stored(base, files)
+        return self._unchanged(base, pending, files).union(self._changed(pending))
+
+    def _file_filter(self, base: Write | None, keys: DataFrame) -> str:
+        """A condition for the files of the buckets that the keys fall in. At most a number per file is collected."""
+        if not (buckets := self._buckets(base)):
+            return "true"
+        hit = keys.selectExpr(f"string(pmod(hash({', '.join(self.key)}), {buckets}))").distinct().collect()
+        if len(hit) == buckets:
+            return "true"
+        return f"{_FILE_BUCKET} IN ({', '.join(bucket for (bucket,) in hit)})" if hit else "false"
+
+    def _stored(self, base: Write | None, files: str = "true") -> DataFrame:
         if base is None:
             initial = self._initial()
             return self._scan([]) if initial is None else self._conform(initial)
@@ -134,10 +159,12 @@ class KeyedTable(Table):
             self.spark.sql(f"""
                 CREATE TABLE {name} ({self.schema}) USING parquet LOCATION {quoted(self._location(base))}
                 CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS""")
-            return self.spark.table(name)
+            return self.spark.table(name).where(files)
 
-    def _unchanged(self, base: Write | None, pending: list[Write], bucket_join: str | None = None) -> DataFrame:
-        stored, changes = self._stored(base), self._scan(pending)
+    def _unchanged(
+        self, base: Write | None, pending: list[Write], files: str = "true", bucket_join: str | None = None
+    ) -> DataFrame:
+        stored, changes = self._stored(base, files), self._scan(pending)
         if not self._buckets(base):
             return stored.join(changes.select("id"), "id", "left_anti").select(stored.columns)
         # An equality of ids would become a join key, and Spark uses the buckets only for exactly their own keys.
@@ -161,6 +188,7 @@ class KeyedTable(Table):
             buckets = self._buckets_due()
             with self._external_table() as name:
                 writer = self._conform(rows).write.bucketBy(buckets, *self.key).sortBy(*self.key)
+                writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
                 writer.saveAsTable(name, "parquet", path=self._location(write))
             after = Extent(self._scan([write]).count(), before.highest_id, buckets=buckets)
         else:

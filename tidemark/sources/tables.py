@@ -60,11 +60,17 @@ def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> Data
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
+def push_down_lists(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand lists of up to `FEW_VALUES` to Parquet value by value."""
+    if spark.conf.get(_PUSHED_VALUES, None) is None:
+        spark.conf.set(_PUSHED_VALUES, FEW_VALUES)
+
+
 def scan_filter(wanted: DataFrame, column: str) -> str:
     """A condition to put before a join with `wanted` on a text or integer column. It never changes the result.
 
     If the column has at most `FEW_VALUES` values it lists them, so that Parquet can skip row groups and pages by their
-    statistics and Bloom filters. Unless the session says otherwise, Spark is told to push down that many one by one.
+    statistics and Bloom filters. Otherwise it is `true`.
     """
     # Texts are spelled as bytes, which no quoting rule or variable substitution can alter.
     is_text = dict(wanted.dtypes)[column] == "string"
@@ -72,6 +78,5 @@ def scan_filter(wanted: DataFrame, column: str) -> str:
     values = wanted.select(column).dropna().distinct().selectExpr(literal).limit(FEW_VALUES + 1).collect()
     if len(values) > FEW_VALUES:
         return "true"
-    if wanted.sparkSession.conf.get(_PUSHED_VALUES, None) is None:
-        wanted.sparkSession.conf.set(_PUSHED_VALUES, FEW_VALUES)
+    push_down_lists(wanted.sparkSession)
     return f"{column} IN ({', '.join(value for (value,) in values)})" if values else "false"
