@@ -5,7 +5,7 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 
 from tests.made_up import arrow_table, fred_body, payload
-from tests.meters import bytes_read, plan_of
+from tests.meters import bytes_read, metered_session, plan_of, rows_scanned
 from tidemark.operators.raw_store import unseen_bodies
 from tidemark.operators.selections import Selection
 from tidemark.plans.normalize import normalize
@@ -50,9 +50,7 @@ def test_a_run_for_one_country_opens_no_file_without_it(spark, tmp_path):
 
 
 def test_ten_times_the_history_costs_a_small_batch_under_twice_the_bytes(spark):
-    session = spark.newSession()
-    # Vectored reads would bypass the file system's count.
-    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session = metered_session(spark)
     costs, offers = [], checksums(session, -5, 5)
     for count in (40_000, 400_000):
         index, found = indexed(session, count), []
@@ -68,3 +66,33 @@ def test_a_batch_opens_only_the_partitions_of_its_checksums_and_shuffles_none(sp
     assert len(known.collect()) == 2
     final_plan = plan_of(known).split("== Initial Plan ==")[0]
     assert "dynamicpruningexpression(shard" in final_plan and "hashpartitioning" not in plan_of(known)
+
+
+def test_hundreds_of_checksums_cost_a_page_each(spark, monkeypatch):
+    monkeypatch.setattr(payload_index, "SHARD_ROWS", 50_000)
+    monkeypatch.setattr(payload_index, "PAGE_ROWS", 100)
+    session = spark.newSession()
+    index, offers = indexed(session, 200_000), checksums(session, -150, 150)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    known = index.known(offers)
+    assert sorted(known.collect()) == sorted(offers.where("id >= 0").select("checksum").collect())
+    assert 150 < rows_scanned(known) <= 300 * (payload_index.PAGE_ROWS + 1)
+
+
+def test_batches_of_every_size_find_each_stored_checksum_once(spark, monkeypatch):
+    monkeypatch.setattr(payload_index, "SHARD_ROWS", 100)
+    monkeypatch.setattr(payload_index, "FEW_VALUES", 4)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table("raw_api").append(checksums(spark, 0, 250)).append(checksums(spark, 250, 253))
+    index = warehouse.payload_index()
+    assert [segment.most_sought for segment in index.segments] == [12, 4]
+    for size in (0, 4, 5, 12, 13, 400):
+        offers = checksums(spark, 255 - size, 255)
+        stored = offers.where("id BETWEEN 0 AND 252").select("checksum").collect()
+        assert sorted(index.known(offers.union(offers)).collect()) == sorted(stored)
+    assert index.known(spark.sql("SELECT string(NULL) AS checksum")).collect() == []
+
+
+def test_checksums_with_one_digest_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(payload_index, "_DIGEST", "pmod(xxhash64(checksum), 2) AS digest")
+    assert indexed(spark, 20).known(checksums(spark, 15, 30)).count() == 5

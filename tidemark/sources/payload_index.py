@@ -1,9 +1,10 @@
 """Finding stored payloads, and checksums, without reading the raw history.
 
 Two narrow tables are derived from the raw store. The *labels* have every column but the payload, and the file that
-holds it. A run chooses its vintages there, and only then opens their files. The *checksums* are sorted within
-partitions of bounded size, each with a Parquet Bloom filter. Dynamic partition pruning opens only the partitions of
-the checksums asked for, and in those a new checksum costs the filter and a known one a page.
+holds it. A run chooses its vintages there, and only then opens their files. The *checksums* are ordered by
+a short digest and cut into partitions of bounded size, each with a Parquet Bloom filter. Dynamic partition pruning
+opens only the partitions of the checksums asked for. Each of those costs its filter, and each checksum at most a page,
+since no two pages span the same digests. The digest only leads the way: whole checksums are compared.
 """
 
 from __future__ import annotations
@@ -24,12 +25,22 @@ from tidemark.session import pin_as_table
 from tidemark.sources.filesystem import Location
 from tidemark.sources.folders import limit_listing_tasks
 from tidemark.sources.store import Table, Write
-from tidemark.sources.tables import empty_table, read_parquet, scan_filter
+from tidemark.sources.tables import FEW_VALUES, empty_table, push_down_lists, read_parquet, scan_filter
 
 SHARD_ROWS = 1 << 20
 PAGE_ROWS = 1000
 FAN_IN = 4
 
+# A batch is sought in up to so many scans of `FEW_VALUES` digests. A larger one reads its partitions through.
+MOST_SCANS = 64
+
+_DIGEST_BITS = 62
+_DIGEST = f"shiftrightunsigned(xxhash64(checksum), {64 - _DIGEST_BITS}) AS digest"
+_CHECKSUMS = "checksum string, digest bigint, shard int"
+
+# Part of every segment's tag, so that one in another layout is built anew rather than misread.
+_LAYOUT = "by-digest"
+
 
 class Segment(NamedTuple):
     """The labels and checksums of the adopted payloads, or of some successive writes."""
@@ -40,7 +51,19 @@ class Segment(NamedTuple):
 
     @property
     def shard(self) -> str:
-        return f"int(pmod(xxhash64(checksum), {self.shards})) AS shard"
+        return f"int(digest DIV {(1 << _DIGEST_BITS) // self.shards + 1}) AS shard"
+
+    @property
+    def most_sought(self) -> int:
+        """Beyond so many digests, reading the partitions through is cheaper than seeking their pages."""
+        return FEW_VALUES * min(self.shards, MOST_SCANS)
+
+    def scans(self, digests: Sequence[int]) -> list[str]:
+        """Conditions that don't overlap, and between them hold for all of these distinct, ascending digests."""
+        if len(digests) > self.most_sought:
+            return ["true"]
+        lists = (digests[start : start + FEW_VALUES] for start in range(0, len(digests), FEW_VALUES))
+        return [f"digest IN ({', '.join(f'{digest}L' for digest in own)})" for own in lists]
 
 
 class _Segments(Table):
@@ -59,12 +82,12 @@ class _Segments(Table):
         segment = Segment(folder, count // SHARD_ROWS + 1, highest_id)
         options = {
             "parquet.enable.dictionary": "false",
-            "parquet.bloom.filter.enabled#checksum": "true",
-            "parquet.bloom.filter.expected.ndv#checksum": SHARD_ROWS,
+            "parquet.bloom.filter.enabled#digest": "true",
+            "parquet.bloom.filter.expected.ndv#digest": SHARD_ROWS,
             "parquet.page.row.count.limit": PAGE_ROWS,
         }
-        checksums = labels.selectExpr("checksum", segment.shard).repartitionById(segment.shards, "shard")
-        writer = checksums.sortWithinPartitions("shard", "checksum").write.options(**options)
+        checksums = labels.selectExpr("checksum", _DIGEST, segment.shard).repartitionById(segment.shards, "shard")
+        writer = checksums.sortWithinPartitions("shard", "digest").write.options(**options)
         writer.partitionBy("shard").parquet(f"{folder}/checksums")
         Location(self.spark, f"{folder}/_segment").write_note(json.dumps(segment[1:]))
 
@@ -96,7 +119,7 @@ class PayloadIndex:
 
         def segment(span: Sequence[str]) -> Segment:
             names = [folder.rpartition("/")[2] for folder in span]
-            tag = hashlib.sha256(repr(names).encode()).hexdigest()[:16] if span else "adopted"
+            tag = f"{_LAYOUT}-{hashlib.sha256(repr(names).encode()).hexdigest()[:16] if span else 'adopted'}"
             found = next(filter(None, (store.find(tag) for store in stores)), None)
             return found or stores[0].append(read_parquet(spark, RAW_STORE, span) if span else adopted, tag).find(tag)
 
@@ -118,13 +141,16 @@ class PayloadIndex:
 
     def known(self, offers: DataFrame) -> DataFrame:
         """The offered `checksum`s that are stored. Spark broadcasts the offers if their measured size allows."""
-        offered = pin_as_table(offers.select("checksum").distinct())
-        is_offered = scan_filter(offered, "checksum")
-
-        def found_in(segment: Segment) -> DataFrame:
-            stored = read_parquet(self.spark, "checksum string, shard int", [f"{segment.folder}/checksums"])
-            # Spark prunes partitions only by a side that has a filter of its own.
-            probes = offered.selectExpr("checksum", segment.shard).where("shard >= 0")
-            return stored.where(is_offered).join(probes, ["shard", "checksum"], "left_semi").select("checksum")
-
-        return reduce(DataFrame.union, map(found_in, self.segments), empty_table(self.spark, "checksum string"))
+        offered = pin_as_table(offers.select("checksum").distinct().selectExpr("checksum", _DIGEST))
+        most = max((segment.most_sought for segment in self.segments), default=0)
+        digests = sorted(digest for (digest,) in offered.select("digest").distinct().limit(most + 1).collect())
+        push_down_lists(self.spark)
+
+        found = [empty_table(self.spark, "checksum string")]
+        for segment in self.segments:
+            stored = read_parquet(self.spark, _CHECKSUMS, [f"{segment.folder}/checksums"])
+            for is_sought in segment.scans(digests):
+                # Spark prunes partitions only by a side that has a filter of its own.
+                probes = offered.where(is_sought).selectExpr("checksum", segment.shard).where("shard >= 0")
+                found.append(stored.where(is_sought).join(probes, ["shard", "checksum"], "left_semi"))
+        return reduce(DataFrame.union, (rows.select("checksum") for rows in found))
