@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -73,6 +74,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_keys(rows: DataFrame) -> list[set[str]]:
+    """The columns by which each hash shuffle of a plan deals its rows out, from the last shuffle to the first."""
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", keys)) for keys in shuffles]
+
+
 def path_to_first_join(plan: str, scan: str) -> list[str]:
     """The operators between the scan whose line holds `scan` and the first semi join above it, or else the root."""
     lines = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in plan.splitlines()]

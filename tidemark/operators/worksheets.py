@@ -2,6 +2,8 @@
 
 Everything is a join on the long table of cells, so a workbook is decoded once however many series it holds.
 The windows span the labels of one sheet, which the file formats limit to 1,048,576 rows.
+
+Stored cells compress so well that millions look small enough to broadcast, so joins with them ask for a merge.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from tidemark.session import pin_as_table
 EXTENSION = f"lower({trimmed('file_ext')})"
 CODE_SEARCH_ROWS = 50
 MISS_REPORT_ROWS = 100
+PAGE_ROWS = 64
 
 # How a label looks if it stands for a period, whether or not that period exists.
 DATETIME_LABEL = r"\d{4}-\d{2}-\d{2}\s+\d{2}:\d{2}:\d{2}"
@@ -57,7 +60,7 @@ def locate_codes(vintages: DataFrame, cells: DataFrame) -> DataFrame:
         vintages.selectExpr("*", f"{EXTENSION} AS format")
         .transform(lookup, tabs, _WORKBOOK, "left")
         .selectExpr("*", f"array_min({wanted_tab}.sheet_idx) AS sheet_idx")
-        .transform(lookup, headings, [*_SHEET, "code_name"], "left")
+        .transform(lookup, headings.hint("merge"), [*_SHEET, "code_name"], "left")
         .selectExpr("* EXCEPT (tabs)", f"{failure} AS failure")
     )
 
@@ -82,6 +85,7 @@ def mark_first_section(located: DataFrame, cells: DataFrame) -> DataFrame:
     return (
         cells.where("col_idx = 0")
         .selectExpr(*_SHEET, "row_idx AS pos", "text AS label")
+        .hint("merge")
         .join(layouts, _SHEET)
         .where("pos > code_row")
         .selectExpr("*", f"IF(bool_or({is_datetime}) {layout}, 'datetime', 'native') AS storage")
@@ -105,26 +109,38 @@ def describe_first_sections(located: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def _page(row: str) -> str:
+    return f"floor(({row}) / {PAGE_ROWS})"
+
+
+def _in_pages(rows: DataFrame, keys: list[str], fields: str, name: str) -> DataFrame:
+    """Each key's `pos` and `fields` as one list per `page`."""
+    pages = rows.groupBy(*keys, F.expr(f"{_page('pos')} AS page"))
+    return pages.agg(*exprs(f"collect_list(struct(pos, {fields})) AS {name}")).hint("merge")
+
+
 def parse_worksheets(vintages: DataFrame, cells: DataFrame) -> DataFrame:
     """The points of registered workbooks. Labels outside the first block of periods are `filtered`.
 
-    Series are dealt out before they are multiplied by the rows of their sheet, and each row then finds its label
-    and its value by a key of its own. So a sheet with thousands of series keeps all tasks busy.
+    Series are dealt out before they are multiplied by the pages of their sheet, and each page then finds its labels
+    and its values by a key of its own. So a sheet with thousands of series keeps all tasks busy, and a vintage's
+    columns are shuffled once per `PAGE_ROWS` points.
     """
     real_time = matches("right(label, 8)", r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d")
     date = case([("storage = 'native'", file_period("label", "cadence")), (real_time, iso_day("left(label, 10)"))])
     set_aside = [("NOT in_section", "filtered"), ("coalesce(raw_value, '') = ''", "missing")]
     ends = cells.where("col_idx = 0").groupBy(*_SHEET).agg(*exprs("max(row_idx) AS last_row"))
     located = pin_as_table(lookup(locate_codes(vintages, cells), ends, _SHEET, "left"))
-    labels = mark_first_section(located, cells).selectExpr(
-        *_LAYOUT, "pos", "in_section", "label AS raw_period", f"{date} AS period_start"
-    )
-    values = cells.selectExpr(*_SHEET, "row_idx AS pos", "col_idx AS code_col", "text AS raw_value")
+    labels = mark_first_section(located, cells).selectExpr("*", "label AS raw_period", f"{date} AS period_start")
+    values = cells.selectExpr(*_SHEET, "row_idx AS pos", "col_idx AS code_col", "text")
+    pages = f"IF(last_row > code_row, sequence({_page('code_row + 1')}, {_page('last_row')}), NULL)"
     paired = (
         deal_out(located, "id")
-        .selectExpr("*", _CADENCE, "explode_outer(IF(last_row > code_row, sequence(code_row + 1, last_row), NULL)) pos")
-        .join(labels, [*_LAYOUT, "pos"], "left")
-        .where("pos IS NULL OR in_section IS NOT NULL")
-        .join(values, [*_SHEET, "pos", "code_col"], "left")
+        .selectExpr("*", _CADENCE, f"explode_outer({pages}) AS page")
+        .join(_in_pages(labels, _LAYOUT, "in_section, raw_period, period_start", "labels"), [*_LAYOUT, "page"], "left")
+        .where("page IS NULL OR labels IS NOT NULL")
+        .join(_in_pages(values, [*_SHEET, "code_col"], "text", "cells"), [*_SHEET, "code_col", "page"], "left")
+        .selectExpr("* EXCEPT (labels)", "inline_outer(labels)")
+        .selectExpr("* EXCEPT (cells)", "explode_outer(filter(cells, cell -> cell.pos = pos).text) AS raw_value")
     )
     return read_points(paired, vintages.columns, "period_start", set_aside)
