@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import month_number
 from tidemark.functions.numbers import pct_change
-from tidemark.functions.sql import case, exprs, one_of, struct
+from tidemark.functions.sql import all_present, case, exprs, one_of, struct
 from tidemark.joins import deal_out, lookup
-from tidemark.operators.ordering import heavy_keys, number_rows
-from tidemark.schemas import PEER_ORDER, STAGING_KEY
+from tidemark.operators.grouping import by_group, join_in_series
+from tidemark.operators.ordering import CROWDED_ROWS, heavy_keys, number_rows
+from tidemark.schemas import PEER_ORDER, SERIES, STAGING_KEY
 from tidemark.session import pin_as_table
 
 PEERS = ("country", "indicator", "method")
@@ -32,6 +33,9 @@ _DISTANCES = case((f"method = '{method}'", f"array({', '.join(map(str, lags))})"
 SLOT = [*PEERS, "period"]
 _COPIED = ("id", *STAGING_KEY, "indicator", "method", "value")
 
+# The columns of a slot in the order that sorts fastest.
+_SLOT_ORDER = ("indicator", "country", "method", "period")
+
 
 def _metric(percentages: list[str], *more: tuple[str, str]) -> str:
     return case(
@@ -136,26 +140,53 @@ def later_slots(rows: DataFrame) -> DataFrame:
     )
 
 
-def build_extended_mart(staging: DataFrame, slots: DataFrame | None = None) -> DataFrame:
-    """One row per staging row with all seven methods computed, optionally for some peers and periods only.
+def own_and_later_slots(rows: DataFrame) -> DataFrame:
+    """`later_slots`, and each row in its own period too, as `operand` -1."""
+    distances = f"array(0) || coalesce(IF({all_present([*PEERS, 'date'])}, {_DISTANCES}, NULL), array())"
+    return rows.selectExpr("*", f"posexplode({distances}) AS (place, distance)").selectExpr(
+        *rows.columns, "place - 1 AS operand", f"{PERIOD} + distance AS period"
+    )
 
-    Where an earlier period has several peers, the one dated last supplies the value.
-    """
+
+_LAST_PEERS = [
+    f"(max({struct([*PEER_ORDER, 'value'])}) FILTER (WHERE operand = {operand})).value AS {name}"
+    for operand, name in enumerate(["nearer", "further"])
+]
+
+
+def _operands_in_place(gathered: DataFrame) -> DataFrame:
+    """Rows with their `nearer` and `further` value, with no shuffle if all peers are in one task."""
+    return (
+        own_and_later_slots(gathered)
+        .groupBy(*_SLOT_ORDER)
+        .agg(*exprs(f"collect_list({struct(_COPIED)}) FILTER (WHERE operand < 0) AS own", *_LAST_PEERS))
+        .selectExpr("inline(own)", "nearer", "further")
+    )
+
+
+def _operands_by_join(staging: DataFrame, slots: DataFrame | None = None) -> DataFrame:
+    """The same for any number of peers, optionally in some `slots` only."""
     rows = staging.selectExpr(*_COPIED, f"{PERIOD} AS period")
     suppliers = later_slots(staging.where(one_of("method", LOOK_BACK)))
     if slots is not None:
         rows, suppliers = lookup(rows, slots, SLOT, "left_semi"), lookup(suppliers, slots, SLOT, "left_semi")
-    last_peer = f"max({struct([*PEER_ORDER, 'value'])})"
-    operands = suppliers.groupBy(*SLOT).agg(
-        *exprs(
-            f"({last_peer} FILTER (WHERE operand = 0)).value AS nearer",
-            f"({last_peer} FILTER (WHERE operand = 1)).value AS further",
-        )
-    )
-    return (
-        lookup(rows, operands, SLOT, "left")
-        .selectExpr("*", *OPERANDS)
-        .selectExpr(*_COPIED, "prev_value", f"{EXTENDED_METRIC} AS final_metric", "three_month_total")
+    operands = suppliers.groupBy(*SLOT).agg(*exprs(*_LAST_PEERS))
+    return lookup(rows, operands, SLOT, "left").drop("period")
+
+
+def build_extended_mart(
+    staging: DataFrame, slots: DataFrame | None = None, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """One row per staging row with all seven methods computed, optionally for some peers and periods only.
+
+    Where an earlier period has several peers, the one dated last supplies the value.
+    """
+    if slots is None:
+        rows = by_group(staging.select(*_COPIED), PEERS, _operands_in_place, _operands_by_join, crowded_rows)
+    else:
+        rows = _operands_by_join(staging, slots)
+    return rows.selectExpr("*", *OPERANDS).selectExpr(
+        *_COPIED, "prev_value", f"{EXTENDED_METRIC} AS final_metric", "three_month_total"
     )
 
 
@@ -199,7 +230,8 @@ def mart_changes(mart: DataFrame, staging: DataFrame, written: DataFrame) -> Dat
 
 def with_processed(mart: DataFrame, staging: DataFrame) -> DataFrame:
     """The extended mart for reading: each row with the time at which staging last wrote it."""
-    return mart.drop("three_month_total").join(staging.select("id", "processed"), "id")
+    times = staging.select(*SERIES, "id", "processed")
+    return join_in_series(mart.drop("three_month_total"), times, ["id"], keep_unmatched=False)
 
 
 def newest_first(mart: DataFrame) -> DataFrame:

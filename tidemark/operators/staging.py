@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import instant
 from tidemark.functions.footnotes import footnote_text
-from tidemark.functions.sql import all_present, exprs, over, struct
+from tidemark.functions.sql import ROWS_SO_FAR, all_present, exprs, over, struct
 from tidemark.joins import lookup
+from tidemark.operators.grouping import BY_SERIES, by_group, gather, join_in_series
 from tidemark.operators.ordering import CROWDED_ROWS, first_per_key, with_fresh_ids, with_previous
 from tidemark.operators.points import PARSED
 from tidemark.operators.rejects import as_rejects
 from tidemark.schemas import SERIES, STAGING_KEY, STAGING_REQUIRED
+from tidemark.session import pin_as_table
 
 COLUMNS = (
     "id", "date", "year", "source", "code", "indicator", "value", "country", "category", "frequency", "method",
@@ -53,20 +55,47 @@ def _code_first(key: Sequence[str]) -> list[str]:
 def collapse(rows: DataFrame, order: Sequence[str], key: Sequence[str] = STAGING_KEY) -> DataFrame:
     """What writing the complete rows in `order` comes to, as one row per key.
 
-    It has the labels of its `first_turn` and the revisable columns of its `last_turn`. Both are aggregated before the
-    shuffle as well as after, however hot a key is, and repeated rows make no difference.
+    It has the labels of its `first_turn` and the revisable columns of its `last_turn`. A crowded series is aggregated
+    before the shuffle as well as after, however hot a key is, and repeated rows make no difference.
     """
     labels, turn = [name for name in COLUMNS[1:] if name not in (*key, *REVISABLE)], struct(order)
+    ends = exprs(
+        f"min({struct([f'{turn} AS first_turn', *labels])}) AS oldest",
+        f"max({struct([f'{turn} AS last_turn', *REVISABLE])}) AS newest",
+    )
+    collapsed = by_group(rows.where(IS_COMPLETE), BY_SERIES, lambda part: part.groupBy(*_code_first(key)).agg(*ends))
+    return collapsed.selectExpr(*key, "oldest.*", "newest.*")
+
+
+def _with_stored(incoming: DataFrame, staging: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each incoming row with every `stored` row of its key, or with none. The greatest id has `seniority` 1."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*key, f"{struct(column for column in rows.columns if column not in key)} AS {name}")
+
+    both = packed(incoming, "arrival").unionByName(packed(staging, "stored"), allowMissingColumns=True)
+    in_turn = (_code_first(key), "is_stored, stored_id DESC")
     return (
-        rows.where(IS_COMPLETE)
-        .groupBy(*_code_first(key))
-        .agg(
-            *exprs(
-                f"min({struct([f'{turn} AS first_turn', *labels])}) AS oldest",
-                f"max({struct([f'{turn} AS last_turn', *REVISABLE])}) AS newest",
-            )
+        gather(both, BY_SERIES)
+        .selectExpr("*", "stored IS NOT NULL AS is_stored", "stored.id AS stored_id")
+        .selectExpr(
+            *key,
+            "stored",
+            f"first(arrival) {over(*in_turn, ROWS_SO_FAR)} AS arrival",
+            f"row_number() {over(*in_turn)} - 1 AS seniority",
+            f"lead(true) {over(*in_turn)} IS NULL AS is_last",
         )
-        .selectExpr(*key, "oldest.*", "newest.*")
+        .where("arrival IS NOT NULL AND (stored IS NOT NULL OR is_last)")
+        .select(*key, "arrival.*", "stored", "seniority")
+    )
+
+
+def _with_ids(changes: DataFrame, key: Sequence[str], after: int) -> DataFrame:
+    """Fill in the `id` of the inserts. Only keys are dealt out to be numbered, so the rows stay with their series."""
+    changes = pin_as_table(changes)
+    numbered = with_fresh_ids(changes.select(*key, "change"), key, after).where("change = 'insert'")
+    return join_in_series(changes, numbered.selectExpr(*key, "id AS fresh_id"), key).selectExpr(
+        "coalesce(id, fresh_id) AS id", "* EXCEPT (id, fresh_id)"
     )
 
 
@@ -92,11 +121,10 @@ class Merge:
             wins = self.revises if name in (*REVISABLE, "last_seq") else self.relabels
             return f"IF(stored IS NULL OR ({wins}), {name if name in incoming.columns else 'NULL'}, stored.{name})"
 
-        known = staging.selectExpr(*key, "struct(*) AS stored", f"row_number() {over(key, 'id DESC')} AS seniority")
         change = "CASE WHEN stored IS NULL THEN 'insert' WHEN seniority = 1 THEN 'update' ELSE 'delete' END AS change"
         is_same = " AND ".join(f"{name} <=> stored.{name}" for name in fields)
         return (
-            incoming.join(known, list(key), "left")
+            _with_stored(incoming, staging, key)
             .selectExpr(
                 *(name for name in incoming.columns if name not in fields),
                 *(f"{merged(name)} AS {name}" for name in fields),
@@ -104,11 +132,12 @@ class Merge:
                 change,
             )
             .where(f"change != 'update' OR NOT ({is_same})")
-            .transform(with_fresh_ids, key, after)
+            .drop("id")
             .selectExpr(
-                "coalesce(stored.id, id) AS id", "* EXCEPT (id, stored)", "stored.value AS old_value",
+                "stored.id AS id", "* EXCEPT (stored)", "stored.value AS old_value",
                 "stored.footnotes_note AS old_footnotes_note",
             )
+            .transform(_with_ids, key, after)
         )
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tidemark.operators.grouping import Step
 from tidemark.operators.parsing import RawStores, complete_xls_cells, of_format
 from tidemark.operators.payloads import BUILT_IN, Parsers
 from tidemark.operators.points import point_rejects
@@ -15,15 +16,13 @@ from tidemark.operators.staging import IS_COMPLETE, Merge, collapse, conform, in
 from tidemark.plans.run import Run
 from tidemark.schemas import STAGING_KEY
 from tidemark.session import pin, pin_as_table, together
-from tidemark.sources.tables import scan_filter, spread
+from tidemark.sources.tables import scan_filter
 from tidemark.sources.warehouse import Warehouse
 from tidemark.sources.workbooks import SheetReader
 
 # Where vintages write to the same key, files come before payloads, and the later row of a vintage wins.
 WRITE_ORDER = ("store = 'api' AS is_payload", "indicator", "pos")
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 class UnreadableData(Exception):
     """A strict run met vintages or points that it couldn't read. They are in the quarantine."""
@@ -75,7 +74,7 @@ def write_to_staging(
         rows, after, _ = together(
             warehouse.spark, lambda: pin_as_table(incoming), lambda: staging.tidy().highest_id(), beforehand
         )
-        staging.append(merge.changes(rows, staging.matching(rows), after, key), tag)
+        staging.append(merge.changes(rows, staging.around(rows), after, key), tag)
 
 
 def parse_into_staging(
@@ -122,5 +121,5 @@ def merge_loads(
     def set_aside() -> None:
         warehouse.quarantine(incomplete_rows(loads).distinct(), run.id, f"{run.id}-loads")
 
-    write_to_staging(warehouse, collapse(spread(loads, *key), order, key), key=key, beforehand=set_aside)
+    write_to_staging(warehouse, collapse(loads, order, key), key=key, beforehand=set_aside)
     return warehouse.read("staging_indicators")

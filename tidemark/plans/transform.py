@@ -6,12 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.mart import PEERS, build_extended_mart, build_mart, mart_changes, peer_series
+from tidemark.operators.mart import build_extended_mart, build_mart, mart_changes, peer_series
 from tidemark.operators.mart_history import mart_history, valid_at
 from tidemark.operators.quality import check_mart
 from tidemark.operators.staging import IS_COMPLETE, incomplete_rows
 from tidemark.plans.run import Run
-from tidemark.sources.tables import scan_filter, spread
+from tidemark.sources.tables import scan_filter
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ def rebuild_mart(warehouse: Warehouse, extended: bool = False) -> DataFrame:
     """Replace a mart in full and return it as stored. Readers see the old one until the new one is complete."""
     name, build = _mart_name(extended), build_extended_mart if extended else build_mart
     tag = _reflection_tag(warehouse, name)
-    return warehouse.table(name).replace(build(spread(warehouse.read("staging_indicators"), *PEERS)), tag).read()
+    return warehouse.table(name).replace(build(warehouse.read("staging_indicators")), tag).read()
 
 
 def _near(mart: DataFrame, written: DataFrame) -> str:

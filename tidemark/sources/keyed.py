@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.sql import quoted
+from tidemark.operators.grouping import gather
 from tidemark.operators.ordering import first_per_key
 from tidemark.sources.filesystem import Location
 from tidemark.sources.store import APPEND, REPLACE, Initial, Table, Write
@@ -28,6 +29,10 @@ from tidemark.sources.tables import scan_filter
 FOLD_SHARE = 0.2
 LOOSE_WRITES = 24
 
+# A batch beyond both of these is cheaper to sort in with the stored rows than to look up among them.
+BULK_SHARE = 0.1
+BULK_ROWS = 4096
+
 # A bucket is one file of some tens of megabytes. Their number doubles as the table grows.
 BUCKET_ROWS = 4_000_000
 LEAST_BUCKETS = 8
@@ -61,6 +66,8 @@ def _is_rebuild(write: Write) -> bool:
 class KeyedTable(Table):
     """Rows with a unique `id`, and `key` columns that are never null, never change, and that few rows share.
 
+    Rows that differ only in the last of several key columns, like the dates of a series, must fit in one task.
+
     `append` takes whole rows, one per id, with a `change` of insert, update or delete. They may have `remarks`
     columns too, which only `read_tagged` and `changes_since` show. So a change and its audit record are one write.
     """
@@ -92,6 +99,16 @@ class KeyedTable(Table):
         is_near = " AND ".join(scan_filter(keys, name) for name in leading)
         return self._rows(base, pending, self._file_filter(base, keys)).where(is_near).join(keys, self.key, "left_semi")
 
+    def is_bulk(self, rows: int) -> bool:
+        """Whether a batch of that many rows concerns much of the table. It only ever chooses between exact plans."""
+        return rows > BULK_ROWS and rows > BULK_SHARE * self._extent().rows
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows of `matching`. For a bulk of keys, others aren't weeded out at the cost of a shuffle."""
+        if self._buckets(self._parts()[0]) or not self.is_bulk(wanted.count()):
+            return self.matching(wanted)
+        return self.read().where(scan_filter(wanted, self.key[0]))
+
     def read_tagged(self, tag: str) -> DataFrame:
         return self._scan(list(self._writes(tag)), self._change_schema)
 
@@ -137,8 +154,18 @@ class KeyedTable(Table):
     def _rows(self, base: Write | None, pending: list[Write], files: str = "true") -> DataFrame:
         if not pending:
             return self._stored(base, files)
+        if not self._buckets(base) and self.is_bulk(self._extent(pending[-1]).changes):
+            return self._overlaid(base, pending)
         return self._unchanged(base, pending, files).union(self._changed(pending))
 
+    def _overlaid(self, base: Write | None, pending: list[Write]) -> DataFrame:
+        """Each row's newest version. A join on that many ids would be a huge broadcast, or scatter the stored rows."""
+        stored = self._stored(base).selectExpr("*", "'insert' AS change", "-1L AS version")
+        versions = stored.union(self._scan(pending, self._change_schema).select(stored.columns))
+        row = list(dict.fromkeys([*self.key, "id"]))
+        newest = first_per_key(gather(versions, self.key[:-1] or self.key), row, "version DESC")
+        return self._conform(newest.where("change != 'delete'"))
+
     def _file_filter(self, base: Write | None, keys: DataFrame) -> str:
         """A condition for the files of the buckets that the keys fall in. At most a number per file is collected."""
         if not (buckets := self._buckets(base)):
