@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import month_number
 from tidemark.functions.numbers import pct_change
-from tidemark.functions.sql import all_present, case, exprs, one_of, struct
+from tidemark.functions.sql import all_present, case, exprs, one_of, over, struct
 from tidemark.joins import deal_out, lookup
-from tidemark.operators.grouping import by_group, join_in_series
+from tidemark.operators.grouping import BY_SERIES, by_group, gather, join_in_series
 from tidemark.operators.ordering import CROWDED_ROWS, heavy_keys, number_rows
 from tidemark.schemas import PEER_ORDER, SERIES, STAGING_KEY
 from tidemark.session import pin_as_table
@@ -202,12 +202,8 @@ def peer_series(mart: DataFrame, written: DataFrame) -> DataFrame:
     return known.join(indicators, ["country", "indicator"], "left_semi").select("country", "code")
 
 
-def mart_changes(mart: DataFrame, staging: DataFrame, written: DataFrame) -> DataFrame:
-    """The extended mart rows to `insert`, `update` or `delete`, with their `old_metric`, after writes to staging.
-
-    Only the periods of the `written` staging rows, and those that look back to them, are recomputed and compared. A
-    row whose labels changed counts among its old peers too, whom the mart still knows.
-    """
+def _touched_rows(mart: DataFrame, staging: DataFrame, written: DataFrame) -> DataFrame:
+    """The `old` and the `new` form of the rows in the `written` rows' periods, and in those that look back to them."""
     reach = f"transform(array(0) || coalesce({_DISTANCES}, array()), distance -> {PERIOD} + distance)"
     as_before = mart.join(written.select(*STAGING_KEY), list(STAGING_KEY), "left_semi")
     touched = as_before.select(*PEERS, "date").union(written.select(*PEERS, "date"))
@@ -217,11 +213,35 @@ def mart_changes(mart: DataFrame, staging: DataFrame, written: DataFrame) -> Dat
         return rows.selectExpr("id", f"{struct(mart.columns)} AS {name}")
 
     before = lookup(mart.selectExpr("*", f"{PERIOD} AS period"), slots, SLOT, "left_semi")
+    return as_struct(build_extended_mart(staging, slots), "new").join(as_struct(before, "old"), "id", "full")
+
+
+def _all_rows(mart: DataFrame, staging: DataFrame) -> DataFrame:
+    """The `old` and the `new` form of every row. A row never leaves its series, so that is where the two meet."""
+    both = mart.selectExpr("*", "false AS is_new").unionByName(
+        build_extended_mart(staging).selectExpr(*mart.columns, "true AS is_new")
+    )
+    in_turn = over([*BY_SERIES, "id"], "is_new")
+    return (
+        gather(both, BY_SERIES)
+        .selectExpr("*", f"lag({struct(mart.columns)}) {in_turn} AS before", f"lead(true) {in_turn} IS NULL AS is_last")
+        .where("is_last")
+        .selectExpr("is_new", "before", f"{struct(mart.columns)} AS own")
+        .selectExpr("IF(is_new, own, NULL) AS new", "IF(is_new, before, own) AS old")
+    )
+
+
+def mart_changes(mart: DataFrame, staging: DataFrame, written: DataFrame, is_bulk: bool = False) -> DataFrame:
+    """The extended mart rows to `insert`, `update` or `delete`, with their `old_metric`, after writes to staging.
+
+    Only the periods of the `written` staging rows, and those that look back to them, are recomputed and compared. A
+    row whose labels changed counts among its old peers too, whom the mart still knows. If the write `is_bulk`, picking
+    out those periods costs more than comparing all, which gives the same changes.
+    """
     change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change"
     # The metric follows from exact operands that the rows hold too, so comparing them needs no tolerance.
     return (
-        as_struct(build_extended_mart(staging, slots), "new")
-        .join(as_struct(before, "old"), "id", "full")
+        (_all_rows(mart, staging) if is_bulk else _touched_rows(mart, staging, written))
         .where("NOT new <=> old")
         .selectExpr("coalesce(new, old) AS written", change, "old.final_metric AS old_metric")
         .select("written.*", "change", "old_metric")

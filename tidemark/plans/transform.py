@@ -54,8 +54,8 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
         return rebuild_mart(warehouse, True).selectExpr("*", "'insert' AS change", "double(NULL) AS old_metric")
     if reflected < staging.version():
         stored = mart.tidy().read()
-        is_near = _near(stored, written)
-        mart.append(mart_changes(stored.where(is_near), staging.read().where(is_near), written), tag)
+        is_near, is_bulk = _near(stored, written), staging.is_bulk(written.count())
+        mart.append(mart_changes(stored.where(is_near), staging.read().where(is_near), written, is_bulk), tag)
     return mart.read_tagged(tag).drop("version")
 
 

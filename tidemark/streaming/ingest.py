@@ -144,8 +144,8 @@ def maintain_mart(warehouse: Warehouse, loads: DataFrame) -> Stream:
     """`upsert_loads`, with the extended mart brought up to staging now and after every batch.
 
     Staging's write carries the batch's id, and the mart's names that write. A batch that is replayed after a stop
-    between the two therefore skips the first and makes the second. Only the periods that the batch changed, and those
-    that look back to them, are recomputed. Both streams share their progress, so run one or the other.
+    between the two therefore skips the first and makes the second. Only the mart rows that the batch changed are
+    written. Both streams share their progress, so run one or the other.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
