@@ -15,7 +15,7 @@ from tidemark.operators.selections import Selection
 from tidemark.operators.staging import IS_COMPLETE, Merge, collapse, conform, incomplete_rows
 from tidemark.plans.run import Run
 from tidemark.schemas import STAGING_KEY
-from tidemark.session import pin, pin_as_table, together
+from tidemark.session import pin_as_table, together
 from tidemark.sources.tables import scan_filter
 from tidemark.sources.warehouse import Warehouse
 from tidemark.sources.workbooks import SheetReader
@@ -81,7 +81,7 @@ def parse_into_staging(
     warehouse: Warehouse, run: Run, points: DataFrame, one_per_key: Step, merge: Merge = Merge(), tag: str = ""
 ) -> None:
     """Merge the parsed points into staging, and quarantine the vintages, points and rows that can't go there."""
-    points = pin(points)
+    points = pin_as_table(points)
     rows = conform(points, run.at, "load_at")
     rejects = point_rejects(points, ["store", "id"]).union(incomplete_rows(rows))
 
