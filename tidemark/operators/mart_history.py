@@ -2,31 +2,40 @@
 
 The mart isn't rebuilt per instant. A row can change only when its own value does, or that of a period it looks back
 to. So those changes are routed to the rows that they affect, and each row's timeline is swept once.
+
+Nothing reaches beyond a country's indicator, so an ordinary one is shuffled once and worked out in its task. A crowded
+one takes the same steps as joins and day by day.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tidemark.functions.calendar import instant
-from tidemark.functions.sql import exprs, struct
+from tidemark.functions.sql import ROWS_SO_FAR, all_present, exprs, over, struct
 from tidemark.joins import lookup
-from tidemark.operators.mart import EXTENDED_METRIC, OPERANDS, PERIOD, SLOT, later_slots
+from tidemark.operators.grouping import BY_SERIES, by_group
+from tidemark.operators.mart import EXTENDED_METRIC, OPERANDS, PERIOD, SLOT, later_slots, own_and_later_slots
 from tidemark.operators.ordering import CROWDED_ROWS, first_per_key, running_greatest
-from tidemark.operators.realtime import coded, intervals
+from tidemark.operators.realtime import coded, intervals, plain_intervals
 from tidemark.schemas import PER_INDICATOR_KEY
 from tidemark.session import pin_as_table
 
 _KEY = list(PER_INDICATOR_KEY)
 _START = instant(datetime.min)
+_SORT_KEY = [*BY_SERIES, "indicator", "date"]
+_SUPPLIER = struct(["date", "source", "code", "frequency", "processed", "value"])
+_FACTS = ["own", "first_operand", "second_operand"]
 
 
-def _values(staging: DataFrame, loads: DataFrame, crowded_rows: int) -> DataFrame:
+def _values(sightings: DataFrame, crowded_rows: int) -> DataFrame:
     """Each `version` of each observation's value with the time it was `processed`, and its first-written method."""
-    given = first_per_key(staging, _KEY, "id DESC").selectExpr(*_KEY, _START, "id", "method", "struct(value)")
-    writes = coded(loads).selectExpr(*_KEY, "processed", "seq", "method", "struct(value) AS value").union(given)
+    given = first_per_key(sightings.where("is_given"), _KEY, "seq DESC")
+    writes = sightings.where("NOT is_given").union(given)
+    writes = writes.selectExpr(*_KEY, "processed", "seq", "method", "struct(value) AS value")
     methods = writes.groupBy(_KEY).agg(*exprs("min_by(method, struct(processed, seq)) AS method"))
     return lookup(intervals(writes.drop("method"), _KEY, crowded_rows), methods, _KEY).selectExpr(
         *_KEY, "method", "version", "valid_from AS processed", "value.value"
@@ -38,8 +47,7 @@ def _operand_changes(values: DataFrame) -> DataFrame:
 
     Observations never vanish, so the supplier at any time is the greatest peer so far, with its latest value.
     """
-    supplier = struct(["date", "source", "code", "frequency", "processed", "value"])
-    offers = later_slots(values).selectExpr("*", f"{supplier} AS supplier")
+    offers = later_slots(values).selectExpr("*", f"{_SUPPLIER} AS supplier")
     return (
         running_greatest(offers, [*SLOT, "operand"], "processed", ["supplier"])
         .where("supplier.processed = processed")
@@ -47,13 +55,14 @@ def _operand_changes(values: DataFrame) -> DataFrame:
     )
 
 
-def mart_history(staging: DataFrame, loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """One row per observation, indicator and longest interval in which its value and its metric's operands held.
+def _states(swept: DataFrame) -> DataFrame:
+    """What a row shows at each instant, as one `value`, from the newest of its `_FACTS`."""
+    operands = swept.selectExpr("*", "own.value", "first_operand.value AS nearer", "second_operand.value AS further")
+    return operands.selectExpr(*_KEY, "processed", "0 AS seq", f"{struct(['method', 'value', *OPERANDS])} AS value")
 
-    Staging's rows are known from the start, and a load's from when it was `processed`, whenever it arrived.
-    `valid_from` is inclusive and null for the start; `valid_to` is exclusive and null for the last `version`.
-    """
-    values = pin_as_table(_values(staging, loads, crowded_rows))
+
+def _crowded_history(sightings: DataFrame, crowded_rows: int) -> DataFrame:
+    values = pin_as_table(_values(sightings, crowded_rows))
     births = values.where("version = 1").selectExpr(*_KEY, "method", "processed", f"{PERIOD} AS period")
     supplied = lookup(births, _operand_changes(values), SLOT).selectExpr(
         *_KEY,
@@ -63,14 +72,56 @@ def mart_history(staging: DataFrame, loads: DataFrame, crowded_rows: int = CROWD
         "IF(operand = 1, supplied, NULL) AS second_operand",
     )
     own = values.selectExpr(*_KEY, "method", "processed", "struct(processed, value) AS own")
-    events, facts = own.unionByName(pin_as_table(supplied), True), ["own", "first_operand", "second_operand"]
-    states = (
-        running_greatest(events, [*_KEY, "method"], "processed", facts)
-        .selectExpr("*", "own.value", "first_operand.value AS nearer", "second_operand.value AS further")
-        .selectExpr(*_KEY, "processed", "0 AS seq", f"{struct(['method', 'value', *OPERANDS])} AS value")
+    swept = running_greatest(own.unionByName(pin_as_table(supplied), True), [*_KEY, "method"], "processed", _FACTS)
+    return intervals(pin_as_table(_states(swept)), _KEY, crowded_rows)
+
+
+def _values_in_place(gathered: DataFrame) -> DataFrame:
+    """`_values` with a single sort."""
+    in_order = (_SORT_KEY, "processed, seq")
+    writes = (
+        gathered.selectExpr("*", f"is_given AND lead(is_given, 1, false) {over(*in_order)} AS is_superseded")
+        .where("NOT is_superseded")
+        .selectExpr("* EXCEPT (method)", f"first(method) {over(*in_order, ROWS_SO_FAR)} AS method")
+        .selectExpr(*_KEY, "processed", "seq", "struct(method, value) AS value")
+    )
+    return plain_intervals(writes, _SORT_KEY).selectExpr(*_KEY, "version", "valid_from AS processed", "value.*")
+
+
+def _history_in_place(gathered: DataFrame) -> DataFrame:
+    leads = f"max({_SUPPLIER}) {over([*SLOT, 'operand'], 'processed')} <=> {_SUPPLIER}"
+    change = "struct(processed, value, operand)"
+    so_far = over(_SORT_KEY, "processed", ROWS_SO_FAR)
+    newest = (f"max(IF(event.operand = {at}, event, NULL)) {so_far} AS {fact}" for at, fact in enumerate(_FACTS, -1))
+    swept = (
+        own_and_later_slots(_values_in_place(gathered))
+        .selectExpr("*", f"{leads} AS leads")
+        .where("operand < 0 OR leads")
+        .selectExpr("*", f"collect_list(IF(operand < 0, NULL, {change})) {over(SLOT)} AS supplied")
+        .where("operand < 0")
+        .selectExpr("*", f"explode(array({change}) || IF(version = 1, supplied, array())) AS event")
+        .selectExpr(*_KEY, "method", "greatest(processed, event.processed) AS processed", "event")
+        .selectExpr(*_KEY, "method", "processed", *newest, f"lead(processed) {over(_SORT_KEY, 'processed')} AS next")
+        .where("NOT processed <=> next")
+    )
+    return plain_intervals(_states(swept), _SORT_KEY)
+
+
+def mart_history(staging: DataFrame, loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """One row per observation, indicator and longest interval in which its value and its metric's operands held.
+
+    Staging's rows are known from the start, and a load's from when it was `processed`, whenever it arrived.
+    `valid_from` is inclusive and null for the start; `valid_to` is exclusive and null for the last `version`.
+    """
+    sightings = (
+        coded(loads)
+        .selectExpr(*_KEY, "method", "processed", "seq", "value", "false AS is_given")
+        .union(staging.selectExpr(*_KEY, "method", _START, "id", "value", "true"))
+        .where(all_present(_KEY))
     )
+    crowded_history = partial(_crowded_history, crowded_rows=crowded_rows)
     return (
-        intervals(pin_as_table(states), _KEY, crowded_rows)
+        by_group(sightings, ["country", "indicator"], _history_in_place, crowded_history, crowded_rows)
         .selectExpr(*_KEY, "version", f"nullif(valid_from, {_START}) AS valid_from", "valid_to", "value.*")
         .selectExpr("* EXCEPT (three_month_total)", f"{EXTENDED_METRIC} AS final_metric")
     )

@@ -92,10 +92,15 @@ def _stitch_days(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
     return stitched.union(inside)
 
 
+def plain_intervals(sightings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`intervals` for keys that are known to fit in one task."""
+    return _runs(sightings, key).withColumnRenamed("piece", "version")
+
+
 def intervals(sightings: DataFrame, key: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Each key's runs of equal non-null `value`s by `processed`. At one instant the greatest `seq` counts."""
     ordinary, crowded = split_crowded(sightings, key, crowded_rows)
-    history = _runs(ordinary, key).withColumnRenamed("piece", "version")
+    history = plain_intervals(ordinary, key)
     if crowded is None:
         return history
     polls = crowded.groupBy(*key, "processed").agg(*exprs("max(seq) AS seq", "max_by(value, seq) AS value"))
