@@ -1,8 +1,10 @@
 """What whole queries shuffle, and by which keys."""
 
 from tests.compare import assert_same_table
+from tests.made_up import fred_body, monthly_series, payload, write_tables
 from tests.meters import plan_of, shuffle_keys
 from tidemark.operators.mart_history import mart_history
+from tidemark.queries import jobs
 from tidemark.sources.tables import read_table
 
 
@@ -11,3 +13,11 @@ def test_the_history_takes_one_shuffle_and_equals_that_of_crowded_indicators(spa
     history = mart_history(staging, loads)
     assert shuffle_keys(history) == [{"country", "indicator"}] and "Join" not in plan_of(history)
     assert_same_table(history.toArrow(), mart_history(staging, loads, crowded_rows=20).toArrow())
+
+
+def test_a_backfill_reports_its_actions_without_a_join_on_ids(spark, tmp_path):
+    vintage = payload(fred_body(("1999-01-01", "7")))
+    folder = write_tables(tmp_path, raw_api=[vintage], staging_indicators=monthly_series([1]))
+    rows = jobs.raw_backfill_job(spark, folder)
+    assert "LeftOuter" not in plan_of(rows)
+    assert sorted(rows.select("value", "action").collect()) == [(1, "kept"), (7, "inserted")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.operators.catalog import invalid_entries, valid_entries
+from tidemark.operators.grouping import BY_SERIES, by_group, join_in_series
 from tidemark.operators.ordering import first_per_key
 from tidemark.operators.payloads import BUILT_IN, Parsers, compare_points, is_routed, parse_payloads
 from tidemark.operators.points import POINT, point_rejects
@@ -27,6 +28,12 @@ def _changes_of(warehouse: Warehouse, run: Run, job: str) -> DataFrame:
     return warehouse.table("staging_indicators").read_tagged(f"{run.id}-{job}")
 
 
+def _newest_figures(rows: DataFrame, run: Run) -> DataFrame:
+    key = list(dict.fromkeys([*BY_SERIES, *run.policy.staging_key]))
+    newest_first = "load_at DESC, store DESC, vintage_id DESC, pos DESC"
+    return by_group(rows, BY_SERIES, lambda part: first_per_key(part, key, newest_first))
+
+
 def backfill(
     warehouse: Warehouse,
     run: Run,
@@ -45,13 +52,10 @@ def backfill(
         payloads = selected_payloads(warehouse, run.selection)
         registry = run.selection.of_store(warehouse.read("file_registry"))
         points = warehouse_stores(warehouse, payloads, registry, run.selection.is_narrow, xls_reader).parse(parsers)
-        newest_first = "load_at DESC, store DESC, vintage_id DESC, pos DESC"
-        parse_into_staging(
-            warehouse, run, points, lambda rows: first_per_key(rows, run.policy.staging_key, newest_first), REPAIRS, tag
-        )
-    written = _changes_of(warehouse, run, "backfill").select("id", "change", "store", "vintage_id")
+        parse_into_staging(warehouse, run, points, lambda rows: _newest_figures(rows, run), REPAIRS, tag)
+    written = _changes_of(warehouse, run, "backfill").select(*BY_SERIES, "id", "change", "store", "vintage_id")
     action = "CASE change WHEN 'insert' THEN 'inserted' WHEN 'update' THEN 'repaired' ELSE 'kept' END AS action"
-    return warehouse.read("staging_indicators").join(written, "id", "left").selectExpr("* EXCEPT (change)", action)
+    return join_in_series(warehouse.read("staging_indicators"), written, ["id"]).selectExpr("* EXCEPT (change)", action)
 
 
 def relabel(warehouse: Warehouse, catalog: DataFrame, run: Run) -> DataFrame:
