@@ -1,8 +1,9 @@
 """What whole queries shuffle, and by which keys."""
 
 from tests.compare import assert_same_table
-from tests.made_up import fred_body, monthly_series, payload, write_tables
+from tests.made_up import fred_body, month, monthly_series, payload, staged, write_tables
 from tests.meters import plan_of, shuffle_keys
+from tidemark.operators.mart import PEERS, build_mart
 from tidemark.operators.mart_history import mart_history
 from tidemark.queries import jobs
 from tidemark.sources.tables import read_table
@@ -21,3 +22,10 @@ def test_a_backfill_reports_its_actions_without_a_join_on_ids(spark, tmp_path):
     rows = jobs.raw_backfill_job(spark, folder)
     assert "LeftOuter" not in plan_of(rows)
     assert sorted(rows.select("value", "action").collect()) == [(1, "kept"), (7, "inserted")]
+
+
+def test_the_basic_mart_takes_one_shuffle(spark, tmp_path):
+    rows = [staged(month(number, day), day, method="net") for number in (0, 11, 12) for day in (1, 8)]
+    mart = build_mart(read_table(spark, write_tables(tmp_path, staging_indicators=rows), "staging_indicators"))
+    assert shuffle_keys(mart) == [set(PEERS)] and "Join" not in plan_of(mart)
+    assert sorted(row.final_metric for row in mart.collect() if row.date == month(12, 8)) == [0, 0, 7, 7]

@@ -32,6 +32,7 @@ PERIOD = f"IF(method = 'wow', unix_date(date), {month_number('date')})"
 _DISTANCES = case((f"method = '{method}'", f"array({', '.join(map(str, lags))})") for method, lags in LOOK_BACK.items())
 SLOT = [*PEERS, "period"]
 _COPIED = ("id", *STAGING_KEY, "indicator", "method", "value")
+_SHOWN = (*_COPIED, "year", "category", "unit", "description", "processed")
 
 # The columns of a slot in the order that sorts fastest.
 _SLOT_ORDER = ("indicator", "country", "method", "period")
@@ -109,24 +110,59 @@ def _pair_crowded(crowded: DataFrame, month_before: DataFrame, year_before: Data
     )
 
 
+def _pair_in_place(rows: DataFrame) -> DataFrame:
+    """Peers without a crowded month are bounded by the calendar, so they are shuffled once and paired in their task."""
+    distances = f"IF({all_present(SLOT)}, array(0, 1, 12), array(0))"
+    return (
+        gather(rows, PEERS)
+        .selectExpr("*", f"explode({distances}) AS distance")
+        .selectExpr("* EXCEPT (period)", "period + distance AS period")
+        .groupBy(*_SLOT_ORDER)
+        .agg(
+            *exprs(
+                f"collect_list({struct(name for name in _SHOWN if name not in PEERS)}) FILTER (WHERE distance = 0) own",
+                "collect_list(struct(value AS month_before)) FILTER (WHERE distance = 1) AS month_list",
+                "collect_list(struct(value AS year_before)) FILTER (WHERE distance = 12) AS year_list",
+            )
+        )
+        .selectExpr("* EXCEPT (own)", "inline(own)")
+        .selectExpr("* EXCEPT (month_list)", "inline_outer(month_list)")
+        .selectExpr("* EXCEPT (year_list)", "inline_outer(year_list)")
+    )
+
+
+def _pair_around_crowds(rows: DataFrame, ordinary: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Only peers that have a crowded month are paired by joins."""
+    peer_key = f"xxhash64({', '.join(PEERS)}) AS peer_key"
+    crowds = pin_as_table(crowded.selectExpr(peer_key).distinct())
+
+    def in_crowds(part: DataFrame, how: str = "left_semi") -> DataFrame:
+        return part.selectExpr("*", peer_key).join(crowds, "peer_key", how).drop("peer_key")
+
+    def earlier(months: int, name: str) -> DataFrame:
+        return in_crowds(rows).selectExpr(*PEERS, f"period + {months} AS period", f"value AS {name}", "id AS peer")
+
+    month_before, year_before = earlier(1, "month_before"), earlier(12, "year_before")
+    # Both joins have the same key, so the wide rows are shuffled only once.
+    return (
+        in_crowds(ordinary)
+        .join(month_before.drop("peer"), SLOT, "left")
+        .join(year_before.drop("peer"), SLOT, "left")
+        .unionByName(_pair_crowded(crowded, month_before, year_before))
+        .unionByName(_pair_in_place(in_crowds(rows, "left_anti")))
+    )
+
+
 def build_mart(staging: DataFrame) -> DataFrame:
     """Level, net, month-on-month and year-on-year metrics.
 
     A row appears once for each of its matches a month earlier and each a year earlier, so weekly rows repeat.
     Dashboards built on that rely on it; `build_extended_mart` has exactly one row per observation.
     """
-    month = month_number("date")
     compared_with = "CASE WHEN method IN ('net', 'mom') THEN month_before WHEN method = 'yoy' THEN year_before END"
-
-    def earlier(months: int, name: str) -> DataFrame:
-        return staging.selectExpr(*PEERS, f"{month} + {months} AS period", f"value AS {name}", "id AS peer")
-
-    month_before, year_before = earlier(1, "month_before"), earlier(12, "year_before")
-    ordinary, crowded = split_by_fan_out(staging.selectExpr("*", f"{month} AS period"))
-    # Both joins have the same key, so the wide rows are shuffled only once.
-    paired = ordinary.join(month_before.drop("peer"), SLOT, "left").join(year_before.drop("peer"), SLOT, "left")
-    if crowded is not None:
-        paired = paired.unionByName(_pair_crowded(crowded, month_before, year_before))
+    rows = staging.selectExpr(*_SHOWN, f"{month_number('date')} AS period")
+    ordinary, crowded = split_by_fan_out(rows)
+    paired = _pair_in_place(rows) if crowded is None else _pair_around_crowds(rows, ordinary, crowded)
     return paired.selectExpr("*", f"{compared_with} AS prev_value").selectExpr(
         "id", "date", "year", "source", "code", "indicator", "country", "category", "value", "prev_value",
         f"{_metric(['mom', 'yoy'])} AS final_metric", "frequency", "method", "unit", "description", "processed",
