@@ -5,7 +5,7 @@ from tests.made_up import fred_body, month, monthly_series, payload, staged, wri
 from tests.meters import plan_of, shuffle_keys
 from tidemark.operators.mart import PEERS, build_mart
 from tidemark.operators.mart_history import mart_history
-from tidemark.queries import jobs
+from tidemark.queries import jobs, realtime
 from tidemark.sources.tables import read_table
 
 
@@ -29,3 +29,8 @@ def test_the_basic_mart_takes_one_shuffle(spark, tmp_path):
     mart = build_mart(read_table(spark, write_tables(tmp_path, staging_indicators=rows), "staging_indicators"))
     assert shuffle_keys(mart) == [set(PEERS)] and "Join" not in plan_of(mart)
     assert sorted(row.final_metric for row in mart.collect() if row.date == month(12, 8)) == [0, 0, 7, 7]
+
+
+def test_the_paths_of_nowcasts_are_never_sorted_or_shuffled(spark, odd_dir):
+    above_paths, paths, _ = plan_of(realtime.mixed_frequency_nowcast(spark, odd_dir)).partition("Generate posexplode")
+    assert paths and "Sort" not in above_paths and "Exchange" not in above_paths

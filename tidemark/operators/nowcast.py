@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from tidemark.functions.calendar import utc_date
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs, over
 from tidemark.joins import lookup
+from tidemark.operators.grouping import BY_SERIES, by_group, gather
 from tidemark.operators.realtime import coded
 from tidemark.operators.series import IS_MONTHLY, IS_QUARTERLY
 from tidemark.schemas import OBSERVATION, SERIES
-from tidemark.session import pin
+from tidemark.session import pin_as_table
 
 # A loading fitted on this many quarters is halved; with fewer it is shrunk further toward no effect.
 SHRINKAGE_QUARTERS = 8
@@ -50,9 +51,9 @@ def _figures(staging: DataFrame, loads: DataFrame) -> DataFrame:
         .union(coded(loads).select(*OBSERVATION, "value", "processed", "seq"))
         .where(f"frequency = 'weekly' OR {IS_MONTHLY} OR {IS_QUARTERLY}")
     )
+    period, first = exprs(f"{_PERIOD} AS period", "min(struct(processed, -unix_date(date), seq, date, value)) AS first")
     return (
-        sightings.groupBy(*SERIES, *exprs(f"{_PERIOD} AS period"))
-        .agg(*exprs("min(struct(processed, -unix_date(date), seq, date, value)) AS first"))
+        by_group(sightings, SERIES, lambda part: part.groupBy(*BY_SERIES, period).agg(first))
         .selectExpr(*SERIES, "period", "first.date", "first.value", "first.processed AS known_at")
         .selectExpr("*", "trunc(date, 'quarter') AS quarter")
     )
@@ -130,7 +131,7 @@ def _targets(quarterly: DataFrame) -> DataFrame:
 
 
 def _with_bridges(targets: DataFrame, changes: DataFrame, calendars: DataFrame) -> DataFrame:
-    """Add each target's `calendar` and `activity`, and the `loading` and `usual` change fitted when it opened."""
+    """Add each target's `activity`, and the `loading` and `usual` change fitted when it opened."""
     so_far, season = _known_by_then(SERIES), _known_by_then([*SERIES, "quarter(quarter)"])
     known_news = f"filter(calendar, item -> {_IS_OLD}).news"
     activity = f"IF(size({known_news}) > 0, aggregate({known_news}, 0D, (total, news) -> total + news), NULL)"
@@ -138,10 +139,10 @@ def _with_bridges(targets: DataFrame, changes: DataFrame, calendars: DataFrame)
     slope = f"try_divide(sum((change - usual) * activity) {so_far}, sum({observed} * activity) {so_far})"
     return (
         lookup(targets.unionByName(changes, allowMissingColumns=True), calendars, _QUARTER, "left")
-        .selectExpr("*", f"{activity} AS activity")
+        .selectExpr("* EXCEPT (calendar)", f"{activity} AS activity")
+        .transform(gather, SERIES)
         .selectExpr(
             *targets.columns,
-            "calendar",
             "activity",
             f"{slope} * count({observed}) {so_far} / (count({observed}) {so_far} + {SHRINKAGE_QUARTERS}) AS loading",
             f"(coalesce(sum(change) {season}, 0) + avg(change) {so_far}) / (count(change) {season} + 1) AS usual",
@@ -162,21 +163,24 @@ def nowcast_quarters(
     A weekly or monthly series counts from when it has `min_history` changes to judge surprises by. A surprise
     counts for at most `surprise_limit` standard deviations; set that where a unit slip mustn't swing a country.
     """
-    figures = pin(_figures(staging, loads))
-    changes = pin(_changes(figures))
+    figures = pin_as_table(_figures(staging, loads))
+    changes = pin_as_table(_changes(gather(figures, SERIES)))
     # A country has at most one release per publisher and day, which bounds this list and each nowcast's path.
-    release = "struct(released_at, release_source, lead_code, figures, news)"
-    calendars = (
-        _releases(changes, min_history, surprise_limit)
+    release = "released_at, release_source, lead_code, figures, news"
+    calendars = pin_as_table(
+        _releases(gather(changes, SERIES), min_history, surprise_limit)
+        .selectExpr("*", f"sum(news) {over(_QUARTER, release, ROWS_SO_FAR)} AS activity")
         .groupBy(*_QUARTER)
-        .agg(*exprs(f"sort_array(collect_list({release})) AS calendar"))
+        .agg(*exprs(f"sort_array(collect_list(struct({release}, activity))) AS calendar"))
     )
     opening = """named_struct(
-        'released_at', known_at, 'release_source', NULL, 'lead_code', NULL, 'figures', 0L, 'news', activity)"""
+        'released_at', known_at, 'release_source', NULL, 'lead_code', NULL, 'figures', 0L, 'news', activity,
+        'activity', activity)"""
     later = f"filter(calendar, item -> NOT ({_IS_OLD}) AND (item.released_at >= closes_at) IS NOT TRUE)"
-    so_far = over([*SERIES, "base_date"], "step", ROWS_SO_FAR)
+    # Each release knows the activity so far, so neither a copy of a calendar nor a path is ever shuffled or sorted.
     return (
         _with_bridges(_targets(figures.where(IS_QUARTERLY)), changes.where(IS_QUARTERLY), calendars)
+        .transform(lookup, calendars, _QUARTER, "left")
         .selectExpr(
             "* EXCEPT (calendar)", f"posexplode(array({opening}) || coalesce({later}, array())) AS (step, item)"
         )
@@ -191,7 +195,7 @@ def nowcast_quarters(
             "item.lead_code",
             "item.figures",
             "IF(step > 0, impact, NULL) AS impact",
-            f"double(base) + coalesce(usual, 0) + sum(impact) {so_far} AS nowcast",
+            "double(base) + coalesce(usual, 0) + coalesce(loading * item.activity, 0) AS nowcast",
             "actual",
         )
     )
