@@ -1,7 +1,7 @@
 """What whole queries shuffle, and by which keys."""
 
 from tests.compare import assert_same_table
-from tests.made_up import fred_body, month, monthly_series, payload, staged, write_tables
+from tests.made_up import entry, fred_body, month, monthly_series, payload, staged, write_tables
 from tests.meters import plan_of, shuffle_keys
 from tidemark.operators.mart import PEERS, build_mart
 from tidemark.operators.mart_history import mart_history
@@ -34,3 +34,10 @@ def test_the_basic_mart_takes_one_shuffle(spark, tmp_path):
 def test_the_paths_of_nowcasts_are_never_sorted_or_shuffled(spark, odd_dir):
     above_paths, paths, _ = plan_of(realtime.mixed_frequency_nowcast(spark, odd_dir)).partition("Generate posexplode")
     assert paths and "Sort" not in above_paths and "Exchange" not in above_paths
+
+
+def test_a_relabelling_reports_its_changes_without_a_join_on_ids(spark, tmp_path):
+    folder = write_tables(tmp_path, indicator_catalog=[entry(calc="net")], staging_indicators=monthly_series([1, 4]))
+    rows = jobs.catalog_relabel_job(spark, folder)
+    assert not [line for line in plan_of(rows).splitlines() if "Join [id#" in line and "LeftAnti" not in line]
+    assert sorted(rows.select("id", "changed", "final_metric").collect()) == [(1, "method", None), (2, "method", 3)]
