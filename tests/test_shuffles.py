@@ -5,6 +5,7 @@ from tests.made_up import entry, fred_body, month, monthly_series, payload, stag
 from tests.meters import plan_of, shuffle_keys
 from tidemark.operators.mart import PEERS, build_mart
 from tidemark.operators.mart_history import mart_history
+from tidemark.operators.realtime import answer_as_of
 from tidemark.queries import jobs, realtime
 from tidemark.sources.tables import read_table
 
@@ -41,3 +42,10 @@ def test_a_relabelling_reports_its_changes_without_a_join_on_ids(spark, tmp_path
     rows = jobs.catalog_relabel_job(spark, folder)
     assert not [line for line in plan_of(rows).splitlines() if "Join [id#" in line and "LeftAnti" not in line]
     assert sorted(rows.select("id", "changed", "final_metric").collect()) == [(1, "method", None), (2, "method", 3)]
+
+
+def test_requests_are_answered_with_one_shuffle_and_as_for_crowded_indicators(spark, odd_dir):
+    requests, loads = (read_table(spark, odd_dir, name) for name in ("backtest_requests", "staging_loads"))
+    answers = answer_as_of(requests, loads)
+    assert shuffle_keys(answers) == [{"country", "indicator"}] and "Join" not in plan_of(answers)
+    assert_same_table(answers.toArrow(), answer_as_of(requests, loads, crowded_rows=1).toArrow())

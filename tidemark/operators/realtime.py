@@ -17,6 +17,7 @@ from tidemark.functions.calendar import month_number, month_start, utc_date
 from tidemark.functions.numbers import pct_change
 from tidemark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, all_present, exprs, over
 from tidemark.joins import lookup
+from tidemark.operators.grouping import by_group
 from tidemark.operators.ordering import CROWDED_ROWS, greatest_as_of, split_crowded
 from tidemark.schemas import OBSERVATION, SERIES
 
@@ -28,6 +29,12 @@ LAST_VALUE = f"max_by(value, {SEEN})"
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 
+_SUBJECT = ["indicator", "country"]
+_FIGURE = "struct(date, processed, seq, value)"
+
+# The period of a request for the newest figure, which no date has.
+_NEWEST = "-2147483648"
+
 
 def coded(loads: DataFrame) -> DataFrame:
     """The rows that belong to a series."""
@@ -113,17 +120,35 @@ def value_history(loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFra
     return intervals(coded(loads).select(*OBSERVATION, "processed", "seq", "value"), OBSERVATION, crowded_rows)
 
 
-def answer_as_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
-    """For each request, the figure known at `as_of` for `obs_date`, or the newest, and its final value."""
-    subject = ["country", "indicator", "period"]
-    newest = "-2147483648"
-    asked = requests.selectExpr("*", f"coalesce(unix_date(obs_date), {newest}) AS period")
+def _answer_in_place(timeline: DataFrame) -> DataFrame:
+    """Sweep each period's figures and requests in time, and then bring the answers to their dates' last figures."""
+    periods = f"IF(asks, array(coalesce(unix_date(date), {_NEWEST})), array(unix_date(date), {_NEWEST}))"
+    so_far = over([*_SUBJECT, "period"], "processed, asks", ROWS_SO_FAR)
+    final = f"max(IF(asks, NULL, figure)) {over([*_SUBJECT, 'figure.date'])}"
+    is_answerable = all_present([*_SUBJECT, "processed", "known.date"])
+    return (
+        timeline.selectExpr("*", f"explode({periods}) AS period")
+        .selectExpr("*", f"max(IF(asks, NULL, {_FIGURE})) {so_far} AS known")
+        .where(f"asks OR period != {_NEWEST}")
+        .selectExpr(*_SUBJECT, "asks", "request_id", f"IF(asks, IF({is_answerable}, known, NULL), {_FIGURE}) AS figure")
+        .selectExpr("*", f"({final}).value AS final_value")
+        .where("asks")
+        .selectExpr("request_id", "figure.date", "figure.value", "figure.processed AS known_since", "final_value")
+    )
+
+
+def _answer_crowded(timeline: DataFrame) -> DataFrame:
+    """The same answers day by day, so that no task sweeps a whole indicator."""
+    subject, loads = [*_SUBJECT, "period"], timeline.where("NOT asks")
+    asked = timeline.where("asks").selectExpr(
+        "request_id", *_SUBJECT, "processed AS as_of", f"coalesce(unix_date(date), {_NEWEST}) AS period"
+    )
     questions = asked.select(*subject, "as_of").where(all_present(["country", "indicator", "as_of"])).distinct()
     facts = (
-        loads.selectExpr("*", f"explode(array(unix_date(date), {newest})) AS period")
+        loads.selectExpr("*", f"explode(array(unix_date(date), {_NEWEST})) AS period")
         .transform(lookup, questions.select(*subject).distinct(), subject, "left_semi")
         .groupBy(*subject, F.expr("processed AS as_of"))
-        .agg(*exprs("max(struct(date, processed, seq, value)) AS figure"))
+        .agg(*exprs(f"max({_FIGURE}) AS figure"))
     )
     finals = loads.groupBy("country", "indicator", "date").agg(*exprs(f"{LAST_VALUE} AS final_value"))
     answers = (
@@ -136,6 +161,15 @@ def answer_as_of(requests: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
+def answer_as_of(requests: DataFrame, loads: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """For each request, the figure known at `as_of` for `obs_date`, or the newest, and its final value."""
+    timeline = loads.selectExpr(*_SUBJECT, "date", "processed", "seq", "value", "false AS asks").unionByName(
+        requests.selectExpr(*_SUBJECT, "obs_date AS date", "as_of AS processed", "request_id", "true AS asks"),
+        allowMissingColumns=True,
+    )
+    return by_group(timeline, _SUBJECT, _answer_in_place, _answer_crowded, crowded_rows)
+
+
 def month_end_panel(loads: DataFrame, first_cutoff: date, last_cutoff: date) -> DataFrame:
     """The newest figure of each series as known just before each month's start, from one month to another."""
     first, last = (month_number(f"DATE'{cutoff.isoformat()}'") for cutoff in (first_cutoff, last_cutoff))
