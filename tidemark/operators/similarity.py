@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tidemark.functions.sql import exprs, struct
@@ -32,17 +33,31 @@ _BEST = "max(struct(similarity, match)) AS best"
 _MATCHES = "name string, match string, similarity double, hashing int, compared bigint"
 
 
+def _blocks(series: pa.Table | pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some `rows` in small matrices, each with its ascending row numbers and its months.
+
+    Rows of like length go together, so a few long series don't widen all the others with zeros.
+    """
+    by_length = rows[np.argsort(pc.list_value_length(series["months"]).to_numpy()[rows], kind="stable")]
+    for start in range(0, len(rows), _ROWS_PER_PRODUCT):
+        numbers = np.sort(by_length[start : start + _ROWS_PER_PRODUCT])
+        block = series.select(["months", "deviations"]).take(numbers)
+        months = months_of(block)
+        yield numbers, months, to_matrix(block, "deviations", months)
+
+
 def _in_cells(vectors: DataFrame, hashings: range, cells: int) -> DataFrame:
     """Each row once per `hashing`, with its `cell` there."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            months = months_of(batch)
-            parts = np.array_split(to_matrix(batch, "deviations", months), len(batch) // _ROWS_PER_PRODUCT + 1)
+            blocks = list(_blocks(batch, np.arange(len(batch))))
+            months = np.unique(np.concatenate([own_months for _, own_months, _ in blocks]))
             found = np.empty((len(batch), len(hashings)), np.int32)
             for column, hashing in zip(found.T, hashings):
                 directions = np.array([np.random.default_rng([hashing, month]).normal(size=cells) for month in months])
-                column[:] = np.concatenate([(part @ directions).argmax(axis=1) for part in parts])
+                for numbers, own_months, block in blocks:
+                    column[numbers] = (block @ directions[np.searchsorted(months, own_months)]).argmax(axis=1)
             offsets = np.arange(0, found.size + 1, len(hashings), dtype=np.int32)
             yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, found.ravel()))
 
@@ -54,19 +69,24 @@ def _in_cells(vectors: DataFrame, hashings: range, cells: int) -> DataFrame:
 def _search_tile(tile: pa.Table) -> pa.Table:
     """The best of the tile's members, other than itself, for each series that asks."""
     tile = tile.sort_by("name")
-    directions = unit_rows(to_matrix(tile, "deviations", months_of(tile)))
     members = np.flatnonzero(tile["is_member"].to_numpy())
     askers = np.flatnonzero(tile["asks"].to_numpy() & (len(members) > tile["is_member"].to_numpy()))
-    best, similarities = np.zeros(len(askers), np.int64), np.zeros(len(askers))
-    for start in range(0, len(askers), _ROWS_PER_PRODUCT):
-        rows = slice(start, start + _ROWS_PER_PRODUCT)
-        cosines = np.where(askers[rows, None] == members, -np.inf, directions[askers[rows]] @ directions[members].T)
-        best[rows], similarities[rows] = members[cosines.argmax(axis=1)], cosines.max(axis=1)
+    best, similarities = np.zeros(len(tile), np.int64), np.full(len(tile), -np.inf)
+    candidates = [(numbers, months, unit_rows(block)) for numbers, months, block in _blocks(tile, members)]
+    for rows, own_months, block in _blocks(tile, askers):
+        directions = unit_rows(block)
+        for others, months, their_directions in candidates:
+            _, own, theirs = np.intersect1d(own_months, months, assume_unique=True, return_indices=True)
+            cosines = directions[:, own] @ their_directions[:, theirs].T
+            cosines[rows[:, None] == others] = -np.inf
+            match, cosine = others[cosines.argmax(axis=1)], cosines.max(axis=1)
+            wins = (cosine > similarities[rows]) | (cosine == similarities[rows]) & (match < best[rows])
+            best[rows[wins]], similarities[rows[wins]] = match[wins], cosine[wins]
     return pa.table(
         {
             "name": tile["name"].take(askers),
-            "match": tile["name"].take(best),
-            "similarity": similarities,
+            "match": tile["name"].take(best[askers]),
+            "similarity": similarities[askers],
             "hashing": tile["hashing"].take(askers),
             "compared": np.full(len(askers), len(members)),
         }
