@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tidemark.functions.vectors import months_of, to_matrix, unit_rows
+from tidemark.operators.patterns import _first_component
 from tidemark.operators.similarity import _search_tile
 
 
@@ -34,3 +35,11 @@ def test_a_tile_is_searched_exactly_in_less_memory_than_its_dense_matrix():
     assert peak < dense.nbytes
     assert list(map(int, found["match"].to_pylist())) == list(cosines.argmax(axis=1))
     assert np.allclose(found["similarity"].to_numpy(), cosines.max(axis=1))
+
+
+def test_a_factor_is_found_exactly_in_less_memory_than_its_dense_matrix():
+    country, dense = mostly_short_series(8000, "scores", country="xa", weight=1.0)
+    found, peak = with_peak(_first_component, country)
+    wanted = np.linalg.eigh(dense.T @ dense)[1][:, -1]
+    assert peak < dense.nbytes
+    assert np.allclose(found["factor"].to_numpy(), wanted * np.sign((dense @ wanted).sum()))

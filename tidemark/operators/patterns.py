@@ -21,32 +21,43 @@ from tidemark.session import pin
 SERIES_PER_SHARD = 8192
 SHARDS_PER_MERGE = 16
 
+_ROWS_PER_STEP = 1024
 _SHARD_ROWS = "country string, shard bigint, months array<int>, scores array<double>, weight double"
 
 
-def _compress(shard: pa.Table) -> pa.Table:
-    """Replace a shard's rows by their R factor: at most one row per month, with the same principal components.
+def _r_factor(series: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The months, rows and weights of the R factor: at most one row per month, with the same principal components.
 
-    The weights are rotated along, so the weighted sum of the rows is still the plain sum of the series.
+    The weights are rotated along as a last column, so the weighted sum of the rows is still the plain sum of the
+    series. Rows are taken in a few at a time, and the rotation itself, which is as large as all of them, is never made.
     """
-    months = months_of(shard)
-    rotation, rows = np.linalg.qr(to_matrix(shard, "scores", months))
+    blocks = [series.slice(start, _ROWS_PER_STEP) for start in range(0, len(series), _ROWS_PER_STEP)]
+    months = np.unique(np.concatenate([months_of(block) for block in blocks]))
+    factor = np.empty((0, len(months) + 1))
+    for block in blocks:
+        weighted = np.column_stack([to_matrix(block, "scores", months), block["weight"].to_numpy()])
+        factor = np.linalg.qr(np.vstack([factor, weighted]), mode="r")[: len(months)]
+    return months, factor[:, :-1], factor[:, -1]
+
+
+def _compress(shard: pa.Table) -> pa.Table:
+    """Replace a shard's rows by their R factor."""
+    months, rows, weights = _r_factor(shard)
     return pa.table(
         {
             "country": pa.repeat(shard["country"][0], len(rows)),
             "shard": np.full(len(rows), shard["shard"][0].as_py() // SHARDS_PER_MERGE),
             "months": [months] * len(rows),
             "scores": list(rows),
-            "weight": rotation.T @ shard["weight"].to_numpy(),
+            "weight": weights,
         }
     )
 
 
 def _first_component(country: pa.Table) -> pa.Table:
-    months = months_of(country)
-    rows = to_matrix(country, "scores", months)
+    months, rows, weights = _r_factor(country)
     _, strengths, components = np.linalg.svd(rows, full_matrices=False)
-    sign = -1 if country["weight"].to_numpy() @ rows @ components[0] < 0 else 1
+    sign = -1 if weights @ rows @ components[0] < 0 else 1
     return pa.table(
         {
             "country": pa.repeat(country["country"][0], len(months)),
