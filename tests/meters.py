@@ -63,6 +63,17 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(statistics.getBytesRead() for statistics in file_system.getAllStatistics()) - before
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """By all stages that the action runs, in whichever thread or stream."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """By all Parquet scans of a query that has been collected, in a session without adaptive execution."""
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()

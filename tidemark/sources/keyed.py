@@ -1,6 +1,6 @@
 """A table that takes inserts, updates and deletes at the cost of the changed rows.
 
-Changes are appended beside the stored rows, and readers lay them over those with an anti join. Once they amount to
+Changes are appended beside the stored rows, and readers lay them over those by their ids. Once they amount to
 `FOLD_SHARE` of the table, the next write first *folds* them in, and the result is bucketed and sorted by the key.
 From then on no read, look-up or fold shuffles the stored rows: Spark deals the other side into the same buckets.
 A look-up opens only the buckets of its keys. Those have a bounded size, so its cost stops growing with the table.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.sql import quoted
+from tidemark.operators import bitmaps
 from tidemark.operators.grouping import gather
 from tidemark.operators.ordering import first_per_key
 from tidemark.sources.filesystem import Location
@@ -159,12 +160,21 @@ class KeyedTable(Table):
         return self._unchanged(base, pending, files).union(self._changed(pending))
 
     def _overlaid(self, base: Write | None, pending: list[Write]) -> DataFrame:
-        """Each row's newest version. A join on that many ids would be a huge broadcast, or scatter the stored rows."""
+        """Each row's newest version. A join on that many ids would be a huge broadcast, or scatter the stored rows.
+
+        A bitmap of the changed ids drops their stored rows in the scan. Only ids beyond its reach, and the changes of
+        several writes, need a shuffle to tell which version counts.
+        """
         stored = self._stored(base).selectExpr("*", "'insert' AS change", "-1L AS version")
-        versions = stored.union(self._scan(pending, self._change_schema).select(stored.columns))
-        row = list(dict.fromkeys([*self.key, "id"]))
-        newest = first_per_key(gather(versions, self.key[:-1] or self.key), row, "version DESC")
-        return self._conform(newest.where("change != 'delete'"))
+        changes = self._scan(pending, self._change_schema).select(stored.columns)
+        reach = min(max(self._extent(pending[-1]).highest_id, 0) + 1, bitmaps.MOST_BITS)
+        is_beyond = F.expr(f"id IS NULL OR id < 0 OR id >= {reach}")
+        is_changed = bitmaps.is_marked(changes.where(~is_beyond), "id", reach)
+        has_rivals = is_beyond if len(pending) == 1 else F.lit(True)
+        rivals = gather(stored.where(is_beyond).union(changes.where(has_rivals)), self.key[:-1] or self.key)
+        newest = first_per_key(rivals, list(dict.fromkeys([*self.key, "id"])), "version DESC")
+        settled = stored.where(~is_beyond & ~is_changed).union(changes.where(~has_rivals))
+        return self._conform(settled.union(newest).where("change != 'delete'"))
 
     def _file_filter(self, base: Write | None, keys: DataFrame) -> str:
         """A condition for the files of the buckets that the keys fall in. At most a number per file is collected."""
