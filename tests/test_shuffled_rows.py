@@ -2,11 +2,13 @@
 
 import pytest
 
-from tests.made_up import month, staged, write_tables
+from tests.made_up import month, registered, sheet, staged, write_tables
 from tests.meters import rows_shuffled
 from tidemark.operators import bitmaps
+from tidemark.operators.worksheets import cells_of_format, locate_codes
 from tidemark.sources import keyed
 from tidemark.sources.keyed import KeyedTable
+from tidemark.sources.tables import read_table
 from tidemark.sources.warehouse import Warehouse
 
 SERIES_COUNT = 40
@@ -47,3 +49,25 @@ def test_ids_within_and_beyond_the_bitmap_get_their_newest_versions(session, tmp
         table.append(session.createDataFrame(rows, f"{schema}, change string"))
         wanted = {number: note if number in updated else old for number, old in wanted.items() if number not in deleted}
         assert sorted(table.read().select("id", "note").collect()) == sorted(wanted.items())
+
+
+@pytest.mark.parametrize("most_bits", [bitmaps.MOST_BITS, 1001], ids=["roomy", "full"])
+def test_every_wanted_key_may_match(session, monkeypatch, most_bits):
+    monkeypatch.setattr(bitmaps, "MOST_BITS", most_bits)
+    wanted = session.range(20_000).selectExpr("nullif(string(id), '5') AS code", "id % 3 AS kind")
+    assert wanted.where(bitmaps.may_match(wanted, ["code", "kind"])).count() == 20_000
+    assert wanted.where(bitmaps.may_match(wanted.limit(0), ["code", "kind"])).count() == 0
+
+
+def test_cells_that_hold_no_wanted_code_are_not_shuffled_in_the_search(session, tmp_path):
+    cells = sheet("a.xls", [[f"R{row}C{column}" for column in range(60)] for row in range(50)])
+    registry = [registered("a.xls", code_name=code) for code in ("R49C59", "ABSENT")]
+    folder, found = write_tables(tmp_path, sheet_cells=cells, file_registry=registry), []
+    vintages, stored = (read_table(session, folder, name) for name in ("file_registry", "sheet_cells"))
+
+    def search():
+        located = locate_codes(vintages, cells_of_format(stored, ".xls"))
+        found.extend(located.select("code_name", "code_row", "code_col", "failure").collect())
+
+    assert rows_shuffled(session, search) < len(cells) / 10
+    assert sorted(found) == [("ABSENT", None, None, "no_code"), ("R49C59", 49, 59, None)]

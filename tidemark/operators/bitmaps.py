@@ -6,6 +6,8 @@ A bitmap reaches every task like a broadcast, and never has more than `MOST_BITS
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from tidemark.session import pin_as_table
 # That is 32 MiB.
 MOST_BITS = 1 << 28
 
+# With so many bits to a key, about one in eight other keys passes too.
+BITS_PER_KEY = 8
+
 # The size of what `bitmap_construct_agg` returns.
 _BLOCK_BITS = 32_768
 
@@ -31,3 +36,12 @@ def is_marked(marked: DataFrame, number: str, bits: int) -> Column:
     )
     byte = F.substring(bitmap.scalar(), F.expr(f"int({place} DIV 8) + 1"), F.lit(1))
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.expr(f"int({place} % 8)")) == 1
+
+
+def may_match(wanted: DataFrame, key: Sequence[str]) -> Column:
+    """A condition to put before a join with `wanted`, which is read twice. The `key` must have the same types in both.
+
+    It holds for every key of `wanted`, so it never changes the result. Other keys pass more often as the bitmap fills.
+    """
+    bits = min(max(BITS_PER_KEY * wanted.count(), _BLOCK_BITS), MOST_BITS)
+    return is_marked(wanted, f"xxhash64({', '.join(key)})", bits)

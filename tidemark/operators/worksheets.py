@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.periods import file_period, iso_day
 from tidemark.functions.sql import case, exprs, matches, over, trimmed
 from tidemark.joins import deal_out, lookup
+from tidemark.operators.bitmaps import may_match
 from tidemark.operators.points import read_points
 from tidemark.session import pin_as_table
 
@@ -48,7 +49,9 @@ def locate_codes(vintages: DataFrame, cells: DataFrame) -> DataFrame:
     wanted_tab = "filter(tabs, tab -> IF(sheet_name IS NULL, tab.sheet_idx = 0, tab.sheet = sheet_name))"
     headings = (
         cells.where(f"row_idx < {CODE_SEARCH_ROWS}")
-        .groupBy(*_SHEET, F.expr("text AS code_name"))
+        .withColumnRenamed("text", "code_name")
+        .where(may_match(vintages, ["file_path", "code_name"]))
+        .groupBy(*_SHEET, "code_name")
         .agg(
             *exprs("min(row_idx) AS code_row", "min_by(col_idx, shiftleft(bigint(row_idx), 32) + col_idx) AS code_col")
         )
