@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.made_up import month, registered, sheet, staged, write_tables
+from tests.made_up import frame, month, registered, sheet, staged, write_tables
 from tests.meters import rows_shuffled
 from tidemark.operators import bitmaps
+from tidemark.operators.staging import COLUMNS, collapse
 from tidemark.operators.worksheets import cells_of_format, locate_codes
+from tidemark.schemas import PER_INDICATOR_KEY
 from tidemark.sources import keyed
 from tidemark.sources.keyed import KeyedTable
 from tidemark.sources.tables import read_table
@@ -71,3 +73,10 @@ def test_cells_that_hold_no_wanted_code_are_not_shuffled_in_the_search(session,
 
     assert rows_shuffled(session, search) < len(cells) / 10
     assert sorted(found) == [("ABSENT", None, None, "no_code"), ("R49C59", 49, 59, None)]
+
+
+def test_collapsed_loads_leave_their_order_behind(session):
+    loads = frame(session, "staging_loads", [staged(month(0), 1, unit="first"), staged(month(0), 2, unit="second")])
+    collapsed = collapse(loads, ["processed", "seq"], PER_INDICATOR_KEY)
+    assert sorted(collapsed.columns) == sorted(COLUMNS[1:])
+    assert collapsed.select("value", "unit").collect() == [(2, "first")]

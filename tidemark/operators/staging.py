@@ -52,11 +52,15 @@ def _code_first(key: Sequence[str]) -> list[str]:
     return ["code", *(name for name in key if name not in ("code", "date")), "date"]
 
 
-def collapse(rows: DataFrame, order: Sequence[str], key: Sequence[str] = STAGING_KEY) -> DataFrame:
+def collapse(
+    rows: DataFrame, order: Sequence[str], key: Sequence[str] = STAGING_KEY, turns: Sequence[str] = ()
+) -> DataFrame:
     """What writing the complete rows in `order` comes to, as one row per key.
 
     It has the labels of its `first_turn` and the revisable columns of its `last_turn`. A crowded series is aggregated
     before the shuffle as well as after, however hot a key is, and repeated rows make no difference.
+
+    Both turns are structs of `order`. They compress badly, so only what the expressions in `turns` take is returned.
     """
     labels, turn = [name for name in COLUMNS[1:] if name not in (*key, *REVISABLE)], struct(order)
     ends = exprs(
@@ -64,7 +68,7 @@ def collapse(rows: DataFrame, order: Sequence[str], key: Sequence[str] = STAGING
         f"max({struct([f'{turn} AS last_turn', *REVISABLE])}) AS newest",
     )
     collapsed = by_group(rows.where(IS_COMPLETE), BY_SERIES, lambda part: part.groupBy(*_code_first(key)).agg(*ends))
-    return collapsed.selectExpr(*key, "oldest.*", "newest.*")
+    return collapsed.selectExpr(*key, "oldest.*", "newest.*").selectExpr(*key, *labels, *REVISABLE, *turns)
 
 
 def _with_stored(incoming: DataFrame, staging: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -119,7 +119,7 @@ def _upsert_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
     """Write a batch under its id, and the stream's, so that a replay is skipped but a new checkpoint's batch isn't."""
     stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     tag = f"loads-{stream_id}-{batch_id}" if stream_id else ""
-    incoming = collapse(batch, ["seq"]).selectExpr("*", "first_turn.seq AS first_seq", "last_turn.seq AS last_seq")
+    incoming = collapse(batch, ["seq"], turns=["first_turn.seq AS first_seq", "last_turn.seq AS last_seq"])
 
     def set_aside() -> None:
         warehouse.quarantine(incomplete_rows(batch).distinct(), tag=tag)
