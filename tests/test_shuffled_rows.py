@@ -80,3 +80,10 @@ def test_collapsed_loads_leave_their_order_behind(session):
     collapsed = collapse(loads, ["processed", "seq"], PER_INDICATOR_KEY)
     assert sorted(collapsed.columns) == sorted(COLUMNS[1:])
     assert collapsed.select("value", "unit").collect() == [(2, "first")]
+
+
+def test_a_bulk_of_keys_brings_few_other_stored_rows_along(session, tmp_path):
+    warehouse = Warehouse.scratch(session, write_tables(tmp_path, staging_indicators=observations(range(MONTHS), 1)))
+    staging = warehouse.table("staging_indicators")
+    near = {row.id for row in staging.around(staging.read().where("id % 4 = 0")).collect()}
+    assert near >= set(range(4, STORED_ROWS + 1, 4)) and len(near) < STORED_ROWS / 3

@@ -95,7 +95,7 @@ class KeyedTable(Table):
 
         Few values of the first key column prune any table. A folded one is also pruned by bucket and by the second.
         """
-        (base, pending), keys = self._parts(), self._conform(wanted.select(self.key)).select(self.key)
+        (base, pending), keys = self._parts(), self._keys(wanted)
         leading = self.key[:2] if self._buckets(base) else self.key[:1]
         is_near = " AND ".join(scan_filter(keys, name) for name in leading)
         return self._rows(base, pending, self._file_filter(base, keys)).where(is_near).join(keys, self.key, "left_semi")
@@ -105,10 +105,11 @@ class KeyedTable(Table):
         return rows > BULK_ROWS and rows > BULK_SHARE * self._extent().rows
 
     def around(self, wanted: DataFrame) -> DataFrame:
-        """At least the rows of `matching`. For a bulk of keys, others aren't weeded out at the cost of a shuffle."""
+        """At least the rows of `matching`. For many keys, most others are weeded out in the scan, with no shuffle."""
         if self._buckets(self._parts()[0]) or not self.is_bulk(wanted.count()):
             return self.matching(wanted)
-        return self.read().where(scan_filter(wanted, self.key[0]))
+        keys = self._keys(wanted)
+        return self.read().where(scan_filter(keys, self.key[0])).where(bitmaps.may_match(keys, self.key))
 
     def read_tagged(self, tag: str) -> DataFrame:
         return self._scan(list(self._writes(tag)), self._change_schema)
@@ -146,6 +147,10 @@ class KeyedTable(Table):
             rows = kept.union(self._changed(pending)).repartition(buckets, *self.key)
         return self._write(REPLACE, rows, f"{_FOLDED}{self.version()}")
 
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        """With the table's own types, so that they hash as the stored ones do."""
+        return self._conform(rows.select(self.key)).select(self.key)
+
     def _parts(self) -> tuple[Write | None, list[Write]]:
         """The write that holds the stored rows, unless those are the initial ones, and the writes of changes."""
         writes = self._current_writes()
