@@ -1,5 +1,7 @@
 """Rows and columns that a step doesn't need stay out of its shuffles."""
 
+from collections import Counter
+
 import pytest
 
 from tests.made_up import frame, month, registered, sheet, staged, write_tables
@@ -7,6 +9,7 @@ from tests.meters import rows_shuffled
 from tidemark.operators import bitmaps
 from tidemark.operators.staging import COLUMNS, collapse
 from tidemark.operators.worksheets import cells_of_format, locate_codes
+from tidemark.queries.streams import stream_staging_upsert
 from tidemark.schemas import PER_INDICATOR_KEY
 from tidemark.sources import keyed
 from tidemark.sources.keyed import KeyedTable
@@ -87,3 +90,15 @@ def test_a_bulk_of_keys_brings_few_other_stored_rows_along(session, tmp_path):
     staging = warehouse.table("staging_indicators")
     near = {row.id for row in staging.around(staging.read().where("id % 4 = 0")).collect()}
     assert near >= set(range(4, STORED_ROWS + 1, 4)) and len(near) < STORED_ROWS / 3
+
+
+def assert_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path, upsert):
+    loads, values = observations(range(MONTHS - 20, MONTHS + 1), 2), Counter()
+    folder = write_tables(tmp_path, staging_indicators=observations(range(MONTHS), 1), staging_loads=loads)
+    moved = rows_shuffled(session, lambda: values.update(row.value for row in upsert(session, folder).collect()))
+    assert len(loads) <= moved < STORED_ROWS
+    assert values == {1: SERIES_COUNT * (MONTHS - 20), 2: len(loads)}
+
+
+def test_a_streamed_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path):
+    assert_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path, stream_staging_upsert)
