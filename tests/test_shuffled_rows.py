@@ -9,6 +9,7 @@ from tests.meters import rows_shuffled
 from tidemark.operators import bitmaps
 from tidemark.operators.staging import COLUMNS, collapse
 from tidemark.operators.worksheets import cells_of_format, locate_codes
+from tidemark.queries.staging import staging_upsert
 from tidemark.queries.streams import stream_staging_upsert
 from tidemark.schemas import PER_INDICATOR_KEY
 from tidemark.sources import keyed
@@ -102,3 +103,7 @@ def assert_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path, upsert)
 
 def test_a_streamed_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path):
     assert_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path, stream_staging_upsert)
+
+
+def test_an_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path):
+    assert_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path, staging_upsert)
