@@ -9,6 +9,8 @@ from tests.meters import rows_shuffled
 from tidemark.operators import bitmaps
 from tidemark.operators.staging import COLUMNS, collapse
 from tidemark.operators.worksheets import cells_of_format, locate_codes
+from tidemark.plans.normalize import merge_loads
+from tidemark.queries import DEFAULT_RUN
 from tidemark.queries.staging import staging_upsert
 from tidemark.queries.streams import stream_staging_upsert
 from tidemark.schemas import PER_INDICATOR_KEY
@@ -107,3 +109,15 @@ def test_a_streamed_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path
 
 def test_an_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path):
     assert_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path, staging_upsert)
+
+
+def test_small_loads_day_after_day_never_shuffle_the_stored_table(session, tmp_path):
+    warehouse = Warehouse.scratch(session, write_tables(tmp_path, staging_indicators=observations(range(MONTHS), 1)))
+
+    def load_daily():
+        for day in (2, 3, 4):
+            merge_loads(warehouse, frame(session, "staging_loads", observations([day, day + 1], day)), DEFAULT_RUN)
+
+    assert rows_shuffled(session, load_daily) < STORED_ROWS / 2
+    values = dict(warehouse.read("staging_indicators").groupBy("value").count().collect())
+    assert values == {1: STORED_ROWS - 4 * SERIES_COUNT, 2: SERIES_COUNT, 3: SERIES_COUNT, 4: 2 * SERIES_COUNT}

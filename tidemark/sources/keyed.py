@@ -31,6 +31,7 @@ FOLD_SHARE = 0.2
 LOOSE_WRITES = 24
 
 # A batch beyond both of these is cheaper to sort in with the stored rows than to look up among them.
+# Beyond the rows alone it is no longer joined with an unbucketed table, since that might shuffle all of it.
 BULK_SHARE = 0.1
 BULK_ROWS = 4096
 
@@ -106,7 +107,7 @@ class KeyedTable(Table):
 
     def around(self, wanted: DataFrame) -> DataFrame:
         """At least the rows of `matching`. For many keys, most others are weeded out in the scan, with no shuffle."""
-        if self._buckets(self._parts()[0]) or not self.is_bulk(wanted.count()):
+        if self._buckets(self._parts()[0]) or wanted.count() <= BULK_ROWS:
             return self.matching(wanted)
         keys = self._keys(wanted)
         return self.read().where(scan_filter(keys, self.key[0])).where(bitmaps.may_match(keys, self.key))
@@ -160,7 +161,7 @@ class KeyedTable(Table):
     def _rows(self, base: Write | None, pending: list[Write], files: str = "true") -> DataFrame:
         if not pending:
             return self._stored(base, files)
-        if not self._buckets(base) and self.is_bulk(self._extent(pending[-1]).changes):
+        if not self._buckets(base) and self._extent(pending[-1]).changes > BULK_ROWS:
             return self._overlaid(base, pending)
         return self._unchanged(base, pending, files).union(self._changed(pending))
 
