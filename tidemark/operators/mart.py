@@ -112,20 +112,14 @@ def _pair_crowded(crowded: DataFrame, month_before: DataFrame, year_before: Data
 
 def _pair_in_place(rows: DataFrame) -> DataFrame:
     """Peers without a crowded month are bounded by the calendar, so they are shuffled once and paired in their task."""
-    distances = f"IF({all_present(SLOT)}, array(0, 1, 12), array(0))"
+
+    def matches(months: int, name: str) -> str:
+        earlier = over(_SLOT_ORDER[:-1], "period", f"RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING")
+        return f"collect_list(IF({all_present(SLOT)}, struct(value AS {name}_before), NULL)) {earlier} AS {name}_list"
+
     return (
         gather(rows, PEERS)
-        .selectExpr("*", f"explode({distances}) AS distance")
-        .selectExpr("* EXCEPT (period)", "period + distance AS period")
-        .groupBy(*_SLOT_ORDER)
-        .agg(
-            *exprs(
-                f"collect_list({struct(name for name in _SHOWN if name not in PEERS)}) FILTER (WHERE distance = 0) own",
-                "collect_list(struct(value AS month_before)) FILTER (WHERE distance = 1) AS month_list",
-                "collect_list(struct(value AS year_before)) FILTER (WHERE distance = 12) AS year_list",
-            )
-        )
-        .selectExpr("* EXCEPT (own)", "inline(own)")
+        .selectExpr("*", matches(1, "month"), matches(12, "year"))
         .selectExpr("* EXCEPT (month_list)", "inline_outer(month_list)")
         .selectExpr("* EXCEPT (year_list)", "inline_outer(year_list)")
     )
