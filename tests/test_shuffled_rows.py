@@ -111,6 +111,18 @@ def test_an_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path):
     assert_upsert_shuffles_fewer_rows_than_are_stored(session, tmp_path, staging_upsert)
 
 
+def test_revised_rows_stay_in_place_while_new_ones_get_their_ids(session, tmp_path):
+    loads, values = observations(range(MONTHS + 1), 2), Counter()
+    folder = write_tables(tmp_path, staging_indicators=observations(range(MONTHS), 1), staging_loads=loads)
+
+    def upsert():
+        values.update(row.value for row in stream_staging_upsert(session, folder).collect())
+
+    # A revision moves to be collapsed, then with its stored row to be merged, and once more as a bare key.
+    assert rows_shuffled(session, upsert) < 4.5 * len(loads)
+    assert values == {2: len(loads)}
+
+
 def test_small_loads_day_after_day_never_shuffle_the_stored_table(session, tmp_path):
     warehouse = Warehouse.scratch(session, write_tables(tmp_path, staging_indicators=observations(range(MONTHS), 1)))
 

@@ -95,12 +95,14 @@ def _with_stored(incoming: DataFrame, staging: DataFrame, key: Sequence[str]) ->
 
 
 def _with_ids(changes: DataFrame, key: Sequence[str], after: int) -> DataFrame:
-    """Fill in the `id` of the inserts. Only keys are dealt out to be numbered, so the rows stay with their series."""
+    """Fill in the `id` of the inserts. Only keys are dealt out to be numbered, so the rows stay with their series.
+
+    Updates and deletes have their ids already, and go round the shuffle in which the inserts meet theirs.
+    """
     changes = pin_as_table(changes)
     numbered = with_fresh_ids(changes.select(*key, "change"), key, after).where("change = 'insert'")
-    return join_in_series(changes, numbered.selectExpr(*key, "id AS fresh_id"), key).selectExpr(
-        "coalesce(id, fresh_id) AS id", "* EXCEPT (id, fresh_id)"
-    )
+    inserts = join_in_series(changes.where("change = 'insert'").drop("id"), numbered.select(*key, "id"), key)
+    return changes.where("change != 'insert'").unionByName(inserts)
 
 
 @dataclass(frozen=True)
