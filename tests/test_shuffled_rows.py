@@ -67,6 +67,17 @@ def test_every_wanted_key_may_match(session, monkeypatch, most_bits):
     assert wanted.where(bitmaps.may_match(wanted.limit(0), ["code", "kind"])).count() == 0
 
 
+def test_a_bitmap_costs_no_more_when_its_keys_come_in_more_pieces(session):
+    cores, conditions = session.sparkContext.defaultParallelism, []
+
+    def blocks_shuffled(pieces):
+        wanted = session.range(0, 100_000, numPartitions=pieces)
+        return rows_shuffled(session, lambda: conditions.append(bitmaps.is_marked(wanted, "xxhash64(id)", 800_000)))
+
+    assert blocks_shuffled(10 * cores) <= blocks_shuffled(cores)
+    assert [session.range(100_000).where(condition).count() for condition in conditions] == [100_000, 100_000]
+
+
 def test_cells_that_hold_no_wanted_code_are_not_shuffled_in_the_search(session, tmp_path):
     cells = sheet("a.xls", [[f"R{row}C{column}" for column in range(60)] for row in range(50)])
     registry = [registered("a.xls", code_name=code) for code in ("R49C59", "ABSENT")]

@@ -24,11 +24,16 @@ _BLOCK_BITS = 32_768
 
 
 def is_marked(marked: DataFrame, number: str, bits: int) -> Column:
-    """Whether some row of `marked` has the same `number`, modulo `bits`. The bitmap is built now."""
-    place = f"pmod({number}, {bits}L)"
-    blank_blocks = marked.sparkSession.range(0, (bits - 1) // _BLOCK_BITS + 1, numPartitions=1).selectExpr("id", "NULL")
+    """Whether some row of `marked` has the same `number`, modulo `bits`. The bitmap is built now.
+
+    Scattered numbers make every task fill a whole bitmap. So there is one task per core: if the tasks grew in number
+    with the rows, as the bitmap does, the blocks to merge would grow with their square.
+    """
+    spark, place = marked.sparkSession, f"pmod({number}, {bits}L)"
+    blank_blocks = spark.range(0, (bits - 1) // _BLOCK_BITS + 1, numPartitions=1).selectExpr("id", "NULL")
     bitmap = pin_as_table(
         marked.selectExpr(f"{place} DIV {_BLOCK_BITS} AS block", f"{place} % {_BLOCK_BITS} AS bit")
+        .coalesce(spark.sparkContext.defaultParallelism)
         .union(blank_blocks)
         .groupBy("block")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
